@@ -1,0 +1,112 @@
+"""Ridge regression on product texts, cross-fitted by url.
+
+Products are split into folds by url, and each is scored by a model trained on the other folds,
+so a score is always a held-out one. A single pass sums every fold's normal equations; the
+equations without a fold are then a subtraction away. The vocabulary has a fixed size, so the
+models stay a few megabytes at most and scoring needs no shuffle.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.session import together
+
+FOLDS = 5
+VOCABULARY = 1024
+# Descriptions have many words that say little: theirs are held nearer to zero, and need to be
+# that much more frequent to enter the vocabulary.
+PENALTY = 3
+DESCRIPTION_DISCOUNT = 10
+# Targets are summed as multiples of this fraction, which is exact in any order.
+TARGET_STEP = 2.0**-12
+
+
+def product_words() -> Column:
+    """The distinct words of a product's texts, each marked with where it came from."""
+
+    def words(column: str) -> str:
+        found = rf"array_distinct(regexp_extract_all(lower({column}), r'[\p{{L}}\p{{N}}]+', 0))"
+        return f"transform({found}, word -> '{column[0]}:' || word)"
+
+    maker = "array('m:' || lower(trim(manufacturer)))"
+    return F.expr(f"concat({maker}, {words('name')}, {words('description_text')})")
+
+
+def cross_fit(examples: DataFrame, width: int) -> DataFrame:
+    """Replace ``words`` and ``target`` by the held-out ``scores`` of each row.
+
+    ``target`` is an array of ``width`` numbers, null where unknown. ``scores`` is null only if no
+    other ``url`` has a target. ``examples`` is read several times.
+    """
+    spark = examples.sparkSession
+    known = examples.where("target IS NOT NULL")
+    vocabulary, (first_url,) = together(
+        spark, lambda: _vocabulary(examples), lambda: known.agg(F.min("url")).first()
+    )
+    # One known url is a fold by itself, so that the few urls of a tiny catalog cannot share one.
+    fold = F.when(F.col("url") == first_url, FOLDS).otherwise(F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    penalties = [PENALTY * (DESCRIPTION_DISCOUNT if w[0] == "d" else 1) for w in vocabulary]
+    size = len(vocabulary) + 1
+
+    def design(batch: pa.RecordBatch) -> np.ndarray:
+        """One row per example: a 1 for each of its words, and a last 1 for the intercept."""
+        places = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
+        matrix = np.zeros((len(batch), size), np.float32)
+        matrix[pc.list_parent_indices(batch["words"]).to_numpy(), places.fill_null(-1).to_numpy()] = 1
+        matrix[:, -1] = 1
+        return matrix
+
+    def by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for number in batch["fold"].unique().to_pylist():
+                yield number, batch.filter(pc.equal(batch["fold"], number))
+
+    def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((FOLDS + 1, size, size + width))
+        for number, batch in by_fold(batches):
+            x, y = design(batch), batch["target"].flatten().to_numpy().reshape(-1, width)
+            sums[number, :, :size] += np.triu(x.T @ x)
+            sums[number, :, size:] += x.T @ (np.rint(y / TARGET_STEP) * TARGET_STEP)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+
+    cells = (
+        known.select("words", "target", fold.alias("fold"))
+        .mapInArrow(sum_equations, "cell bigint, value double")
+        .groupBy("cell")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
+    sums = np.zeros((FOLDS + 1, size, size + width))
+    np.put(sums, cells["cell"].to_numpy(), cells["value"].to_numpy())
+    models = [_solve(equations, penalties) for equations in sums.sum(axis=0) - sums]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in by_fold(batches):
+            model = models[number]
+            scores = [None] * len(batch) if model is None else list(np.around(design(batch) @ model, 6))
+            scored = batch.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+            yield scored.drop_columns(["words", "fold"])
+
+    kept = examples.drop("words", "target")
+    schema = kept.withColumn("scores", F.lit(None).cast("array<double>")).schema
+    return examples.drop("target").withColumn("fold", fold).mapInArrow(score, schema)
+
+
+def _vocabulary(examples: DataFrame) -> list[str]:
+    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+    worth = F.expr(f"count / if(startswith(word, 'd'), {DESCRIPTION_DISCOUNT}, 1)")
+    return [row.word for row in counts.orderBy(worth.desc(), "word").take(VOCABULARY)]
+
+
+def _solve(equations: np.ndarray, penalties: list[int]) -> np.ndarray | None:
+    """The weights for summed normal equations, or None if they hold no example."""
+    upper, targets = np.hsplit(equations, [len(equations)])
+    if not upper[-1, -1]:
+        return None
+    return np.linalg.solve(upper + np.triu(upper, 1).T + np.diag([*penalties, 0]), targets)
