@@ -31,7 +31,8 @@ def done_products(product: DataFrame) -> DataFrame:
 
 def product_tasks(page: DataFrame, product: DataFrame) -> DataFrame:
     """The pending pages, except those whose product is already done."""
-    return pending_pages(page).join(done_products(product), ["page_id", "url"], "left_anti")
+    tasks = pending_pages(page).join(done_products(product), ["page_id", "url"], "left_anti")
+    return tasks.select("page_id", "category_id", "url")
 
 
 def interrupted_pages(page: DataFrame, product: DataFrame) -> DataFrame:
