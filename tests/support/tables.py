@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfline import schemas
+from shelfline.sources.store import TableStore
 
 TABLES = {t.name: t for t in vars(schemas).values() if isinstance(t, schemas.Table)}
 ARROW_TYPES = {
@@ -79,3 +80,25 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore=()) -> Non
     )
     surplus, missing = (sorted(rows, key=repr)[:3] for rows in (got - wanted, wanted - got))
     assert got == wanted, f"surplus rows: {surplus}\nmissing rows: {missing}"
+
+
+def written(spark, folder) -> dict[str, list[dict]]:
+    """The catalog as of the folder's last commit."""
+    return {table.name: rows_of(rows) for table, rows in TableStore(spark, folder).catalog().items()}
+
+
+def assert_same_catalog(actual: dict, expected: dict, ignore=()) -> None:
+    """The same catalogs but for generated ids, which are replaced by the natural keys."""
+
+    def without_ids(catalog: dict):
+        names = {}
+        for table in schemas.CATALOG:
+            rows = catalog[table.name]
+            if parent := table.parent_column:
+                rows = [row | {parent: names.get(row[parent], row[parent])} for row in rows]
+            names = {row["id"]: tuple(row[c] for c in table.natural_key or ["id"]) for row in rows}
+            assert len(names) == len(rows)
+            yield [row | {"id": names[row["id"]]} for row in rows]
+
+    for got, wanted in zip(without_ids(actual), without_ids(expected)):
+        assert_same_rows(got, wanted, ignore)
