@@ -214,12 +214,12 @@ class Document(NamedTuple):
         lines, breaks, end = [[]], set(), self.ends[at]
         while at < end:
             tag = self.tags[at]
-            if tag is None:
-                lines[-1].append(decode(self.pieces[at]))
-            elif tag.name in LINE_BREAKERS and not tag.hidden:
+            if tag and tag.name in LINE_BREAKERS and not tag.hidden:
                 breaks.update((at, self.ends[at]))
             if at in breaks:
                 lines.append([])
+            if tag is None:
+                lines[-1].append(decode(self.pieces[at]))
             at = self.ends[at] if tag and tag.hidden else at + 1
         tidied = (SPACES.sub(" ", "".join(line)).strip(" ") for line in lines)
         return "\n".join(filter(None, tidied))

@@ -20,6 +20,7 @@ def find(html, *steps, take="text", attribute=None):
     [
         (" one\n  two&nbsp;\t", "one two"),
         ("a<br>b<br><br>c", "a\nb\nc"),
+        ("a<br>b<i>c</i>", "a\nbc"),
         ("a<p>b<p>c</p>d", "a\nb\nc\nd"),
         ("<span><p>a</span>b", "a\nb"),
         ("a<p hidden>x</p>b", "ab"),
