@@ -73,7 +73,7 @@ MARKUP = re.compile(
 TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})>", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 ENTITY = re.compile(r"&(?:#0*(\d+);?|#[xX][\da-fA-F]+;?|([a-zA-Z\d]+[;=]?))", re.ASCII)
-SPACES = re.compile("[\t\n\f\r \xa0]+")
+SPACES = re.compile("[\t\n\f\r\xa0]")
 # Scheme, authority, path, query and fragment with their delimiters, after RFC 3986, appendix B.
 URL_PARTS = re.compile(r"(?s)([a-zA-Z][a-zA-Z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)")
 
@@ -81,9 +81,10 @@ REMEMBERED_TAGS = 50_000
 
 
 class Tag(NamedTuple):
-    """A piece of markup. ``name`` is set for start tags, and ``ends`` says what it closes."""
+    """A piece of markup: the element that it ``opens`` or ``closes``, and those that it ``ends``."""
 
-    name: str | None = None
+    opens: str | None = None
+    closes: str | None = None
     ends: tuple = ()
     steps: int = 0
     attributes: dict[str, str] = {}
@@ -91,63 +92,76 @@ class Tag(NamedTuple):
 
 
 class Matcher:
-    """Applies a list of rules to documents. Each step of each rule is one bit of a mask."""
+    """Applies a list of rules to documents. Each step of each rule is one bit of a mask.
+
+    A site's pages repeat the same few tags, so each distinct tag is read only once.
+    """
 
     def __init__(self, rules: Sequence[Rule]):
-        self._rules, self._steps, self._tags = [], [], {}
+        self._rules, self._steps, self._tags, self._fitting = [], [], {}, {}
         self._first = self._last = 0
         for rule in rules:
             self._first |= 1 << len(self._steps)
             self._steps += [(1 << len(self._steps) + n, step) for n, step in enumerate(rule.steps)]
             self._last |= self._steps[-1][0]
-            self._rules.append((self._steps[-1][0], rule))
+            self._rules.append((self._steps[-1][0], getattr(Document, rule.take), rule))
         self._anywhere = sum(bit for bit, step in self._steps if not step.child)
-        self._placed = sum(bit for bit, step in self._steps if step.position)
+        self._placed = {bit: step.position for bit, step in self._steps if step.position}
+        self._tested = {"class", *(name for _, step in self._steps for name in step.attributes)}
 
     def values(self, html: str | None, url: str) -> list:
         """For each rule its value, None without a match, or the list of all its values."""
-        document, hits = self._scan(html or "", url)
+        document, matches = self._scan(html or "", url)
         found = []
-        for bit, rule in self._rules:
-            take = getattr(document, rule.take)
-            matches = (take(at, rule.attribute) for at, steps in hits if steps & bit)
-            found.append(list(matches) if rule.every else next(matches, None))
+        for bit, take, rule in self._rules:
+            places = matches.get(bit, ())
+            if rule.every:
+                found.append([take(document, at, rule.attribute) for at in places])
+            else:
+                found.append(take(document, places[0], rule.attribute) if places else None)
         return found
 
-    def _scan(self, html: str, url: str) -> tuple["Document", list]:
-        pieces = MARKUP.split(html)
-        tags, ends, hits = [None] * len(pieces), [len(pieces)] * len(pieces), []
-        # The innermost open element: its name, its place, the steps that any descendant may
-        # match, those that a child may match, and its children so far.
-        name, start, below, beneath, children = None, 0, self._first, self._first, 0
-        outer = []
+    def _scan(self, html: str, url: str) -> tuple["Document", dict[int, list[int]]]:
+        pieces, known = MARKUP.split(html), self._tags.get
+        tags, ends, matches = [None] * len(pieces), [len(pieces)] * len(pieces), {}
+        # The innermost open element: its place, the steps that any descendant may match, those
+        # that a child may match, and its children so far. ``outer`` has the same for the others.
+        start, below, beneath, children = 0, self._first, self._first, 0
+        names, outer = [""], []
         for at in range(1, len(pieces), 2):
-            tag = tags[at] = self._tags.get(pieces[at]) or self._read_tag(pieces, at)
-            opens, closes, steps, _, _ = tag
-            for ended, barriers in closes:
-                depth, candidate = len(outer), name
-                while depth and candidate not in ended and candidate not in barriers:
-                    depth -= 1
-                    candidate = outer[depth][0]
-                while candidate in ended and len(outer) >= depth:
-                    ends[start] = at
-                    name, start, below, beneath, children = outer.pop()
-            if not opens:
+            tag = tags[at] = known(pieces[at]) or self._read_tag(pieces, at)
+            ending = 1 if tag.closes == names[-1] else tag.ends and _ended_by(tag, names)
+            while ending:
+                ends[start] = at
+                start, below, beneath, children = outer.pop()
+                names.pop()
+                ending -= 1
+            if name := tag.opens:
+                children += 1
+                if steps := tag.steps & beneath:
+                    steps = self._advance(steps, at, children, matches)
+                if name in VOID:
+                    ends[at] = at + 1
+                    continue
+                names.append(name)
+                outer.append((start, below, beneath, children))
+                start, beneath, children = at, below, 0
+                if steps:
+                    beneath, below = below | steps, below | steps & self._anywhere
+        return Document(url, pieces, tags, ends), matches
+
+    def _advance(self, steps: int, at: int, position: int, matches: dict) -> int:
+        """Note the rules that an element completes, and return the steps that it leads to."""
+        following = 0
+        while bit := steps & -steps:
+            steps ^= bit
+            if self._placed.get(bit, position) != position:
                 continue
-            children += 1
-            if steps := steps & beneath:
-                if steps & self._placed:
-                    steps &= sum(b for b, s in self._steps if s.position in (None, children))
-                if steps & self._last:
-                    hits.append((at, steps))
-                steps = (steps & ~self._last) << 1
-            if opens in VOID:
-                ends[at] = at + 1
+            if bit & self._last:
+                matches.setdefault(bit, []).append(at)
             else:
-                outer.append((name, start, below, beneath, children))
-                name, start, beneath, children = opens, at, below | steps, 0
-                below |= steps & self._anywhere
-        return Document(url, pieces, tags, ends), hits
+                following |= bit << 1
+        return following
 
     def _read_tag(self, pieces: list[str], at: int) -> Tag:
         parsed = TAG.match(pieces[at])
@@ -158,8 +172,9 @@ class Matcher:
         if parsed[0] not in self._tags:
             if len(self._tags) >= REMEMBERED_TAGS:
                 self._tags.clear()
+                self._fitting.clear()
             name = parsed[2].lower()
-            closing = Tag(ends=(({name}, LISTS if name == "li" else ()),))
+            closing = Tag(closes=name, ends=(({name}, LISTS if name == "li" else ()),))
             self._tags[parsed[0]] = closing if parsed[1] else self._start_tag(name, parsed[3])
         return self._tags[parsed[0]]
 
@@ -167,20 +182,35 @@ class Matcher:
         attributes = {}
         for attribute, *value in ATTRIBUTE.findall(source):
             attributes.setdefault(attribute.lower(), decode("".join(value), in_attribute=True))
-        classes = set(re.split("[\t\n\f\r ]", attributes.get("class", "")))
-        steps = sum(
-            bit
-            for bit, step in self._steps
-            if step.tag in (None, name)
-            and step.attributes.items() <= attributes.items()
-            and classes.issuperset(step.classes.split())
-        )
+        traits = (name, *map(attributes.get, self._tested))
+        if traits not in self._fitting:
+            classes = set(re.split("[\t\n\f\r ]", attributes.get("class", "")))
+            self._fitting[traits] = sum(
+                bit
+                for bit, step in self._steps
+                if step.tag in (None, name)
+                and step.attributes.items() <= attributes.items()
+                and classes.issuperset(step.classes.split())
+            )
         ends = [IMPLIED_ENDS[name]] if name in IMPLIED_ENDS else []
         if name in BLOCKS and name != "p":
             ends.append(IMPLIED_ENDS["p"])
-        styles = SPACES.sub("", attributes.get("style", "").lower()).replace("!", ";").split(";")
+        styles = "".join(attributes.get("style", "").lower().split()).replace("!", ";").split(";")
         hidden = name in ("script", "style") or "hidden" in attributes or "display:none" in styles
-        return Tag(name, tuple(ends), steps, attributes, hidden)
+        return Tag(name, None, tuple(ends), self._fitting[traits], attributes, hidden)
+
+
+def _ended_by(tag: Tag, names: list[str]) -> int:
+    """How many of the open elements ``names`` end at ``tag``."""
+    ending = 0
+    for ended, barriers in tag.ends:
+        if not ended.isdisjoint(names):
+            for depth, name in enumerate(reversed(names), 1):
+                if name in ended:
+                    ending = max(ending, depth)
+                if name in ended or name in barriers:
+                    break
+    return ending
 
 
 class Document(NamedTuple):
@@ -211,30 +241,36 @@ class Document(NamedTuple):
         return (decode(self.pieces[at + 1]) or None) if self.ends[at] > at + 1 else None
 
     def text(self, at: int, _) -> str:
-        lines, breaks, end = [[]], set(), self.ends[at]
+        _, pieces, tags, ends = self
+        lines, breaks, end = [""], set(), ends[at]
         while at < end:
-            tag = self.tags[at]
-            if tag and tag.name in LINE_BREAKERS and not tag.hidden:
-                breaks.update((at, self.ends[at]))
-            if at in breaks:
-                lines.append([])
-            if tag is None:
-                lines[-1].append(decode(self.pieces[at]))
-            at = self.ends[at] if tag and tag.hidden else at + 1
-        tidied = (SPACES.sub(" ", "".join(line)).strip(" ") for line in lines)
-        return "\n".join(filter(None, tidied))
+            tag = tags[at]
+            if tag and tag.opens in LINE_BREAKERS and not tag.hidden:
+                breaks.update((at, ends[at]))
+            if at in breaks and lines[-1]:
+                lines.append("")
+            if not tag and pieces[at]:
+                lines[-1] += decode(pieces[at])
+            at = ends[at] if tag and tag.hidden else at + 1
+        return "\n".join(filter(None, map(_collapse_spaces, lines)))
+
+
+def _collapse_spaces(line: str) -> str:
+    line = SPACES.sub(" ", line)
+    return " ".join(filter(None, line.split(" "))) if "  " in line else line.strip(" ")
 
 
 def decode(text: str, in_attribute: bool = False) -> str:
     """Decode entities. In an attribute, the ``&copy=1`` of a query string is not one."""
+    if "&" not in text:
+        return text
 
     def character(entity: re.Match) -> str:
         if entity[1]:
             return unescape(f"&#{entity[1][:8]};")
-        is_plain_text = in_attribute and entity[2] and entity[2] not in html5
-        return entity[0] if is_plain_text else unescape(entity[0])
+        return html5.get(entity[2]) or (entity[0] if in_attribute and entity[2] else unescape(entity[0]))
 
-    return ENTITY.sub(character, text) if "&" in text else text
+    return ENTITY.sub(character, text)
 
 
 def resolve(base: str, target: str) -> str:

@@ -238,7 +238,7 @@ def in_parts(blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS
         {
             "lines": F.expr(f"slice(lines, skipped + 1, {part_records})"),
             "first_record": F.expr("first_record + skipped"),
-            "part": F.expr(f"lpad((first_record + skipped - 1) div {part_records}, 10, '0')"),
+            "part": F.expr(f"(first_record + skipped - 1) div {part_records}"),
         }
     )
     return parts.repartition(parallelism(blocks.sparkSession), *feed_key, "part")

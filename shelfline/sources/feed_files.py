@@ -1,10 +1,10 @@
 """Feeds as CSV files.
 
-Each feed has a folder, such as ``category_id=7``, and is the concatenation of the files below it
-in name order. An ordinary feed is one file; only one that exceeds the part size has more.
+An ordinary feed is the one file in a folder such as ``feed=category_7_part_0000000``. A feed that
+exceeds the part size continues in further parts, and is their concatenation in name order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.feed import CELLS, FRAME, feed_records
@@ -13,28 +13,41 @@ from shelfline.session import materialize, parallelism, tune
 
 DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# On a local or mounted disk, Hadoop would otherwise add a hidden checksum file to every feed.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+
+def part_name(feed_key: list[str], part: Column) -> Column:
+    """A name such as ``request_12_category_7_part_0000000``."""
+    pattern = "".join(f"{column.removesuffix('_id')}_%d_" for column in feed_key)
+    return F.format_string(f"{pattern}part_%s", *feed_key, part)
 
 
 def write_feeds(parts: DataFrame, feed_key: list[str], folder: str) -> None:
     """Write blocks that are already dealt out in parts, with every cell quoted."""
-    file_key = [*feed_key, "part"]
-    records = feed_records(parts, *file_key).sortWithinPartitions(*file_key, "record_no")
-    writer = records.drop("record_no", "kind", "product_id").write.partitionBy(*file_key)
-    writer.options(quoteAll=True, **DIALECT, **UNTRIMMED).csv(folder)
+    named = parts.withColumn("feed", part_name(feed_key, F.format_string("%07d", "part")))
+    records = feed_records(named, "feed").sortWithinPartitions("feed", "record_no")
+    writer = records.drop("record_no", "kind", "product_id").write.partitionBy("feed")
+    writer.options(quoteAll=True, **DIALECT, **UNTRIMMED, **WITHOUT_CHECKSUM_FILES).csv(folder)
 
 
-def _feed_reader(spark: SparkSession):
+def _feed_reader(spark: SparkSession) -> DataFrameReader:
     # Spark would otherwise start a task for each feed just to list its folder.
     listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return tune(spark, {listing: str(parallelism(spark))}).read.option("recursiveFileLookup", True)
 
 
-def _number_in_path(path: str, name: str):
-    return F.regexp_extract(path, rf".*/{name}=(-?\d+)/", 1).try_cast("bigint").alias(name)
+def _number_in_path(path: str, key: str) -> Column:
+    own_name = F.substring_index(path, "/", -2)
+    number = F.regexp_extract(own_name, rf"{key.removesuffix('_id')}_(-?\d+)", 1)
+    return number.try_cast("bigint").alias(key)
 
 
 def feed_sizes(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """The ``feed_bytes`` written for each value of the folder name ``key``; no file is opened."""
+    """The ``feed_bytes`` written for each value of ``key``; no file is opened."""
     files = _feed_reader(spark).format("binaryFile").load(folder)
     return files.groupBy(_number_in_path("path", key)).agg(F.sum("length").alias("feed_bytes"))
 

@@ -18,7 +18,7 @@ from shelfline.schemas import (
     Table,
 )
 from shelfline.session import materialize, together
-from shelfline.sources.feed_files import feed_sizes, write_feeds
+from shelfline.sources.feed_files import feed_sizes, part_name, write_feeds
 from shelfline.sources.store import TableStore
 from shelfline.streaming.runner import Pace, Stream
 
@@ -26,7 +26,7 @@ REJECTED_SUBMISSION = Table("rejected_submission", f"{SUBMISSION.ddl}, error str
 EXPORT_MANIFEST = Table(
     "export_manifest",
     "request_id bigint, category_id bigint, outcome string, products bigint, records bigint, "
-    "price_errors bigint, feed_bytes bigint, folder string",
+    "price_errors bigint, feed_bytes bigint, files string",
 )
 
 
@@ -76,7 +76,7 @@ def stream_export_requests(
 ) -> DataFrame:
     """Write one feed for each arriving request, exactly once; returns the manifest.
 
-    A feed counts as written once the manifest names its ``folder``.
+    A feed counts as written once the manifest names its ``files``, as a glob pattern.
     """
     store = TableStore(spark, input_dir, output_dir)
     stream = Stream(store, "export_requests", pace, EXPORT_MANIFEST)
@@ -87,15 +87,15 @@ def stream_export_requests(
         blocks = feed.feed_blocks(requests.where("accepted"), *map(store.read, (PAGE, PRODUCT, SIZE)))
         folder = store.new_folder("feeds")
         write_feeds(feed.in_parts(blocks, key), key, folder)
-        own_folder = F.format_string("%s/request_id=%d", F.lit(folder), "request_id")
+        files = F.concat(F.lit(f"{folder}/feed="), part_name(key, F.lit("*/*.csv")))
         manifest = (
             requests.join(feed.feed_totals(blocks, "request_id"), "request_id", "left")
             .join(feed_sizes(spark, folder, "request_id"), "request_id", "left")
             .fillna(0)
             .withColumn("outcome", F.expr("if(accepted, 'exported', 'rejected')"))
-            .withColumn("folder", F.when(F.col("accepted"), own_folder))
+            .withColumn("files", F.when(F.col("accepted"), files))
         )
         store.merge(EXPORT_MANIFEST, manifest)
 
     stream.apply(stream.follow(EXPORT_REQUEST), export)
-    return store.read(EXPORT_MANIFEST).drop("folder")
+    return store.read(EXPORT_MANIFEST).drop("files")

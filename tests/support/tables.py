@@ -2,7 +2,9 @@
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from glob import glob
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +61,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def text_of(pattern: str) -> str:
+    """The files that match a glob ``pattern``, one after another in name order."""
+    return b"".join(Path(file).read_bytes() for file in sorted(glob(urlparse(pattern).path))).decode()
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
