@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import or_empty, trim_white_space
 
+PAGE_PARAMETER = "Page="
 DIGITS = "0123456789"
 PAGE_NUMBER_DIGITS = len(str(2**31))
 
@@ -21,10 +22,15 @@ def page_url_template(pager_hrefs: Column, url: Column, base: str) -> Column:
     """The url that takes a page number; ``url`` without a pager, null for an unusable one."""
     href = F.get(pager_hrefs, 0)
     return F.when(F.size(pager_hrefs) == 0, url).when(
-        href.rlike(r"(?i)Page=[0-9]+\z"), F.concat(F.lit(base), F.rtrim(href, F.lit(DIGITS)))
+        href.rlike(rf"(?i){PAGE_PARAMETER}[0-9]+\z"), F.concat(F.lit(base), F.rtrim(href, F.lit(DIGITS)))
     )
 
 
+def may_be_template(url: Column) -> Column:
+    """Whether another document's pager can lead to ``url``."""
+    return url.rlike(rf"(?i){PAGE_PARAMETER}\z")
+
+
 def breadcrumb_title(crumbs: Column) -> Column:
     """The trail below the home page, joined by commas; null if there is none."""
     trail = F.array_compact(crumbs)

@@ -7,7 +7,7 @@ from shelfline.functions.prices import rouble_price
 from shelfline.functions.text import set_fingerprint
 from shelfline.operators.feed import products_with_category
 from shelfline.operators.feed_quality import with_stock
-from shelfline.operators.joins import join_summary
+from shelfline.operators.joins import among, join_summary
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize
 
@@ -46,7 +46,7 @@ def duplicate_categories(category: DataFrame, page: DataFrame) -> DataFrame:
         .selectExpr("id AS category_id", "original_id", "url")
     )
     original_pages = page.selectExpr("category_id AS original_id", "url", "true AS is_shared")
-    original_pages = original_pages.join(duplicates, "original_id", "left_semi").distinct()
+    original_pages = among(original_pages, duplicates, ["original_id"]).distinct()
     counts = (
         page.join(duplicates.drop("url"), "category_id")
         .join(original_pages, ["original_id", "url"], "left")

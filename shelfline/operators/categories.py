@@ -79,7 +79,7 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
     pending = pending_categories(category)
     walks = follow_moves(profiles.selectExpr("url AS start", "template AS stop"), pending.select("url"))
     is_closed = F.col("is_done") & F.col("moves").isNotNull()
-    ended = pending.join(walks.withColumnRenamed("start", "url"), "url", "left").withColumns(
+    ended = join_summary(pending, walks.withColumnRenamed("start", "url"), ["url"], "left").withColumns(
         {
             "outcome": F.when(is_closed, "closed").otherwise(F.coalesce("outcome", F.lit("failed"))),
             "passes": F.when(is_closed, 1).otherwise(F.zeroifnull("moves")).cast("int"),
@@ -145,9 +145,10 @@ def rows_of_categories(
     result, parents = {}, category_ids
     for table, rows in catalog.items():
         column = table.parent_column or "id"
-        result[table] = rows.join(parents.toDF(column), column, how).selectExpr(*table.columns)
+        parents = parents.toDF(column)
+        result[table] = join_summary(rows, parents, [column], how).selectExpr(*table.columns)
         if table.parent:
-            parents = rows.join(parents.toDF(column), column, "left_semi").select("id")
+            parents = join_summary(rows, parents, [column], "left_semi").select("id")
     return result
 
 

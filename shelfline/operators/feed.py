@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import cells
 from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
+from shelfline.operators.joins import among
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize, parallelism
 
@@ -207,7 +208,7 @@ def feed_blocks(
     ``order_by``. It is summed once per category, on rows without the product texts, however many
     feeds that category has.
     """
-    pages = page.join(feeds, "category_id", "left_semi")
+    pages = among(page, feeds, ["category_id"])
     exported = products_with_category(pages, product).selectExpr(
         "id AS product_id", "category_id", f"{order_by} AS rank"
     )
@@ -226,7 +227,7 @@ def feed_blocks(
     return feed_values(blocks).unionByName(frames, allowMissingColumns=True)
 
 
-def in_parts(blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART):
+def in_parts(blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART) -> DataFrame:
     """Deal the blocks out to tasks in consecutive parts of about ``part_records`` records.
 
     A huge feed is thus made by many tasks. A block is cut only if it is longer than a part.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.navigation import listing_readings, listing_url
 from shelfline.functions.text import or_empty
 from shelfline.operators.extract import read_documents
+from shelfline.operators.joins import roughly_among, union_all
 from shelfline.operators.ordering import OrderedGroups, cumulative
 from shelfline.operators.snapshots import current_documents, initial_snapshots
 from shelfline.session import parallelism
@@ -108,16 +109,12 @@ def match_listings(documents: DataFrame, category: DataFrame) -> DataFrame:
 def task_counts(category: DataFrame, listing: DataFrame, product_task: DataFrame) -> DataFrame:
     """One row per url that pending work needs; ``stages`` counts its tasks in each stage."""
     urls = {"category": pending_categories(category), "listing": listing, "product": product_task}
-    category_urls, listing_urls, product_urls = (
-        rows.select("url", F.lit(stage).alias("stage")) for stage, rows in urls.items()
-    )
     counts = (
         F.struct(F.lit(stage).alias("stage"), F.count_if(F.col("stage") == stage).alias("tasks"))
         for stage in urls
     )
     return (
-        category_urls.union(listing_urls)
-        .union(product_urls)
+        union_all(rows.select("url", F.lit(stage).alias("stage")) for stage, rows in urls.items())
         .groupBy("url")
         .agg(F.filter(F.array(*counts), lambda stage: stage.tasks > 0).alias("stages"))
     )
@@ -148,7 +145,7 @@ def unusable_documents(
     """The urls that pending work needs and whose current document its stage cannot use."""
     listing = match_listings(initial_snapshots(snapshots).select("url").distinct(), pending_categories(category))
     tasks = task_counts(category, listing, product_tasks(page, product))
-    documents = current_documents(snapshots).join(tasks, "url")
+    documents = current_documents(roughly_among(snapshots, tasks, "url")).join(tasks, "url")
     found = read_documents(documents, site, profile=True, readiness=True)
     error = (
         F.when(~F.col("has_html"), "no_html")

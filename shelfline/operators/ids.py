@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 # New rows are hashed into this many lanes, and each lane counts on its own. Changing the number
 # changes the ids that a repeated run gives.
 LANES = 1 << 16
-# New ids start below a free stretch of at least 2 ** 48 values.
+# New ids lie above those that a database sequence gave to deleted rows, which logs still mention,
+# and at the start of a free stretch of at least 2 ** 48 values.
+FLOOR = 1 << 40
 STRETCH_BITS = 48
 
 
@@ -30,9 +32,9 @@ def assign_ids(rows: DataFrame, key: list[str], in_use: DataFrame) -> DataFrame:
 
 def _last_before_free_stretch(in_use: DataFrame) -> int:
     """The highest id, unless that is too near the end of the 64-bit range."""
-    stretches = in_use.groupBy(F.shiftright("id", STRETCH_BITS)).agg(F.max("id"))
+    stretches = in_use.where("id >= 0").groupBy(F.shiftright("id", STRETCH_BITS)).agg(F.greatest(F.max("id"), F.lit(FLOOR)))
     # There are only 2 ** 16 stretches.
-    highest = {0: 0} | dict(stretches.collect())
+    highest = {0: FLOOR} | dict(stretches.collect())
     blocked = highest.keys() | {1 << (63 - STRETCH_BITS)}
     free_above = [top for stretch, top in highest.items() if stretch + 1 not in blocked]
     if not free_above:

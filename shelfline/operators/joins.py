@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfline.session import parallelism
 
 TILE_ROWS = 128
+HASH_SLOTS = 1 << 22
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner"):
+def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``on``.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a
@@ -21,6 +22,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str =
     return rows.join(summary.withColumn(on[0], F.greatest(on[0], on[0])), on, how)
 
 
+def among(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """Those of ``rows`` whose key occurs in ``others``. The key may be hot on either side."""
+    return join_summary(rows, others.select(*on).distinct(), on, "left_semi")
+
+
+def roughly_among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """All of ``rows`` whose ``column`` occurs in ``others``, and perhaps more, without a shuffle.
+
+    Use it to drop wide rows at the scan, ahead of an exact join. Only hash slots are broadcast,
+    so the size is bounded by ``HASH_SLOTS``; with more keys than that, it just drops fewer rows.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(HASH_SLOTS))
+    used = others.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 

@@ -8,18 +8,34 @@ from shelfline.operators.frontier import match_listings, pending_categories
 from shelfline.operators.ids import assign_ids
 from shelfline.operators.joins import join_summary
 
+LISTING_KEY = ["url", "last_page"]
+
+
+def _models(category: DataFrame) -> DataFrame:
+    """One category for all that have the same listings, so that copies cost no further matching."""
+    return category.groupBy(*LISTING_KEY).agg(F.min("id").alias("id"))
+
+
+def _copies(category: DataFrame, models: DataFrame) -> DataFrame:
+    """(category_id, model_id) of the categories that one of ``models`` stands for."""
+    named = models.selectExpr(*LISTING_KEY, "id AS model_id")
+    return join_summary(category, named, LISTING_KEY).selectExpr("id AS category_id", "model_id")
+
 
 def category_links(category: DataFrame, listings: DataFrame) -> DataFrame:
     """Each distinct link of each pending category, from (url, seen_at, links) ``listings``.
 
     Returns category_id, url, the first ``seen_at``, and the ``error`` if it cannot be stored.
     """
+    pending = pending_categories(category)
+    models = _models(pending)
     return (
-        match_listings(listings, pending_categories(category))
-        .select("category_id", F.explode("links").alias("url"), "seen_at")
-        .groupBy("category_id", "url")
+        match_listings(listings, models)
+        .selectExpr("category_id AS model_id", "explode(links) AS url", "seen_at")
+        .groupBy("model_id", "url")
         .agg(F.min("seen_at").alias("seen_at"))
-        .withColumn("error", url_error("url"))
+        .join(_copies(pending, models), "model_id")
+        .select("category_id", "url", "seen_at", url_error("url").alias("error"))
     )
 
 
@@ -49,20 +65,12 @@ def delisted_pages(category: DataFrame, page: DataFrame, listings: DataFrame) ->
     """Pages that their category's current (url, links) ``listings`` no longer link to.
 
     Only categories whose every listing has links are judged, so a failed fetch delists nothing.
-    Categories with the same url and page count share one set of links. ``listings`` is read
-    several times.
+    ``listings`` is read several times.
     """
-    alike = ["url", "last_page"]
-    models = category.groupBy(*alike).agg(F.min("id").alias("id"))
+    models = _models(category)
     listed = match_listings(listings, models).withColumnRenamed("category_id", "id")
-    fully_seen = (
-        listed.groupBy("id")
-        .count()
-        .join(models, "id")
-        .where("count = last_page")
-        .selectExpr(*alike, "id AS model_id")
-    )
-    judged = category.join(fully_seen, alike).selectExpr("id AS category_id", "model_id")
+    fully_seen = listed.groupBy("id").count().join(models, "id").where("count = last_page")
+    judged = _copies(category, fully_seen)
     links = listed.selectExpr("id AS model_id", "explode(links) AS url").distinct()
     anywhere = links.selectExpr("url", "true AS is_listed").distinct()
     gone = page.join(judged, "category_id").join(links, ["model_id", "url"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.times import MICROS_PER_HOUR, instant
-from shelfline.operators.joins import join_summary
+from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.schemas import INITIAL, SECOND_THUMBNAIL
 
@@ -51,6 +51,8 @@ def current_documents(
     ``with_thumbnail`` adds ``thumb_html``, the current document after the thumbnail click.
     Everything is keyed by url alone, so the html crosses one shuffle.
     """
+    if wanted is not None:
+        snapshots = roughly_among(snapshots, wanted, "url")
     if with_thumbnail:
         states = (INITIAL, SECOND_THUMBNAIL)
         documents = (
@@ -63,7 +65,9 @@ def current_documents(
     else:
         newest = initial_snapshots(snapshots).groupBy("url").agg(_newest().alias("newest"))
         documents = newest.select("url", "newest.*")
-    return documents if wanted is None else documents.join(wanted, "url", "left_semi")
+    if wanted is None:
+        return documents
+    return documents.join(wanted.select("url").distinct(), "url", "left_semi")
 
 
 def compact_history(snapshots: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each pass joins every unfinished walk to the walk that starts where it stops, wh
 length. A chain of n moves therefore takes about log2(n) passes, and no path is ever held in a row.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import join_summary
@@ -44,11 +44,10 @@ def follow_moves(moves: DataFrame, origins: DataFrame) -> DataFrame:
 def _extend_while(walks: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """Double the walks until none meets ``condition``; also count those left unfinished."""
     while True:
-        tally = Observation()
-        counts = F.expr(f"count_if({condition}) AS due"), F.expr("count_if(outcome IS NULL) AS open")
-        walks = materialize(_doubled(walks).observe(tally, *counts))
-        if not tally.get["due"]:
-            return walks, tally.get["open"]
+        walks = materialize(_doubled(walks))
+        due, unfinished = walks.selectExpr(f"count_if({condition})", "count_if(outcome IS NULL)").first()
+        if not due:
+            return walks, unfinished
 
 
 def _doubled(walks: DataFrame) -> DataFrame:

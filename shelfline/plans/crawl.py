@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.navigation import may_be_template
 from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, feed, frontier, pages, products
@@ -68,8 +69,9 @@ def settle_category_profiles(
     Profiling replaces a category's url by its template, whose document may name yet another.
     """
     store = TableStore(spark, input_dir, output_dir)
-    category = store.read(CATEGORY)
-    documents = extract.read_documents(current_documents(store.read(SNAPSHOT)), site, profile=True)
+    category, snapshots = store.read(CATEGORY), store.read(SNAPSHOT)
+    reachable = category.select("url").union(snapshots.select("url").where(may_be_template(F.col("url"))))
+    documents = extract.read_documents(current_documents(snapshots, reachable), site, profile=True)
     profiles = materialize(categories.valid_profiles(documents))
     settled = materialize(categories.settle_profiles(category, profiles, run_time))
     store.publish({CATEGORY: apply_changes(category, settled)})

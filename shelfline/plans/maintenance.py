@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import categories, extract, frontier, pages, products
-from shelfline.operators.joins import apply_changes, union_all
+from shelfline.operators.joins import among, apply_changes, union_all
 from shelfline.operators.snapshots import current_documents
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, REKEY, REMOVAL, SCRAPE, SIZE, SNAPSHOT
 from shelfline.session import materialize
@@ -95,7 +95,7 @@ def remove_categories(
     """Delete the requested categories with all that is below them; returns the surviving ids."""
     store = TableStore(spark, input_dir, output_dir)
     requested = store.read(REMOVAL).selectExpr("category_id AS id")
-    stored = store.read(CATEGORY).select("id").join(requested, "id", "left_semi")
+    stored = among(store.read(CATEGORY).select("id"), requested, ["id"])
     store.publish(categories.rows_of_categories(store.catalog(), stored, "left_anti"))
     return union_all(
         rows.selectExpr(

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.sources.files import SharedPath
+from shelfline.sources.files import ScratchFolder
 
 # What the jobs rely on. A value that the session sets itself is left alone.
 SETTINGS = {
@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Shop pages compress twentyfold, so a megabyte of Parquet is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _scratch_folder = contextvars.ContextVar("scratch_folder", default=None)
@@ -49,15 +51,20 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def new_shared_folder(spark: SparkSession, purpose: str) -> str:
-    """The name of an unused folder that every executor can reach."""
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without naming one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/shelfline-{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of an unused folder that every executor can reach."""
+    return f"{shared_root(spark)}/shelfline-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,27 +73,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Unlike a cache it can be read by
     column, and it tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    if scope := _scratch_folder.get():
-        path = f"{scope}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-    else:
-        path = new_shared_folder(spark, "scratch")
-        rows.write.parquet(path)
-        SharedPath(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, scope = rows.sparkSession, _scratch_folder.get()
+    folder = ScratchFolder(spark, scope or shared_root(spark))
+    rows.write.parquet(folder.name)
+    if not scope:
+        folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.name)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materializes when it ends, so that endless jobs leave nothing."""
-    folder = new_shared_folder(spark, "scratch")
-    token = _scratch_folder.set(folder)
+    folder = ScratchFolder(spark, shared_root(spark))
+    token = _scratch_folder.set(folder.name)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        SharedPath(spark, folder).remove()
+        folder.remove()
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:

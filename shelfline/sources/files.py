@@ -43,10 +43,16 @@ class SharedPath:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+
+class ScratchFolder(SharedPath):
+    """A folder with a new random name below ``root``: the only kind of path that jobs remove."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.name = f"{root}/shelfline-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.name)
+
     def remove(self) -> None:
-        """Only for scratch folders that the running job named and made itself."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """As ``remove``, when the application ends."""
         self._system.deleteOnExit(self._path)

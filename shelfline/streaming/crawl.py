@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import categories, extract, frontier, pages, products
 from shelfline.operators.ids import ids_in_use
+from shelfline.operators.joins import among
 from shelfline.operators.snapshots import initial_snapshots
 from shelfline.schemas import (
     CATEGORY,
@@ -210,9 +211,9 @@ def _register(store: TableStore, submissions: DataFrame) -> DataFrame:
 def _settle(store: TableStore, arrivals: DataFrame, registered: DataFrame) -> DataFrame:
     """Profile the categories that are new or whose document has arrived; returns them."""
     pending = frontier.pending_categories(store.read(CATEGORY))
-    _log_errors(store, arrivals.join(pending, "url", "left_semi"), "category", "profile_error")
+    _log_errors(store, among(arrivals, pending, ["url"]), "category", "profile_error")
     touched = facts.learn(store, PROFILE_FACT, arrivals.where("profile_error IS NULL"))
-    due = pending.join(touched.select("url").union(registered.select("url")), "url", "left_semi")
+    due = among(pending, touched.select("url").union(registered.select("url")), ["url"])
     settled = categories.settle_profiles(due, store.read(PROFILE_FACT), datetime.now(UTC))
     return store.merge(CATEGORY, settled)
 
@@ -267,9 +268,9 @@ def _scrape(stream: Stream, arrivals: DataFrame, found: DataFrame | None = None)
     page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
     urls = arrivals.select("url") if found is None else arrivals.select("url").union(found.select("url"))
     followed = page.join(start.read(PAGE).where("is_done"), "id", "left_anti")
-    due = materialize(followed.join(urls.distinct(), "url", "left_semi"))
+    due = materialize(among(followed, urls, ["url"]))
 
-    known = facts.known_products(store.read(PRODUCT_FACT).join(due, "url", "left_semi"))
+    known = facts.known_products(among(store.read(PRODUCT_FACT), due, ["url"]))
     stored = start.read(PRODUCT).selectExpr(*products.PRODUCT_KEY, "true AS was_stored")
     scrapes = (
         due.selectExpr("id AS page_id", "url")
@@ -292,5 +293,5 @@ def _scrape(stream: Stream, arrivals: DataFrame, found: DataFrame | None = None)
         store.spark,
         lambda: store.merge(SIZE, products.changed_sizes(size, reports)),
         lambda: store.merge(PAGE, finished.withColumn("is_done", F.lit(True))),
-        lambda: _log_errors(store, arrivals.join(due, "url", "left_semi"), "product", "product_error"),
+        lambda: _log_errors(store, among(arrivals, due, ["url"]), "product", "product_error"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import fit_to_column
 from shelfline.operators import extract
-from shelfline.operators.joins import union_all
+from shelfline.operators.joins import among, roughly_among, union_all
 from shelfline.schemas import CONTENT, CONTENT_DDL, INITIAL, SECOND_THUMBNAIL, SNAPSHOT, Table
 from shelfline.session import materialize
 from shelfline.site import Site
@@ -51,6 +51,8 @@ def read_arrivals(
     instant. Ties with the documents behind the stored ``facts`` are included. With ``wanted``,
     only its urls are read.
     """
+    if wanted is not None:
+        batch = roughly_among(batch, wanted, "url")
     documents = (
         _with_rivals(store, batch, facts)
         .groupBy("url", "state", "html")
@@ -58,7 +60,7 @@ def read_arrivals(
         .select("url", "state", "html", "last.*", "first_at")
     )
     if wanted is not None:
-        documents = documents.join(wanted.select("url").distinct(), "url", "left_semi")
+        documents = among(documents, wanted, ["url"])
     same_instant = Window.partitionBy("url", "state", "fetched_at").orderBy("html")
     columns = {"tie": F.row_number().over(same_instant), "digest": F.sha2("html", 256)}
     if readings.get("product"):
@@ -87,7 +89,7 @@ def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:
     key = list(table.key)
     reports = reports.selectExpr(*table.columns, "tie")
     # A stored fact yields in a tie, because its own document is then among the reports.
-    stored = store.read(table).join(reports.select(*key).distinct(), key, "left_semi")
+    stored = among(store.read(table), reports, key)
     rest = [column for column in table.columns if column not in (*key, "fetched_at", "first_at")]
     newest = (
         reports.unionByName(stored.withColumn("tie", F.lit(0)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import utc_hour
 from shelfline.operators import extract, frontier, progress
 from shelfline.operators.history import price_sightings
-from shelfline.operators.joins import join_summary
+from shelfline.operators.joins import among, join_summary, roughly_among
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.operators.products import SCRAPE_ORDER
 from shelfline.operators.snapshots import initial_snapshots
@@ -74,8 +74,9 @@ def stream_category_progress(
 
     def refresh(batch: DataFrame) -> None:
         awaited = store.read(AWAITED_PAGE)
-        ready = extract.scan_ready(batch.distinct().join(awaited, "url", "left_semi"), site, {})
-        scraped = materialize(awaited.join(ready.distinct(), "url"))
+        documents = among(roughly_among(batch, awaited, "url").distinct(), awaited, ["url"])
+        ready = extract.scan_ready(documents, site, {})
+        scraped = materialize(among(awaited, ready, ["url"]))
         status = _plus(store, STATUS, scraped, "done", "total")
         together(
             spark,
@@ -83,8 +84,8 @@ def stream_category_progress(
             lambda: store.delete(AWAITED_PAGE, scraped),
         )
 
-    documents = initial_snapshots(stream.follow(SNAPSHOT)).select("url", "html")
-    stream.apply(documents.where(extract.may_match("html", site.rules["ready"])), refresh)
+    snapshots = initial_snapshots(stream.follow(SNAPSHOT)).select("url", "html")
+    stream.apply(snapshots.where(extract.may_match("html", site.rules["ready"])), refresh)
     return store.read(STATUS)
 
 
@@ -187,7 +188,7 @@ def stream_fetch_health(
 
     def count(batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        seen = store.read(SEEN_RESPONSE).join(arrived.select(*visit).distinct(), visit, "left_semi")
+        seen = among(store.read(SEEN_RESPONSE), arrived, visit)
         new = arrived.join(seen, SEEN_RESPONSE.columns, "left_anti")
         increments = (
             new.groupBy(*visit)
