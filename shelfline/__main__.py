@@ -51,11 +51,15 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
             live = {"action": "store_const", "const": Pace(live=True), "help": "keep running"}
             parser.add_argument("--live", dest=name, default=default, **live)
         elif not callable(default):
-            parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            parser.add_argument(
+                flag, type=type(default), default=default, help=f"default: {default}"
+            )
 
 
 def main(arguments: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="shelfline", description="Product-catalog jobs for Spark.")
+    parser = argparse.ArgumentParser(
+        prog="shelfline", description="Product-catalog jobs for Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     jobs = all_jobs()
     for name, job in jobs.items():

@@ -268,7 +268,9 @@ def decode(text: str, in_attribute: bool = False) -> str:
     def character(entity: re.Match) -> str:
         if entity[1]:
             return unescape(f"&#{entity[1][:8]};")
-        return html5.get(entity[2]) or (entity[0] if in_attribute and entity[2] else unescape(entity[0]))
+        return html5.get(entity[2]) or (
+            entity[0] if in_attribute and entity[2] else unescape(entity[0])
+        )
 
     return ENTITY.sub(character, text)
 

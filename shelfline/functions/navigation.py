@@ -22,7 +22,8 @@ def page_url_template(pager_hrefs: Column, url: Column, base: str) -> Column:
     """The url that takes a page number; ``url`` without a pager, null for an unusable one."""
     href = F.get(pager_hrefs, 0)
     return F.when(F.size(pager_hrefs) == 0, url).when(
-        href.rlike(rf"(?i){PAGE_PARAMETER}[0-9]+\z"), F.concat(F.lit(base), F.rtrim(href, F.lit(DIGITS)))
+        href.rlike(rf"(?i){PAGE_PARAMETER}[0-9]+\z"),
+        F.concat(F.lit(base), F.rtrim(href, F.lit(DIGITS))),
     )
 
 
@@ -46,7 +47,9 @@ def listing_readings(url: Column) -> Column:
 
     ``page_no`` is null for the url as a whole, which is the listing of a one-page category.
     """
-    digits = F.least(F.length(url) - F.length(F.rtrim(url, F.lit(DIGITS))), F.lit(PAGE_NUMBER_DIGITS))
+    digits = F.least(
+        F.length(url) - F.length(F.rtrim(url, F.lit(DIGITS))), F.lit(PAGE_NUMBER_DIGITS)
+    )
     widths = F.filter(F.sequence(F.lit(0), digits), lambda n: ~F.right(url, n).startswith("0"))
     return F.transform(
         widths,

@@ -77,11 +77,15 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
     pending after one pass. ``profiles`` is read several times.
     """
     pending = pending_categories(category)
-    walks = follow_moves(profiles.selectExpr("url AS start", "template AS stop"), pending.select("url"))
+    walks = follow_moves(
+        profiles.selectExpr("url AS start", "template AS stop"), pending.select("url")
+    )
     is_closed = F.col("is_done") & F.col("moves").isNotNull()
     ended = join_summary(pending, walks.withColumnRenamed("start", "url"), ["url"], "left").withColumns(
         {
-            "outcome": F.when(is_closed, "closed").otherwise(F.coalesce("outcome", F.lit("failed"))),
+            "outcome": F.when(is_closed, "closed").otherwise(
+                F.coalesce("outcome", F.lit("failed"))
+            ),
             "passes": F.when(is_closed, 1).otherwise(F.zeroifnull("moves")).cast("int"),
             # Without a pass this url has no profile, so the join below finds nothing.
             "last": F.coalesce(F.when(~is_closed, F.col("last")), "url"),
@@ -156,7 +160,9 @@ def with_row_counts(
     category: DataFrame, page: DataFrame, product: DataFrame, size: DataFrame
 ) -> DataFrame:
     """Each category's id, url and created_at, with its numbers of pages, products and sizes."""
-    per_product = size.groupBy(F.col("product_id").alias("id")).agg(F.count("*").alias("size_count"))
+    per_product = size.groupBy(F.col("product_id").alias("id")).agg(
+        F.count("*").alias("size_count")
+    )
     per_page = (
         product.join(per_product, "id", "left")
         .groupBy(F.col("page_id").alias("id"))

@@ -60,7 +60,9 @@ def check_constraints(catalog: dict[Table, DataFrame]) -> DataFrame:
         F.expr("count_if(claim = 'id' AND lacks_value) AS not_null"),
         F.expr("count_if(claim = 'id' AND is_too_long) AS max_length"),
     )
-    child_of = F.create_map(*(F.lit(name) for t in CATALOG if t.parent for name in (t.parent, t.name)))
+    child_of = F.create_map(
+        *(F.lit(name) for t in CATALOG if t.parent for name in (t.parent, t.name))
+    )
     is_whole = "number IS NOT NULL AND text IS NOT NULL"
     tallies = per_key.withColumn("child", F.try_element_at(child_of, "table_name")).selectExpr(
         f"""stack(2,
@@ -105,4 +107,6 @@ def inconsistencies(category: DataFrame, page: DataFrame, product: DataFrame) ->
 
 def _issues(rows: DataFrame, **conditions: str) -> DataFrame:
     found = F.array(*(F.when(F.expr(holds), issue) for issue, holds in conditions.items()))
-    return rows.select(F.explode(F.array_compact(found)).alias("issue"), F.col("id").alias("row_id"))
+    return rows.select(
+        F.explode(F.array_compact(found)).alias("issue"), F.col("id").alias("row_id")
+    )

@@ -20,7 +20,9 @@ def product_families(product: DataFrame) -> DataFrame:
     traits = product.selectExpr(
         "id", "stack(3, false, url, true, front_picture, true, back_picture) AS (is_picture, trait)"
     ).where("trait <> ''")
-    holders = traits.groupBy("trait", "is_picture").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    holders = traits.groupBy("trait", "is_picture").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")
+    )
     edges = join_summary(traits, holders.where("first <> last"), ["trait", "is_picture"])
     return label_groups(
         product.select("id", "url"),

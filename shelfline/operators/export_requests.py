@@ -74,7 +74,9 @@ def outdated_exports(requests: DataFrame, page: DataFrame, scrapes: DataFrame) -
         "int(previous IS NULL) AS known",
         "int(price <> final) - int((previous.price <> final) IS TRUE) AS repriced",
     )
-    asked = requests.selectExpr("category_id", "requested_at", "true", "request_id", "0 AS known", "0 AS repriced")
+    asked = requests.selectExpr(
+        "category_id", "requested_at", "true", "request_id", "0 AS known", "0 AS repriced"
+    )
     timeline = materialize(steps.union(asked.distinct()))
     counts = OrderedGroups(timeline, ["category_id"], ["moment", "is_request", "id"]).running_totals(
         timeline, known_pages=F.col("known"), repriced_pages=F.col("repriced")

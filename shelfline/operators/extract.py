@@ -159,7 +159,10 @@ def category_meta(documents: DataFrame, site: Site) -> DataFrame:
     """Each document's title, page count and url template, or the reason that it has none."""
     return read_documents(documents.select("url", "html"), site, profile=True).selectExpr(
         "url",
-        *(f"if(profile_error IS NULL, {c}, NULL) AS {c}" for c in ("title", "last_page", "template")),
+        *(
+            f"if(profile_error IS NULL, {c}, NULL) AS {c}"
+            for c in ("title", "last_page", "template")
+        ),
         "profile_error AS error",
     )
 

@@ -112,7 +112,9 @@ def with_sizes(products: DataFrame, size: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("value", "available"))).alias("sizes")
     )
     no_size = F.expr("array(named_struct('value', '', 'available', false))")
-    return products.join(lists, "product_id", "left").withColumn("sizes", F.coalesce("sizes", no_size))
+    return products.join(lists, "product_id", "left").withColumn(
+        "sizes", F.coalesce("sizes", no_size)
+    )
 
 
 def _line(kind: str, size: Column, stock: Column, has_pictures: Column) -> Column:
@@ -141,7 +143,9 @@ def _parent_line() -> Column:
 
 def block_lines() -> Column:
     """The lines of a product's records, from its ``sizes``."""
-    variants = F.transform("sizes", lambda size, n: _variant_line(size.value, size.available, n == 0))
+    variants = F.transform(
+        "sizes", lambda size, n: _variant_line(size.value, size.available, n == 0)
+    )
     return F.concat(F.array(_parent_line()), variants, F.array(_bare_line("separator")))
 
 
@@ -176,12 +180,19 @@ def _product_records(lines: DataFrame, *keys: str) -> DataFrame:
 
 def variant_records(product: DataFrame, size: DataFrame, course: float, margin: float) -> DataFrame:
     """One record per size, in label order; only the first carries the pictures."""
-    numbered = OrderedGroups(size, ["product_id"], ["value", "id"]).numbered(size, "variant_no")
     products = with_terms(product.withColumnRenamed("id", "product_id"), "", course, margin)
-    variants = feed_values(products).join(numbered, "product_id", "left")
-    variants = variants.fillna({"value": "", "available": False, "variant_no": 1})
+    numbered = OrderedGroups(size, ["product_id"], ["value", "id"]).numbered(size, "variant_no")
+    # An outer join could not split a product with very many sizes, so the others get one here.
+    unsized = products.join(size.select("product_id").distinct(), "product_id", "left_anti").selectExpr(
+        "product_id", "'' AS value", "false AS available", "1 AS variant_no"
+    )
+    variants = feed_values(products).join(
+        unsized.union(numbered.select(*unsized.columns)), "product_id"
+    )
     line = _variant_line(F.col("value"), F.col("available"), F.col("variant_no") == 1)
-    return _product_records(variants.withColumn("line", line), "product_id", "int(variant_no) AS variant_no")
+    return _product_records(
+        variants.withColumn("line", line), "product_id", "int(variant_no) AS variant_no"
+    )
 
 
 def parent_records(
@@ -227,7 +238,9 @@ def feed_blocks(
     return feed_values(blocks).unionByName(frames, allowMissingColumns=True)
 
 
-def in_parts(blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART) -> DataFrame:
+def in_parts(
+    blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART
+) -> DataFrame:
     """Deal the blocks out to tasks in consecutive parts of about ``part_records`` records.
 
     A huge feed is thus made by many tasks. A block is cut only if it is longer than a part.

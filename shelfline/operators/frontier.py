@@ -52,7 +52,9 @@ def in_priority_order(category: DataFrame, name: str, weight: Column) -> DataFra
     within = OrderedGroups(category, ["priority"], ["id"]).running_totals(category, _own=weight)
     rank = (-F.col("priority").cast("int")).alias("_rank")
     levels = category.groupBy(rank).agg(F.sum(weight).alias("_level_total"))
-    through = cumulative(levels.withColumn("_through", F.col("_level_total")), "_rank", "_through", F.sum)
+    through = cumulative(
+        levels.withColumn("_through", F.col("_level_total")), "_rank", "_through", F.sum
+    )
     # A priority is a smallint, which bounds the number of levels.
     offsets = F.broadcast(levels.join(through, "_rank"))
     return within.select("*", rank).join(offsets, "_rank").selectExpr(
@@ -96,7 +98,10 @@ def match_listings(documents: DataFrame, category: DataFrame) -> DataFrame:
     """
     readings = documents.select("*", F.inline(listing_readings(F.col("url"))))
     listed = category.where("last_page >= 1").selectExpr(
-        "id AS category_id", "url AS category_url", "last_page > 1 AS is_paged", "last_page AS _last"
+        "id AS category_id",
+        "url AS category_url",
+        "last_page > 1 AS is_paged",
+        "last_page AS _last",
     )
     return (
         readings.withColumn("is_paged", F.col("page_no").isNotNull())
@@ -143,7 +148,9 @@ def unusable_documents(
     category: DataFrame, page: DataFrame, product: DataFrame, snapshots: DataFrame, site: Site
 ) -> DataFrame:
     """The urls that pending work needs and whose current document its stage cannot use."""
-    listing = match_listings(initial_snapshots(snapshots).select("url").distinct(), pending_categories(category))
+    listing = match_listings(
+        initial_snapshots(snapshots).select("url").distinct(), pending_categories(category)
+    )
     tasks = task_counts(category, listing, product_tasks(page, product))
     documents = current_documents(roughly_among(snapshots, tasks, "url")).join(tasks, "url")
     found = read_documents(documents, site, profile=True, readiness=True)

@@ -56,7 +56,9 @@ def price_periods(scrapes: DataFrame) -> DataFrame:
 
 def _changes(**labels: Column) -> Column:
     """One (value, change_type) row for each element of the named arrays."""
-    return F.inline(F.concat(*(tagged(array, "change_type", kind) for kind, array in labels.items())))
+    return F.inline(
+        F.concat(*(tagged(array, "change_type", kind) for kind, array in labels.items()))
+    )
 
 
 def size_changes(scrapes: DataFrame) -> DataFrame:
@@ -77,7 +79,13 @@ def size_changes(scrapes: DataFrame) -> DataFrame:
     return (
         OrderedGroups(scrapes, ["page_id"], SCRAPE_ORDER)
         .neighbours(visits, "scraped_at", "shown", "active")
-        .select("scrape_id", "page_id", changes, "scraped_at", F.expr("previous.scraped_at AS previous_at"))
+        .select(
+            "scrape_id",
+            "page_id",
+            changes,
+            "scraped_at",
+            F.expr("previous.scraped_at AS previous_at"),
+        )
     )
 
 
@@ -90,13 +98,17 @@ def vanished_sizes(scrapes: DataFrame, product: DataFrame, size: DataFrame) -> D
         join_summary(size, latest, ["product_id"])
         .join(shown, [*PRODUCT_KEY, "value"], "left")
         .where("NOT scrape_id <=> latest.scrape_id")
-        .selectExpr("id AS size_id", "product_id", "value", "available", "scraped_at AS last_shown_at")
+        .selectExpr(
+            "id AS size_id", "product_id", "value", "available", "scraped_at AS last_shown_at"
+        )
     )
 
 
 def listing_churn(snapshots: DataFrame, site: Site) -> DataFrame:
     """The links that came or went between successive fetches of a listing that had any."""
-    fetches = initial_snapshots(snapshots).groupBy("url", "fetched_at").agg(F.max("html").alias("html"))
+    fetches = (
+        initial_snapshots(snapshots).groupBy("url", "fetched_at").agg(F.max("html").alias("html"))
+    )
     versions = materialize(extract.listings(fetches, site))
     changes = _changes(
         added=F.array_except("links", "previous.links"),
@@ -136,7 +148,9 @@ def markup_drift(snapshots: DataFrame, site: Site) -> DataFrame:
         field: site.rules[rule]._replace(take="exists", every=False)
         for field, rule in WATCHED_FIELDS.items()
     }
-    found = extract.scan_ready(documents.select("html").distinct().select("html", digest), site, rules)
+    found = extract.scan_ready(
+        documents.select("html").distinct().select("html", digest), site, rules
+    )
     fetches = (
         documents.select("url", "fetched_at", digest)
         .distinct()
@@ -151,5 +165,7 @@ def markup_drift(snapshots: DataFrame, site: Site) -> DataFrame:
             *(F.expr(f"sum(if({field}, 0, fetches)) AS {field}") for field in rules),
         )
         .unpivot(["fetch_day", "documents"], list(rules), "field", "missing")
-        .selectExpr("fetch_day", "field", "documents", "missing", "missing / documents AS missing_share")
+        .selectExpr(
+            "fetch_day", "field", "documents", "missing", "missing / documents AS missing_share"
+        )
     )

@@ -32,7 +32,11 @@ def assign_ids(rows: DataFrame, key: list[str], in_use: DataFrame) -> DataFrame:
 
 def _last_before_free_stretch(in_use: DataFrame) -> int:
     """The highest id, unless that is too near the end of the 64-bit range."""
-    stretches = in_use.where("id >= 0").groupBy(F.shiftright("id", STRETCH_BITS)).agg(F.greatest(F.max("id"), F.lit(FLOOR)))
+    stretches = (
+        in_use.where("id >= 0")
+        .groupBy(F.shiftright("id", STRETCH_BITS))
+        .agg(F.greatest(F.max("id"), F.lit(FLOOR)))
+    )
     # There are only 2 ** 16 stretches.
     highest = {0: FLOOR} | dict(stretches.collect())
     blocked = highest.keys() | {1 << (63 - STRETCH_BITS)}

@@ -12,7 +12,9 @@ TILE_ROWS = 128
 HASH_SLOTS = 1 << 22
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``on``.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a

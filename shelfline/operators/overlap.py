@@ -24,7 +24,9 @@ def _shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
     ``weight`` is the bundle's number of urls, ``spread`` its number of categories, and ``urls``
     the category's number of urls, shared or not.
     """
-    holdings = materialize(products_with_category(page, product).select("url", "category_id").distinct())
+    holdings = materialize(
+        products_with_category(page, product).select("url", "category_id").distinct()
+    )
     bundles = (
         holdings.groupBy("url")
         .agg(F.count("*").alias("spread"), set_fingerprint("category_id").alias("holders"))
@@ -34,7 +36,9 @@ def _shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
     )
     sizes = holdings.groupBy("category_id").agg(F.count("*").alias("urls"))
     shared = join_summary(holdings.join(bundles, "url"), sizes, ["category_id"])
-    return materialize(shared.selectExpr("url AS bundle", "weight", "spread", "category_id", "urls"))
+    return materialize(
+        shared.selectExpr("url AS bundle", "weight", "spread", "category_id", "urls")
+    )
 
 
 def _pair_counts(bundles: DataFrame, *details: str) -> DataFrame:
@@ -76,7 +80,9 @@ def category_groups(category: DataFrame, page: DataFrame, product: DataFrame) ->
     stored_pages = page.join(category.selectExpr("id AS category_id"), "category_id", "left_semi")
     bundles = _shared_bundles(stored_pages, product)
 
-    smallest = bundles.groupBy("bundle").agg(F.min(F.struct("urls", "category_id")).alias("smallest"))
+    smallest = bundles.groupBy("bundle").agg(
+        F.min(F.struct("urls", "category_id")).alias("smallest")
+    )
     by_one_bundle = (
         join_summary(bundles, smallest, ["bundle"])
         .where(_is_link("weight", "urls", "smallest.urls"))
@@ -96,8 +102,13 @@ def category_groups(category: DataFrame, page: DataFrame, product: DataFrame) ->
     shared = "shared_urls + coalesce(widest_of_a, widest_of_b, 0)"
     by_several = pairs.where(_is_link(shared, "a.urls", "b.urls"))
 
-    links = by_one_bundle.toDF("node", "hub").union(by_several.select("b.category_id", "a.category_id"))
+    links = by_one_bundle.toDF("node", "hub").union(
+        by_several.select("b.category_id", "a.category_id")
+    )
     groups = label_groups(
-        category.select("id"), links, F.min("id").alias("group_id"), F.count("*").alias("group_size")
+        category.select("id"),
+        links,
+        F.min("id").alias("group_id"),
+        F.count("*").alias("group_size"),
     )
     return groups.selectExpr("id AS category_id", "group_id", "group_size")

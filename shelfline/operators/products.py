@@ -73,7 +73,9 @@ def failed_tasks(tasks: DataFrame, documents: DataFrame) -> DataFrame:
     errors = documents.selectExpr("url", "product_error", "true AS is_fetched")
     return (
         tasks.join(errors, "url", "left")
-        .selectExpr("page_id AS id", "url", "if(is_fetched, product_error, 'never_fetched') AS error")
+        .selectExpr(
+            "page_id AS id", "url", "if(is_fetched, product_error, 'never_fetched') AS error"
+        )
         .where("error IS NOT NULL")
     )
 

@@ -49,7 +49,9 @@ def cross_fit(examples: DataFrame, width: int) -> DataFrame:
         spark, lambda: _vocabulary(examples), lambda: known.agg(F.min("url")).first()
     )
     # One known url is a fold by itself, so that the few urls of a tiny catalog cannot share one.
-    fold = F.when(F.col("url") == first_url, FOLDS).otherwise(F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    fold = F.when(F.col("url") == first_url, FOLDS).otherwise(
+        F.pmod(F.xxhash64("url"), F.lit(FOLDS))
+    )
     penalties = [PENALTY * (DESCRIPTION_DISCOUNT if w[0] == "d" else 1) for w in vocabulary]
     size = len(vocabulary) + 1
 
@@ -89,7 +91,9 @@ def cross_fit(examples: DataFrame, width: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in by_fold(batches):
             model = models[number]
-            scores = [None] * len(batch) if model is None else list(np.around(design(batch) @ model, 6))
+            scores = (
+                [None] * len(batch) if model is None else list(np.around(design(batch) @ model, 6))
+            )
             scored = batch.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
             yield scored.drop_columns(["words", "fold"])
 

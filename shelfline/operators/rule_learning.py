@@ -78,11 +78,15 @@ def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> D
     incomplete = extract.scan_ready(distinct.withColumn("source", F.col("html")), site, rules).where(
         " OR ".join(f"{field} IS NULL" for field in rules)
     )
-    newest = F.max_by(F.struct(*KNOWN_VALUES.values()), F.expr("struct(coalesce(updated_at, created_at), id)"))
+    newest = F.max_by(
+        F.struct(*KNOWN_VALUES.values()), F.expr("struct(coalesce(updated_at, created_at), id)")
+    )
     known = ", ".join(f"'{f}', if({f} IS NULL, stored.{c}, '')" for f, c in KNOWN_VALUES.items())
     return (
         join_summary(incomplete, product.groupBy("url").agg(newest.alias("stored")), ["url"])
-        .selectExpr("url", "source AS html", f"map_filter(map({known}), (f, value) -> value <> '') AS known")
+        .selectExpr(
+            "url", "source AS html", f"map_filter(map({known}), (f, value) -> value <> '') AS known"
+        )
         .where("size(known) > 0")
     )
 
@@ -101,13 +105,20 @@ def _finalists(documents: DataFrame) -> list[Row]:
         return _as_stored(field, shown) == F.col("value")
 
     proposals = (
-        elements.select("field", "elements", F.explode(F.filter("elements", shows_value)).alias("hit"))
+        elements.select(
+            "field", "elements", F.explode(F.filter("elements", shows_value)).alias("hit")
+        )
         .selectExpr(
             "field",
             "hit",
             "explode(filter(elements, e -> e.start < hit.start AND hit.start < e.stop)) AS ancestor",
         )
-        .selectExpr("field", "hit", "hit.start - ancestor.start AS distance", "explode(ancestor.marks) AS anchor")
+        .selectExpr(
+            "field",
+            "hit",
+            "hit.start - ancestor.start AS distance",
+            "explode(ancestor.marks) AS anchor",
+        )
         .selectExpr("field", "distance", "anchor", "explode(hit.marks) AS mark")
         .groupBy("field", "anchor", "mark")
         .agg(F.count("*").alias("votes"), F.avg("distance").alias("distance"))
@@ -120,7 +131,9 @@ def _finalists(documents: DataFrame) -> list[Row]:
 def _rule_data(finalist: Row, site: Site) -> dict:
     steps = [
         {"classes": value} if attribute == "class" else {"attributes": {attribute: value}}
-        for attribute, _, value in (mark.partition("=") for mark in (finalist.anchor, finalist.mark))
+        for attribute, _, value in (
+            mark.partition("=") for mark in (finalist.anchor, finalist.mark)
+        )
     ]
     return site.rules[finalist.field]._asdict() | {"steps": steps}
 
@@ -133,15 +146,30 @@ def _winners(documents: DataFrame, finalists: list[Row], site: Site) -> DataFram
             [], "field string, rule string, votes bigint, tested bigint, agreement double"
         )
     rules = {f"rule_{n}": _rule_data(finalist, site) for n, finalist in enumerate(finalists)}
-    rows = [(name, f.field, json.dumps(rules[name]), f.votes, f.place) for name, f in zip(rules, finalists)]
-    contest = spark.createDataFrame(rows, "name string, field string, rule string, votes bigint, place int")
+    rows = [
+        (name, f.field, json.dumps(rules[name]), f.votes, f.place)
+        for name, f in zip(rules, finalists)
+    ]
+    contest = spark.createDataFrame(
+        rows, "name string, field string, rule string, votes bigint, place int"
+    )
     found = extract.scan(documents, html=rules_from_data(rules))
     attempts = ", ".join(f"'{name}', '{f.field}', {name}" for name, f in zip(rules, finalists))
     trials = (
         found.selectExpr("known", f"stack({len(rules)}, {attempts}) AS (name, field, found)")
-        .withColumn("is_right", _as_stored(F.col("field"), F.col("found")) == F.try_element_at("known", "field"))
+        .withColumn(
+            "is_right",
+            _as_stored(F.col("field"), F.col("found")) == F.try_element_at("known", "field"),
+        )
         .groupBy("name")
         .agg(F.count("is_right").alias("tested"), F.expr("avg(int(is_right)) AS agreement"))
     )
-    best = F.max_by(F.struct("rule", "votes", "tested", "agreement"), F.expr("struct(agreement, -place)"))
-    return contest.join(trials, "name", "left").groupBy("field").agg(best.alias("best")).select("field", "best.*")
+    best = F.max_by(
+        F.struct("rule", "votes", "tested", "agreement"), F.expr("struct(agreement, -place)")
+    )
+    return (
+        contest.join(trials, "name", "left")
+        .groupBy("field")
+        .agg(best.alias("best"))
+        .select("field", "best.*")
+    )

@@ -46,7 +46,9 @@ def crawl_coverage(snapshots: DataFrame) -> DataFrame:
 
 def price_quantiles(page: DataFrame, product: DataFrame, course: float, margin: float) -> DataFrame:
     """Per category, the number of rouble prices and their 10%, 50% and 90% quantiles."""
-    prices = product.select("page_id", rouble_price(F.col("price_cleaned"), course, margin).alias("price"))
+    prices = product.select(
+        "page_id", rouble_price(F.col("price_cleaned"), course, margin).alias("price")
+    )
     return (
         products_with_category(page, prices)
         .groupBy("category_id")
@@ -55,7 +57,9 @@ def price_quantiles(page: DataFrame, product: DataFrame, course: float, margin:
             F.percentile_approx("price", [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("spread"),
         )
         .where("priced > 0")
-        .selectExpr("category_id", "priced", "spread[0] AS p10", "spread[1] AS p50", "spread[2] AS p90")
+        .selectExpr(
+            "category_id", "priced", "spread[0] AS p10", "spread[1] AS p50", "spread[2] AS p90"
+        )
     )
 
 

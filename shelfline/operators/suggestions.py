@@ -25,19 +25,25 @@ def _labelled_examples(page: DataFrame, product: DataFrame, labels: DataFrame) -
 
 def departments(category: DataFrame, page: DataFrame, product: DataFrame) -> DataFrame:
     """Each product's top-level breadcrumb as ``label``, and the one ``predicted`` from its texts."""
-    labels = category.selectExpr("id AS category_id", "nullif(substring_index(title, ',', 1), '') AS label")
+    labels = category.selectExpr(
+        "id AS category_id", "nullif(substring_index(title, ',', 1), '') AS label"
+    )
     examples = _labelled_examples(page, product, labels)
     counts = examples.where("label IS NOT NULL").groupBy("label").count()
     names = sorted(row.label for row in counts.orderBy(F.desc("count"), "label").take(DEPARTMENTS))
     choices = F.lit(names).cast("array<string>")
     one_hot = F.transform(choices, lambda choice: (choice == F.col("label")).cast("double"))
-    scored = cross_fit(examples.withColumn("target", F.when(F.col("label").isin(names), one_hot)), len(names))
+    scored = cross_fit(
+        examples.withColumn("target", F.when(F.col("label").isin(names), one_hot)), len(names)
+    )
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return scored.select("product_id", "label", F.try_element_at(choices, best).alias("predicted"))
 
 
 def department_accuracy(predictions: DataFrame) -> DataFrame:
-    return predictions.selectExpr("count(label) AS labelled", "avg(int(predicted = label)) AS accuracy")
+    return predictions.selectExpr(
+        "count(label) AS labelled", "avg(int(predicted = label)) AS accuracy"
+    )
 
 
 def genders(requests: DataFrame, page: DataFrame, product: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def _extend_while(walks: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """Double the walks until none meets ``condition``; also count those left unfinished."""
     while True:
         walks = materialize(_doubled(walks))
-        due, unfinished = walks.selectExpr(f"count_if({condition})", "count_if(outcome IS NULL)").first()
+        due, unfinished = walks.selectExpr(
+            f"count_if({condition})", "count_if(outcome IS NULL)"
+        ).first()
         if not due:
             return walks, unfinished
 

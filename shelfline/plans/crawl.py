@@ -70,7 +70,9 @@ def settle_category_profiles(
     """
     store = TableStore(spark, input_dir, output_dir)
     category, snapshots = store.read(CATEGORY), store.read(SNAPSHOT)
-    reachable = category.select("url").union(snapshots.select("url").where(may_be_template(F.col("url"))))
+    reachable = category.select("url").union(
+        snapshots.select("url").where(may_be_template(F.col("url")))
+    )
     documents = extract.read_documents(current_documents(snapshots, reachable), site, profile=True)
     profiles = materialize(categories.valid_profiles(documents))
     settled = materialize(categories.settle_profiles(category, profiles, run_time))
@@ -152,7 +154,12 @@ def resume_crawl_cycle(
         products.with_product(store.read(SIZE), store.read(PRODUCT))
         .join(page, "page_id")
         .selectExpr(
-            "category_id", "page_url", "url AS product_url", "value", "available", "is_done AS page_done"
+            "category_id",
+            "page_url",
+            "url AS product_url",
+            "value",
+            "available",
+            "is_done AS page_done",
         )
     )
 
@@ -228,7 +235,9 @@ def _read_documents(store: TableStore, site: Site) -> None:
     """Read every current document for all stages at once: the log is by far the largest input."""
     store.declare(CRAWL_ERROR)
     documents = current_documents(store.read(SNAPSHOT), with_thumbnail=True)
-    store.replace("document", extract.read_documents(documents, site, profile=True, links=True, product=True))
+    store.replace(
+        "document", extract.read_documents(documents, site, profile=True, links=True, product=True)
+    )
 
 
 def _register(store: TableStore) -> None:
@@ -247,7 +256,9 @@ def _profile(store: TableStore, documents: DataFrame, run_time: datetime) -> Non
 
 def _discover(store: TableStore, documents: DataFrame, run_time: datetime) -> None:
     page = store.read(PAGE)
-    listings = documents.where("size(links) > 0").select("url", "links", instant(run_time).alias("seen_at"))
+    listings = documents.where("size(links) > 0").select(
+        "url", "links", instant(run_time).alias("seen_at")
+    )
     links = materialize(pages.category_links(store.read(CATEGORY), listings))
     added = pages.new_pages(page, links, ids_in_use(page, store.read(PRODUCT), "page_id"))
     rejected = links.where("error IS NOT NULL").withColumnRenamed("category_id", "id")

@@ -24,7 +24,9 @@ def load_raw_responses(
     return decoded
 
 
-def latest_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_snapshots(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the current document of each url and state."""
     store = TableStore(spark, input_dir, output_dir)
     store.publish({"latest_snapshot": snapshots.latest_snapshots(store.read(SNAPSHOT))})

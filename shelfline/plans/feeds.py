@@ -31,7 +31,9 @@ def export_feed(
     """Write the CSV feed of every category, or of ``category_ids``; returns the records."""
     store = TableStore(spark, input_dir, output_dir)
     category = filter_by_key(store.read(CATEGORY), "id", category_ids)
-    return feed.feed_records(export_categories(store, category, gender, course, margin), "category_id")
+    return feed.feed_records(
+        export_categories(store, category, gender, course, margin), "category_id"
+    )
 
 
 def export_requested_feeds(
@@ -42,10 +44,14 @@ def export_requested_feeds(
     requests = materialize(export_requests.validate_requests(store.read(EXPORT_REQUEST)))
     rejected = export_requests.rejected_requests(requests)
     blocks = feed.feed_blocks(requests.where("accepted"), *map(store.read, FEED_TABLES))
-    return feed.feed_texts(_export(store, blocks, REQUEST_KEY, rejected_request=rejected), *REQUEST_KEY)
+    return feed.feed_texts(
+        _export(store, blocks, REQUEST_KEY, rejected_request=rejected), *REQUEST_KEY
+    )
 
 
-def read_feed_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every category and read the files back as the importing shop will, block by block."""
     store = TableStore(spark, input_dir, output_dir)
     export_categories(store, store.read(CATEGORY), MALE, DEFAULT_COURSE, DEFAULT_MARGIN)

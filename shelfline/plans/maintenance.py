@@ -12,7 +12,9 @@ from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
 
 
-def upsert_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_products(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge browser records into the products, the last one winning; returns the product table."""
     store = TableStore(spark, input_dir, output_dir)
     scrapes, page, product, size = map(store.read, (SCRAPE, PAGE, PRODUCT, SIZE))
@@ -42,7 +44,9 @@ def upsert_sizes(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return sizes.select("id", "page_id", "url", "value", "available")
 
 
-def mark_pages_done(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def mark_pages_done(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set the done flag of every page that a browser has visited; returns the page table."""
     store = TableStore(spark, input_dir, output_dir)
     store.publish({PAGE: pages.mark_pages_done(store.read(PAGE), store.read(SCRAPE))})
@@ -59,9 +63,13 @@ def repair_interrupted_scrapes(
     store = TableStore(spark, input_dir, output_dir)
     page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
     interrupted = frontier.interrupted_pages(page, product)
-    shown = extract.sizes(current_documents(store.read(SNAPSHOT), frontier.pending_pages(page)), site)
+    shown = extract.sizes(
+        current_documents(store.read(SNAPSHOT), frontier.pending_pages(page)), site
+    )
     repairs = materialize(interrupted.join(shown, "url", "left"))
-    changed = materialize(products.changed_sizes(size, repairs.selectExpr("product_id", "inline(sizes)")))
+    changed = materialize(
+        products.changed_sizes(size, repairs.selectExpr("product_id", "inline(sizes)"))
+    )
     store.publish(
         {
             SIZE: apply_changes(size, changed),
@@ -69,7 +77,8 @@ def repair_interrupted_scrapes(
         }
     )
     counts = changed.groupBy("product_id").agg(
-        F.count_if("is_new").alias("sizes_added"), F.count_if(~F.col("is_new")).alias("sizes_changed")
+        F.count_if("is_new").alias("sizes_added"),
+        F.count_if(~F.col("is_new")).alias("sizes_changed"),
     )
     return repairs.join(counts, "product_id", "left").fillna(0).selectExpr(
         "page_id", "product_id", "sizes IS NOT NULL AS repaired", "sizes_added", "sizes_changed"
@@ -99,25 +108,33 @@ def remove_categories(
     store.publish(categories.rows_of_categories(store.catalog(), stored, "left_anti"))
     return union_all(
         rows.selectExpr(
-            f"'{table.name}' AS table_name", "id", f"bigint({table.parent_column or 'NULL'}) AS parent_id"
+            f"'{table.name}' AS table_name",
+            "id",
+            f"bigint({table.parent_column or 'NULL'}) AS parent_id",
         )
         for table, rows in store.catalog().items()
     )
 
 
-def rekey_categories(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rekey_categories(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Change category ids in categories and pages; returns each row's category id afterwards."""
     store = TableStore(spark, input_dir, output_dir)
     judged = materialize(categories.judge_rekeys(store.read(CATEGORY), store.read(REKEY)))
     accepted = judged.where("error IS NULL")
     columns = {CATEGORY: "id", PAGE: "category_id"}
     moved = {
-        table: categories.rekey(store.read(table).withColumn("row_id", F.col("id")), column, accepted)
+        table: categories.rekey(
+            store.read(table).withColumn("row_id", F.col("id")), column, accepted
+        )
         for table, column in columns.items()
     }
     written = {table: rows.drop("row_id") for table, rows in moved.items()}
     store.publish(written | {"rejected_rekey": judged.where("error IS NOT NULL")})
     return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "row_id", f"{columns[table]} AS category_id")
+        rows.selectExpr(
+            f"'{table.name}' AS table_name", "row_id", f"{columns[table]} AS category_id"
+        )
         for table, rows in moved.items()
     )

@@ -106,7 +106,9 @@ def judge_lines(dump: DataFrame, parsed: dict[Table, DataFrame]) -> DataFrame:
         *(f"if(verdict = 'loaded', {c}, NULL) AS {c}" for c in ("id", "key_text", "created_at")),
     )
     is_known = F.col("source_table").isin([table.name for table in parsed])
-    unknown = dump.where(~is_known.eqNullSafe(True)).selectExpr("line_id", "'unknown_table' AS verdict")
+    unknown = dump.where(~is_known.eqNullSafe(True)).selectExpr(
+        "line_id", "'unknown_table' AS verdict"
+    )
     return judged.unionByName(unknown, allowMissingColumns=True)
 
 

@@ -77,7 +77,9 @@ def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
     outline = OrderedGroups(outline, ["category_id"], ["file", "place"]).running_totals(
         outline, record_no=F.lit(1), closed=F.col("is_blank").cast("int")
     )
-    damaged = outline.where("is_malformed OR category_id IS NULL OR (record_no = 1 AND NOT is_header)")
+    damaged = outline.where(
+        "is_malformed OR category_id IS NULL OR (record_no = 1 AND NOT is_header)"
+    )
     if problems := damaged.select("file", "record_no").take(5):
         raise ValueError(f"damaged feed records, among them: {problems}")
     blocks = (

@@ -56,7 +56,9 @@ def stream_category_admin(
         touched = touched.withColumn("is_removed", is_removed.eqNullSafe(True))
         catalog = store.catalog()
         doomed = categories.rows_of_categories(catalog, touched.where("is_removed").select("id"))
-        store.merge(CATEGORY, categories.new_categories(catalog[CATEGORY], touched.where("NOT is_removed")))
+        store.merge(
+            CATEGORY, categories.new_categories(catalog[CATEGORY], touched.where("NOT is_removed"))
+        )
         together(
             spark,
             partial(store.merge, REJECTED_SUBMISSION, _rejected(touched)),
@@ -83,8 +85,12 @@ def stream_export_requests(
     key = ["request_id", "category_id"]
 
     def export(batch: DataFrame) -> None:
-        requests = materialize(store.absent(EXPORT_MANIFEST, materialize(validate_requests(batch)), ["request_id"]))
-        blocks = feed.feed_blocks(requests.where("accepted"), *map(store.read, (PAGE, PRODUCT, SIZE)))
+        requests = materialize(
+            store.absent(EXPORT_MANIFEST, materialize(validate_requests(batch)), ["request_id"])
+        )
+        blocks = feed.feed_blocks(
+            requests.where("accepted"), *map(store.read, (PAGE, PRODUCT, SIZE))
+        )
         folder = store.new_folder("feeds")
         write_feeds(feed.in_parts(blocks, key), key, folder)
         files = F.concat(F.lit(f"{folder}/feed="), part_name(key, F.lit("*/*.csv")))

@@ -64,7 +64,9 @@ def stream_category_refresh(
             lambda: facts.learn(store, PROFILE_FACT, arrivals.where("profile_error IS NULL")),
             lambda: _log_errors(store, arrivals, "category", "profile_error"),
         )
-        store.merge(CATEGORY, categories.profiled_categories(followed, profiles, F.col("fetched_at")))
+        store.merge(
+            CATEGORY, categories.profiled_categories(followed, profiles, F.col("fetched_at"))
+        )
 
     stream.apply(facts.with_file(stream.follow(SNAPSHOT), INITIAL), refresh)
     return store.read(CATEGORY)
@@ -84,7 +86,9 @@ def stream_link_discovery(
 
     def discover(batch: DataFrame) -> None:
         documents = batch.groupBy("url", "html").agg(F.min("fetched_at").alias("seen_at"))
-        _discover(stream, pages.category_links(store.read(CATEGORY), extract.listings(documents, site)))
+        _discover(
+            stream, pages.category_links(store.read(CATEGORY), extract.listings(documents, site))
+        )
 
     stream.apply(snapshots.where(extract.may_match("html", site.rules["hrefs"])), discover)
     return store.read(PAGE)
@@ -134,7 +138,9 @@ def stream_discover_and_scrape(
     def crawl(batch: DataFrame) -> None:
         arrivals = facts.read_arrivals(store, batch, PRODUCT_FACTS, site, links=True, product=True)
         links = pages.category_links(store.read(CATEGORY), _listings(arrivals))
-        found, _ = together(spark, lambda: _discover(stream, links), lambda: _learn_products(store, arrivals))
+        found, _ = together(
+            spark, lambda: _discover(stream, links), lambda: _learn_products(store, arrivals)
+        )
         _scrape(stream, arrivals, found)
 
     stream.apply(facts.with_file(stream.follow(SNAPSHOT), INITIAL, SECOND_THUMBNAIL), crawl)
@@ -155,7 +161,9 @@ def stream_full_crawl(
     """
     store = TableStore(spark, input_dir, output_dir)
     newest_facts = [PROFILE_FACT, *PRODUCT_FACTS]
-    stream = Stream(store, "full_crawl", pace, *newest_facts, LINK_FACT, DOCUMENT_ERROR, REJECTED_SUBMISSION)
+    stream = Stream(
+        store, "full_crawl", pace, *newest_facts, LINK_FACT, DOCUMENT_ERROR, REJECTED_SUBMISSION
+    )
     snapshots = facts.with_file(stream.follow(SNAPSHOT), INITIAL, SECOND_THUMBNAIL)
 
     def crawl(batch: DataFrame) -> None:
@@ -169,7 +177,9 @@ def stream_full_crawl(
         )
         found, _ = together(
             spark,
-            lambda: _discover(stream, _links_after(store, arrivals, _settle(store, arrivals, registered))),
+            lambda: _discover(
+                stream, _links_after(store, arrivals, _settle(store, arrivals, registered))
+            ),
             lambda: _learn_products(store, arrivals),
         )
         _scrape(stream, arrivals, found)
@@ -257,7 +267,9 @@ def _learn_products(store: TableStore, arrivals: DataFrame) -> None:
     ready = F.col("product_error").isNull()
     together(
         store.spark,
-        lambda: facts.learn(store, PRODUCT_FACT, arrivals.where(ready | (F.col("state") != INITIAL))),
+        lambda: facts.learn(
+            store, PRODUCT_FACT, arrivals.where(ready | (F.col("state") != INITIAL))
+        ),
         lambda: facts.learn(store, SIZE_FACT, arrivals.where(ready).select("*", F.inline("sizes"))),
     )
 
@@ -266,7 +278,11 @@ def _scrape(stream: Stream, arrivals: DataFrame, found: DataFrame | None = None)
     """Bring the followed pages with an arriving document, or just ``found``, up to the facts."""
     store, start = stream.store, stream.start
     page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
-    urls = arrivals.select("url") if found is None else arrivals.select("url").union(found.select("url"))
+    urls = (
+        arrivals.select("url")
+        if found is None
+        else arrivals.select("url").union(found.select("url"))
+    )
     followed = page.join(start.read(PAGE).where("is_done"), "id", "left_anti")
     due = materialize(among(followed, urls, ["url"]))
 

@@ -18,7 +18,9 @@ from shelfline.site import Site
 from shelfline.sources.store import TableStore
 
 # ``first_at`` is the earliest time at which any document gave a fact with this key.
-_ORIGIN = "url string, state string, fetched_at timestamp, first_at timestamp, digest string, file string"
+_ORIGIN = (
+    "url string, state string, fetched_at timestamp, first_at timestamp, digest string, file string"
+)
 
 PROFILE_FACT = Table(
     "profile_fact", f"{_ORIGIN}, title string, last_page int, template string", key=("url",)
@@ -56,7 +58,10 @@ def read_arrivals(
     documents = (
         _with_rivals(store, batch, facts)
         .groupBy("url", "state", "html")
-        .agg(F.max(F.struct("fetched_at", "file")).alias("last"), F.min("fetched_at").alias("first_at"))
+        .agg(
+            F.max(F.struct("fetched_at", "file")).alias("last"),
+            F.min("fetched_at").alias("first_at"),
+        )
         .select("url", "state", "html", "last.*", "first_at")
     )
     if wanted is not None:
@@ -94,7 +99,10 @@ def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:
     newest = (
         reports.unionByName(stored.withColumn("tie", F.lit(0)))
         .groupBy(*key)
-        .agg(F.max(F.struct("fetched_at", "tie", *rest)).alias("newest"), F.min("first_at").alias("first_at"))
+        .agg(
+            F.max(F.struct("fetched_at", "tie", *rest)).alias("newest"),
+            F.min("first_at").alias("first_at"),
+        )
     )
     return store.merge(table, newest.select(*key, "first_at", "newest.*"))
 

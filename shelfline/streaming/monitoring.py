@@ -21,12 +21,18 @@ from shelfline.sources.store import TableStore
 from shelfline.streaming.runner import Pace, Stream
 
 STATUS = Table(
-    "category_status", "category_id bigint, done bigint, total bigint, progress int", key=("category_id",)
+    "category_status",
+    "category_id bigint, done bigint, total bigint, progress int",
+    key=("category_id",),
 )
 AWAITED_PAGE = Table(
-    "awaited_page", "page_id bigint, category_id bigint, url string, done bigint, total bigint", key=("page_id",)
+    "awaited_page",
+    "page_id bigint, category_id bigint, url string, done bigint, total bigint",
+    key=("page_id",),
+)
+SIGHTING = Table(
+    "price_sighting", "url string, scraped_at timestamp, scrape_id bigint, price string"
 )
-SIGHTING = Table("price_sighting", "url string, scraped_at timestamp, scrape_id bigint, price string")
 PRICE_CHANGE = Table(
     "price_change",
     "scrape_id bigint, url string, changed_at timestamp, old_price string, new_price string",
@@ -138,13 +144,17 @@ def stream_price_changes(
 
     def revise(batch: DataFrame) -> None:
         history = store.read(SIGHTING)
-        new = store.merge(SIGHTING, store.absent(SIGHTING, materialize(batch.distinct()), ["scrape_id"]))
+        new = store.merge(
+            SIGHTING, store.absent(SIGHTING, materialize(batch.distinct()), ["scrape_id"])
+        )
         rows = materialize(_with_context(new, history))
         affected = (
             OrderedGroups(rows, ["url"], SCRAPE_ORDER)
             .neighbours(rows, "price", "is_new")
             .where("is_new OR previous.is_new")
-            .selectExpr("*", "scraped_at AS changed_at", "previous.price AS old_price", "price AS new_price")
+            .selectExpr(
+                "*", "scraped_at AS changed_at", "previous.price AS old_price", "price AS new_price"
+            )
         )
         store.merge(PRICE_CHANGE, affected.where("old_price <> new_price"))
         store.delete(PRICE_CHANGE, affected.where("old_price = new_price AND NOT is_new"))
@@ -164,7 +174,9 @@ def _with_context(new: DataFrame, history: DataFrame) -> DataFrame:
         .select("url", "last.*")
     )
     context = before.unionByName(related.where("scraped_at >= since").drop("since"))
-    return new.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False)))
+    return new.withColumn("is_new", F.lit(True)).unionByName(
+        context.withColumn("is_new", F.lit(False))
+    )
 
 
 def stream_fetch_health(
@@ -203,7 +215,9 @@ def stream_fetch_health(
         )
         together(
             spark,
-            lambda: store.merge(FETCH_HEALTH, _plus(store, FETCH_HEALTH, increments, *HEALTH_COUNTS)),
+            lambda: store.merge(
+                FETCH_HEALTH, _plus(store, FETCH_HEALTH, increments, *HEALTH_COUNTS)
+            ),
             lambda: store.merge(SEEN_RESPONSE, new),
         )
 

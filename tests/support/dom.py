@@ -41,10 +41,16 @@ class Element:
 
     def _rendered(self) -> str:
         style = self.attributes.get("style", "").lower().replace(" ", "")
-        if self.tag in ("script", "style") or "hidden" in self.attributes or "display:none" in style:
+        if (
+            self.tag in ("script", "style")
+            or "hidden" in self.attributes
+            or "display:none" in style
+        ):
             return ""
         text = "".join(
-            node._rendered() if isinstance(node, Element) else re.sub("[\t\n\f\r\xa0]", " ", node or "")
+            node._rendered()
+            if isinstance(node, Element)
+            else re.sub("[\t\n\f\r\xa0]", " ", node or "")
             for node in self.content
         )
         return f"\n{text}\n" if self.tag in BLOCKS | {"br"} else text

@@ -76,7 +76,9 @@ def links_in(html):
 
 @cache
 def sizes_in(html):
-    disabled = {b.visible_text() for b in parse(html).select(".ICVariationSelect li.disabled > button")}
+    disabled = {
+        b.visible_text() for b in parse(html).select(".ICVariationSelect li.disabled > button")
+    }
     labels = {button.visible_text() for button in parse(html).select(SELECTORS["sizes"])}
     return {label: label not in disabled for label in labels}
 
@@ -138,7 +140,9 @@ def cleaned(raw):
 
 def in_order(t, state="initial"):
     rows = [row for row in t["html_snapshot"] if row["state"] == state]
-    return sorted(rows, key=lambda row: (row["fetched_at"], row["html"] is not None, row["html"] or ""))
+    return sorted(
+        rows, key=lambda row: (row["fetched_at"], row["html"] is not None, row["html"] or "")
+    )
 
 
 def current(t, state="initial"):
@@ -157,7 +161,9 @@ def extract_category_meta(t):
 
 @job
 def extract_product_links(t):
-    return [dict(listing_url=u, link=link) for u, html in current(t).items() for link in links_in(html)]
+    return [
+        dict(listing_url=u, link=link) for u, html in current(t).items() for link in links_in(html)
+    ]
 
 
 @job
@@ -172,7 +178,10 @@ def extract_descriptions(t):
 
 @job
 def extract_pictures(t):
-    return [pick(raw, "url", "front_picture", "has_second_thumb", "back_picture") for raw in raw_products(t)]
+    return [
+        pick(raw, "url", "front_picture", "has_second_thumb", "back_picture")
+        for raw in raw_products(t)
+    ]
 
 
 @job
@@ -200,7 +209,11 @@ def extract_with_site_rules(t):
 @job
 def load_raw_responses(t):
     decoded = {
-        (r["url"], None if r["body"] is None else r["body"].decode(errors="replace"), r["fetched_at"])
+        (
+            r["url"],
+            None if r["body"] is None else r["body"].decode(errors="replace"),
+            r["fetched_at"],
+        )
         for r in t["raw_response"]
     }
     return [dict(url=url, html=html, fetched_at=at, state="initial") for url, html, at in decoded]
@@ -235,7 +248,12 @@ def stale_product_fields(t):
         for field in CONTENT:
             now = extracted.get(product["url"], product)[field]
             if now != product[field]:
-                yield dict(product_id=product["id"], field=field, stored_value=product[field], current_value=now)
+                yield dict(
+                    product_id=product["id"],
+                    field=field,
+                    stored_value=product[field],
+                    current_value=now,
+                )
 
 
 # The crawl
@@ -253,7 +271,11 @@ def listing_urls(category):
 
 
 def with_profile(category, profile, time):
-    return category | pick(profile, "title", "last_page") | dict(url=profile["template"], updated_at=time)
+    return (
+        category
+        | pick(profile, "title", "last_page")
+        | dict(url=profile["template"], updated_at=time)
+    )
 
 
 def done_keys(t):
@@ -265,7 +287,9 @@ def register(t):
     defaults = dict(updated_at=None, is_done=False, retry=0, title="", priority=0, last_page=1)
     for s in t["category_submission"]:
         if 0 < len(s["url"] or "") <= 2044:
-            rows.setdefault(s["id"], dict(id=s["id"], url=s["url"], created_at=s["submitted_at"], **defaults))
+            rows.setdefault(
+                s["id"], dict(id=s["id"], url=s["url"], created_at=s["submitted_at"], **defaults)
+            )
     return t | {"category": list(rows.values())}
 
 
@@ -294,7 +318,9 @@ def settle_category_profiles(t):
                 outcome = "closed"
             elif category["url"] in visited:
                 outcome = "settled" if category["url"] == visited[-1] else "loop"
-        yield pick(category, "id", "url", "title", "last_page") | dict(outcome=outcome, passes=len(visited))
+        yield pick(category, "id", "url", "title", "last_page") | dict(
+            outcome=outcome, passes=len(visited)
+        )
 
 
 def discover(t, documents):
@@ -306,7 +332,9 @@ def discover(t, documents):
     for document in documents:
         for category in queue[document["url"]]:
             for link in filter(lambda link: len(link) <= 2044, links_in(document["html"])):
-                page = dict(id=next(ids), url=link, category_id=category["id"], is_done=False, retry=0)
+                page = dict(
+                    id=next(ids), url=link, category_id=category["id"], is_done=False, retry=0
+                )
                 times = dict(created_at=document["fetched_at"], updated_at=None)
                 pages.setdefault((category["id"], link), page | times)
     return t | {"product_page": list(pages.values())}
@@ -322,24 +350,36 @@ def store_scrapes(t, scrapes):
     """Apply (page_id, url, time, content, sizes) one after another, as a database would."""
     products = {(p["page_id"], p["url"]): p for p in t["product"]}
     sizes = {(s["product_id"], s["value"]): s for s in t["product_size"]}
-    ids = fresh_ids(*(column(t[n], c) for n, c in [("product", "id"), ("product_size", "product_id")]))
+    ids = fresh_ids(
+        *(column(t[n], c) for n, c in [("product", "id"), ("product_size", "product_id")])
+    )
     scraped = set()
     for page_id, url, time, content, labels in scrapes:
-        new = dict(id=next(ids), page_id=page_id, url=url, retry=0, created_at=time, updated_at=None)
+        new = dict(
+            id=next(ids), page_id=page_id, url=url, retry=0, created_at=time, updated_at=None
+        )
         stored = products.get((page_id, url))
         product = (stored | {"updated_at": time} if stored else new) | content | {"is_done": True}
         products[page_id, url] = product
         for value, available in labels.items():
-            size = sizes.get((product["id"], value), dict(id=next(ids), product_id=product["id"], value=value))
+            size = sizes.get(
+                (product["id"], value), dict(id=next(ids), product_id=product["id"], value=value)
+            )
             sizes[product["id"], value] = size | {"available": available}
         scraped.add(page_id)
-    pages = [page | {"is_done": page["is_done"] or page["id"] in scraped} for page in t["product_page"]]
-    return t | dict(product=list(products.values()), product_size=list(sizes.values()), product_page=pages)
+    pages = [
+        page | {"is_done": page["is_done"] or page["id"] in scraped} for page in t["product_page"]
+    ]
+    return t | dict(
+        product=list(products.values()), product_size=list(sizes.values()), product_page=pages
+    )
 
 
 def scrape(t):
     documents, extracted, done = current(t), by_url(extract_products(t)), done_keys(t)
-    pages = [p | {"is_done": p["is_done"] or (p["id"], p["url"]) in done} for p in t["product_page"]]
+    pages = [
+        p | {"is_done": p["is_done"] or (p["id"], p["url"]) in done} for p in t["product_page"]
+    ]
     due = [(p["id"], p["url"]) for p in pages if not p["is_done"] and p["url"] in extracted]
     scrapes = [(id, url, NOW, extracted[url], sizes_in(documents[url])) for id, url in due]
     return store_scrapes(t | {"product_page": pages}, scrapes)
@@ -363,7 +403,11 @@ def page_summary(t, *fields):
         product = products.get((page["id"], page["url"]), {})
         flags = column(sizes[product.get("id")], "available")
         counts = dict(sizes=len(flags), available_sizes=sum(flags))
-        yield pick(page, "category_id", "url", "is_done") | {f: product.get(f) for f in fields} | counts
+        yield (
+            pick(page, "category_id", "url", "is_done")
+            | {f: product.get(f) for f in fields}
+            | counts
+        )
 
 
 def named_sizes(t):
@@ -404,35 +448,56 @@ def repair_interrupted_scrapes(t):
                 product_id=product_id,
                 repaired=is_ready(html),
                 sizes_added=sum((product_id, value) not in stored for value in shown),
-                sizes_changed=sum(stored.get((product_id, v), now) != now for v, now in shown.items()),
+                sizes_changed=sum(
+                    stored.get((product_id, v), now) != now for v, now in shown.items()
+                ),
             )
 
 
 @job
 def extraction_errors(t):
-    pending, done, documents = list(filter(is_pending, t["category"])), done_keys(t), by_url(in_order(t))
+    pending, done, documents = (
+        list(filter(is_pending, t["category"])),
+        done_keys(t),
+        by_url(in_order(t)),
+    )
     tasks = Counter(("category", category["url"]) for category in pending)
     tasks.update(("listing", url) for category in pending for url in listing_urls(category))
-    open_pages = (p for p in t["product_page"] if not p["is_done"] and (p["id"], p["url"]) not in done)
+    open_pages = (
+        p for p in t["product_page"] if not p["is_done"] and (p["id"], p["url"]) not in done
+    )
     tasks.update(("product", page["url"]) for page in open_pages)
     for (stage, url), number in tasks.items():
         if document := documents.get(url):
             html = document["html"]
-            errors = {"category": profile_of(url, html)["error"], "product": not is_ready(html) and "not_ready"}
+            errors = {
+                "category": profile_of(url, html)["error"],
+                "product": not is_ready(html) and "not_ready",
+            }
             if error := errors.get(stage) if html else "no_html":
-                yield dict(stage=stage, url=url, error=error, fetched_at=document["fetched_at"], tasks=number)
+                yield dict(
+                    stage=stage,
+                    url=url,
+                    error=error,
+                    fetched_at=document["fetched_at"],
+                    tasks=number,
+                )
 
 
 @job
 def delisted_pages(t):
     documents = current(t)
-    seen = {c["id"]: [links_in(documents.get(url)) for url in listing_urls(c)] for c in t["category"]}
+    seen = {
+        c["id"]: [links_in(documents.get(url)) for url in listing_urls(c)] for c in t["category"]
+    }
     anywhere = {link for listings in seen.values() for links in listings for link in links}
     for page in t["product_page"]:
         listings = seen.get(page["category_id"])
         if listings and all(listings) and not any(page["url"] in links for links in listings):
             elsewhere = page["url"] in anywhere
-            yield pick(page, "category_id", "url") | dict(page_id=page["id"], listed_elsewhere=elsewhere)
+            yield pick(page, "category_id", "url") | dict(
+                page_id=page["id"], listed_elsewhere=elsewhere
+            )
 
 
 # Browser records
@@ -443,9 +508,13 @@ def browse(t):
     records = {r["scrape_id"]: r for r in t["browser_scrape"] if r["page_id"] in pages}.values()
     scrapes = []
     for record in sorted(records, key=lambda record: (record["scraped_at"], record["scrape_id"])):
-        shown, disabled = ({label or "" for label in record[k] or []} for k in ("all_size", "disabled_size"))
+        shown, disabled = (
+            {label or "" for label in record[k] or []} for k in ("all_size", "disabled_size")
+        )
         labels = {label: label not in disabled for label in shown}
-        scrapes.append((record["page_id"], record["url"][:2044], record["scraped_at"], cleaned(record), labels))
+        scrapes.append(
+            (record["page_id"], record["url"][:2044], record["scraped_at"], cleaned(record), labels)
+        )
     return store_scrapes(t, scrapes)
 
 
@@ -467,7 +536,11 @@ def stream_category_refresh(t):
     usable = by_url(row for row in in_order(t) if not profile_of(row["url"], row["html"])["error"])
     for category in t["category"]:
         row = is_pending(category) and usable.get(category["url"])
-        yield with_profile(category, profile_of(row["url"], row["html"]), row["fetched_at"]) if row else category
+        yield (
+            with_profile(category, profile_of(row["url"], row["html"]), row["fetched_at"])
+            if row
+            else category
+        )
 
 
 @job
@@ -476,7 +549,9 @@ def stream_link_discovery(t):
 
 
 def ingest(t):
-    ready, clicks = grouped([r for r in in_order(t) if is_ready(r["html"])], "url"), current(t, "thumb2")
+    ready, clicks = grouped(
+        [r for r in in_order(t) if is_ready(r["html"])], "url"
+    ), current(t, "thumb2")
     scrapes = [
         (page["id"], url, at, cleaned(raw_product(url, html, clicks.get(url))), sizes_in(html))
         for page in t["product_page"]
@@ -511,7 +586,9 @@ def stream_category_progress(t):
     for category_id, pages in grouped(t["product_page"], "category_id").items():
         done = sum(product["is_done"] for page in pages for product in products[page["id"]])
         total = sum(len(products[page["id"]]) or 1 for page in pages)
-        yield dict(category_id=category_id, done=done, total=total, progress=int(done / total * 100 + 0.5))
+        yield dict(
+            category_id=category_id, done=done, total=total, progress=int(done / total * 100 + 0.5)
+        )
 
 
 # Feeds
@@ -562,7 +639,9 @@ def block(product, sizes, gender, course, margin):
 
     lists = {32: text["colors"], 37: ",".join(sorted(label for label, _ in offered))}
     parent = {place: f"<{{{values}}}>".replace("<{}>", "") for place, values in lists.items()}
-    yield record(stocked(sum(a or not label for label, a in offered)) | pictures | parent | {31: gender})
+    yield record(
+        stocked(sum(a or not label for label, a in offered)) | pictures | parent | {31: gender}
+    )
     for label, available in offered:
         own = {2: f"{label}, {text['colors']}".strip(", "), 32: text["colors"], 37: label}
         yield record(stocked(available) | pictures | own)
@@ -574,7 +653,9 @@ def feed(t, category_id, terms, order_by="id"):
     pages = {page["id"] for page in t["product_page"] if page["category_id"] == category_id}
     sizes = grouped(t["product_size"], "product_id")
     records = [[frame.get(cell, "") for cell in CELLS] for frame in FRAME]
-    for product in sorted((p for p in t["product"] if p["page_id"] in pages), key=lambda p: p[order_by]):
+    for product in sorted(
+        (p for p in t["product"] if p["page_id"] in pages), key=lambda p: p[order_by]
+    ):
         records += block(product, sizes[product["id"]], *terms)
     return records
 
@@ -586,7 +667,9 @@ def csv_text(records):
 
 
 def numbered_texts(records, **keys):
-    return [keys | dict(record_no=n, csv_record=csv_text([r])[:-1]) for n, r in enumerate(records, 1)]
+    return [
+        keys | dict(record_no=n, csv_record=csv_text([r])[:-1]) for n, r in enumerate(records, 1)
+    ]
 
 
 def requested_feeds(t):
@@ -627,14 +710,21 @@ def crawl_to_feed(t):
 def feed_delta(t):
     def blocks(t):
         sizes = grouped(t["product_size"], "product_id")
-        return {(p["page_id"], p["url"]): list(block(p, sizes[p["id"]], "", 70, 500)) for p in t["product"]}
+        return {
+            (p["page_id"], p["url"]): list(block(p, sizes[p["id"]], "", 70, 500))
+            for p in t["product"]
+        }
 
     before = blocks(t)
     for (page_id, url), new in blocks(browse(t)).items():
         if (old := before.get((page_id, url))) != new:
             prices = dict(old_price=old and old[0][4], new_price=new[0][4])
             stocks = dict(old_stock=old and old[0][8], new_stock=new[0][8])
-            yield dict(page_id=page_id, url=url, change_type="changed" if old else "added") | prices | stocks
+            yield (
+                dict(page_id=page_id, url=url, change_type="changed" if old else "added")
+                | prices
+                | stocks
+            )
 
 
 # Groups
@@ -655,7 +745,11 @@ def category_groups(t):
     products, urls = grouped(t["product"], "page_id"), {c["id"]: set() for c in t["category"]}
     for page in t["product_page"]:
         urls.get(page["category_id"], set()).update(column(products[page["id"]], "url"))
-    links = [(a, b) for a, b in combinations(urls, 2) if 10 * len(urls[a] & urls[b]) >= len(urls[a] | urls[b]) > 0]
+    links = [
+        (a, b)
+        for a, b in combinations(urls, 2)
+        if 10 * len(urls[a] & urls[b]) >= len(urls[a] | urls[b]) > 0
+    ]
     for id, group in components(urls, links).items():
         yield dict(category_id=id, group_id=min(group), group_size=len(group))
 
@@ -664,10 +758,16 @@ def category_groups(t):
 def product_families(t):
     urls = {p["id"]: p["url"] for p in t["product"]}
     pictures = {p["id"]: {p["front_picture"], p["back_picture"]} - {""} for p in t["product"]}
-    links = [(a, b) for a, b in combinations(urls, 2) if urls[a] == urls[b] != "" or pictures[a] & pictures[b]]
+    links = [
+        (a, b)
+        for a, b in combinations(urls, 2)
+        if urls[a] == urls[b] != "" or pictures[a] & pictures[b]
+    ]
     for id, family in components(urls, links).items():
         distinct_urls = len({urls[member] for member in family})
-        yield dict(product_id=id, family_id=min(family), family_size=len(family), family_urls=distinct_urls)
+        yield dict(
+            product_id=id, family_id=min(family), family_size=len(family), family_urls=distinct_urls
+        )
 
 
 # Backups
@@ -687,14 +787,18 @@ def dumped(value):
 def dump_catalog(t):
     for table in CATALOG:
         for row in t[table.name]:
-            yield dict(source_table=table.name, id=row["id"], line="\t".join(map(dumped, row.values())))
+            yield dict(
+                source_table=table.name, id=row["id"], line="\t".join(map(dumped, row.values()))
+            )
 
 
 def parsed_field(text, kind):
     if text == r"\N":
         return None
     if kind == "string":
-        return re.sub(r"(?s)\\(.)", lambda found: dict(t="\t", n="\n", r="\r").get(found[1], found[1]), text)
+        return re.sub(
+            r"(?s)\\(.)", lambda found: dict(t="\t", n="\n", r="\r").get(found[1], found[1]), text
+        )
     if kind == "boolean":
         return bool(["f", "t"].index(text))
     if kind == "timestamp":
@@ -710,10 +814,14 @@ def parsed_field(text, kind):
 def parsed_lines(t, table):
     """The table's lines by line_id, in order; None for a malformed one."""
     rows = {}
-    for line in sorted(grouped(t["catalog_dump"], "source_table")[table.name], key=lambda x: x["line_id"]):
+    for line in sorted(
+        grouped(t["catalog_dump"], "source_table")[table.name], key=lambda x: x["line_id"]
+    ):
         fields = zip(table.types.items(), (line["line"] or "").split("\t"), strict=True)
         try:
-            rows[line["line_id"]] = {name: parsed_field(text, kind) for (name, kind), text in fields}
+            rows[line["line_id"]] = {
+                name: parsed_field(text, kind) for (name, kind), text in fields
+            }
         except ValueError:
             rows[line["line_id"]] = None
     return rows
@@ -724,13 +832,17 @@ def has_null(row):
 
 
 def has_long_text(row):
-    return any(isinstance(v, str) and len(v) > 2044 for name, v in row.items() if "description" not in name)
+    return any(
+        isinstance(v, str) and len(v) > 2044 for name, v in row.items() if "description" not in name
+    )
 
 
 @job
 def restore_catalog_dump(t):
     nothing = dict(id=None, key_text=None, created_at=None)
-    results = {line["line_id"]: nothing | {"verdict": "unknown_table"} for line in t["catalog_dump"]}
+    results = {
+        line["line_id"]: nothing | {"verdict": "unknown_table"} for line in t["catalog_dump"]
+    }
     loaded = defaultdict(set)
     for table in CATALOG:
         first_of_id, first_of_key = {}, {}
@@ -742,14 +854,20 @@ def restore_catalog_dump(t):
                 or (has_long_text(row) and "too_long")
                 or (first_of_id.setdefault(row["id"], line_id) != line_id and "duplicate_id")
                 or (key and first_of_key.setdefault(key, line_id) != line_id and "duplicate_key")
-                or (table.parent and row[table.parent_column] not in loaded[table.parent] and "orphan")
+                or (
+                    table.parent
+                    and row[table.parent_column] not in loaded[table.parent]
+                    and "orphan"
+                )
                 or "loaded"
             )
             results[line_id]["verdict"] = verdict
             if verdict == "loaded":
                 loaded[table.name].add(row["id"])
                 label = row.get("url", row.get("value"))
-                results[line_id] |= dict(id=row["id"], key_text=label, created_at=row.get("created_at"))
+                results[line_id] |= dict(
+                    id=row["id"], key_text=label, created_at=row.get("created_at")
+                )
     return [result | {"line_id": line_id} for line_id, result in results.items()]
 
 
@@ -772,4 +890,10 @@ def check_constraints(t):
                 "max_length": sum(map(has_long_text, rows)),
             }
             for rule, n in violations.items():
-                yield dict(source=source, table_name=table.name, rule_name=rule, checked=len(rows), violations=n)
+                yield dict(
+                    source=source,
+                    table_name=table.name,
+                    rule_name=rule,
+                    checked=len(rows),
+                    violations=n,
+                )

@@ -13,7 +13,18 @@ from tests.support.model import BASE
 from tests.support.tables import catalog_row, hour
 
 LONG = "я" * 2040 + "😀" * 10
-TEXTS = ["", " ", 'Storm "Pro"', "a  b", "x,\ty\\n", "два\r\nряда\r", "<{}>", ", Black,", "😀\\", "\\N"]
+TEXTS = [
+    "",
+    " ",
+    'Storm "Pro"',
+    "a  b",
+    "x,\ty\\n",
+    "два\r\nряда\r",
+    "<{}>",
+    ", Black,",
+    "😀\\",
+    "\\N",
+]
 LABELS = ["", "S", "M", "m", "М", "9", "10", '32"', "32'", "32#", "42,5", "😀", "ｱ", " L"]
 PRICES = [
     *("199,95 €", "199,951 €", "1 299,50 руб.", "€5", "1,1\N{NARROW NO-BREAK SPACE}€", "-20 €"),
@@ -53,10 +64,16 @@ class _Maker(random.Random):
     def listing(self):
         crumbs = "".join(
             f"<span itemprop=itemListElement><a><span itemprop='name'>{text}</span></a></span>"
-            for text in self.often(["Home", *self.choices(["A", " B &amp; C", "<i>x</i>", "D,E"], k=2)], ["Home"], share=0.95)
+            for text in self.often(
+                ["Home", *self.choices(["A", " B &amp; C", "<i>x</i>", "D,E"], k=2)],
+                ["Home"],
+                share=0.95,
+            )
         )
         href = escape(self.choice(STEMS)) + self.often("2", "", "2&amp;s=1", share=0.95)
-        last = self.often(self.choice(["1", " 2&nbsp;", "+3", "12"]), "0", "-1", "…", "2147483647", "2147483648")
+        last = self.often(
+            self.choice(["1", " 2&nbsp;", "+3", "12"]), "0", "-1", "…", "2147483647", "2147483648"
+        )
         links = self.often(["2", last, "&raquo;"], [], [], ["2"])
         pager = "".join(f'<LI><a rel=next HREF="{href}">{text}</a>' for text in links)
         tiles = "".join(
@@ -83,7 +100,9 @@ class _Maker(random.Random):
             ],
             3,
         )
-        source = self.choice(["/m/1.jpg", " ../m/2.jpg ", "//img.example/3.jpg?a&amp;b", "я.jpg", ""])
+        source = self.choice(
+            ["/m/1.jpg", " ../m/2.jpg ", "//img.example/3.jpg?a&amp;b", "я.jpg", ""]
+        )
         parts = [
             f"<div class=ICProductVariationArea><H1 ITEMPROP=name>{escape(self.choice([*TEXTS, LONG]))}</h1>"
             f"<i itemprop=manufacturer>{escape(self.choice(TEXTS))}</i></div>",
@@ -91,21 +110,29 @@ class _Maker(random.Random):
             f"{escape(self.choice(TEXTS))}</b><ul>{buttons}</ul></div>",
             f'<div class="PriceArea"><s class="price">1</s><b class="Price">{self.choice(PRICES)}</b></div>',
             f'<img data-src="/wait.gif" src="{source}" id=ICImageMediumLarge />',
-            "<ul id=ProductThumbBar><li><img>" + self.often("<li><img>", "<li><a><img></a>") + "</ul>",
+            "<ul id=ProductThumbBar><li><img>"
+            + self.often("<li><img>", "<li><a><img></a>")
+            + "</ul>",
             f'<div class="description" itemprop="description">{"".join(description)}</div>',
         ]
         wrapper = self.often("ContentAreaWrapper", "contentareawrapper", "Content&#65;reaWrapper")
         return f'<div class="{wrapper}">{"".join(self.often(part, "") for part in parts)}</div>'
 
     def snapshots(self):
-        listing_urls = [url + number for url in CATEGORY_URLS[:-2] for number in ("", "", "", "1", "2", "3", "02", "12")]
+        listing_urls = [
+            url + number
+            for url in CATEGORY_URLS[:-2]
+            for number in ("", "", "", "1", "2", "3", "02", "12")
+        ]
         for _ in range(520):
             if self.flag():
                 url, html, state = self.hot(listing_urls), self.listing(), "initial"
             else:
                 url, html = self.hot(PRODUCT_URLS[1:]), self.product_page()
                 state = self.often("initial", "thumb2", "thumb2", "thumb2", "Initial", share=0.65)
-            html = self.often(html, None, "", "<h1>503</h1>", html[: self.randrange(len(html))], share=0.88)
+            html = self.often(
+                html, None, "", "<h1>503</h1>", html[: self.randrange(len(html))], share=0.88
+            )
             yield dict(url=url, html=html, fetched_at=self.time(), state=state)
 
     def catalog(self):
@@ -123,9 +150,18 @@ class _Maker(random.Random):
             for id in self.ids(36)
         ]
         self.category_ids = [*model.column(category, "id"), 1000, 1001, 1002]
-        keys = sorted({(self.hot(self.category_ids), self.hot([*PRODUCT_URLS, ""])) for _ in range(230)})
+        keys = sorted(
+            {(self.hot(self.category_ids), self.hot([*PRODUCT_URLS, ""])) for _ in range(230)}
+        )
         page = [
-            catalog_row(PAGE, id=id, category_id=parent, url=url, is_done=self.flag(), created_at=self.time())
+            catalog_row(
+                PAGE,
+                id=id,
+                category_id=parent,
+                url=url,
+                is_done=self.flag(),
+                created_at=self.time(),
+            )
             for id, (parent, url) in zip(self.ids(len(keys)), keys)
         ]
         self.visits = [(row["id"], row["url"]) for row in page] + [(2**40 + 1, PRODUCT_URLS[2])]
@@ -143,7 +179,9 @@ class _Maker(random.Random):
 
     def visit(self):
         page_id, url = self.hot(self.visits)
-        return page_id, self.often(url, self.choice(PRODUCT_URLS), f"{BASE}/{LONG}/{self.randrange(2)}")
+        return page_id, self.often(
+            url, self.choice(PRODUCT_URLS), f"{BASE}/{LONG}/{self.randrange(2)}"
+        )
 
     def product(self, id, page_id, url):
         pictures = [f"{n}.jpg" for n in range(150)] + [""] * 300 + ['"', PRODUCT_URLS[3]]
@@ -176,8 +214,14 @@ class _Maker(random.Random):
                 dict(scrape_id=id, page_id=page_id, url=url, scraped_at=self.time())
                 | {"price": self.hot([*PRICES, None])}
                 | {name: self.choice([*TEXTS, None, LONG]) for name in texts}
-                | {f"description_{form}": self.choice([*TEXTS, None, LONG * 3]) for form in ("text", "html")}
-                | {f"{kind}_size": self.often(self.some([*LABELS[:5], None], 5), None) for kind in ("all", "disabled")}
+                | {
+                    f"description_{form}": self.choice([*TEXTS, None, LONG * 3])
+                    for form in ("text", "html")
+                }
+                | {
+                    f"{kind}_size": self.often(self.some([*LABELS[:5], None], 5), None)
+                    for kind in ("all", "disabled")
+                }
             )
 
     def responses(self):
@@ -193,7 +237,20 @@ class _Maker(random.Random):
             )
 
     def requests(self):
-        numbers = [None, "", "\N{NO-BREAK SPACE}", "72,5", "10%", "12d", "NaN", "1e2", "9" * 400, ".", "-5", "501"]
+        numbers = [
+            None,
+            "",
+            "\N{NO-BREAK SPACE}",
+            "72,5",
+            "10%",
+            "12d",
+            "NaN",
+            "1e2",
+            "9" * 400,
+            ".",
+            "-5",
+            "501",
+        ]
         for id in self.ids(40):
             yield dict(
                 request_id=id,
@@ -205,8 +262,26 @@ class _Maker(random.Random):
             )
 
     def dump(self, catalog):
-        wrong = [r"\N", "", " 1", "+1", "007", "1.0", "T", "true", "32768", str(2**63), r"\\N", "a\\", r"\q\\\t", LONG]
-        wrong += [f"2024-02-{rest}" for rest in ("30 00:00:00+00", "01 00:00:60+00", "01 00:00:00.5-18", "01 00:00:00+19")]
+        wrong = [
+            r"\N",
+            "",
+            " 1",
+            "+1",
+            "007",
+            "1.0",
+            "T",
+            "true",
+            "32768",
+            str(2**63),
+            r"\\N",
+            "a\\",
+            r"\q\\\t",
+            LONG,
+        ]
+        wrong += [
+            f"2024-02-{rest}"
+            for rest in ("30 00:00:00+00", "01 00:00:60+00", "01 00:00:00.5-18", "01 00:00:00+19")
+        ]
         lines = self.with_repeats(list(model.dump_catalog(catalog)))
         for line_id, line in enumerate(lines):
             fields = line["line"].split("\t")
@@ -232,13 +307,22 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
         "raw_response": make.responses(),
         "browser_scrape": make.scrapes(),
         "export_request": make.requests(),
-        "category_submission": (dict(id=id, url=make.choice(urls), submitted_at=make.time()) for id in submitted),
+        "category_submission": (
+            dict(id=id, url=make.choice(urls), submitted_at=make.time()) for id in submitted
+        ),
         "category_removal": (
-            dict(category_id=id, requested_at=make.time()) for id in [1000, 1001, 1002, *make.choices(ids, k=22)]
+            dict(category_id=id, requested_at=make.time())
+            for id in [1000, 1001, 1002, *make.choices(ids, k=22)]
+        ),
+        "category_rekey": (
+            dict(old_id=make.choice(ids), new_id=make.choice(submitted)) for _ in range(16)
         ),
-        "category_rekey": (dict(old_id=make.choice(ids), new_id=make.choice(submitted)) for _ in range(16)),
     }
-    articles = [None, "", "<nav><li><a>x</a><li><a href='?a&amp;b'></nav><article><h1>A</h1><h1>B</h1><p><b>c<p></article>"]
+    articles = [
+        None,
+        "",
+        "<nav><li><a>x</a><li><a href='?a&amp;b'></nav><article><h1>A</h1><h1>B</h1><p><b>c<p></article>",
+    ]
     return (
         catalog
         | {name: make.with_repeats(list(rows)) for name, rows in logs.items()}

@@ -63,7 +63,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def text_of(pattern: str) -> str:
     """The files that match a glob ``pattern``, one after another in name order."""
-    return b"".join(Path(file).read_bytes() for file in sorted(glob(urlparse(pattern).path))).decode()
+    return b"".join(
+        Path(file).read_bytes() for file in sorted(glob(urlparse(pattern).path))
+    ).decode()
 
 
 def rows_of(frame) -> list[dict]:
@@ -91,7 +93,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore=()) -> Non
 
 def written(spark, folder) -> dict[str, list[dict]]:
     """The catalog as of the folder's last commit."""
-    return {table.name: rows_of(rows) for table, rows in TableStore(spark, folder).catalog().items()}
+    return {
+        table.name: rows_of(rows) for table, rows in TableStore(spark, folder).catalog().items()
+    }
 
 
 def assert_same_catalog(actual: dict, expected: dict, ignore=()) -> None:

@@ -22,7 +22,9 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed(spark):
     """30,000 rows, half of them with key 0, in an order that is far from evenly spread."""
     return spark.range(0, 30_000, 1, 16).selectExpr(
-        "if(id % 2 = 0, 0, id % 999) AS key", "if(id % 3 = 0, xxhash64(id), id) AS place", "id % 7 AS value"
+        "if(id % 2 = 0, 0, id % 999) AS key",
+        "if(id % 3 = 0, xxhash64(id), id) AS place",
+        "id % 7 AS value",
     )
 
 
@@ -52,7 +54,9 @@ def test_a_hot_group_is_cut_into_small_slices(skewed):
 
 def test_cumulative_over_the_whole_integer_range(spark):
     positions = [-(2**31), -5, -1, 0, 1, 2, 3, 1000, 2**31 - 1]
-    rows = spark.createDataFrame([(p, 2**n) for n, p in enumerate(positions)], "position int, value int")
+    rows = spark.createDataFrame(
+        [(p, 2**n) for n, p in enumerate(positions)], "position int, value int"
+    )
     totals = dict(cumulative(rows, "position", "value", F.sum).collect())
     assert totals == dict(zip(positions, accumulate(2**n for n in range(9))))
 
@@ -97,7 +101,10 @@ def test_components_of_chains_stars_and_tangles(spark, settings):
     edges = [(n, n + 1) for n in range(-1000, 1000)] + [(n, 2**63 - 1) for n in range(5000, 6000)]
     edges += [(draw.randrange(10_000, 11_000), draw.randrange(11_000, 12_000)) for _ in range(1100)]
     found = connected_components(spark.createDataFrame(edges, "node bigint, hub bigint"))
-    groups = {frozenset(model.column(rows, "node")) for rows in model.grouped(rows_of(found), "component").values()}
+    groups = {
+        frozenset(model.column(rows, "node"))
+        for rows in model.grouped(rows_of(found), "component").values()
+    }
     nodes = {node for edge in edges for node in edge}
     assert groups == set(map(frozenset, model.components(nodes, edges).values()))
 

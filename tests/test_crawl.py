@@ -38,7 +38,11 @@ def test_a_cycle_reports_errors_of_all_stages_and_adds_no_violation(spark, odd,
     store = TableStore(spark, uninterrupted)
     stages = set(model.column(rows_of(store.read("crawl_error")), "stage"))
     assert stages == {"register", "profile", "discover", "scrape"}
-    before = [row for row in model.check_constraints(model.register(read_tables(odd))) if row["source"] == "stored"]
+    before = [
+        row
+        for row in model.check_constraints(model.register(read_tables(odd)))
+        if row["source"] == "stored"
+    ]
     assert_same_rows(rows_of(store.read("constraint_report")), before, ignore=["source", "checked"])
 
 
@@ -106,13 +110,17 @@ def test_scraping_writes_sizes_and_flags_too(spark, odd, tmp_path):
     expected = model.scrape(read_tables(odd))
     assert_same_catalog(written(spark, tmp_path), expected)
     failed = model.column(rows_of(TableStore(spark, tmp_path).read("crawl_error")), "id")
-    assert sorted(failed) == sorted(page["id"] for page in expected["product_page"] if not page["is_done"])
+    assert sorted(failed) == sorted(
+        page["id"] for page in expected["product_page"] if not page["is_done"]
+    )
 
 
 def test_both_upserts_give_the_same_product_ids_and_quarantine(spark, odd, tmp_path):
     tables = read_tables(odd)
     maintenance.upsert_sizes(spark, odd, tmp_path)
-    assert_same_rows(written(spark, tmp_path)["product"], rows_of(maintenance.upsert_products(spark, odd)))
+    assert_same_rows(
+        written(spark, tmp_path)["product"], rows_of(maintenance.upsert_products(spark, odd))
+    )
     pages = model.column(tables["product_page"], "id")
     unknown = {row["scrape_id"] for row in tables["browser_scrape"] if row["page_id"] not in pages}
     quarantined = rows_of(TableStore(spark, tmp_path).read("quarantined_scrape"))
@@ -154,16 +162,22 @@ def test_rekeying_moves_pages_and_explains_each_rejection(spark, tmp_path):
 def test_a_backup_restores_without_loss(spark, odd, tmp_path):
     catalog, kept = read_tables(odd), None
     for table in CATALOG:
-        rows = [row for row in catalog[table.name] if kept is None or row[table.parent_column] in kept]
+        rows = [
+            row for row in catalog[table.name] if kept is None or row[table.parent_column] in kept
+        ]
         catalog[table.name], kept = rows, model.column(rows, "id")
     source = write_tables(tmp_path / "source", **catalog)
     backups.dump_catalog(spark, source, source)
     lines = [
         dict(source_table=file.parent.name.partition("=")[2], line=line)
-        for file in Path(urlparse(TableStore(spark, source, source).notes["backup"]).path).rglob("*.txt")
+        for file in Path(
+            urlparse(TableStore(spark, source, source).notes["backup"]).path
+        ).rglob("*.txt")
         for line in file.read_bytes().decode().split("\n")[:-1]
     ]
-    target = write_tables(tmp_path / "target", catalog_dump=[line | {"line_id": n} for n, line in enumerate(lines)])
+    target = write_tables(
+        tmp_path / "target", catalog_dump=[line | {"line_id": n} for n, line in enumerate(lines)]
+    )
     backups.restore_catalog_dump(spark, target, target)
     for name, rows in written(spark, target).items():
         assert_same_rows(rows, catalog[name])
@@ -172,7 +186,9 @@ def test_a_backup_restores_without_loss(spark, odd, tmp_path):
 def test_a_restored_catalog_meets_every_constraint(spark, odd, tmp_path):
     verdicts = rows_of(backups.restore_catalog_dump(spark, odd, tmp_path))
     restored = written(spark, tmp_path)
-    assert not any(row["violations"] for row in model.check_constraints(restored | {"catalog_dump": []}))
+    assert not any(
+        row["violations"] for row in model.check_constraints(restored | {"catalog_dump": []})
+    )
     quarantined = TableStore(spark, tmp_path).read("quarantined_line").count()
     assert sum(map(len, restored.values())) + quarantined == len(verdicts)
 
@@ -192,7 +208,9 @@ def test_samples_are_exact_repeatable_and_even(spark, tmp_path):
     backwards = write_tables(tmp_path / "b", product_page=pages[::-1])
 
     def draw(source, **options):
-        return model.column(rows_of(queues.sample_pending_pages(spark, source, **options)), "page_id")
+        return model.column(
+            rows_of(queues.sample_pending_pages(spark, source, **options)), "page_id"
+        )
 
     assert draw(folder) == draw(backwards) and len(set(draw(folder))) == 10
     assert sorted(draw(folder, size=25)) == list(range(20))

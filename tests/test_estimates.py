@@ -29,7 +29,11 @@ def test_coverage_is_within_five_percent(spark, folder):
     for row in rows:
         assert row["fetches"] == days[row["fetch_day"]].total()
         for estimate, span in (("urls_day", 1), ("urls_week", 7), ("urls_total", 10_000)):
-            covered = (urls for day, urls in days.items() if timedelta(0) <= row["fetch_day"] - day < timedelta(span))
+            covered = (
+                urls
+                for day, urls in days.items()
+                if timedelta(0) <= row["fetch_day"] - day < timedelta(span)
+            )
             assert row[estimate] == pytest.approx(len(set().union(*covered)), rel=0.05)
 
 
@@ -56,7 +60,9 @@ def test_quantiles_are_within_a_percent_of_the_ranks(spark, folder):
         ranked = sorted(prices.pop(row["category_id"]))
         assert row["priced"] == len(ranked)
         for percent in (10, 50, 90):
-            low, high = (percent - 1) * len(ranked) // 100, math.ceil((percent + 1) * len(ranked) / 100)
+            low, high = (percent - 1) * len(ranked) // 100, math.ceil(
+                (percent + 1) * len(ranked) / 100
+            )
             assert row[f"p{percent}"] in ranked[max(low - 1, 0) : high + 1]
     assert not prices
 
@@ -71,19 +77,35 @@ def test_department_accuracy(spark, sample, tmp_path):
 
 
 def test_gender_ranking(spark, sample, tmp_path):
-    by_label = model.grouped(rows_of(suggestions.predict_feed_gender(spark, sample, tmp_path)), "label")
-    women, men, others = (model.column(by_label[label], "female_score") for label in ("Женский", "Мужской", None))
+    by_label = model.grouped(
+        rows_of(suggestions.predict_feed_gender(spark, sample, tmp_path)), "label"
+    )
+    women, men, others = (
+        model.column(by_label[label], "female_score") for label in ("Женский", "Мужской", None)
+    )
     auc = statistics.mean((w > m) + (w == m) / 2 for w in women for m in men)
     assert auc > 0.7 and all(0 <= score <= 1 for score in women + men + others)
-    assert TableStore(spark, tmp_path).read("gender_suggestion_quality").first().auc == pytest.approx(auc)
+    assert TableStore(spark, tmp_path).read(
+        "gender_suggestion_quality"
+    ).first().auc == pytest.approx(auc)
 
 
 def test_price_error(spark, sample, tmp_path):
-    rows = [row for row in rows_of(suggestions.estimate_prices(spark, sample, tmp_path)) if row["known_price"]]
+    rows = [
+        row
+        for row in rows_of(suggestions.estimate_prices(spark, sample, tmp_path))
+        if row["known_price"]
+    ]
     median = statistics.median(model.column(rows, "known_price"))
-    error = statistics.mean(abs(math.log(row["estimated_price"] / row["known_price"])) for row in rows)
-    assert error < 0.65 * statistics.mean(abs(math.log(median / row["known_price"])) for row in rows)
-    assert TableStore(spark, tmp_path).read("price_suggestion_quality").first().log_error == pytest.approx(error)
+    error = statistics.mean(
+        abs(math.log(row["estimated_price"] / row["known_price"])) for row in rows
+    )
+    assert error < 0.65 * statistics.mean(
+        abs(math.log(median / row["known_price"])) for row in rows
+    )
+    assert TableStore(spark, tmp_path).read(
+        "price_suggestion_quality"
+    ).first().log_error == pytest.approx(error)
 
 
 def estimates(spark, folder, products):
@@ -95,44 +117,80 @@ def test_an_estimate_never_sees_the_prices_of_its_own_url(spark, odd, tmp_path):
     products = read_tables(odd)["product"]
     ((url, _),) = Counter(model.column(products, "url")).most_common(1)
     raised = [p | {"price_cleaned": "99999€"} if p["url"] == url else p for p in reversed(products)]
-    before, after = estimates(spark, tmp_path / "a", products), estimates(spark, tmp_path / "b", raised)
+    before, after = estimates(spark, tmp_path / "a", products), estimates(
+        spark, tmp_path / "b", raised
+    )
     assert all(before[p["id"]] == after[p["id"]] for p in products if p["url"] == url)
     assert before != after and all(0 < price < math.inf for price in after.values())
 
 
 def test_one_known_price_is_enough_for_every_other_url(spark, tmp_path):
-    products = [catalog_row(PRODUCT, id=id, url=str(id), price_cleaned="" if id else "500руб.") for id in range(30)]
-    assert estimates(spark, tmp_path, products) == {0: None} | dict.fromkeys(range(1, 30), pytest.approx(1000, rel=1e-3))
+    products = [
+        catalog_row(PRODUCT, id=id, url=str(id), price_cleaned="" if id else "500руб.")
+        for id in range(30)
+    ]
+    assert estimates(spark, tmp_path, products) == {0: None} | dict.fromkeys(
+        range(1, 30), pytest.approx(1000, rel=1e-3)
+    )
 
 
 @pytest.mark.parametrize("products", [[], [catalog_row(PRODUCT)]])
 def test_nothing_to_learn_from(spark, tmp_path, products):
-    folder = write_tables(tmp_path, category=[catalog_row(CATEGORY)], product_page=[catalog_row(PAGE)], product=products)
-    assert suggestions.predict_department(spark, folder).collect() == [(0, None, None)] * len(products)
-    assert suggestions.predict_feed_gender(spark, folder).collect() == [(0, None, 0.5)] * len(products)
+    folder = write_tables(
+        tmp_path,
+        category=[catalog_row(CATEGORY)],
+        product_page=[catalog_row(PAGE)],
+        product=products,
+    )
+    assert suggestions.predict_department(spark, folder).collect() == [(0, None, None)] * len(
+        products
+    )
+    assert suggestions.predict_feed_gender(spark, folder).collect() == [(0, None, 0.5)] * len(
+        products
+    )
     assert suggestions.estimate_prices(spark, folder).collect() == [(0, None, None)] * len(products)
 
 
 def test_rules_are_relearned_after_a_redesign(spark, tmp_path):
     products = [
-        catalog_row(PRODUCT, id=n, url=f"https://s/{n}", name=f"Bag {n}", price_cleaned=f"{n}.50€", front_picture=f"https://s/{n}.jpg")
+        catalog_row(
+            PRODUCT,
+            id=n,
+            url=f"https://s/{n}",
+            name=f"Bag {n}",
+            price_cleaned=f"{n}.50€",
+            front_picture=f"https://s/{n}.jpg",
+        )
         for n in range(30)
     ]
     redesigned = """<div class=ContentAreaWrapper><header class=Top><h2 class="Big Title">Bag {n}</h2></header>
         <p class=Shipping><b class=Amount>4,50 €</b><p class=Offer><b class=Amount>{n},50 €</b></p>
         <img id=Hero src={n}.jpg>"""
-    snapshots = [dict(url=p["url"], html=redesigned.format(n=p["id"]), fetched_at=hour(0), state="initial") for p in products]
+    snapshots = [
+        dict(url=p["url"], html=redesigned.format(n=p["id"]), fetched_at=hour(0), state="initial")
+        for p in products
+    ]
     folder = write_tables(tmp_path, product=products, html_snapshot=snapshots)
-    learned = [row for row in rows_of(documents.relearn_extraction_rules(spark, folder)) if row["rule"]]
-    assert {row["field"]: row["agreement"] for row in learned} == {"name": 1, "price": 1, "picture": 1}
-    site = SHOP.with_rules(rules_from_data({row["field"]: json.loads(row["rule"]) for row in learned}))
+    learned = [
+        row for row in rows_of(documents.relearn_extraction_rules(spark, folder)) if row["rule"]
+    ]
+    assert (
+        {row["field"]: row["agreement"] for row in learned} == {"name": 1, "price": 1, "picture": 1}
+    )
+    site = SHOP.with_rules(
+        rules_from_data({row["field"]: json.loads(row["rule"]) for row in learned})
+    )
     fields = ("url", "name", "price_cleaned", "front_picture")
     extracted = documents.extract_products(spark, folder, site).select(*fields).collect()
     assert sorted(extracted) == sorted(tuple(p[field] for field in fields) for p in products)
 
 
 def test_the_renamed_price_class_of_the_sample_is_found(spark, sample):
-    (price,) = [row for row in rows_of(documents.relearn_extraction_rules(spark, sample)) if row["field"] == "price"]
+    (price,) = [
+        row
+        for row in rows_of(documents.relearn_extraction_rules(spark, sample))
+        if row["field"] == "price"
+    ]
     assert json.loads(price["rule"])["steps"] == [{"classes": "PriceArea"}, {"classes": "Amount"}]
 
 

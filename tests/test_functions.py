@@ -48,8 +48,17 @@ def test_last_page(check):
 
 
 def test_page_url_template(check):
-    cases = [(["?C=7&PAGE=12", "x"], "base/?C=7&PAGE="), ([], "own"), (["?Page=2\n"], None), ([None], None)]
-    check(lambda hrefs: navigation.page_url_template(hrefs, F.lit("own"), "base/"), cases, "array<string>")
+    cases = [
+        (["?C=7&PAGE=12", "x"], "base/?C=7&PAGE="),
+        ([], "own"),
+        (["?Page=2\n"], None),
+        ([None], None),
+    ]
+    check(
+        lambda hrefs: navigation.page_url_template(hrefs, F.lit("own"), "base/"),
+        cases,
+        "array<string>",
+    )
 
 
 def test_breadcrumb_title(check):
@@ -61,12 +70,18 @@ def test_a_listing_url_is_read_in_every_possible_way(check):
     def readings(*pairs):
         return [{"category_url": url, "page_no": number} for url, number in pairs]
 
-    cases = [("p=102", readings(("p=102", None), ("p=10", 2), ("p=", 102))), ("", readings(("", None)))]
+    cases = [
+        ("p=102", readings(("p=102", None), ("p=10", 2), ("p=", 102))),
+        ("", readings(("", None))),
+    ]
     check(navigation.listing_readings, cases)
 
 
 def test_url_slug(check):
-    check(navigation.url_slug, [("https://s/p/a?x=1", "a?x=1"), ("https://s/p/", ""), ("bare", "bare")])
+    check(
+        navigation.url_slug,
+        [("https://s/p/a?x=1", "a?x=1"), ("https://s/p/", ""), ("bare", "bare")],
+    )
 
 
 def test_texts_are_cut_by_code_points(check):
@@ -75,7 +90,11 @@ def test_texts_are_cut_by_code_points(check):
 
 
 def test_a_label_shown_both_ways_is_unavailable(check):
-    reports = [{"value": "S", "available": True}, {"value": "", "available": True}, {"value": "M", "available": False}]
+    reports = [
+        {"value": "S", "available": True},
+        {"value": "", "available": True},
+        {"value": "M", "available": False},
+    ]
     cases = [(["S", "M", "M", None, ""], reports), (None, [])]
     check(lambda shown: sizes.size_reports(shown, F.lit(["M", "XL"])), cases, "array<string>")
 

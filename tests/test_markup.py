@@ -12,7 +12,9 @@ BOX = Step(classes="box")
 
 
 def find(html, *steps, take="text", attribute=None):
-    return Matcher([Rule(steps, take, attribute, every=True)]).values(html, "https://a.example/b/c")[0]
+    return Matcher([Rule(steps, take, attribute, every=True)]).values(
+        html, "https://a.example/b/c"
+    )[0]
 
 
 @pytest.mark.parametrize(
@@ -70,7 +72,9 @@ def test_leading_text_stops_at_a_child_or_comment():
     assert find(html, Step("a"), take="leading_text") == [" 1 ", None, None]
 
 
-@pytest.mark.parametrize("tail", ["<b cla", '<b class="box>x', "<!-- <b class=box>", "<script><b class=box>"])
+@pytest.mark.parametrize(
+    "tail", ["<b cla", '<b class="box>x', "<!-- <b class=box>", "<script><b class=box>"]
+)
 def test_a_cut_off_document_gives_what_it_holds(tail):
     assert find(f"<div class=box>a{tail}", BOX) == ["a"]
     assert find(f"<div class=box>a{tail}", BOX, take="inner_html") == [f"a{tail}"]
@@ -115,8 +119,28 @@ def test_rules_can_be_plain_data():
 
 
 PIECES = [
-    *("<div class=box>", "<div>", "</div>", "<p>", "</p>", "<ul>", "</ul>", "<li>", "</li>", "<br>"),
-    *("<b class='a box'>", "</b>", "<span hidden>", "</span>", "<!-- <p> -->", "x", " y\n", "&amp;"),
+    *(
+        "<div class=box>",
+        "<div>",
+        "</div>",
+        "<p>",
+        "</p>",
+        "<ul>",
+        "</ul>",
+        "<li>",
+        "</li>",
+        "<br>",
+    ),
+    *(
+        "<b class='a box'>",
+        "</b>",
+        "<span hidden>",
+        "</span>",
+        "<!-- <p> -->",
+        "x",
+        " y\n",
+        "&amp;",
+    ),
 ]
 
 
@@ -136,4 +160,6 @@ def test_tag_soup_reads_like_a_tree(html):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("<>/!-=\"' &#;aplix0\n"))
 def test_no_text_makes_the_matcher_fail(text):
-    Matcher(list(SHOP.rules.values())).values(f"<p class=description itemprop=description>{text}", text)
+    Matcher(list(SHOP.rules.values())).values(
+        f"<p class=description itemprop=description>{text}", text
+    )

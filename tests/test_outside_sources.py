@@ -14,11 +14,23 @@ from shelfline.sources import web
 from shelfline.sources.database import DATABASE_NAMES
 from shelfline.sources.store import TableStore
 from tests.support.model import BASE
-from tests.support.tables import assert_same_rows, catalog_row, hour, read_tables, write_tables, written
+from tests.support.tables import (
+    assert_same_rows,
+    catalog_row,
+    hour,
+    read_tables,
+    write_tables,
+    written,
+)
 
 
 def test_fetching_empties_the_frontier_except_for_failures(spark, tmp_path):
-    urls = [f"{BASE}/up", f"{BASE}/down", "file:///made-up/secret", "https://shop.example.evil.example/"]
+    urls = [
+        f"{BASE}/up",
+        f"{BASE}/down",
+        "file:///made-up/secret",
+        "https://shop.example.evil.example/",
+    ]
     folder = write_tables(
         tmp_path,
         category=[catalog_row(CATEGORY, id=n, url=url, last_page=1) for n, url in enumerate(urls)],
@@ -47,7 +59,9 @@ def test_an_error_page_is_kept_and_read_as_utf8(monkeypatch):
         raise HTTPError(request.full_url, 404, "", {}, io.BytesIO("нет".encode() + b"\xff"))
 
     monkeypatch.setattr(web, "urlopen", refuse)
-    assert web.http_visit("https://shop.example/я x?a=%41&b='") == {"initial": "нет\N{REPLACEMENT CHARACTER}"}
+    assert web.http_visit("https://shop.example/я x?a=%41&b='") == {
+        "initial": "нет\N{REPLACEMENT CHARACTER}"
+    }
 
 
 def test_a_browser_stores_the_page_before_and_after_the_click(monkeypatch):
@@ -63,8 +77,13 @@ def test_a_browser_stores_the_page_before_and_after_the_click(monkeypatch):
             self.page_source = "back"
 
     monkeypatch.setattr(web, "PICTURE_SWAP_SECONDS", 0)
-    assert web.render(FakeBrowser(), "url", "ready", "thumbnail") == {"initial": "front", "thumb2": "back"}
-    assert web.css_selector(SHOP.rules["has_second_thumb"]) == '*[id="ProductThumbBar"] > li:nth-child(2) > img'
+    assert web.render(FakeBrowser(), "url", "ready", "thumbnail") == {
+        "initial": "front",
+        "thumb2": "back",
+    }
+    assert web.css_selector(
+        SHOP.rules["has_second_thumb"]
+    ) == '*[id="ProductThumbBar"] > li:nth-child(2) > img'
 
 
 def test_a_database_is_copied_without_loss(spark, odd, tmp_path):
@@ -83,11 +102,35 @@ def test_a_database_is_copied_without_loss(spark, odd, tmp_path):
 def test_the_command_line_passes_parameters_and_saves_the_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shelfline.__main__.build_session", lambda: spark)
     snapshot = dict(url="u", html="<a class=tile href=/1>", fetched_at=hour(0), state="initial")
-    folder = write_tables(tmp_path, product=[catalog_row(PRODUCT, price_cleaned="2€")], html_snapshot=[snapshot])
-    main(["reprice_products", folder, "--course", "1.5", "--margin", "10", "--save", f"{folder}/prices"])
+    folder = write_tables(
+        tmp_path, product=[catalog_row(PRODUCT, price_cleaned="2€")], html_snapshot=[snapshot]
+    )
+    main(
+        [
+            "reprice_products",
+            folder,
+            "--course",
+            "1.5",
+            "--margin",
+            "10",
+            "--save",
+            f"{folder}/prices",
+        ]
+    )
     assert spark.read.parquet(f"{folder}/prices").first().price == "13"
 
     rule = {"steps": [{"classes": "tile"}], "take": "attribute", "attribute": "href", "every": True}
-    (tmp_path / "site.json").write_text(json.dumps({"base_url": "https://other.example", "rules": {"hrefs": rule}}))
-    main(["extract_product_links", folder, "--site", f"{folder}/site.json", "--save", f"{folder}/links"])
+    (tmp_path / "site.json").write_text(
+        json.dumps({"base_url": "https://other.example", "rules": {"hrefs": rule}})
+    )
+    main(
+        [
+            "extract_product_links",
+            folder,
+            "--site",
+            f"{folder}/site.json",
+            "--save",
+            f"{folder}/links",
+        ]
+    )
     assert spark.read.parquet(f"{folder}/links").collect() == [("u", "https://other.example/1")]
