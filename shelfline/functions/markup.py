@@ -66,9 +66,9 @@ LINE_BREAKERS = _names("br div h1 h2 h3 h4 h5 h6 li ol p table tr ul")
 
 _INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _RAW = "|".join(rf"{name}(?=[\s/>]){_INSIDE_TAG}.*?(?=</{name}[\s/>]|\Z)" for name in RAW_TEXT)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 MARKUP = re.compile(
-    rf"(<(?:/[^>]*+>?|(?i:{_RAW})|[a-zA-Z]{_INSIDE_TAG}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?))",
-    re.DOTALL | re.ASCII,
+    rf"(<(?:{_COMMENT}|[/!?][^>]*+>?|(?i:{_RAW})|[a-zA-Z]{_INSIDE_TAG}>?))", re.DOTALL | re.ASCII
 )
 TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})>", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -81,7 +81,7 @@ REMEMBERED_TAGS = 50_000
 
 
 class Tag(NamedTuple):
-    """A piece of markup: the element that it ``opens`` or ``closes``, and those that it ``ends``."""
+    """A piece of markup: what it ``opens`` or ``closes``, and the elements that it ``ends``."""
 
     opens: str | None = None
     closes: str | None = None

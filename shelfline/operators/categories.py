@@ -81,7 +81,8 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
         profiles.selectExpr("url AS start", "template AS stop"), pending.select("url")
     )
     is_closed = F.col("is_done") & F.col("moves").isNotNull()
-    ended = join_summary(pending, walks.withColumnRenamed("start", "url"), ["url"], "left").withColumns(
+    walked = join_summary(pending, walks.withColumnRenamed("start", "url"), ["url"], "left")
+    ended = walked.withColumns(
         {
             "outcome": F.when(is_closed, "closed").otherwise(
                 F.coalesce("outcome", F.lit("failed"))

@@ -78,7 +78,8 @@ def outdated_exports(requests: DataFrame, page: DataFrame, scrapes: DataFrame) -
         "category_id", "requested_at", "true", "request_id", "0 AS known", "0 AS repriced"
     )
     timeline = materialize(steps.union(asked.distinct()))
-    counts = OrderedGroups(timeline, ["category_id"], ["moment", "is_request", "id"]).running_totals(
+    in_time = OrderedGroups(timeline, ["category_id"], ["moment", "is_request", "id"])
+    counts = in_time.running_totals(
         timeline, known_pages=F.col("known"), repriced_pages=F.col("repriced")
     )
     ever_known = timeline.groupBy("category_id").agg(F.sum("known").alias("ever_known"))

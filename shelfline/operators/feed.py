@@ -182,8 +182,9 @@ def variant_records(product: DataFrame, size: DataFrame, course: float, margin:
     """One record per size, in label order; only the first carries the pictures."""
     products = with_terms(product.withColumnRenamed("id", "product_id"), "", course, margin)
     numbered = OrderedGroups(size, ["product_id"], ["value", "id"]).numbered(size, "variant_no")
-    # An outer join could not split a product with very many sizes, so the others get one here.
-    unsized = products.join(size.select("product_id").distinct(), "product_id", "left_anti").selectExpr(
+    # A union and an inner join, because an outer join could not split a product's many sizes.
+    sized = size.select("product_id").distinct()
+    unsized = products.join(sized, "product_id", "left_anti").selectExpr(
         "product_id", "'' AS value", "false AS available", "1 AS variant_no"
     )
     variants = feed_values(products).join(
@@ -221,11 +222,11 @@ def feed_blocks(
     """
     pages = among(page, feeds, ["category_id"])
     exported = products_with_category(pages, product).selectExpr(
-        "id AS product_id", "category_id", f"{order_by} AS rank"
+        "id AS product_id", "category_id", "page_id", f"{order_by} AS rank"
     )
     sized = materialize(with_sizes(exported, size))
     length = F.size("sizes") + 2
-    order = OrderedGroups(sized, ["category_id"], ["rank", "product_id"])
+    order = OrderedGroups(sized, ["category_id"], ["rank", "page_id", "product_id"])
     first_record = F.col("through") - length + len(FRAME) + 1
     placed = order.running_totals(sized, through=length).select(
         "product_id", "category_id", "sizes", first_record.alias("first_record")

@@ -65,29 +65,42 @@ def slug_conflicts(page: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def changed_blocks(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The products whose feed records differ between two versions, or that are new.
-
-    Both sides have product_id, page_id, url, the product's content, its ``sizes`` and the terms.
-    """
-
-    def blocks(products: DataFrame, name: str) -> DataFrame:
-        values = (*feed.QUOTES_SWAPPED, *feed.VERBATIM, "price", feed.block_lines().alias("lines"))
-        return feed.feed_values(products).select(
-            "product_id", "page_id", "url", F.struct(*values).alias(name)
+def comparable_blocks(
+    product: DataFrame, size: DataFrame, course: float, margin: float
+) -> DataFrame:
+    """Each product's price and stock cells, and a ``digest`` of all that its records show."""
+    products = feed.with_terms(product.withColumnRenamed("id", "product_id"), "", course, margin)
+    values = F.struct(*feed.QUOTES_SWAPPED, *feed.VERBATIM, "price")
+    # The long texts are digested before the join, so they cross no shuffle.
+    digested = feed.feed_values(products).select(
+        "product_id", "page_id", "url", "price", F.sha2(F.to_json(values), 256).alias("digest")
+    )
+    return (
+        feed.with_sizes(digested, size)
+        .withColumn("lines", feed.block_lines())
+        .selectExpr(
+            "page_id",
+            "url",
+            "price",
+            "lines[0].stock AS stock",
+            "sha2(to_json(struct(digest, lines)), 256) AS digest",
         )
+    )
+
 
+def changed_blocks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The products that are new or differ between two results of ``comparable_blocks``."""
     return (
-        blocks(after, "new")
-        .join(blocks(before, "old").drop("page_id", "url"), "product_id", "left")
-        .where("NOT old <=> new")
+        after.alias("new")
+        .join(before.alias("old"), ["page_id", "url"], "left")
+        .where("NOT old.digest <=> new.digest")
         .selectExpr(
             "page_id",
             "url",
-            "if(old IS NULL, 'added', 'changed') AS change_type",
+            "if(old.digest IS NULL, 'added', 'changed') AS change_type",
             "old.price AS old_price",
             "new.price AS new_price",
-            "old.lines[0].stock AS old_stock",
-            "new.lines[0].stock AS new_stock",
+            "old.stock AS old_stock",
+            "new.stock AS new_stock",
         )
     )

@@ -85,7 +85,8 @@ def listing_queue(category: DataFrame) -> DataFrame:
     Positions are summed over categories before the expansion, so the pages are never sorted.
     """
     pending = pending_categories(category).where("last_page >= 1")
-    return expand_listing_pages(in_priority_order(pending, "queued", F.col("last_page"))).selectExpr(
+    queued = in_priority_order(pending, "queued", F.col("last_page"))
+    return expand_listing_pages(queued).selectExpr(
         "id AS category_id", "page_no", "url", "queued - last_page + page_no AS queue_position"
     )
 

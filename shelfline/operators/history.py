@@ -13,7 +13,7 @@ from shelfline.operators.products import (
     PRODUCT_KEY,
     SCRAPE_ORDER,
     latest_browser_sizes,
-    with_product,
+    with_product_id,
     with_stored_url,
 )
 from shelfline.operators.snapshots import initial_snapshots
@@ -92,7 +92,7 @@ def size_changes(scrapes: DataFrame) -> DataFrame:
 def vanished_sizes(scrapes: DataFrame, product: DataFrame, size: DataFrame) -> DataFrame:
     """Stored sizes that their product's latest scrape doesn't show."""
     visits = with_stored_url(scrapes).groupBy(*PRODUCT_KEY)
-    latest = with_product(visits.agg(F.max(F.struct(*SCRAPE_ORDER)).alias("latest")), product)
+    latest = with_product_id(visits.agg(F.max(F.struct(*SCRAPE_ORDER)).alias("latest")), product)
     shown = latest_browser_sizes(scrapes).drop("available")
     return (
         join_summary(size, latest, ["product_id"])
@@ -104,6 +104,13 @@ def vanished_sizes(scrapes: DataFrame, product: DataFrame, size: DataFrame) -> D
     )
 
 
+def outdated_products(product: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The done products whose content differs from that ``extracted`` for their url."""
+    current = extracted.select("url", F.struct(*CONTENT).alias("current"))
+    compared = product.where("is_done").join(current, "url")
+    return compared.where(F.struct(*CONTENT) != F.col("current")).select(*product.columns)
+
+
 def listing_churn(snapshots: DataFrame, site: Site) -> DataFrame:
     """The links that came or went between successive fetches of a listing that had any."""
     fetches = (

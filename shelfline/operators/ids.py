@@ -12,10 +12,9 @@ FLOOR = 1 << 40
 STRETCH_BITS = 48
 
 
-def ids_in_use(table: DataFrame, children: DataFrame | None = None, column: str = "") -> DataFrame:
+def ids_in_use(table: DataFrame, children: DataFrame, column: str) -> DataFrame:
     """The ids of ``table``, and those its ``children`` point at, so no new row adopts orphans."""
-    ids = table.select("id")
-    return ids if children is None else ids.union(children.select(column))
+    return table.select("id").union(children.select(column))
 
 
 def assign_ids(rows: DataFrame, key: list[str], in_use: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and updates by id."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -82,5 +82,12 @@ def apply_changes(table: DataFrame, changed: DataFrame) -> DataFrame:
     return kept.unionByName(changed.selectExpr(*table.columns))
 
 
+def set_flag(table: DataFrame, flag: str, value: bool, ids: DataFrame) -> DataFrame:
+    """``table`` with the column ``flag`` set to ``value`` in the rows with one of the ``ids``."""
+    values = ids.toDF("id").distinct().withColumn("_value", F.lit(value))
+    flagged = table.join(values, "id", "left").withColumn(flag, F.coalesce("_value", flag))
+    return flagged.drop("_value")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

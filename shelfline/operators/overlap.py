@@ -42,7 +42,7 @@ def _shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def _pair_counts(bundles: DataFrame, *details: str) -> DataFrame:
-    """The ``shared_urls`` of each pair of categories, as structs ``a`` and ``b`` with ``details``."""
+    """The ``shared_urls`` of each pair of categories ``a`` and ``b``, with their ``details``."""
     holder = F.struct("category_id", "urls", *details)
     pairs = tiled_join(
         bundles.select("bundle", "weight", holder.alias("a")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.categories import url_error
 from shelfline.operators.frontier import match_listings, pending_categories
 from shelfline.operators.ids import assign_ids
-from shelfline.operators.joins import join_summary
+from shelfline.operators.joins import join_summary, set_flag
 
 LISTING_KEY = ["url", "last_page"]
 
@@ -56,9 +56,7 @@ def new_pages(page: DataFrame, links: DataFrame, ids_in_use: DataFrame) -> DataF
 
 def mark_pages_done(page: DataFrame, scraped: DataFrame) -> DataFrame:
     """``page`` with the flag set on every page that is a ``page_id`` in ``scraped``."""
-    flags = scraped.selectExpr("page_id AS id", "true AS is_scraped").distinct()
-    flagged = page.join(flags, "id", "left")
-    return flagged.withColumn("is_done", F.expr("is_done OR is_scraped IS TRUE")).drop("is_scraped")
+    return set_flag(page, "is_done", True, scraped.select("page_id"))
 
 
 def delisted_pages(category: DataFrame, page: DataFrame, listings: DataFrame) -> DataFrame:

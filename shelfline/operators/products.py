@@ -11,44 +11,49 @@ from shelfline.functions.sizes import size_reports
 from shelfline.functions.text import fit_to_column
 from shelfline.operators.extract import content_columns
 from shelfline.operators.ids import assign_ids, ids_in_use
-from shelfline.schemas import CONTENT, PRODUCT, SIZE
+from shelfline.schemas import CONTENT, SIZE
 
 PRODUCT_KEY = ["page_id", "url"]
 SIZE_KEY = ["product_id", "value"]
 SCRAPE_ORDER = ["scraped_at", "scrape_id"]
 
 
-def changed_products(product: DataFrame, scraped: DataFrame, in_use: DataFrame) -> DataFrame:
+def merged_products(product: DataFrame, scraped: DataFrame) -> DataFrame:
     """The product rows after applying ``scraped``, which has one row for each (page_id, url).
 
     Besides the content, ``scraped`` has the times ``first_at`` and ``last_at`` of its scrapes and
     ``is_repeat``, whether there were several: a new product is created by the first and updated
-    by the last. Any further columns pass through.
+    by the last. New products have no id yet. Any further columns pass through.
     """
     stored = product.select(*PRODUCT_KEY, "id", "created_at", "retry")
-    is_update = F.col("id").isNotNull() | F.col("is_repeat")
     merged = scraped.join(stored, PRODUCT_KEY, "left").withColumns(
         {
             "is_done": F.lit(True),
             "retry": F.expr("coalesce(retry, 0S)"),
             "created_at": F.coalesce("created_at", "first_at"),
-            "updated_at": F.when(is_update, F.col("last_at")),
+            "updated_at": F.expr("if(id IS NOT NULL OR is_repeat, last_at, NULL)"),
         }
     )
-    merged = merged.drop("first_at", "last_at", "is_repeat")
-    extra = [column for column in merged.columns if column not in PRODUCT.columns]
-    return assign_ids(merged.selectExpr(*PRODUCT.columns, *extra), PRODUCT_KEY, in_use)
+    return merged.drop("first_at", "last_at", "is_repeat")
 
 
-def changed_sizes(size: DataFrame, reports: DataFrame) -> DataFrame:
+def with_new_ids(rows: DataFrame, product: DataFrame, size: DataFrame) -> DataFrame:
+    """Give the product ``rows`` that lack an id one that neither table uses."""
+    return assign_ids(rows, PRODUCT_KEY, ids_in_use(product, size, "product_id"))
+
+
+def changed_sizes(
+    size: DataFrame, reports: DataFrame, in_use: DataFrame | None = None
+) -> DataFrame:
     """The size rows that (product_id, value, available) ``reports`` add or alter.
 
-    ``is_new`` tells which. Sizes that aren't reported stay as they are.
+    ``is_new`` tells which. Sizes that aren't reported stay as they are. If ``size`` is only a
+    part of the table, ``in_use`` gives the ids of the whole.
     """
     stored = size.selectExpr(*SIZE_KEY, "id", "available AS was_available")
     differing = reports.join(stored, SIZE_KEY, "left").where("NOT available <=> was_available")
     rows = differing.selectExpr(*SIZE.columns, "id IS NULL AS is_new")
-    return assign_ids(rows, SIZE_KEY, ids_in_use(size))
+    return assign_ids(rows, SIZE_KEY, size if in_use is None else in_use)
 
 
 def size_rows(products: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def products_from_browser(
         .drop("scrape_id")
         .join(page.selectExpr("id AS page_id"), "page_id", "left_semi")
     )
-    return changed_products(product, latest, ids_in_use(product, size, "product_id"))
+    return with_new_ids(merged_products(product, latest), product, size)
 
 
 def latest_browser_sizes(scrapes: DataFrame) -> DataFrame:
@@ -128,14 +133,18 @@ def latest_browser_sizes(scrapes: DataFrame) -> DataFrame:
 
 def sizes_from_browser(scrapes: DataFrame, scraped: DataFrame, size: DataFrame) -> DataFrame:
     """The size rows that browser records add or alter for the ``scraped`` product rows."""
-    reports = with_product(latest_browser_sizes(scrapes), scraped)
+    reports = with_product_id(latest_browser_sizes(scrapes), scraped)
     return changed_sizes(size, reports.select(*SIZE_KEY, "available"))
 
 
-def with_product(rows: DataFrame, product: DataFrame) -> DataFrame:
-    """Complete ``rows`` that name a product by ``product_id``, or by page_id and url, with the rest."""
-    names = product.selectExpr("id AS product_id", *PRODUCT_KEY)
-    return rows.join(names, "product_id" if "product_id" in rows.columns else PRODUCT_KEY)
+def with_product_id(rows: DataFrame, product: DataFrame) -> DataFrame:
+    """The ``rows`` whose page_id and url name a product, with its ``product_id``."""
+    return rows.join(product.selectExpr("id AS product_id", *PRODUCT_KEY), PRODUCT_KEY)
+
+
+def with_product_key(rows: DataFrame, product: DataFrame) -> DataFrame:
+    """The ``rows`` whose product_id names a product, with its page_id and url."""
+    return rows.join(product.selectExpr("id AS product_id", *PRODUCT_KEY), "product_id")
 
 
 def page_summary(page: DataFrame, product: DataFrame, size: DataFrame, *fields: str) -> DataFrame:

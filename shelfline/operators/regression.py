@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.session import together
+from shelfline.session import parallelism, together
 
 FOLDS = 5
 VOCABULARY = 1024
@@ -59,7 +59,8 @@ def cross_fit(examples: DataFrame, width: int) -> DataFrame:
         """One row per example: a 1 for each of its words, and a last 1 for the intercept."""
         places = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
         matrix = np.zeros((len(batch), size), np.float32)
-        matrix[pc.list_parent_indices(batch["words"]).to_numpy(), places.fill_null(-1).to_numpy()] = 1
+        owners = pc.list_parent_indices(batch["words"])
+        matrix[owners.to_numpy(), places.fill_null(-1).to_numpy()] = 1
         matrix[:, -1] = 1
         return matrix
 
@@ -79,6 +80,7 @@ def cross_fit(examples: DataFrame, width: int) -> DataFrame:
 
     cells = (
         known.select("words", "target", fold.alias("fold"))
+        .coalesce(parallelism(spark))
         .mapInArrow(sum_equations, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))

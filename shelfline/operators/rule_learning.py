@@ -7,14 +7,15 @@ popular ones are then tried by the real extractor on products that took no part
 
 import json
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.markup import Rule, Step
 from shelfline.functions.prices import clean_price
-from shelfline.functions.text import fit_to_column
+from shelfline.functions.text import fit_to_column, or_empty
 from shelfline.operators import extract
-from shelfline.operators.joins import join_summary
+from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.operators.snapshots import initial_snapshots
 from shelfline.session import materialize
 from shelfline.site import Site, rules_from_data
@@ -32,34 +33,40 @@ FINALISTS_PER_FIELD = 12
 # One url in this many is kept out of the vote, to test the finalists on.
 HELD_OUT_ONE_IN = 3
 
-_EVERY_ELEMENT = {
+# A step can recognise an element by a *mark*, such as ``class=Price``, in these attributes.
+MARKED_BY = ("class", "id", "itemprop")
+EVERY_ELEMENT = {
     "extent": Rule([Step()], "extent", every=True),
     "text": Rule([Step()], "text", every=True),
     "src": Rule([Step()], "link", "src", every=True),
-    **{name: Rule([Step()], "attribute", name, every=True) for name in ("class", "id", "itemprop")},
+    **{name: Rule([Step()], "attribute", name, every=True) for name in MARKED_BY},
 }
-# What a step can recognise an element by: one of its classes, its id or its itemprop.
-_MARKS = r"""array_compact(concat(
-    transform(regexp_extract_all(coalesce(e.class, ''), r'\S+', 0), name -> 'class=' || name),
-    array('id=' || e.id, 'itemprop=' || e.itemprop)))"""
 
 
 def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """For each field the number of ``broken`` documents, and the best replacement ``rule``.
 
     ``rule`` is JSON for ``rules_from_data``, null if no element shows the known values. ``votes``
-    counts the documents that proposed it. ``agreement`` is the share of the ``tested`` held-out
-    documents in which it finds the stored value; a value that has really changed counts against it.
+    counts the elements that proposed it. ``agreement`` is the share of the ``tested`` held-out
+    documents in which it finds the stored value, so a real change of value counts against it.
     """
     broken = materialize(_broken_documents(product, snapshots, site))
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
-    finalists = _finalists(broken.where(~is_held_out))
-    spark = product.sparkSession
-    fields = spark.range(1).select(F.explode(F.lit(list(KNOWN_VALUES))).alias("field"))
+    finalists = _finalists(_proposals(broken.where(~is_held_out)), site)
+    merit = F.struct("agreement", -F.col("place"))
+    winners = (
+        _tried(finalists, broken.where(is_held_out))
+        .groupBy("field")
+        .agg(F.max_by(F.struct("rule", "votes", "tested", "agreement"), merit).alias("best"))
+        .select("field", "best.*")
+    )
     counts = broken.select(F.explode(F.map_keys("known")).alias("field")).groupBy("field").count()
-    report = fields.join(counts.withColumnRenamed("count", "broken"), "field", "left")
-    winners = _winners(broken.where(is_held_out), finalists, site)
-    return report.join(winners, "field", "left").fillna(0, ["broken", "votes", "tested"])
+    return (
+        product.sparkSession.createDataFrame(pa.table({"field": list(KNOWN_VALUES)}))
+        .join(counts.withColumnRenamed("count", "broken"), "field", "left")
+        .join(winners, "field", "left")
+        .fillna(0, ["broken", "votes", "tested"])
+    )
 
 
 def _as_stored(field: Column, found: Column) -> Column:
@@ -72,104 +79,104 @@ def _as_stored(field: Column, found: Column) -> Column:
 
 def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """(url, html, known): ``known`` maps each field that the rules miss to its stored value."""
-    documents = initial_snapshots(snapshots).where(extract.may_match("html", site.rules["ready"]))
+    candidates = initial_snapshots(snapshots).where(extract.may_match("html", site.rules["ready"]))
+    documents = roughly_among(candidates, product, "url").select("url", "html").distinct()
     rules = {field: site.rules[field]._replace(take="exists") for field in KNOWN_VALUES}
-    distinct = documents.select("url", "html").distinct()
-    incomplete = extract.scan_ready(distinct.withColumn("source", F.col("html")), site, rules).where(
-        " OR ".join(f"{field} IS NULL" for field in rules)
+    found = extract.scan_ready(documents.withColumn("source", F.col("html")), site, rules)
+    incomplete = found.where(" OR ".join(f"{field} IS NULL" for field in rules))
+
+    recency = F.struct(F.coalesce("updated_at", "created_at"), "id")
+    stored = product.groupBy("url").agg(
+        F.max_by(F.struct(*KNOWN_VALUES.values()), recency).alias("stored")
     )
-    newest = F.max_by(
-        F.struct(*KNOWN_VALUES.values()), F.expr("struct(coalesce(updated_at, created_at), id)")
+    missed = ", ".join(
+        f"'{field}', if({field} IS NULL, stored.{column}, '')"
+        for field, column in KNOWN_VALUES.items()
     )
-    known = ", ".join(f"'{f}', if({f} IS NULL, stored.{c}, '')" for f, c in KNOWN_VALUES.items())
     return (
-        join_summary(incomplete, product.groupBy("url").agg(newest.alias("stored")), ["url"])
-        .selectExpr(
-            "url", "source AS html", f"map_filter(map({known}), (f, value) -> value <> '') AS known"
-        )
+        join_summary(incomplete, stored, ["url"])
+        .withColumn("known", F.map_filter(F.expr(f"map({missed})"), lambda _, value: value != ""))
         .where("size(known) > 0")
+        .selectExpr("url", "source AS html", "known")
     )
 
 
-def _finalists(documents: DataFrame) -> list[Row]:
-    """Per field, the most proposed pairs of an element's ``mark`` and an ancestor's ``anchor``."""
-    elements = extract.scan(documents, html=_EVERY_ELEMENT).selectExpr(
-        "explode(known) AS (field, value)",
-        f"transform(arrays_zip({', '.join(_EVERY_ELEMENT)}), e -> struct("
-        f"e.extent[0] AS start, e.extent[1] AS stop, e.text, e.src, {_MARKS} AS marks)) AS elements",
+def _marks(element: str) -> Column:
+    """One row for each mark of the element in that column."""
+    classes = F.regexp_extract_all(or_empty(f"{element}.class"), F.lit(r"\S+"), 0)
+    return F.explode(
+        F.array_compact(
+            F.concat(
+                F.transform(classes, lambda name: F.concat(F.lit("class="), name)),
+                F.array(
+                    *(F.concat(F.lit(f"{name}="), f"{element}.{name}") for name in MARKED_BY[1:])
+                ),
+            )
+        )
     )
-    field = F.col("field")
+
+
+def _proposals(documents: DataFrame) -> DataFrame:
+    """The votes for each ``mark`` of an element with a known value, below an ``anchor`` mark."""
+    field, place = F.col("field"), F.col("hit.extent")[0]
 
     def shows_value(element: Column) -> Column:
         shown = F.when(field == "picture", element.src).otherwise(element.text)
         return _as_stored(field, shown) == F.col("value")
 
-    proposals = (
-        elements.select(
-            "field", "elements", F.explode(F.filter("elements", shows_value)).alias("hit")
-        )
-        .selectExpr(
-            "field",
-            "hit",
-            "explode(filter(elements, e -> e.start < hit.start AND hit.start < e.stop)) AS ancestor",
-        )
-        .selectExpr(
-            "field",
-            "hit",
-            "hit.start - ancestor.start AS distance",
-            "explode(ancestor.marks) AS anchor",
-        )
-        .selectExpr("field", "distance", "anchor", "explode(hit.marks) AS mark")
+    def encloses_hit(element: Column) -> Column:
+        return (element.extent[0] < place) & (place < element.extent[1])
+
+    return (
+        extract.scan(documents, html=EVERY_ELEMENT)
+        .withColumn("elements", F.arrays_zip(*EVERY_ELEMENT))
+        .select("elements", F.explode("known").alias("field", "value"))
+        .withColumn("hit", F.explode(F.filter("elements", shows_value)))
+        .withColumn("ancestor", F.explode(F.filter("elements", encloses_hit)))
+        .withColumn("anchor", _marks("ancestor"))
+        .withColumn("mark", _marks("hit"))
         .groupBy("field", "anchor", "mark")
-        .agg(F.count("*").alias("votes"), F.avg("distance").alias("distance"))
+        .agg(
+            F.count("*").alias("votes"),
+            F.avg(place - F.col("ancestor.extent")[0]).alias("distance"),
+        )
     )
-    popularity = Window.partitionBy("field").orderBy(F.desc("votes"), "distance", "anchor", "mark")
-    ranked = proposals.withColumn("place", F.row_number().over(popularity))
-    return ranked.where(F.col("place") <= FINALISTS_PER_FIELD).collect()
 
 
-def _rule_data(finalist: Row, site: Site) -> dict:
-    steps = [
-        {"classes": value} if attribute == "class" else {"attributes": {attribute: value}}
-        for attribute, _, value in (
-            mark.partition("=") for mark in (finalist.anchor, finalist.mark)
-        )
-    ]
-    return site.rules[finalist.field]._asdict() | {"steps": steps}
+def _finalists(proposals: DataFrame, site: Site) -> pa.Table:
+    """The few most popular proposals of each field, the nearer anchor first, each as a ``rule``."""
 
+    def step(mark: str) -> dict:
+        attribute, _, value = mark.partition("=")
+        return {"classes": value} if attribute == "class" else {"attributes": {attribute: value}}
 
-def _winners(documents: DataFrame, finalists: list[Row], site: Site) -> DataFrame:
-    """Per field, the finalist that finds the stored value in the most ``documents``."""
-    spark = documents.sparkSession
-    if not finalists:
-        return spark.createDataFrame(
-            [], "field string, rule string, votes bigint, tested bigint, agreement double"
-        )
-    rules = {f"rule_{n}": _rule_data(finalist, site) for n, finalist in enumerate(finalists)}
-    rows = [
-        (name, f.field, json.dumps(rules[name]), f.votes, f.place)
-        for name, f in zip(rules, finalists)
+    popularity = Window.partitionBy("field").orderBy(F.desc("votes"), "distance", "anchor", "mark")
+    ranked = proposals.withColumn("place", F.row_number().over(popularity))
+    finalists = ranked.where(F.col("place") <= FINALISTS_PER_FIELD).toArrow()
+    rules = [
+        site.rules[row["field"]]._asdict() | {"steps": [step(row["anchor"]), step(row["mark"])]}
+        for row in finalists.to_pylist()
     ]
-    contest = spark.createDataFrame(
-        rows, "name string, field string, rule string, votes bigint, place int"
-    )
-    found = extract.scan(documents, html=rules_from_data(rules))
-    attempts = ", ".join(f"'{name}', '{f.field}', {name}" for name, f in zip(rules, finalists))
-    trials = (
-        found.selectExpr("known", f"stack({len(rules)}, {attempts}) AS (name, field, found)")
-        .withColumn(
-            "is_right",
-            _as_stored(F.col("field"), F.col("found")) == F.try_element_at("known", "field"),
-        )
-        .groupBy("name")
-        .agg(F.count("is_right").alias("tested"), F.expr("avg(int(is_right)) AS agreement"))
-    )
-    best = F.max_by(
-        F.struct("rule", "votes", "tested", "agreement"), F.expr("struct(agreement, -place)")
+    return finalists.append_column("rule", pa.array(map(json.dumps, rules), pa.string()))
+
+
+def _tried(finalists: pa.Table, documents: DataFrame) -> DataFrame:
+    """The ``finalists`` with the number of ``documents`` tested, and the ``agreement`` there."""
+    rules = rules_from_data({text: json.loads(text) for text in finalists["rule"].to_pylist()})
+    contest = documents.sparkSession.createDataFrame(finalists)
+    if not rules:
+        return contest.selectExpr("*", "0L AS tested", "0D AS agreement")
+    expected = F.explode("known").alias("field", "expected")
+    tested = documents.select(expected).groupBy("field").agg(F.count("*").alias("tested"))
+    agreeing = (
+        extract.matches(documents, rules)
+        .select(F.col("field").alias("rule"), "value", expected)
+        .where(_as_stored(F.col("field"), F.col("value")) == F.col("expected"))
+        .groupBy("field", "rule")
+        .count()
     )
     return (
-        contest.join(trials, "name", "left")
-        .groupBy("field")
-        .agg(best.alias("best"))
-        .select("field", "best.*")
+        contest.join(tested, "field", "left")
+        .join(agreeing, ["field", "rule"], "left")
+        .withColumn("agreement", F.zeroifnull("count") / F.col("tested"))
     )

@@ -24,7 +24,7 @@ def _labelled_examples(page: DataFrame, product: DataFrame, labels: DataFrame) -
 
 
 def departments(category: DataFrame, page: DataFrame, product: DataFrame) -> DataFrame:
-    """Each product's top-level breadcrumb as ``label``, and the one ``predicted`` from its texts."""
+    """Each product's first breadcrumb as ``label``, and the one ``predicted`` from its texts."""
     labels = category.selectExpr(
         "id AS category_id", "nullif(substring_index(title, ',', 1), '') AS label"
     )
@@ -85,12 +85,10 @@ def prices(product: DataFrame, course: float, margin: float) -> DataFrame:
         )
     )
     target = F.when(F.col("known_price").isNotNull(), F.array(F.ln("known_price")))
-    return cross_fit(examples.withColumn("target", target), 1).selectExpr(
-        "product_id",
-        "known_price",
-        # Known prices lie between 1 and 2 ** 63, and no estimate should stray beyond that.
-        "if(scores IS NULL, NULL, least(greatest(exp(scores[0]), 1), pow(2, 63))) AS estimated_price",
-    )
+    scored = cross_fit(examples.withColumn("target", target), 1)
+    # Known prices lie between 1 and 2 ** 63, and no estimate should stray beyond that.
+    estimate = "if(scores IS NULL, NULL, least(greatest(exp(scores[0]), 1), pow(2, 63)))"
+    return scored.selectExpr("product_id", "known_price", f"{estimate} AS estimated_price")
 
 
 def price_error(estimates: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def resume_crawl_cycle(
         run_cycle(store, run_time, site)
     page = store.read(PAGE).selectExpr("id AS page_id", "category_id", "url AS page_url", "is_done")
     return (
-        products.with_product(store.read(SIZE), store.read(PRODUCT))
+        products.with_product_key(store.read(SIZE), store.read(PRODUCT))
         .join(page, "page_id")
         .selectExpr(
             "category_id",
@@ -267,11 +267,11 @@ def _discover(store: TableStore, documents: DataFrame, run_time: datetime) -> No
 
 def _scrape(store: TableStore, documents: DataFrame, run_time: datetime) -> None:
     """Merge the products. The scraped ones are kept with their sizes for ``_finish_scrape``."""
-    product = store.read(PRODUCT)
-    tasks = frontier.product_tasks(store.read(PAGE), product)
+    page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
+    tasks = frontier.product_tasks(page, product)
     scrapes = products.scrape_tasks(tasks, documents, instant(run_time))
-    in_use = ids_in_use(product, store.read(SIZE), "product_id")
-    scraped = store.replace("scraped_product", products.changed_products(product, scrapes, in_use))
+    merged = products.merged_products(product, scrapes)
+    scraped = store.replace("scraped_product", products.with_new_ids(merged, product, size))
     errors = products.failed_tasks(tasks, documents)
     _write(store, PRODUCT, apply_changes(product, scraped), "scrape", errors)
 

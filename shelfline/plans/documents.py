@@ -7,6 +7,7 @@ from shelfline.operators import extract, rule_learning, snapshots
 from shelfline.schemas import PRODUCT, RESPONSE, SNAPSHOT, WEB_PAGE
 from shelfline.site import ARTICLE_RULES, SHOP, Site
 from shelfline.sources.store import TableStore
+from shelfline.sources.web import read_saved_pages
 
 
 def _current(spark: SparkSession, input_dir: str, with_thumbnail: bool = False) -> DataFrame:
@@ -24,6 +25,15 @@ def load_raw_responses(
     return decoded
 
 
+def load_html_files(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add saved pages, each named by its percent-encoded url, to the output's document log."""
+    decoded = snapshots.decode_responses(read_saved_pages(spark, files_dir))
+    TableStore(spark, files_dir, output_dir).append_to_log(SNAPSHOT, decoded)
+    return decoded
+
+
 def latest_snapshots(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -141,18 +141,45 @@ def feed_delta(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """The products whose feed records the browser records would add or change."""
-    store = TableStore(spark, input_dir)
-    scrapes, page, product, size = map(store.read, (SCRAPE, *FEED_TABLES))
-    scraped = materialize(products.products_from_browser(scrapes, page, product, size))
-    new_size = apply_changes(size, products.sizes_from_browser(scrapes, scraped, size))
-    touched = scraped.selectExpr("id AS product_id")
+    changes, _, _ = _scraped_changes(TableStore(spark, input_dir), course, margin)
+    return changes
+
+
+def export_feed_delta(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    gender: str = MALE,
+    course: float = DEFAULT_COURSE,
+    margin: float = DEFAULT_MARGIN,
+) -> DataFrame:
+    """Write feeds of just the products in ``feed_delta``, as scraped; returns the records' text.
+
+    Only categories with such a product get a feed, in url order. The catalog itself stays as it is.
+    """
+    store = TableStore(spark, input_dir, output_dir)
+    page = store.read(PAGE)
+    changes, scraped, size = _scraped_changes(store, course, margin)
+    product = materialize(scraped.join(changes, products.PRODUCT_KEY, "left_semi"))
+    affected = feed.products_with_category(page, product).select("category_id").distinct()
+    feeds = feed.with_terms(affected, gender, course, margin)
+    blocks = feed.feed_blocks(feeds, page, product, size, order_by="url")
+    return feed.feed_texts(_export(store, blocks, ["category_id"]), "category_id")
 
-    def version(product_rows: DataFrame, size_rows: DataFrame) -> DataFrame:
-        rows = product_rows.withColumnRenamed("id", "product_id")
-        sized = feed.with_sizes(rows, size_rows.join(touched, "product_id", "left_semi"))
-        return feed.with_terms(sized, "", course, margin)
 
-    return feed_quality.changed_blocks(version(product, size), version(scraped, new_size))
+def _scraped_changes(store: TableStore, course: float, margin: float) -> tuple[DataFrame, ...]:
+    """The feed's changes through the browser records, and the scraped products and their sizes."""
+    scrapes, page, product, size = map(store.read, (SCRAPE, *FEED_TABLES))
+    scraped = materialize(products.products_from_browser(scrapes, page, product, size))
+    old_size = size.join(scraped.selectExpr("id AS product_id"), "product_id", "left_semi")
+    new_size = apply_changes(
+        old_size, materialize(products.sizes_from_browser(scrapes, scraped, size))
+    )
+    before, after = (
+        feed_quality.comparable_blocks(*version, course, margin)
+        for version in ((product, old_size), (scraped, new_size))
+    )
+    return feed_quality.changed_blocks(before, after), scraped, new_size
 
 
 def feed_readiness(
@@ -161,7 +188,7 @@ def feed_readiness(
     course: float = DEFAULT_COURSE,
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
-    """Per category, how many products would go out without a name, price, picture, text or stock."""
+    """Per category, how many products would lack a name, price, picture, text or stock."""
     return feed_quality.readiness(*TableStore(spark, input_dir).catalog().values(), course, margin)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import categories, extract, frontier, pages, products
-from shelfline.operators.joins import among, apply_changes, union_all
+from shelfline.operators import categories, extract, frontier, history, pages, products
+from shelfline.operators.joins import among, apply_changes, set_flag, union_all
 from shelfline.operators.snapshots import current_documents
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, REKEY, REMOVAL, SCRAPE, SIZE, SNAPSHOT
 from shelfline.session import materialize
@@ -40,7 +40,7 @@ def upsert_sizes(spark: SparkSession, input_dir: str, output_dir: str | None = N
             "quarantined_scrape": products.scrapes_of_unknown_pages(scrapes, page),
         }
     )
-    sizes = products.with_product(store.read(SIZE), store.read(PRODUCT))
+    sizes = products.with_product_key(store.read(SIZE), store.read(PRODUCT))
     return sizes.select("id", "page_id", "url", "value", "available")
 
 
@@ -85,6 +85,42 @@ def repair_interrupted_scrapes(
     )
 
 
+def reopen_changed_pages(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, site: Site = SHOP
+) -> DataFrame:
+    """Make pages pending again whose product has changed in the shop; returns those pages.
+
+    The crawl visits a page only until it is done, so without this a catalog keeps its first prices.
+    """
+    store = TableStore(spark, input_dir, output_dir)
+    page, product = store.read(PAGE), store.read(PRODUCT)
+    own = product.join(page.selectExpr("id AS page_id", "url"), products.PRODUCT_KEY, "left_semi")
+    documents = current_documents(store.read(SNAPSHOT), product, with_thumbnail=True)
+    outdated = history.outdated_products(own, extract.products(documents, site))
+    reopened = materialize(outdated.selectExpr("page_id", "id AS product_id", "url"))
+    store.publish(
+        {
+            PAGE: set_flag(page, "is_done", False, reopened.select("page_id")),
+            PRODUCT: set_flag(product, "is_done", False, reopened.select("product_id")),
+        }
+    )
+    return reopened
+
+
+def retire_vanished_sizes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mark sizes sold out that the shop no longer shows; returns the size table.
+
+    A merge keeps such sizes as they were last seen, so feeds would go on offering them.
+    """
+    store = TableStore(spark, input_dir, output_dir)
+    scrapes, product, size = map(store.read, (SCRAPE, PRODUCT, SIZE))
+    vanished = history.vanished_sizes(scrapes, product, size)
+    store.publish({SIZE: set_flag(size, "available", False, vanished.select("size_id"))})
+    return store.read(SIZE)
+
+
 def complete_categories(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, rule: str = "any"
 ) -> DataFrame:

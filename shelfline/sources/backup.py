@@ -13,6 +13,9 @@ NULL_FIELD = r"\N"
 # The letter after the backslash for each control character that a field cannot hold.
 ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
 
+# A sound line's verdict after clearing none, one, two or all of the hurdles set by other lines.
+VERDICTS = ["duplicate_id", "duplicate_key", "orphan", "loaded"]
+
 # The form of a field, by column type. A cast then checks ranges and calendars.
 INTEGER_FORM = r"-?[0-9]+"
 FORMS = {
@@ -98,9 +101,9 @@ def judge_lines(dump: DataFrame, parsed: dict[Table, DataFrame]) -> DataFrame:
 
     hurdles = [first_of_id, unique, *loaded.values()]
     passed = union_all(rows.select("line_id") for rows in hurdles)
-    verdict = "coalesce(fault, array('duplicate_id', 'duplicate_key', 'orphan', 'loaded')[coalesce(count, 0)])"
+    verdict = F.coalesce("fault", F.get(F.lit(VERDICTS), F.zeroifnull("count").cast("int")))
     judged = lines.join(passed.groupBy("line_id").count(), "line_id", "left")
-    judged = judged.withColumn("verdict", F.expr(verdict)).selectExpr(
+    judged = judged.withColumn("verdict", verdict).selectExpr(
         "line_id",
         "verdict",
         *(f"if(verdict = 'loaded', {c}, NULL) AS {c}" for c in ("id", "key_text", "created_at")),

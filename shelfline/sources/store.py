@@ -5,6 +5,9 @@ folder under its output folder, then names all of them in one small commit file.
 the last commit, so they see every table of a change or none, and a job that dies leaves the
 previous state whole. Nothing is overwritten or removed.
 
+Streams cannot afford to rewrite a table for every batch. They add folders of changed rows, which
+readers lay over the table by key.
+
 Tables that the output lacks are read from the input. An output folder can therefore be the
 next job's input, and both folders may be the same. A folder takes one writer at a time.
 """
@@ -12,11 +15,13 @@ next job's input, and both folders may be the same. A folder takes one writer at
 import copy
 import json
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import roughly_among
 from shelfline.schemas import CATALOG, Table
 from shelfline.session import new_shared_folder, together, tune
 from shelfline.sources.files import SharedPath
@@ -44,26 +49,20 @@ class TableStore:
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's current rows. A table that a job wrote can be given by name alone."""
-        entry = self.tables[table] if isinstance(table, str) else self._entry(table)
-        rows = self._scan(entry["ddl"], entry["folders"])
-        if not entry["changes"]:
-            return rows
-        changes = self._net_changes(entry, entry["changes"])
-        kept = rows.join(changes, entry["key"], "left_anti") if entry["key"] else rows
-        return changes.where("NOT _deleted").drop("_change", "_deleted").unionByName(kept)
+        return self._current(self.tables[table] if isinstance(table, str) else self._entry(table))
+
+    def read_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
+        """The table's rows that share ``column`` with one of ``rows``, and perhaps a few more.
+
+        The rest are dropped at the scan, so a small batch never shuffles a large table. The
+        column must be one that no change alters.
+        """
+        return self._current(self._entry(table), partial(roughly_among, others=rows, column=column))
 
     def catalog(self) -> dict[Table, DataFrame]:
         """The four catalog tables, parents first."""
         return {table: self.read(table) for table in CATALOG}
 
-    def absent(self, table: Table, rows: DataFrame, on: list[str]) -> DataFrame:
-        """Those of ``rows`` that ``table`` lacks.
-
-        An anti-join cannot broadcast its left side. Narrowing the table first spares it the
-        shuffle when ``rows`` are few.
-        """
-        return rows.join(self.read(table).join(rows, on, "left_semi"), on, "left_anti")
-
     def read_stream(self, log: Table, max_files: int | None = None) -> DataFrame:
         """A log's files as they arrive, at most ``max_files`` to a batch."""
         reader = self.spark.readStream.schema(log.ddl)
@@ -146,10 +145,22 @@ class TableStore:
             return self.spark.createDataFrame([], ddl).where("false")
         return self.spark.read.schema(ddl).parquet(*folders)
 
-    def _net_changes(self, entry: dict, changes: list[dict]) -> DataFrame:
+    def _current(self, entry: dict, narrow: Callable | None = None) -> DataFrame:
+        rows = self._scan(entry["ddl"], entry["folders"])
+        if narrow:
+            rows = narrow(rows)
+        if not entry["changes"]:
+            return rows
+        changes = self._net_changes(entry, entry["changes"], narrow)
+        kept = rows.join(changes, entry["key"], "left_anti") if entry["key"] else rows
+        return changes.where("NOT _deleted").drop("_change", "_deleted").unionByName(kept)
+
+    def _net_changes(self, entry: dict, changes: list, narrow: Callable | None = None) -> DataFrame:
         """Each key's last change. A key has at most one row in each change folder."""
         ddl = f"{entry['ddl']}, _change bigint, _deleted boolean"
         rows = self._scan(ddl, [change["folder"] for change in changes])
+        if narrow:
+            rows = narrow(rows.where("NOT _deleted")).union(rows.where("_deleted"))
         if len(changes) == 1 or not entry["key"]:
             return rows
         age = F.row_number().over(Window.partitionBy(*entry["key"]).orderBy(F.desc("_change")))

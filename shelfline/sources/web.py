@@ -1,4 +1,4 @@
-"""Fetching documents from the live shop, on the executors.
+"""Documents from outside: pages saved as files, or fetched from the live shop by the executors.
 
 A *visit* is any picklable function from a url to the documents seen there, by state. Plain HTTP
 is enough for categories and listings; product pages need a browser for their second picture.
@@ -14,7 +14,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,6 +42,15 @@ PICTURE_SWAP_SECONDS = 2
 URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """(url, fetched_at, body) of the files below ``folder``, from their names and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return files.select(F.url_decode(name), "modificationTime", "content").toDF(
+        "url", "fetched_at", "body"
+    )
+
+
 def http_visit(url: str) -> dict[str, str]:
     """One GET. The body is read as UTF-8 and kept whatever the status."""
     if not url.lower().startswith(("http://", "https://")):

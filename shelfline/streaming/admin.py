@@ -85,9 +85,8 @@ def stream_export_requests(
     key = ["request_id", "category_id"]
 
     def export(batch: DataFrame) -> None:
-        requests = materialize(
-            store.absent(EXPORT_MANIFEST, materialize(validate_requests(batch)), ["request_id"])
-        )
+        served = store.read_near(EXPORT_MANIFEST, batch, "request_id")
+        requests = materialize(validate_requests(batch).join(served, "request_id", "left_anti"))
         blocks = feed.feed_blocks(
             requests.where("accepted"), *map(store.read, (PAGE, PRODUCT, SIZE))
         )

@@ -1,45 +1,30 @@
-"""The crawl's stages as streams over the document log.
+"""The crawl as streams over the document log.
 
-A micro-batch scans only its own documents and writes only the rows that they touch. Documents
-that a stage cannot use are listed in ``document_error``.
+Documents that a stage cannot use are listed in the table ``document_error``.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import categories, extract, frontier, pages, products
-from shelfline.operators.ids import ids_in_use
-from shelfline.operators.joins import among
 from shelfline.operators.snapshots import initial_snapshots
-from shelfline.schemas import (
-    CATEGORY,
-    INITIAL,
-    PAGE,
-    PRODUCT,
-    SECOND_THUMBNAIL,
-    SIZE,
-    SNAPSHOT,
-    SUBMISSION,
-    Table,
-)
-from shelfline.session import materialize, together
+from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION
+from shelfline.session import together
 from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
-from shelfline.streaming import facts
-from shelfline.streaming.admin import REJECTED_SUBMISSION
-from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, SIZE_FACT
+from shelfline.streaming import stages
+from shelfline.streaming.facts import (
+    PRODUCT_FACT,
+    PROFILE_FACT,
+    SIZE_FACT,
+    read_arrivals,
+    with_file,
+)
 from shelfline.streaming.runner import Pace, Stream
+from shelfline.streaming.stages import DOCUMENT_ERROR, KNOWN_LINK, REJECTED_SUBMISSION
 
-DOCUMENT_ERROR = Table(
-    "document_error",
-    "stage string, url string, fetched_at timestamp, error string",
-    key=("stage", "url", "fetched_at", "error"),
-)
-# Every link of every listing, for categories that are registered or profiled only later.
-LINK_FACT = Table("link_fact", "url string, link string, seen_at timestamp")
 PRODUCT_FACTS = [PRODUCT_FACT, SIZE_FACT]
+ALL_FACTS = [PROFILE_FACT, *PRODUCT_FACTS]
 
 
 def stream_category_refresh(
@@ -58,17 +43,12 @@ def stream_category_refresh(
     followed = frontier.pending_categories(stream.start.read(CATEGORY))
 
     def refresh(batch: DataFrame) -> None:
-        arrivals = facts.read_arrivals(store, batch, [PROFILE_FACT], site, followed, profile=True)
-        profiles, _ = together(
-            spark,
-            lambda: facts.learn(store, PROFILE_FACT, arrivals.where("profile_error IS NULL")),
-            lambda: _log_errors(store, arrivals, "category", "profile_error"),
-        )
-        store.merge(
-            CATEGORY, categories.profiled_categories(followed, profiles, F.col("fetched_at"))
-        )
+        arrivals = read_arrivals(store, batch, [PROFILE_FACT], site, followed, profile=True)
+        profiles = stages.learn_profiles(store, arrivals, followed)
+        profiled = categories.profiled_categories(followed, profiles, F.col("fetched_at"))
+        store.merge(CATEGORY, profiled)
 
-    stream.apply(facts.with_file(stream.follow(SNAPSHOT), INITIAL), refresh)
+    stream.apply(initial_snapshots(with_file(stream.follow(SNAPSHOT))), refresh)
     return store.read(CATEGORY)
 
 
@@ -86,9 +66,8 @@ def stream_link_discovery(
 
     def discover(batch: DataFrame) -> None:
         documents = batch.groupBy("url", "html").agg(F.min("fetched_at").alias("seen_at"))
-        _discover(
-            stream, pages.category_links(store.read(CATEGORY), extract.listings(documents, site))
-        )
+        listings = extract.listings(documents, site)
+        stages.discover(stream, pages.category_links(store.read(CATEGORY), listings))
 
     stream.apply(snapshots.where(extract.may_match("html", site.rules["hrefs"])), discover)
     return store.read(PAGE)
@@ -105,7 +84,9 @@ def stream_product_ingest(
 
     Every page that was pending at the start is followed for good, the newest document winning.
     """
-    return _run_ingest(TableStore(spark, input_dir, output_dir), site, pace).read(PRODUCT)
+    store = TableStore(spark, input_dir, output_dir)
+    _ingest_products(store, site, pace)
+    return store.read(PRODUCT)
 
 
 def stream_size_availability(
@@ -116,8 +97,9 @@ def stream_size_availability(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """The stream of ``stream_product_ingest``, returning the sizes with their product's key."""
-    store = _run_ingest(TableStore(spark, input_dir, output_dir), site, pace)
-    sizes = products.with_product(store.read(SIZE), store.read(PRODUCT))
+    store = TableStore(spark, input_dir, output_dir)
+    _ingest_products(store, site, pace)
+    sizes = products.with_product_key(store.read(SIZE), store.read(PRODUCT))
     return sizes.select("page_id", "url", "value", "available")
 
 
@@ -136,14 +118,16 @@ def stream_discover_and_scrape(
     stream = Stream(store, "discover_and_scrape", pace, *PRODUCT_FACTS, DOCUMENT_ERROR)
 
     def crawl(batch: DataFrame) -> None:
-        arrivals = facts.read_arrivals(store, batch, PRODUCT_FACTS, site, links=True, product=True)
-        links = pages.category_links(store.read(CATEGORY), _listings(arrivals))
+        arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, links=True, product=True)
+        links = pages.category_links(store.read(CATEGORY), stages.listings(arrivals))
         found, _ = together(
-            spark, lambda: _discover(stream, links), lambda: _learn_products(store, arrivals)
+            spark,
+            lambda: stages.discover(stream, links),
+            lambda: stages.learn_products(store, arrivals),
         )
-        _scrape(stream, arrivals, found)
+        stages.scrape(stream, arrivals, stages.followed_pages(stream, arrivals, found))
 
-    stream.apply(facts.with_file(stream.follow(SNAPSHOT), INITIAL, SECOND_THUMBNAIL), crawl)
+    stream.apply(with_file(stream.follow(SNAPSHOT)), crawl)
     return _page_summary(store)
 
 
@@ -160,154 +144,47 @@ def stream_full_crawl(
     document: a category submitted today is crawled at once from last week's log.
     """
     store = TableStore(spark, input_dir, output_dir)
-    newest_facts = [PROFILE_FACT, *PRODUCT_FACTS]
-    stream = Stream(
-        store, "full_crawl", pace, *newest_facts, LINK_FACT, DOCUMENT_ERROR, REJECTED_SUBMISSION
-    )
-    snapshots = facts.with_file(stream.follow(SNAPSHOT), INITIAL, SECOND_THUMBNAIL)
+    state = (*ALL_FACTS, KNOWN_LINK, DOCUMENT_ERROR, REJECTED_SUBMISSION)
+    stream = Stream(store, "full_crawl", pace, *state)
+    snapshots = with_file(stream.follow(SNAPSHOT))
+
+    def find_pages(arrivals: DataFrame, submissions: DataFrame) -> DataFrame:
+        profiled = stages.settle(store, arrivals, stages.register(store, submissions))
+        return stages.discover(stream, stages.learn_links(store, arrivals, profiled))
 
     def crawl(batch: DataFrame) -> None:
+        submissions = batch.where("id IS NOT NULL").select(*SUBMISSION.columns)
         documents = batch.where("id IS NULL").select(*snapshots.columns)
-        registered, arrivals = together(
-            spark,
-            lambda: _register(store, batch.where("id IS NOT NULL").select(*SUBMISSION.columns)),
-            lambda: facts.read_arrivals(
-                store, documents, newest_facts, site, profile=True, links=True, product=True
-            ),
+        arrivals = read_arrivals(
+            store, documents, ALL_FACTS, site, profile=True, links=True, product=True
         )
         found, _ = together(
             spark,
-            lambda: _discover(
-                stream, _links_after(store, arrivals, _settle(store, arrivals, registered))
-            ),
-            lambda: _learn_products(store, arrivals),
+            lambda: find_pages(arrivals, submissions),
+            lambda: stages.learn_products(store, arrivals),
         )
-        _scrape(stream, arrivals, found)
+        stages.scrape(stream, arrivals, stages.followed_pages(stream, arrivals, found))
 
     stream.apply(snapshots.unionByName(stream.follow(SUBMISSION), allowMissingColumns=True), crawl)
     return _page_summary(store)
 
 
-def _run_ingest(store: TableStore, site: Site, pace: Pace) -> TableStore:
+def _ingest_products(store: TableStore, site: Site, pace: Pace) -> None:
     stream = Stream(store, "product_ingest", pace, *PRODUCT_FACTS, DOCUMENT_ERROR)
     followed = frontier.pending_pages(stream.start.read(PAGE))
 
     def ingest(batch: DataFrame) -> None:
-        arrivals = facts.read_arrivals(store, batch, PRODUCT_FACTS, site, followed, product=True)
-        _learn_products(store, arrivals)
-        _scrape(stream, arrivals)
+        arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, followed, product=True)
+        due, _ = together(
+            store.spark,
+            lambda: stages.followed_pages(stream, arrivals),
+            lambda: stages.learn_products(store, arrivals),
+        )
+        stages.scrape(stream, arrivals, due)
 
-    stream.apply(facts.with_file(stream.follow(SNAPSHOT), INITIAL, SECOND_THUMBNAIL), ingest)
-    return store
+    stream.apply(with_file(stream.follow(SNAPSHOT)), ingest)
 
 
 def _page_summary(store: TableStore) -> DataFrame:
     tables = map(store.read, (PAGE, PRODUCT, SIZE))
     return products.page_summary(*tables, "name", "price_cleaned", "back_picture")
-
-
-def _log_errors(store: TableStore, arrivals: DataFrame, stage: str, column: str) -> None:
-    failed = initial_snapshots(arrivals).where(F.col(column).isNotNull())
-    errors = failed.selectExpr(f"'{stage}' AS stage", "url", "fetched_at", f"{column} AS error")
-    store.merge(DOCUMENT_ERROR, errors.distinct())
-
-
-def _register(store: TableStore, submissions: DataFrame) -> DataFrame:
-    submissions = materialize(submissions.distinct())
-    store.merge(REJECTED_SUBMISSION, categories.rejected_submissions(submissions))
-    return store.merge(CATEGORY, categories.new_categories(store.read(CATEGORY), submissions))
-
-
-def _settle(store: TableStore, arrivals: DataFrame, registered: DataFrame) -> DataFrame:
-    """Profile the categories that are new or whose document has arrived; returns them."""
-    pending = frontier.pending_categories(store.read(CATEGORY))
-    _log_errors(store, among(arrivals, pending, ["url"]), "category", "profile_error")
-    touched = facts.learn(store, PROFILE_FACT, arrivals.where("profile_error IS NULL"))
-    due = among(pending, touched.select("url").union(registered.select("url")), ["url"])
-    settled = categories.settle_profiles(due, store.read(PROFILE_FACT), datetime.now(UTC))
-    return store.merge(CATEGORY, settled)
-
-
-def _listings(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("size(links) > 0").selectExpr("url", "links", "first_at AS seen_at")
-
-
-def _links_after(store: TableStore, arrivals: DataFrame, profiled: DataFrame) -> DataFrame:
-    """The arriving links for all categories, and all earlier links for those just profiled."""
-    earlier = store.read(LINK_FACT)
-    arrived = (
-        _listings(arrivals)
-        .select("url", F.explode("links").alias("link"), "seen_at")
-        .groupBy("url", "link")
-        .agg(F.min("seen_at").alias("seen_at"))
-    )
-    unseen = store.merge(LINK_FACT, arrived.join(earlier, ["url", "link"], "left_anti"))
-    as_listing = ("url", "array(link) AS links", "seen_at")
-    others = store.read(CATEGORY).join(profiled, "id", "left_anti")
-    return pages.category_links(others, unseen.selectExpr(*as_listing)).unionByName(
-        pages.category_links(profiled, store.read(LINK_FACT).selectExpr(*as_listing))
-    )
-
-
-def _discover(stream: Stream, links: DataFrame) -> DataFrame:
-    """Add the pages of new ``links`` and backdate those that a late listing had shown earlier."""
-    store, links = stream.store, materialize(links)
-    page = store.read(PAGE)
-    added = pages.new_pages(page, links, ids_in_use(page, store.read(PRODUCT), "page_id"))
-    backdated = (
-        page.join(links, ["category_id", "url"])
-        .where("seen_at < created_at")
-        .join(stream.start.read(PAGE), "id", "left_anti")
-        .withColumn("created_at", F.col("seen_at"))
-    )
-    return store.merge(PAGE, added.unionByName(backdated.select(*PAGE.columns)))
-
-
-def _learn_products(store: TableStore, arrivals: DataFrame) -> None:
-    ready = F.col("product_error").isNull()
-    together(
-        store.spark,
-        lambda: facts.learn(
-            store, PRODUCT_FACT, arrivals.where(ready | (F.col("state") != INITIAL))
-        ),
-        lambda: facts.learn(store, SIZE_FACT, arrivals.where(ready).select("*", F.inline("sizes"))),
-    )
-
-
-def _scrape(stream: Stream, arrivals: DataFrame, found: DataFrame | None = None) -> None:
-    """Bring the followed pages with an arriving document, or just ``found``, up to the facts."""
-    store, start = stream.store, stream.start
-    page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
-    urls = (
-        arrivals.select("url")
-        if found is None
-        else arrivals.select("url").union(found.select("url"))
-    )
-    followed = page.join(start.read(PAGE).where("is_done"), "id", "left_anti")
-    due = materialize(among(followed, urls, ["url"]))
-
-    known = facts.known_products(among(store.read(PRODUCT_FACT), due, ["url"]))
-    stored = start.read(PRODUCT).selectExpr(*products.PRODUCT_KEY, "true AS was_stored")
-    scrapes = (
-        due.selectExpr("id AS page_id", "url")
-        .join(stored, products.PRODUCT_KEY, "left")
-        .join(known, "url")
-        .withColumn("is_repeat", F.col("first_at") < F.col("last_at"))
-        .withColumn("first_seen", F.col("first_at"))
-    )
-    rows = products.changed_products(product, scrapes, ids_in_use(product, size, "product_id"))
-    # A product that this stream created takes both times from the facts, whatever batch came first.
-    times = {
-        "created_at": F.expr("if(was_stored, created_at, first_seen)"),
-        "updated_at": F.expr("if(was_stored, updated_at, nullif(updated_at, first_seen))"),
-    }
-    scraped = store.merge(PRODUCT, rows.withColumns(times))
-
-    reports = scraped.selectExpr("id AS product_id", "url").join(store.read(SIZE_FACT), "url")
-    finished = due.where("NOT is_done").join(scraped.selectExpr("page_id AS id"), "id", "left_semi")
-    together(
-        store.spark,
-        lambda: store.merge(SIZE, products.changed_sizes(size, reports)),
-        lambda: store.merge(PAGE, finished.withColumn("is_done", F.lit(True))),
-        lambda: _log_errors(store, among(arrivals, due, ["url"]), "product", "product_error"),
-    )

@@ -33,10 +33,10 @@ PRODUCT_FACT = Table(
 SIZE_FACT = Table("size_fact", f"{_ORIGIN}, value string, available boolean", key=("url", "value"))
 
 
-def with_file(snapshots: DataFrame, *states: str) -> DataFrame:
-    """The snapshots in these states, each with the log ``file`` that holds it."""
+def with_file(snapshots: DataFrame) -> DataFrame:
+    """The snapshots of the known states, each with the log ``file`` that holds it."""
     located = snapshots.withColumn("file", F.col("_metadata.file_path"))
-    return located.where(F.col("state").isin(*states))
+    return located.where(F.col("state").isin(INITIAL, SECOND_THUMBNAIL))
 
 
 def read_arrivals(
@@ -77,15 +77,16 @@ def read_arrivals(
 
 def _with_rivals(store: TableStore, batch: DataFrame, facts: list[Table]) -> DataFrame:
     instant = ["url", "state", "fetched_at"]
-    stored = union_all(store.read(table).select(*instant, "digest", "file") for table in facts)
     arrived = batch.select(*instant, F.sha2("html", 256).alias("arrived")).distinct()
+    stored = union_all(
+        store.read_near(table, arrived, "url").select(*instant, "digest", "file") for table in facts
+    )
     rivals = stored.join(arrived, instant).where("NOT digest <=> arrived")
     # At most the log's files, which Spark itself has already listed here.
     files = [row.file for row in rivals.select("file").distinct().collect()]
     if not files:
         return batch
-    earlier = store.read(SNAPSHOT).where(F.col("_metadata.file_path").isin(files))
-    earlier = with_file(earlier, INITIAL, SECOND_THUMBNAIL)
+    earlier = with_file(store.read(SNAPSHOT)).where(F.col("file").isin(files))
     return batch.unionByName(earlier.join(rivals, instant, "left_semi"))
 
 
@@ -94,7 +95,7 @@ def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:
     key = list(table.key)
     reports = reports.selectExpr(*table.columns, "tie")
     # A stored fact yields in a tie, because its own document is then among the reports.
-    stored = among(store.read(table), reports, key)
+    stored = among(store.read_near(table, reports, "url"), reports, key)
     rest = [column for column in table.columns if column not in (*key, "fetched_at", "first_at")]
     newest = (
         reports.unionByName(stored.withColumn("tie", F.lit(0)))
@@ -108,7 +109,7 @@ def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:
 
 
 def known_products(facts: DataFrame) -> DataFrame:
-    """Each url's content from its product facts, with the times of its first and last document."""
+    """Each url's content from its product facts, as a scrape for ``merged_products``."""
     clicks = facts.where(F.col("state") == SECOND_THUMBNAIL).select("url", "thumb_picture")
     back_picture = F.when(F.col("has_second_thumb"), F.col("thumb_picture"))
     return (
@@ -116,5 +117,11 @@ def known_products(facts: DataFrame) -> DataFrame:
         .drop("thumb_picture")
         .join(clicks, "url", "left")
         .withColumn("back_picture", fit_to_column("back_picture", back_picture))
-        .selectExpr("url", *CONTENT, "first_at", "fetched_at AS last_at")
+        .selectExpr(
+            "url",
+            *CONTENT,
+            "first_at",
+            "fetched_at AS last_at",
+            "first_at < fetched_at AS is_repeat",
+        )
     )

@@ -143,10 +143,8 @@ def stream_price_changes(
     stream = Stream(store, "price_changes", pace, SIGHTING, PRICE_CHANGE)
 
     def revise(batch: DataFrame) -> None:
-        history = store.read(SIGHTING)
-        new = store.merge(
-            SIGHTING, store.absent(SIGHTING, materialize(batch.distinct()), ["scrape_id"])
-        )
+        history = store.read_near(SIGHTING, batch, "url")
+        new = store.merge(SIGHTING, batch.distinct().join(history, "scrape_id", "left_anti"))
         rows = materialize(_with_context(new, history))
         affected = (
             OrderedGroups(rows, ["url"], SCRAPE_ORDER)
@@ -200,7 +198,7 @@ def stream_fetch_health(
 
     def count(batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        seen = among(store.read(SEEN_RESPONSE), arrived, visit)
+        seen = among(store.read_near(SEEN_RESPONSE, arrived, "url"), arrived, visit)
         new = arrived.join(seen, SEEN_RESPONSE.columns, "left_anti")
         increments = (
             new.groupBy(*visit)

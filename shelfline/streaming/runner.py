@@ -60,8 +60,6 @@ class Stream:
                 # Stateful operators save their state only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            # Spark turns this off for a stateful stream, but these are ordinary batch queries.
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
             with scratch_scope(self.store.spark):
                 change_tables(batch)
             self._commit(batch_id)

@@ -256,6 +256,14 @@ def stale_product_fields(t):
                 )
 
 
+@job
+def reopen_changed_pages(t):
+    stale = set(column(stale_product_fields(t), "product_id"))
+    for page in t["product_page"]:
+        if (product_id := done_keys(t).get((page["id"], page["url"]))) in stale:
+            yield dict(page_id=page["id"], product_id=product_id, url=page["url"])
+
+
 # The crawl
 
 
@@ -654,7 +662,8 @@ def feed(t, category_id, terms, order_by="id"):
     sizes = grouped(t["product_size"], "product_id")
     records = [[frame.get(cell, "") for cell in CELLS] for frame in FRAME]
     for product in sorted(
-        (p for p in t["product"] if p["page_id"] in pages), key=lambda p: p[order_by]
+        (p for p in t["product"] if p["page_id"] in pages),
+        key=lambda p: (p[order_by], p["page_id"]),
     ):
         records += block(product, sizes[product["id"]], *terms)
     return records
@@ -727,6 +736,15 @@ def feed_delta(t):
             )
 
 
+@job
+def export_feed_delta(t):
+    changed, t = {(row["page_id"], row["url"]) for row in feed_delta(t)}, browse(t)
+    t = t | {"product": [p for p in t["product"] if (p["page_id"], p["url"]) in changed]}
+    pages = set(column(t["product"], "page_id"))
+    for id in {page["category_id"] for page in t["product_page"] if page["id"] in pages}:
+        yield from numbered_texts(feed(t, id, ("Мужской", 70, 500), "url"), category_id=id)
+
+
 # Groups
 
 

@@ -1,7 +1,7 @@
 """A small shop in which everything that may go wrong does.
 
 All of it is made up for the tests, including the deliberately broken documents, bytes and backup
-lines. Values come from small pools, so keys collide, times tie and one key holds a third of the rows.
+lines. Values come from small pools, so keys collide, times tie and one key is always hot.
 """
 
 import random
@@ -77,7 +77,8 @@ class _Maker(random.Random):
         links = self.often(["2", last, "&raquo;"], [], [], ["2"])
         pager = "".join(f'<LI><a rel=next HREF="{href}">{text}</a>' for text in links)
         tiles = "".join(
-            f'<div class="InfoArea"><div class="Zoom ImageArea"><a title="a > b" href="{escape(href)}"></a>'
+            '<div class="InfoArea"><div class="Zoom ImageArea">'
+            f'<a title="a > b" href="{escape(href)}"></a>'
             '<b><a href="/deep"></a></b><!-- <a href="/old"> --></div></div>'
             for href in self.some([*HREFS, f"/{LONG}"], 7)
         )
@@ -85,7 +86,8 @@ class _Maker(random.Random):
 
     def product_page(self):
         buttons = "".join(
-            f"<li class='{self.choice(['x disabled', 'not-disabled'])}'><button> {escape(label)}</button>"
+            f"<li class='{self.choice(['x disabled', 'not-disabled'])}'>"
+            f"<button> {escape(label)}</button>"
             for label in self.some(LABELS[:7], 4)
         )
         description = self.some(
@@ -104,11 +106,13 @@ class _Maker(random.Random):
             ["/m/1.jpg", " ../m/2.jpg ", "//img.example/3.jpg?a&amp;b", "я.jpg", ""]
         )
         parts = [
-            f"<div class=ICProductVariationArea><H1 ITEMPROP=name>{escape(self.choice([*TEXTS, LONG]))}</h1>"
+            "<div class=ICProductVariationArea>"
+            f"<H1 ITEMPROP=name>{escape(self.choice([*TEXTS, LONG]))}</h1>"
             f"<i itemprop=manufacturer>{escape(self.choice(TEXTS))}</i></div>",
             '<div class="ICVariationSelect"><p class="image Headline"><b class="Bold Value">'
             f"{escape(self.choice(TEXTS))}</b><ul>{buttons}</ul></div>",
-            f'<div class="PriceArea"><s class="price">1</s><b class="Price">{self.choice(PRICES)}</b></div>',
+            '<div class="PriceArea"><s class="price">1</s>'
+            f'<b class="Price">{self.choice(PRICES)}</b></div>',
             f'<img data-src="/wait.gif" src="{source}" id=ICImageMediumLarge />',
             "<ul id=ProductThumbBar><li><img>"
             + self.often("<li><img>", "<li><a><img></a>")
@@ -321,7 +325,8 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
     articles = [
         None,
         "",
-        "<nav><li><a>x</a><li><a href='?a&amp;b'></nav><article><h1>A</h1><h1>B</h1><p><b>c<p></article>",
+        "<nav><li><a>x</a><li><a href='?a&amp;b'></nav>"
+        "<article><h1>A</h1><h1>B</h1><p><b>c<p></article>",
     ]
     return (
         catalog

@@ -115,6 +115,15 @@ def test_scraping_writes_sizes_and_flags_too(spark, odd, tmp_path):
     )
 
 
+def test_reopened_pages_get_their_current_content(spark, odd, tmp_path):
+    assert maintenance.reopen_changed_pages(spark, odd, tmp_path).count() > 0
+    crawl.scrape_products(spark, tmp_path, tmp_path)
+    assert maintenance.reopen_changed_pages(spark, tmp_path).count() == 0
+    assert model.done_keys(read_tables(odd)).items() <= model.done_keys(
+        written(spark, tmp_path)
+    ).items()
+
+
 def test_both_upserts_give_the_same_product_ids_and_quarantine(spark, odd, tmp_path):
     tables = read_tables(odd)
     maintenance.upsert_sizes(spark, odd, tmp_path)

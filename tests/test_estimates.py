@@ -2,7 +2,6 @@
 
 import json
 import math
-import random
 import statistics
 from collections import Counter
 from datetime import timedelta
@@ -163,7 +162,8 @@ def test_rules_are_relearned_after_a_redesign(spark, tmp_path):
         )
         for n in range(30)
     ]
-    redesigned = """<div class=ContentAreaWrapper><header class=Top><h2 class="Big Title">Bag {n}</h2></header>
+    redesigned = """<div class=ContentAreaWrapper>
+        <header class=Top><h2 class="Big Title">Bag {n}</h2></header>
         <p class=Shipping><b class=Amount>4,50 €</b><p class=Offer><b class=Amount>{n},50 €</b></p>
         <img id=Hero src={n}.jpg>"""
     snapshots = [

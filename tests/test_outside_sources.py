@@ -2,12 +2,12 @@
 
 import io
 import json
+import os
 from urllib.error import HTTPError
-
-import pytest
+from urllib.parse import quote
 
 from shelfline.__main__ import main
-from shelfline.plans import backups, queues
+from shelfline.plans import backups, documents, queues
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT
 from shelfline.site import SHOP
 from shelfline.sources import web
@@ -19,11 +19,23 @@ from tests.support.tables import (
     catalog_row,
     hour,
     read_tables,
+    rows_of,
     write_tables,
     written,
 )
 
 
+def test_saved_pages_become_snapshots(spark, tmp_path):
+    url = f"{BASE}/я?q=a+b c&x=%41"
+    file = tmp_path / quote(url, safe="+")
+    file.write_bytes("<p>да".encode()[:-1])
+    os.utime(file, (hour(0).timestamp(),) * 2)
+    expected = dict(
+        url=url, html="<p>д\N{REPLACEMENT CHARACTER}", fetched_at=hour(0), state="initial"
+    )
+    assert_same_rows(rows_of(documents.load_html_files(spark, tmp_path)), [expected])
+
+
 def test_fetching_empties_the_frontier_except_for_failures(spark, tmp_path):
     urls = [
         f"{BASE}/up",
@@ -42,7 +54,8 @@ def test_fetching_empties_the_frontier_except_for_failures(spark, tmp_path):
             raise TimeoutError
         return {"initial": "<p>up"}
 
-    assert sorted(queues.fetch_pending_urls(spark, folder, folder, visit=visit).collect()) == sorted(
+    outcomes = queues.fetch_pending_urls(spark, folder, folder, visit=visit).collect()
+    assert sorted(outcomes) == sorted(
         [
             (urls[0], "initial", 5, None),
             (urls[1], "initial", None, "TimeoutError()"),

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shelfline.plans.backups import consolidate_catalog
 from shelfline.schemas import CATEGORY, PAGE, SIZE, Table
 from shelfline.session import materialize, scratch_scope
 from shelfline.sources.store import FOLDERS_PER_FOLD, TableStore
@@ -68,6 +69,10 @@ def test_merges_and_deletes_behave_like_a_dict(spark, source):
     assert rows.columns == SIZE.columns
     assert sorted(rows.select("id", "value").collect()) == sorted(expected.items())
     assert len(store.tables[SIZE.name]["changes"]) == 4
+    near = store.read_near(SIZE, spark.range(10), "id").select("id", "value").collect()
+    assert sorted(near) == sorted(item for item in expected.items() if item[0] < 10)
+    plain = spark.read.parquet(dict(consolidate_catalog(spark, source).collect())[SIZE.name])
+    assert sorted(plain.collect()) == sorted(rows.collect())
 
 
 def test_a_table_without_a_key_is_appended_to(spark, source):
