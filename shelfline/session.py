@@ -32,6 +32,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.sql.session.timeZone": "UTC",
             # Recording each column's Python call site triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A micro-batch runs more stages than the default cache of generated code holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

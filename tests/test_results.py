@@ -1,5 +1,7 @@
 """Each job's result against a second, independent statement of it, on usual, odd and no data."""
 
+import re
+
 import pytest
 
 from shelfline.jobs import all_jobs
@@ -18,9 +20,17 @@ GIVES_IDS = {
 }
 
 
+def run(spark, name, folder):
+    """The job's result, whose plan must have no step that ignores how large the data is."""
+    result = all_jobs()[name](spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
+    return result
+
+
 @pytest.mark.parametrize("name", statements())
 def test_job_agrees_with_its_sql(spark, folder, name):
-    result, expected = all_jobs()[name](spark, folder), run_sql(statements()[name], folder)
+    result, expected = run(spark, name, folder), run_sql(statements()[name], folder)
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), expected.to_pylist())
 
@@ -28,7 +38,7 @@ def test_job_agrees_with_its_sql(spark, folder, name):
 @pytest.mark.parametrize("name", model.JOBS)
 def test_job_agrees_with_the_row_by_row_model(spark, folder, name):
     tables = read_tables(folder)
-    rows = rows_of(all_jobs()[name](spark, folder))
+    rows = rows_of(run(spark, name, folder))
     assert_same_rows(rows, model.JOBS[name](tables), ignore=["id"] if name in GIVES_IDS else [])
     if name in GIVES_IDS:
         by_id = {row["id"]: row for row in rows}
