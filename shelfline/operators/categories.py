@@ -58,17 +58,6 @@ def profiled_categories(category: DataFrame, profiles: DataFrame, updated_at: Co
     return applied.selectExpr(*CATEGORY.columns)
 
 
-def failed_profiles(category: DataFrame, documents: DataFrame) -> DataFrame:
-    """(id, url, error) of the pending categories whose document is missing or unusable."""
-    errors = documents.selectExpr("url", "profile_error", "true AS is_fetched")
-    return (
-        pending_categories(category)
-        .join(errors, "url", "left")
-        .selectExpr("id", "url", "if(is_fetched, profile_error, 'never_fetched') AS error")
-        .where("error IS NOT NULL")
-    )
-
-
 def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) -> DataFrame:
     """The pending categories after profiling until their url stops moving.
 

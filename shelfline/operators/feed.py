@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import cells
 from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
-from shelfline.operators.joins import among
+from shelfline.operators.joins import among, join_summary
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize, parallelism
 
@@ -217,8 +217,8 @@ def feed_blocks(
     """The blocks of each of the ``feeds``, which have a category_id, gender, course and margin.
 
     ``first_record`` places a block in its feed, where products ascend by their column
-    ``order_by``. It is summed once per category, on rows without the product texts, however many
-    feeds that category has.
+    ``order_by``. It is summed once per category, however many feeds that has. The long texts are
+    joined last, by product id, so they never gather by category.
     """
     pages = among(page, feeds, ["category_id"])
     exported = products_with_category(pages, product).selectExpr(
@@ -229,10 +229,13 @@ def feed_blocks(
     order = OrderedGroups(sized, ["category_id"], ["rank", "page_id", "product_id"])
     first_record = F.col("through") - length + len(FRAME) + 1
     placed = order.running_totals(sized, through=length).select(
-        "product_id", "category_id", "sizes", first_record.alias("first_record")
+        "product_id",
+        "category_id",
+        block_lines().alias("lines"),
+        first_record.alias("first_record"),
     )
-    products = product.selectExpr("id AS product_id", *PRODUCT_VALUES).join(placed, "product_id")
-    blocks = products.withColumn("lines", block_lines()).drop("sizes").join(feeds, "category_id")
+    texts = product.selectExpr("id AS product_id", *PRODUCT_VALUES)
+    blocks = texts.join(join_summary(placed, feeds, ["category_id"]), "product_id")
     frames = feeds.withColumns(
         {"first_record": F.lit(1), "lines": F.array_repeat(_bare_line("frame"), len(FRAME))}
     )

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from shelfline.functions.cells import swap_quotes
 from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
+from shelfline.functions.text import set_fingerprint
 from shelfline.operators import feed
 
 
 def with_stock(product: DataFrame, size: DataFrame) -> DataFrame:
-    """Add each product's number of ``variants`` and its parent record's ``stock``."""
+    """Add each product's number of ``variants``, its parent's ``stock`` and its ``size_set``.
+
+    ``size_set`` is a fingerprint of the variants. It is null for a product without sizes, and for
+    one whose only size is unlabelled and sold out, which the feed shows alike.
+    """
+    is_blank = (F.col("value") == "") & ~F.col("available")
     counts = size.groupBy(F.col("product_id").alias("id")).agg(
         F.count("*").alias("variants"),
         F.count_if(counts_as_stock(F.col("value"), F.col("available"))).alias("stock"),
+        F.when(~F.bool_and(is_blank), set_fingerprint("value", "available")).alias("size_set"),
     )
     return product.join(counts, "id", "left").fillna({"variants": 1, "stock": 1})
 
@@ -69,22 +76,13 @@ def comparable_blocks(
     product: DataFrame, size: DataFrame, course: float, margin: float
 ) -> DataFrame:
     """Each product's price and stock cells, and a ``digest`` of all that its records show."""
-    products = feed.with_terms(product.withColumnRenamed("id", "product_id"), "", course, margin)
     values = F.struct(*feed.QUOTES_SWAPPED, *feed.VERBATIM, "price")
     # The long texts are digested before the join, so they cross no shuffle.
-    digested = feed.feed_values(products).select(
-        "product_id", "page_id", "url", "price", F.sha2(F.to_json(values), 256).alias("digest")
+    digested = feed.feed_values(feed.with_terms(product, "", course, margin)).select(
+        "id", "page_id", "url", "price", F.sha2(F.to_json(values), 256).alias("texts")
     )
-    return (
-        feed.with_sizes(digested, size)
-        .withColumn("lines", feed.block_lines())
-        .selectExpr(
-            "page_id",
-            "url",
-            "price",
-            "lines[0].stock AS stock",
-            "sha2(to_json(struct(digest, lines)), 256) AS digest",
-        )
+    return with_stock(digested, size).selectExpr(
+        "page_id", "url", "price", "string(stock) AS stock", "struct(texts, size_set) AS digest"
     )
 
 

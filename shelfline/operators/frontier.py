@@ -41,6 +41,15 @@ def interrupted_pages(page: DataFrame, product: DataFrame) -> DataFrame:
     return pending_pages(page).join(done_products(product), ["page_id", "url"])
 
 
+def failures(tasks: DataFrame, documents: DataFrame, error: str) -> DataFrame:
+    """(id, url, error) of the ``tasks`` whose document is missing or has an ``error`` value."""
+    return (
+        tasks.join(documents.selectExpr("url", error, "true AS is_fetched"), "url", "left")
+        .selectExpr("id", "url", f"if(is_fetched, {error}, 'never_fetched') AS error")
+        .where("error IS NOT NULL")
+    )
+
+
 def sample_pending_pages(page: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample without replacement that depends only on the seed and the page ids."""
     draw = F.md5(F.concat_ws(":", F.lit(seed), "page_id"))

@@ -4,11 +4,14 @@ These operators return just the rows that change. A batch job folds them into th
 ``apply_changes``; a stream writes them as they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.sizes import size_reports
 from shelfline.functions.text import fit_to_column
+from shelfline.functions.times import instant
 from shelfline.operators.extract import content_columns
 from shelfline.operators.ids import assign_ids, ids_in_use
 from shelfline.schemas import CONTENT, SIZE
@@ -21,9 +24,9 @@ SCRAPE_ORDER = ["scraped_at", "scrape_id"]
 def merged_products(product: DataFrame, scraped: DataFrame) -> DataFrame:
     """The product rows after applying ``scraped``, which has one row for each (page_id, url).
 
-    Besides the content, ``scraped`` has the times ``first_at`` and ``last_at`` of its scrapes and
-    ``is_repeat``, whether there were several: a new product is created by the first and updated
-    by the last. New products have no id yet. Any further columns pass through.
+    ``scraped`` has the times ``first_at`` and ``last_at`` of its scrapes and ``is_repeat``, whether
+    there were several: a new product is created by the first and updated by the last. New products
+    have no id yet. The content columns pass through.
     """
     stored = product.select(*PRODUCT_KEY, "id", "created_at", "retry")
     merged = scraped.join(stored, PRODUCT_KEY, "left").withColumns(
@@ -61,28 +64,18 @@ def size_rows(products: DataFrame) -> DataFrame:
     return products.selectExpr("id AS product_id", "inline(sizes)")
 
 
-def scrape_tasks(tasks: DataFrame, documents: DataFrame, now: Column) -> DataFrame:
-    """The (page_id, url) ``tasks`` that have a usable document, as scrapes made ``now``."""
-    return tasks.join(documents.where("product_error IS NULL"), "url").select(
-        *PRODUCT_KEY,
-        *CONTENT,
-        "sizes",
-        now.alias("first_at"),
-        now.alias("last_at"),
-        F.lit(False).alias("is_repeat"),
-    )
-
+def products_from_documents(
+    tasks: DataFrame, documents: DataFrame, product: DataFrame, size: DataFrame, now: datetime
+) -> DataFrame:
+    """The product rows, with ``sizes``, of the (page_id, url) ``tasks`` with a usable document.
 
-def failed_tasks(tasks: DataFrame, documents: DataFrame) -> DataFrame:
-    """(id, url, error) of the pages among ``tasks`` whose document is missing or unusable."""
-    errors = documents.selectExpr("url", "product_error", "true AS is_fetched")
-    return (
-        tasks.join(errors, "url", "left")
-        .selectExpr(
-            "page_id AS id", "url", "if(is_fetched, product_error, 'never_fetched') AS error"
-        )
-        .where("error IS NOT NULL")
-    )
+    Ids and times are settled on the keys alone, so the long texts cross just one shuffle.
+    """
+    usable = documents.where("product_error IS NULL").select("url", *CONTENT, "sizes")
+    scrapes = tasks.select(*PRODUCT_KEY).join(usable, "url", "left_semi")
+    times = {"first_at": instant(now), "last_at": instant(now), "is_repeat": F.lit(False)}
+    merged = merged_products(product, scrapes.withColumns(times))
+    return with_new_ids(merged, product, size).join(usable, "url")
 
 
 def scrapes_of_unknown_pages(scrapes: DataFrame, page: DataFrame) -> DataFrame:
@@ -114,9 +107,11 @@ def products_from_browser(
         .select(*PRODUCT_KEY, "latest.*", "first_at", "is_repeat")
         .withColumnRenamed("scraped_at", "last_at")
         .drop("scrape_id")
-        .join(page.selectExpr("id AS page_id"), "page_id", "left_semi")
     )
-    return with_new_ids(merged_products(product, latest), product, size)
+    known = merged_products(product, latest).join(
+        page.selectExpr("id AS page_id"), "page_id", "left_semi"
+    )
+    return with_new_ids(known, product, size)
 
 
 def latest_browser_sizes(scrapes: DataFrame) -> DataFrame:

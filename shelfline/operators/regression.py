@@ -1,40 +1,48 @@
 """Ridge regression on product texts, cross-fitted by url.
 
 Products are split into folds by url, and each is scored by a model trained on the other folds,
-so a score is always a held-out one. A single pass sums every fold's normal equations; the
-equations without a fold are then a subtraction away. The vocabulary has a fixed size, so the
-models stay a few megabytes at most and scoring needs no shuffle.
+so a score is always a held-out one. A single pass sums the normal equations of all the models.
+The vocabulary has a fixed size, so the models stay small and scoring needs no shuffle.
 """
 
+import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.session import parallelism, together
 
-FOLDS = 5
+# The functions that tasks run travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FOLDS = 6
 VOCABULARY = 1024
-# Descriptions have many words that say little: theirs are held nearer to zero, and need to be
-# that much more frequent to enter the vocabulary.
 PENALTY = 3
+# Descriptions have many words that say little. Theirs are held this much nearer to zero, and need
+# to be this much more frequent to enter the vocabulary.
 DESCRIPTION_DISCOUNT = 10
+DESCRIPTION_MARK = "d:"
 # Targets are summed as multiples of this fraction, which is exact in any order.
 TARGET_STEP = 2.0**-12
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def product_words() -> Column:
     """The distinct words of a product's texts, each marked with where it came from."""
 
-    def words(column: str) -> str:
+    def words(column: str, mark: str) -> str:
         found = rf"array_distinct(regexp_extract_all(lower({column}), r'[\p{{L}}\p{{N}}]+', 0))"
-        return f"transform({found}, word -> '{column[0]}:' || word)"
+        return f"transform({found}, word -> '{mark}' || word)"
 
-    maker = "array('m:' || lower(trim(manufacturer)))"
-    return F.expr(f"concat({maker}, {words('name')}, {words('description_text')})")
+    name, description = words("name", "n:"), words("description_text", DESCRIPTION_MARK)
+    return F.expr(f"concat(array('m:' || lower(trim(manufacturer))), {name}, {description})")
 
 
 def cross_fit(examples: DataFrame, width: int) -> DataFrame:
@@ -43,76 +51,85 @@ def cross_fit(examples: DataFrame, width: int) -> DataFrame:
     ``target`` is an array of ``width`` numbers, null where unknown. ``scores`` is null only if no
     other ``url`` has a target. ``examples`` is read several times.
     """
-    spark = examples.sparkSession
-    known = examples.where("target IS NOT NULL")
     vocabulary, (first_url,) = together(
-        spark, lambda: _vocabulary(examples), lambda: known.agg(F.min("url")).first()
+        examples.sparkSession,
+        lambda: _vocabulary(examples),
+        lambda: examples.where("target IS NOT NULL").agg(F.min("url")).first(),
     )
     # One known url is a fold by itself, so that the few urls of a tiny catalog cannot share one.
-    fold = F.when(F.col("url") == first_url, FOLDS).otherwise(
-        F.pmod(F.xxhash64("url"), F.lit(FOLDS))
+    by_hash = F.pmod(F.xxhash64("url"), F.lit(FOLDS - 1)) + 1
+    folded = examples.withColumn("fold", F.when(F.col("url") == first_url, 0).otherwise(by_hash))
+    models = _fit(folded.where("target IS NOT NULL"), vocabulary, width)
+    scored = examples.drop("words", "target").withColumn(
+        "scores", F.lit(None).cast("array<double>")
     )
-    penalties = [PENALTY * (DESCRIPTION_DISCOUNT if w[0] == "d" else 1) for w in vocabulary]
-    size = len(vocabulary) + 1
+    return folded.drop("target").mapInArrow(partial(_score, models, vocabulary), scored.schema)
 
-    def design(batch: pa.RecordBatch) -> np.ndarray:
-        """One row per example: a 1 for each of its words, and a last 1 for the intercept."""
-        places = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
-        matrix = np.zeros((len(batch), size), np.float32)
-        owners = pc.list_parent_indices(batch["words"])
-        matrix[owners.to_numpy(), places.fill_null(-1).to_numpy()] = 1
-        matrix[:, -1] = 1
-        return matrix
-
-    def by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            for number in batch["fold"].unique().to_pylist():
-                yield number, batch.filter(pc.equal(batch["fold"], number))
-
-    def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((FOLDS + 1, size, size + width))
-        for number, batch in by_fold(batches):
-            x, y = design(batch), batch["target"].flatten().to_numpy().reshape(-1, width)
-            sums[number, :, :size] += np.triu(x.T @ x)
-            sums[number, :, size:] += x.T @ (np.rint(y / TARGET_STEP) * TARGET_STEP)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
-
-    cells = (
-        known.select("words", "target", fold.alias("fold"))
-        .coalesce(parallelism(spark))
-        .mapInArrow(sum_equations, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    sums = np.zeros((FOLDS + 1, size, size + width))
-    np.put(sums, cells["cell"].to_numpy(), cells["value"].to_numpy())
-    models = [_solve(equations, penalties) for equations in sums.sum(axis=0) - sums]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in by_fold(batches):
-            model = models[number]
-            scores = (
-                [None] * len(batch) if model is None else list(np.around(design(batch) @ model, 6))
-            )
-            scored = batch.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
-            yield scored.drop_columns(["words", "fold"])
+def _vocabulary(examples: DataFrame) -> list[str]:
+    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+    discount = F.when(F.col("word").startswith(DESCRIPTION_MARK), DESCRIPTION_DISCOUNT).otherwise(1)
+    ranked = counts.orderBy((F.col("count") / discount).desc(), "word")
+    return [row.word for row in ranked.take(VOCABULARY)]
+
 
-    kept = examples.drop("words", "target")
-    schema = kept.withColumn("scores", F.lit(None).cast("array<double>")).schema
-    return examples.drop("target").withColumn("fold", fold).mapInArrow(score, schema)
+def _fit(known: DataFrame, vocabulary: list[str], width: int) -> dict[int, np.ndarray]:
+    """For each fold, the weights learned from the other folds, if those have any example."""
+    size = len(vocabulary) + 1
+    discounts = [DESCRIPTION_DISCOUNT if w.startswith(DESCRIPTION_MARK) else 1 for w in vocabulary]
+
+    def solve(cells: pa.Table) -> pa.Table:
+        equations = np.zeros((size, size + width))
+        np.put(equations, cells["cell"].to_numpy(), cells["value"].to_numpy())
+        upper, targets = np.hsplit(equations, [size])
+        weights = np.linalg.solve(
+            upper + np.triu(upper, 1).T + PENALTY * np.diag([*discounts, 0]), targets
+        )
+        return pa.table({"fold": cells["fold"][:1], "weights": [weights.tobytes()]})
+
+    models = (
+        known.select("words", "target", "fold")
+        .coalesce(parallelism(known.sparkSession))
+        .mapInArrow(partial(_sum_equations, vocabulary, width), "cell bigint, sums array<double>")
+        .groupBy("cell")
+        .agg(F.array(*(F.sum(F.col("sums")[fold]) for fold in range(FOLDS))).alias("sums"))
+        .select("cell", F.posexplode("sums").alias("fold", "value"))
+        .where("value <> 0")
+        .groupBy("fold")
+        .applyInArrow(solve, "fold int, weights binary")
+    )
+    return {fold: np.frombuffer(weights).reshape(size, width) for fold, weights in models.collect()}
 
 
-def _vocabulary(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    worth = F.expr(f"count / if(startswith(word, 'd'), {DESCRIPTION_DISCOUNT}, 1)")
-    return [row.word for row in counts.orderBy(worth.desc(), "word").take(VOCABULARY)]
+def _designs(vocabulary: list[str], batches: Batches) -> Iterator[tuple]:
+    """The rows of each fold, with a matrix that has a 1 for each word and one for the intercept."""
+    for batch in batches:
+        for fold in batch["fold"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["fold"], fold))
+            places = pc.index_in(rows["words"].flatten(), pa.array(vocabulary, pa.string()))
+            owners = pc.list_parent_indices(rows["words"])
+            design = np.zeros((len(rows), len(vocabulary) + 1), np.float32)
+            design[owners.to_numpy(), places.fill_null(-1).to_numpy()] = 1
+            design[:, -1] = 1
+            yield fold, rows, design
 
 
-def _solve(equations: np.ndarray, penalties: list[int]) -> np.ndarray | None:
-    """The weights for summed normal equations, or None if they hold no example."""
-    upper, targets = np.hsplit(equations, [len(equations)])
-    if not upper[-1, -1]:
-        return None
-    return np.linalg.solve(upper + np.triu(upper, 1).T + np.diag([*penalties, 0]), targets)
+def _sum_equations(vocabulary: list[str], width: int, batches: Batches) -> Batches:
+    """A task's share of each cell of the normal equations, with each fold left out in turn."""
+    size = len(vocabulary) + 1
+    sums = np.zeros((FOLDS, size, size + width))
+    for fold, rows, design in _designs(vocabulary, batches):
+        targets = rows["target"].flatten().to_numpy().reshape(-1, width)
+        sums[fold, :, :size] += np.triu(design.T @ design)
+        sums[fold, :, size:] += design.T @ (np.rint(targets / TARGET_STEP) * TARGET_STEP)
+    cells = np.flatnonzero(sums.any(axis=0))
+    own = sums.reshape(FOLDS, -1)[:, cells]
+    others = pa.FixedSizeListArray.from_arrays((own.sum(axis=0) - own).T.ravel(), FOLDS)
+    yield pa.record_batch({"cell": cells, "sums": others.cast(pa.list_(pa.float64()))})
+
+
+def _score(models: dict[int, np.ndarray], vocabulary: list[str], batches: Batches) -> Batches:
+    for fold, rows, design in _designs(vocabulary, batches):
+        scores = list(np.around(design @ models[fold], 6)) if fold in models else [None] * len(rows)
+        scored = rows.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+        yield scored.drop_columns(["words", "fold"])

@@ -4,7 +4,6 @@ Each stage is a job of its own, and ``crawl_cycle`` runs them all. Whatever a st
 stays pending and is listed in the table ``crawl_error``.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,32 +11,25 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.navigation import may_be_template
 from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
-from shelfline.functions.times import DEFAULT_RUN_TIME, instant
-from shelfline.operators import categories, extract, feed, frontier, pages, products
-from shelfline.operators.constraints import check_constraints
+from shelfline.functions.times import DEFAULT_RUN_TIME
+from shelfline.operators import categories, extract, feed, products
 from shelfline.operators.export_requests import MALE
-from shelfline.operators.ids import ids_in_use
 from shelfline.operators.joins import apply_changes
 from shelfline.operators.snapshots import current_documents
 from shelfline.plans.feeds import export_categories
-from shelfline.schemas import CATALOG, CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION, Table
-from shelfline.session import materialize, together
+from shelfline.plans.stages import Crawl
+from shelfline.schemas import CATALOG, CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT
+from shelfline.session import materialize
 from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
 
-# ``id`` is that of the submission, category or page concerned.
-CRAWL_ERROR = Table("crawl_error", "stage string, id bigint, url string, error string")
-
-log = logging.getLogger(__name__)
-
 
 def register_categories(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the submitted urls as new categories; returns the category table."""
-    store = _open(spark, input_dir, output_dir)
-    _register(store)
-    store.commit()
+    store = TableStore(spark, input_dir, output_dir)
+    Crawl(store).run("register")
     return store.read(CATEGORY)
 
 
@@ -49,11 +41,8 @@ def profile_categories(
     site: Site = SHOP,
 ) -> DataFrame:
     """Update each pending category's title, page count and url template from its document."""
-    store = _open(spark, input_dir, output_dir)
-    pending = frontier.pending_categories(store.read(CATEGORY))
-    documents = current_documents(store.read(SNAPSHOT), pending)
-    _profile(store, materialize(extract.read_documents(documents, site, profile=True)), run_time)
-    store.commit()
+    store = TableStore(spark, input_dir, output_dir)
+    Crawl(store, run_time, site).run("profile")
     return store.read(CATEGORY)
 
 
@@ -70,9 +59,8 @@ def settle_category_profiles(
     """
     store = TableStore(spark, input_dir, output_dir)
     category, snapshots = store.read(CATEGORY), store.read(SNAPSHOT)
-    reachable = category.select("url").union(
-        snapshots.select("url").where(may_be_template(F.col("url")))
-    )
+    templates = snapshots.select("url").where(may_be_template(F.col("url")))
+    reachable = category.select("url").union(templates)
     documents = extract.read_documents(current_documents(snapshots, reachable), site, profile=True)
     profiles = materialize(categories.valid_profiles(documents))
     settled = materialize(categories.settle_profiles(category, profiles, run_time))
@@ -88,9 +76,8 @@ def discover_product_pages(
     site: Site = SHOP,
 ) -> DataFrame:
     """Add the product links of the pending categories' listings; returns the page table."""
-    store = _open(spark, input_dir, output_dir)
-    _discover(store, extract.listings(current_documents(store.read(SNAPSHOT)), site), run_time)
-    store.commit()
+    store = TableStore(spark, input_dir, output_dir)
+    Crawl(store, run_time, site).run("discover")
     return store.read(PAGE)
 
 
@@ -102,12 +89,8 @@ def scrape_products(
     site: Site = SHOP,
 ) -> DataFrame:
     """Scrape the pending pages into products and sizes and mark them done; returns the products."""
-    store = _open(spark, input_dir, output_dir)
-    tasks = frontier.product_tasks(store.read(PAGE), store.read(PRODUCT))
-    documents = current_documents(store.read(SNAPSHOT), tasks, with_thumbnail=True)
-    _scrape(store, materialize(extract.read_documents(documents, site, product=True)), run_time)
-    _finish_scrape(store)
-    store.commit()
+    store = TableStore(spark, input_dir, output_dir)
+    Crawl(store, run_time, site).run("scrape", "finish_scrape")
     return store.read(PRODUCT)
 
 
@@ -123,7 +106,7 @@ def crawl_cycle(
     Started again with the same output folder and run time, it does only what is left to do.
     """
     store = TableStore(spark, input_dir, output_dir)
-    run_cycle(store, run_time, site)
+    Crawl(store, run_time, site).run_cycle()
     category, page, product, size = store.catalog().values()
     titles = category.selectExpr("id AS category_id", "title AS category_title")
     summary = products.page_summary(page, product, size, "name", "price_cleaned")
@@ -138,17 +121,18 @@ def resume_crawl_cycle(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     site: Site = SHOP,
-    stop_after: str = "products",
+    stop_after: str = "scrape",
 ) -> DataFrame:
     """Rehearse a crash: stop a cycle after a stage and restart it from storage alone.
 
-    Returns every size with its product's and page's keys, as an uninterrupted cycle leaves them.
+    By default the stop falls between the write of the products and that of their sizes. Returns
+    every size with its product's and page's keys, as an uninterrupted cycle leaves them.
     """
     stopped = TableStore(spark, input_dir, output_dir)
-    run_cycle(stopped, run_time, site, stop_after)
+    Crawl(stopped, run_time, site).run_cycle(stop_after)
     for _ in ("restart", "restart after completion"):
         store = TableStore(spark, input_dir, stopped.output_dir)
-        run_cycle(store, run_time, site)
+        Crawl(store, run_time, site).run_cycle()
     page = store.read(PAGE).selectExpr("id AS page_id", "category_id", "url AS page_url", "is_done")
     return (
         products.with_product_key(store.read(SIZE), store.read(PRODUCT))
@@ -179,116 +163,6 @@ def crawl_to_feed(
     if not store.version:
         for table in CATALOG:
             store.declare(table)
-    run_cycle(store, run_time, site)
+    Crawl(store, run_time, site).run_cycle()
     blocks = export_categories(store, store.read(CATEGORY), gender, course, margin, order_by="url")
     return feed.feed_texts(blocks, "category_id")
-
-
-def run_cycle(
-    store: TableStore, run_time: datetime, site: Site, stop_after: str | None = None
-) -> None:
-    """Run the stages that the cycle of ``run_time`` has not finished, up to ``stop_after``.
-
-    A stage's tables and the note that it is finished are one commit, so it takes effect exactly
-    once. A cycle that an earlier run left unfinished is completed first.
-    """
-    stages = {
-        "documents": lambda: _read_documents(store, site),
-        "register": lambda: _register(store),
-        "profile": lambda: _profile(store, store.read("document"), run_time),
-        "discover": lambda: _discover(store, store.read("document"), run_time),
-        "products": lambda: _scrape(store, store.read("document"), run_time),
-        "sizes": lambda: _finish_scrape(store),
-        "audit": lambda: _audit(store),
-    }
-    if stop_after not in (None, *stages):
-        raise ValueError(f"stop_after must be one of {list(stages)}")
-    cycle = store.notes.get("crawl_cycle")
-    if cycle and datetime.fromisoformat(cycle["run_time"]) != run_time:
-        run_cycle(store, datetime.fromisoformat(cycle["run_time"]), site)
-        cycle = None
-    finished = cycle["finished"] if cycle else []
-    for name, stage in stages.items():
-        if name not in finished:
-            stage()
-            finished = [*finished, name]
-            store.commit(crawl_cycle={"run_time": run_time.isoformat(), "finished": finished})
-        if name == stop_after:
-            return
-
-
-def _open(spark: SparkSession, input_dir: str, output_dir: str | None) -> TableStore:
-    store = TableStore(spark, input_dir, output_dir)
-    store.declare(CRAWL_ERROR)
-    return store
-
-
-def _write(store: TableStore, table: Table, rows: DataFrame, stage: str, errors: DataFrame) -> None:
-    together(
-        store.spark,
-        lambda: store.replace(table.name, rows),
-        lambda: store.merge(CRAWL_ERROR, errors.withColumn("stage", F.lit(stage))),
-    )
-
-
-def _read_documents(store: TableStore, site: Site) -> None:
-    """Read every current document for all stages at once: the log is by far the largest input."""
-    store.declare(CRAWL_ERROR)
-    documents = current_documents(store.read(SNAPSHOT), with_thumbnail=True)
-    store.replace(
-        "document", extract.read_documents(documents, site, profile=True, links=True, product=True)
-    )
-
-
-def _register(store: TableStore) -> None:
-    category, submissions = store.read(CATEGORY), store.read(SUBMISSION)
-    registered = category.unionByName(categories.new_categories(category, submissions))
-    _write(store, CATEGORY, registered, "register", categories.rejected_submissions(submissions))
-
-
-def _profile(store: TableStore, documents: DataFrame, run_time: datetime) -> None:
-    category = store.read(CATEGORY)
-    profiles = categories.valid_profiles(documents)
-    profiled = categories.profiled_categories(category, profiles, instant(run_time))
-    errors = categories.failed_profiles(category, documents)
-    _write(store, CATEGORY, apply_changes(category, profiled), "profile", errors)
-
-
-def _discover(store: TableStore, documents: DataFrame, run_time: datetime) -> None:
-    page = store.read(PAGE)
-    listings = documents.where("size(links) > 0").select(
-        "url", "links", instant(run_time).alias("seen_at")
-    )
-    links = materialize(pages.category_links(store.read(CATEGORY), listings))
-    added = pages.new_pages(page, links, ids_in_use(page, store.read(PRODUCT), "page_id"))
-    rejected = links.where("error IS NOT NULL").withColumnRenamed("category_id", "id")
-    _write(store, PAGE, page.unionByName(added), "discover", rejected)
-
-
-def _scrape(store: TableStore, documents: DataFrame, run_time: datetime) -> None:
-    """Merge the products. The scraped ones are kept with their sizes for ``_finish_scrape``."""
-    page, product, size = map(store.read, (PAGE, PRODUCT, SIZE))
-    tasks = frontier.product_tasks(page, product)
-    scrapes = products.scrape_tasks(tasks, documents, instant(run_time))
-    merged = products.merged_products(product, scrapes)
-    scraped = store.replace("scraped_product", products.with_new_ids(merged, product, size))
-    errors = products.failed_tasks(tasks, documents)
-    _write(store, PRODUCT, apply_changes(product, scraped), "scrape", errors)
-
-
-def _finish_scrape(store: TableStore) -> None:
-    page, size = store.read(PAGE), store.read(SIZE)
-    sizes = products.changed_sizes(size, products.size_rows(store.read("scraped_product")))
-    finished = frontier.interrupted_pages(page, store.read(PRODUCT))
-    together(
-        store.spark,
-        lambda: store.replace(SIZE.name, apply_changes(size, sizes)),
-        lambda: store.replace(PAGE.name, pages.mark_pages_done(page, finished)),
-    )
-
-
-def _audit(store: TableStore) -> None:
-    """Write ``constraint_report``. Violations only warn, as the input may have brought them."""
-    report = store.replace("constraint_report", check_constraints(store.catalog()))
-    if violated := report.where("violations > 0").collect():
-        log.warning("the catalog in %s breaks constraints: %s", store.output_dir, violated)

@@ -173,7 +173,7 @@ def _scraped_changes(store: TableStore, course: float, margin: float) -> tuple[D
     scraped = materialize(products.products_from_browser(scrapes, page, product, size))
     old_size = size.join(scraped.selectExpr("id AS product_id"), "product_id", "left_semi")
     new_size = apply_changes(
-        old_size, materialize(products.sizes_from_browser(scrapes, scraped, size))
+        old_size, products.sizes_from_browser(scrapes, scraped, size)
     )
     before, after = (
         feed_quality.comparable_blocks(*version, course, margin)

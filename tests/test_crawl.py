@@ -5,10 +5,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shelfline.functions.times import DEFAULT_RUN_TIME
 from shelfline.plans import backups, crawl, documents, maintenance, queues
+from shelfline.plans.stages import Crawl
 from shelfline.schemas import CATALOG, CATEGORY, PAGE, SNAPSHOT
-from shelfline.site import SHOP
 from shelfline.sources.store import TableStore
 from tests.support import model
 from tests.support.tables import (
@@ -61,7 +60,7 @@ def test_a_cycle_that_dies_before_each_commit_ends_the_same(spark, odd, uninterr
 
     while True:
         try:
-            crawl.run_cycle(FragileStore(spark, odd, tmp_path), DEFAULT_RUN_TIME, SHOP)
+            Crawl(FragileStore(spark, odd, tmp_path)).run_cycle()
             break
         except Crash:
             continue
@@ -78,7 +77,7 @@ def test_a_restart_after_completion_writes_nothing(spark, odd, uninterrupted):
 
 
 def test_a_later_cycle_first_completes_an_unfinished_one(spark, odd, tmp_path):
-    crawl.run_cycle(TableStore(spark, odd, tmp_path), hour(0), SHOP, stop_after="products")
+    Crawl(TableStore(spark, odd, tmp_path), hour(0)).run_cycle(stop_after="scrape")
     crawl.crawl_cycle(spark, odd, tmp_path)
     expected = model.cycle(model.cycle(read_tables(odd)))
     assert_same_catalog(written(spark, tmp_path), expected, ignore=["created_at", "updated_at"])
