@@ -1,5 +1,7 @@
 """Checks to make before an import: gaps in a feed, clashing slugs, and what really changed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from shelfline.functions.cells import swap_quotes
 from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
 from shelfline.functions.text import set_fingerprint
-from shelfline.operators import feed
+from shelfline.operators import feed, products
+from shelfline.operators.joins import apply_changes, roughly_among
+from shelfline.session import materialize
 
 
 def with_stock(product: DataFrame, size: DataFrame) -> DataFrame:
@@ -72,7 +76,32 @@ def slug_conflicts(page: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def comparable_blocks(
+class ScrapeEffects(NamedTuple):
+    """The products whose feed records change, and all scraped products with their sizes."""
+
+    changes: DataFrame
+    product: DataFrame
+    size: DataFrame
+
+
+def scrape_effects(
+    scrapes: DataFrame,
+    page: DataFrame,
+    product: DataFrame,
+    size: DataFrame,
+    course: float,
+    margin: float,
+) -> ScrapeEffects:
+    """What merging the browser records would do to the feed."""
+    scraped = materialize(products.products_from_browser(scrapes, page, product, size))
+    old_size = size.join(scraped.selectExpr("id AS product_id"), "product_id", "left_semi")
+    new_size = apply_changes(old_size, products.sizes_from_browser(scrapes, scraped, size))
+    before = _comparable_blocks(roughly_among(product, scraped, "id"), old_size, course, margin)
+    after = _comparable_blocks(scraped, new_size, course, margin)
+    return ScrapeEffects(_changed_blocks(before, after), scraped, new_size)
+
+
+def _comparable_blocks(
     product: DataFrame, size: DataFrame, course: float, margin: float
 ) -> DataFrame:
     """Each product's price and stock cells, and a ``digest`` of all that its records show."""
@@ -86,8 +115,8 @@ def comparable_blocks(
     )
 
 
-def changed_blocks(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The products that are new or differ between two results of ``comparable_blocks``."""
+def _changed_blocks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The products that are new or differ between two results of ``_comparable_blocks``."""
     return (
         after.alias("new")
         .join(before.alias("old"), ["page_id", "url"], "left")

@@ -6,12 +6,12 @@ from shelfline.functions.markup import Rule
 from shelfline.operators import extract, rule_learning, snapshots
 from shelfline.schemas import PRODUCT, RESPONSE, SNAPSHOT, WEB_PAGE
 from shelfline.site import ARTICLE_RULES, SHOP, Site
-from shelfline.sources.store import TableStore
+from shelfline.sources.store import TableStore, read_table
 from shelfline.sources.web import read_saved_pages
 
 
 def _current(spark: SparkSession, input_dir: str, with_thumbnail: bool = False) -> DataFrame:
-    log = TableStore(spark, input_dir).read(SNAPSHOT)
+    log = read_table(spark, input_dir, SNAPSHOT)
     return snapshots.current_documents(log, with_thumbnail=with_thumbnail).drop("fetched_at")
 
 
@@ -87,7 +87,7 @@ def extract_with_site_rules(
     spark: SparkSession, input_dir: str, rules: dict[str, Rule] = ARTICLE_RULES
 ) -> DataFrame:
     """Every match of the given rules in the table ``pages``, which may be from any site."""
-    return extract.matches(TableStore(spark, input_dir).read(WEB_PAGE), rules).drop("url")
+    return extract.matches(read_table(spark, input_dir, WEB_PAGE), rules).drop("url")
 
 
 def relearn_extraction_rules(

@@ -7,13 +7,14 @@ that writes feeds leaves their folder in the commit's note ``feeds``.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
-from shelfline.operators import export_requests, feed, feed_quality, products
+from shelfline.operators import export_requests, feed, feed_quality
 from shelfline.operators.export_requests import MALE
-from shelfline.operators.joins import apply_changes, filter_by_key
-from shelfline.schemas import CATEGORY, EXPORT_REQUEST, PAGE, PRODUCT, SCRAPE, SIZE
+from shelfline.operators.joins import filter_by_key
+from shelfline.operators.products import PRODUCT_KEY
+from shelfline.schemas import CATALOG, CATEGORY, EXPORT_REQUEST, PAGE, PRODUCT, SCRAPE, SIZE
 from shelfline.session import materialize, together
 from shelfline.sources.feed_files import read_feeds, write_feeds
-from shelfline.sources.store import TableStore
+from shelfline.sources.store import TableStore, read_table, read_tables
 
 FEED_TABLES = (PAGE, PRODUCT, SIZE)
 REQUEST_KEY = ["request_id", "category_id"]
@@ -91,7 +92,7 @@ def reprice_products(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """Every product's price in whole roubles, with the unreadable ones flagged."""
-    return feed.repriced(TableStore(spark, input_dir).read(PRODUCT), course, margin)
+    return feed.repriced(read_table(spark, input_dir, PRODUCT), course, margin)
 
 
 def feed_variant_rows(
@@ -101,8 +102,7 @@ def feed_variant_rows(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """The feed record of every size of every product."""
-    store = TableStore(spark, input_dir)
-    return feed.variant_records(store.read(PRODUCT), store.read(SIZE), course, margin)
+    return feed.variant_records(*read_tables(spark, input_dir, PRODUCT, SIZE), course, margin)
 
 
 def feed_parent_rows(
@@ -113,25 +113,25 @@ def feed_parent_rows(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """The feed record that sums up each product."""
-    store = TableStore(spark, input_dir)
-    return feed.parent_records(store.read(PRODUCT), store.read(SIZE), gender, course, margin)
+    product, size = read_tables(spark, input_dir, PRODUCT, SIZE)
+    return feed.parent_records(product, size, gender, course, margin)
 
 
 def feed_frame_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The header and the two placeholder records that open each category's feed."""
-    category = TableStore(spark, input_dir).read(CATEGORY)
+    category = read_table(spark, input_dir, CATEGORY)
     return feed.frame_records(category.selectExpr("id AS category_id"))
 
 
 def validate_export_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """The effective gender, course and margin of every request, and whether it can be served."""
-    return export_requests.validate_requests(TableStore(spark, input_dir).read(EXPORT_REQUEST))
+    return export_requests.validate_requests(read_table(spark, input_dir, EXPORT_REQUEST))
 
 
 def outdated_exports(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every request, how many of its category's pages were repriced or added since."""
-    store = TableStore(spark, input_dir)
-    return export_requests.outdated_exports(*map(store.read, (EXPORT_REQUEST, PAGE, SCRAPE)))
+    requests, page, scrapes = read_tables(spark, input_dir, EXPORT_REQUEST, PAGE, SCRAPE)
+    return export_requests.outdated_exports(requests, page, scrapes)
 
 
 def feed_delta(
@@ -141,8 +141,8 @@ def feed_delta(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """The products whose feed records the browser records would add or change."""
-    changes, _, _ = _scraped_changes(TableStore(spark, input_dir), course, margin)
-    return changes
+    tables = read_tables(spark, input_dir, SCRAPE, *FEED_TABLES)
+    return feed_quality.scrape_effects(*tables, course, margin).changes
 
 
 def export_feed_delta(
@@ -159,29 +159,14 @@ def export_feed_delta(
     """
     store = TableStore(spark, input_dir, output_dir)
     page = store.read(PAGE)
-    changes, scraped, size = _scraped_changes(store, course, margin)
-    product = materialize(scraped.join(changes, products.PRODUCT_KEY, "left_semi"))
+    effects = feed_quality.scrape_effects(*map(store.read, (SCRAPE, *FEED_TABLES)), course, margin)
+    product = materialize(effects.product.join(effects.changes, PRODUCT_KEY, "left_semi"))
     affected = feed.products_with_category(page, product).select("category_id").distinct()
     feeds = feed.with_terms(affected, gender, course, margin)
-    blocks = feed.feed_blocks(feeds, page, product, size, order_by="url")
+    blocks = feed.feed_blocks(feeds, page, product, effects.size, order_by="url")
     return feed.feed_texts(_export(store, blocks, ["category_id"]), "category_id")
 
 
-def _scraped_changes(store: TableStore, course: float, margin: float) -> tuple[DataFrame, ...]:
-    """The feed's changes through the browser records, and the scraped products and their sizes."""
-    scrapes, page, product, size = map(store.read, (SCRAPE, *FEED_TABLES))
-    scraped = materialize(products.products_from_browser(scrapes, page, product, size))
-    old_size = size.join(scraped.selectExpr("id AS product_id"), "product_id", "left_semi")
-    new_size = apply_changes(
-        old_size, products.sizes_from_browser(scrapes, scraped, size)
-    )
-    before, after = (
-        feed_quality.comparable_blocks(*version, course, margin)
-        for version in ((product, old_size), (scraped, new_size))
-    )
-    return feed_quality.changed_blocks(before, after), scraped, new_size
-
-
 def feed_readiness(
     spark: SparkSession,
     input_dir: str,
@@ -189,10 +174,9 @@ def feed_readiness(
     margin: float = DEFAULT_MARGIN,
 ) -> DataFrame:
     """Per category, how many products would lack a name, price, picture, text or stock."""
-    return feed_quality.readiness(*TableStore(spark, input_dir).catalog().values(), course, margin)
+    return feed_quality.readiness(*read_tables(spark, input_dir, *CATALOG), course, margin)
 
 
 def feed_slug_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The storefront slugs that different product urls would share in the importing shop."""
-    store = TableStore(spark, input_dir)
-    return feed_quality.slug_conflicts(store.read(PAGE), store.read(PRODUCT))
+    return feed_quality.slug_conflicts(*read_tables(spark, input_dir, PAGE, PRODUCT))

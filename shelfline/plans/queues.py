@@ -7,27 +7,26 @@ from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SNAPSHOT
 from shelfline.session import materialize
 from shelfline.site import SHOP, Site
 from shelfline.sources import web
-from shelfline.sources.store import TableStore
+from shelfline.sources.store import TableStore, read_table, read_tables
 
 WORK_TABLES = (CATEGORY, PAGE, PRODUCT, SNAPSHOT)
 
 
 def listing_page_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     """The listing pages of the pending categories, numbered by priority."""
-    return frontier.listing_queue(TableStore(spark, input_dir).read(CATEGORY))
+    return frontier.listing_queue(read_table(spark, input_dir, CATEGORY))
 
 
 def product_task_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     """The product pages that still need scraping."""
-    store = TableStore(spark, input_dir)
-    return frontier.product_tasks(store.read(PAGE), store.read(PRODUCT))
+    return frontier.product_tasks(*read_tables(spark, input_dir, PAGE, PRODUCT))
 
 
 def sample_pending_pages(
     spark: SparkSession, input_dir: str, size: int = 10, seed: int = 42
 ) -> DataFrame:
     """A random batch of pending pages, so that a page which keeps failing blocks no others."""
-    return frontier.sample_pending_pages(TableStore(spark, input_dir).read(PAGE), size, seed)
+    return frontier.sample_pending_pages(read_table(spark, input_dir, PAGE), size, seed)
 
 
 def fetch_frontier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

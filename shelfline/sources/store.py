@@ -29,6 +29,8 @@ from shelfline.sources.files import SharedPath
 # This many change folders of like age are rewritten as one, which keeps reads short.
 FOLDERS_PER_FOLD = 8
 
+NO_COMMIT = {"version": 0, "inputs": [], "tables": {}, "notes": {}}
+
 
 class TableStore:
     """The tables as of the last commit, plus what this job has written since."""
@@ -36,16 +38,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = tune(spark)
         input_dir = SharedPath(spark, str(input_dir)).absolute()
-        if output_dir is None:
-            self.output_dir, resumed = new_shared_folder(spark, "output"), None
-        else:
-            self.output_dir = SharedPath(spark, str(output_dir)).absolute()
-            resumed = self._last_commit(self.output_dir)
-        state = resumed or self._last_commit(input_dir) or {"inputs": [], "tables": {}}
-        self._inputs = list(dict.fromkeys([input_dir, *state["inputs"]]))
-        self.tables = state["tables"]
-        self.version = resumed["version"] if resumed else 0
-        self.notes = resumed["notes"] if resumed else {}
+        output_dir = output_dir or new_shared_folder(spark, "output")
+        self.output_dir = SharedPath(spark, str(output_dir)).absolute()
+        given = self._last_commit(input_dir)
+        resumed = given if self.output_dir == input_dir else self._last_commit(self.output_dir)
+        self._inputs = list(dict.fromkeys([input_dir, *given["inputs"]]))
+        # What the output merely passed on is looked up afresh, as the input may have moved on.
+        own = {n: t for n, t in resumed["tables"].items() if t["writer"] == self.output_dir}
+        self.tables = given["tables"] | own
+        self.version, self.notes = resumed["version"], resumed["notes"]
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's current rows. A table that a job wrote can be given by name alone."""
@@ -86,14 +87,14 @@ class TableStore:
 
     def declare(self, table: Table) -> None:
         """Start ``table`` without rows."""
-        self.tables[table.name] = _new_entry(table.ddl, [])
+        self._put(table.name, _new_entry(table.ddl, []))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table and return them as written."""
         folder = self.new_folder(name)
         rows.write.parquet(folder)
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = _new_entry(ddl, [folder])
+        self._put(name, _new_entry(ddl, [folder]))
         return self.read(name)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -129,9 +130,9 @@ class TableStore:
         together(self.spark, *(partial(self.replace, *new) for new in zip(names, tables.values())))
         self.commit(**notes)
 
-    def _last_commit(self, folder: str) -> dict | None:
+    def _last_commit(self, folder: str) -> dict:
         path = SharedPath(self.spark, f"{folder}/_commits/[0-9]*.json").last_match()
-        return path and json.loads(SharedPath(self.spark, path).read_text())
+        return json.loads(SharedPath(self.spark, path).read_text()) if path else NO_COMMIT
 
     def _input_path(self, table: Table) -> str:
         *nearer, last = (f"{folder}/{table.name}.parquet" for folder in self._inputs)
@@ -140,6 +141,9 @@ class TableStore:
     def _entry(self, table: Table) -> dict:
         return self.tables.get(table.name) or _new_entry(table.ddl, [self._input_path(table)])
 
+    def _put(self, name: str, entry: dict) -> None:
+        self.tables[name] = entry | {"writer": self.output_dir}
+
     def _scan(self, ddl: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], ddl).where("false")
@@ -172,7 +176,7 @@ class TableStore:
         written = {"folder": self.new_folder(table.name), "count": 1}
         marked = rows.selectExpr("*", f"{number}L AS _change", f"{deleted} AS _deleted")
         marked.write.parquet(written["folder"])
-        self.tables[table.name] = entry | {"changes": self._fold(table, entry, written)}
+        self._put(table.name, entry | {"changes": self._fold(table, entry, written)})
         return self._net_changes(entry, [written])
 
     def _fold(self, table: Table, entry: dict, latest: dict) -> list[dict]:
@@ -189,7 +193,11 @@ class TableStore:
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: Table | str) -> list[DataFrame]:
     """Several tables as of one commit, for a job that writes nothing."""
-    return list(map(TableStore(spark, input_dir).read, tables))
+    return list(map(TableStore(spark, input_dir, input_dir).read, tables))
+
+
+def read_table(spark: SparkSession, input_dir: str, table: Table | str) -> DataFrame:
+    return read_tables(spark, input_dir, table)[0]
 
 
 def _new_entry(ddl: str, folders: list[str]) -> dict:

@@ -21,8 +21,8 @@ from shelfline.session import materialize, together
 from shelfline.sources.feed_files import feed_sizes, part_name, write_feeds
 from shelfline.sources.store import TableStore
 from shelfline.streaming.runner import Pace, Stream
+from shelfline.streaming.stages import REJECTED_SUBMISSION
 
-REJECTED_SUBMISSION = Table("rejected_submission", f"{SUBMISSION.ddl}, error string", key=("id",))
 EXPORT_MANIFEST = Table(
     "export_manifest",
     "request_id bigint, category_id bigint, outcome string, products bigint, records bigint, "
@@ -56,12 +56,12 @@ def stream_category_admin(
         touched = touched.withColumn("is_removed", is_removed.eqNullSafe(True))
         catalog = store.catalog()
         doomed = categories.rows_of_categories(catalog, touched.where("is_removed").select("id"))
-        store.merge(
-            CATEGORY, categories.new_categories(catalog[CATEGORY], touched.where("NOT is_removed"))
-        )
+        added = categories.new_categories(catalog[CATEGORY], touched.where("NOT is_removed"))
+        rejected = categories.rejected_submissions(touched.where("submitted_at IS NOT NULL"))
+        store.merge(CATEGORY, added)
         together(
             spark,
-            partial(store.merge, REJECTED_SUBMISSION, _rejected(touched)),
+            partial(store.merge, REJECTED_SUBMISSION, rejected),
             *(partial(store.delete, table, rows) for table, rows in doomed.items()),
         )
 
@@ -69,10 +69,6 @@ def stream_category_admin(
     return categories.with_row_counts(*store.catalog().values())
 
 
-def _rejected(standings: DataFrame) -> DataFrame:
-    return categories.rejected_submissions(standings.where("submitted_at IS NOT NULL"))
-
-
 def stream_export_requests(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -187,7 +187,8 @@ def stream_fetch_health(
     store = TableStore(spark, input_dir, output_dir)
     stream = Stream(store, "fetch_health", pace, SEEN_RESPONSE, FETCH_HEALTH)
     identity = "struct(unix_micros(fetched_at), status, content_type, sha2(body, 256))"
-    responses = stream.follow(RESPONSE).withColumn("hour_start", utc_hour("fetched_at")).selectExpr(
+    by_hour = stream.follow(RESPONSE).withColumn("hour_start", utc_hour("fetched_at"))
+    responses = by_hour.selectExpr(
         "hour_start",
         "url",
         f"sha2(to_json({identity}), 256) AS digest",
@@ -211,11 +212,10 @@ def stream_fetch_health(
             .join(seen.selectExpr(*visit, "0 AS urls").distinct(), visit, "left")
             .fillna({"urls": 1})
         )
+        hours = _plus(store, FETCH_HEALTH, increments, *HEALTH_COUNTS)
         together(
             spark,
-            lambda: store.merge(
-                FETCH_HEALTH, _plus(store, FETCH_HEALTH, increments, *HEALTH_COUNTS)
-            ),
+            lambda: store.merge(FETCH_HEALTH, hours),
             lambda: store.merge(SEEN_RESPONSE, new),
         )
 

@@ -32,14 +32,14 @@ class Stream:
     """A named stream and its place in the output folder.
 
     ``start`` shows the tables as they were when the stream first ran, also after a restart.
-    The ``state`` tables are the stream's own and begin empty.
+    The ``state`` tables begin empty, unless another stream in this folder already keeps them.
     """
 
     def __init__(self, store: TableStore, name: str, pace: Pace, *state: Table):
         self.store, self._name, self._pace = store, name, pace
         self.is_new = name not in store.notes
-        if self.is_new:
-            for table in state:
+        for table in state:
+            if table.name not in store.tables:
                 store.declare(table)
         self._note = store.notes.get(name) or {"start": copy.deepcopy(store.tables), "batch": -1}
         self.start = store.as_of(self._note["start"])

@@ -36,6 +36,15 @@ def test_readers_see_nothing_before_the_commit(spark, source, tmp_path):
     assert [after.read(table).count() for table in (CATEGORY, PAGE, SIZE)] == [0, 0, 5]
 
 
+def test_a_reused_output_folder_follows_its_input(spark, source, tmp_path):
+    crawler = TableStore(spark, source, source)
+    crawler.publish({SIZE: crawler.read(SIZE).where("id < 3")})
+    TableStore(spark, source, tmp_path / "exports").publish({"report": spark.range(1)})
+    crawler.publish({SIZE: crawler.read(SIZE).where("id < 2")})
+    exporter = TableStore(spark, source, tmp_path / "exports")
+    assert (exporter.read(SIZE).count(), exporter.read("report").count()) == (2, 1)
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, source):
     store = TableStore(spark, source, source)
     broken = store.read(PAGE).where("assert_true(id < 0) IS NULL")
