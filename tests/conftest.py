@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,22 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def start_ahead(spark, request):
+    """Start the jobs of a module's parametrized tests together; one alone leaves most cores idle.
+
+    Takes a function from a test's parameters to a call, and returns a future for each test.
+    """
+    # The first use of foreachBatch sets PySpark up for it, which threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    tests = [
+        t for t in request.session.items if t.module is request.module and hasattr(t, "callspec")
+    ]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+    yield lambda call: {test: pool.submit(*call(**test.callspec.params)) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

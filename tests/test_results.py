@@ -7,7 +7,7 @@ import pytest
 from shelfline.jobs import all_jobs
 from shelfline.statements import statements
 from tests.support import model
-from tests.support.tables import assert_same_rows, read_tables, rows_of, run_sql
+from tests.support.tables import assert_same_rows, read_tables, run_sql
 
 # Jobs that choose ids for new rows, and the table that has the ids they must keep.
 GIVES_IDS = {
@@ -25,20 +25,29 @@ def run(spark, name, folder):
     result = all_jobs()[name](spark, folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
-    return result
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(spark, start_ahead, request):
+    return start_ahead(lambda name, folder: (run, spark, name, request.getfixturevalue(folder)))
+
+
+@pytest.fixture
+def result(results, request):
+    return results[request.node].result()
 
 
 @pytest.mark.parametrize("name", statements())
-def test_job_agrees_with_its_sql(spark, folder, name):
-    result, expected = run(spark, name, folder), run_sql(statements()[name], folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), expected.to_pylist())
+def test_job_agrees_with_its_sql(result, folder, name):
+    expected = run_sql(statements()[name], folder)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", model.JOBS)
-def test_job_agrees_with_the_row_by_row_model(spark, folder, name):
-    tables = read_tables(folder)
-    rows = rows_of(run(spark, name, folder))
+def test_job_agrees_with_the_row_by_row_model(result, folder, name):
+    tables, rows = read_tables(folder), result.to_pylist()
     assert_same_rows(rows, model.JOBS[name](tables), ignore=["id"] if name in GIVES_IDS else [])
     if name in GIVES_IDS:
         by_id = {row["id"]: row for row in rows}
