@@ -84,6 +84,8 @@ class OrderedGroups:
         """Add ``_slice``, null in uncut groups. It stays, so that windows can share a shuffle."""
         if not self._most_cuts or "_slice" in rows.columns:
             return rows
+        # Spark infers this for the summaries alone, which would keep them from sharing a shuffle.
+        rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in self._group))
         rows = rows.join(F.broadcast(self._cuts), self._group, "left")
         rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
         # A binary search for the number of cuts at or before the row.
