@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from shelfline.operators import sketches
 from shelfline.plans import documents, reports, suggestions
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT
 from shelfline.site import SHOP, rules_from_data
@@ -48,6 +49,15 @@ def test_hot_urls_are_all_found_and_none_is_cold(spark, folder):
     assert not found
 
 
+def test_sketches_hold_with_far_more_urls_than_they_can_track(spark):
+    url = "CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 102 = 1 THEN 'warm' ELSE string(id) END"
+    log = spark.range(0, 300_000, 1, 8).selectExpr(f"{url} AS url", "timestamp(0) AS fetched_at")
+    ((_, found, fetches, _),) = sketches.hot_urls(log, 0.015).collect()
+    assert found == "hot" and abs(fetches - 6_000) <= 600
+    estimate = sketches.crawl_coverage(log).first().urls_total
+    assert estimate == pytest.approx(log.distinct().count(), rel=0.05)
+
+
 def test_quantiles_are_within_a_percent_of_the_ranks(spark, folder):
     tables, prices = read_tables(folder), {}
     categories = {page["id"]: page["category_id"] for page in tables["product_page"]}
