@@ -44,6 +44,7 @@ def check_constraints(catalog: dict[Table, DataFrame]) -> DataFrame:
         )
         for table, table_rows in catalog.items()
     )
+    # The colon keeps a natural key with an empty text apart from an id.
     claims = rows.selectExpr(
         "lacks_value",
         "is_too_long",
@@ -64,6 +65,7 @@ def check_constraints(catalog: dict[Table, DataFrame]) -> DataFrame:
         *(F.lit(name) for t in CATALOG if t.parent for name in (t.parent, t.name))
     )
     is_whole = "number IS NOT NULL AND text IS NOT NULL"
+    # A key counts against its own table, but a missing owner counts against the child table.
     tallies = per_key.withColumn("child", F.try_element_at(child_of, "table_name")).selectExpr(
         f"""stack(2,
             table_name, owners, if({is_whole} AND owners > 1, owners, 0),
@@ -71,6 +73,7 @@ def check_constraints(catalog: dict[Table, DataFrame]) -> DataFrame:
             child, 0L, 0L, 0L, if({is_whole} AND owners = 0, children, 0), 0L, 0L
         ) AS (table_name, checked, {", ".join(RULES)})"""
     )
+    # An empty table makes no claim and still needs its rows in the report.
     tables = rows.sparkSession.range(1).select(
         F.explode(F.lit([table.name for table in catalog])).alias("table_name")
     )

@@ -43,10 +43,7 @@ def scan(documents: DataFrame, **rules: dict[str, Rule]) -> DataFrame:
     pruning through this step, so narrow ``documents`` first.
     """
     found = pa.schema(
-        (field, pa.list_(kind) if rule.every else kind)
-        for group in rules.values()
-        for field, rule in group.items()
-        for kind in [VALUE_TYPES.get(rule.take, pa.string())]
+        {f: _value_type(rule) for group in rules.values() for f, rule in group.items()}
     )
     has_url = "url" in documents.columns
 
@@ -66,6 +63,11 @@ def scan(documents: DataFrame, **rules: dict[str, Rule]) -> DataFrame:
     return documents.mapInArrow(scan_batches, StructType(kept + from_arrow_schema(found).fields))
 
 
+def _value_type(rule: Rule) -> pa.DataType:
+    kind = VALUE_TYPES.get(rule.take, pa.string())
+    return pa.list_(kind) if rule.every else kind
+
+
 def may_match(html: str, rule: Rule) -> Column:
     """False only for documents that lack a class which ``rule`` needs.
 
@@ -157,14 +159,10 @@ def scan_ready(documents: DataFrame, site: Site, rules: dict[str, Rule], **more)
 
 def category_meta(documents: DataFrame, site: Site) -> DataFrame:
     """Each document's title, page count and url template, or the reason that it has none."""
-    return read_documents(documents.select("url", "html"), site, profile=True).selectExpr(
-        "url",
-        *(
-            f"if(profile_error IS NULL, {c}, NULL) AS {c}"
-            for c in ("title", "last_page", "template")
-        ),
-        "profile_error AS error",
-    )
+    found = read_documents(documents.select("url", "html"), site, profile=True)
+    fields = ("title", "last_page", "template")
+    if_valid = (f"if(profile_error IS NULL, {field}, NULL) AS {field}" for field in fields)
+    return found.selectExpr("url", *if_valid, "profile_error AS error")
 
 
 def listings(documents: DataFrame, site: Site) -> DataFrame:

@@ -61,14 +61,11 @@ def in_priority_order(category: DataFrame, name: str, weight: Column) -> DataFra
     within = OrderedGroups(category, ["priority"], ["id"]).running_totals(category, _own=weight)
     rank = (-F.col("priority").cast("int")).alias("_rank")
     levels = category.groupBy(rank).agg(F.sum(weight).alias("_level_total"))
-    through = cumulative(
-        levels.withColumn("_through", F.col("_level_total")), "_rank", "_through", F.sum
-    )
+    through = cumulative(levels, "_rank", "_level_total", F.sum).toDF("_rank", "_through")
     # A priority is a smallint, which bounds the number of levels.
     offsets = F.broadcast(levels.join(through, "_rank"))
-    return within.select("*", rank).join(offsets, "_rank").selectExpr(
-        *category.columns, f"_through - _level_total + _own AS {name}"
-    )
+    placed = within.select("*", rank).join(offsets, "_rank")
+    return placed.selectExpr(*category.columns, f"_through - _level_total + _own AS {name}")
 
 
 def expand_listing_pages(category: DataFrame) -> DataFrame:
@@ -158,10 +155,9 @@ def unusable_documents(
     category: DataFrame, page: DataFrame, product: DataFrame, snapshots: DataFrame, site: Site
 ) -> DataFrame:
     """The urls that pending work needs and whose current document its stage cannot use."""
-    listing = match_listings(
-        initial_snapshots(snapshots).select("url").distinct(), pending_categories(category)
-    )
-    tasks = task_counts(category, listing, product_tasks(page, product))
+    fetched = initial_snapshots(snapshots).select("url").distinct()
+    listing = match_listings(fetched, pending_categories(category))
+    tasks = materialize(task_counts(category, listing, product_tasks(page, product)))
     documents = current_documents(roughly_among(snapshots, tasks, "url")).join(tasks, "url")
     found = read_documents(documents, site, profile=True, readiness=True)
     error = (

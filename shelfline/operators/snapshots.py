@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import or_empty
 from shelfline.functions.times import MICROS_PER_HOUR, instant
 from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.operators.ordering import OrderedGroups
@@ -73,9 +74,10 @@ def current_documents(
 def compact_history(snapshots: DataFrame) -> DataFrame:
     """One row for each run of fetches that returned the same content."""
     versions = OrderedGroups(snapshots, ["url", "state"], ["fetched_at"], ties=["html"])
-    fetches = versions.neighbours(snapshots.distinct(), "html")
-    is_change = F.col("previous").isNull() | ~F.col("previous.html").eqNullSafe(F.col("html"))
-    fetches = fetches.withColumn("is_change", is_change)
+    # Neighbours are compared by digest, so that no html is carried from one slice to the next.
+    digested = snapshots.distinct().withColumn("digest", or_empty(F.sha2("html", 256)))
+    fetches = versions.neighbours(digested, "digest")
+    fetches = fetches.withColumn("is_change", F.expr("NOT previous.digest <=> digest"))
     return (
         versions.running_totals(fetches, version_no=F.col("is_change").cast("int"))
         .groupBy("url", "state", F.col("version_no").cast("int").alias("version_no"))

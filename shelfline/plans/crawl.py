@@ -164,5 +164,5 @@ def crawl_to_feed(
         for table in CATALOG:
             store.declare(table)
     Crawl(store, run_time, site).run_cycle()
-    blocks = export_categories(store, store.read(CATEGORY), gender, course, margin, order_by="url")
+    blocks = export_categories(store, gender, course, margin, order_by="url")
     return feed.feed_texts(blocks, "category_id")

@@ -31,10 +31,8 @@ def export_feed(
 ) -> DataFrame:
     """Write the CSV feed of every category, or of ``category_ids``; returns the records."""
     store = TableStore(spark, input_dir, output_dir)
-    category = filter_by_key(store.read(CATEGORY), "id", category_ids)
-    return feed.feed_records(
-        export_categories(store, category, gender, course, margin), "category_id"
-    )
+    blocks = export_categories(store, gender, course, margin, category_ids)
+    return feed.feed_records(blocks, "category_id")
 
 
 def export_requested_feeds(
@@ -44,7 +42,8 @@ def export_requested_feeds(
     store = TableStore(spark, input_dir, output_dir)
     requests = materialize(export_requests.validate_requests(store.read(EXPORT_REQUEST)))
     rejected = export_requests.rejected_requests(requests)
-    blocks = feed.feed_blocks(requests.where("accepted"), *map(store.read, FEED_TABLES))
+    accepted = requests.where("accepted")
+    blocks = feed.feed_blocks(accepted, *store.read_below(accepted))
     return feed.feed_texts(
         _export(store, blocks, REQUEST_KEY, rejected_request=rejected), *REQUEST_KEY
     )
@@ -55,21 +54,22 @@ def read_feed_files(
 ) -> DataFrame:
     """Export every category and read the files back as the importing shop will, block by block."""
     store = TableStore(spark, input_dir, output_dir)
-    export_categories(store, store.read(CATEGORY), MALE, DEFAULT_COURSE, DEFAULT_MARGIN)
+    export_categories(store, MALE, DEFAULT_COURSE, DEFAULT_MARGIN)
     return read_feeds(spark, store.notes["feeds"])
 
 
 def export_categories(
     store: TableStore,
-    category: DataFrame,
     gender: str,
     course: float,
     margin: float,
+    category_ids: list[int] | None = None,
     order_by: str = "id",
 ) -> DataFrame:
-    """Write and commit one feed for each row of ``category``; returns their blocks."""
-    feeds = feed.with_terms(category.selectExpr("id AS category_id"), gender, course, margin)
-    blocks = feed.feed_blocks(feeds, *map(store.read, FEED_TABLES), order_by)
+    """Write and commit the feeds of all stored categories or of some; returns their blocks."""
+    chosen = filter_by_key(store.read(CATEGORY), "id", category_ids).selectExpr("id AS category_id")
+    tables = map(store.read, FEED_TABLES) if category_ids is None else store.read_below(chosen)
+    blocks = feed.feed_blocks(feed.with_terms(chosen, gender, course, margin), *tables, order_by)
     return _export(store, blocks, ["category_id"])
 
 

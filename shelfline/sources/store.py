@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import roughly_among
-from shelfline.schemas import CATALOG, Table
+from shelfline.schemas import CATALOG, PAGE, PRODUCT, SIZE, Table
 from shelfline.session import new_shared_folder, together, tune
 from shelfline.sources.files import SharedPath
 
@@ -60,6 +60,13 @@ class TableStore:
         """
         return self._current(self._entry(table), partial(roughly_among, others=rows, column=column))
 
+    def read_below(self, categories: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """As ``read_near``: the pages, products and sizes of a few ``category_id`` values."""
+        page = self.read_near(PAGE, categories, "category_id")
+        product = self.read_near(PRODUCT, page.selectExpr("id AS page_id"), "page_id")
+        size = self.read_near(SIZE, product.selectExpr("id AS product_id"), "product_id")
+        return page, product, size
+
     def catalog(self) -> dict[Table, DataFrame]:
         """The four catalog tables, parents first."""
         return {table: self.read(table) for table in CATALOG}

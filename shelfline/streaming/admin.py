@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import categories, feed
 from shelfline.operators.export_requests import validate_requests
-from shelfline.schemas import (
-    CATEGORY,
-    EXPORT_REQUEST,
-    PAGE,
-    PRODUCT,
-    REMOVAL,
-    SIZE,
-    SUBMISSION,
-    Table,
-)
+from shelfline.schemas import CATALOG, CATEGORY, EXPORT_REQUEST, REMOVAL, SUBMISSION, Table
 from shelfline.session import materialize, together
 from shelfline.sources.feed_files import feed_sizes, part_name, write_feeds
 from shelfline.sources.store import TableStore
@@ -40,7 +31,6 @@ def stream_category_admin(
     """
     store = TableStore(spark, input_dir, output_dir)
     stream = Stream(store, "category_admin", pace, REJECTED_SUBMISSION)
-    stored = stream.start.read(CATEGORY).selectExpr("id", "true AS was_stored")
     removals = stream.follow(REMOVAL).selectExpr("category_id AS id", "requested_at AS removed_at")
     standings = (
         stream.follow(SUBMISSION)
@@ -48,25 +38,35 @@ def stream_category_admin(
         .groupBy("id")
         .agg(*(F.max(column).alias(column) for column in ("url", "submitted_at", "removed_at")))
     )
+    stream.apply(standings, lambda batch: _administer(stream, materialize(batch)))
+    return categories.with_row_counts(*store.catalog().values())
+
+
+def _administer(stream: Stream, standings: DataFrame) -> None:
+    """Bring the categories in ``standings``, and all below them, in line with their requests."""
+    store = stream.store
+    at_start = stream.start.read_near(CATEGORY, standings, "id").selectExpr(
+        "id", "true AS was_stored"
+    )
     was_added_before = categories.url_error("url").isNull() & F.expr("submitted_at <= removed_at")
     is_removed = F.expr("was_stored AND removed_at IS NOT NULL") | was_added_before
+    judged = at_start.join(standings, "id", "right").withColumn("is_removed", is_removed)
 
-    def administer(batch: DataFrame) -> None:
-        touched = materialize(batch).join(stored, "id", "left")
-        touched = touched.withColumn("is_removed", is_removed.eqNullSafe(True))
-        catalog = store.catalog()
-        doomed = categories.rows_of_categories(catalog, touched.where("is_removed").select("id"))
-        added = categories.new_categories(catalog[CATEGORY], touched.where("NOT is_removed"))
-        rejected = categories.rejected_submissions(touched.where("submitted_at IS NOT NULL"))
-        store.merge(CATEGORY, added)
-        together(
-            spark,
-            partial(store.merge, REJECTED_SUBMISSION, rejected),
-            *(partial(store.delete, table, rows) for table, rows in doomed.items()),
-        )
-
-    stream.apply(standings, administer)
-    return categories.with_row_counts(*store.catalog().values())
+    category = store.read_near(CATEGORY, standings, "id")
+    below = store.read_below(
+        standings.where("removed_at IS NOT NULL").selectExpr("id AS category_id")
+    )
+    removed = judged.where("is_removed").select("id")
+    doomed = categories.rows_of_categories(dict(zip(CATALOG, (category, *below))), removed)
+    rejected = categories.rejected_submissions(standings.where("submitted_at IS NOT NULL"))
+    store.merge(
+        CATEGORY, categories.new_categories(category, judged.where("is_removed IS NOT TRUE"))
+    )
+    together(
+        store.spark,
+        partial(store.merge, REJECTED_SUBMISSION, rejected),
+        *(partial(store.delete, table, rows) for table, rows in doomed.items()),
+    )
 
 
 def stream_export_requests(
@@ -83,9 +83,8 @@ def stream_export_requests(
     def export(batch: DataFrame) -> None:
         served = store.read_near(EXPORT_MANIFEST, batch, "request_id")
         requests = materialize(validate_requests(batch).join(served, "request_id", "left_anti"))
-        blocks = feed.feed_blocks(
-            requests.where("accepted"), *map(store.read, (PAGE, PRODUCT, SIZE))
-        )
+        accepted = requests.where("accepted")
+        blocks = feed.feed_blocks(accepted, *store.read_below(accepted))
         folder = store.new_folder("feeds")
         write_feeds(feed.in_parts(blocks, key), key, folder)
         files = F.concat(F.lit(f"{folder}/feed="), part_name(key, F.lit("*/*.csv")))
