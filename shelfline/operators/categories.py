@@ -99,7 +99,7 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
 def completion_flags(category: DataFrame, page: DataFrame) -> DataFrame:
     """Add ``done_any`` and ``done_all``: the category's flag after completion by each rule."""
     verdicts = page.groupBy(F.col("category_id").alias("id")).agg(
-        *(judge("is_done").alias(f"done_{rule}") for rule, judge in COMPLETION_RULES.items())
+        *(over("is_done").alias(f"done_{rule}") for rule, over in COMPLETION_RULES.items())
     )
     return category.join(verdicts, "id", "left").withColumns(
         {f"done_{rule}": F.expr(f"is_done OR done_{rule} IS TRUE") for rule in COMPLETION_RULES}

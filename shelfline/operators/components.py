@@ -58,7 +58,7 @@ def _contraction(seed: int) -> Callable:
     # Multiplying by an odd number shuffles the 64-bit ids, the same way in every task.
     shuffle = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * 2 + 1
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_AT_ONCE)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(held).columns])
             _, first, places = np.unique(
@@ -74,4 +74,4 @@ def _contraction(seed: int) -> Callable:
                 left, right = root[left[apart]], root[right[apart]]
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return contract
+    return to_stars
