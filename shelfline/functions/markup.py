@@ -107,6 +107,9 @@ class Matcher:
             self._rules.append((self._steps[-1][0], getattr(Document, rule.take), rule))
         self._anywhere = sum(bit for bit, step in self._steps if not step.child)
         self._placed = {bit: step.position for bit, step in self._steps if step.position}
+        self._needs_only_first_tags = all(
+            rule.take in ("exists", "attribute", "link") and not rule.every for rule in rules
+        )
         self._tested = {"class", *(name for _, step in self._steps for name in step.attributes)}
 
     def values(self, html: str | None, url: str) -> list:
@@ -140,6 +143,8 @@ class Matcher:
                 children += 1
                 if steps := tag.steps & beneath:
                     steps = self._advance(steps, at, children, matches)
+                    if self._needs_only_first_tags and len(matches) == len(self._rules):
+                        break
                 if name in VOID:
                     ends[at] = at + 1
                     continue

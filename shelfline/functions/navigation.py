@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import or_empty, trim_white_space
 
 PAGE_PARAMETER = "Page="
-DIGITS = "0123456789"
 PAGE_NUMBER_DIGITS = len(str(2**31))
 
 
+def _without_final_digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?<![0-9])[0-9]++\z", "")
+
+
 def last_page(pager_texts: Column) -> Column:
     """The page count: 1 without a pager, else the link before the closing "next" arrow."""
     text = trim_white_space(F.try_element_at(pager_texts, F.lit(-2)))
@@ -23,7 +26,7 @@ def page_url_template(pager_hrefs: Column, url: Column, base: str) -> Column:
     href = F.get(pager_hrefs, 0)
     return F.when(F.size(pager_hrefs) == 0, url).when(
         href.rlike(rf"(?i){PAGE_PARAMETER}[0-9]+\z"),
-        F.concat(F.lit(base), F.rtrim(href, F.lit(DIGITS))),
+        F.concat(F.lit(base), _without_final_digits(href)),
     )
 
 
@@ -48,7 +51,7 @@ def listing_readings(url: Column) -> Column:
     ``page_no`` is null for the url as a whole, which is the listing of a one-page category.
     """
     digits = F.least(
-        F.length(url) - F.length(F.rtrim(url, F.lit(DIGITS))), F.lit(PAGE_NUMBER_DIGITS)
+        F.length(url) - F.length(_without_final_digits(url)), F.lit(PAGE_NUMBER_DIGITS)
     )
     widths = F.filter(F.sequence(F.lit(0), digits), lambda n: ~F.right(url, n).startswith("0"))
     return F.transform(

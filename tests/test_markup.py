@@ -67,6 +67,17 @@ def test_a_step_may_match_any_of_several_ancestors():
     assert find(html, BOX, Step("b", child=True)) == []
 
 
+def test_first_matches_are_found_however_far_apart():
+    rules = [
+        Rule([Step("a")], "attribute", "href"),
+        Rule([BOX], "exists"),
+        Rule([Step("i")], "exists"),
+    ]
+    html = "<a href=1></a><a href=2></a>" + "<br>" * 1000 + "<p class=box>"
+    assert Matcher(rules).values(html, "") == ["1", True, None]
+    assert Matcher(rules[:2]).values(html, "") == ["1", True]
+
+
 def test_leading_text_stops_at_a_child_or_comment():
     html = "<a> 1 <b>2</b></a><a><!-- x -->3</a><a></a>"
     assert find(html, Step("a"), take="leading_text") == [" 1 ", None, None]
