@@ -30,14 +30,21 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("shelfline").config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            # Recording each column's Python call site triples the time to build a plan.
+            # Recording each column's Python call site makes plans much slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A micro-batch runs more stages than the default cache of generated code holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    spark = tune((builder.master(master) if master else builder).getOrCreate())
+    if _is_local(spark):
+        tune(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tune(spark: SparkSession, settings: dict[str, str] = SETTINGS) -> SparkSession:
@@ -57,7 +64,7 @@ def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
         root = spark.sparkContext.getCheckpointDir()
