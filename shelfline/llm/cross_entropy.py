@@ -45,6 +45,7 @@ class Smoothing:
 
     P(w) = (c(w) + ``word_prior``) / (tokens + ``word_prior`` * vocabulary), and
     P(w | h) = (c(h w) + ``context_prior`` * P(w | shorter h)) / (c(h) + ``context_prior``).
+    A history that reaches back before its document is padded with start marks.
     """
 
     order: int = 2

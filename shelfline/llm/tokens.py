@@ -13,8 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfline.llm.batches import offsets_of
-
 # Bounds a worker's memory. A word that was forgotten is encoded again.
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 256
@@ -22,6 +20,7 @@ WORDS_PER_CALL = 256
 # White space to the tokenizer but a word to an ASCII split, so it marks a line end without an id.
 _LINE_END = "\N{LINE SEPARATOR}"
 _SENTENCE_END = f"[.!?…。！？{_LINE_END}][\"')\\]»”’]*$"
+_MARK = "¦"
 _PROBE = f"Two  words,\tit's {_LINE_END} 42\nlines. "
 
 
@@ -37,12 +36,15 @@ class WordTokenizer:
         self.words = pa.array([], pa.string())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
         encode = Tokenizer.from_str(self.definition).encode
+        self.mark_ids = encode(_MARK, add_special_tokens=False).ids
         whole = encode(_PROBE, add_special_tokens=False).ids
         if whole != encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False).ids:
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -72,17 +74,23 @@ class WordTokenizer:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self.word_ids, self._encode_words(new.to_pylist())])
+        calls = (new.slice(at, WORDS_PER_CALL) for at in range(0, len(new), WORDS_PER_CALL))
+        encoded = (self._encode_words(some.to_pylist()) for some in calls)
+        word_ids = pa.concat_arrays([self.word_ids, *encoded])
         # The words that came first are the frequent ones, so those are what is kept.
         self.words = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS]
         self.word_ids = word_ids[:REMEMBERED_WORDS]
         return word_ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            np.add.at(counts, start + np.array(encoding.word_ids, np.int64), 1)
-        return pa.ListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
+        """Many words as one text are faster. A mark after each tells their ids apart again."""
+        marked = f" {_MARK} ".join([*words, ""])
+        (encoding,) = self.tokenizer.encode_batch_fast([marked], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        is_mark = np.isin(ids, self.mark_ids)
+        if len(self.mark_ids) == 1 and is_mark.sum() == len(words):
+            ids, owners = ids[~is_mark], np.cumsum(is_mark)[~is_mark]
+        else:
+            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids, owners = np.array(encoding.ids, np.uint32), encoding.word_ids
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words) + 1)), ids)
