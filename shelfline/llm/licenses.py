@@ -6,7 +6,7 @@ with which it shares a term, and a header that a million files repeat is scored
 says nothing itself inherits from the nearest folder above it that has a licence file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.columns import let, whole_text, with_lookup
@@ -123,28 +123,21 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
 def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """(passage, match) for those with a close template. The least ``match`` is the best.
 
-    A term's weight falls with the number of licences whose templates use it. A term that none
-    uses weighs as little as one that all use: names and years shouldn't drown a notice.
+    A term of no template weighs as little as one of all, so that names and years drown no notice.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    licenses = templates.select("license").distinct().count()
-    keys = ["license", "template"]
-    wording = materialize(_term_frequencies(templates.withColumn("template", F.md5("text")), keys))
-    rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
-    idf = materialize(wording.groupBy("term").agg(rarity.alias("idf")))
-
-    def vectors(terms: DataFrame) -> DataFrame:
-        weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-        return terms.join(idf, "term", "left").withColumn("weight", weight)
-
-    length = F.sqrt(F.sum(F.pow("weight", 2))).alias("length")
-    units = vectors(wording).join(vectors(wording).groupBy(*keys).agg(length), keys)
-    units = materialize(units.selectExpr(*keys, "term", "weight / length AS unit"))
-    found = materialize(vectors(_term_frequencies(passages, ["passage"])))
-    overlaps = found.join(units, "term").groupBy("passage", *keys)
-    scored = overlaps.agg(F.sum(F.col("weight") * F.col("unit")).alias("shared")).join(
-        found.groupBy("passage").agg(length), "passage"
+    model = _term_weights(templates.select("license", "text").dropna())
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    # The null among a term's templates stands for the passage itself, and sums its squared length.
+    partners = F.array_append(F.coalesce("templates", F.array()), F.lit(None))
+    products = (
+        _term_frequencies(passages, ["passage"])
+        .join(model, "term", "left")
+        .withColumn("partner", F.explode(partners))
+        .groupBy("passage", "partner.license", "partner.template")
+        .agg(F.sum(weight * F.coalesce("partner.unit", weight)).alias("shared"))
     )
+    own = F.max(F.when(F.col("license").isNull(), F.col("shared")))
+    scored = products.withColumn("length", F.sqrt(own.over(Window.partitionBy("passage"))))
     # Rounding keeps the order of a sum's terms from deciding a tie.
     cosine = F.round(F.col("shared") / F.col("length"), 9)
     match = F.struct(
@@ -153,7 +146,24 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
         "license",
         cosine.alias("cosine"),
     )
-    return scored.where(cosine >= min_cosine).groupBy("passage").agg(F.min(match).alias("match"))
+    close = scored.where(F.col("license").isNotNull() & (cosine >= min_cosine))
+    return close.groupBy("passage").agg(F.min(match).alias("match"))
+
+
+def _term_weights(templates: DataFrame) -> DataFrame:
+    """Each term's ``idf`` over the licences, and its part in the unit vectors of ``templates``."""
+    licenses = templates.select("license").distinct().count()
+    users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    weight = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
+    named = templates.distinct().withColumn("template", F.xxhash64("text"))
+    return materialize(
+        _term_frequencies(named, ["license", "template"])
+        .withColumn("idf", 1 + F.log((1 + licenses) / (1 + users)))
+        .withColumn("unit", weight / length)
+        .groupBy("term", "idf")
+        .agg(F.collect_list(F.struct("license", "template", "unit")).alias("templates"))
+    )
 
 
 def _folder() -> Column:
