@@ -1,14 +1,13 @@
 """Learning new match rules after the shop has changed its markup.
 
 Where a rule finds nothing in a product document although the catalog knows the value, some other
-element probably shows it. Each such element votes for the rules that would reach it. The most
-popular ones are then tried by the real extractor on products that took no part in the vote.
+element probably shows it. Each such element votes for the rules that would reach it. Every
+rule with a vote is then scored on products that took no part in the vote. A rule can be right there
+only by reaching such an element first, so one scan scores them all, however many there are.
 """
 
-import json
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.markup import Rule, Step
@@ -18,7 +17,7 @@ from shelfline.operators import extract
 from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.operators.snapshots import initial_snapshots
 from shelfline.session import materialize
-from shelfline.site import Site, rules_from_data
+from shelfline.site import Site
 
 # The rules that can be learned, and the product column that holds the known value.
 KNOWN_VALUES = {
@@ -29,8 +28,9 @@ KNOWN_VALUES = {
     "description_text": "description_text",
     "picture": "front_picture",
 }
-FINALISTS_PER_FIELD = 12
-# One url in this many is kept out of the vote, to test the finalists on.
+# Rules that read the same element as a learned one, and so get its steps.
+COMPANIONS = {"description_html": "description_text"}
+# One url in this many is kept out of the vote, to test the proposals on.
 HELD_OUT_ONE_IN = 3
 
 # A step can recognise an element by a *mark*, such as ``class=Price``, in these attributes.
@@ -38,6 +38,7 @@ MARKED_BY = ("class", "id", "itemprop")
 EVERY_ELEMENT = {
     "extent": Rule([Step()], "extent", every=True),
     "text": Rule([Step()], "text", every=True),
+    "source": Rule([Step()], "inner_html", every=True),
     "src": Rule([Step()], "link", "src", every=True),
     **{name: Rule([Step()], "attribute", name, every=True) for name in MARKED_BY},
 }
@@ -50,25 +51,53 @@ def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFra
     counts the elements that proposed it. ``agreement`` is the share of the ``tested`` held-out
     documents in which it finds the stored value, so a real change of value counts against it.
     """
-    broken = materialize(_broken_documents(product, snapshots, site))
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
-    finalists = _finalists(_proposals(broken.where(~is_held_out)), site)
-    merit = F.struct("agreement", -F.col("place"))
+    broken = materialize(_broken_documents(product, snapshots, site))
+    broken = broken.withColumn("is_held_out", is_held_out)
+    # Of equals, the one wins whose source is the stored one too, then the nearer anchor.
+    fewer = (-F.col(count) for count in ("agreeing", "found_first", "verbatim"))
+    rank = F.struct(*fewer, "distance", "anchor", "mark")
     winners = (
-        _tried(finalists, broken.where(is_held_out))
+        _proposals(broken)
         .groupBy("field")
-        .agg(F.max_by(F.struct("rule", "votes", "tested", "agreement"), merit).alias("best"))
-        .select("field", "best.*")
+        .agg(F.min_by(F.struct("anchor", "mark", "votes", "agreeing"), rank).alias("best"))
     )
-    counts = broken.select(F.explode(F.map_keys("known")).alias("field")).groupBy("field").count()
+    counts = (
+        broken.select("is_held_out", F.explode(F.map_keys("known")).alias("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("broken"), F.count_if("is_held_out").alias("tested"))
+    )
+    rules = [
+        {"name": name, "field": COMPANIONS.get(name, name), "take": take, "attribute": attribute}
+        for name, (_, take, attribute, _) in site.pick(*KNOWN_VALUES, *COMPANIONS).items()
+    ]
+    steps = F.array(_step(F.col("best.anchor")), _step(F.col("best.mark")))
+    rule = F.to_json(F.struct(steps.alias("steps"), "take", "attribute"))
     return (
-        product.sparkSession.createDataFrame(pa.table({"field": list(KNOWN_VALUES)}))
-        .join(counts.withColumnRenamed("count", "broken"), "field", "left")
+        product.sparkSession.createDataFrame(pa.Table.from_pylist(rules))
+        .join(counts, "field", "left")
         .join(winners, "field", "left")
+        .select(
+            F.col("name").alias("field"),
+            "broken",
+            F.when(F.col("best").isNotNull(), rule).alias("rule"),
+            "best.votes",
+            "tested",
+            F.try_divide("best.agreeing", "tested").alias("agreement"),
+        )
         .fillna(0, ["broken", "votes", "tested"])
     )
 
 
+def _step(mark: Column) -> Column:
+    """The ``Step`` that recognises ``mark``, as plain data."""
+    attribute, value = (F.split(mark, "=", 2)[part] for part in (0, 1))
+    return F.struct(
+        F.when(attribute == "class", value).alias("classes"),
+        F.when(attribute != "class", F.create_map(attribute, value)).alias("attributes"),
+    )
+
+
 def _as_stored(field: Column, found: Column) -> Column:
     return (
         F.when(field == "price", fit_to_column("price_cleaned", clean_price(found)))
@@ -78,7 +107,7 @@ def _as_stored(field: Column, found: Column) -> Column:
 
 
 def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
-    """(url, html, known): ``known`` maps each field that the rules miss to its stored value."""
+    """(url, html, known, description_html); ``known`` maps each missed field to its value."""
     candidates = initial_snapshots(snapshots).where(extract.may_match("html", site.rules["ready"]))
     documents = roughly_among(candidates, product, "url").select("url", "html").distinct()
     rules = {field: site.rules[field]._replace(take="exists") for field in KNOWN_VALUES}
@@ -87,7 +116,7 @@ def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> D
 
     recency = F.struct(F.coalesce("updated_at", "created_at"), "id")
     stored = product.groupBy("url").agg(
-        F.max_by(F.struct(*KNOWN_VALUES.values()), recency).alias("stored")
+        F.max_by(F.struct(*KNOWN_VALUES.values(), "description_html"), recency).alias("stored")
     )
     missed = ", ".join(
         f"'{field}', if({field} IS NULL, stored.{column}, '')"
@@ -97,86 +126,59 @@ def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> D
         join_summary(incomplete, stored, ["url"])
         .withColumn("known", F.map_filter(F.expr(f"map({missed})"), lambda _, value: value != ""))
         .where("size(known) > 0")
-        .selectExpr("url", "source AS html", "known")
+        .selectExpr("url", "source AS html", "known", "stored.description_html")
     )
 
 
-def _marks(element: str) -> Column:
-    """One row for each mark of the element in that column."""
-    classes = F.regexp_extract_all(or_empty(f"{element}.class"), F.lit(r"\S+"), 0)
-    return F.explode(
-        F.array_compact(
-            F.concat(
-                F.transform(classes, lambda name: F.concat(F.lit("class="), name)),
-                F.array(
-                    *(F.concat(F.lit(f"{name}="), f"{element}.{name}") for name in MARKED_BY[1:])
-                ),
-            )
-        )
+def _with_marks(element: Column) -> Column:
+    classes = F.regexp_extract_all(or_empty(element["class"]), F.lit(r"\S+"), 0)
+    marks = F.concat(
+        F.transform(classes, lambda name: F.concat(F.lit("class="), name)),
+        F.array(*(F.concat(F.lit(f"{name}="), element[name]) for name in MARKED_BY[1:])),
     )
+    return element.withField("marks", F.array_distinct(F.filter(marks, lambda m: m.isNotNull())))
 
 
 def _proposals(documents: DataFrame) -> DataFrame:
-    """The votes for each ``mark`` of an element with a known value, below an ``anchor`` mark."""
-    field, place = F.col("field"), F.col("hit.extent")[0]
+    """Each rule "``mark`` below ``anchor``" that reaches a known value in a voting document.
+
+    ``found_first`` and ``agreeing`` count the voting and the held-out documents in which the
+    first element that it reaches shows the value.
+    """
+    field, hit, anchor, mark = map(F.col, ("field", "hit", "anchor", "mark"))
 
     def shows_value(element: Column) -> Column:
         shown = F.when(field == "picture", element.src).otherwise(element.text)
         return _as_stored(field, shown) == F.col("value")
 
-    def encloses_hit(element: Column) -> Column:
-        return (element.extent[0] < place) & (place < element.extent[1])
+    def ancestors(inner: Column) -> Column:
+        start = inner.extent[0]
+        return F.filter("elements", lambda e: (e.extent[0] < start) & (start < e.extent[1]))
+
+    def anchors(element: Column) -> Column:
+        return F.array_distinct(F.flatten(ancestors(element).marks))
+
+    def is_reached_earlier(other: Column) -> Column:
+        is_like = (other.extent[0] < hit.extent[0]) & F.array_contains(other.marks, mark)
+        return is_like & F.array_contains(anchors(other), anchor)
 
+    nearest = F.element_at(F.filter(ancestors(hit), lambda e: F.array_contains(e.marks, anchor)), -1)
+    is_verbatim = fit_to_column("description_html", hit.source) == F.col("description_html")
     return (
         extract.scan(documents, html=EVERY_ELEMENT)
-        .withColumn("elements", F.arrays_zip(*EVERY_ELEMENT))
-        .select("elements", F.explode("known").alias("field", "value"))
+        .withColumn("elements", F.transform(F.arrays_zip(*EVERY_ELEMENT), _with_marks))
+        .select("*", F.explode("known").alias("field", "value"))
         .withColumn("hit", F.explode(F.filter("elements", shows_value)))
-        .withColumn("ancestor", F.explode(F.filter("elements", encloses_hit)))
-        .withColumn("anchor", _marks("ancestor"))
-        .withColumn("mark", _marks("hit"))
+        .withColumn("anchor", F.explode(anchors(hit)))
+        .withColumn("mark", F.explode(hit.marks))
+        .withColumn("is_first", ~F.exists("elements", is_reached_earlier))
         .groupBy("field", "anchor", "mark")
         .agg(
-            F.count("*").alias("votes"),
-            F.avg(place - F.col("ancestor.extent")[0]).alias("distance"),
+            F.expr("count_if(NOT is_held_out) AS votes"),
+            F.expr("count_if(is_first AND NOT is_held_out) AS found_first"),
+            F.expr("count_if(is_first AND is_held_out) AS agreeing"),
+            F.count_if(is_verbatim).alias("verbatim"),
+            F.avg(hit.extent[0] - nearest.extent[0]).alias("distance"),
         )
-    )
-
-
-def _finalists(proposals: DataFrame, site: Site) -> pa.Table:
-    """The few most popular proposals of each field, the nearer anchor first, each as a ``rule``."""
-
-    def step(mark: str) -> dict:
-        attribute, _, value = mark.partition("=")
-        return {"classes": value} if attribute == "class" else {"attributes": {attribute: value}}
-
-    popularity = Window.partitionBy("field").orderBy(F.desc("votes"), "distance", "anchor", "mark")
-    ranked = proposals.withColumn("place", F.row_number().over(popularity))
-    finalists = ranked.where(F.col("place") <= FINALISTS_PER_FIELD).toArrow()
-    rules = [
-        site.rules[row["field"]]._asdict() | {"steps": [step(row["anchor"]), step(row["mark"])]}
-        for row in finalists.to_pylist()
-    ]
-    return finalists.append_column("rule", pa.array(map(json.dumps, rules), pa.string()))
-
-
-def _tried(finalists: pa.Table, documents: DataFrame) -> DataFrame:
-    """The ``finalists`` with the number of ``documents`` tested, and the ``agreement`` there."""
-    rules = rules_from_data({text: json.loads(text) for text in finalists["rule"].to_pylist()})
-    contest = documents.sparkSession.createDataFrame(finalists)
-    if not rules:
-        return contest.selectExpr("*", "0L AS tested", "0D AS agreement")
-    expected = F.explode("known").alias("field", "expected")
-    tested = documents.select(expected).groupBy("field").agg(F.count("*").alias("tested"))
-    agreeing = (
-        extract.matches(documents, rules)
-        .select(F.col("field").alias("rule"), "value", expected)
-        .where(_as_stored(F.col("field"), F.col("value")) == F.col("expected"))
-        .groupBy("field", "rule")
-        .count()
-    )
-    return (
-        contest.join(tested, "field", "left")
-        .join(agreeing, ["field", "rule"], "left")
-        .withColumn("agreement", F.zeroifnull("count") / F.col("tested"))
+        .where("votes > 0")
     )

@@ -7,12 +7,9 @@ from shelfline.functions.prices import rouble_price
 from shelfline.operators.export_requests import FEMALE, MALE
 from shelfline.operators.joins import join_summary
 from shelfline.operators.ordering import cumulative
-from shelfline.operators.regression import cross_fit, product_words
+from shelfline.operators.word_models import estimate_numbers, predict_labels, product_words
 from shelfline.session import materialize
 
-# The model chooses among this many of the largest departments, far more than a shop has.
-DEPARTMENTS = 256
-
 
 def _labelled_examples(page: DataFrame, product: DataFrame, labels: DataFrame) -> DataFrame:
     """Every product's words, with the label of its category among (category_id, label)."""
@@ -28,16 +25,8 @@ def departments(category: DataFrame, page: DataFrame, product: DataFrame) -> Dat
     labels = category.selectExpr(
         "id AS category_id", "nullif(substring_index(title, ',', 1), '') AS label"
     )
-    examples = _labelled_examples(page, product, labels)
-    counts = examples.where("label IS NOT NULL").groupBy("label").count()
-    names = sorted(row.label for row in counts.orderBy(F.desc("count"), "label").take(DEPARTMENTS))
-    choices = F.lit(names).cast("array<string>")
-    one_hot = F.transform(choices, lambda choice: (choice == F.col("label")).cast("double"))
-    scored = cross_fit(
-        examples.withColumn("target", F.when(F.col("label").isin(names), one_hot)), len(names)
-    )
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.select("product_id", "label", F.try_element_at(choices, best).alias("predicted"))
+    predictions = predict_labels(_labelled_examples(page, product, labels))
+    return predictions.select("product_id", "label", "predicted")
 
 
 def department_accuracy(predictions: DataFrame) -> DataFrame:
@@ -53,10 +42,11 @@ def genders(requests: DataFrame, page: DataFrame, product: DataFrame) -> DataFra
         .groupBy("category_id")
         .agg(F.max_by("gender", F.struct("requested_at", "request_id")).alias("label"))
     )
-    target = F.when(F.col("label").isNotNull(), F.array((F.col("label") == FEMALE).cast("double")))
-    scored = cross_fit(_labelled_examples(page, product, labels).withColumn("target", target), 1)
-    return scored.selectExpr(
-        "product_id", "label", "least(greatest(coalesce(scores[0], 0.5), 0), 1) AS female_score"
+    is_female = (F.col("label") == FEMALE).cast("double")
+    return estimate_numbers(_labelled_examples(page, product, labels), is_female).selectExpr(
+        "product_id",
+        "label",
+        "round(least(greatest(coalesce(estimate, 0.5), 0), 1), 6) AS female_score",
     )
 
 
@@ -84,10 +74,9 @@ def prices(product: DataFrame, course: float, margin: float) -> DataFrame:
             product_words().alias("words"),
         )
     )
-    target = F.when(F.col("known_price").isNotNull(), F.array(F.ln("known_price")))
-    scored = cross_fit(examples.withColumn("target", target), 1)
+    scored = estimate_numbers(examples, F.ln("known_price"))
     # Known prices lie between 1 and 2 ** 63, and no estimate should stray beyond that.
-    estimate = "if(scores IS NULL, NULL, least(greatest(exp(scores[0]), 1), pow(2, 63)))"
+    estimate = "if(estimate IS NULL, NULL, least(greatest(exp(estimate), 1), pow(2, 63)))"
     return scored.selectExpr("product_id", "known_price", f"{estimate} AS estimated_price")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import timedelta
@@ -143,6 +144,34 @@ def test_one_known_price_is_enough_for_every_other_url(spark, tmp_path):
     )
 
 
+def test_rare_words_and_all_departments_are_learned(spark, tmp_path):
+    """6,000 model names tell 300 departments and the prices; 1,200 commoner words tell nothing."""
+    draw, models = random.Random(0), [n // 6 for n in range(36_000)]
+    folder = write_tables(
+        tmp_path,
+        category=[catalog_row(CATEGORY, id=n, title=f"D{n},x") for n in range(300)],
+        product_page=[catalog_row(PAGE, id=n, category_id=n) for n in range(300)],
+        product=[
+            catalog_row(
+                PRODUCT,
+                id=n,
+                url=str(n),
+                page_id=name % 300,
+                name=f"model{name} filler{draw.randrange(1200)}",
+                price_cleaned=f"{10 * 2 ** (name % 8)}€",
+            )
+            for n, name in enumerate(models)
+        ],
+    )
+    by_label = model.grouped(rows_of(suggestions.predict_department(spark, folder)), "label")
+    assert len(by_label) == 300
+    for label, rows in by_label.items():
+        assert model.column(rows, "predicted").count(label) > 0.85 * len(rows)
+    prices = rows_of(suggestions.estimate_prices(spark, folder))
+    errors = (abs(math.log(row["estimated_price"] / row["known_price"])) for row in prices)
+    assert statistics.mean(errors) < 0.15
+
+
 @pytest.mark.parametrize("products", [[], [catalog_row(PRODUCT)]])
 def test_nothing_to_learn_from(spark, tmp_path, products):
     folder = write_tables(
@@ -169,13 +198,18 @@ def test_rules_are_relearned_after_a_redesign(spark, tmp_path):
             name=f"Bag {n}",
             price_cleaned=f"{n}.50€",
             front_picture=f"https://s/{n}.jpg",
+            description_text=f"Holds {n} litres",
+            description_html=f"<p class=A>Holds {n} litres</p>",
         )
         for n in range(30)
     ]
-    redesigned = """<div class=ContentAreaWrapper>
-        <header class=Top><h2 class="Big Title">Bag {n}</h2></header>
-        <p class=Shipping><b class=Amount>4,50 €</b><p class=Offer><b class=Amount>{n},50 €</b></p>
-        <img id=Hero src={n}.jpg>"""
+    # 63 rules reach the price. The right ones are neither the nearest nor the first by name.
+    amount = '<p class="a b c d e f g"><b class="h i j k l m n">'
+    redesigned = f"""<div class=ContentAreaWrapper>
+        <header class=Top><h2 class="Big Title">Bag {{n}}</h2></header>
+        <div>{amount}4,50 €</div><div class=zOffer>{amount}{{n}},50 €</div>
+        <div class=Box><div class=Text><p class=A>Holds {{n}} litres</p></div></div>
+        <img id=Hero src={{n}}.jpg>"""
     snapshots = [
         dict(url=p["url"], html=redesigned.format(n=p["id"]), fetched_at=hour(0), state="initial")
         for p in products
@@ -184,13 +218,12 @@ def test_rules_are_relearned_after_a_redesign(spark, tmp_path):
     learned = [
         row for row in rows_of(documents.relearn_extraction_rules(spark, folder)) if row["rule"]
     ]
-    assert (
-        {row["field"]: row["agreement"] for row in learned} == {"name": 1, "price": 1, "picture": 1}
-    )
+    mended = ("name", "price", "picture", "description_text", "description_html")
+    assert {row["field"]: row["agreement"] for row in learned} == dict.fromkeys(mended, 1)
     site = SHOP.with_rules(
         rules_from_data({row["field"]: json.loads(row["rule"]) for row in learned})
     )
-    fields = ("url", "name", "price_cleaned", "front_picture")
+    fields = ("url", "name", "price_cleaned", "front_picture", *mended[-2:])
     extracted = documents.extract_products(spark, folder, site).select(*fields).collect()
     assert sorted(extracted) == sorted(tuple(p[field] for field in fields) for p in products)
 
