@@ -6,6 +6,7 @@ has matched. Everything done with the raw values it returns is a Spark expressio
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from html import unescape
 from html.entities import html5
@@ -62,6 +63,14 @@ IMPLIED_ENDS = {
     "button": (_names("button"), SCOPES),
     "a": (_names("a"), BLOCKS | SCOPES),
 }
+# For an end tag: the open elements beyond which it doesn't look. Inline tags stop at any block.
+END_BARRIERS = {
+    **dict.fromkeys(BLOCKS | _names("button object select summary"), SCOPES),
+    **dict.fromkeys(_names("caption table tbody td tfoot th thead tr"), _names("table template")),
+    **{name: IMPLIED_ENDS[name][1] for name in ("p", "li")},
+    "template": (),
+}
+NEVER_SHOWN = _names("script style template")
 LINE_BREAKERS = _names("br div h1 h2 h3 h4 h5 h6 li ol p table tr ul")
 
 _INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
@@ -91,6 +100,10 @@ class Tag(NamedTuple):
     hidden: bool = False
 
 
+# What a ``</p>`` without an open paragraph amounts to.
+LINE_BREAK = Tag("br")
+
+
 class Matcher:
     """Applies a list of rules to documents. Each step of each rule is one bit of a mask.
 
@@ -127,17 +140,19 @@ class Matcher:
     def _scan(self, html: str, url: str) -> tuple["Document", dict[int, list[int]]]:
         pieces, known = MARKUP.split(html), self._tags.get
         tags, ends, matches = [None] * len(pieces), [len(pieces)] * len(pieces), {}
-        # The innermost open element: its place, the steps that any descendant may match, those
-        # that a child may match, and its children so far. ``outer`` has the same for the others.
-        start, below, beneath, children = 0, self._first, self._first, 0
-        names, outer = [""], []
+        # The innermost open element: its name and place, the steps that any descendant may match,
+        # those that a child may match, and its children so far. ``outer`` has the same for the
+        # others, and what to put back in ``depths``, the innermost open element of each name.
+        inner, start, below, beneath, children = "", 0, self._first, self._first, 0
+        outer, depths = [], defaultdict(int)
         for at in range(1, len(pieces), 2):
             tag = tags[at] = known(pieces[at]) or self._read_tag(pieces, at)
-            ending = 1 if tag.closes == names[-1] else tag.ends and _ended_by(tag, names)
+            ending = 1 if tag.closes == inner else tag.ends and _ended_by(tag, depths, len(outer))
+            if not ending and tag.closes == "p":
+                tag = tags[at] = LINE_BREAK
             while ending:
                 ends[start] = at
-                start, below, beneath, children = outer.pop()
-                names.pop()
+                depths[inner], inner, start, below, beneath, children = outer.pop()
                 ending -= 1
             if name := tag.opens:
                 children += 1
@@ -148,10 +163,11 @@ class Matcher:
                 if name in VOID:
                     ends[at] = at + 1
                     continue
-                names.append(name)
-                outer.append((start, below, beneath, children))
-                start, beneath, children = at, below, 0
-                if steps:
+                outer.append((depths[name], inner, start, below, beneath, children))
+                depths[name], inner, start, beneath, children = len(outer), name, at, below, 0
+                if name == "template":
+                    below = beneath = 0
+                elif steps:
                     beneath, below = below | steps, below | steps & self._anywhere
         return Document(url, pieces, tags, ends), matches
 
@@ -179,10 +195,15 @@ class Matcher:
                 self._tags.clear()
                 self._fitting.clear()
             name = parsed[2].lower()
-            closing = Tag(closes=name, ends=(({name}, LISTS if name == "li" else ()),))
-            self._tags[parsed[0]] = closing if parsed[1] else self._start_tag(name, parsed[3])
+            tag = self._end_tag(name) if parsed[1] else self._start_tag(name, parsed[3])
+            self._tags[parsed[0]] = tag
         return self._tags[parsed[0]]
 
+    def _end_tag(self, name: str) -> Tag:
+        if name == "br":
+            return self._start_tag(name, "")
+        return Tag(closes=name, ends=(({name}, END_BARRIERS.get(name, BLOCKS | SCOPES)),))
+
     def _start_tag(self, name: str, source: str) -> Tag:
         attributes = {}
         for attribute, *value in ATTRIBUTE.findall(source):
@@ -201,20 +222,17 @@ class Matcher:
         if name in BLOCKS and name != "p":
             ends.append(IMPLIED_ENDS["p"])
         styles = "".join(attributes.get("style", "").lower().split()).replace("!", ";").split(";")
-        hidden = name in ("script", "style") or "hidden" in attributes or "display:none" in styles
+        hidden = name in NEVER_SHOWN or "hidden" in attributes or "display:none" in styles
         return Tag(name, None, tuple(ends), self._fitting[traits], attributes, hidden)
 
 
-def _ended_by(tag: Tag, names: list[str]) -> int:
-    """How many of the open elements ``names`` end at ``tag``."""
-    ending = 0
+def _ended_by(tag: Tag, depths: dict[str, int], depth: int) -> int:
+    """How many of the ``depth`` open elements end at ``tag``; as fast at any depth."""
+    ending, innermost = 0, depths.__getitem__
     for ended, barriers in tag.ends:
-        if not ended.isdisjoint(names):
-            for depth, name in enumerate(reversed(names), 1):
-                if name in ended:
-                    ending = max(ending, depth)
-                if name in ended or name in barriers:
-                    break
+        found = max(map(innermost, ended))
+        if found and (found == depth or found >= max(map(innermost, barriers), default=0)):
+            ending = max(ending, depth - found + 1)
     return ending
 
 

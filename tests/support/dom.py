@@ -89,9 +89,9 @@ class _Builder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "li":
-            self.handle_endtag("li")
+            self._close("li")
         if tag in BLOCKS:
-            self.handle_endtag("p")
+            self._close("p")
         element = Element(tag, {name: value or "" for name, value in reversed(attrs)}, self.open)
         element.start = self._place() + len(self.get_starttag_text())
         self.open.content.append(element)
@@ -103,6 +103,11 @@ class _Builder(HTMLParser):
     handle_startendtag = handle_starttag
 
     def handle_endtag(self, tag):
+        if not self._close(tag) and tag in ("p", "br"):
+            self.open.content.append(Element("br", {}, self.open))
+
+    def _close(self, tag) -> bool:
+        barriers = {"ul", "ol"} if tag == "li" else set() if tag in BLOCKS | {"td"} else BLOCKS
         inside = []
         for element in self.open.lineage():
             inside.append(element)
@@ -110,8 +115,10 @@ class _Builder(HTMLParser):
                 for ended in inside:
                     ended.end = self._place()
                 self.open = element.parent
-            if element.tag == tag or (tag == "li" and element.tag in ("ul", "ol")):
-                return
+                return True
+            if element.tag in barriers:
+                break
+        return False
 
     def handle_data(self, data):
         if self.open.content and isinstance(self.open.content[-1], str):

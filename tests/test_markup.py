@@ -1,5 +1,8 @@
 """The HTML matcher. All markup here is made up, much of it broken on purpose."""
 
+import time
+import timeit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,7 +27,11 @@ def find(html, *steps, take="text", attribute=None):
         ("a<br>b<br><br>c", "a\nb\nc"),
         ("a<br>b<i>c</i>", "a\nbc"),
         ("a<p>b<p>c</p>d", "a\nb\nc\nd"),
-        ("<span><p>a</span>b", "a\nb"),
+        ("<span><p>a</span>b", "ab"),
+        ("a</br>b</p>c", "a\nb\nc"),
+        ("<table><tr><td>a</div>b<td>c</table>d", "abc\nd"),
+        ("<table><tr><td><div><b>a</td><td>b</table>", "a\nb"),
+        ("a<template></div><p class=box>x</template>b", "ab"),
         ("a<p hidden>x</p>b", "ab"),
         ("a<br hidden>b", "ab"),
         ("a<i style='color:red; Display : NONE !important'>x<b>y</b></i>b", "ab"),
@@ -41,6 +48,23 @@ def test_visible_text_and_source(inner, text):
     assert find(html, BOX, take="inner_html") == [inner]
 
 
+@pytest.mark.parametrize("inline", ["b", "span"])
+def test_an_inline_end_tag_leaves_a_block_open(inline):
+    assert find(f"<{inline}><div class=box>a</{inline}>b</div>c", BOX) == ["ab"]
+
+
+def test_nothing_matches_inside_a_template():
+    assert find("<template><p><b class=box>x</template><b class=box>a</b>", BOX) == ["a"]
+
+
+def test_time_is_linear_in_the_depth():
+    def seconds(depth: int) -> float:
+        html = "<b><p><button>" + "<div></b></i>" * depth
+        return min(timeit.repeat(lambda: find(html, BOX), timer=time.thread_time, number=1))
+
+    assert seconds(16_000) < 24 * seconds(2_000)
+
+
 def test_only_the_match_and_what_is_inside_can_hide_text():
     assert find("<p hidden><b class=box>a</b></p><b class=box hidden>b</b>", BOX) == ["a", ""]
 
@@ -141,6 +165,7 @@ PIECES = [
         "<li>",
         "</li>",
         "<br>",
+        "</br>",
     ),
     *(
         "<b class='a box'>",
