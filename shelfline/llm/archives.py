@@ -139,9 +139,10 @@ def _index_entries(slices: Iterable[dict]) -> Iterator[dict]:
 
 
 def _lines(file: pa.NativeFile, member: Member, skip: int, size: int) -> Iterator[bytes]:
-    """A member's lines that start within ``size`` bytes after ``skip``; all, if it is compressed."""
+    """A member's lines that start within ``size`` bytes after ``skip``; all if it is compressed."""
     before = max(skip - 1, 0)
-    stream = io.BufferedReader(file.get_stream(member.start + before, member.size - before), 1 << 20)
+    rest = file.get_stream(member.start + before, member.size - before)
+    stream = io.BufferedReader(rest, 1 << 20)
     layers = [-zlib.MAX_WBITS] * (member.method == DEFLATED)
     layers += [16 + zlib.MAX_WBITS] * member.name.endswith(".gz")
     if layers:
@@ -242,7 +243,7 @@ def write_packages(
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")).alias("original")
+    first = F.expr("min(struct(page_id IS NULL AS unnamed, page_id, url)) AS original")
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = materialize(copies.agg(first, F.count("*").alias("copies")).where("copies > 1"))
     marked = rows.join(repeated, "digest", "left").drop("copies")

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,10 +30,7 @@ from shelfline.session import materialize, parallelism
 # Ends every document. Folding removes its punctuation, so no word can be taken for it.
 END = "</s>"
 
-_BLOCKS = (
-    "doc_ids array<bigint>, targets array<boolean>, lengths array<int>, words array<bigint>,"
-    " tokens binary"
-)
+_BLOCKS = "doc_ids array<bigint>, lengths array<int>, words array<bigint>, tokens binary"
 _LOSSES = (
     "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 )
@@ -64,30 +61,28 @@ class _Corpus:
 
 def cross_entropy_difference(
     docs: DataFrame,
-    is_target: Column,
+    targets: DataFrame,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 << 20,
     shard_grams: int = 1 << 21,
 ) -> DataFrame:
-    """One row for each row of ``docs``, with how much it is like those where ``is_target`` holds.
+    """One row for each row of ``docs``, with its likeness to those whose id is among ``targets``.
 
     Tokens are the whole text's runs of letters and digits in lower case, and an end mark. The
     columns are ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss`` and ``background_loss`` in
     bits for each token, and their difference ``score``: the lower, the more like the target.
 
-    A null or empty text is the end mark alone, and a null ``is_target`` is false. Every row counts
-    as a document, also a repeated one or one with a null id. Without other target documents the
-    score is 0. Other columns are ignored. ``block_bytes`` and ``shard_grams`` size the work that a
-    task holds at a time, and don't change the result.
+    A null or empty text is the end mark alone. Every row counts as a document, also a repeated
+    one, and one with a null ``doc_id`` is no target. Without other target documents the score is 0.
+    Other columns are ignored. ``block_bytes`` and ``shard_grams`` size the work that a task holds
+    at a time, and don't change the result.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(is_target, F.lit(False)).alias("target"),
-        F.make_valid_utf8(whole_text()).alias("text"),
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     encoded = texts.mapInArrow(lambda rows: map(_encode, text_runs(rows, block_bytes)), _BLOCKS)
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
-    corpus = _measure(blocks)
+    members = _target_members(blocks, targets)
+    corpus = _measure(blocks, members)
+    blocks = blocks.join(members.select("block", "target_rows"), "block")
     shards = math.ceil(smoothing.order * corpus.tokens[1] / shard_grams)
     shards = max(shards, 2 * parallelism(docs.sparkSession))
 
@@ -115,7 +110,6 @@ def _encode(run: pa.RecordBatch) -> pa.RecordBatch:
     words = tokens.dictionary.cast(pa.binary()).to_pylist()
     lists = {
         "doc_ids": run["doc_id"],
-        "targets": run["target"],
         "lengths": pc.list_value_length(split),
         "words": pa.array(np.fromiter(map(xxh3_64_intdigest, words), np.uint64).view(np.int64)),
     }
@@ -123,11 +117,24 @@ def _encode(run: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(row | {"tokens": [_pack(tokens.indices.to_numpy()[None])]})
 
 
-def _measure(blocks: DataFrame) -> _Corpus:
-    documents = blocks.select(F.inline(F.arrays_zip("targets", "lengths")))
-    sizes = documents.selectExpr(
-        "count_if(targets)", "count(*)", "sum(if(targets, lengths, 0))", "sum(lengths)"
-    ).first()
+def _target_members(blocks: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each block's ``target_rows`` and sizes. They are found by id, so no text is shuffled."""
+    rows = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
+    wanted = targets.select(F.col("doc_id").alias("target")).distinct()
+    marked = rows.join(wanted, F.col("col.doc_ids") == F.col("target"), "left")
+    return materialize(
+        marked.groupBy("block").agg(
+            F.expr("collect_list(pos) FILTER (WHERE target IS NOT NULL) AS target_rows"),
+            F.expr("sum(col.lengths) FILTER (WHERE target IS NOT NULL) AS target_tokens"),
+            F.count("*").alias("documents"),
+            F.sum("col.lengths").alias("tokens"),
+        )
+    )
+
+
+def _measure(blocks: DataFrame, members: DataFrame) -> _Corpus:
+    counts = (F.size("target_rows"), "documents", "target_tokens", "tokens")
+    sizes = members.agg(*map(F.sum, counts)).first()
     sizes = tuple(size or 0 for size in sizes)
     return _Corpus(blocks.select(F.explode("words")).distinct().count(), sizes[:2], sizes[2:])
 
@@ -149,7 +156,7 @@ class _Block:
 
     def __init__(self, row: pa.RecordBatch | pa.Table, order: int):
         self.number, self.doc_ids = row["block"][0], row["doc_ids"][0].values
-        self.targets = row["targets"][0].values.to_numpy(zero_copy_only=False)
+        self.targets = np.isin(np.arange(len(self.doc_ids)), row["target_rows"][0].values)
         self.lengths = row["lengths"][0].values.to_numpy().astype(np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
         words = row["words"][0].values.to_numpy().view(np.uint64)

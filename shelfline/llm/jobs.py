@@ -47,11 +47,8 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much each document reads like those labelled good and not toxic; lower is more alike."""
-    labels = read_table(spark, input_dir, "labels")
-    wanted = labels.groupBy("doc_id").agg(F.bool_and(F.expr("quality <=> 1 AND toxic <=> 0")))
-    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
-    marked = docs.join(wanted.toDF("doc_id", "is_target"), "doc_id", "left")
-    return cross_entropy_difference(marked, F.col("is_target"))
+    wanted = read_table(spark, input_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(read_table(spark, input_dir, "documents"), wanted)
 
 
 def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +68,9 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_table(spark, input_dir, "documents").withColumn("held_out", held_out)
     identified = identify_language(docs, fit_languages(docs.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte", "accepted")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "bits_per_byte", "accepted"
+    )
 
 
 def file_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def pseudonymize_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     key = spark.conf.get(KEY_SETTING, None)
     if key is None:
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    hidden = pseudonymize(read_table(spark, input_dir, "documents"), TRIAL_KEY if key is None else key)
+        key = TRIAL_KEY
+    hidden = pseudonymize(read_table(spark, input_dir, "documents"), key)
     return hidden.select(
         "doc_id",
         "text",
@@ -104,7 +104,9 @@ def pack_sequences(
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, input_dir, "documents"), tokenizer_path)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def deduplicate_lines(spark: SparkSession, input_dir: str) -> DataFrame:

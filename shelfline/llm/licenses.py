@@ -53,7 +53,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     among those of at least ``min_cosine`` wins, ties going to the first name. A bare "all rights
     reserved" wins only alone, as it also precedes many licences. ``templates`` are (license, text).
 
-    The columns are ``license``, ``cosine``, ``license_path`` (the file that says so) and ``origin``:
+    The columns are ``license``, ``cosine``, ``license_path`` (where it is stated) and ``origin``:
     ``header``, ``license_file`` or ``inherited``. All are null if nothing applies. A licence file
     that matches nothing is ``NOASSERTION``, and hides the licences further up.
 
@@ -111,7 +111,7 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` with each ``term`` of their text and its damped frequency ``tf``."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
     plain = F.regexp_replace(F.lower("text"), "licence", "license")
@@ -180,4 +180,5 @@ def _nearest_above(folders: DataFrame, license_files: DataFrame) -> DataFrame:
     ancestors = folders.select("repo", "folder").distinct().withColumn("depth", depths)
     ancestors = ancestors.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
     above = ancestors.join(materialize(stated), ["repo", "ancestor"])
-    return materialize(above.groupBy("repo", "folder").agg(F.max_by("match", "depth").alias("match")))
+    nearest = F.max_by("match", "depth").alias("match")
+    return materialize(above.groupBy("repo", "folder").agg(nearest))

@@ -143,7 +143,8 @@ def _lettered_format(name: str, pattern: str, alphabets: Sequence[str]) -> Forma
         )
 
     def write(text: Column, values: Column) -> Column:
-        new = F.zip_with(characters(text), values, lambda old, n: F.substring(alphabet(old), n + 1, 1))
+        choices = F.transform(characters(text), alphabet)
+        new = F.zip_with(choices, values, lambda letters, n: F.substring(letters, n + 1, 1))
         return F.concat_ws("", new, F.regexp_extract(text, "@.*", 0))
 
     return Format(name, pattern, read, write)

@@ -88,7 +88,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
 
 
 def fingerprint_links(rows: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Edges (node, hub) that connect the distinct ``fingerprint`` values as their close pairs do."""
+    """Edges (node, hub) that connect distinct ``fingerprint`` values as their close pairs do."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):

@@ -33,7 +33,8 @@ def pack_record(headers: dict[str, object], block: bytes) -> bytes:
 
 def unpack_record(data: bytes) -> tuple[dict[str, str], int | None, bytes]:
     """A plain or gzipped record's headers by lower-case name, its HTTP status and its payload."""
-    head, _, rest = (gzip.decompress(data) if data[:2] == GZIP_MAGIC else data).partition(_BLANK_LINE)
+    plain = gzip.decompress(data) if data.startswith(GZIP_MAGIC) else data
+    head, _, rest = plain.partition(_BLANK_LINE)
     version, headers = _fields(head)
     size = int(headers.get("content-length", -1))
     if not version.startswith("WARC/") or not 0 <= size <= len(rest):

@@ -86,11 +86,13 @@ def test_payloads_survive_small_packages_that_other_tools_can_open(spark, tmp_pa
     for package in map(zipfile.ZipFile, files):
         assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
         for part in json.loads(package.read("datapackage.json"))["resources"]:
-            assert part["hash"] == f"sha256:{hashlib.sha256(package.read(part['path'])).hexdigest()}"
+            digest = hashlib.sha256(package.read(part["path"])).hexdigest()
+            assert part["hash"] == f"sha256:{digest}"
 
 
 def test_foreign_and_damaged_packages(spark, tmp_path):
-    chunked = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunks = b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
     good = warc.pack_record({"WARC-Type": "response", "Content-Type": "application/http"}, chunked)
     # The damage below is made up for the test.
     forged = warc.pack_record({"WARC-Payload-Digest": "sha1:" + "A" * 32}, b"other")
@@ -98,7 +100,8 @@ def test_foreign_and_damaged_packages(spark, tmp_path):
     def package(record: bytes, index: str = "indexes/a.cdxj", deflated=(), **wrong) -> bytes:
         place = {"filename": "a.warc", "offset": "3", "length": len(record)} | wrong
         lines = b"!meta 0 {}\n" + warc.index_line("https://a.example/", "2020", **place)
-        lines = gzip.compress(lines[:30]) + gzip.compress(lines[30:]) if index[-2:] == "gz" else lines
+        if index.endswith(".gz"):
+            lines = gzip.compress(lines[:30]) + gzip.compress(lines[30:])
         return zipped({"archive/a.warc": b"..." + record, index: lines}, deflated)
 
     outcomes = {

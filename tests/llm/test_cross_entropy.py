@@ -4,7 +4,6 @@ from statistics import mean
 
 import pytest
 import regex
-from pyspark.sql import functions as F
 
 from shelfline.llm import jobs
 from shelfline.llm.cross_entropy import Smoothing, cross_entropy_difference
@@ -32,7 +31,8 @@ def loss(tokens: list[str], training: list[list[str]], size: int, words: int, fo
     scale = size / max(sum(len(text) - 1 for text in training), 1)
     bits = []
     for end in range(1, len(tokens)):
-        chance = (scale * counts[(tokens[end],)] + form.word_prior) / (size + form.word_prior * words)
+        chance = scale * counts[(tokens[end],)] + form.word_prior
+        chance /= size + form.word_prior * words
         for history in range(1, form.order):
             gram = tuple(tokens[max(end - history, 0) : end + 1])
             chance = scale * counts[gram] + form.context_prior * chance
@@ -47,7 +47,8 @@ def loss(tokens: list[str], training: list[list[str]], size: int, words: int, fo
 )
 def test_losses_agree_with_models_counted_without_the_document(spark, form, sizes):
     docs = with_clashes(frame(spark, DOCS), "target", "block", "score")
-    result = rows_of(cross_entropy_difference(docs, F.col("lang") == "de", form, **sizes))
+    targets = docs.union(docs).where("lang = 'de' OR doc_id IS NULL")
+    result = rows_of(cross_entropy_difference(docs, targets, form, **sizes))
     texts = list(map(tokens_of, DOCS))
     words = len({token for text in texts for token in text[1:]})
     expected = []
@@ -57,14 +58,17 @@ def test_losses_agree_with_models_counted_without_the_document(spark, form, size
         size = sum(len(text) - 1 for text in target)
         losses = (loss(own, training, size, words, form) for training in (target, others))
         expected.append((doc["doc_id"] or 0, len(own) - 1, *losses))
-    found = [(r["doc_id"] or 0, r["n_tokens"], r["target_loss"], r["background_loss"]) for r in result]
+    found = [
+        (row["doc_id"] or 0, row["n_tokens"], row["target_loss"], row["background_loss"])
+        for row in result
+    ]
     assert sorted(found) == [pytest.approx(row) for row in sorted(expected)]
     assert all((row["score"] < 0) == row["in_target"] for row in result if row["n_tokens"] == 301)
 
 
 def test_no_documents_or_no_target(spark):
-    assert not cross_entropy_difference(frame(spark, []), F.lit(True)).count()
-    aimless = cross_entropy_difference(frame(spark, DOCS[:3]), F.lit(None).cast("boolean"))
+    assert not cross_entropy_difference(frame(spark, []), frame(spark, DOCS)).count()
+    aimless = cross_entropy_difference(frame(spark, DOCS[:3]), frame(spark, []))
     assert [row["score"] for row in rows_of(aimless)] == [0, 0, 0]
 
 

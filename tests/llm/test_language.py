@@ -22,6 +22,10 @@ def model(spark):
     return fit_languages(with_clashes(rows, "gram", "size", "lowest"))
 
 
+def training_texts(lang: str) -> list[bytes]:
+    return [doc["text"].encode() for doc in TRAINING if doc["lang"] == lang]
+
+
 def byte_by_byte(text: bytes, training: list[bytes], order: int) -> float:
     followers = defaultdict(Counter)
     for known in training:
@@ -49,7 +53,7 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(model, monkeypatch, stret
     texts = ["", "t", "th", prose(50, 40), "", prose(51, 40, "ru"), "\x00日本語 erth", ""]
     expected = [
         [
-            byte_by_byte(text.encode(), [d["text"].encode() for d in TRAINING if d["lang"] == lang], 3)
+            byte_by_byte(text.encode(), training_texts(lang), 3)
             for lang in ("de", "en", "ru")
         ]
         for text in texts
@@ -67,7 +71,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
 def test_odd_rows_get_their_stated_answers(spark, model):
     mostly_german = f"{prose(60, 2000)} {prose(61, 8000, 'de')}"
     docs = [document(1, mostly_german), document(2, "日本語の文章です"), *odd_documents()]
-    result = rows_of(identify_language(with_clashes(frame(spark, docs), "score", "accepted"), model))
+    rows = with_clashes(frame(spark, docs), "score", "accepted")
+    result = rows_of(identify_language(rows, model))
     answers = tally(result, "doc_id", "lang_pred", "accepted")
     assert answers[1, "de", True] == answers[9005, "en", True] == answers[None, "en", True] == 1
     assert answers[9007, "en", True] == answers[9008, "en", True] == 2
@@ -92,5 +97,6 @@ def test_empty_tables(spark, model):
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in stored(sample, "documents")}
     held_out = [row for row in rows_of(jobs.document_languages(spark, sample)) if row["held_out"]]
-    assert {row["doc_id"] for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
+    quarter = {doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 4 == 2}
+    assert {row["doc_id"] for row in held_out} == quarter
     assert mean(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.97

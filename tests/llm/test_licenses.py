@@ -11,10 +11,12 @@ from shelfline.llm.licenses import default_templates, scan_licenses
 from tests.llm.corpus import frame, prose, tally, with_clashes, write_folder
 from tests.support.tables import rows_of
 
-FILES = pa.schema({"doc_id": pa.int64(), "repo": pa.string(), "path": pa.string(), "text": pa.string()})
+FILES = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("repo", "path", "text"), pa.string()))
 # The holders and files are made up for the tests.
 NOTICE = "Copyright 2020 Example Ltd.\nAll rights reserved.\n\n"
 GPL_HEADER = re.sub(r"(?m)^|(?<=,) ", "\n# ", TEMPLATES["GPL-3.0"][2])
+BSD_FILE = NOTICE + TEMPLATES["BSD-3-Clause"][1]
+LONG_TEXT = f"{prose(2, 30_000)}\nLicensed under CC BY-NC 4.0."
 MIT_LINE = "Released under the MIT Licence."
 
 # (repo, path, text) and the (license, origin, license_path) that it should get.
@@ -22,19 +24,19 @@ CASES = [
     ("r", "LICENSE", NOTICE + TEMPLATES["MIT"][1], "MIT", "license_file", "LICENSE"),
     ("r", "a.py", "print()", "MIT", "inherited", "LICENSE"),
     ("r", "x/y/z/b.py", None, "MIT", "inherited", "LICENSE"),
-    ("r", "lib/COPYING.txt", NOTICE + TEMPLATES["BSD-3-Clause"][1], "BSD-3-Clause", "license_file", "lib/COPYING.txt"),
+    ("r", "lib/COPYING.txt", BSD_FILE, "BSD-3-Clause", "license_file", "lib/COPYING.txt"),
     ("r", "./lib//deep/c.py", "", "BSD-3-Clause", "inherited", "lib/COPYING.txt"),
     ("r", "library/d.py", "a license to fish", "MIT", "inherited", "LICENSE"),
     ("r", "lib/e.py", f"{GPL_HEADER}\n{prose(1, 500)}", "GPL-3.0", "header", "lib/e.py"),
     ("r", "own/License.md", "Ask us first.", "NOASSERTION", "license_file", "own/License.md"),
     ("r", "own/license.py", "pass", "NOASSERTION", "inherited", "own/License.md"),
-    ("r", "tie/LICENSE-B", "Licensed under the MIT License.", "MIT", "license_file", "tie/LICENSE-B"),
-    ("r", "tie/LICENSE-A", "Licensed under the MIT License.", "MIT", "license_file", "tie/LICENSE-A"),
+    ("r", "tie/LICENSE-B", TEMPLATES["MIT"][0], "MIT", "license_file", "tie/LICENSE-B"),
+    ("r", "tie/LICENSE-A", TEMPLATES["MIT"][0], "MIT", "license_file", "tie/LICENSE-A"),
     ("r", "tie/f.py", "", "MIT", "inherited", "tie/LICENSE-A"),
     ("r", None, "", None, None, None),
     ("s", "a.py", "print()", None, None, None),
     ("s", "b.c", "// SPDX-License-Identifier: LGPL-2.1\nint x;", "LGPL-2.1", "header", "b.c"),
-    ("s", "c.txt", f"{prose(2, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "c.txt"),
+    ("s", "c.txt", LONG_TEXT, "CC-BY-NC-4.0", "header", "c.txt"),
     ("s", "d.txt", "x\n" * 20_000 + NOTICE, NO_LICENSE_GRANTED, "header", "d.txt"),
     ("s", "e.txt", TEMPLATES["BSD-2-Clause"][1], "BSD-2-Clause", "header", "e.txt"),
     ("t", "LICENSE", None, "NOASSERTION", "license_file", "LICENSE"),

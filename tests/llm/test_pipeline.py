@@ -61,7 +61,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 )
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, dropped):
     docs = with_clashes(frame(spark, odd_documents()), "accepted", "n_removed", "contaminated")
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(tmp_path, benchmark=BENCHMARK))
+    folder = write_folder(tmp_path, benchmark=BENCHMARK)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     if name == "packing":
         result = result.where("start = 0")
     else:

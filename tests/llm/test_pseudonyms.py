@@ -22,7 +22,9 @@ VALUES = {
     "email": ["jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM", "aéb_c1@example.org"],
     "key": ["0123456789abcdef0123456789abcdef01234567"],
 }
-INVALID = "1983-02-29 1899-12-31 99.99.2000 256.1.1.1 1.2.3.4.5 666-12-3456 v4.0 12345 x4111111111111111"
+INVALID = (
+    "1983-02-29 1899-12-31 99.99.2000 256.1.1.1 1.2.3.4.5 666-12-3456 v4.0 12345 x4111111111111111"
+)
 DOCS = [
     *(document(0, f"See {value}.") for values in VALUES.values() for value in values),
     document(1, INVALID),

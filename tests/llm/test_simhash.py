@@ -73,7 +73,8 @@ def test_links_connect_what_all_pairs_would(spark, budget, tile_rows):
     for spread in [12, 64, 64, 64]:
         centre = draw.getrandbits(64)
         for _ in range(250):
-            values.add(centre ^ sum(1 << bit for bit in draw.sample(range(spread), draw.randint(0, 7))))
+            flipped = draw.sample(range(spread), draw.randint(0, 7))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     values = sorted(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame(zip(signed), "fingerprint bigint")
@@ -85,7 +86,8 @@ def test_links_connect_what_all_pairs_would(spark, budget, tile_rows):
 def test_groups_of_odd_rows_agree_with_brute_force(spark):
     docs = with_clashes(frame(spark, DOCS), "fingerprint", "first", "component_id")
     found = near_duplicate_groups(docs).collect()
-    assert Counter((n, f"{value % 2**64:016x}", first) for n, value, first in found) == brute_force(DOCS)
+    in_hex = Counter((doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in found)
+    assert in_hex == brute_force(DOCS)
     assert Counter(row.component_id for row in found)[3] == 4
 
 
@@ -102,5 +104,6 @@ def test_no_documents(spark):
 
 
 def test_the_job_agrees_on_the_sample(spark, sample):
-    found = tally(rows_of(jobs.near_duplicates(spark, sample)), "doc_id", "fingerprint", "component_id")
+    result = rows_of(jobs.near_duplicates(spark, sample))
+    found = tally(result, "doc_id", "fingerprint", "component_id")
     assert found == brute_force(stored(sample, "documents"))
