@@ -42,7 +42,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group within 4 bits of SimHash on 4-word shingles.
+    """Keep the row of the smallest id from each group within 4 SimHash bits on 4-word shingles.
 
     Null ids come last, repeated rows are copies, and all texts without a word are one group.
     """
