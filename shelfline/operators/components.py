@@ -2,7 +2,8 @@
 
 In each pass every task merges the edges that it holds into stars around local roots. A node that
 got several roots ties those roots together, which gives the next, much smaller graph. Roots are
-drawn afresh in each pass, so even a long chain shrinks by a constant factor every time.
+drawn afresh in each pass, so even a long chain shrinks by a constant factor every time. Once
+the graph is counted to be small, one task ends what would take several more passes.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,10 @@ from shelfline.session import materialize
 
 # Bounds a task's memory: two million edges at Spark's default batch size.
 BATCHES_AT_ONCE = 200
+LAST_PASS_EDGES_SETTING = "spark.shelfline.lastPassEdges"
+LAST_PASS_EDGES = 250_000
+
+_STARS = "node bigint, root bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,17 +30,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes, but not by any particular one.
     """
+    few = int(edges.sparkSession.conf.get(LAST_PASS_EDGES_SETTING, str(LAST_PASS_EDGES)))
     passes = []
     for number in count():
+        edges = materialize(edges.toDF("node", "hub").where("node <> hub"))
+        if edges.count() <= few:
+            last = edges.coalesce(1).mapInArrow(_contraction(number, None), _STARS)
+            passes.append(materialize(last.toDF("node", "component")))
+            break
         # Edges to one hub meet in a task, unless there are so many that Spark splits them.
-        gathered = edges.toDF("node", "hub").where("node <> hub").hint("rebalance", "hub")
-        stars = materialize(gathered.mapInArrow(_contraction(number), "node bigint, root bigint"))
+        gathered = edges.hint("rebalance", "hub")
+        stars = materialize(gathered.mapInArrow(_contraction(number, BATCHES_AT_ONCE), _STARS))
         roots = stars.groupBy("node").agg(
             F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("is_split")
         )
         passes.append(roots.select("node", "component"))
-        if roots.where("is_split").isEmpty():
-            break
         edges = join_summary(stars, roots.where("is_split"), ["node"]).select("root", "component")
     components = passes.pop()
     for earlier in reversed(passes):
@@ -54,12 +63,12 @@ def label_groups(members: DataFrame, edges: DataFrame, *summaries) -> DataFrame:
     return join_summary(labelled, labelled.groupBy("component").agg(*summaries), ["component"])
 
 
-def _contraction(seed: int) -> Callable:
+def _contraction(seed: int, batches_at_once: int | None) -> Callable:
     # Multiplying by an odd number shuffles the 64-bit ids, the same way in every task.
     shuffle = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * 2 + 1
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, BATCHES_AT_ONCE)):
+        while held := list(islice(batches, batches_at_once)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(held).columns])
             _, first, places = np.unique(
                 ends.view(np.uint64) * shuffle, return_index=True, return_inverse=True
