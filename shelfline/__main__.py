@@ -36,6 +36,8 @@ OPTIONS = {
     "rules": {"type": lambda path: rules_from_data(_json_file(path)), "help": "JSON file"},
     "options": {"type": _json_file, "help": "JSON file with JDBC properties, such as the login"},
     "category_ids": {"type": int, "nargs": "+"},
+    "add_urls": {"nargs": "+"},
+    "remove_ids": {"type": int, "nargs": "+"},
     "browser_grid": {"help": "address of a Selenium grid that renders product pages"},
 }
 
@@ -50,6 +52,8 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, Pace):
             live = {"action": "store_const", "const": Pace(live=True), "help": "keep running"}
             parser.add_argument("--live", dest=name, default=default, **live)
+        elif default is None:
+            parser.add_argument(flag)
         elif not callable(default):
             parser.add_argument(
                 flag, type=type(default), default=default, help=f"default: {default}"
@@ -57,11 +61,15 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(
-        prog="shelfline", description="Product-catalog jobs for Spark."
-    )
+    parser = argparse.ArgumentParser("shelfline", description="Product-catalog jobs for Spark.")
+    run_command(parser, all_jobs(), arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, jobs: dict[str, Callable], arguments: list[str] | None
+) -> None:
+    """Offer the ``jobs`` as commands with their parameters as options, and run the chosen one."""
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    jobs = all_jobs()
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)

@@ -9,7 +9,8 @@ PAGE_PARAMETER = "Page="
 PAGE_NUMBER_DIGITS = len(str(2**31))
 
 
-def _without_final_digits(text: Column) -> Column:
+def without_final_digits(text: Column) -> Column:
+    """Of a url, this is what a category and all its listings have in common."""
     return F.regexp_replace(text, r"(?<![0-9])[0-9]++\z", "")
 
 
@@ -26,7 +27,7 @@ def page_url_template(pager_hrefs: Column, url: Column, base: str) -> Column:
     href = F.get(pager_hrefs, 0)
     return F.when(F.size(pager_hrefs) == 0, url).when(
         href.rlike(rf"(?i){PAGE_PARAMETER}[0-9]+\z"),
-        F.concat(F.lit(base), _without_final_digits(href)),
+        F.concat(F.lit(base), without_final_digits(href)),
     )
 
 
@@ -51,7 +52,7 @@ def listing_readings(url: Column) -> Column:
     ``page_no`` is null for the url as a whole, which is the listing of a one-page category.
     """
     digits = F.least(
-        F.length(url) - F.length(_without_final_digits(url)), F.lit(PAGE_NUMBER_DIGITS)
+        F.length(url) - F.length(without_final_digits(url)), F.lit(PAGE_NUMBER_DIGITS)
     )
     widths = F.filter(F.sequence(F.lit(0), digits), lambda n: ~F.right(url, n).startswith("0"))
     return F.transform(

@@ -4,15 +4,21 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of ``plans`` and ``streaming`` whose first parameter is ``spark``."""
+    """The jobs of ``plans`` and ``streaming``."""
     modules = (
         import_module(module.name)
         for package in map(import_module, ("shelfline.plans", "shelfline.streaming"))
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of ``modules`` whose first parameter is ``spark``."""
     return {
         name: function
         for module in modules

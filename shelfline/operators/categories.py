@@ -1,12 +1,9 @@
 """The life of a category: registration, profiling, completion, a new id and removal."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import or_empty
-from shelfline.functions.times import instant
 from shelfline.operators.frontier import pending_categories
 from shelfline.operators.joins import join_summary
 from shelfline.operators.walks import follow_moves
@@ -58,12 +55,13 @@ def profiled_categories(category: DataFrame, profiles: DataFrame, updated_at: Co
     return applied.selectExpr(*CATEGORY.columns)
 
 
-def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) -> DataFrame:
+def settle_profiles(category: DataFrame, profiles: DataFrame, updated_at: Column) -> DataFrame:
     """The pending categories after profiling until their url stops moving.
 
     Adds the number of ``passes`` applied and the ``outcome``: ``settled``, ``loop``, ``failed``
     on reaching a url without a profile, or ``closed`` for a done category, which stops being
-    pending after one pass. ``profiles`` is read several times.
+    pending after one pass. ``updated_at`` may use the last profile's ``fetched_at``. ``profiles``
+    is read several times.
     """
     pending = pending_categories(category)
     walks = follow_moves(
@@ -81,7 +79,9 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
             "last": F.coalesce(F.when(~is_closed, F.col("last")), "url"),
         }
     )
-    applied = profiles.selectExpr("url AS last", "struct(template, title, last_page) AS profile")
+    applied = profiles.selectExpr(
+        "url AS last", "fetched_at", "struct(template, title, last_page) AS profile"
+    )
     return (
         ended.join(applied, "last", "left")
         .withColumns(
@@ -89,7 +89,7 @@ def settle_profiles(category: DataFrame, profiles: DataFrame, now: datetime) ->
                 "url": F.coalesce("profile.template", "url"),
                 "title": F.coalesce("profile.title", "title"),
                 "last_page": F.coalesce("profile.last_page", "last_page"),
-                "updated_at": F.coalesce(F.when(F.col("passes") > 0, instant(now)), "updated_at"),
+                "updated_at": F.coalesce(F.when(F.col("passes") > 0, updated_at), "updated_at"),
             }
         )
         .selectExpr(*CATEGORY.columns, "outcome", "passes")

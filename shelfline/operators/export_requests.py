@@ -14,11 +14,13 @@ from shelfline.session import materialize
 MALE = "Мужской"
 FEMALE = "Женский"
 COURSE_RANGE = (0, 500)
+# The terms of a form that is left blank.
+BLANK_TERMS = {"gender": "", "course": 1.0, "margin": 0.0}
 
 
-def _form_number(field: str, if_blank: float) -> Column:
+def _form_number(field: str) -> Column:
     typed = trim_white_space(or_empty(field))
-    return F.when(typed == "", if_blank).otherwise(plain_decimal(typed))
+    return F.when(typed == "", BLANK_TERMS[field]).otherwise(plain_decimal(typed))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             "request_id",
             "category_id",
             or_empty("gender").alias("gender"),
-            _form_number("course", 1.0).alias("course"),
-            _form_number("margin", 0.0).alias("margin"),
+            _form_number("course").alias("course"),
+            _form_number("margin").alias("margin"),
         )
         .withColumns({"accepted": accepted, "within_form": accepted & as_offered})
     )
@@ -52,6 +54,20 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     )
 
 
+def current_terms(category: DataFrame, requests: DataFrame, validated: DataFrame) -> DataFrame:
+    """The terms of each stored or requested category: those of its last accepted ``request``."""
+    times = requests.groupBy("request_id").agg(F.max("requested_at").alias("requested_at"))
+    terms = F.struct(F.col("request_id").alias("request"), *BLANK_TERMS)
+    latest = (
+        validated.where("accepted")
+        .join(times, "request_id")
+        .groupBy("category_id")
+        .agg(F.max_by(terms, F.struct("requested_at", "request_id")).alias("terms"))
+    )
+    wanted = category.selectExpr("id AS category_id").join(latest, "category_id", "full")
+    return wanted.select("category_id", "terms.*").fillna(BLANK_TERMS)
+
+
 def outdated_exports(requests: DataFrame, page: DataFrame, scrapes: DataFrame) -> DataFrame:
     """For each request, how many pages of its category were known then, and since repriced or new.
 

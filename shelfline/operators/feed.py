@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import cells
 from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
-from shelfline.operators.joins import among, join_summary
+from shelfline.operators.joins import among, join_summary, tiled_join
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize, parallelism
 
@@ -79,6 +79,8 @@ VERBATIM = ("manufacturer", "front_picture")
 PRODUCT_VALUES = (*QUOTES_SWAPPED, *VERBATIM, "price_cleaned")
 
 RECORDS_PER_PART = 50_000
+# Spark gives files five digits of their task's number; more tasks would upset the name order.
+MAX_WRITERS = 99_999
 
 
 def repriced(product: DataFrame, course: float, margin: float) -> DataFrame:
@@ -218,7 +220,8 @@ def feed_blocks(
 
     ``first_record`` places a block in its feed, where products ascend by their column
     ``order_by``. It is summed once per category, however many feeds that has. The long texts are
-    joined last, by product id, so they never gather by category.
+    joined last, by product id, so they never gather by category. Only feeds with a ``request_id``
+    may share a category. The result is stored, as files and manifests all read it.
     """
     pages = among(page, feeds, ["category_id"])
     exported = products_with_category(pages, product).selectExpr(
@@ -235,17 +238,18 @@ def feed_blocks(
         first_record.alias("first_record"),
     )
     texts = product.selectExpr("id AS product_id", *PRODUCT_VALUES)
-    blocks = texts.join(join_summary(placed, feeds, ["category_id"]), "product_id")
+    join = tiled_join if "request_id" in feeds.columns else join_summary
+    blocks = texts.join(join(placed, feeds, ["category_id"]), "product_id")
     frames = feeds.withColumns(
         {"first_record": F.lit(1), "lines": F.array_repeat(_bare_line("frame"), len(FRAME))}
     )
-    return feed_values(blocks).unionByName(frames, allowMissingColumns=True)
+    return materialize(feed_values(blocks).unionByName(frames, allowMissingColumns=True))
 
 
 def in_parts(
     blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART
 ) -> DataFrame:
-    """Deal the blocks out to tasks in consecutive parts of about ``part_records`` records.
+    """Deal the blocks out to ascending tasks, in parts of about ``part_records`` records.
 
     A huge feed is thus made by many tasks. A block is cut only if it is longer than a part.
     """
@@ -259,7 +263,8 @@ def in_parts(
             "part": F.expr(f"(first_record + skipped - 1) div {part_records}"),
         }
     )
-    return parts.repartition(parallelism(blocks.sparkSession), *feed_key, "part")
+    tasks = min(parallelism(blocks.sparkSession), MAX_WRITERS)
+    return parts.repartitionByRange(tasks, *feed_key, "part")
 
 
 def feed_records(blocks: DataFrame, *keys: str) -> DataFrame:
@@ -288,7 +293,8 @@ def feed_texts(blocks: DataFrame, *keys: str) -> DataFrame:
 def unreadable_prices(blocks: DataFrame, *keys: str) -> DataFrame:
     """The products that go out with an empty price cell because their price cannot be read."""
     unreadable = blocks.where("product_id IS NOT NULL AND price IS NULL")
-    return unreadable.select(*keys, "product_id", "price_cleaned")
+    error = F.lit("unreadable_price").alias("error")
+    return unreadable.select(*keys, "product_id", "price_cleaned", error)
 
 
 def feed_totals(blocks: DataFrame, *keys: str) -> DataFrame:
@@ -298,3 +304,9 @@ def feed_totals(blocks: DataFrame, *keys: str) -> DataFrame:
         F.sum(F.size("lines")).alias("records"),
         (F.count("product_id") - F.count("price")).alias("price_errors"),
     )
+
+
+def feed_checksums(blocks: DataFrame, *keys: str) -> DataFrame:
+    """Each feed's ``checksum``: the sum of the CRC-32 of "number:text" over its records."""
+    checksum = F.sum(F.crc32(F.concat_ws(":", "record_no", "csv_record")))
+    return feed_texts(blocks, *keys).groupBy(*keys).agg(checksum.alias("checksum"))

@@ -10,6 +10,7 @@ from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
 from shelfline.functions.text import set_fingerprint
 from shelfline.operators import feed, products
+from shelfline.operators.ids import ids_in_use, last_before_free_stretch
 from shelfline.operators.joins import apply_changes, roughly_among
 from shelfline.session import materialize
 
@@ -93,9 +94,11 @@ def scrape_effects(
     margin: float,
 ) -> ScrapeEffects:
     """What merging the browser records would do to the feed."""
-    scraped = materialize(products.products_from_browser(scrapes, page, product, size))
+    in_use = ids_in_use(product, product_id=size).union(size.select("id"))
+    last_id = last_before_free_stretch(in_use)
+    scraped = materialize(products.products_from_browser(scrapes, page, product, last_id))
     old_size = size.join(scraped.selectExpr("id AS product_id"), "product_id", "left_semi")
-    new_size = apply_changes(old_size, products.sizes_from_browser(scrapes, scraped, size))
+    new_size = apply_changes(old_size, products.sizes_from_browser(scrapes, scraped, size, last_id))
     before = _comparable_blocks(roughly_among(product, scraped, "id"), old_size, course, margin)
     after = _comparable_blocks(scraped, new_size, course, margin)
     return ScrapeEffects(_changed_blocks(before, after), scraped, new_size)

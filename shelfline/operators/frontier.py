@@ -1,18 +1,20 @@
 """Pending work: which categories, listings and product pages still need a visit."""
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.navigation import listing_readings, listing_url
+from shelfline.functions.navigation import listing_readings, listing_url, without_final_digits
 from shelfline.functions.text import or_empty
 from shelfline.operators.extract import read_documents
 from shelfline.operators.joins import roughly_among, union_all
-from shelfline.operators.ordering import OrderedGroups, cumulative
+from shelfline.operators.ordering import OrderedGroups
 from shelfline.operators.snapshots import current_documents, initial_snapshots
 from shelfline.session import materialize, parallelism
 from shelfline.site import Site
 
 PAGES_PER_CHUNK = 1_000
+LISTING_KEY = ["url", "last_page"]
 
 
 def pending_categories(category: DataFrame) -> DataFrame:
@@ -20,6 +22,12 @@ def pending_categories(category: DataFrame) -> DataFrame:
     return category.where("NOT is_done OR updated_at IS NULL")
 
 
+def without_copies(category: DataFrame) -> DataFrame:
+    """One category for all ``copies`` with the same listings, so that those cost no more work."""
+    copies = category.groupBy(*LISTING_KEY)
+    return copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+
+
 def pending_pages(page: DataFrame) -> DataFrame:
     """(page_id, category_id, url) of the pages that aren't done."""
     return page.where("NOT is_done").selectExpr("id AS page_id", "category_id", "url")
@@ -59,13 +67,13 @@ def sample_pending_pages(page: DataFrame, size: int, seed: int) -> DataFrame:
 def in_priority_order(category: DataFrame, name: str, weight: Column) -> DataFrame:
     """Add ``name``, the running total of ``weight`` by priority descending, then by id."""
     within = OrderedGroups(category, ["priority"], ["id"]).running_totals(category, _own=weight)
-    rank = (-F.col("priority").cast("int")).alias("_rank")
-    levels = category.groupBy(rank).agg(F.sum(weight).alias("_level_total"))
-    through = cumulative(levels, "_rank", "_level_total", F.sum).toDF("_rank", "_through")
     # A priority is a smallint, which bounds the number of levels.
-    offsets = F.broadcast(levels.join(through, "_rank"))
-    placed = within.select("*", rank).join(offsets, "_rank")
-    return placed.selectExpr(*category.columns, f"_through - _level_total + _own AS {name}")
+    levels = category.groupBy("priority").agg(F.sum(weight).alias("total")).toArrow()
+    levels = levels.sort_by([("priority", "descending")])
+    ahead = pc.subtract(pc.cumulative_sum(levels["total"]), levels["total"])
+    offsets = category.sparkSession.createDataFrame(levels.set_column(1, "_ahead", ahead))
+    placed = within.join(F.broadcast(offsets), "priority")
+    return placed.selectExpr(*category.columns, f"_ahead + _own AS {name}")
 
 
 def expand_listing_pages(category: DataFrame) -> DataFrame:
@@ -97,11 +105,17 @@ def listing_queue(category: DataFrame) -> DataFrame:
     )
 
 
+def near_listings(rows: DataFrame, category: DataFrame) -> DataFrame:
+    """All ``rows`` whose url is a listing of a pending category, and few others; no shuffle."""
+    return roughly_among(rows, pending_categories(category), without_final_digits(F.col("url")))
+
+
 def match_listings(documents: DataFrame, category: DataFrame) -> DataFrame:
     """Pair each row of ``documents`` with the ``category_id`` of each category listing its url.
 
     A url is read backwards into a category url and a page number. So the work follows the
-    documents that exist, even if a broken pager claims two billion pages.
+    documents that exist, even if a broken pager claims two billion pages. ``category`` comes from
+    ``without_copies``, and its ``copies`` are passed on.
     """
     readings = documents.select("*", F.inline(listing_readings(F.col("url"))))
     listed = category.where("last_page >= 1").selectExpr(
@@ -109,24 +123,32 @@ def match_listings(documents: DataFrame, category: DataFrame) -> DataFrame:
         "url AS category_url",
         "last_page > 1 AS is_paged",
         "last_page AS _last",
+        "copies",
     )
     return (
         readings.withColumn("is_paged", F.col("page_no").isNotNull())
         .join(listed, ["category_url", "is_paged"])
         .where("coalesce(page_no, 1) <= _last")
-        .select(*documents.columns, "category_id")
+        .select(*documents.columns, "category_id", "copies")
     )
 
 
 def task_counts(category: DataFrame, listing: DataFrame, product_task: DataFrame) -> DataFrame:
-    """One row per url that pending work needs; ``stages`` counts its tasks in each stage."""
-    urls = {"category": pending_categories(category), "listing": listing, "product": product_task}
+    """One row per url that pending work needs; ``stages`` counts its tasks in each stage.
+
+    A row of ``listing`` stands for as many tasks as its column ``copies`` says.
+    """
+    urls = {
+        "category": pending_categories(category).selectExpr("url", "1 AS copies"),
+        "listing": listing.select("url", "copies"),
+        "product": product_task.selectExpr("url", "1 AS copies"),
+    }
     counts = (
-        F.struct(F.lit(stage).alias("stage"), F.count_if(F.col("stage") == stage).alias("tasks"))
+        F.expr(f"named_struct('stage', '{stage}', 'tasks', sum(if(stage = '{stage}', copies, 0)))")
         for stage in urls
     )
     return (
-        union_all(rows.select("url", F.lit(stage).alias("stage")) for stage, rows in urls.items())
+        union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in urls.items())
         .groupBy("url")
         .agg(F.filter(F.array(*counts), lambda stage: stage.tasks > 0).alias("stages"))
     )
@@ -136,7 +158,7 @@ def missing_documents(
     category: DataFrame, page: DataFrame, product: DataFrame, snapshots: DataFrame
 ) -> DataFrame:
     """The urls that pending work needs and whose current document is absent or empty."""
-    listing = expand_listing_pages(pending_categories(category))
+    listing = expand_listing_pages(without_copies(pending_categories(category)))
     tasks = task_counts(category, listing, product_tasks(page, product))
     # Any text outranks an empty document, so this flag settles ties just as the html would.
     newest = F.max(F.struct("fetched_at", (or_empty("html") != "").alias("has_html")))
@@ -156,7 +178,7 @@ def unusable_documents(
 ) -> DataFrame:
     """The urls that pending work needs and whose current document its stage cannot use."""
     fetched = initial_snapshots(snapshots).select("url").distinct()
-    listing = match_listings(fetched, pending_categories(category))
+    listing = match_listings(fetched, without_copies(pending_categories(category)))
     tasks = materialize(task_counts(category, listing, product_tasks(page, product)))
     documents = current_documents(roughly_among(snapshots, tasks, "url")).join(tasks, "url")
     found = read_documents(documents, site, profile=True, readiness=True)

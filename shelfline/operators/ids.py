@@ -12,24 +12,33 @@ FLOOR = 1 << 40
 STRETCH_BITS = 48
 
 
-def ids_in_use(table: DataFrame, children: DataFrame, column: str) -> DataFrame:
-    """The ids of ``table``, and those its ``children`` point at, so no new row adopts orphans."""
-    return table.select("id").union(children.select(column))
+def ids_in_use(table: DataFrame, **children: DataFrame) -> DataFrame:
+    """The ids of ``table``, and those in the named column of its children, even of orphans."""
+    ids = table.select("id")
+    for column, rows in children.items():
+        ids = ids.union(rows.select(column))
+    return ids
 
 
-def assign_ids(rows: DataFrame, key: list[str], in_use: DataFrame) -> DataFrame:
-    """Fill in the null ``id`` values of ``rows``, which are unique by ``key``.
+def assign_ids(rows: DataFrame, key: list[str], last_id: int) -> DataFrame:
+    """Fill in the null ``id`` values of ``rows``, which are unique by ``key``, above ``last_id``.
 
     The ids are unique by construction, which 64-bit hashes of billions of keys would not be.
-    They depend on the keys and the ids in use, never on row order or partitioning.
+    They depend on the keys and ``last_id``, never on row order or partitioning.
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(F.col("id").isNotNull(), *key))
-    fresh = F.lit(_last_before_free_stretch(in_use)) + (turn.cast("bigint") - 1) * LANES + lane + 1
+    fresh = F.lit(last_id) + (turn.cast("bigint") - 1) * LANES + lane + 1
     return rows.withColumn("id", F.coalesce("id", fresh))
 
 
-def _last_before_free_stretch(in_use: DataFrame) -> int:
+def highest_given(rows: DataFrame, last_id: int) -> int:
+    """The highest id that ``assign_ids`` gave to ``rows`` above ``last_id``, or that itself."""
+    given = rows.where(F.col("id").between(last_id, last_id + (1 << STRETCH_BITS)))
+    return given.agg(F.max("id")).first()[0] or last_id
+
+
+def last_before_free_stretch(in_use: DataFrame) -> int:
     """The highest id, unless that is too near the end of the 64-bit range."""
     stretches = (
         in_use.where("id >= 0")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.session import parallelism
@@ -29,7 +29,7 @@ def among(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
     return join_summary(rows, others.select(*on).distinct(), on, "left_semi")
 
 
-def roughly_among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+def roughly_among(rows: DataFrame, others: DataFrame, column: Column | str) -> DataFrame:
     """All of ``rows`` whose ``column`` occurs in ``others``, and perhaps more, without a shuffle.
 
     Use it to drop wide rows at the scan, ahead of an exact join. Only hash slots are broadcast,
@@ -68,11 +68,6 @@ def _tile_counts(rows: DataFrame, on: list[str], name: str) -> DataFrame:
     return rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
 
 
-def filter_by_key(rows: DataFrame, column: str, keys: list | None) -> DataFrame:
-    """The rows whose ``column`` is among ``keys``; all of them if ``keys`` is None."""
-    return rows if keys is None else rows.where(F.col(column).isin(keys))
-
-
 def apply_changes(table: DataFrame, changed: DataFrame) -> DataFrame:
     """``table`` with the ``changed`` rows added, or put in place of those with their id.
 

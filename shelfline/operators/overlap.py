@@ -12,13 +12,16 @@ from shelfline.functions.text import set_fingerprint
 from shelfline.operators.components import label_groups
 from shelfline.operators.feed import products_with_category
 from shelfline.operators.joins import join_summary, tiled_join
+from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize
 
 # Two categories are linked if they share at least one in this many of their urls.
 LINK_ONE_IN = 10
+# The holders of a bundle that is in more categories are first tried against one of them.
+WIDESPREAD = 16
 
 
-def _shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
+def shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
     """One row per category and bundle that it shares with others.
 
     ``weight`` is the bundle's number of urls, ``spread`` its number of categories, and ``urls``
@@ -41,21 +44,21 @@ def _shared_bundles(page: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def _pair_counts(bundles: DataFrame, *details: str) -> DataFrame:
-    """The ``shared_urls`` of each pair of categories ``a`` and ``b``, with their ``details``."""
+def _pair_counts(left: DataFrame, right: DataFrame, keep: str, *details: str) -> DataFrame:
+    """The ``shared_urls`` of categories ``a`` and ``b``, in the bundles where ``keep`` holds."""
     holder = F.struct("category_id", "urls", *details)
     pairs = tiled_join(
-        bundles.select("bundle", "weight", holder.alias("a")),
-        bundles.select("bundle", holder.alias("b")),
+        left.select("bundle", "weight", holder.alias("a")),
+        right.withColumn("b", holder).drop("weight", "spread", "category_id", "urls", *details),
         ["bundle"],
     )
-    ordered = pairs.where("a.category_id < b.category_id")
-    return ordered.groupBy("a", "b").agg(F.sum("weight").alias("shared_urls"))
+    return pairs.where(keep).groupBy("a", "b").agg(F.sum("weight").alias("shared_urls"))
 
 
 def category_overlap(page: DataFrame, product: DataFrame) -> DataFrame:
     """Every pair of categories with a product url in common, and their Jaccard similarity."""
-    return _pair_counts(_shared_bundles(page, product)).selectExpr(
+    bundles = shared_bundles(page, product)
+    return _pair_counts(bundles, bundles, "a.category_id < b.category_id").selectExpr(
         "a.category_id AS category_a",
         "b.category_id AS category_b",
         "a.urls AS urls_a",
@@ -69,42 +72,90 @@ def _is_link(shared: str, urls_a: str, urls_b: str) -> Column:
     return F.expr(f"{LINK_ONE_IN + 1} * ({shared}) >= {urls_a} + {urls_b}")
 
 
-def category_groups(category: DataFrame, page: DataFrame, product: DataFrame) -> DataFrame:
-    """Each stored category's group under chains of links.
+def _with_spare_bundles(bundles: DataFrame) -> DataFrame:
+    """Mark the widest bundles of each category as ``is_spare`` while they alone can make no link.
 
-    Only connectivity matters, so a url that is in every category need not pair them all. If one
-    bundle suffices to link two categories, it also links each of them to its smallest holder.
-    Any other link rests on two bundles or more, and so shows without each category's most
-    widespread bundle, which is then looked up just for the pairs found.
+    All categories rank bundles in one order, so the narrowest bundle that two linked ones share is
+    spare in neither. ``cutoff`` is the place of a category's first other bundle, ``spare_urls``
+    the weight before it, and ``hub`` a bundle's smallest holder. A category that has nothing but
+    spare bundles is dropped.
     """
-    stored_pages = page.join(category.selectExpr("id AS category_id"), "category_id", "left_semi")
-    bundles = _shared_bundles(stored_pages, product)
-
-    smallest = bundles.groupBy("bundle").agg(
-        F.min(F.struct("urls", "category_id")).alias("smallest")
+    ranked = bundles.withColumn("place", F.struct(-F.col("spread"), "bundle"))
+    hubs = bundles.groupBy("bundle").agg(F.min(F.struct("urls", "category_id")).alias("hub"))
+    widest_first = OrderedGroups(ranked, ["category_id"], ["place"])
+    summed = widest_first.running_totals(ranked, so_far=F.col("weight"))
+    rows = materialize(join_summary(summed.select(*ranked.columns, "so_far"), hubs, ["bundle"]))
+    suffices = LINK_ONE_IN * F.col("so_far") >= F.col("urls")
+    suffices &= _is_link("so_far", "urls", "hub.urls")
+    cutoffs = (
+        rows.where(suffices)
+        .groupBy("category_id")
+        .agg(F.min("place").alias("cutoff"), F.expr("min(so_far - weight) AS spare_urls"))
     )
-    by_one_bundle = (
-        join_summary(bundles, smallest, ["bundle"])
-        .where(_is_link("weight", "urls", "smallest.urls"))
-        .select("category_id", "smallest.category_id")
+    marked = join_summary(rows, cutoffs, ["category_id"])
+    return materialize(marked.withColumn("is_spare", F.expr("place < cutoff")))
+
+
+def _links_to_hubs(bundles: DataFrame) -> DataFrame:
+    """(category_id, hub) where the widespread bundles alone link a holder to a bundle's hub."""
+    wide = bundles.where(F.col("spread") > WIDESPREAD)
+    spokes = wide.where("NOT is_spare").select("category_id", "urls", "hub").distinct()
+    of_hubs = wide.selectExpr("struct(urls, category_id) AS hub", "bundle", "weight")
+    return (
+        tiled_join(spokes, of_hubs, ["hub"])
+        .join(wide, ["bundle", "category_id"], "left_semi")
+        .groupBy("category_id", "urls", "hub")
+        .agg(F.sum("weight").alias("shared_urls"))
+        .where(_is_link("shared_urls", "urls", "hub.urls"))
+        .select("category_id", "hub")
     )
 
-    widest = bundles.groupBy("category_id").agg(
-        F.max_by("bundle", F.struct("spread", "bundle")).alias("widest")
+
+def link_candidates(bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some (node, hub) links, and pairs among which lie all further ones that connect anything.
+
+    Spare bundles pair nobody, and neither does a bundle two holders that are linked to its hub.
+    So a url that is in every category costs no all-pairs step, whether or not it links them.
+    """
+    marked = _with_spare_bundles(bundles)
+    spokes = materialize(_links_to_hubs(marked))
+    details = ("cutoff", "spare_urls")
+    holders = materialize(
+        marked.where("NOT is_spare")
+        .join(spokes.withColumn("is_spoke", F.lit(True)), spokes.columns, "left")
+        .select(*bundles.columns, *details, "is_spoke")
     )
-    narrower = join_summary(bundles, widest, ["category_id"]).where("bundle <> widest")
-    pairs = _pair_counts(materialize(narrower), "widest")
-    for own, other in ("ab", "ba"):
-        probes = pairs.selectExpr("*", f"{own}.widest AS bundle", f"{other}.category_id")
-        held = bundles.selectExpr("bundle", "category_id", f"weight AS widest_of_{own}")
-        pairs = probes.join(held, ["bundle", "category_id"], "left").drop("bundle", "category_id")
-    # If each holds the other's widest bundle, it is one and the same.
-    shared = "shared_urls + coalesce(widest_of_a, widest_of_b, 0)"
-    by_several = pairs.where(_is_link(shared, "a.urls", "b.urls"))
-
-    links = by_one_bundle.toDF("node", "hub").union(
-        by_several.select("b.category_id", "a.category_id")
+    once = "is_spoke OR a.category_id < b.category_id"
+    pairs = _pair_counts(holders.where("is_spoke IS NULL"), holders, once, *details)
+    return spokes.selectExpr("category_id AS node", "hub.category_id AS hub"), pairs
+
+
+def _verified(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The ``pairs`` that are links. What is uncounted is spare in the one with the later cutoff."""
+    sides = pairs.selectExpr(
+        "if(a.cutoff >= b.cutoff, a, b) AS a", "if(a.cutoff >= b.cutoff, b, a) AS b", "shared_urls"
+    )
+    possible = materialize(sides.where(_is_link("shared_urls + a.spare_urls", "a.urls", "b.urls")))
+    is_link = _is_link("shared_urls", "a.urls", "b.urls")
+    unsure = possible.where(~is_link).selectExpr("*", "a.category_id")
+    cutoffs = unsure.select("category_id", "a.cutoff").distinct()
+    spare = bundles.join(cutoffs, "category_id").where("struct(-spread, bundle) < cutoff")
+    completed = (
+        tiled_join(unsure, spare.select("category_id", "bundle", "weight"), ["category_id"])
+        .withColumn("category_id", F.col("b.category_id"))
+        .join(bundles, ["bundle", "category_id"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.expr("max(shared_urls) + sum(weight) AS shared_urls"))
     )
+    return possible.union(completed).where(is_link).select("a.category_id", "b.category_id")
+
+
+def category_groups(category: DataFrame, page: DataFrame, product: DataFrame) -> DataFrame:
+    """Each stored category's group under chains of links."""
+    stored_pages = page.join(category.selectExpr("id AS category_id"), "category_id", "left_semi")
+    bundles = shared_bundles(stored_pages, product)
+    spokes, pairs = link_candidates(bundles)
+    links = spokes.union(_verified(pairs, bundles))
     groups = label_groups(
         category.select("id"),
         links,

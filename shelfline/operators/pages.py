@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.categories import url_error
-from shelfline.operators.frontier import match_listings, pending_categories
+from shelfline.operators.frontier import (
+    LISTING_KEY,
+    match_listings,
+    pending_categories,
+    without_copies,
+)
 from shelfline.operators.ids import assign_ids
-from shelfline.operators.joins import join_summary, set_flag
-
-LISTING_KEY = ["url", "last_page"]
-
-
-def _models(category: DataFrame) -> DataFrame:
-    """One category for all that have the same listings, so that copies cost no further matching."""
-    return category.groupBy(*LISTING_KEY).agg(F.min("id").alias("id"))
+from shelfline.operators.joins import join_summary, set_flag, tiled_join
+from shelfline.session import materialize
 
 
 def _copies(category: DataFrame, models: DataFrame) -> DataFrame:
@@ -28,18 +27,18 @@ def category_links(category: DataFrame, listings: DataFrame) -> DataFrame:
     Returns category_id, url, the first ``seen_at``, and the ``error`` if it cannot be stored.
     """
     pending = pending_categories(category)
-    models = _models(pending)
-    return (
+    models = without_copies(pending)
+    found = materialize(
         match_listings(listings, models)
         .selectExpr("category_id AS model_id", "explode(links) AS url", "seen_at")
         .groupBy("model_id", "url")
         .agg(F.min("seen_at").alias("seen_at"))
-        .join(_copies(pending, models), "model_id")
-        .select("category_id", "url", "seen_at", url_error("url").alias("error"))
     )
+    links = tiled_join(found, _copies(pending, models), ["model_id"])
+    return links.select("category_id", "url", "seen_at", url_error("url").alias("error"))
 
 
-def new_pages(page: DataFrame, links: DataFrame, ids_in_use: DataFrame) -> DataFrame:
+def new_pages(page: DataFrame, links: DataFrame, last_id: int) -> DataFrame:
     """A pending page for each of the storable ``links`` that its category doesn't have yet."""
     absent = links.where("error IS NULL").join(page, ["category_id", "url"], "left_anti")
     rows = absent.selectExpr(
@@ -51,7 +50,7 @@ def new_pages(page: DataFrame, links: DataFrame, ids_in_use: DataFrame) -> DataF
         "category_id",
         "0S AS retry",
     )
-    return assign_ids(rows, ["category_id", "url"], ids_in_use)
+    return assign_ids(rows, ["category_id", "url"], last_id)
 
 
 def mark_pages_done(page: DataFrame, scraped: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def delisted_pages(category: DataFrame, page: DataFrame, listings: DataFrame) ->
     Only categories whose every listing has links are judged, so a failed fetch delists nothing.
     ``listings`` is read several times.
     """
-    models = _models(category)
+    models = without_copies(category)
     listed = match_listings(listings, models).withColumnRenamed("category_id", "id")
     fully_seen = listed.groupBy("id").count().join(models, "id").where("count = last_page")
     judged = _copies(category, fully_seen)

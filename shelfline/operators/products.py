@@ -13,7 +13,8 @@ from shelfline.functions.sizes import size_reports
 from shelfline.functions.text import fit_to_column
 from shelfline.functions.times import instant
 from shelfline.operators.extract import content_columns
-from shelfline.operators.ids import assign_ids, ids_in_use
+from shelfline.operators.ids import assign_ids
+from shelfline.operators.joins import among, roughly_among
 from shelfline.schemas import CONTENT, SIZE
 
 PRODUCT_KEY = ["page_id", "url"]
@@ -40,23 +41,15 @@ def merged_products(product: DataFrame, scraped: DataFrame) -> DataFrame:
     return merged.drop("first_at", "last_at", "is_repeat")
 
 
-def with_new_ids(rows: DataFrame, product: DataFrame, size: DataFrame) -> DataFrame:
-    """Give the product ``rows`` that lack an id one that neither table uses."""
-    return assign_ids(rows, PRODUCT_KEY, ids_in_use(product, size, "product_id"))
-
-
-def changed_sizes(
-    size: DataFrame, reports: DataFrame, in_use: DataFrame | None = None
-) -> DataFrame:
+def changed_sizes(size: DataFrame, reports: DataFrame, last_id: int) -> DataFrame:
     """The size rows that (product_id, value, available) ``reports`` add or alter.
 
-    ``is_new`` tells which. Sizes that aren't reported stay as they are. If ``size`` is only a
-    part of the table, ``in_use`` gives the ids of the whole.
+    ``is_new`` tells which; those get ids above ``last_id``. Sizes that aren't reported stay.
     """
     stored = size.selectExpr(*SIZE_KEY, "id", "available AS was_available")
     differing = reports.join(stored, SIZE_KEY, "left").where("NOT available <=> was_available")
     rows = differing.selectExpr(*SIZE.columns, "id IS NULL AS is_new")
-    return assign_ids(rows, SIZE_KEY, size if in_use is None else in_use)
+    return assign_ids(rows, SIZE_KEY, last_id)
 
 
 def size_rows(products: DataFrame) -> DataFrame:
@@ -65,7 +58,7 @@ def size_rows(products: DataFrame) -> DataFrame:
 
 
 def products_from_documents(
-    tasks: DataFrame, documents: DataFrame, product: DataFrame, size: DataFrame, now: datetime
+    tasks: DataFrame, documents: DataFrame, product: DataFrame, last_id: int, now: datetime
 ) -> DataFrame:
     """The product rows, with ``sizes``, of the (page_id, url) ``tasks`` with a usable document.
 
@@ -75,12 +68,14 @@ def products_from_documents(
     scrapes = tasks.select(*PRODUCT_KEY).join(usable, "url", "left_semi")
     times = {"first_at": instant(now), "last_at": instant(now), "is_repeat": F.lit(False)}
     merged = merged_products(product, scrapes.withColumns(times))
-    return with_new_ids(merged, product, size).join(usable, "url")
+    return assign_ids(merged, PRODUCT_KEY, last_id).join(usable, "url")
 
 
 def scrapes_of_unknown_pages(scrapes: DataFrame, page: DataFrame) -> DataFrame:
     """Browser records whose page is gone, kept whole so that they can be applied later."""
-    unknown = scrapes.join(page.selectExpr("id AS page_id"), "page_id", "left_anti")
+    visited = scrapes.select("page_id").distinct()
+    gone = visited.join(page.selectExpr("id AS page_id"), "page_id", "left_anti")
+    unknown = among(roughly_among(scrapes, gone, "page_id"), gone, ["page_id"])
     return unknown.select(*scrapes.columns).distinct()
 
 
@@ -90,28 +85,25 @@ def with_stored_url(scrapes: DataFrame) -> DataFrame:
 
 
 def products_from_browser(
-    scrapes: DataFrame, page: DataFrame, product: DataFrame, size: DataFrame
+    scrapes: DataFrame, page: DataFrame, product: DataFrame, last_id: int
 ) -> DataFrame:
     """The product rows that the browser records of known pages add or overwrite.
 
-    The records are first reduced to one per product, so a much visited page skews no join.
+    The records are first reduced to one per product, so a much visited page skews no join. Pages,
+    times and ids are settled on the keys alone, so the long texts cross just that one shuffle.
     """
-    cleaned = with_stored_url(scrapes.withColumns(content_columns()))
-    latest = (
-        cleaned.groupBy(*PRODUCT_KEY)
-        .agg(
-            F.max(F.struct(*SCRAPE_ORDER, *CONTENT)).alias("latest"),
-            F.min("scraped_at").alias("first_at"),
-            (F.min("scrape_id") != F.max("scrape_id")).alias("is_repeat"),
-        )
-        .select(*PRODUCT_KEY, "latest.*", "first_at", "is_repeat")
-        .withColumnRenamed("scraped_at", "last_at")
-        .drop("scrape_id")
+    by_product = with_stored_url(scrapes.withColumns(content_columns())).groupBy(*PRODUCT_KEY)
+    visits = by_product.agg(
+        F.min("scraped_at").alias("first_at"),
+        F.max("scraped_at").alias("last_at"),
+        (F.min("scrape_id") != F.max("scrape_id")).alias("is_repeat"),
     )
-    known = merged_products(product, latest).join(
+    known = merged_products(product, visits).join(
         page.selectExpr("id AS page_id"), "page_id", "left_semi"
     )
-    return with_new_ids(known, product, size)
+    latest = by_product.agg(F.max(F.struct(*SCRAPE_ORDER, *CONTENT)).alias("latest"))
+    content = latest.select(*PRODUCT_KEY, "latest.*").drop(*SCRAPE_ORDER)
+    return assign_ids(known, PRODUCT_KEY, last_id).join(content, PRODUCT_KEY)
 
 
 def latest_browser_sizes(scrapes: DataFrame) -> DataFrame:
@@ -126,10 +118,12 @@ def latest_browser_sizes(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def sizes_from_browser(scrapes: DataFrame, scraped: DataFrame, size: DataFrame) -> DataFrame:
+def sizes_from_browser(
+    scrapes: DataFrame, scraped: DataFrame, size: DataFrame, last_id: int
+) -> DataFrame:
     """The size rows that browser records add or alter for the ``scraped`` product rows."""
     reports = with_product_id(latest_browser_sizes(scrapes), scraped)
-    return changed_sizes(size, reports.select(*SIZE_KEY, "available"))
+    return changed_sizes(size, reports.select(*SIZE_KEY, "available"), last_id)
 
 
 def with_product_id(rows: DataFrame, product: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ def _proposals(documents: DataFrame) -> DataFrame:
         is_like = (other.extent[0] < hit.extent[0]) & F.array_contains(other.marks, mark)
         return is_like & F.array_contains(anchors(other), anchor)
 
-    nearest = F.element_at(F.filter(ancestors(hit), lambda e: F.array_contains(e.marks, anchor)), -1)
+    anchoring = F.filter(ancestors(hit), lambda element: F.array_contains(element.marks, anchor))
+    nearest = F.element_at(anchoring, -1)
     is_verbatim = fit_to_column("description_html", hit.source) == F.col("description_html")
     return (
         extract.scan(documents, html=EVERY_ELEMENT)

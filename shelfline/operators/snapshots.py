@@ -24,6 +24,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def html_digest() -> Column:
+    """What tells documents apart without their html; empty for a failed fetch, never null."""
+    return or_empty(F.sha2("html", 256))
+
+
+def unlogged(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Those of ``documents`` that the log ``snapshots`` doesn't hold yet."""
+    fetch = ["url", "state", "fetched_at"]
+    nearby = roughly_among(snapshots, documents, F.struct(*fetch))
+    logged = nearby.select(*fetch, html_digest().alias("digest"))
+    absent = documents.withColumn("digest", html_digest()).join(logged, logged.columns, "left_anti")
+    return absent.select(*documents.columns)
+
+
 def initial_snapshots(snapshots: DataFrame) -> DataFrame:
     """The documents as loaded, before any click."""
     return snapshots.where(F.col("state") == INITIAL)
@@ -75,7 +89,7 @@ def compact_history(snapshots: DataFrame) -> DataFrame:
     """One row for each run of fetches that returned the same content."""
     versions = OrderedGroups(snapshots, ["url", "state"], ["fetched_at"], ties=["html"])
     # Neighbours are compared by digest, so that no html is carried from one slice to the next.
-    digested = snapshots.distinct().withColumn("digest", or_empty(F.sha2("html", 256)))
+    digested = snapshots.distinct().withColumn("digest", html_digest())
     fetches = versions.neighbours(digested, "digest")
     fetches = fetches.withColumn("is_change", F.expr("NOT previous.digest <=> digest"))
     return (

@@ -116,7 +116,7 @@ def predict_labels(examples: DataFrame) -> DataFrame:
 
 
 def _with_folds(examples: DataFrame, answer: str) -> DataFrame:
-    """One known url is a fold by itself, so that the few urls of a tiny catalog cannot share one."""
+    """One known url is a fold by itself, so that the few urls of a tiny catalog can't share one."""
     (first_url,) = examples.where(F.col(answer).isNotNull()).agg(F.min("url")).first()
     by_hash = F.pmod(F.xxhash64("url"), F.lit(FOLDS - 1)) + 1
     return examples.withColumn("fold", F.when(F.col("url") == first_url, 0).otherwise(by_hash))

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.navigation import may_be_template
 from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
-from shelfline.functions.times import DEFAULT_RUN_TIME
+from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, feed, products
 from shelfline.operators.export_requests import MALE
 from shelfline.operators.joins import apply_changes
 from shelfline.operators.snapshots import current_documents
-from shelfline.plans.feeds import export_categories
-from shelfline.plans.stages import Crawl
+from shelfline.plans.feeds import category_blocks
+from shelfline.plans.stages import CRAWL_ERROR, Crawl
 from shelfline.schemas import CATALOG, CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT
 from shelfline.session import materialize
 from shelfline.site import SHOP, Site
+from shelfline.sources.feed_files import write_feeds
 from shelfline.sources.store import TableStore
 
 
@@ -63,7 +64,7 @@ def settle_category_profiles(
     reachable = category.select("url").union(templates)
     documents = extract.read_documents(current_documents(snapshots, reachable), site, profile=True)
     profiles = materialize(categories.valid_profiles(documents))
-    settled = materialize(categories.settle_profiles(category, profiles, run_time))
+    settled = materialize(categories.settle_profiles(category, profiles, instant(run_time)))
     store.publish({CATEGORY: apply_changes(category, settled)})
     return settled.select("id", "outcome", "passes", "url", "title", "last_page")
 
@@ -157,12 +158,24 @@ def crawl_to_feed(
     gender: str = MALE,
     course: float = DEFAULT_COURSE,
     margin: float = DEFAULT_MARGIN,
+    part_records: int = feed.RECORDS_PER_PART,
 ) -> DataFrame:
-    """Build a catalog from submissions and documents alone and export it; returns the records."""
+    """Build a catalog from submissions and documents alone and export it; returns the records.
+
+    Products with an unreadable price join ``crawl_error`` as the stage ``export``.
+    """
     store = TableStore(spark, input_dir, output_dir)
-    if not store.version:
+    if "crawl_cycle" not in store.notes:
         for table in CATALOG:
             store.declare(table)
     Crawl(store, run_time, site).run_cycle()
-    blocks = export_categories(store, gender, course, margin, order_by="url")
+    blocks = category_blocks(store, gender, course, margin, order_by="url")
+    folder = store.new_folder("feeds")
+    write_feeds(blocks, ["category_id"], folder, part_records)
+    unpriced = feed.unreadable_prices(blocks).selectExpr(
+        "'export' AS stage", "product_id AS id", "error"
+    )
+    errors = store.read(CRAWL_ERROR).where("stage <> 'export'")
+    errors = errors.unionByName(unpriced.join(store.read(PRODUCT).select("id", "url"), "id"))
+    store.publish({CRAWL_ERROR: errors}, feeds=folder)
     return feed.feed_texts(blocks, "category_id")

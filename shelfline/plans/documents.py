@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.functions.markup import Rule
 from shelfline.operators import extract, rule_learning, snapshots
 from shelfline.schemas import PRODUCT, RESPONSE, SNAPSHOT, WEB_PAGE
+from shelfline.session import new_shared_folder
 from shelfline.site import ARTICLE_RULES, SHOP, Site
 from shelfline.sources.store import TableStore, read_table
 from shelfline.sources.web import read_saved_pages
@@ -18,10 +19,10 @@ def _current(spark: SparkSession, input_dir: str, with_thumbnail: bool = False)
 def load_raw_responses(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode raw HTTP responses and add them to the output folder's document log."""
+    """Decode raw HTTP responses and add those that are new to the document log."""
     store = TableStore(spark, input_dir, output_dir)
     decoded = snapshots.decode_responses(store.read(RESPONSE))
-    store.append_to_log(SNAPSHOT, decoded)
+    store.log_documents(decoded)
     return decoded
 
 
@@ -30,7 +31,8 @@ def load_html_files(
 ) -> DataFrame:
     """Add saved pages, each named by its percent-encoded url, to the output's document log."""
     decoded = snapshots.decode_responses(read_saved_pages(spark, files_dir))
-    TableStore(spark, files_dir, output_dir).append_to_log(SNAPSHOT, decoded)
+    output_dir = output_dir or new_shared_folder(spark, "output")
+    TableStore(spark, output_dir, output_dir).log_documents(decoded)
     return decoded
 
 

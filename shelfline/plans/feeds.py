@@ -1,7 +1,8 @@
 """Exporting import feeds, and checking them.
 
-``course`` is roubles per euro, and ``margin`` the roubles added to every converted price. A job
-that writes feeds leaves their folder in the commit's note ``feeds``.
+``course`` is roubles per euro, and ``margin`` the roubles added to every converted price. An
+export leaves the folder of its feeds and their manifest in the commit's note ``feeds``. A feed's
+files hold at most ``part_records`` records each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
 from shelfline.operators import export_requests, feed, feed_quality
 from shelfline.operators.export_requests import MALE
-from shelfline.operators.joins import filter_by_key
+from shelfline.operators.feed import RECORDS_PER_PART
 from shelfline.operators.products import PRODUCT_KEY
 from shelfline.schemas import CATALOG, CATEGORY, EXPORT_REQUEST, PAGE, PRODUCT, SCRAPE, SIZE
 from shelfline.session import materialize, together
+from shelfline.sources import publication
 from shelfline.sources.feed_files import read_feeds, write_feeds
 from shelfline.sources.store import TableStore, read_table, read_tables
 
@@ -28,37 +30,80 @@ def export_feed(
     course: float = DEFAULT_COURSE,
     margin: float = DEFAULT_MARGIN,
     category_ids: list[int] | None = None,
+    part_records: int = RECORDS_PER_PART,
 ) -> DataFrame:
-    """Write the CSV feed of every category, or of ``category_ids``; returns the records."""
+    """Write the CSV feed of every category, or of ``category_ids``; returns the records.
+
+    An id that has no products, stored or not, gets a feed of just the opening records.
+    """
     store = TableStore(spark, input_dir, output_dir)
-    blocks = export_categories(store, gender, course, margin, category_ids)
-    return feed.feed_records(blocks, "category_id")
+    blocks = category_blocks(store, gender, course, margin, category_ids)
+    return feed.feed_records(_export(store, blocks, ["category_id"], part_records), "category_id")
 
 
 def export_requested_feeds(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    part_records: int = RECORDS_PER_PART,
 ) -> DataFrame:
     """Write a CSV feed for every readable request, on its own terms; returns the records' text."""
     store = TableStore(spark, input_dir, output_dir)
     requests = materialize(export_requests.validate_requests(store.read(EXPORT_REQUEST)))
-    rejected = export_requests.rejected_requests(requests)
+    store.replace("rejected_request", export_requests.rejected_requests(requests))
     accepted = requests.where("accepted")
     blocks = feed.feed_blocks(accepted, *store.read_below(accepted))
-    return feed.feed_texts(
-        _export(store, blocks, REQUEST_KEY, rejected_request=rejected), *REQUEST_KEY
-    )
+    return feed.feed_texts(_export(store, blocks, REQUEST_KEY, part_records), *REQUEST_KEY)
 
 
 def read_feed_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    part_records: int = RECORDS_PER_PART,
 ) -> DataFrame:
     """Export every category and read the files back as the importing shop will, block by block."""
     store = TableStore(spark, input_dir, output_dir)
-    export_categories(store, MALE, DEFAULT_COURSE, DEFAULT_MARGIN)
+    blocks = category_blocks(store, MALE, DEFAULT_COURSE, DEFAULT_MARGIN)
+    _export(store, blocks, ["category_id"], part_records)
     return read_feeds(spark, store.notes["feeds"])
 
 
-def export_categories(
+def publish_category_feeds(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    part_records: int = RECORDS_PER_PART,
+) -> DataFrame:
+    """Publish each category's current feed where its id alone finds it; returns the manifest.
+
+    A feed has the terms of its category's last accepted request, or those of a blank form.
+    """
+    store = TableStore(spark, input_dir, output_dir)
+    requests = store.read(EXPORT_REQUEST)
+    validated = export_requests.validate_requests(requests)
+    feeds = materialize(export_requests.current_terms(store.read(CATEGORY), requests, validated))
+    blocks = feed.feed_blocks(feeds, *map(store.read, FEED_TABLES))
+    manifest = publication.publish(blocks, store.output_dir, part_records)
+    columns = ("location", "products", "records", "feed_bytes", "checksum", "parts")
+    store.publish(
+        {
+            "published_feed": manifest.join(feeds, "category_id").selectExpr(
+                "category_id", "request AS request_id", *columns
+            ),
+            "rejected_request": export_requests.rejected_requests(validated),
+            "price_error": feed.unreadable_prices(blocks, "category_id"),
+        }
+    )
+    return store.read("published_feed").drop("parts")
+
+
+def hand_out_feed(spark: SparkSession, input_dir: str, category_id: int) -> DataFrame:
+    """The files of a category's published feed, in order; fails if one is lost or altered."""
+    return publication.checked_parts(spark, input_dir, int(category_id))
+
+
+def category_blocks(
     store: TableStore,
     gender: str,
     course: float,
@@ -66,23 +111,26 @@ def export_categories(
     category_ids: list[int] | None = None,
     order_by: str = "id",
 ) -> DataFrame:
-    """Write and commit the feeds of all stored categories or of some; returns their blocks."""
-    chosen = filter_by_key(store.read(CATEGORY), "id", category_ids).selectExpr("id AS category_id")
-    tables = map(store.read, FEED_TABLES) if category_ids is None else store.read_below(chosen)
-    blocks = feed.feed_blocks(feed.with_terms(chosen, gender, course, margin), *tables, order_by)
-    return _export(store, blocks, ["category_id"])
-
-
-def _export(store: TableStore, blocks: DataFrame, feed_key: list[str], **tables) -> DataFrame:
-    parts, folder = feed.in_parts(blocks, feed_key), store.new_folder("feeds")
-    tables["price_error"] = feed.unreadable_prices(blocks, *feed_key)
+    """The feed blocks of all stored categories, or of those with the given ids."""
+    if category_ids is None:
+        chosen = store.read(CATEGORY).selectExpr("id AS category_id")
+        tables = map(store.read, FEED_TABLES)
+    else:
+        chosen = store.spark.createDataFrame(zip(set(category_ids)), "category_id bigint")
+        tables = store.read_below(chosen)
+    return feed.feed_blocks(feed.with_terms(chosen, gender, course, margin), *tables, order_by)
+
+
+def _export(store: TableStore, blocks: DataFrame, key: list[str], part_records: int) -> DataFrame:
+    """Write and commit the feeds of ``blocks`` with their price errors, and pass the blocks on."""
+    folder = store.new_folder("feeds")
     together(
         store.spark,
-        lambda: write_feeds(parts, feed_key, folder),
-        lambda: [store.replace(name, rows) for name, rows in tables.items()],
+        lambda: write_feeds(blocks, key, folder, part_records),
+        lambda: store.replace("price_error", feed.unreadable_prices(blocks, *key)),
     )
     store.commit(feeds=folder)
-    return parts
+    return blocks
 
 
 def reprice_products(
@@ -152,6 +200,7 @@ def export_feed_delta(
     gender: str = MALE,
     course: float = DEFAULT_COURSE,
     margin: float = DEFAULT_MARGIN,
+    part_records: int = RECORDS_PER_PART,
 ) -> DataFrame:
     """Write feeds of just the products in ``feed_delta``, as scraped; returns the records' text.
 
@@ -164,7 +213,7 @@ def export_feed_delta(
     affected = feed.products_with_category(page, product).select("category_id").distinct()
     feeds = feed.with_terms(affected, gender, course, margin)
     blocks = feed.feed_blocks(feeds, page, product, effects.size, order_by="url")
-    return feed.feed_texts(_export(store, blocks, ["category_id"]), "category_id")
+    return feed.feed_texts(_export(store, blocks, ["category_id"], part_records), "category_id")
 
 
 def feed_readiness(

@@ -1,12 +1,26 @@
 """Changes to the catalog outside the crawl cycle. Each job's tables are published as one change."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import categories, extract, frontier, history, pages, products
+from shelfline.functions.times import DEFAULT_RUN_TIME, instant
+from shelfline.operators import categories, edits, extract, frontier, history, pages, products
+from shelfline.operators.edits import RECEIPT
 from shelfline.operators.joins import among, apply_changes, set_flag, union_all
 from shelfline.operators.snapshots import current_documents
-from shelfline.schemas import CATEGORY, PAGE, PRODUCT, REKEY, REMOVAL, SCRAPE, SIZE, SNAPSHOT
+from shelfline.schemas import (
+    CATEGORY,
+    PAGE,
+    PRODUCT,
+    REKEY,
+    REMOVAL,
+    SCRAPE,
+    SIZE,
+    SNAPSHOT,
+    SUBMISSION,
+)
 from shelfline.session import materialize
 from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
@@ -17,8 +31,8 @@ def upsert_products(
 ) -> DataFrame:
     """Merge browser records into the products, the last one winning; returns the product table."""
     store = TableStore(spark, input_dir, output_dir)
-    scrapes, page, product, size = map(store.read, (SCRAPE, PAGE, PRODUCT, SIZE))
-    changed = materialize(products.products_from_browser(scrapes, page, product, size))
+    scrapes, page, product = tables = list(map(store.read, (SCRAPE, PAGE, PRODUCT)))
+    changed = materialize(products.products_from_browser(*tables, store.last_id(PRODUCT)))
     store.publish(
         {
             PRODUCT: apply_changes(product, changed),
@@ -31,12 +45,14 @@ def upsert_products(
 def upsert_sizes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge browser records into products and sizes; returns the sizes with their product's key."""
     store = TableStore(spark, input_dir, output_dir)
-    scrapes, page, product, size = map(store.read, (SCRAPE, PAGE, PRODUCT, SIZE))
-    changed = materialize(products.products_from_browser(scrapes, page, product, size))
+    scrapes, page, product = tables = list(map(store.read, (SCRAPE, PAGE, PRODUCT)))
+    changed = materialize(products.products_from_browser(*tables, store.last_id(PRODUCT)))
+    size = store.read(SIZE)
+    resized = products.sizes_from_browser(scrapes, changed, size, store.last_id(SIZE))
     store.publish(
         {
             PRODUCT: apply_changes(product, changed),
-            SIZE: apply_changes(size, products.sizes_from_browser(scrapes, changed, size)),
+            SIZE: apply_changes(size, resized),
             "quarantined_scrape": products.scrapes_of_unknown_pages(scrapes, page),
         }
     )
@@ -67,9 +83,8 @@ def repair_interrupted_scrapes(
         current_documents(store.read(SNAPSHOT), frontier.pending_pages(page)), site
     )
     repairs = materialize(interrupted.join(shown, "url", "left"))
-    changed = materialize(
-        products.changed_sizes(size, repairs.selectExpr("product_id", "inline(sizes)"))
-    )
+    reports = repairs.selectExpr("product_id", "inline(sizes)")
+    changed = materialize(products.changed_sizes(size, reports, store.last_id(SIZE)))
     store.publish(
         {
             SIZE: apply_changes(size, changed),
@@ -152,6 +167,41 @@ def remove_categories(
     )
 
 
+def edit_categories(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    add_urls: list[str] | None = None,
+    remove_ids: list[int] | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Add urls under ids that the catalog gives, and remove categories; returns the receipts.
+
+    The commands are ``add_urls`` and ``remove_ids``, or without either the logs of submissions and
+    removals. An output folder answers each logged command once, however often the job runs.
+    """
+    store = TableStore(spark, input_dir, output_dir)
+    from_logs = add_urls is None and remove_ids is None
+    table = RECEIPT if from_logs else RECEIPT._replace(name=f"direct_{RECEIPT.name}")
+    if not from_logs or table.name not in store.tables:
+        store.declare(table)
+    if from_logs:
+        adds, removals = store.read(SUBMISSION), store.read(REMOVAL)
+    else:
+        adds = spark.createDataFrame(enumerate(add_urls or [], 1), "id bigint, url string")
+        adds = adds.withColumn("submitted_at", instant(run_time))
+        removals = spark.createDataFrame(zip(remove_ids or []), "category_id bigint")
+    answered, catalog = store.read(table), store.catalog()
+    commands = materialize(edits.commands(adds, removals).join(answered, [*table.key], "left_anti"))
+    last_id = edits.last_category_id(catalog, store.notes.get("last_category_id", 0))
+    receipts = materialize(edits.receipts(commands, catalog, last_id))
+    store.publish(
+        edits.applied(receipts, catalog) | {table: answered.union(receipts.select(*table.columns))},
+        last_category_id=last_id + receipts.where("outcome = 'added'").count(),
+    )
+    return store.read(table)
+
+
 def rekey_categories(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

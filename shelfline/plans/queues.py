@@ -53,7 +53,7 @@ def fetch_pending_urls(
     product_visit = web.browser_visit(browser_grid, site) if browser_grid else visit
     missing = frontier.missing_documents(*map(store.read, WORK_TABLES))
     fetched = materialize(web.fetch_documents(missing, site, visit, product_visit, connections))
-    store.append_to_log(SNAPSHOT, fetched)
+    store.log_documents(fetched)
     return fetched.selectExpr("url", "state", "octet_length(html) AS html_bytes", "error")
 
 

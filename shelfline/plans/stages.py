@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, frontier, pages, products
 from shelfline.operators.constraints import check_constraints
-from shelfline.operators.ids import ids_in_use
 from shelfline.operators.joins import apply_changes
 from shelfline.operators.snapshots import current_documents
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION, Table
@@ -20,7 +19,7 @@ from shelfline.sources.store import TableStore
 
 STAGES = ("register", "profile", "discover", "scrape", "finish_scrape", "audit")
 
-# What the last run could not use. ``id`` is that of the submission, category or page.
+# What the last run could not use. ``id`` is that of the submission, category, page or product.
 CRAWL_ERROR = Table("crawl_error", "stage string, id bigint, url string, error string")
 
 log = logging.getLogger(__name__)
@@ -53,11 +52,16 @@ class Crawl:
         """
         cycle = self.store.notes.get("crawl_cycle")
         if cycle and (earlier := datetime.fromisoformat(cycle["run_time"])) != self.run_time:
-            replace(self, run_time=earlier).run_cycle()
+            replace(self, run_time=earlier)._continue(cycle, STAGES[-1])
             cycle = None
         if not cycle:
             cycle = {"run_time": self.run_time.isoformat(), "finished": []}
             self.store.declare(CRAWL_ERROR)
+        elif stop_after in cycle["finished"]:
+            log.warning("the cycle of %s has run; give another run time to go on", self.run_time)
+        self._continue(cycle, stop_after)
+
+    def _continue(self, cycle: dict, stop_after: str) -> None:
         for stage in STAGES[len(cycle["finished"]) : STAGES.index(stop_after) + 1]:
             self._run_stage(stage)
             cycle = cycle | {"finished": [*cycle["finished"], stage]}
@@ -80,23 +84,26 @@ class Crawl:
         self._write(CATEGORY, apply_changes(category, profiled), "profile", errors)
 
     def discover(self) -> None:
-        category, page, product, snapshots = map(
-            self.store.read, (CATEGORY, PAGE, PRODUCT, SNAPSHOT)
-        )
-        listings = extract.listings(current_documents(snapshots).select("url", "html"), self.site)
+        category, page, snapshots = map(self.store.read, (CATEGORY, PAGE, SNAPSHOT))
+        current = current_documents(frontier.near_listings(snapshots, category))
+        listings = extract.listings(current.select("url", "html"), self.site)
         seen = listings.withColumn("seen_at", instant(self.run_time))
         links = materialize(pages.category_links(category, seen))
-        added = pages.new_pages(page, links, ids_in_use(page, product, "page_id"))
+        added = pages.new_pages(page, links, self.store.last_id(PAGE))
         rejected = links.where("error IS NOT NULL").withColumnRenamed("category_id", "id")
         self._write(PAGE, page.unionByName(added), "discover", rejected)
 
     def scrape(self) -> None:
         """Merge the products. The scraped ones are kept with their sizes for ``finish_scrape``."""
-        page, product, size, snapshots = map(self.store.read, (PAGE, PRODUCT, SIZE, SNAPSHOT))
+        page, product, snapshots = map(self.store.read, (PAGE, PRODUCT, SNAPSHOT))
         tasks = frontier.product_tasks(page, product)
         current = current_documents(snapshots, tasks, with_thumbnail=True)
-        documents = materialize(extract.read_documents(current, self.site, product=True))
-        rows = products.products_from_documents(tasks, documents, product, size, self.run_time)
+        documents, last_id = together(
+            self.store.spark,
+            lambda: materialize(extract.read_documents(current, self.site, product=True)),
+            lambda: self.store.last_id(PRODUCT),
+        )
+        rows = products.products_from_documents(tasks, documents, product, last_id, self.run_time)
         scraped = self.store.replace("scraped_product", rows)
         errors = frontier.failures(
             tasks.withColumnRenamed("page_id", "id"), documents, "product_error"
@@ -107,7 +114,7 @@ class Crawl:
         """Merge the scraped products' sizes, and mark every page done whose product is."""
         store = self.store
         page, product, size, scraped = map(store.read, (PAGE, PRODUCT, SIZE, "scraped_product"))
-        sizes = products.changed_sizes(size, products.size_rows(scraped))
+        sizes = products.changed_sizes(size, products.size_rows(scraped), store.last_id(SIZE))
         finished = frontier.interrupted_pages(page, product)
         together(
             store.spark,

@@ -1,15 +1,27 @@
 """Feeds as CSV files.
 
-An ordinary feed is the one file in a folder such as ``feed=category_7_part_0000000``. A feed that
-exceeds the part size continues in further parts, and is their concatenation in name order.
+A feed of any size is one folder, such as ``feed=category_7``. Its parts are the CSV files there,
+to be joined in name order. ``manifest.parquet`` beside the feeds has each one's counts and parts,
+so that a consumer can tell a whole feed from a cut-off one.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.feed import CELLS, FRAME, feed_records
+from shelfline.operators.feed import (
+    CELLS,
+    FRAME,
+    RECORDS_PER_PART,
+    feed_checksums,
+    feed_records,
+    feed_totals,
+    in_parts,
+)
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize, parallelism, tune
+from shelfline.sources.files import SharedPath
+
+MANIFEST = "manifest.parquet"
 
 DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -20,24 +32,65 @@ WITHOUT_CHECKSUM_FILES = {
 }
 
 
-def part_name(feed_key: list[str], part: Column) -> Column:
-    """A name such as ``request_12_category_7_part_0000000``."""
-    pattern = "".join(f"{column.removesuffix('_id')}_%d_" for column in feed_key)
-    return F.format_string(f"{pattern}part_%s", *feed_key, part)
+def feed_name(feed_key: list[str]) -> Column:
+    """A name such as ``request_12_category_7``."""
+    pattern = "_".join(f"{column.removesuffix('_id')}_%d" for column in feed_key)
+    return F.format_string(pattern, *feed_key)
+
 
+def write_feeds(
+    blocks: DataFrame,
+    feed_key: list[str],
+    folder: str,
+    part_records: int = RECORDS_PER_PART,
+    sealed: bool = False,
+) -> DataFrame:
+    """Write feeds in files of at most ``part_records`` records; then write and return the manifest.
 
-def write_feeds(parts: DataFrame, feed_key: list[str], folder: str) -> None:
-    """Write blocks that are already dealt out in parts, with every cell quoted."""
-    named = parts.withColumn("feed", part_name(feed_key, F.format_string("%07d", "part")))
+    It has a feed's key, ``products``, ``records``, ``price_errors``, ``feed_bytes``, ``location``
+    below ``folder`` and ``parts``, the (name, bytes) of its files in order. ``sealed`` adds its
+    ``checksum`` and each part's ``sha256``, at the price of reading everything once more.
+    """
+    parts = in_parts(blocks, feed_key, part_records)
+    named = parts.withColumn("feed", feed_name(feed_key))
     records = feed_records(named, "feed").sortWithinPartitions("feed", "record_no")
     writer = records.drop("record_no", "kind", "product_id").write.partitionBy("feed")
-    writer.options(quoteAll=True, **DIALECT, **UNTRIMMED, **WITHOUT_CHECKSUM_FILES).csv(folder)
+    writer = writer.options(maxRecordsPerFile=part_records, **WITHOUT_CHECKSUM_FILES)
+    writer.options(quoteAll=True, **DIALECT, **UNTRIMMED).csv(folder)
+
+    location = F.concat(F.lit("feed="), feed_name(feed_key))
+    manifest = feed_totals(blocks, *feed_key).withColumn("location", location)
+    manifest = manifest.join(list_parts(blocks.sparkSession, folder, sealed), "location", "left")
+    if sealed:
+        manifest = manifest.join(feed_checksums(parts, *feed_key), feed_key)
+    manifest.write.parquet(f"{folder}/{MANIFEST}")
+    return blocks.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/{MANIFEST}")
+
+
+def list_parts(spark: SparkSession, folder: str, sealed: bool) -> DataFrame:
+    """The ``location``, ``feed_bytes`` and ``parts`` of the feeds that lie in ``folder`` now."""
+    name, location = (F.element_at(F.split("path", "/"), place) for place in (-1, -2))
+    part = F.struct(name.alias("name"), F.col("length").alias("bytes"))
+    if sealed:
+        part = part.withField("sha256", F.sha2("content", 256))
+    files = _feed_reader(spark).format("binaryFile").load(folder)
+    feeds = files.groupBy(location.alias("location"))
+    return feeds.agg(
+        F.sum("length").alias("feed_bytes"), F.sort_array(F.collect_list(part)).alias("parts")
+    )
+
+
+def unsound_feeds(manifest: DataFrame, folder: str) -> DataFrame:
+    """The rows of a sealed ``manifest`` with a lost, added or altered part in ``folder``."""
+    found = list_parts(manifest.sparkSession, folder, sealed=True)
+    return manifest.join(found, ["location", "parts"], "left_anti")
 
 
 def _feed_reader(spark: SparkSession) -> DataFrameReader:
     # Spark would otherwise start a task for each feed just to list its folder.
     listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return tune(spark, {listing: str(parallelism(spark))}).read.option("recursiveFileLookup", True)
+    reader = tune(spark, {listing: str(parallelism(spark))}).read
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
 def _number_in_path(path: str, key: str) -> Column:
@@ -46,17 +99,12 @@ def _number_in_path(path: str, key: str) -> Column:
     return number.try_cast("bigint").alias(key)
 
 
-def feed_sizes(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """The ``feed_bytes`` written for each value of ``key``; no file is opened."""
-    files = _feed_reader(spark).format("binaryFile").load(folder)
-    return files.groupBy(_number_in_path("path", key)).agg(F.sum("length").alias("feed_bytes"))
-
-
 def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product block of the category feeds below ``folder``, as an importer sees it.
 
     Only position ties a variant to its parent, so blocks are told apart by counting the blank
-    records so far. Raises ``ValueError`` if a feed has a wrong header or a record without 39 cells.
+    records so far. Raises ``ValueError`` if a feed has a wrong header or a record without 39 cells,
+    ends inside a block, or has another number of records than the folder's manifest says.
     """
     schema = ", ".join(f"{cell} string" for cell in (*CELLS, "_corrupt_record"))
     reader = _feed_reader(spark).schema(schema).options(multiLine=True, **DIALECT, **UNTRIMMED)
@@ -77,11 +125,9 @@ def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
     outline = OrderedGroups(outline, ["category_id"], ["file", "place"]).running_totals(
         outline, record_no=F.lit(1), closed=F.col("is_blank").cast("int")
     )
-    damaged = outline.where(
-        "is_malformed OR category_id IS NULL OR (record_no = 1 AND NOT is_header)"
-    )
-    if problems := damaged.select("file", "record_no").take(5):
-        raise ValueError(f"damaged feed records, among them: {problems}")
+    outline = materialize(outline.drop("file"))
+    if damaged := _damaged_feeds(outline, folder).take(5):
+        raise ValueError(f"damaged feeds, among them: {damaged}")
     blocks = (
         outline.where(f"record_no > {len(FRAME)} AND NOT is_blank")
         .groupBy("category_id", (F.col("closed") + 1).alias("product_no"))
@@ -98,3 +144,20 @@ def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
         "variants",
         "stock_ones - int(stock = '1') AS available_variants",
     )
+
+
+def _damaged_feeds(outline: DataFrame, folder: str) -> DataFrame:
+    spark = outline.sparkSession
+    feeds = outline.groupBy("category_id").agg(
+        F.count("*").alias("records"),
+        F.expr("min(if(is_malformed OR record_no = 1 AND NOT is_header, record_no, NULL)) AS bad"),
+        F.max_by("is_blank", "record_no").alias("is_closed"),
+    )
+    is_whole = f"records = {len(FRAME)} OR records > {len(FRAME)} AND is_closed"
+    is_sound = F.expr(f"category_id IS NOT NULL AND bad IS NULL AND ({is_whole})")
+    if SharedPath(spark, f"{folder}/{MANIFEST}").exists():
+        manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
+        listed = manifest.selectExpr("category_id", "records AS due")
+        feeds = feeds.join(listed, "category_id", "full")
+        is_sound &= F.expr("records <=> due")
+    return feeds.where(~is_sound)

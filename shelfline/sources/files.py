@@ -43,6 +43,13 @@ class SharedPath:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+    def move(self, target: str) -> None:
+        """Give the file or folder another name, which must be free."""
+        path = self._to_path(target)
+        self._system.mkdirs(path.getParent())
+        if self._system.exists(path) or not self._system.rename(self._path, path):
+            raise OSError(f"{self._path.toString()} could not become {target}")
+
 
 class ScratchFolder(SharedPath):
     """A folder with a new random name below ``root``: the only kind of path that jobs remove."""

@@ -9,7 +9,8 @@ Streams cannot afford to rewrite a table for every batch. They add folders of ch
 readers lay over the table by key.
 
 Tables that the output lacks are read from the input. An output folder can therefore be the
-next job's input, and both folders may be the same. A folder takes one writer at a time.
+next job's input, and both folders may be the same. A log is never passed over in this way: its
+rows are those of all folders in the chain together. A folder takes one writer at a time.
 """
 
 import copy
@@ -21,8 +22,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import roughly_among
-from shelfline.schemas import CATALOG, PAGE, PRODUCT, SIZE, Table
+from shelfline.operators.ids import highest_given, ids_in_use, last_before_free_stretch
+from shelfline.operators.joins import roughly_among, union_all
+from shelfline.operators.snapshots import unlogged
+from shelfline.schemas import CATALOG, PAGE, PRODUCT, SIZE, SNAPSHOT, Table
 from shelfline.session import new_shared_folder, together, tune
 from shelfline.sources.files import SharedPath
 
@@ -43,6 +46,7 @@ class TableStore:
         given = self._last_commit(input_dir)
         resumed = given if self.output_dir == input_dir else self._last_commit(self.output_dir)
         self._inputs = list(dict.fromkeys([input_dir, *given["inputs"]]))
+        self._chain = list(dict.fromkeys([self.output_dir, *self._inputs]))
         # What the output merely passed on is looked up afresh, as the input may have moved on.
         own = {n: t for n, t in resumed["tables"].items() if t["writer"] == self.output_dir}
         self.tables = given["tables"] | own
@@ -78,9 +82,19 @@ class TableStore:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A file copied in with an old modification time is late data, not stale data.
         reader = reader.option("maxFileAge", "36500d")
-        # As a glob, the path may name a single file as well as a folder.
-        folder, _, name = self._input_path(log).rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
+        # As a glob, a path may name a single file as well as a folder, or nothing yet.
+        return union_all(reader.parquet(f"{path}/{{{log.name}.parquet}}") for path in self._chain)
+
+    def last_id(self, table: Table) -> int:
+        """The id above which new rows of a catalog table are numbered.
+
+        It is searched for once. Merges then keep it current, and commits pass it on.
+        """
+        if "last_id" not in (entry := self._entry(table)):
+            children = {t.parent_column: self.read(t) for t in CATALOG if t.parent == table.name}
+            in_use = ids_in_use(self.read(table), **children)
+            self._put(table.name, entry | {"last_id": last_before_free_stretch(in_use)})
+        return self.tables[table.name]["last_id"]
 
     def as_of(self, tables: dict) -> "TableStore":
         """A view for reading an earlier value of ``tables``."""
@@ -107,16 +121,20 @@ class TableStore:
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add or update ``rows`` without rewriting the table, and return them as written."""
         written = self._write_change(table, rows.selectExpr(*table.columns), deleted=False)
+        if "last_id" in (entry := self.tables[table.name]):
+            self._put(table.name, entry | {"last_id": highest_given(written, entry["last_id"])})
         return written.drop("_change", "_deleted")
 
     def delete(self, table: Table, rows: DataFrame) -> DataFrame:
         """Delete ``rows`` by key without rewriting the table, and return their keys."""
         return self._write_change(table, rows.select(*table.key), deleted=True).select(*table.key)
 
-    def append_to_log(self, log: Table, rows: DataFrame) -> None:
-        """Add files to the output folder's plain log, where streams pick them up."""
-        path = f"{self.output_dir}/{log.name}.parquet"
-        rows.select(*log.columns).write.mode("append").parquet(path)
+    def log_documents(self, documents: DataFrame) -> None:
+        """Add the ``documents`` that the log lacks as plain files, where streams pick them up."""
+        logged = self._scan(SNAPSHOT.ddl, self._present(SNAPSHOT, self._chain))
+        absent = unlogged(documents.select(*SNAPSHOT.columns), logged)
+        absent.write.mode("append").parquet(f"{self.output_dir}/{SNAPSHOT.name}.parquet")
+        self.commit()
 
     def commit(self, **notes) -> None:
         """Publish everything written so far in one step, with ``notes`` for later runs."""
@@ -141,12 +159,17 @@ class TableStore:
         path = SharedPath(self.spark, f"{folder}/_commits/[0-9]*.json").last_match()
         return json.loads(SharedPath(self.spark, path).read_text()) if path else NO_COMMIT
 
-    def _input_path(self, table: Table) -> str:
-        *nearer, last = (f"{folder}/{table.name}.parquet" for folder in self._inputs)
-        return next((path for path in nearer if SharedPath(self.spark, path).exists()), last)
+    def _present(self, table: Table, folders: list[str]) -> list[str]:
+        paths = (f"{folder}/{table.name}.parquet" for folder in folders)
+        return [path for path in paths if SharedPath(self.spark, path).exists()]
 
     def _entry(self, table: Table) -> dict:
-        return self.tables.get(table.name) or _new_entry(table.ddl, [self._input_path(table)])
+        if table.name in self.tables:
+            return self.tables[table.name]
+        is_log = not table.key
+        present = self._present(table, self._chain if is_log else self._inputs)
+        paths = present if is_log else present[:1]
+        return _new_entry(table.ddl, paths or [f"{self._inputs[-1]}/{table.name}.parquet"])
 
     def _put(self, name: str, entry: dict) -> None:
         self.tables[name] = entry | {"writer": self.output_dir}

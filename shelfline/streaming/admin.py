@@ -9,7 +9,7 @@ from shelfline.operators import categories, feed
 from shelfline.operators.export_requests import validate_requests
 from shelfline.schemas import CATALOG, CATEGORY, EXPORT_REQUEST, REMOVAL, SUBMISSION, Table
 from shelfline.session import materialize, together
-from shelfline.sources.feed_files import feed_sizes, part_name, write_feeds
+from shelfline.sources.feed_files import write_feeds
 from shelfline.sources.store import TableStore
 from shelfline.streaming.runner import Pace, Stream
 from shelfline.streaming.stages import REJECTED_SUBMISSION
@@ -70,7 +70,11 @@ def _administer(stream: Stream, standings: DataFrame) -> None:
 
 
 def stream_export_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    part_records: int = feed.RECORDS_PER_PART,
 ) -> DataFrame:
     """Write one feed for each arriving request, exactly once; returns the manifest.
 
@@ -86,11 +90,10 @@ def stream_export_requests(
         accepted = requests.where("accepted")
         blocks = feed.feed_blocks(accepted, *store.read_below(accepted))
         folder = store.new_folder("feeds")
-        write_feeds(feed.in_parts(blocks, key), key, folder)
-        files = F.concat(F.lit(f"{folder}/feed="), part_name(key, F.lit("*/*.csv")))
+        written = write_feeds(blocks, key, folder, part_records)
+        files = F.concat(F.lit(f"{folder}/"), "location", F.lit("/*.csv"))
         manifest = (
-            requests.join(feed.feed_totals(blocks, "request_id"), "request_id", "left")
-            .join(feed_sizes(spark, folder, "request_id"), "request_id", "left")
+            requests.join(written, key, "left")
             .fillna(0)
             .withColumn("outcome", F.expr("if(accepted, 'exported', 'rejected')"))
             .withColumn("files", F.when(F.col("accepted"), files))

@@ -1,6 +1,6 @@
 """The crawl as streams over the document log.
 
-Documents that a stage cannot use are listed in the table ``document_error``.
+Every fetch that a stage cannot use is listed in the table ``document_error``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,22 @@ from shelfline.streaming.facts import (
     PRODUCT_FACT,
     PROFILE_FACT,
     SIZE_FACT,
+    Arrivals,
+    of_known_states,
     read_arrivals,
-    with_file,
 )
 from shelfline.streaming.runner import Pace, Stream
-from shelfline.streaming.stages import DOCUMENT_ERROR, KNOWN_LINK, REJECTED_SUBMISSION
+from shelfline.streaming.stages import (
+    DOCUMENT_ERROR,
+    FAILED_FETCH,
+    KNOWN_LINK,
+    REJECTED_SUBMISSION,
+    SUBMITTED_URL,
+)
 
 PRODUCT_FACTS = [PRODUCT_FACT, SIZE_FACT]
 ALL_FACTS = [PROFILE_FACT, *PRODUCT_FACTS]
+ERROR_TABLES = [DOCUMENT_ERROR, FAILED_FETCH]
 
 
 def stream_category_refresh(
@@ -44,11 +52,15 @@ def stream_category_refresh(
 
     def refresh(batch: DataFrame) -> None:
         arrivals = read_arrivals(store, batch, [PROFILE_FACT], site, followed, profile=True)
-        profiles = stages.learn_profiles(store, arrivals, followed)
+        profiles, _ = together(
+            spark,
+            lambda: stages.learn_profiles(store, arrivals),
+            lambda: store.merge(DOCUMENT_ERROR, arrivals.failures("category", "profile_error")),
+        )
         profiled = categories.profiled_categories(followed, profiles, F.col("fetched_at"))
         store.merge(CATEGORY, profiled)
 
-    stream.apply(initial_snapshots(with_file(stream.follow(SNAPSHOT))), refresh)
+    stream.apply(initial_snapshots(stream.follow(SNAPSHOT)), refresh)
     return store.read(CATEGORY)
 
 
@@ -115,7 +127,7 @@ def stream_discover_and_scrape(
     Facts are kept for every product url, so a page gets documents that came before its listing.
     """
     store = TableStore(spark, input_dir, output_dir)
-    stream = Stream(store, "discover_and_scrape", pace, *PRODUCT_FACTS, DOCUMENT_ERROR)
+    stream = Stream(store, "discover_and_scrape", pace, *PRODUCT_FACTS, *ERROR_TABLES)
 
     def crawl(batch: DataFrame) -> None:
         arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, links=True, product=True)
@@ -125,9 +137,9 @@ def stream_discover_and_scrape(
             lambda: stages.discover(stream, links),
             lambda: stages.learn_products(store, arrivals),
         )
-        stages.scrape(stream, arrivals, stages.followed_pages(stream, arrivals, found))
+        stages.scrape_with_found(stream, arrivals, found)
 
-    stream.apply(with_file(stream.follow(SNAPSHOT)), crawl)
+    stream.apply(of_known_states(stream.follow(SNAPSHOT)), crawl)
     return _page_summary(store)
 
 
@@ -144,12 +156,17 @@ def stream_full_crawl(
     document: a category submitted today is crawled at once from last week's log.
     """
     store = TableStore(spark, input_dir, output_dir)
-    state = (*ALL_FACTS, KNOWN_LINK, DOCUMENT_ERROR, REJECTED_SUBMISSION)
+    state = (*ALL_FACTS, *ERROR_TABLES, KNOWN_LINK, SUBMITTED_URL, REJECTED_SUBMISSION)
     stream = Stream(store, "full_crawl", pace, *state)
-    snapshots = with_file(stream.follow(SNAPSHOT))
+    snapshots = of_known_states(stream.follow(SNAPSHOT))
 
-    def find_pages(arrivals: DataFrame, submissions: DataFrame) -> DataFrame:
-        profiled = stages.settle(store, arrivals, stages.register(store, submissions))
+    def find_pages(arrivals: Arrivals, submissions: DataFrame) -> DataFrame:
+        registered = stages.register(store, submissions)
+        profiled, _ = together(
+            spark,
+            lambda: stages.settle(store, arrivals, registered),
+            lambda: stages.list_profile_errors(stream, arrivals, registered),
+        )
         return stages.discover(stream, stages.learn_links(store, arrivals, profiled))
 
     def crawl(batch: DataFrame) -> None:
@@ -163,7 +180,7 @@ def stream_full_crawl(
             lambda: find_pages(arrivals, submissions),
             lambda: stages.learn_products(store, arrivals),
         )
-        stages.scrape(stream, arrivals, stages.followed_pages(stream, arrivals, found))
+        stages.scrape_with_found(stream, arrivals, found)
 
     stream.apply(snapshots.unionByName(stream.follow(SUBMISSION), allowMissingColumns=True), crawl)
     return _page_summary(store)
@@ -175,14 +192,15 @@ def _ingest_products(store: TableStore, site: Site, pace: Pace) -> None:
 
     def ingest(batch: DataFrame) -> None:
         arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, followed, product=True)
-        due, _ = together(
+        due, *_ = together(
             store.spark,
-            lambda: stages.followed_pages(stream, arrivals),
+            lambda: stages.followed_pages(stream, arrivals.documents),
             lambda: stages.learn_products(store, arrivals),
+            lambda: store.merge(DOCUMENT_ERROR, arrivals.failures("product", "product_error")),
         )
-        stages.scrape(stream, arrivals, due)
+        stages.scrape(stream, due)
 
-    stream.apply(with_file(stream.follow(SNAPSHOT)), ingest)
+    stream.apply(of_known_states(stream.follow(SNAPSHOT)), ingest)
 
 
 def _page_summary(store: TableStore) -> DataFrame:

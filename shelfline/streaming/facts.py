@@ -3,24 +3,27 @@
 A fact remembers its document's time, so a late document never overwrites a newer one. It does
 not keep the html, which would make the state as large as the log. Html matters only when two
 different documents of a url share one instant, and then the earlier arrival is read again from
-its file in the log, which must therefore be append-only.
+the log, which must therefore be append-only.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fit_to_column
 from shelfline.operators import extract
 from shelfline.operators.joins import among, roughly_among, union_all
+from shelfline.operators.snapshots import html_digest, initial_snapshots
 from shelfline.schemas import CONTENT, CONTENT_DDL, INITIAL, SECOND_THUMBNAIL, SNAPSHOT, Table
 from shelfline.session import materialize
 from shelfline.site import Site
 from shelfline.sources.store import TableStore
 
 # ``first_at`` is the earliest time at which any document gave a fact with this key.
-_ORIGIN = (
-    "url string, state string, fetched_at timestamp, first_at timestamp, digest string, file string"
-)
+_ORIGIN = "url string, state string, fetched_at timestamp, first_at timestamp, digest string"
+_INSTANT = ["url", "state", "fetched_at"]
+_DOCUMENT = ["url", "state", "digest"]
 
 PROFILE_FACT = Table(
     "profile_fact", f"{_ORIGIN}, title string, last_page int, template string", key=("url",)
@@ -33,10 +36,21 @@ PRODUCT_FACT = Table(
 SIZE_FACT = Table("size_fact", f"{_ORIGIN}, value string, available boolean", key=("url", "value"))
 
 
-def with_file(snapshots: DataFrame) -> DataFrame:
-    """The snapshots of the known states, each with the log ``file`` that holds it."""
-    located = snapshots.withColumn("file", F.col("_metadata.file_path"))
-    return located.where(F.col("state").isin(INITIAL, SECOND_THUMBNAIL))
+class Arrivals(NamedTuple):
+    """A batch's distinct ``documents`` as read, and its distinct ``fetches`` with their digest."""
+
+    documents: DataFrame
+    fetches: DataFrame
+
+    def failures(self, stage: str, error: str) -> DataFrame:
+        """(stage, url, fetched_at, error) for every fetch whose document has an ``error`` value."""
+        verdicts = initial_snapshots(self.documents).selectExpr(*_DOCUMENT, f"{error} AS error")
+        failed = self.fetches.join(verdicts.dropna(), _DOCUMENT)
+        return failed.selectExpr(f"'{stage}' AS stage", "url", "fetched_at", "error").distinct()
+
+
+def of_known_states(snapshots: DataFrame) -> DataFrame:
+    return snapshots.where(F.col("state").isin(INITIAL, SECOND_THUMBNAIL))
 
 
 def read_arrivals(
@@ -46,48 +60,51 @@ def read_arrivals(
     site: Site,
     wanted: DataFrame | None = None,
     **readings: bool,
-) -> DataFrame:
+) -> Arrivals:
     """Each distinct document of ``batch`` with the ``readings`` of ``read_documents``.
 
     Documents rank by ``fetched_at``, then by ``tie``, their place by html among those of that
     instant. Ties with the documents behind the stored ``facts`` are included. With ``wanted``,
-    only its urls are read.
+    only its urls are read. Which fetches matter is settled on digests, so html crosses a single
+    shuffle, by instant, in which a constantly polled url is no hot key.
     """
-    if wanted is not None:
-        batch = roughly_among(batch, wanted, "url")
+    nearby = batch if wanted is None else roughly_among(batch, wanted, "url")
+    fetches = nearby.select(*_INSTANT, html_digest().alias("digest")).distinct()
+    fetches = materialize(fetches if wanted is None else among(fetches, wanted, ["url"]))
+    rivals, earlier = _rivals(store, fetches, facts)
+    versions = (
+        fetches.unionByName(rivals)
+        .groupBy(*_DOCUMENT)
+        .agg(F.max("fetched_at").alias("fetched_at"), F.min("fetched_at").alias("first_at"))
+    )
+    same_instant = Window.partitionBy(*_INSTANT).orderBy("html")
     documents = (
-        _with_rivals(store, batch, facts)
-        .groupBy("url", "state", "html")
-        .agg(
-            F.max(F.struct("fetched_at", "file")).alias("last"),
-            F.min("fetched_at").alias("first_at"),
-        )
-        .select("url", "state", "html", "last.*", "first_at")
+        roughly_among(batch.unionByName(earlier), versions, F.struct(*_INSTANT))
+        .withColumns({"tie": F.rank().over(same_instant), "row": F.row_number().over(same_instant)})
+        .where("tie = row")
     )
-    if wanted is not None:
-        documents = among(documents, wanted, ["url"])
-    same_instant = Window.partitionBy("url", "state", "fetched_at").orderBy("html")
-    columns = {"tie": F.row_number().over(same_instant), "digest": F.sha2("html", 256)}
+    columns = {"digest": html_digest()}
     if readings.get("product"):
         is_initial = F.col("state") == INITIAL
         columns["thumb_html"] = F.when(~is_initial, F.col("html"))
         columns["html"] = F.when(is_initial, F.col("html"))
-    return materialize(extract.read_documents(documents.withColumns(columns), site, **readings))
+    found = extract.read_documents(documents.drop("row").withColumns(columns), site, **readings)
+    return Arrivals(materialize(found.join(versions, [*_INSTANT, "digest"])), fetches)
 
 
-def _with_rivals(store: TableStore, batch: DataFrame, facts: list[Table]) -> DataFrame:
-    instant = ["url", "state", "fetched_at"]
-    arrived = batch.select(*instant, F.sha2("html", 256).alias("arrived")).distinct()
+def _rivals(store: TableStore, fetches: DataFrame, facts: list[Table]) -> tuple[DataFrame, ...]:
+    """The fetches behind stored facts that tie with a new one, and log rows that include them."""
     stored = union_all(
-        store.read_near(table, arrived, "url").select(*instant, "digest", "file") for table in facts
+        store.read_near(table, fetches, "url").select(*_INSTANT, "digest") for table in facts
     )
-    rivals = stored.join(arrived, instant).where("NOT digest <=> arrived")
-    # At most the log's files, which Spark itself has already listed here.
-    files = [row.file for row in rivals.select("file").distinct().collect()]
-    if not files:
-        return batch
-    earlier = with_file(store.read(SNAPSHOT)).where(F.col("file").isin(files))
-    return batch.unionByName(earlier.join(rivals, instant, "left_semi"))
+    contested = stored.join(fetches.withColumnRenamed("digest", "arrived"), _INSTANT)
+    rivals, log = contested.where("digest <> arrived").drop("arrived"), store.read(SNAPSHOT)
+    span = rivals.agg(*(F.unix_micros(end("fetched_at")) for end in (F.min, F.max))).first()
+    if span[0] is None:
+        return rivals.where("false"), log.where("false")
+    # The log lies in order of arrival, so Parquet's statistics skip most files outside the span.
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+    return rivals, log.where(F.col("fetched_at").between(first, last))
 
 
 def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:

@@ -4,21 +4,19 @@ Each reads only the stored rows near the batch and merges only the rows that it
 ``arrivals`` are the batch's documents as ``facts.read_arrivals`` gives them.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.navigation import may_be_template
 from shelfline.operators import categories, frontier, pages, products
-from shelfline.operators.ids import ids_in_use
+from shelfline.operators.ids import assign_ids
 from shelfline.operators.joins import among, join_summary, union_all
 from shelfline.operators.products import PRODUCT_KEY
-from shelfline.operators.snapshots import initial_snapshots
 from shelfline.schemas import CATEGORY, INITIAL, PAGE, PRODUCT, SIZE, SUBMISSION, Table
 from shelfline.session import materialize, together
 from shelfline.sources.store import TableStore
 from shelfline.streaming import facts
-from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, SIZE_FACT
+from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, SIZE_FACT, Arrivals
 from shelfline.streaming.runner import Stream
 
 REJECTED_SUBMISSION = Table("rejected_submission", f"{SUBMISSION.ddl}, error string", key=("id",))
@@ -27,6 +25,10 @@ DOCUMENT_ERROR = Table(
     "stage string, url string, fetched_at timestamp, error string",
     key=("stage", "url", "fetched_at", "error"),
 )
+# Every unusable fetch, for the error table of a category or page that turns up only later.
+FAILED_FETCH = Table("failed_fetch", DOCUMENT_ERROR.ddl)
+# The urls under which categories were submitted; profiling overwrites them in the catalog.
+SUBMITTED_URL = Table("submitted_url", "url string")
 # Every link of every listing, for categories that are registered or profiled only later.
 KNOWN_LINK = Table("known_link", "url string, link string, seen_at timestamp")
 
@@ -39,30 +41,48 @@ def register(store: TableStore, submissions: DataFrame) -> DataFrame:
     return store.merge(CATEGORY, categories.new_categories(stored, submissions))
 
 
-def learn_profiles(store: TableStore, arrivals: DataFrame, followed: DataFrame) -> DataFrame:
+def learn_profiles(store: TableStore, arrivals: Arrivals) -> DataFrame:
     """Keep each url's newest usable profile, and return those that the batch touched."""
-    errors = _errors(among(arrivals, followed, ["url"]), "category", "profile_error")
-    profiles, _ = together(
-        store.spark,
-        lambda: facts.learn(store, PROFILE_FACT, arrivals.where("profile_error IS NULL")),
-        lambda: store.merge(DOCUMENT_ERROR, errors),
-    )
-    return profiles
+    return facts.learn(store, PROFILE_FACT, arrivals.documents.where("profile_error IS NULL"))
 
 
-def settle(store: TableStore, arrivals: DataFrame, registered: DataFrame) -> DataFrame:
+def settle(store: TableStore, arrivals: Arrivals, registered: DataFrame) -> DataFrame:
     """Profile the categories that are new or whose document has arrived, and return them."""
-    pending = frontier.pending_categories(store.read(CATEGORY))
-    due = among(pending, _urls(registered, learn_profiles(store, arrivals, pending)), ["url"])
-    settled = categories.settle_profiles(due, store.read(PROFILE_FACT), datetime.now(UTC))
+    urls = _urls(registered, learn_profiles(store, arrivals))
+    due = among(frontier.pending_categories(store.read(CATEGORY)), urls, ["url"])
+    if due.isEmpty():
+        return due.where("false")
+    settled = categories.settle_profiles(due, store.read(PROFILE_FACT), F.col("fetched_at"))
     return store.merge(CATEGORY, settled)
 
 
-def listings(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("size(links) > 0").selectExpr("url", "links", "first_at AS seen_at")
+def list_profile_errors(stream: Stream, arrivals: Arrivals, registered: DataFrame) -> None:
+    """List the failed profiles of every url under which a category came, and of any template."""
+    store, failures = stream.store, arrivals.failures("category", "profile_error")
+    store.merge(SUBMITTED_URL, registered)
+    followed = _urls(
+        frontier.pending_categories(stream.start.read(CATEGORY)),
+        store.read_near(SUBMITTED_URL, arrivals.fetches, "url"),
+        arrivals.fetches.where(may_be_template(F.col("url"))),
+    )
+    list_errors(store, "category", failures, followed, registered)
+
+
+def list_errors(
+    store: TableStore, stage: str, failures: DataFrame, followed: DataFrame, newly: DataFrame
+) -> None:
+    """List the ``failures`` of ``followed`` urls, and earlier ones of the ``newly`` followed."""
+    earlier = store.read_near(FAILED_FETCH, newly, "url").where(F.col("stage") == stage)
+    fresh = among(store.merge(FAILED_FETCH, failures), followed, ["url"])
+    store.merge(DOCUMENT_ERROR, fresh.unionByName(among(earlier, newly, ["url"])).distinct())
+
+
+def listings(arrivals: Arrivals) -> DataFrame:
+    linking = arrivals.documents.where("size(links) > 0")
+    return linking.selectExpr("url", "links", "first_at AS seen_at")
 
 
-def learn_links(store: TableStore, arrivals: DataFrame, profiled: DataFrame) -> DataFrame:
+def learn_links(store: TableStore, arrivals: Arrivals, profiled: DataFrame) -> DataFrame:
     """Keep the batch's links; return the new ones, and all of the ``profiled`` categories."""
     arrived = (
         listings(arrivals)
@@ -70,12 +90,11 @@ def learn_links(store: TableStore, arrivals: DataFrame, profiled: DataFrame) ->
         .groupBy("url", "link")
         .agg(F.min("seen_at").alias("seen_at"))
     )
-    earlier = store.read_near(KNOWN_LINK, arrivals, "url")
+    earlier = store.read_near(KNOWN_LINK, arrivals.documents, "url")
     unseen = store.merge(KNOWN_LINK, arrived.join(earlier, ["url", "link"], "left_anti"))
-    others = store.read(CATEGORY).join(profiled, "id", "left_anti")
-    return union_all(
-        pages.category_links(category, links.selectExpr("url", "array(link) AS links", "seen_at"))
-        for category, links in ((profiled, store.read(KNOWN_LINK)), (others, unseen))
+    links = unseen.unionByName(frontier.near_listings(store.read(KNOWN_LINK), profiled))
+    return pages.category_links(
+        store.read(CATEGORY), links.selectExpr("url", "array(link) AS links", "seen_at")
     )
 
 
@@ -83,7 +102,7 @@ def discover(stream: Stream, links: DataFrame) -> DataFrame:
     """Add the pages of new ``links`` and backdate those of late listings; return both."""
     store, links = stream.store, materialize(links)
     page = store.read_near(PAGE, links, "url")
-    in_use = ids_in_use(store.read(PAGE), store.read(PRODUCT), "page_id")
+    added = pages.new_pages(page, links, store.last_id(PAGE))
     backdated = (
         page.join(stream.start.read_near(PAGE, links, "url"), "id", "left_anti")
         .join(links, ["category_id", "url"])
@@ -91,14 +110,14 @@ def discover(stream: Stream, links: DataFrame) -> DataFrame:
         .withColumn("created_at", F.col("seen_at"))
         .select(*PAGE.columns)
     )
-    return store.merge(PAGE, pages.new_pages(page, links, in_use).unionByName(backdated))
+    return store.merge(PAGE, added.unionByName(backdated))
 
 
-def learn_products(store: TableStore, arrivals: DataFrame) -> None:
+def learn_products(store: TableStore, arrivals: Arrivals) -> None:
     """Keep each url's newest loaded document and newest click, and each size's newest report."""
     is_ready = F.col("product_error").isNull()
-    documents = arrivals.where(is_ready | (F.col("state") != INITIAL))
-    sizes = arrivals.where(is_ready).select("*", F.inline("sizes"))
+    documents = arrivals.documents.where(is_ready | (F.col("state") != INITIAL))
+    sizes = arrivals.documents.where(is_ready).select("*", F.inline("sizes"))
     together(
         store.spark,
         lambda: facts.learn(store, PRODUCT_FACT, documents),
@@ -114,7 +133,7 @@ def followed_pages(stream: Stream, *touched: DataFrame) -> DataFrame:
     return materialize(among(page.join(closed, "id", "left_anti"), urls, ["url"]))
 
 
-def scrape(stream: Stream, arrivals: DataFrame, due: DataFrame) -> None:
+def scrape(stream: Stream, due: DataFrame) -> None:
     """Bring the products, sizes and flags of the ``due`` pages up to the facts."""
     store, tasks = stream.store, due.selectExpr("id AS page_id", "url")
     known = facts.known_products(store.read_near(PRODUCT_FACT, tasks, "url"))
@@ -125,30 +144,29 @@ def scrape(stream: Stream, arrivals: DataFrame, due: DataFrame) -> None:
     )
     ids = store.read_near(PRODUCT, tasks, "url").select(*PRODUCT_KEY, "id")
     rows = merged.drop("id").join(ids, PRODUCT_KEY, "left")
-    size = store.read(SIZE)
-    scraped = store.merge(PRODUCT, products.with_new_ids(rows, store.read(PRODUCT), size))
+    scraped = store.merge(PRODUCT, assign_ids(rows, PRODUCT_KEY, store.last_id(PRODUCT)))
 
     owners = scraped.selectExpr("id AS product_id", "url")
     reports = owners.join(store.read_near(SIZE_FACT, tasks, "url"), "url")
     own_sizes = store.read_near(SIZE, owners, "product_id")
     finished = due.where("NOT is_done").join(scraped.selectExpr("page_id AS id"), "id", "left_semi")
-    errors = _errors(among(arrivals, due, ["url"]), "product", "product_error")
     together(
         store.spark,
-        lambda: store.merge(SIZE, products.changed_sizes(own_sizes, reports, in_use=size)),
+        lambda: store.merge(SIZE, products.changed_sizes(own_sizes, reports, store.last_id(SIZE))),
         lambda: store.merge(PAGE, finished.withColumn("is_done", F.lit(True))),
-        lambda: store.merge(DOCUMENT_ERROR, errors),
     )
 
 
-def _urls(*frames: DataFrame) -> DataFrame:
-    return union_all(rows.select("url") for rows in frames)
+def scrape_with_found(stream: Stream, arrivals: Arrivals, found: DataFrame) -> None:
+    """Scrape the pages of the batch's documents, and the ``found`` ones from earlier documents."""
+    due = followed_pages(stream, arrivals.documents, found)
+    failures = arrivals.failures("product", "product_error")
+    together(
+        stream.store.spark,
+        lambda: scrape(stream, due),
+        lambda: list_errors(stream.store, "product", failures, due, found),
+    )
 
 
-def _errors(arrivals: DataFrame, stage: str, column: str) -> DataFrame:
-    return (
-        initial_snapshots(arrivals)
-        .selectExpr(f"'{stage}' AS stage", "url", "fetched_at", f"{column} AS error")
-        .where("error IS NOT NULL")
-        .distinct()
-    )
+def _urls(*frames: DataFrame) -> DataFrame:
+    return union_all(rows.select("url") for rows in frames)

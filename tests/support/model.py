@@ -7,6 +7,7 @@ import csv
 import io
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from functools import cache
@@ -708,6 +709,31 @@ def stream_export_requests(t):
         )
 
 
+def current_feeds(t):
+    times = {row["request_id"]: row["requested_at"] for row in t["export_request"]}
+    feeds = {id: (None, feed(t, id, ("", 1, 0))) for id in column(t["category"], "id")}
+    served = [(keys["request_id"], keys["category_id"], rows) for keys, rows in requested_feeds(t)]
+    for request_id, id, records in sorted(served, key=lambda one: (times[one[0]], one[0])):
+        if records:
+            feeds[id] = request_id, records
+    return feeds
+
+
+@job
+def publish_category_feeds(t):
+    for id, (request_id, records) in current_feeds(t).items():
+        texts = ("{record_no}:{csv_record}".format(**row) for row in numbered_texts(records))
+        yield dict(
+            category_id=id,
+            request_id=request_id,
+            location=f"published/feed=category_{id}",
+            products=records.count(record({})),
+            records=len(records),
+            feed_bytes=len(csv_text(records).encode()),
+            checksum=sum(zlib.crc32(text.encode()) for text in texts),
+        )
+
+
 @job
 def crawl_to_feed(t):
     t = cycle(t | {table.name: [] for table in CATALOG})

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.components import connected_components
-from shelfline.operators.ids import assign_ids
+from shelfline.operators.components import LAST_PASS_EDGES_SETTING, connected_components
+from shelfline.operators.ids import assign_ids, last_before_free_stretch
 from shelfline.operators.joins import join_summary, tiled_join
 from shelfline.operators.ordering import OrderedGroups, cumulative
 from shelfline.operators.walks import follow_moves
@@ -85,18 +85,19 @@ def test_spark_can_split_the_hot_key_of_a_summary_join(skewed, settings):
 
 @pytest.mark.parametrize("taken", [[], [-7, 5], [5, 2**63 - 1, -(2**63)], [2**48 - 1, 2**48]])
 def test_new_ids_are_unique_unused_and_repeatable(spark, taken):
-    in_use = spark.createDataFrame([(id,) for id in taken], "id bigint")
+    last_id = last_before_free_stretch(spark.createDataFrame(zip(taken), "id bigint"))
     rows = spark.range(100_000).selectExpr("string(id) AS key", "bigint(NULL) AS id")
     first, again = (
-        assign_ids(split, ["key"], in_use).toArrow().sort_by("key")["id"].to_pylist()
+        assign_ids(split, ["key"], last_id).toArrow().sort_by("key")["id"].to_pylist()
         for split in (rows, rows.orderBy(F.desc("key")).repartition(3))
     )
     assert first == again
     assert len(set(first) - set(taken)) == 100_000
 
 
-def test_components_of_chains_stars_and_tangles(spark, settings):
-    settings(MANY_TASKS)
+@pytest.mark.parametrize("last_pass_edges", [0, 1000])
+def test_components_of_chains_stars_and_tangles(spark, settings, last_pass_edges):
+    settings(MANY_TASKS | {LAST_PASS_EDGES_SETTING: last_pass_edges})
     draw = random.Random(0)
     edges = [(n, n + 1) for n in range(-1000, 1000)] + [(n, 2**63 - 1) for n in range(5000, 6000)]
     edges += [(draw.randrange(10_000, 11_000), draw.randrange(11_000, 12_000)) for _ in range(1100)]

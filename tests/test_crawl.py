@@ -9,6 +9,7 @@ from shelfline.plans import backups, crawl, documents, maintenance, queues
 from shelfline.plans.stages import Crawl
 from shelfline.schemas import CATALOG, CATEGORY, PAGE, SNAPSHOT
 from shelfline.sources.store import TableStore
+from shelfline.streaming.monitoring import stream_link_log
 from tests.support import model
 from tests.support.tables import (
     assert_same_catalog,
@@ -70,10 +71,11 @@ def test_a_cycle_that_dies_before_each_commit_ends_the_same(spark, odd, uninterr
         assert_same_rows(resumed[name], rows)
 
 
-def test_a_restart_after_completion_writes_nothing(spark, odd, uninterrupted):
+def test_a_restart_after_completion_writes_nothing_and_says_so(spark, odd, uninterrupted, caplog):
     files = set(uninterrupted.rglob("*"))
     crawl.crawl_cycle(spark, odd, uninterrupted)
     assert set(uninterrupted.rglob("*")) == files
+    assert "give another run time" in caplog.text
 
 
 def test_a_later_cycle_first_completes_an_unfinished_one(spark, odd, tmp_path):
@@ -210,6 +212,22 @@ def test_decoded_responses_join_the_document_log(spark, tmp_path):
     assert_same_rows(log, [stored, stored | dict(html="new", fetched_at=hour(1))])
 
 
+def test_a_load_into_a_chained_folder_neither_hides_nor_doubles_the_log(spark, tmp_path):
+    listing = "<p class=CategoryProducts><b class=InfoArea><i class=ImageArea><a href=/{}>"
+    old, new, failed = (
+        dict(url="a", html=html, fetched_at=hour(0), state="initial")
+        for html in (listing.format("old"), listing.format("new"), None)
+    )
+    responses = [row | {"body": row["html"] and row["html"].encode()} for row in (old, new, failed)]
+    source = write_tables(tmp_path / "in", html_snapshot=[old], raw_response=responses)
+    output = tmp_path / "out"
+    for input_dir in (source, source, output):
+        documents.load_raw_responses(spark, input_dir, output)
+        assert_same_rows(rows_of(TableStore(spark, output).read(SNAPSHOT)), [old, new, failed])
+    links = model.column(rows_of(stream_link_log(spark, output)), "link")
+    assert sorted(links) == [f"{model.BASE}/new", f"{model.BASE}/old"]
+
+
 def test_samples_are_exact_repeatable_and_even(spark, tmp_path):
     pages = [catalog_row(PAGE, id=id, url=str(id), is_done=id >= 20) for id in range(30)]
     folder = write_tables(tmp_path / "a", product_page=pages)

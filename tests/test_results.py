@@ -1,12 +1,11 @@
 """Each job's result against a second, independent statement of it, on usual, odd and no data."""
 
-import re
-
 import pytest
 
 from shelfline.jobs import all_jobs
 from shelfline.statements import statements
 from tests.support import model
+from tests.support.plans import assert_scalable, watching_writes, without_broadcasts
 from tests.support.tables import assert_same_rows, read_tables, run_sql
 
 # Jobs that choose ids for new rows, and the table that has the ids they must keep.
@@ -21,16 +20,19 @@ GIVES_IDS = {
 
 
 def run(spark, name, folder):
-    """The job's result, whose plan must have no step that ignores how large the data is."""
     result = all_jobs()[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
+    assert_scalable(result)
     return result.toArrow()
 
 
 @pytest.fixture(scope="module")
 def results(spark, start_ahead, request):
-    return start_ahead(lambda name, folder: (run, spark, name, request.getfixturevalue(folder)))
+    """Every plan that a job writes or returns is checked, on the odd shop with broadcasts off."""
+    sessions = {"sample": spark, "odd": without_broadcasts(spark), "empty": spark}
+    with watching_writes(assert_scalable):
+        yield start_ahead(
+            lambda name, folder: (run, sessions[folder], name, request.getfixturevalue(folder))
+        )
 
 
 @pytest.fixture

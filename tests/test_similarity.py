@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
+from shelfline.operators import overlap
 from shelfline.plans import duplicates
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT
+from shelfline.sources.store import read_tables
 from shelfline.statements import statements
 from tests.support import model
 from tests.support.tables import assert_same_rows, catalog_row, rows_of, run_sql, write_tables
@@ -41,6 +43,23 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, tmp_path, seed):
     )
 
 
+@pytest.mark.parametrize("own_urls, is_one_group", [(40, False), (3, True)])
+def test_five_widespread_urls_do_not_pair_all_categories(spark, tmp_path, own_urls, is_one_group):
+    draw, count = random.Random(0), 2_000
+    holdings = [(id, f"own {id} {n}") for id in range(count) for n in range(own_urls)]
+    holdings += [(id, f"wide {n}") for id in range(count) for n in draw.sample(range(5), 4)]
+    folder = write_tables(
+        tmp_path,
+        category=[catalog_row(CATEGORY, id=id) for id in range(count)],
+        product_page=[catalog_row(PAGE, id=id, category_id=id) for id in range(count)],
+        product=[dict(id=n, page_id=id, url=url) for n, (id, url) in enumerate(holdings)],
+    )
+    bundles = overlap.shared_bundles(*read_tables(spark, folder, PAGE, PRODUCT))
+    assert sum(rows.count() for rows in overlap.link_candidates(bundles)) <= 2 * count
+    sizes = duplicates.category_groups(spark, folder).select("group_size").distinct().collect()
+    assert sizes == [(count if is_one_group else 1,)]
+
+
 def test_a_url_in_more_categories_than_fit_a_tile_gives_every_pair(spark, tmp_path):
     folder = write_tables(tmp_path, **overlapping_catalog(0))
     expected = run_sql(statements()["category_overlap"], folder).to_pylist()
