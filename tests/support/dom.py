@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "input", "link", "meta"}
 BLOCKS = {"p", "div", "ul", "ol", "li", "table", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
+INLINE = {"a", "b", "em", "i", "span", "strong", "u"}
 
 
 @dataclass(eq=False)
@@ -107,7 +108,7 @@ class _Builder(HTMLParser):
             self.open.content.append(Element("br", {}, self.open))
 
     def _close(self, tag) -> bool:
-        barriers = {"ul", "ol"} if tag == "li" else set() if tag in BLOCKS | {"td"} else BLOCKS
+        barriers = {"ul", "ol"} if tag == "li" else BLOCKS if tag in INLINE else set()
         inside = []
         for element in self.open.lineage():
             inside.append(element)
