@@ -1,11 +1,12 @@
 """Token ids and sentence ends of many texts at once.
 
-Most words of a corpus repeat, and BPE is slow. With a tokenizer that drops white space, a text's
-ids are those of its words in a row, so each worker encodes a word once and remembers it.
+Most words of a corpus repeat, and BPE is slow. With a tokenizer that lowers the case, drops white
+space and marks word ends, a text's ids are those of its words in a row. So each worker encodes a
+word once and remembers it, for all its spellings in capitals and before punctuation.
 """
 
 import os
-from functools import cached_property
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,14 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 256
 
+# Letters that normalisation leaves alone and lowers one to one. Other words take the slower way.
+_PLAIN = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+"
+# ASCII punctuation, but for what may begin a contraction or a special token.
+_TAIL = r"[!-&(-/:;=-@[-`{-~]*"
 # White space to the tokenizer but a word to an ASCII split, so it marks a line end without an id.
 _LINE_END = "\N{LINE SEPARATOR}"
 _SENTENCE_END = f"[.!?…。！？{_LINE_END}][\"')\\]»”’]*$"
-_MARK = "¦"
-_PROBE = f"Two  words,\tit's {_LINE_END} 42\nlines. "
+_PROBE = "Two  WÖRDS,\tit's Ёж!? 42\nunheardof lines. "
 
 
 class WordTokenizer:
@@ -32,23 +36,17 @@ class WordTokenizer:
 
     def __init__(self, path: str | None = None):
         path = path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        self.definition = Path(path).read_text(encoding="utf-8")
+        self.tokenizer = Tokenizer.from_file(str(path))
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.words = pa.array([], pa.string())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
-        encode = Tokenizer.from_str(self.definition).encode
-        self.mark_ids = encode(_MARK, add_special_tokens=False).ids
-        whole = encode(_PROBE, add_special_tokens=False).ids
-        if whole != encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False).ids:
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([token.endswith(suffix or "") for token in tokens])
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if not suffix or self.encode(pa.array([_PROBE]), 0)[0].tolist() != [*whole, 0]:
+            raise ValueError(f"{path} cannot be applied word by word")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text; the texts' offsets; where sentences end."""
@@ -67,30 +65,45 @@ class WordTokenizer:
         return ids, text_offsets + np.arange(len(text_offsets)), (ends + rows)[inner]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct ``words``."""
+        """The ids of distinct ``words``: for a plain one, of its letters and then of its tail."""
+        stems, tails = pc.extract_regex(words, f"^(?P<stem>{_PLAIN})(?P<tail>{_TAIL})$").flatten()
+        halves = [pc.coalesce(pc.utf8_lower(stems), words), tails.fill_null("")]
+        parts = pc.dictionary_encode(pa.concat_arrays(halves))
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).ravel("F")
+        ids = self._recall(parts.dictionary).take(in_pairs)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct ``words``, from memory where possible."""
         # Hashing the few wanted words and probing with the many known ones takes less memory.
         matches = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        calls = (new.slice(at, WORDS_PER_CALL) for at in range(0, len(new), WORDS_PER_CALL))
-        encoded = (self._encode_words(some.to_pylist()) for some in calls)
+        new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), f"^{_PLAIN}$"), bool)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self.words) + np.arange(len(new))
+        encoded = [*map(self._encode_plain, _calls(plain)), *map(self._encode_any, _calls(others))]
         word_ids = pa.concat_arrays([self.word_ids, *encoded])
         # The words that came first are the frequent ones, so those are what is kept.
-        self.words = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS]
+        self.words = pa.concat_arrays([self.words, plain, others])[:REMEMBERED_WORDS]
         self.word_ids = word_ids[:REMEMBERED_WORDS]
         return word_ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Many words as one text are faster. A mark after each tells their ids apart again."""
-        marked = f" {_MARK} ".join([*words, ""])
-        (encoding,) = self.tokenizer.encode_batch_fast([marked], add_special_tokens=False)
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """As one text and without offsets, which is twice as fast. Each has one word end."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
-        is_mark = np.isin(ids, self.mark_ids)
-        if len(self.mark_ids) == 1 and is_mark.sum() == len(words):
-            ids, owners = ids[~is_mark], np.cumsum(is_mark)[~is_mark]
-        else:
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids, owners = np.array(encoding.ids, np.uint32), encoding.word_ids
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words) + 1)), ids)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+
+
+def _calls(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), WORDS_PER_CALL):
+        yield words.slice(start, WORDS_PER_CALL).to_pylist()

@@ -19,7 +19,7 @@ from tests.llm.corpus import document, frame, odd_documents, prose, stored, with
 from tests.support.tables import rows_of
 
 IN_ORDER = itemgetter("sequence_id", "offset")
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 ́\x00'.!sStΣİé1😀", "'ll", "<|endoftext|>", "word"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u0301\x00'.,!sStΣİé1😀", "'ll", "<|endoftext|>", "Word"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,13 @@ def by_word():
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(by_word, ids_of, texts):
     ids, offsets, _ = by_word.encode(pa.array(texts), 1)
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
+    found = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+    assert found == list(map(ids_of, texts))
+
+
+def test_every_early_character_is_encoded_alike_inside_a_word(by_word, ids_of):
+    text = " ".join(f"{sign} A{sign}{sign}b, x{sign}?!" for sign in map(chr, range(0x600)))
+    assert by_word.encode(pa.array([text]), 1)[0].tolist() == ids_of(text)
 
 
 def test_forgetting_words_changes_nothing(ids_of, monkeypatch):
@@ -58,7 +64,7 @@ def test_a_tokenizer_that_encodes_spaces_is_refused():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 12), st.sampled_from([0, 3, 20])), min_size=1, max_size=60))
+@given(st.lists(st.tuples(st.integers(1, 12), st.sampled_from([0, 3, 20])), min_size=1))
 def test_the_queue_finds_the_cost_that_trying_every_step_finds(steps):
     places = np.cumsum([0, *(gap for gap, _ in steps)])
     penalty = dict(zip(places.tolist(), [0, *(cost for _, cost in steps)]))
@@ -107,10 +113,12 @@ def test_no_documents(spark):
 
 
 def test_the_sample_is_packed_tightly_with_the_right_checksums(spark, sample, ids_of):
-    ids = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in stored(sample, "documents")}
+    docs = stored(sample, "documents")
+    ids = {doc["doc_id"]: np.array(ids_of(doc["text"]), "<u4") for doc in docs}
     pieces = rows_of(jobs.pack_sequences(spark, sample))
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        held = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(held)
     total = sum(piece["length"] for piece in pieces)
     assert total == sum(map(len, ids.values()))
     assert total > 0.99 * 2048 * len({piece["sequence_id"] for piece in pieces})
