@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _BLANK_PUNCTUATION = bytes(
@@ -17,6 +19,16 @@ def costly_udf(function: Callable, result_type: str) -> Callable:
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast ``value`` with the code of its class. A worker keeps it from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+class _WithCode(bytes):
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (bytes(self),)
+
+
 def text_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows in order, regrouped into runs that end once their ``text`` reaches ``size`` bytes.
 

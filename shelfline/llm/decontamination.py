@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import costly_udf, offsets_of
+from shelfline.llm.batches import broadcast, costly_udf, offsets_of
 from shelfline.llm.columns import whole_text, with_fields
 from shelfline.session import materialize
 
@@ -68,7 +68,7 @@ def find_contamination(
     earlier = F.lit(None).cast(_FINDINGS_DDL)
     for number in range(passes):
         share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(passes)) == number)
-        scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(share.toArrow()))
+        scanner = broadcast(docs.sparkSession, _Scanner(share.toArrow()))
         docs = with_fields(docs, _scan(scanner, earlier))
         if number + 1 < passes:
             docs, earlier = materialize(docs), F.struct(*_FINDINGS.names)

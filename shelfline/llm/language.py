@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import costly_udf, flat_bytes
+from shelfline.llm.batches import broadcast, costly_udf, flat_bytes
 from shelfline.llm.columns import whole_text, with_fields
 from shelfline.session import materialize
 
@@ -139,7 +139,7 @@ def identify_language(
 
 
 def _best_language(docs: DataFrame, model: LanguageModel, result_type: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def best_language(texts: pa.Array) -> pa.Array:
         bits = shared.value.code_lengths(texts)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import ranks_in, text_runs
+from shelfline.llm.batches import broadcast, ranks_in, text_runs
 from shelfline.llm.columns import whole_text
 from shelfline.llm.tokens import WordTokenizer
 from shelfline.session import parallelism
@@ -63,7 +63,7 @@ def pack_documents(
     go by the hash of the text, and null ids last. Other columns are ignored.
     """
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(WordTokenizer(tokenizer_path))
+    tokenizer = broadcast(spark, WordTokenizer(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() << 32

@@ -9,11 +9,11 @@ import pyarrow as pa
 STORED, DEFLATED = 0, 8
 
 # Each record's signature, and the layout of the fields that are needed here.
-_END = b"PK\x05\x06", struct.Struct("<6xHLLH")
-_END_LOCATOR = b"PK\x06\x07", struct.Struct("<4xQ4x")
-_END_64 = b"PK\x06\x06", struct.Struct("<28xQQQ")
-_ENTRY = b"PK\x01\x02", struct.Struct("<4xHH8xLLHHH8xL")
-_LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<22xHH")
+_END = b"PK\x05\x06", "<6xHLLH"
+_END_LOCATOR = b"PK\x06\x07", "<4xQ4x"
+_END_64 = b"PK\x06\x06", "<28xQQQ"
+_ENTRY = b"PK\x01\x02", "<4xHH8xLLHHH8xL"
+_LOCAL_HEADER = b"PK\x03\x04", "<22xHH"
 
 _END_BYTES, _LOCATOR_BYTES, _MAX_COMMENT = 22, 20, 0xFFFF
 _ZIP64_FIELD, _SEE_ZIP64 = 1, 0xFFFFFFFF
@@ -57,10 +57,10 @@ def read_range(file: pa.NativeFile, start: int, size: int) -> bytes:
 def _record(file: pa.NativeFile, start: int, kind: tuple) -> tuple[tuple, int]:
     """The fields of the record at ``start``, and where they end."""
     signature, layout = kind
-    data = read_range(file, start, len(signature) + layout.size)
+    data = read_range(file, start, len(signature) + struct.calcsize(layout))
     if not data.startswith(signature):
         raise ValueError(f"no ZIP record {signature!r} at {start}")
-    return layout.unpack_from(data, len(signature)), start + len(data)
+    return struct.unpack_from(layout, data, len(signature)), start + len(data)
 
 
 def _find_directory(file: pa.NativeFile) -> tuple[int, int, int]:
