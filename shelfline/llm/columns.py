@@ -16,6 +16,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_without(line_nos: Column) -> Column:
+    """The column ``text`` without the lines of these numbers, from 0; unchanged for null."""
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(line_nos.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+
+
 def document_key() -> Column:
     """What identifies and orders documents even if ids repeat or are null. It is never null."""
     return F.struct(
@@ -34,16 +44,16 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_lookup(
-    rows: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]
+    rows: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
-    """As ``with_fields``, from the row of ``table`` whose column ``key`` equals the row's ``key``.
+    """``rows`` with ``columns`` made from the row of ``table`` whose column ``key`` equals theirs.
 
-    ``fields`` gets that row as a struct, or null if there is none.
+    ``columns`` gets that row as a struct, or null if there is none.
     """
     wanted, found = _unused_name(rows, "_key"), _unused_name(rows, "_found")
     packed = table.select(F.col("key").alias(wanted), F.struct("*").dropFields("key").alias(found))
     joined = rows.withColumn(wanted, key).join(packed, wanted, "left")
-    return with_fields(joined, fields(F.col(found))).drop(wanted, found)
+    return joined.withColumns(columns(F.col(found))).drop(wanted, found)
 
 
 def _unused_name(rows: DataFrame, name: str) -> str:

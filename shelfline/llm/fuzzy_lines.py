@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfline.llm.batches import fold, offsets_of, run_offsets, scramble, text_runs, whole_groups
-from shelfline.llm.columns import document_key, let, whole_text, with_lookup
+from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
 from shelfline.llm.hamming import TILE_ROWS, majority_bits, pigeonhole_buckets
 from shelfline.operators.components import label_groups
 from shelfline.operators.joins import join_summary, roughly_among
@@ -63,17 +63,12 @@ def drop_repeated_lines(
     return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
 
 
-def _without(line_nos: Column) -> Column:
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
-        rest = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-        return F.struct(
-            F.when(line_nos.isNull(), F.col("text")).otherwise(rest).alias("text"),
-            F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long").alias("n_removed"),
-        )
-
-    return let(F.split("text", "\n"), remaining)
+def _without(line_nos: Column) -> dict[str, Column]:
+    return {
+        "text": text_without(line_nos),
+        "n_lines": F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("long"),
+        "n_removed": F.zeroifnull(F.array_size(line_nos)).cast("long"),
+    }
 
 
 def _normal_lines(texts: pa.Array) -> list[list[bytes]]:

@@ -86,12 +86,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
         .select("key", "best.inherited", "best.match.*")
     )
 
-    def described(found: Column) -> Column:
+    def described(found: Column) -> dict[str, Column]:
         stated = F.when(is_license_file, "license_file").otherwise("header")
-        origin = F.when(found["inherited"], "inherited").when(~found["inherited"], stated)
-        fields = {"license": "license", "cosine": "cosine", "license_path": "path"}
-        named = (found[field].alias(name) for name, field in fields.items())
-        return F.struct(*named, origin.alias("origin"))
+        return {
+            "license": found["license"],
+            "cosine": found["cosine"],
+            "license_path": found["path"],
+            "origin": F.when(found["inherited"], "inherited").when(~found["inherited"], stated),
+        }
 
     return with_lookup(files, key, findings, described)
 

@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.columns import document_key, let, whole_text, with_fields, with_lookup
+from shelfline.llm.columns import (
+    document_key,
+    let,
+    text_without,
+    whole_text,
+    with_fields,
+    with_lookup,
+)
 from shelfline.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -93,25 +100,15 @@ def remove_frequent_lines(
     return with_lookup(docs, key, materialize(removals), lambda found: _cleaned(found, limits))
 
 
-def _cleaned(removal: Column, limits: LineLimits) -> Column:
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["line_nos"])
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
+def _cleaned(removal: Column, limits: LineLimits) -> dict[str, Column]:
     left = removal["total"] - removal["words"]
-    depleted = (left < limits.min_words) | (left < limits.min_kept_share * removal["total"])
-    untouched_and_touched = {
-        "text": (F.col("text"), let(F.split("text", "\n"), remaining)),
-        "n_removed_lines": (0, F.size(removal["line_nos"]).cast("long")),
-        "n_removed_words": (0, removal["words"]),
-        "depleted": (False, depleted),
+    too_little = (left < limits.min_words) | (left < limits.min_kept_share * removal["total"])
+    return {
+        "text": text_without(removal["line_nos"]),
+        "n_removed_lines": F.zeroifnull(F.array_size(removal["line_nos"])).cast("long"),
+        "n_removed_words": F.zeroifnull(removal["words"]),
+        "depleted": removal.isNotNull() & too_little,
     }
-    return F.struct(
-        *(
-            F.when(removal.isNull(), untouched).otherwise(touched).alias(name)
-            for name, (untouched, touched) in untouched_and_touched.items()
-        )
-    )
 
 
 def _outline(line: Column, number: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import jobs
 from shelfline.llm.quality import LineLimits, measure_texts, remove_frequent_lines
 from tests.llm.corpus import document, frame, odd_documents, prose, stored, tally, with_clashes
+from tests.support.plans import shuffles, without_broadcasts
 from tests.support.tables import rows_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -71,7 +72,9 @@ def test_no_documents(spark):
 
 
 def test_the_job_measures_the_sample_and_keeps_most_of_it(spark, sample):
-    result = rows_of(jobs.quality_verdicts(spark, sample))
+    verdicts = jobs.quality_verdicts(without_broadcasts(spark), sample)
+    assert not any("text:" in schema for schema, _ in shuffles(verdicts))
+    result = rows_of(verdicts)
     assert tally(result, "doc_id", *MEASURES) == Counter(map(measured, stored(sample, "documents")))
     verdicts = tally(result, "base_failed", "kept")
     assert not verdicts[True, True] and verdicts[False, True] > 50 * verdicts[False, False]
