@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.session import parallelism
 
 TILE_ROWS = 128
-HASH_SLOTS = 1 << 22
+FILTER_WORDS = 1 << 21
 
 
 def join_summary(
@@ -32,12 +32,18 @@ def among(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
 def roughly_among(rows: DataFrame, others: DataFrame, column: Column | str) -> DataFrame:
     """All of ``rows`` whose ``column`` occurs in ``others``, and perhaps more, without a shuffle.
 
-    Use it to drop wide rows at the scan, ahead of an exact join. Only hash slots are broadcast,
-    so the size is bounded by ``HASH_SLOTS``; with more keys than that, it just drops fewer rows.
+    Use it to drop wide rows at the scan, ahead of an exact join. It is a Bloom filter with three
+    bits of one word for each key, so at most ``FILTER_WORDS`` words are broadcast. With 20 million
+    keys it lets about 6% of the other rows pass, and with more keys just more of them.
     """
-    slot = F.pmod(F.xxhash64(column), F.lit(HASH_SLOTS))
-    used = others.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+    digest = F.xxhash64(column)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (46, 52, 58))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    used = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(used), is_set, "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfline.operators.frontier import (
     without_copies,
 )
 from shelfline.operators.ids import assign_ids
-from shelfline.operators.joins import join_summary, set_flag, tiled_join
+from shelfline.operators.joins import TILE_ROWS, join_summary, set_flag, tiled_join
 from shelfline.session import materialize
 
 
@@ -28,13 +28,18 @@ def category_links(category: DataFrame, listings: DataFrame) -> DataFrame:
     """
     pending = pending_categories(category)
     models = without_copies(pending)
-    found = materialize(
+    found = (
         match_listings(listings, models)
         .selectExpr("category_id AS model_id", "explode(links) AS url", "seen_at")
         .groupBy("model_id", "url")
         .agg(F.min("seen_at").alias("seen_at"))
     )
-    links = tiled_join(found, _copies(pending, models), ["model_id"])
+    copies = _copies(pending, models)
+    # Spark splits a join by the size of its input, which is enough while few copies multiply it.
+    if models.where(F.col("copies") > TILE_ROWS).isEmpty():
+        links = found.join(copies, "model_id")
+    else:
+        links = tiled_join(materialize(found), copies, ["model_id"])
     return links.select("category_id", "url", "seen_at", url_error("url").alias("error"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.components import LAST_PASS_EDGES_SETTING, connected_components
 from shelfline.operators.ids import assign_ids, last_before_free_stretch
-from shelfline.operators.joins import join_summary, tiled_join
+from shelfline.operators.joins import join_summary, roughly_among, tiled_join
 from shelfline.operators.ordering import OrderedGroups, cumulative
 from shelfline.operators.walks import follow_moves
 from tests.support import model
@@ -69,6 +69,13 @@ def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
     assert largest_task(joined) < joined.count() / 3
 
 
+def test_a_crowded_filter_keeps_every_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("shelfline.operators.joins.FILTER_WORDS", 1024)
+    passed = roughly_among(spark.range(110_000), spark.range(10_000), "id")
+    assert passed.where("id < 10000").count() == 10_000
+    assert passed.where("id >= 10000").count() < 8_000
+
+
 def test_spark_can_split_the_hot_key_of_a_summary_join(skewed, settings):
     settings(
         {

@@ -106,6 +106,18 @@ def test_a_second_run_changes_nothing(spark, odd, tmp_path, job):
         assert_same_catalog(first, read_tables(odd))
 
 
+def test_every_one_of_many_copies_of_a_category_gets_all_links(spark, tmp_path):
+    tiles = "".join(f"<i class=ImageArea><a href=/{n}></a></i>" for n in range(150))
+    html = f"<p class=CategoryProducts><b class=InfoArea>{tiles}"
+    folder = write_tables(
+        tmp_path,
+        category=[catalog_row(CATEGORY, id=id, url="a", last_page=1) for id in range(200)],
+        html_snapshot=[dict(url="a", html=html, fetched_at=hour(0), state="initial")],
+    )
+    pages = crawl.discover_product_pages(spark, folder).select("category_id", "url")
+    assert pages.count() == pages.distinct().count() == 200 * 150
+
+
 def test_scraping_writes_sizes_and_flags_too(spark, odd, tmp_path):
     crawl.scrape_products(spark, odd, tmp_path)
     expected = model.scrape(read_tables(odd))
