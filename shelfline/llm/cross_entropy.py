@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfline.llm.batches import fold, offsets_of, run_offsets, scramble, text_runs
+from shelfline.llm.batches import offsets_of, run_offsets, scramble, text_runs
 from shelfline.llm.columns import whole_text
 from shelfline.session import materialize, parallelism
 
-# Ends every document. Folding removes its punctuation, so no word can be taken for it.
+# Ends every document. It mixes signs and a letter, so no token can be taken for it.
 END = "</s>"
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<int>, words array<bigint>, tokens binary"
@@ -68,9 +68,9 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """One row for each row of ``docs``, with its likeness to those whose id is among ``targets``.
 
-    Tokens are the whole text's runs of letters and digits in lower case, and an end mark. The
-    columns are ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss`` and ``background_loss`` in
-    bits for each token, and their difference ``score``: the lower, the more like the target.
+    Tokens are the whole text's runs of letters and digits in lower case, its runs of other signs,
+    and an end mark. The columns are ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss`` and
+    ``background_loss`` in bits for each token, and their difference ``score``: low if alike.
 
     A null or empty text is the end mark alone. Every row counts as a document, also a repeated
     one, and one with a null ``doc_id`` is no target. Without other target documents the score is 0.
@@ -104,7 +104,9 @@ def cross_entropy_difference(
 
 def _encode(run: pa.RecordBatch) -> pa.RecordBatch:
     """A run of documents as one row: the hashes of its distinct words, and its tokens by number."""
-    ended = pc.binary_join_element_wise(fold(run["text"]).cast(pa.string()), END, " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(run["text"]), r"[^\PZ ]", " ")
+    apart = pc.replace_substring_regex(spaced, r"[^\pL\pM\pN\t-\r ]+", r" \0 ")
+    ended = pc.binary_join_element_wise(apart.cast(pa.string()), END, " ")
     split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     tokens = pc.dictionary_encode(split.flatten())
     words = tokens.dictionary.cast(pa.binary()).to_pylist()

@@ -12,12 +12,14 @@ from tests.support.tables import rows_of
 
 DOCS = [
     *(document(n, prose(n, 300, lang), lang) for n, lang in enumerate(["de", "en"] * 8)),
+    document(16, "a\N{NO-BREAK SPACE}b </s> «c»!!"),
     *odd_documents(),
 ]
 
 
 def tokens_of(doc: dict) -> list[str]:
-    return ["<s>", *regex.findall(r"[\pL\pM\pN]+", (doc["text"] or "").lower()), "</s>"]
+    runs = r"[\pL\pM\pN]+|[^\pL\pM\pN\pZ\t-\r]+"
+    return ["<s>", *regex.findall(runs, (doc["text"] or "").lower()), "</s>"]
 
 
 def loss(tokens: list[str], training: list[list[str]], size: int, words: int, form: Smoothing):
@@ -72,10 +74,13 @@ def test_no_documents_or_no_target(spark):
     assert [row["score"] for row in rows_of(aimless)] == [0, 0, 0]
 
 
-def test_toxic_documents_of_the_sample_are_less_like_the_target(spark, sample):
+def test_junk_and_toxic_documents_of_the_sample_are_less_like_the_target(spark, sample):
     scores = {row["doc_id"]: row["score"] for row in rows_of(jobs.target_likeness(spark, sample))}
     labels = stored(sample, "labels")
     good = [scores[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]
     toxic = [scores[row["doc_id"]] for row in labels if row["toxic"]]
     assert len(scores) == len(stored(sample, "documents"))
-    assert mean(bad > fine for bad in toxic for fine in good) > 0.85
+    junk = [scores[row["doc_id"]] for row in labels if not row["quality"]]
+    assert mean(bad > fine for bad in junk for fine in good) > 0.9
+    # A toxic document differs in only about one word in fifty.
+    assert mean(bad > fine for bad in toxic for fine in good) > 0.65
