@@ -59,23 +59,22 @@ def _refill(text: Column, pattern: str, values: Column) -> Column:
     return F.concat_ws("", parts)
 
 
-def _luhn_sum(digits: Column) -> Column:
-    """The Luhn sum of the digits before a check digit."""
+def _check_digit(body: Column) -> Column:
+    """The digit that Luhn's formula puts after the digits ``body``."""
     weighted = F.transform(
-        F.reverse(digits),
+        F.reverse(body),
         lambda digit, place: F.when((place % 2 == 0) & (digit < 9), 2 * digit % 9).otherwise(digit),
     )
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + term)
+    return F.pmod(F.aggregate(weighted, F.lit(0), lambda total, term: total - term), 10)
 
 
-def _card_body(card: Column) -> Column:
-    return _numbers(card, "[0-9](?!$)")
+def _read_card(card: Column) -> Column:
+    body = _numbers(card, "[0-9](?!$)")
+    return F.when(card.endswith(_check_digit(body).cast("string")), _decimal(body))
 
 
 def _write_card(card: Column, body: Column) -> Column:
-    """The check digit keeps the Luhn remainder: valid stays valid, and a typo is hidden as well."""
-    remainder = _luhn_sum(_card_body(card)) + F.right(card, F.lit(1)).cast("int")
-    return _refill(card, "[0-9]", F.array_append(body, F.pmod(remainder - _luhn_sum(body), 10)))
+    return _refill(card, "[0-9]", F.array_append(body, _check_digit(body)))
 
 
 def _split_phone(phone: Column) -> tuple[Column, Column]:
@@ -153,7 +152,7 @@ def _lettered_format(name: str, pattern: str, alphabets: Sequence[str]) -> Forma
 CARD = Format(
     "card",
     r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
-    lambda card: _decimal(_card_body(card)),
+    _read_card,
     _write_card,
 )
 PHONE = Format(
@@ -191,9 +190,9 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     The added column ``pseudonyms`` lists each replacement as (kind, pseudonym), in text order.
     A value keeps its pseudonym in any layout: with or without spaces, in either case, or as
     another way to write the day. What is not valid stays, such as 30 February, a day outside
-    1900 to 2099 or a byte over 255. A card number that fails the Luhn check becomes one that
-    fails it too. Mail domains and country codes stay. As in any permutation, a value may be its
-    own pseudonym, as rarely as its format has values.
+    1900 to 2099, a byte over 255 or a number that fails the Luhn check. Mail domains and country
+    codes stay too. As in any permutation, a value may be its own pseudonym, as rarely as its
+    format has values.
 
     A null text stays null and an empty one empty, with no pseudonyms. Ids are not looked at, so
     repeated rows get the same result. The query plan shows a digest that is as good as the key.

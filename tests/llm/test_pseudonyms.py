@@ -14,7 +14,7 @@ from tests.support.tables import rows_of
 # The key and all personal data here are made up for the tests.
 KEY = "made-up key"
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "4111111111111112", "3782-822463-10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "4222222222222", "3782-822463-10005"],
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001", "667-01-0001"],
     "ip": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
@@ -24,6 +24,7 @@ VALUES = {
 }
 INVALID = (
     "1983-02-29 1899-12-31 99.99.2000 256.1.1.1 1.2.3.4.5 666-12-3456 v4.0 12345 x4111111111111111"
+    " and 4111111111111112"
 )
 DOCS = [
     *(document(0, f"See {value}.") for values in VALUES.values() for value in values),
@@ -58,7 +59,7 @@ def test_every_value_becomes_another_of_its_format(alias, hidden):
     assert all(old != new for old, new in alias.items())
     assert all(shape(old) == shape(new) for old, new in alias.items() if old not in VALUES["ip"])
     assert all(str(IPv4Address(alias[old])) == alias[old] for old in VALUES["ip"])
-    assert [luhn_remainder(alias[old]) for old in VALUES["card"]] == [0, 0, 1, 0]
+    assert [luhn_remainder(alias[old]) for old in VALUES["card"]] == [0, 0, 0, 0]
     assert not any(re.search("^(000|666|9)|-00-|0000$", alias[old]) for old in VALUES["ssn"])
     assert alias["+44 20 7946 0958"].startswith("+44 ")
     assert alias["jo.doe42@mail.example.com"].endswith("@mail.example.com")
@@ -109,6 +110,7 @@ def test_no_personal_value_of_the_sample_is_left(spark, sample, settings):
     result = {row["doc_id"]: row for row in rows_of(jobs.pseudonymize_documents(spark, sample))}
     personal = re.compile(r"\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+(?:\.\d+){3}|\S+@\S+|[0-9a-fA-F]{40}")
     for doc in stored(sample, "documents"):
-        text, values = result[doc["doc_id"]]["text"], personal.findall(doc["text"])
+        text, found = result[doc["doc_id"]]["text"], personal.findall(doc["text"])
+        values = [value for value in found if not (value.isdigit() and luhn_remainder(value))]
         assert not any(value in text for value in values)
         assert values or text == doc["text"]
