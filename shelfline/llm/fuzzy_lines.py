@@ -6,6 +6,7 @@ only those that pass have their text fetched to verify the edit similarity. A pa
 connect already is not verified, so a large family of variants costs about one check for each.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -19,11 +20,13 @@ from shelfline.llm.batches import fold, offsets_of, run_offsets, scramble, text_
 from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
 from shelfline.llm.hamming import TILE_ROWS, majority_bits, pigeonhole_buckets
 from shelfline.operators.components import label_groups
-from shelfline.operators.joins import join_summary, roughly_among
+from shelfline.operators.joins import roughly_among
 from shelfline.session import materialize
 
 GRAM_BYTES = 5
 RUN_BYTES = 1 << 17
+# Verifying lines costs far more than comparing fingerprints, so its tiles are this much smaller.
+VERIFYING_COST = 16
 
 _VARIANT = ["id", "fingerprint"]
 
@@ -50,15 +53,12 @@ def drop_repeated_lines(
         lines.groupBy(*_VARIANT).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     )
     suspects = materialize(_with_close_fingerprint(variants, max_distance, tile_rows))
-    links = _verified_links(_with_text(suspects, texts), max_distance, min_similarity, tile_rows)
+    small_tiles = math.ceil(tile_rows / VERIFYING_COST)
+    links = _verified_links(_with_text(suspects, texts), max_distance, min_similarity, small_tiles)
     grouped = label_groups(suspects, links, F.min("first").alias("keeper"))
-    keepers = (
-        grouped.select(*_VARIANT, "keeper")
-        .union(variants.where("uses > 1").select(*_VARIANT, "first"))
-        .groupBy(*_VARIANT)
-        .agg(F.min("keeper").alias("keeper"))
-    )
-    repeats = join_summary(lines, keepers, _VARIANT).where(place != F.col("keeper"))
+    exact = lines.join(variants.where("uses > 1"), _VARIANT).where(place != F.col("first"))
+    near = grouped.where("first <> keeper")
+    repeats = exact.select("key", "line_no").union(near.select("first.*"))
     removals = materialize(repeats.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
     return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
 
@@ -130,8 +130,7 @@ def _with_close_fingerprint(variants: DataFrame, max_distance: int, tile_rows: i
             yield pa.record_batch({"fingerprint": np.unique(values[found]).view(np.int64)})
 
     buckets = pigeonhole_buckets(variants, "id", ["fingerprint"], max_distance, tile_rows)
-    close = materialize(buckets.mapInArrow(find, "fingerprint bigint").distinct())
-    return roughly_among(variants, close, "fingerprint").join(close, "fingerprint", "left_semi")
+    return variants.join(buckets.mapInArrow(find, "fingerprint bigint"), "fingerprint", "left_semi")
 
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -195,11 +194,15 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
     """The two texts without the start and the end that they share."""
-    for _ in range(2):
-        differences = (place for place, (a, b) in enumerate(zip(left, right)) if a != b)
-        shared = next(differences, min(len(left), len(right)))
-        left, right = left[shared:][::-1], right[shared:][::-1]
-    return left, right
+    a, b = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (left, right))
+    start = _shared_start(a, b)
+    end = _shared_start(a[start:][::-1], b[start:][::-1])
+    return left[start : len(left) - end], right[start : len(right) - end]
+
+
+def _shared_start(a: np.ndarray, b: np.ndarray) -> int:
+    size = min(len(a), len(b))
+    return ((a[:size] != b[:size]).tobytes() + b"\x01").index(1)
 
 
 def edit_distance(left: str, right: str) -> int:

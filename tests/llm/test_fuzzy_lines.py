@@ -53,7 +53,7 @@ def brute_force(docs: list[dict], min_similarity: float) -> Counter:
     )
 
 
-@pytest.mark.parametrize("min_similarity, tile_rows", [(0.8, 2048), (0.997, 6)])
+@pytest.mark.parametrize("min_similarity, tile_rows", [(0.8, 2048), (0.997, 20)])
 def test_chains_of_typos_agree_with_comparing_all_pairs(spark, min_similarity, tile_rows):
     draw, lines = random.Random(0), [prose(n, 12) for n in range(30)]
     for family in range(3):
