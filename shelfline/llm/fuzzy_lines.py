@@ -24,7 +24,10 @@ from shelfline.operators.joins import roughly_among
 from shelfline.session import materialize
 
 GRAM_BYTES = 5
-RUN_BYTES = 1 << 17
+ANCHOR_CHARS = 12
+RUN_BYTES = 2 << 20
+# So few that their grams usually stay in the processor's cache.
+LINES_AT_ONCE = 400
 # Verifying lines costs far more than comparing fingerprints, so its tiles are this much smaller.
 VERIFYING_COST = 16
 
@@ -101,11 +104,15 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
             ]
             if found:
                 rows, numbers, lines = zip(*found)
+                fingerprints = [
+                    line_fingerprints(lines[start : start + LINES_AT_ONCE])
+                    for start in range(0, len(lines), LINES_AT_ONCE)
+                ]
                 columns = {
                     "key": run["key"].take(np.array(rows)),
                     "line_no": np.array(numbers, np.int32),
                     "id": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                    "fingerprint": line_fingerprints(lines),
+                    "fingerprint": np.concatenate(fingerprints),
                 }
                 yield pa.record_batch(columns)
 
@@ -164,12 +171,12 @@ def _verified_links(
                     untried = untried[groups[untried] != new]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket"):
+        for batch in whole_groups(batches, "text_bucket"):
             values = batch["fingerprint"].to_numpy().view(np.uint64)
             lines = [line.decode() for (line,) in _normal_lines(batch["text"])]
             pairs = [
                 (start + new, start + old)
-                for start, stop in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist())
+                for start, stop in pairwise(run_offsets(batch["text_bucket"].to_numpy()).tolist())
                 if stop - start > 1
                 for new, old in spanning_links(values[start:stop], lines[start:stop])
             ]
@@ -177,19 +184,41 @@ def _verified_links(
                 nodes, hubs = batch["id"].to_numpy()[np.array(pairs).T]
                 yield pa.record_batch({"node": nodes, "hub": hubs})
 
-    buckets = pigeonhole_buckets(variants, "id", variants.columns, max_distance, tile_rows)
+    buckets = pigeonhole_buckets(
+        variants, "id", variants.columns, max_distance, tile_rows, "text_bucket"
+    )
     return buckets.mapInArrow(verify, "node bigint, hub bigint")
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
-    """Whether one minus the edit distance over the longer length reaches ``min_similarity``."""
-    shorter, longer = sorted((len(left), len(right)))
-    if shorter / longer < min_similarity:
+    """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
+
+    The distance takes quadratic time, so bounds on it decide wherever they can.
+    """
+    longer = max(len(left), len(right))
+
+    def suffices(distance: int) -> bool:
+        return (longer - distance) / longer >= min_similarity
+
+    if not suffices(abs(len(left) - len(right))):
         return False
     left, right = _differing_parts(left, right)
-    if (longer - max(len(left), len(right))) / longer >= min_similarity:
+    if suffices(_distance_at_most(left, right)):
         return True
-    return (longer - edit_distance(left, right)) / longer >= min_similarity
+    # Cutting equally much off the start of both never raises their distance.
+    cuts = (2 * min(len(left), len(right)) // 3, 0)
+    return all(suffices(edit_distance(left[cut:], right[cut:])) for cut in cuts)
+
+
+def _distance_at_most(left: str, right: str) -> int:
+    """The cost of one alignment: halve both where they share an anchor, and align the halves."""
+    if min(len(left), len(right)) < 2 * ANCHOR_CHARS:
+        return max(len(left), len(right))
+    middle, quarter = len(left) // 2, len(right) // 4
+    place = right.find(left[middle : middle + ANCHOR_CHARS], quarter, 3 * quarter + ANCHOR_CHARS)
+    place = len(right) // 2 if place < 0 else place
+    halves = ((left[:middle], right[:place]), (left[middle:], right[place:]))
+    return sum(_distance_at_most(*_differing_parts(*half)) for half in halves)
 
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:

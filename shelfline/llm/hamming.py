@@ -61,9 +61,14 @@ def block_masks(max_distance: int, rows: int) -> list[int]:
 
 
 def pigeonhole_buckets(
-    rows: DataFrame, identity: str, carried: list[str], max_distance: int, tile_rows: int
+    rows: DataFrame,
+    identity: str,
+    carried: list[str],
+    max_distance: int,
+    tile_rows: int,
+    name: str = "bucket",
 ) -> DataFrame:
-    """The ``carried`` columns of ``rows``, partitioned and sorted by a new column ``bucket``.
+    """The ``carried`` columns of ``rows``, partitioned and sorted by bucket, the column ``name``.
 
     Two rows whose ``fingerprint`` differs in at most ``max_distance`` bits share a bucket. One of
     over ``tile_rows`` rows is cut into tiles by the unique column ``identity``, and every two
@@ -73,14 +78,14 @@ def pigeonhole_buckets(
         F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask))
         for number, mask in enumerate(block_masks(max_distance, rows.count()))
     ]
-    dealt = rows.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    dealt = rows.withColumn(name, F.explode(F.array(*keys)))
+    sizes = dealt.groupBy(name).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     crowded = materialize(sizes.where("tiles > 1"))
     tiles = F.coalesce("tiles", F.lit(1))
     steps = F.explode(F.sequence(F.lit(1), F.greatest(tiles - 1, F.lit(1))))
     own = F.pmod(F.xxhash64(identity), tiles)
     other = (own + F.col("step")) % tiles
-    bucket = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    tiled = dealt.join(crowded, "bucket", "left").withColumn("step", steps)
-    placed = tiled.select(bucket.alias("bucket"), *carried)
-    return placed.repartition("bucket").sortWithinPartitions("bucket")
+    bucket = F.xxhash64(name, F.least(own, other), F.greatest(own, other))
+    tiled = dealt.join(crowded, name, "left").withColumn("step", steps)
+    placed = tiled.select(bucket.alias(name), *carried)
+    return placed.repartition(name).sortWithinPartitions(name)

@@ -9,8 +9,16 @@ from hypothesis import strategies as st
 
 from shelfline.llm.batches import scramble
 from shelfline.llm.fuzzy_lines import are_similar, drop_repeated_lines, edit_distance
-from tests.llm.corpus import components, document, frame, odd_documents, prose, tally, with_clashes
-from tests.llm.test_simhash import majority
+from tests.llm.corpus import (
+    components,
+    document,
+    frame,
+    majority,
+    odd_documents,
+    prose,
+    tally,
+    with_clashes,
+)
 from tests.support.tables import rows_of
 
 
@@ -31,6 +39,25 @@ def test_bit_vectors_give_the_edit_distance(left, right, threshold):
     assert are_similar(left, right, threshold) == ((longer - distance) / longer >= threshold)
 
 
+def test_the_bounds_never_change_a_verdict():
+    draw = random.Random(0)
+    for seed in range(200):
+        left = right = prose(seed, 40)
+        for _ in range(draw.randrange(30)):
+            place = draw.randrange(len(right))
+            right = right[:place] + "z" * draw.randrange(4) + right[place + draw.randrange(4) :]
+        longer = max(len(left), len(right))
+        similarity = (longer - full_table_distance(left, right)) / longer
+        assert are_similar(left, right, similarity)
+        assert not are_similar(left, right, similarity + 1e-6)
+
+
+def test_a_huge_line_with_scattered_edits_needs_no_full_table(monkeypatch):
+    monkeypatch.delattr("shelfline.llm.fuzzy_lines.edit_distance")
+    line = prose(0, 200_000)
+    assert are_similar(f"x{line}x", line.replace("therin", "z"), 0.8)
+
+
 def brute_force(docs: list[dict], min_similarity: float) -> Counter:
     """For documents in the order of their distinct ids, with words in every line."""
     places = [(doc["doc_id"], line) for doc in docs for line in doc["text"].split("\n")]

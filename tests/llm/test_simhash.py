@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     components,
     document,
     frame,
+    majority,
     odd_documents,
     prose,
     stored,
@@ -35,11 +36,6 @@ DOCS = [
 ]
 
 
-def majority(hashes: list[int]) -> int:
-    ones = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
-
-
 def brute_force(docs: list[dict]) -> Counter:
     docs = sorted(docs, key=lambda doc: (doc["doc_id"] is None, doc["doc_id"]))
     prints = []
