@@ -72,7 +72,9 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, tile_rows)
     keepers = materialize(members.where("key = first").select("key").distinct())
     tie_break = F.col("row").dropFields("text").cast("string")
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With keys of the very same type, the grouping can use the join's shuffle.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     kept = rows.join(keepers, "key", "left_semi")
     return kept.groupBy("key").agg(F.min_by("row", tie_break).alias("row")).select("row.*")
 

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     tally,
     with_clashes,
 )
+from tests.support.plans import shuffles, without_broadcasts
 from tests.support.tables import rows_of
 
 BASE = prose(1, 3000)
@@ -88,9 +89,10 @@ def test_groups_of_odd_rows_agree_with_brute_force(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    docs = with_clashes(frame(spark, DOCS), "fingerprint", "first")
+    docs = with_clashes(frame(without_broadcasts(spark), DOCS), "fingerprint", "first")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert sum("text:" in schema for schema, _ in shuffles(kept)) == 1
     ids = [3, 6, 7, 9001, 9004, 9005, None, -9006, 9007, 9007, 9008]
     assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter(ids)
 
