@@ -1,25 +1,27 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are normalised and reduced to distinct *variants*, so a line that occurs everywhere is
-compared once. Variants whose SimHash agrees on a pigeonhole block are checked by bit distance, and
-only those that pass have their text fetched to verify the edit similarity. A pair that other links
-connect already is not verified, so a large family of variants costs about one check for each.
+compared once. Variants that share an anchor are checked by their sketches (see ``line_sketches``),
+and only those that pass have their text fetched to verify the edit similarity. Each is first tried
+with one partner per anchor, and then with all those that these links have not connected it to, so
+a large family of variants costs a few checks for each.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfline.llm.batches import fold, offsets_of, run_offsets, scramble, text_runs, whole_groups
+from shelfline.llm.batches import fold, offsets_of, scramble, text_runs, whole_groups
 from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
-from shelfline.llm.hamming import TILE_ROWS, majority_bits, pigeonhole_buckets
-from shelfline.operators.components import label_groups
+from shelfline.llm.hamming import TILE_ROWS, majority_bits
+from shelfline.llm.line_sketches import ANCHORS, SKETCH, TIERS, close_pairs, describe, in_tier
+from shelfline.operators.components import connected_components, label_groups
 from shelfline.operators.joins import roughly_among
 from shelfline.session import materialize
 
@@ -28,20 +30,28 @@ ANCHOR_CHARS = 12
 RUN_BYTES = 2 << 20
 # So few that their grams usually stay in the processor's cache.
 LINES_AT_ONCE = 400
-# Verifying lines costs far more than comparing fingerprints, so its tiles are this much smaller.
-VERIFYING_COST = 16
+# Bucket sizes only decide the tiling, so they are estimated from so many rows for each tile.
+PROBES_PER_TILE = 32
 
-_VARIANT = ["id", "fingerprint"]
+_TRAITS = ["size", *SKETCH, *(name for names in ANCHORS for name in names)]
+_COMPARED = ["id", "tier", "size", *SKETCH]
+_EDGES = "node bigint, hub bigint"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    max_distance: int | None = None,
+    min_similarity: float = 0.8,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``docs`` with one occurrence left in ``text`` of each group of like lines.
 
     Lines end at line feeds, and are compared by their letters and digits in lower case. Two are
-    linked if the SimHash of their byte 5-grams differs in at most ``max_distance`` bits and one
-    minus their edit distance over the longer length is at least ``min_similarity``. Of each
+    linked if one minus their edit distance over the longer length is at least ``min_similarity``.
+    Every link is verified, but pairs are found by hashing, which can miss one, above all if typos
+    are strewn over nearly every word or the similarity is below 0.8. A ``max_distance`` also
+    demands that the SimHash of their byte 5-grams differs in at most so many bits. Of each
     connected group, the first line of the document with the smallest id stays as it was written.
     ``n_lines`` and ``n_removed`` count a document's lines before, and those that went.
 
@@ -50,22 +60,39 @@ def drop_repeated_lines(
     document and all get its result. Lines of any length are compared whole.
     """
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
-    lines = materialize(_hashed_lines(texts))
+    lines = materialize(_hashed_lines(texts, min_similarity))
     place = F.struct("key", "line_no")
     variants = materialize(
-        lines.groupBy(*_VARIANT).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+        lines.groupBy("id").agg(F.min(place).alias("first"), F.count_if("is_own").alias("uses"))
     )
-    suspects = materialize(_with_close_fingerprint(variants, max_distance, tile_rows))
-    small_tiles = math.ceil(tile_rows / VERIFYING_COST)
-    links = _verified_links(_with_text(suspects, texts), max_distance, min_similarity, small_tiles)
+    described = materialize(lines.select("id", "tier", *_TRAITS).dropDuplicates(["id", "tier"]))
+    # One seed at a time, so that only a part of all the anchors is ever on disk as a shuffle.
+    with _short_lived_shuffles(docs.sparkSession):
+        found = [_with_partner(described, names, min_similarity, tile_rows) for names in ANCHORS]
+    close = reduce(DataFrame.union, found)
+    suspects = materialize(variants.join(close.select("id").distinct(), "id"))
+    links = _links(close, _with_text(suspects, texts), max_distance, min_similarity)
     grouped = label_groups(suspects, links, F.min("first").alias("keeper"))
-    exact = lines.join(variants.where("uses > 1"), _VARIANT).where(place != F.col("first"))
+    repeated = lines.where("is_own").join(variants.where("uses > 1"), "id")
+    exact = repeated.where(place != F.col("first"))
     near = grouped.where("first <> keeper")
     repeats = exact.select("key", "line_no").union(near.select("first.*"))
     removals = materialize(repeats.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
     return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release a query's shuffle when the query ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, before or "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _without(line_nos: Column) -> dict[str, Column]:
     return {
         "text": text_without(line_nos),
@@ -91,8 +118,11 @@ def line_fingerprints(lines: list[bytes]) -> np.ndarray:
     return majority_bits(scramble(grams), sizes)
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """(key, line_no, id, fingerprint) for each line that has a word."""
+def _hashed_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(key, line_no, id) and the traits of each line that has a word, for each of its tiers.
+
+    ``is_own`` marks one row of each line; any other is there to meet longer lines.
+    """
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, RUN_BYTES):
@@ -104,45 +134,76 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
             ]
             if found:
                 rows, numbers, lines = zip(*found)
-                fingerprints = [
-                    line_fingerprints(lines[start : start + LINES_AT_ONCE])
-                    for start in range(0, len(lines), LINES_AT_ONCE)
-                ]
                 columns = {
                     "key": run["key"].take(np.array(rows)),
                     "line_no": np.array(numbers, np.int32),
                     "id": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                    "fingerprint": np.concatenate(fingerprints),
                 }
-                yield pa.record_batch(columns)
-
-    shape = texts.selectExpr("key", "0 AS line_no", "0L AS id", "0L AS fingerprint")
+                yield pa.concat_batches(list(by_tier(columns, lines)))
+
+    def by_tier(columns: dict, lines: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+        sizes = np.array([len(line.decode()) for line in lines], np.int32)
+        own = np.searchsorted([tier.longest for tier in TIERS], sizes)
+        for tier in range(len(TIERS)):
+            members = np.flatnonzero(in_tier(sizes, tier, min_similarity))
+            for start in range(0, len(members), LINES_AT_ONCE):
+                rows = members[start : start + LINES_AT_ONCE]
+                yield pa.record_batch(
+                    {name: column.take(rows) for name, column in columns.items()}
+                    | {"tier": np.full(len(rows), tier, np.int32), "is_own": own[rows] == tier}
+                    | {"size": sizes[rows]}
+                    | describe([lines[row] for row in rows], tier)
+                )
+
+    shape = texts.selectExpr(
+        *("key", "0 AS line_no", "0L AS id", "0 AS tier", "true AS is_own"),
+        *(f"{'0L' if name in SKETCH else '0'} AS {name}" for name in _TRAITS),
+    )
     return texts.mapInArrow(hash_lines, shape.schema)
 
 
-def _with_close_fingerprint(variants: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Those ``variants`` that lie within ``max_distance`` bits of another."""
+def _with_partner(
+    variants: DataFrame, anchors: list[str], min_similarity: float, tile_rows: int
+) -> DataFrame:
+    """The ``variants`` by bucket, where they are close to others; ``partner`` is the least such id.
+
+    The holders of an anchor are cut into tiles of about ``tile_rows`` rows, and every two tiles
+    become a bucket: its size is bounded and no pair is lost.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
-            values = batch["fingerprint"].to_numpy().view(np.uint64)
-            offsets = run_offsets(batch["bucket"].to_numpy())
-            rows = np.arange(len(values))
-            later = np.repeat(offsets[1:], np.diff(offsets)) - rows - 1
-            found = np.zeros(len(values), bool)
-            for gap in range(1, later.max() + 1):
-                rows = rows[later[rows] >= gap]
-                close = rows[np.bitwise_count(values[rows] ^ values[gap:][rows]) <= max_distance]
-                found[close] = found[close + gap] = True
-            yield pa.record_batch({"fingerprint": np.unique(values[found]).view(np.int64)})
-
-    buckets = pigeonhole_buckets(variants, "id", ["fingerprint"], max_distance, tile_rows)
-    return variants.join(buckets.mapInArrow(find, "fingerprint bigint"), "fingerprint", "left_semi")
+            ids = batch["id"].to_numpy()
+            found, partners = np.zeros(len(ids), bool), np.full(len(ids), ids.max())
+            for pair in close_pairs(batch, ids, min_similarity):
+                for rows, others in (pair, pair[::-1]):
+                    found[rows] = True
+                    partners[rows] = np.minimum(partners[rows], ids[others])
+            yield batch.append_column("partner", pa.array(partners)).filter(found)
+
+    keys = F.array(*(F.hash(F.lit(name), "tier", name) for name in anchors))
+    dealt = variants.select(*_COMPARED, F.explode(keys).alias("anchor"))
+    stride = max(tile_rows // PROBES_PER_TILE, 1)
+    probes = dealt.where(F.col("id") % stride == 0).groupBy("anchor")
+    sizes = probes.agg(F.ceil(F.count("*") * stride / tile_rows).alias("tiles"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    steps = F.explode(F.sequence(F.lit(1), F.greatest(tiles - 1, F.lit(1))))
+    own = F.pmod(F.xxhash64("id"), tiles)
+    other = (own + F.col("step")) % tiles
+    bucket = F.xxhash64("tier", "anchor", F.least(own, other), F.greatest(own, other))
+    tiled = dealt.join(materialize(sizes.where("tiles > 1")), "anchor", "left")
+    placed = tiled.withColumn("step", steps).select(bucket.alias("bucket"), *_COMPARED)
+    shape = placed.withColumn("partner", F.col("id"))
+    return materialize(_by_bucket(placed).mapInArrow(find, shape.schema))
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "size")
 
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, fingerprint, text) with the line in which each variant first occurs."""
-    wanted = variants.select("first.key", F.struct(*_VARIANT, "first.line_no").alias("line"))
+    """(id, text) with the line in which each variant first occurs."""
+    wanted = variants.select("first.key", F.struct("id", "first.line_no").alias("line"))
     by_document = wanted.groupBy("key").agg(F.collect_list("line").alias("wanted"))
     holders = roughly_among(texts, wanted, "key").dropDuplicates(["key"]).join(by_document, "key")
 
@@ -153,41 +214,42 @@ def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(found.drop("line_no"))
 
 
-def _verified_links(
-    variants: DataFrame, max_distance: int, min_similarity: float, tile_rows: int
+def _links(
+    close: DataFrame, lines: DataFrame, max_distance: int | None, min_similarity: float
 ) -> DataFrame:
-    """Edges (node, hub) between ids that connect the ``variants`` as all their links do."""
-
-    def spanning_links(values: np.ndarray, lines: list[str]) -> Iterator[tuple[int, int]]:
-        groups = np.arange(len(lines))
-        for new in range(1, len(lines)):
-            distances = np.bitwise_count(values[:new] ^ values[new])
-            untried = np.flatnonzero(distances <= max_distance)
-            while len(untried):
-                old, untried = untried[0], untried[1:]
-                if are_similar(lines[old], lines[new], min_similarity):
-                    yield new, old
-                    groups[groups == groups[old]] = new
-                    untried = untried[groups[untried] != new]
+    """Edges (node, hub) that connect the ids as all links between ``close`` variants do."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "text_bucket"):
-            values = batch["fingerprint"].to_numpy().view(np.uint64)
-            lines = [line.decode() for (line,) in _normal_lines(batch["text"])]
-            pairs = [
-                (start + new, start + old)
-                for start, stop in pairwise(run_offsets(batch["text_bucket"].to_numpy()).tolist())
-                if stop - start > 1
-                for new, old in spanning_links(values[start:stop], lines[start:stop])
-            ]
-            if pairs:
-                nodes, hubs = batch["id"].to_numpy()[np.array(pairs).T]
-                yield pa.record_batch({"node": nodes, "hub": hubs})
+    def unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "bucket"):
+            ids = batch["id"].to_numpy()
+            for left, right in close_pairs(batch, batch["component"].to_numpy(), min_similarity):
+                yield pa.record_batch({"id": ids[left], "partner": ids[right]})
 
-    buckets = pigeonhole_buckets(
-        variants, "id", variants.columns, max_distance, tile_rows, "text_bucket"
-    )
-    return buckets.mapInArrow(verify, "node bigint, hub bigint")
+    def is_link(left: bytes, right: bytes) -> bool:
+        if max_distance is not None:
+            one, other = line_fingerprints([left, right]).view(np.uint64)
+            if np.bitwise_count(one ^ other) > max_distance:
+                return False
+        return are_similar(left.decode(), right.decode(), min_similarity)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = zip(_normal_lines(batch["node_text"]), _normal_lines(batch["hub_text"]))
+            passed = [is_link(left, right) for (left,), (right,) in sides]
+            yield batch.select(["node", "hub"]).filter(passed)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        for end in ("node", "hub"):
+            pairs = pairs.join(lines.toDF(end, f"{end}_text"), end)
+        return materialize(pairs.repartition("node", "hub").mapInArrow(verify, _EDGES))
+
+    ends = F.greatest("id", "partner").alias("node"), F.least("id", "partner").alias("hub")
+    tried = materialize(close.select(*ends).distinct())
+    links = verified(tried)
+    labelled = close.join(connected_components(links).toDF("id", "component"), "id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    others = _by_bucket(labelled).mapInArrow(unconnected, "id bigint, partner bigint")
+    return links.union(verified(others.select(*ends).subtract(tried)))
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:

@@ -1,0 +1,122 @@
+"""Anchors that bring like lines together, and sketches that tell chance meetings apart.
+
+An *anchor* is the least hash of the byte grams in a quarter of a line. Scattered edits spoil many
+grams but hardly move the quarters, and one large edit does the reverse, so like lines tend to share
+some anchor. A *sketch* has a bit set for each of a line's shorter grams, or for a share of them
+chosen by hash. Both are sized for lines of which a fifth is reworded.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from shelfline.llm.batches import offsets_of, run_offsets, scramble
+
+ZONES = 4
+ANCHORS = [[f"anchor_{seed}_{zone}" for zone in range(ZONES)] for seed in range(6)]
+SKETCH = [f"sketch_{word}" for word in range(4)]
+SKETCH_BITS = 64 * len(SKETCH)
+SKETCH_GRAMS = 160
+
+_MULTIPLIERS = scramble(np.arange(1, len(ANCHORS) + 1, dtype=np.uint64)).astype(np.uint32) | 1
+
+
+class Tier(NamedTuple):
+    """How two lines are compared if the longer has up to ``longest`` characters."""
+
+    longest: float
+    anchor_bytes: int
+    sketch_bytes: int
+    min_overlap: float
+
+
+# Short lines have few grams to lose, and long ones share short grams by chance.
+TIERS = [
+    Tier(15, 3, 2, 0.5),
+    Tier(47, 5, 3, 0.45),
+    Tier(143, 8, 4, 0.4),
+    Tier(600, 11, 5, 0.4),
+    Tier(4000, 12, 7, 0.35),
+    Tier(math.inf, 16, 12, 0.25),
+]
+
+
+def in_tier(sizes: np.ndarray, tier: int, min_similarity: float) -> np.ndarray:
+    """Which lines of these ``sizes`` belong to the tier, or could be like a line that does."""
+    shortest = TIERS[tier - 1].longest if tier else 0
+    return (sizes >= min_similarity * shortest) & (sizes <= TIERS[tier].longest)
+
+
+def describe(lines: list[bytes], tier: int) -> dict[str, np.ndarray]:
+    """The columns ``SKETCH`` and ``ANCHORS`` for ``lines``, none of which is empty."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    offsets = offsets_of(sizes)
+    data = b"".join(lines) + bytes(16)
+
+    grams = _gram_hashes(data, offsets, TIERS[tier].sketch_bytes)
+    bounds = (np.minimum(SKETCH_GRAMS / sizes, 1) * (2**32 - 1)).astype(np.uint32)
+    chosen = grams <= np.repeat(bounds, sizes)
+    bits = _bits(grams, chosen, offsets)
+    # A line that repeats a few grams over and over has none to spare.
+    sparse = (sizes > SKETCH_GRAMS) & (bits.sum(axis=1) < SKETCH_GRAMS // 8)
+    if sparse.any():
+        bits |= _bits(grams, np.repeat(sparse, sizes), offsets)
+    columns = dict(zip(SKETCH, np.packbits(bits, axis=1).view(np.int64).T))
+
+    grams = _gram_hashes(data, offsets, TIERS[tier].anchor_bytes)
+    zones = (offsets[:-1, None] + sizes[:, None] * np.arange(ZONES) // ZONES).ravel()
+    for names, multiplier in zip(ANCHORS, _MULTIPLIERS):
+        least = np.minimum.reduceat(grams * multiplier, zones)
+        columns.update(zip(names, least.view(np.int32).reshape(-1, ZONES).T))
+    return columns
+
+
+def _bits(grams: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    counts = np.add.reduceat(chosen, offsets[:-1], dtype=np.int64)
+    bits = np.zeros((len(counts), SKETCH_BITS), bool)
+    bits[np.repeat(np.arange(len(counts)), counts), grams.compress(chosen) % SKETCH_BITS] = True
+    return bits
+
+
+def _gram_hashes(data: bytes, offsets: np.ndarray, size: int) -> np.ndarray:
+    """A 32-bit hash of the ``size`` bytes from each place, as far as its line goes."""
+    sizes, mixed = np.diff(offsets), np.uint64(size)
+    for start in range(0, size, 8):
+        width = min(size - start, 8)
+        part = np.ndarray(offsets[-1], "<u8", data, start, (1,)) & (1 << 8 * width) - 1
+        for left in range(1, start + width):
+            part[offsets[1:][sizes >= left] - left] &= (1 << 8 * max(left - start, 0)) - 1
+        part += mixed
+        mixed = scramble(part)
+    return mixed.astype(np.uint32)
+
+
+def close_pairs(
+    batch: pa.RecordBatch, groups: np.ndarray, min_similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one bucket but different ``groups`` whose sizes and sketches are alike.
+
+    ``batch`` is sorted by ``bucket`` and ``size``. No row is twice on one side of an answer.
+    """
+    sizes = batch["size"].to_numpy()
+    words = [batch[name].to_numpy().view(np.uint64) for name in SKETCH]
+    ones = sum(np.bitwise_count(word).astype(np.float32) for word in words)
+    needed = np.array([tier.min_overlap for tier in TIERS], np.float32)[batch["tier"].to_numpy()]
+    offsets = run_offsets(batch["bucket"].to_numpy())
+    bases = np.repeat(offsets[:-1] << 32, np.diff(offsets))
+    longest = np.minimum(sizes / max(min_similarity, 1e-9) + 1e-6, 2**31).astype(np.int64)
+    rows = np.arange(len(batch))
+    later = np.searchsorted(bases + sizes, bases + longest, "right") - rows - 1
+    for gap in range(1, later.max() + 1):
+        rows = rows[later[rows] >= gap]
+        left = rows[groups[rows] != groups[gap:][rows]]
+        right = left + gap
+        shared = sum(np.bitwise_count(word[left] & word[right]).astype(np.int16) for word in words)
+        some, others = ones[left], ones[right]
+        chance = some * others / SKETCH_BITS
+        close = shared - chance >= needed[left] * ((some + others) / 2 - chance)
+        if close.any():
+            yield left[close], right[close]

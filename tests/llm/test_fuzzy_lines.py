@@ -96,6 +96,30 @@ def test_chains_of_typos_agree_with_comparing_all_pairs(spark, min_similarity, t
     assert 80 < sum(row["n_removed"] for row in cleaned) <= 147
 
 
+@pytest.mark.parametrize("tile_rows", [2048, 2])
+def test_reworded_lines_go_as_by_edit_similarity_alone(spark, tile_rows):
+    # The lines and their corruptions are made up for the test.
+    draw, lines = random.Random(1), []
+    for family, size in enumerate([2, 4, 8, 16, 40, 100] * 4):
+        words = prose(200 + family, size).replace(".", "").split()
+        line = " ".join(words)
+        lines += [line, f"{line[:-1]}z", line[len(line) // 6 :].strip()]
+        for share in (0.1, 0.2, 0.4):
+            changed = draw.sample(range(size), max(int(share * size), 1))
+            lines.append(" ".join(w[::-1] if n in changed else w for n, w in enumerate(words)))
+    draw.shuffle(lines)
+
+    def is_link(a: int, b: int) -> bool:
+        shorter, longer = sorted((len(lines[a]), len(lines[b])))
+        return shorter / longer >= 0.8 and (
+            (longer - edit_distance(lines[a], lines[b])) / longer >= 0.8
+        )
+
+    docs = frame(spark, [document(n, line) for n, line in enumerate(lines)])
+    cleaned = rows_of(drop_repeated_lines(docs, tile_rows=tile_rows))
+    assert {row["doc_id"] for row in cleaned if row["text"]} == set(components(len(lines), is_link))
+
+
 def test_the_first_occurrence_stays_as_written_and_odd_rows_pass(spark):
     halves = prose(1, 400), prose(2, 400)
     changed = {
