@@ -26,15 +26,19 @@ _SYMBOL = r"[#*$%&|<>]"
 class LineLimits:
     """When a line is boilerplate, and when its removal leaves too little of a document.
 
-    A line goes if it is in more than ``max_documents`` of its host's documents and in more than
-    ``max_share`` of them. A document that lost a line is depleted if fewer than ``min_words``
-    words or less than ``min_kept_share`` of its words remain.
+    A line goes if it is in more than ``max_documents`` of its host's documents, however large the
+    host. Only a phrase of up to ``phrase_words`` words, which a large host repeats by chance, may
+    be in ``max_share`` of them, and that share never counts for more than ``max_phrase_documents``.
+    A document that lost a line is depleted if fewer than ``min_words`` words or less than
+    ``min_kept_share`` of its words remain.
     """
 
     max_documents: int = 4
     max_share: float = 0.002
     min_words: int = 20
     min_kept_share: float = 0.25
+    phrase_words: int = 3
+    max_phrase_documents: int = 20
 
 
 def measure_texts(
@@ -86,9 +90,12 @@ def remove_frequent_lines(
 
     hosts = materialize(documents.groupBy("site").agg(F.count("*").alias("size")))
     worded = F.filter("lines", lambda line: line["words"] > 0)
-    uses = documents.select("site", F.explode(F.array_distinct(worded["hash"])).alias("hash"))
-    shared = uses.groupBy("site", "hash").count().where(F.col("count") > limits.max_documents)
-    frequent = shared.join(hosts, "site").where(F.col("count") > limits.max_share * F.col("size"))
+    unplaced = F.transform(worded, lambda line: line.dropFields("line_no"))
+    uses = documents.select("site", F.inline(F.array_distinct(unplaced)))
+    counts = uses.groupBy("site", "hash", "words").count()
+    shared = counts.where(F.col("count") > limits.max_documents).join(hosts, "site")
+    by_chance = F.least(limits.max_share * F.col("size"), F.lit(limits.max_phrase_documents))
+    frequent = shared.where((F.col("words") > limits.phrase_words) | (F.col("count") > by_chance))
 
     total = F.aggregate("lines.words", F.lit(0).cast("long"), lambda sum_, words: sum_ + words)
     lines = documents.withColumn("total", total).select("key", "site", "total", F.inline("lines"))

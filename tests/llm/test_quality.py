@@ -67,6 +67,18 @@ def test_lines_go_where_too_many_documents_of_a_host_share_them(spark):
     assert losses == {(2, 1, 3): 1, (None, 6, 18): 1}
 
 
+def test_a_large_host_spares_neither_a_passage_nor_a_common_footer(spark):
+    passage = prose(0, 60)
+    texts = [passage] * 5 + ["All rights reserved."] * 21 + ["Thank you."] * 5 + [prose(1, 60)] * 4
+    docs = [
+        *(document(n, passage, source="small") for n in range(5)),
+        *(document(n, text, source="hot") for n, text in enumerate(texts + [""] * 12_000)),
+    ]
+    result = remove_frequent_lines(frame(spark, docs), F.col("source")).where("n_removed_lines > 0")
+    losses = tally(rows_of(result), "source", "n_removed_words", "depleted")
+    assert losses == {("small", 60, True): 5, ("hot", 60, True): 5, ("hot", 3, True): 21}
+
+
 def test_no_documents(spark):
     assert not remove_frequent_lines(measure_texts(frame(spark, [])), F.col("source")).count()
 
