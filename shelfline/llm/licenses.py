@@ -6,6 +6,10 @@ with which it shares a term, and a header that a million files repeat is scored
 says nothing itself inherits from the nearest folder above it that has a licence file.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,17 +23,6 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)?)?(\.(txt|md|rst|lesser))?$"
 )
-_LEGAL_WORDS = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "gpl",
-)
 # A run of comment lines, or else a paragraph.
 _BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++|(?:^[ \t]*+\S.*+\R?)++"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
@@ -48,8 +41,8 @@ def default_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """Add the licence to ``files``, which have ``doc_id``, ``repo``, ``path`` and ``text``.
 
-    Every line, paragraph and comment block with a legal word counts as a header, wherever it is in
-    the text, and a licence file is also compared as a whole. The match with the most shared weight
+    Every line, paragraph and comment block counts as a header, wherever it is in the text, and a
+    licence file is also compared as a whole. The match with the most shared weight
     among those of at least ``min_cosine`` wins, ties going to the first name. A bare "all rights
     reserved" wins only alone, as it also precedes many licences. ``templates`` are (license, text).
 
@@ -62,10 +55,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     """
     key = F.struct("doc_id", "repo", "path")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    model = _term_weights(templates.select("license", "text").dropna())
+    candidates = _passages(is_license_file, _within_reach(model, min_cosine))
     passages = materialize(
-        files.select(key.alias("key"), F.explode(_passages(is_license_file)).alias("text"))
+        files.select(key.alias("key"), F.explode(candidates).alias("text"))
     ).withColumn("passage", F.xxhash64("text"))
-    matches = _best_templates(passages.select("passage", "text").distinct(), templates, min_cosine)
+    matches = _best_templates(passages.select("passage", "text").distinct(), model, min_cosine)
     unknown = F.struct(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None))
     unknown = unknown.cast(matches.schema["match"].dataType)
     own = materialize(
@@ -98,10 +93,36 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     return with_lookup(files, key, findings, described)
 
 
-def _passages(is_license_file: Column) -> Column:
-    def is_legal(text: Column) -> Column:
-        return let(F.lower(text), lambda low: F.exists(F.lit([*_LEGAL_WORDS]), low.contains))
+def _within_reach(model: DataFrame, min_cosine: float) -> Callable[[Column], Column]:
+    """A cheap test that a text passes if it, or a part of it, has ``min_cosine`` with a template.
 
+    A cosine is at most the length of that part of the template's unit vector which the text shares.
+    Each term's share is credited to its longest word, as prose is full of the short ones.
+    """
+    rows = model.select("term", F.inline("templates")).collect()
+    places = {name: n for n, name in enumerate({(row.license, row.template) for row in rows})}
+    if not places:
+        return lambda text: F.lit(False)
+    shares = defaultdict(lambda: [0.0] * len(places))
+    for row in rows:
+        word = max(sorted(row.term.split(" ")), key=len)
+        shares[word][places[row.license, row.template]] += row.unit**2
+    shares_of = F.from_json(F.lit(json.dumps(shares)), "map<string, array<double>>")
+
+    def passes(text: Column) -> Column:
+        known = F.array_distinct(F.filter(_words(text), lambda word: word.isin(*shares)))
+        covered = F.aggregate(
+            known,
+            F.array_repeat(F.lit(0.0), len(places)),
+            lambda sums, word: F.zip_with(sums, shares_of[word], lambda sum_, more: sum_ + more),
+        )
+        # The margin covers the rounding of cosines.
+        return F.sqrt(F.array_max(covered)) >= min_cosine - 1e-6
+
+    return passes
+
+
+def _passages(is_license_file: Column, is_legal: Callable[[Column], Column]) -> Column:
     text = whole_text()
     parts = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_BLOCK), 0))
     headers = F.when(is_legal(text), F.filter(parts, is_legal)).otherwise(F.array())
@@ -109,6 +130,11 @@ def _passages(is_license_file: Column) -> Column:
     return F.array_distinct(F.transform(passages, lambda part: F.btrim(part, F.lit(" \t\r\n"))))
 
 
+def _words(text: Column) -> Column:
+    plain = F.regexp_replace(F.lower(text), "licence", "license")
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
+
+
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` with each ``term`` of their text and its damped frequency ``tf``."""
 
@@ -116,18 +142,16 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    plain = F.regexp_replace(F.lower("text"), "licence", "license")
-    terms = let(F.regexp_extract_all(plain, F.lit(_WORD), 0), with_pairs)
+    terms = let(_words(F.col("text")), with_pairs)
     uses = texts.select(*keys, F.explode(terms).alias("term"))
     return uses.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_templates(passages: DataFrame, model: DataFrame, min_cosine: float) -> DataFrame:
     """(passage, match) for those with a close template. The least ``match`` is the best.
 
     A term of no template weighs as little as one of all, so that names and years drown no notice.
     """
-    model = _term_weights(templates.select("license", "text").dropna())
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     # The null among a term's templates stands for the passage itself, and sums its squared length.
     partners = F.array_append(F.coalesce("templates", F.array()), F.lit(None))

@@ -81,5 +81,20 @@ def test_the_cosine_is_that_of_dense_vectors(scanned):
     assert cosines == [pytest.approx(expected)] * 4
 
 
+def test_every_notice_that_is_close_to_a_template_is_scored(spark):
+    # The house terms are made up for the test.
+    house = "Weitergabe nur mit schriftlicher Zustimmung."
+    notices = {"CC-BY-NC 4.0": "CC-BY-NC-4.0", "CC0 1.0 Universal": "CC0-1.0", house: "House"}
+    texts = {f"{name}.txt": f"{prose(3, 50)}\n{notice}" for notice, name in notices.items()}
+    rows = [
+        dict(zip(FILES.names, (n, "r", *file)))
+        for n, file in enumerate((texts | {"LICENSE": MIT_LINE}).items())
+    ]
+    own = spark.range(1).selectExpr("'House'", f"'{house}'")
+    found = scan_licenses(frame(spark, rows, FILES), default_templates(spark).union(own))
+    stated = tally(rows_of(found.where("origin = 'header'")), "path", "license")
+    assert stated == {(f"{name}.txt", name): 1 for name in notices.values()}
+
+
 def test_no_files(spark, tmp_path):
     assert not jobs.file_licenses(spark, write_folder(tmp_path, files=FILES.empty_table())).count()
