@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches that Spark hands to a task."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -8,6 +9,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+LOW_HALF = 0xFFFFFFFF
 
 _BLANK_PUNCTUATION = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() or byte == 0x0A else 0x20 for byte in range(256)
@@ -74,11 +78,61 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fold(texts: pa.Array) -> pa.Array:
     """``texts`` in lower case, with a space for all but letters, marks, digits and line feeds."""
     lower = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    data, offsets = flat_bytes(lower)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(bytes(data).translate(_BLANK_PUNCTUATION))]
+    return _translated(lower, _BLANK_PUNCTUATION)
+
+
+def _translated(texts: pa.Array, table: bytes) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(bytes(data).translate(table))]
     return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
 
 
+def term_table(letter: bytes) -> bytes:
+    """A byte table that lowers A to Z and blanks all that the pattern ``letter`` doesn't match."""
+    return bytes(byte if re.match(letter, bytes([byte])) else 0x20 for byte in range(256)).lower()
+
+
+def split_terms(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The terms of the non-null ``texts`` in a row, by a ``term_table``, and each text's count."""
+    trimmed = pc.ascii_trim_whitespace(_translated(texts, table))
+    worded = pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed)
+    terms = pc.ascii_split_whitespace(worded)
+    counts = pc.list_value_length(terms).fill_null(0).to_numpy().astype(np.int64)
+    return terms.flatten().cast(pa.large_binary()), counts
+
+
+def numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ``values`` in order of appearance, and the number of each value among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+
+
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each of the binary ``values``."""
+    return np.fromiter(map(xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+
+
+def sums_by(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The exact sum of the integer ``values`` for each of the ``numbers`` below ``size``."""
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, numbers, values)
+    return sums
+
+
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """``rows`` as one compressed value, which Spark moves far faster than the rows themselves."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: pa.Scalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where groups of these sizes begin when laid in a row, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
