@@ -1,5 +1,6 @@
 """Column helpers that let operators work beside whatever other columns a table has."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each of the ``numbers`` combined with all before it, in logarithmically many passes.
+
+    A fold that appends to its result would copy it for every element.
+    """
+
+    def widen(partial: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            partial, lambda own, place: F.coalesce(combine(F.get(partial, place - reach), own), own)
+        )
+
+    def scan(start: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.log2(F.array_size(start) + 1).cast("int"))
+        return F.aggregate(powers, start, widen)
+
+    return let(numbers.cast("array<long>"), scan)
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

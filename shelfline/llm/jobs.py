@@ -1,8 +1,8 @@
 """Each operator as a job over a folder of Parquet tables.
 
 ``documents`` has (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The operators' docstrings say what
-becomes of nulls, ties and repeated rows.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text). The operators' docstrings say what becomes of nulls, ties and repeated rows.
 """
 
 import logging
@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import archives
+from shelfline.llm.chat_layouts import gather_turns, read_turns, survey_schemas
+from shelfline.llm.chat_templates import format_chats
 from shelfline.llm.cross_entropy import cross_entropy_difference
 from shelfline.llm.decontamination import find_contamination
+from shelfline.llm.divergence import audit_sources
 from shelfline.llm.fuzzy_lines import drop_repeated_lines
 from shelfline.llm.language import fit_languages, identify_language
 from shelfline.llm.licenses import default_templates, scan_licenses
 from shelfline.llm.packing import pack_documents
 from shelfline.llm.pseudonyms import pseudonymize
 from shelfline.llm.quality import measure_texts, remove_frequent_lines
+from shelfline.llm.search import build_index, search
 from shelfline.llm.simhash import near_duplicate_groups
-from shelfline.llm.tables import read_table
+from shelfline.llm.tables import read_json_lines, read_table
 from shelfline.session import new_shared_folder
 from shelfline.sources.files import SharedPath
 
@@ -136,3 +140,29 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the documents linked to it."""
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and each one's own words."""
+    return audit_sources(read_table(spark, input_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
+    """The documents that score highest for each benchmark item, by BM25."""
+    index = build_index(read_table(spark, input_dir, "documents"))
+    return search(index, read_table(spark, input_dir, "benchmark"), top)
+
+
+def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each of the ``conversations`` as one training text with its loss mask."""
+    return format_chats(gather_turns(read_table(spark, input_dir, "conversations"))).drop("turns")
+
+
+def chat_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The schemas of the records in the ``.jsonl`` files below the folder, and their layouts."""
+    return survey_schemas(read_json_lines(spark, input_dir))
+
+
+def format_chat_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each record of the ``.jsonl`` files below the folder as a training text, in any layout."""
+    return format_chats(read_turns(read_json_lines(spark, input_dir))).drop("turns")

@@ -9,3 +9,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, record) for each line of the ``.jsonl`` files below ``folder``, compressed or not."""
+    lines = tune(spark).read.text(folder, pathGlobFilter="*.jsonl*", recursiveFileLookup=True)
+    return lines.where("value <> ''").selectExpr("_metadata.file_path AS file", "value AS record")
