@@ -102,6 +102,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def distil(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``steps``, and remove all that they materialized on the way."""
+    outside = contextvars.copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, steps())
+
+
 def together(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
