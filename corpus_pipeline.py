@@ -14,7 +14,7 @@ from shelfline.llm.language import fit_languages, identify_language
 from shelfline.llm.packing import pack_documents
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.llm.tables import DOCUMENT_COLUMNS, read_table
-from shelfline.session import materialize, tune
+from shelfline.session import distil, tune
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text. A document that loses nothing stays as it is, also with a
     null or empty text. Null ids come last, and rows with the same id and text share one result.
+    Two huge lines that are almost alike cost quadratic time; see ``drop_repeated_lines``.
     """
     cleaned = drop_repeated_lines(_documents(spark, docs))
     untouched = F.col("n_removed") == 0
@@ -76,11 +77,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, through Parquet in shared scratch space."""
-    rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    """Apply the stages to the folder's ``documents``, through Parquet in shared scratch space.
+
+    Once a stage's result is written, its input and its intermediate tables are removed.
+    """
+
+    def through(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return distil(spark, lambda: stage(spark, through(earlier), sf_dir))
+
+    return through(STAGES)
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -33,14 +33,16 @@ class _WithCode(bytes):
         return cloudpickle.loads, (bytes(self),)
 
 
-def text_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The rows in order, regrouped into runs that end once their ``text`` reaches ``size`` bytes.
+def text_runs(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in order, regrouped into runs that end once their ``column`` reaches ``size`` bytes.
 
     A row counts as a few bytes more than its text, so that runs of empty texts end as well.
     """
     held, room = [], size
     for batch in batches:
-        filled = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 16)
+        filled = offsets_of(pc.binary_length(batch[column]).to_numpy() + 16)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(filled, filled[start] + room)), len(batch))
@@ -75,6 +77,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``: the bytes of ``data`` cut at the ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def fold(texts: pa.Array) -> pa.Array:
     """``texts`` in lower case, with a space for all but letters, marks, digits and line feeds."""
     lower = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
@@ -83,8 +91,7 @@ def fold(texts: pa.Array) -> pa.Array:
 
 def _translated(texts: pa.Array, table: bytes) -> pa.Array:
     data, offsets = flat_bytes(texts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(bytes(data).translate(table))]
-    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+    return binary_array(bytes(data).translate(table), offsets).view(pa.large_string())
 
 
 def term_table(letter: bytes) -> bytes:
@@ -157,3 +164,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= 0x94D049BB133111EB
     values ^= values >> 31
     return values
+
+
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The ``roots`` of a forest of stars once each ``left`` is joined to its ``right``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -1,96 +1,84 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised and reduced to distinct *variants*, so a line that occurs everywhere is
-compared once. Variants that share an anchor are checked by their sketches (see ``line_sketches``),
-and only those that pass have their text fetched to verify the edit similarity. Each is first tried
-with one partner per anchor, and then with all those that these links have not connected it to, so
-a large family of variants costs a few checks for each.
+Lines are normalised, given a SimHash (``line_prints``) and joined on their blocks
+(``line_blocks``). Only the suspects of that join have their text fetched, once for each distinct
+line. The edit similarity is verified among those of a home, under a union-find that skips all pairs
+which are already connected, and only a spanning forest of the links is passed on.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from shelfline.llm.batches import fold, offsets_of, scramble, text_runs, whole_groups
+from shelfline.llm.batches import offsets_of, run_offsets, united, whole_groups
 from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
-from shelfline.llm.hamming import TILE_ROWS, majority_bits
-from shelfline.llm.line_sketches import ANCHORS, SKETCH, TIERS, close_pairs, describe, in_tier
+from shelfline.llm.hamming import TILE_ROWS
+from shelfline.llm.levenshtein import are_similar
+from shelfline.llm.line_blocks import RUN_BYTES, describe_lines, find_suspects
+from shelfline.llm.line_prints import PRINT_WORDS, Reach, Rings, normal_lines
 from shelfline.operators.components import connected_components, label_groups
-from shelfline.operators.joins import roughly_among
-from shelfline.session import materialize
+from shelfline.operators.joins import join_summary, roughly_among
+from shelfline.session import distil, materialize, parallelism
 
-GRAM_BYTES = 5
-ANCHOR_CHARS = 12
-RUN_BYTES = 2 << 20
-# So few that their grams usually stay in the processor's cache.
-LINES_AT_ONCE = 400
-# Bucket sizes only decide the tiling, so they are estimated from so many rows for each tile.
-PROBES_PER_TILE = 32
 
-_TRAITS = ["size", *SKETCH, *(name for names in ANCHORS for name in names)]
-_COMPARED = ["id", "tier", "size", *SKETCH]
-_EDGES = "node bigint, hub bigint"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+class _Likeness(NamedTuple):
+    min_similarity: float
+    max_distance: int
 
 
 def drop_repeated_lines(
     docs: DataFrame,
-    max_distance: int | None = None,
     min_similarity: float = 0.8,
+    reach: Reach | None = Reach(),
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``docs`` with one occurrence left in ``text`` of each group of like lines.
 
     Lines end at line feeds, and are compared by their letters and digits in lower case. Two are
     linked if one minus their edit distance over the longer length is at least ``min_similarity``.
-    Every link is verified, but pairs are found by hashing, which can miss one, above all if typos
-    are strewn over nearly every word or the similarity is below 0.8. A ``max_distance`` also
-    demands that the SimHash of their byte 5-grams differs in at most so many bits. Of each
-    connected group, the first line of the document with the smallest id stays as it was written.
-    ``n_lines`` and ``n_removed`` count a document's lines before, and those that went.
+    Of each connected group, the first line of the document with the smallest id stays as it was
+    written. ``n_lines`` and ``n_removed`` count a document's lines before, and those that went.
+
+    Every link is verified, but pairs are found by hashing. The default ``reach`` finds over nine in
+    ten at a similarity of 0.8 to 0.85 even if typos are strewn over them, and nearly all others.
+    With None, all lines of like length are compared: that misses nothing, but takes quadratic time.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines. A null
     id sorts last, and equal ids go by the hash of the text. Rows with the same id and text are one
-    document and all get its result. Lines of any length are compared whole.
+    document and all get its result. Lines of any length are compared whole. That takes quadratic
+    time only for two that are close to the threshold: some seconds at 100,000 characters.
     """
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
-    lines = materialize(_hashed_lines(texts, min_similarity))
+    likeness = _Likeness(min_similarity, reach.max_distance if reach else 64 * PRINT_WORDS)
+    removals = distil(docs.sparkSession, lambda: _removals(texts, likeness, reach, tile_rows))
+    return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
+
+
+def _removals(
+    texts: DataFrame, likeness: _Likeness, reach: Reach | None, tile_rows: int
+) -> DataFrame:
+    """(key, line_nos) for each document that loses a line."""
+    lines = materialize(describe_lines(texts, reach or Reach()))
+    if reach:
+        members = materialize(find_suspects(lines, reach.max_distance, tile_rows))
+    else:
+        members = lines.selectExpr("id", "0L AS home").distinct()
     place = F.struct("key", "line_no")
     variants = materialize(
-        lines.groupBy("id").agg(F.min(place).alias("first"), F.count_if("is_own").alias("uses"))
+        lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     )
-    described = materialize(lines.select("id", "tier", *_TRAITS).dropDuplicates(["id", "tier"]))
-    # One seed at a time, so that only a part of all the anchors is ever on disk as a shuffle.
-    with _short_lived_shuffles(docs.sparkSession):
-        found = [_with_partner(described, names, min_similarity, tile_rows) for names in ANCHORS]
-    close = reduce(DataFrame.union, found)
-    suspects = materialize(variants.join(close.select("id").distinct(), "id"))
-    links = _links(close, _with_text(suspects, texts), max_distance, min_similarity)
+    suspects = materialize(variants.join(members.select("id").distinct(), "id"))
+    links = _links(members, _with_text(suspects, texts), likeness, tile_rows)
     grouped = label_groups(suspects, links, F.min("first").alias("keeper"))
-    repeated = lines.where("is_own").join(variants.where("uses > 1"), "id")
-    exact = repeated.where(place != F.col("first"))
+    exact = lines.join(variants.where("uses > 1"), "id").where(place != F.col("first"))
     near = grouped.where("first <> keeper")
     repeats = exact.select("key", "line_no").union(near.select("first.*"))
-    removals = materialize(repeats.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
-    return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
-
-
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark release a query's shuffle when the query ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, before or "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return repeats.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def _without(line_nos: Column) -> dict[str, Column]:
@@ -101,212 +89,107 @@ def _without(line_nos: Column) -> dict[str, Column]:
     }
 
 
-def _normal_lines(texts: pa.Array) -> list[list[bytes]]:
-    """The lines of each text, as their folded words with single spaces between them."""
-    folded = fold(texts).cast(pa.large_binary()).to_pylist()
-    return [[b" ".join(line.split()) for line in text.split(b"\n")] for text in folded]
-
-
-def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each line, over the 5-grams that start at its bytes, padded with zeros."""
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    data = b"".join(lines) + bytes(8)
-    grams = np.ndarray(len(data) - 8, "<u8", data, strides=(1,)) & (1 << 8 * GRAM_BYTES) - 1
-    ends = offsets_of(sizes)[1:]
-    for left in range(1, GRAM_BYTES):
-        grams[ends[sizes >= left] - left] &= (1 << 8 * left) - 1
-    return majority_bits(scramble(grams), sizes)
-
-
-def _hashed_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """(key, line_no, id) and the traits of each line that has a word, for each of its tiers.
-
-    ``is_own`` marks one row of each line; any other is there to meet longer lines.
-    """
-
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, RUN_BYTES):
-            found = [
-                (row, number, line)
-                for row, lines in enumerate(_normal_lines(run["text"]))
-                for number, line in enumerate(lines)
-                if line
-            ]
-            if found:
-                rows, numbers, lines = zip(*found)
-                columns = {
-                    "key": run["key"].take(np.array(rows)),
-                    "line_no": np.array(numbers, np.int32),
-                    "id": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                }
-                yield pa.concat_batches(list(by_tier(columns, lines)))
-
-    def by_tier(columns: dict, lines: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([len(line.decode()) for line in lines], np.int32)
-        own = np.searchsorted([tier.longest for tier in TIERS], sizes)
-        for tier in range(len(TIERS)):
-            members = np.flatnonzero(in_tier(sizes, tier, min_similarity))
-            for start in range(0, len(members), LINES_AT_ONCE):
-                rows = members[start : start + LINES_AT_ONCE]
-                yield pa.record_batch(
-                    {name: column.take(rows) for name, column in columns.items()}
-                    | {"tier": np.full(len(rows), tier, np.int32), "is_own": own[rows] == tier}
-                    | {"size": sizes[rows]}
-                    | describe([lines[row] for row in rows], tier)
-                )
-
-    shape = texts.selectExpr(
-        *("key", "0 AS line_no", "0L AS id", "0 AS tier", "true AS is_own"),
-        *(f"{'0L' if name in SKETCH else '0'} AS {name}" for name in _TRAITS),
-    )
-    return texts.mapInArrow(hash_lines, shape.schema)
-
-
-def _with_partner(
-    variants: DataFrame, anchors: list[str], min_similarity: float, tile_rows: int
-) -> DataFrame:
-    """The ``variants`` by bucket, where they are close to others; ``partner`` is the least such id.
-
-    The holders of an anchor are cut into tiles of about ``tile_rows`` rows, and every two tiles
-    become a bucket: its size is bounded and no pair is lost.
-    """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket"):
-            ids = batch["id"].to_numpy()
-            found, partners = np.zeros(len(ids), bool), np.full(len(ids), ids.max())
-            for pair in close_pairs(batch, ids, min_similarity):
-                for rows, others in (pair, pair[::-1]):
-                    found[rows] = True
-                    partners[rows] = np.minimum(partners[rows], ids[others])
-            yield batch.append_column("partner", pa.array(partners)).filter(found)
-
-    keys = F.array(*(F.hash(F.lit(name), "tier", name) for name in anchors))
-    dealt = variants.select(*_COMPARED, F.explode(keys).alias("anchor"))
-    stride = max(tile_rows // PROBES_PER_TILE, 1)
-    probes = dealt.where(F.col("id") % stride == 0).groupBy("anchor")
-    sizes = probes.agg(F.ceil(F.count("*") * stride / tile_rows).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    steps = F.explode(F.sequence(F.lit(1), F.greatest(tiles - 1, F.lit(1))))
-    own = F.pmod(F.xxhash64("id"), tiles)
-    other = (own + F.col("step")) % tiles
-    bucket = F.xxhash64("tier", "anchor", F.least(own, other), F.greatest(own, other))
-    tiled = dealt.join(materialize(sizes.where("tiles > 1")), "anchor", "left")
-    placed = tiled.withColumn("step", steps).select(bucket.alias("bucket"), *_COMPARED)
-    shape = placed.withColumn("partner", F.col("id"))
-    return materialize(_by_bucket(placed).mapInArrow(find, shape.schema))
-
-
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    return rows.repartition("bucket").sortWithinPartitions("bucket", "size")
-
-
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, text) with the line in which each variant first occurs."""
     wanted = variants.select("first.key", F.struct("id", "first.line_no").alias("line"))
     by_document = wanted.groupBy("key").agg(F.collect_list("line").alias("wanted"))
-    holders = roughly_among(texts, wanted, "key").dropDuplicates(["key"]).join(by_document, "key")
+    holders = join_summary(roughly_among(texts, wanted, "key"), by_document, ["key"])
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", lines[line["line_no"]]))
 
     found = holders.select(F.inline(let(F.split("text", "\n"), picked)))
-    return materialize(found.drop("line_no"))
+    return materialize(found.drop("line_no").distinct())
 
 
-def _links(
-    close: DataFrame, lines: DataFrame, max_distance: int | None, min_similarity: float
-) -> DataFrame:
-    """Edges (node, hub) that connect the ids as all links between ``close`` variants do."""
-
-    def unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket"):
-            ids = batch["id"].to_numpy()
-            for left, right in close_pairs(batch, batch["component"].to_numpy(), min_similarity):
-                yield pa.record_batch({"id": ids[left], "partner": ids[right]})
+def _links(members: DataFrame, lines: DataFrame, likeness: _Likeness, tile_rows: int) -> DataFrame:
+    """Edges (node, hub) that connect the (id, home) ``members`` as all links within a home do.
 
-    def is_link(left: bytes, right: bytes) -> bool:
-        if max_distance is not None:
-            one, other = line_fingerprints([left, right]).view(np.uint64)
-            if np.bitwise_count(one ^ other) > max_distance:
-                return False
-        return are_similar(left.decode(), right.decode(), min_similarity)
+    A home of over ``tile_rows`` lines is cut into tiles, each with the line that names the home.
+    That connects most of a large family in linear time. Only the *strays*, which it has not
+    connected to that line, then meet the other tiles, so no pair is lost and no task overfull.
+    """
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            sides = zip(_normal_lines(batch["node_text"]), _normal_lines(batch["hub_text"]))
-            passed = [is_link(left, right) for (left,), (right,) in sides]
-            yield batch.select(["node", "hub"]).filter(passed)
+    def tiles_for(rows: Column) -> Column:
+        return F.ceil(rows / tile_rows).cast("int")
+
+    def own_of(tiles: str) -> Column:
+        return F.pmod(F.hash("id"), F.col(tiles))
+
+    sizes = members.groupBy("home").agg(tiles_for(F.count("*")).alias("tiles"))
+    large = materialize(sizes.where("tiles > 1"))
+    sized = members.join(large, "home", "left").fillna({"tiles": 1})
+    everywhere = F.when(F.col("id") == F.col("home"), F.sequence(F.lit(0), F.col("tiles") - 1))
+    tiled = sized.withColumn("tile", F.explode(everywhere.otherwise(F.array(own_of("tiles")))))
+    alone = tiled.withColumn("component", F.col("id"))
+    links = _verified(alone, F.xxhash64("home", "tile"), lines, likeness)
+    if large.isEmpty():
+        return links
+
+    components = connected_components(links).toDF("id", "component")
+    labelled = members.join(large, "home", "left_semi").join(components, "id", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
+    heads = labelled.where("id = home").selectExpr("home", "component AS head")
+    is_stray = F.expr("NOT component <=> head")
+    judged = labelled.join(heads, "home", "left")
+    counts = judged.groupBy("home").agg(
+        tiles_for(F.count_if(is_stray)).alias("stray_tiles"),
+        tiles_for(F.count_if(~is_stray)).alias("family_tiles"),
+    )
+    own = F.when(is_stray, own_of("stray_tiles")).otherwise(-1 - own_of("family_tiles"))
+    first = F.when(is_stray, -F.col("family_tiles")).otherwise(0)
+    met = join_summary(judged, counts.where("stray_tiles > 0"), ["home"]).withColumn(
+        "other", F.explode(F.sequence(first, F.col("stray_tiles") - 1))
+    )
+    bucket = F.xxhash64("home", F.least(own, "other"), F.greatest(own, "other"))
+    return links.union(_verified(met, bucket, lines, likeness))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("node", "hub"):
-            pairs = pairs.join(lines.toDF(end, f"{end}_text"), end)
-        return materialize(pairs.repartition("node", "hub").mapInArrow(verify, _EDGES))
 
-    ends = F.greatest("id", "partner").alias("node"), F.least("id", "partner").alias("hub")
-    tried = materialize(close.select(*ends).distinct())
-    links = verified(tried)
-    labelled = close.join(connected_components(links).toDF("id", "component"), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    others = _by_bucket(labelled).mapInArrow(unconnected, "id bigint, partner bigint")
-    return links.union(verified(others.select(*ends).subtract(tried)))
+def _verified(rows: DataFrame, bucket: Column, lines: DataFrame, likeness: _Likeness) -> DataFrame:
+    """A spanning forest of the links between different components within each ``bucket``."""
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "bucket"):
+            ids, roots = batch["id"].to_numpy(), _roots(batch, likeness)
+            linked = ids != ids[roots]
+            yield pa.record_batch({"node": ids[linked], "hub": ids[roots[linked]]})
+
+    placed = rows.select(bucket.alias("bucket"), "id", "component").join(lines, "id")
+    by_bucket = placed.repartition(parallelism(rows.sparkSession), "bucket")
+    return materialize(
+        by_bucket.sortWithinPartitions("bucket", "component").mapInArrow(
+            verify, "node bigint, hub bigint"
+        )
+    )
 
-def are_similar(left: str, right: str, min_similarity: float) -> bool:
-    """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    The distance takes quadratic time, so bounds on it decide wherever they can.
-    """
-    longer = max(len(left), len(right))
-
-    def suffices(distance: int) -> bool:
-        return (longer - distance) / longer >= min_similarity
-
-    if not suffices(abs(len(left) - len(right))):
-        return False
-    left, right = _differing_parts(left, right)
-    if suffices(_distance_at_most(left, right)):
-        return True
-    # Cutting equally much off the start of both never raises their distance.
-    cuts = (2 * min(len(left), len(right)) // 3, 0)
-    return all(suffices(edit_distance(left[cut:], right[cut:])) for cut in cuts)
-
-
-def _distance_at_most(left: str, right: str) -> int:
-    """The cost of one alignment: halve both where they share an anchor, and align the halves."""
-    if min(len(left), len(right)) < 2 * ANCHOR_CHARS:
-        return max(len(left), len(right))
-    middle, quarter = len(left) // 2, len(right) // 4
-    place = right.find(left[middle : middle + ANCHOR_CHARS], quarter, 3 * quarter + ANCHOR_CHARS)
-    place = len(right) // 2 if place < 0 else place
-    halves = ((left[:middle], right[:place]), (left[middle:], right[place:]))
-    return sum(_distance_at_most(*_differing_parts(*half)) for half in halves)
-
-
-def _differing_parts(left: str, right: str) -> tuple[str, str]:
-    """The two texts without the start and the end that they share."""
-    a, b = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (left, right))
-    start = _shared_start(a, b)
-    end = _shared_start(a[start:][::-1], b[start:][::-1])
-    return left[start : len(left) - end], right[start : len(right) - end]
-
-
-def _shared_start(a: np.ndarray, b: np.ndarray) -> int:
-    size = min(len(a), len(b))
-    return ((a[:size] != b[:size]).tobytes() + b"\x01").index(1)
-
-
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, with a column of the table held in bit vectors (Myers, 1999)."""
-    places = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for character in right:
-        equal = places.get(character, 0)
-        level = ((equal & rises) + rises ^ rises | equal | falls) & column
-        grown = (falls | (level | rises) ^ column) << 1 | 1
-        shrunk = (rises & level) << 1
-        rises, falls = (shrunk | (level | grown) ^ column) & column, grown & level
-    return len(right) + rises.bit_count() - falls.bit_count()
+def _roots(batch: pa.RecordBatch, likeness: _Likeness) -> np.ndarray:
+    """For rows sorted by bucket and component, a row that stands for all that each is linked to."""
+    lines, (min_similarity, max_distance) = normal_lines(batch["text"])[0], likeness
+    texts, sizes = lines.to_pylist(), pc.utf8_length(lines).to_numpy()
+    pieces = run_offsets(offsets_of(sizes)[:-1] // RUN_BYTES)
+    prints = np.vstack([Rings(lines[a:b]).fingerprints() for a, b in zip(pieces, pieces[1:])])
+    buckets, components = (batch[name].to_numpy() for name in ("bucket", "component"))
+    joined = np.flatnonzero(components[1:] == components[:-1])
+    roots = united(np.arange(len(batch)), joined, joined + 1)
+
+    # In order of size, a line need only meet those that follow closely.
+    bases = np.cumsum(np.diff(buckets, prepend=0) != 0) << 32
+    order = np.argsort(bases + sizes, kind="stable")
+    longest = np.minimum(sizes / max(min_similarity, 1e-9) + 1e-6, 2**31).astype(np.int64)
+    places = np.arange(len(batch))
+    later = np.searchsorted((bases + sizes)[order], (bases + longest)[order], "right") - places - 1
+    for gap in range(1, later.max() + 1):
+        places = places[later[places] >= gap]
+        left, right = order[places], order[places + gap]
+        apart = roots[left] != roots[right]
+        left, right = left[apart], right[apart]
+        close = np.bitwise_count(prints[left] ^ prints[right]).sum(axis=1) <= max_distance
+        linked = set()
+        for one, other in zip(left[close].tolist(), right[close].tolist()):
+            ends = roots[one], roots[other]
+            if ends not in linked and are_similar(texts[one], texts[other], min_similarity):
+                linked.add(ends)
+        if linked:
+            roots = united(roots, *np.array(list(linked)).T)
+    return roots

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfline.llm.batches import costly_udf, run_offsets, text_runs, whole_groups
+from shelfline.llm.batches import costly_udf, run_offsets, text_runs, united, whole_groups
 from shelfline.llm.columns import document_key, whole_text
 from shelfline.llm.hamming import TILE_ROWS, majority_bits, pigeonhole_buckets
 from shelfline.operators.components import label_groups
@@ -99,7 +99,7 @@ def fingerprint_links(rows: DataFrame, max_distance: int, tile_rows: int = TILE_
             values = values[np.lexsort((values, buckets))]
             roots = np.arange(len(values))
             for left, right in _Tries(values, run_offsets(buckets)).close_pairs(max_distance):
-                roots = _united(roots, left, right)
+                roots = united(roots, left, right)
             nodes, linked = values.view(np.int64), roots != np.arange(len(values))
             yield pa.record_batch({"node": nodes[linked], "hub": nodes[roots[linked]]})
 
@@ -160,13 +160,3 @@ class _Tries:
                 left_forks = (self.open_bits[left] >= self.open_bits[right]) & (left >= self.leaves)
                 fork, other = np.where(left_forks, left, right), np.where(left_forks, right, left)
                 waiting.append((np.concatenate([zero[fork], one[fork]]), np.tile(other, 2)))
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The ``roots`` of a forest of stars once each ``left`` is joined to its ``right``."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

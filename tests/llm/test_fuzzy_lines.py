@@ -2,20 +2,23 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.llm.batches import scramble
-from shelfline.llm.fuzzy_lines import are_similar, drop_repeated_lines, edit_distance
+from shelfline.llm import line_blocks
+from shelfline.llm.fuzzy_lines import drop_repeated_lines
+from shelfline.llm.levenshtein import are_similar, edit_distance
+from shelfline.llm.line_prints import Reach, Rings, normal_lines
 from tests.llm.corpus import (
     components,
     document,
     frame,
-    majority,
     odd_documents,
     prose,
+    stored,
     tally,
     with_clashes,
 )
@@ -53,25 +56,48 @@ def test_the_bounds_never_change_a_verdict():
 
 
 def test_a_huge_line_with_scattered_edits_needs_no_full_table(monkeypatch):
-    monkeypatch.delattr("shelfline.llm.fuzzy_lines.edit_distance")
+    monkeypatch.delattr("shelfline.llm.levenshtein.edit_distance")
     line = prose(0, 200_000)
     assert are_similar(f"x{line}x", line.replace("therin", "z"), 0.8)
 
 
+def test_huge_lines_that_just_miss_are_told_apart():
+    line = prose(0, 4200)[:25_000]
+    for changed, verdict in ((5000, True), (5001, False)):
+        assert are_similar(line, "z" * (changed - 1) + line[changed - 1 : -1] + "z", 0.8) is verdict
+
+
+def normalised(line: str) -> str:
+    return " ".join(regex.findall(r"[\pL\pM\pN]+", line.lower()))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aB1 .\n\r\xa0éЯ😀\u0301", max_size=40), min_size=1, max_size=5))
+def test_a_line_gets_the_same_print_among_any_neighbours(texts):
+    lines, rows, numbers = normal_lines(pa.array(texts))
+    placed = (
+        (normalised(line), row, number)
+        for row, text in enumerate(texts)
+        for number, line in enumerate(text.split("\n"))
+    )
+    assert list(zip(lines.to_pylist(), rows, numbers)) == [line for line in placed if line[0]]
+
+    def traits(some: pa.Array, number: int) -> tuple:
+        prints = Rings(some).fingerprints()
+        owners, blocks = Rings(some).blocks(prints, Reach())
+        return prints[number].tolist(), blocks[owners == number].tolist()
+
+    assert all(traits(lines, n) == traits(lines[n : n + 1], 0) for n in range(len(lines)))
+
+
 def brute_force(docs: list[dict], min_similarity: float) -> Counter:
     """For documents in the order of their distinct ids, with words in every line."""
     places = [(doc["doc_id"], line) for doc in docs for line in doc["text"].split("\n")]
-    normal = [" ".join(regex.findall(r"[\pL\pM\pN]+", line.lower())) for _, line in places]
-    prints = []
-    for data in map(str.encode, normal):
-        grams = [int.from_bytes(data[n : n + 5], "little") for n in range(len(data))]
-        prints.append(majority(scramble(np.array(grams, np.uint64)).tolist()))
+    normal = [normalised(line) for _, line in places]
 
     def is_link(a: int, b: int) -> bool:
         longer = max(len(normal[a]), len(normal[b]))
-        return (prints[a] ^ prints[b]).bit_count() <= 3 and (
-            (longer - full_table_distance(normal[a], normal[b])) / longer >= min_similarity
-        )
+        return (longer - edit_distance(normal[a], normal[b])) / longer >= min_similarity
 
     kept = [places[n] for n in sorted(set(components(len(places), is_link)))]
     return Counter(
@@ -91,7 +117,7 @@ def test_chains_of_typos_agree_with_comparing_all_pairs(spark, min_similarity, t
             line = draw.choice([line, lines[-1]])
     draw.shuffle(lines)
     docs = [document(n, "\n".join(lines[n::40])) for n in range(40)]
-    cleaned = rows_of(drop_repeated_lines(frame(spark, docs), 3, min_similarity, tile_rows))
+    cleaned = rows_of(drop_repeated_lines(frame(spark, docs), min_similarity, tile_rows=tile_rows))
     assert tally(cleaned, "doc_id", "text") == brute_force(docs, min_similarity)
     assert 80 < sum(row["n_removed"] for row in cleaned) <= 147
 
@@ -120,6 +146,37 @@ def test_reworded_lines_go_as_by_edit_similarity_alone(spark, tile_rows):
     assert {row["doc_id"] for row in cleaned if row["text"]} == set(components(len(lines), is_link))
 
 
+def test_nine_in_ten_lines_with_typos_go_at_every_similarity(spark, sample, monkeypatch):
+    # The typos are made up for the test.
+    texts = [doc["text"] for doc in stored(sample, "documents")]
+    lines = [line for text in texts for line in map(normalised, text.split("\n")) if line]
+    draw, bands = random.Random(2), {}
+    for line in draw.sample([line for line in dict.fromkeys(lines) if len(line) < 2000], 1500):
+        typed = line
+        for _ in range(round(len(line) * draw.uniform(0.01, 0.23))):
+            place, (cut, put) = draw.randrange(len(typed)), draw.choice([(0, 1), (1, 0), (1, 1)])
+            typed = typed[:place] + draw.choice("abcdefghijklmnop") * put + typed[place + cut :]
+        typed = normalised(typed)
+        if (band := 20 * edit_distance(line, typed) // max(len(line), len(typed))) < 4:
+            bands[len(texts)] = band
+            texts.append(typed)
+    monkeypatch.setattr(line_blocks, "PASS_ENTRIES", 150_000)
+    docs = frame(spark, [document(*place) for place in enumerate(texts)])
+    emptied = [row["doc_id"] for row in rows_of(drop_repeated_lines(docs)) if not row["text"]]
+    planted, found = Counter(bands.values()), Counter(map(bands.get, emptied))
+    assert all(planted[band] > 200 and found[band] > 0.9 * planted[band] for band in range(4))
+
+
+def test_without_a_reach_no_link_is_missed(spark):
+    # With a made-up typo at every sixth character, no window is left.
+    lines = [normalised(prose(n, 20)) for n in range(6)]
+    typed = [regex.sub("(.{5}).", r"\1z", line) for line in lines]
+    docs = [document(n, line) for n, line in enumerate(lines + typed)]
+    cleaned = rows_of(drop_repeated_lines(frame(spark, docs), reach=None, tile_rows=3))
+    assert tally(cleaned, "doc_id", "text") == brute_force(docs, 0.8)
+    assert sum(row["n_removed"] for row in cleaned) == 6
+
+
 def test_the_first_occurrence_stays_as_written_and_odd_rows_pass(spark):
     halves = prose(1, 400), prose(2, 400)
     changed = {
