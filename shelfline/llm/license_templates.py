@@ -1,42 +1,55 @@
 """The wording by which common licences are recognised, under their SPDX names.
 
 Each has its usual one-line notices and, where it has one, its standard header or the text of its
-grant. For more licences, pass a table of the full SPDX texts to the scan instead.
+grant. Licences often differ in just a name or a number, so double brackets mark the words that a
+passage must have, in a row. For more licences, pass a table of the full SPDX texts to the scan.
 """
 
 NO_LICENSE_GRANTED = "LicenseRef-All-Rights-Reserved"
 
 _BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    " provided that the following conditions are met: 1. Redistributions of source code must retain"
-    " the above copyright notice, this list of conditions and the following disclaimer. 2."
+    "[[Redistribution and use]] in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met: 1. Redistributions of source code"
+    " must retain the above copyright notice, this list of conditions and the following disclaimer. 2."
     " Redistributions in binary form must reproduce the above copyright notice, this list of"
     " conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
 
 
-def _gnu(title: str, short: str, version: str) -> tuple[str, ...]:
+def _gnu(kind: str, short: str, version: str, published: str) -> tuple[str, ...]:
+    title = f"[[GNU {kind} License]]"
     return (
-        f"Licensed under the {title}, version {version}.",
-        f"Released under the GNU {short} v{version}.",
+        f"Licensed under the {title}, version [[{version}]].",
+        f"Released under the GNU [[{short} v{version}]].",
+        f"[[GNU {kind} License Version {version}]], {published}",
         "This program is free software: you can redistribute it and/or modify it under the terms"
-        f" of the {title} as published by the Free Software Foundation, either version {version}"
-        " of the License, or (at your option) any later version.",
+        f" of the {title} as published by the Free Software Foundation, either"
+        f" [[version {version}]] of the License, or (at your option) any later version.",
+    )
+
+
+def _gnu_documentation(version: str, published: str) -> tuple[str, ...]:
+    return (
+        *_gnu("Free Documentation", "FDL", version, published)[:-1],
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        f" the [[GNU Free Documentation License, Version {version}]] or any later version published"
+        " by the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no"
+        " Back-Cover Texts.",
     )
 
 
 def _creative_commons(short: str, terms: str) -> tuple[str, ...]:
     return (
-        f"Licensed under CC {short} 4.0.",
-        f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+        f"Licensed under [[CC {short} 4.0]].",
+        f"This work is licensed under a [[Creative Commons {terms} 4.0]] International License.",
     )
 
 
 TEMPLATES = {
     "MIT": (
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        "Licensed under the [[MIT]] License.",
+        "Permission is [[hereby granted, free of charge]], to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
         " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
@@ -45,44 +58,55 @@ TEMPLATES = {
         " substantial portions of the Software.",
     ),
     "ISC": (
-        "Licensed under the ISC License.",
+        "Licensed under the [[ISC]] License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted, provided that the above copyright notice and this"
+        " [[without fee is hereby granted]], provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CLAUSES),
+    "BSD-2-Clause": ("Licensed under the [[BSD]] [[2-Clause]] License.", _BSD_CLAUSES),
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
+        "Licensed under the [[BSD]] [[3-Clause]] License.",
         f"{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its"
-        " contributors may be used to endorse or promote products derived from this software"
+        " contributors may be used to [[endorse or promote]] products derived from this software"
         " without specific prior written permission.",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
-        " except in compliance with the License. You may obtain a copy of the License at"
+        "Licensed under the [[Apache]] License, Version [[2.0]].",
+        'Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this'
+        " file except in compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to"
         ' in writing, software distributed under the License is distributed on an "AS IS" BASIS,'
         " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "[[Apache License Version 2.0]], January 2004 http://www.apache.org/licenses/",
+    ),
+    "MPL-1.1": (
+        "Licensed under the [[Mozilla]] Public License, Version [[1.1]].",
+        "The contents of this file are subject to the [[Mozilla Public License Version 1.1]] (the"
+        ' "License"); you may not use this file except in compliance with the License. You may'
+        " obtain a copy of the License at http://www.mozilla.org/MPL/",
     ),
     "MPL-2.0": (
-        "Licensed under the Mozilla Public License, Version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
-        " copy of the MPL was not distributed with this file, You can obtain one at"
+        "Licensed under the [[Mozilla]] Public License, Version [[2.0]].",
+        "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]."
+        " If a copy of the MPL was not distributed with this file, You can obtain one at"
         " https://mozilla.org/MPL/2.0/.",
     ),
-    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
+    "GPL-1.0": _gnu("General Public", "GPL", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public", "GPL", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public", "GPL", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public", "LGPL", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General Public", "AGPL", "3", "19 November 2007"),
+    "GFDL-1.2": _gnu_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _gnu_documentation("1.3", "3 November 2008"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC0-1.0": ("Creative Commons CC0 1.0 Universal Public Domain Dedication.",),
-    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    NO_LICENSE_GRANTED: ("All rights reserved.",),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC0-1.0": ("Creative Commons [[CC0]] 1.0 Universal Public Domain Dedication.",),
+    "Unlicense": ("This is [[free and unencumbered]] software released into the public domain.",),
+    NO_LICENSE_GRANTED: ("All [[rights reserved]].",),
 }

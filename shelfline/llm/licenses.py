@@ -1,14 +1,16 @@
 """Find each file's licence, in built-in Spark functions.
 
 Licence files and the headers of other files are compared with templates by the cosine of their
-TF-IDF vectors over words and word pairs. The vectors are rows, so a passage meets only templates
-with which it shares a term, and a header that a million files repeat is scored once. A file that
-says nothing itself inherits from the nearest folder above it that has a licence file.
+TF-IDF vectors over words and word pairs. A cosine cannot exceed the share of a passage's length
+that lies on the templates' terms, which rules out nearly all prose within its own row. The vectors
+of the rest are rows, so a passage meets only templates with which it shares a term, and a header
+that a million files repeat is scored once. A file that says nothing itself inherits from the
+nearest folder above it that has a licence file.
 """
 
-import json
+import math
 from collections import defaultdict
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,22 @@ _LICENSE_FILE = (
 # A run of comment lines, or else a paragraph.
 _BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++|(?:^[ \t]*+\S.*+\R?)++"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+# The years and the holder in a copyright statement say nothing about the licence.
+_STATEMENT = r"Copyright(?:[ ,-]*+(?:\([cC]\)|©|[0-9]{4}))++(?:,? \p{Lu}[\p{L}&-]*+){0,4}"
+_REQUIRED = r"\[\[(.*?)\]\]"
+
+# With more template terms than this, the bound is not put into the plan and all is scored by joins.
+MAX_BOUND_TERMS = 200_000
+# The most that the square of a damped frequency grows by for each use: (1 + ln 3) ** 2 / 3.
+_SQUARE_PER_USE = 1.47
+
+
+class _Model(NamedTuple):
+    """(term, idf, templates), (license, template, required), and the idf of all other terms."""
+
+    terms: DataFrame
+    phrases: DataFrame
+    rare_idf: float
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -33,7 +51,7 @@ def default_templates(spark: SparkSession) -> DataFrame:
     rows = [
         F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
         for name, texts in TEMPLATES.items()
-        for text in (*texts, f"SPDX-License-Identifier: {name}")
+        for text in (*texts, f"SPDX-License-Identifier: [[{name}]]")
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
@@ -42,36 +60,41 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     """Add the licence to ``files``, which have ``doc_id``, ``repo``, ``path`` and ``text``.
 
     Every line, paragraph and comment block counts as a header, wherever it is in the text, and a
-    licence file is also compared as a whole. The match with the most shared weight
-    among those of at least ``min_cosine`` wins, ties going to the first name. A bare "all rights
-    reserved" wins only alone, as it also precedes many licences. ``templates`` are (license, text).
+    licence file is also compared as a whole. ``templates`` are (license, text). A passage matches
+    one if their cosine is at least ``min_cosine`` and it has each phrase that the template puts in
+    [[double brackets]]. A term of no template weighs most, so the name of an unknown licence counts
+    against all. The match with the most shared weight wins, ties going to the first name. A bare
+    "all rights reserved" wins only alone, as it also precedes many licences.
 
     The columns are ``license``, ``cosine``, ``license_path`` (where it is stated) and ``origin``:
     ``header``, ``license_file`` or ``inherited``. All are null if nothing applies. A licence file
     that matches nothing is ``NOASSERTION``, and hides the licences further up.
 
-    A null or empty text has no header. A file with a null repo or path neither inherits nor passes
-    anything on. Rows with the same id, repo and path are one file, and all get its result.
+    A null or empty text has no header, and one of any length is read whole. A file with a null
+    repo or path neither inherits nor passes anything on. Rows with the same id, repo and path are
+    one file, and all get its result.
     """
     key = F.struct("doc_id", "repo", "path")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    model = _term_weights(templates.select("license", "text").dropna())
-    candidates = _passages(is_license_file, _within_reach(model, min_cosine))
-    passages = materialize(
-        files.select(key.alias("key"), F.explode(candidates).alias("text"))
-    ).withColumn("passage", F.xxhash64("text"))
-    matches = _best_templates(passages.select("passage", "text").distinct(), model, min_cosine)
+    model = _fit(templates.select("license", "text").dropna())
+    candidates = files.select(key.alias("key"), F.explode(_passages(is_license_file)).alias("text"))
+    passages = materialize(_within_reach(candidates, model, min_cosine))
+    passages = passages.withColumn("passage", F.xxhash64("text"))
+    distinct = materialize(passages.select("passage", "text").distinct())
+    matches = _best_templates(distinct, model, min_cosine)
     unknown = F.struct(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None))
     unknown = unknown.cast(matches.schema["match"].dataType)
+    names = materialize(files.select(key.alias("key"))).select("key", "key.*")
     own = materialize(
-        join_summary(passages.drop("text"), matches, ["passage"], "left")
+        join_summary(passages, matches, ["passage"])
+        .select("key", "match")
+        .union(names.where(is_license_file).select("key", unknown))
         .groupBy("key")
         .agg(F.min("match").alias("match"))
         .select("key", "key.*", "match")
-        .where(is_license_file | F.col("match").isNotNull())
-        .withColumn("match", F.coalesce("match", unknown).withField("path", F.col("path")))
+        .withColumn("match", F.col("match").withField("path", F.col("path")))
     )
-    names = files.select(key.alias("key"), "repo", _folder().alias("folder"))
+    names = names.select("key", "repo", _folder().alias("folder"))
     inherited = names.join(_nearest_above(names, own.where(is_license_file)), ["repo", "folder"])
     findings = materialize(
         own.select("key", F.struct(F.lit(False).alias("inherited"), "match").alias("best"))
@@ -93,48 +116,67 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     return with_lookup(files, key, findings, described)
 
 
-def _within_reach(model: DataFrame, min_cosine: float) -> Callable[[Column], Column]:
-    """A cheap test that a text passes if it, or a part of it, has ``min_cosine`` with a template.
+def _within_reach(passages: DataFrame, model: _Model, min_cosine: float) -> DataFrame:
+    """The ``passages`` without those that cannot have ``min_cosine`` with any template.
 
-    A cosine is at most the length of that part of the template's unit vector which the text shares.
-    Each term's share is credited to its longest word, as prose is full of the short ones.
+    A rough test comes first. It bounds the squared length on template terms by their uses, and the
+    rest by the distinct other words, all but one of which also begin an unknown pair. Only what
+    passes has its terms sorted and counted.
     """
-    rows = model.select("term", F.inline("templates")).collect()
-    places = {name: n for n, name in enumerate({(row.license, row.template) for row in rows})}
-    if not places:
-        return lambda text: F.lit(False)
-    shares = defaultdict(lambda: [0.0] * len(places))
-    for row in rows:
-        word = max(sorted(row.term.split(" ")), key=len)
-        shares[word][places[row.license, row.template]] += row.unit**2
-    shares_of = F.from_json(F.lit(json.dumps(shares)), "map<string, array<double>>")
-
-    def passes(text: Column) -> Column:
-        known = F.array_distinct(F.filter(_words(text), lambda word: word.isin(*shares)))
-        covered = F.aggregate(
-            known,
-            F.array_repeat(F.lit(0.0), len(places)),
-            lambda sums, word: F.zip_with(sums, shares_of[word], lambda sum_, more: sum_ + more),
+    if not 0 < model.terms.count() <= MAX_BOUND_TERMS:
+        return passages
+    # Spark hashes a list of literals but searches a map, so weights are rounded up to a few levels.
+    levels = defaultdict(list)
+    for term, idf in model.terms.select("term", "idf").collect():
+        levels[1.5 ** math.ceil(math.log(idf**2, 1.5))].append(f"'{term}'")
+    lists = {square: ", ".join(terms) for square, terms in sorted(levels.items())}
+    known = f"({', '.join(lists.values())})"
+
+    def square(term: str) -> str:
+        cases = " ".join(f"WHEN {term} IN ({terms}) THEN {top}D" for top, terms in lists.items())
+        return f"CASE WHEN {term} IN {known} THEN CASE {cases} END ELSE 0D END"
+
+    # The margin covers the rounding of cosines.
+    share = max(min_cosine - 1e-6, 0) ** 2
+    gain, loss = f"{1 - share}D", f"{share * model.rare_idf**2}D"
+    pair = "concat(word, ' ', get(words, n + 1))"
+    uses = f"(word, n) -> if(word IN {known}, {square('word')} + {square(pair)}, 0D)"
+    inside = f"aggregate(transform(words, {uses}), 0D, (total, more) -> total + more)"
+    others = f"size(array_distinct(filter(words, word -> word NOT IN {known})))"
+    roughly = f"{gain} * {_SQUARE_PER_USE}D * {inside} > {loss} * greatest(2 * {others} - 1, 0)"
+    closely = f"""aggregate(
+        sort_array(concat(words, array_compact(transform(words, (word, n) -> {pair})))),
+        struct('' AS last, 0 AS uses, 0D AS balance),
+        (seen, term) -> struct(
+            term AS last,
+            if(term = seen.last, seen.uses + 1, 1) AS uses,
+            seen.balance + if(term IN {known}, {gain} * {square("term")}, -{loss}) * if(
+                term = seen.last, pow(1 + ln(seen.uses + 1), 2) - pow(1 + ln(seen.uses), 2), 1
+            ) AS balance
         )
-        # The margin covers the rounding of cosines.
-        return F.sqrt(F.array_max(covered)) >= min_cosine - 1e-6
+    ).balance > 0"""
+    worded = passages.withColumn("worded", _words(F.col("text")))
+    return worded.where(f"exists(array(worded), words -> {roughly} AND {closely})").drop("worded")
 
-    return passes
 
+def _passages(is_license_file: Column) -> Column:
+    def cut(text: Column) -> Column:
+        headers = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_BLOCK), 0))
+        passages = F.when(is_license_file, F.array_append(headers, text)).otherwise(headers)
+        return F.array_distinct(F.transform(passages, lambda part: F.btrim(part, F.lit(" \t\r\n"))))
 
-def _passages(is_license_file: Column, is_legal: Callable[[Column], Column]) -> Column:
-    text = whole_text()
-    parts = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_BLOCK), 0))
-    headers = F.when(is_legal(text), F.filter(parts, is_legal)).otherwise(F.array())
-    passages = F.when(is_license_file, F.array_append(headers, text)).otherwise(headers)
-    return F.array_distinct(F.transform(passages, lambda part: F.btrim(part, F.lit(" \t\r\n"))))
+    return let(F.regexp_replace(whole_text(), _STATEMENT, ""), cut)
 
 
 def _words(text: Column) -> Column:
-    plain = F.regexp_replace(F.lower(text), "licence", "license")
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(plain, F.lit(_WORD), 0)
 
 
+def _spelled(text: Column) -> Column:
+    return F.concat_ws(" ", F.lit(""), _words(text), F.lit(""))
+
+
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` with each ``term`` of their text and its damped frequency ``tf``."""
 
@@ -147,17 +189,14 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     return uses.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(passages: DataFrame, model: DataFrame, min_cosine: float) -> DataFrame:
-    """(passage, match) for those with a close template. The least ``match`` is the best.
-
-    A term of no template weighs as little as one of all, so that names and years drown no notice.
-    """
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+def _best_templates(passages: DataFrame, model: _Model, min_cosine: float) -> DataFrame:
+    """(passage, match) for those that match a template. The least ``match`` is the best."""
+    weight = F.col("tf") * F.coalesce("idf", F.lit(model.rare_idf))
     # The null among a term's templates stands for the passage itself, and sums its squared length.
     partners = F.array_append(F.coalesce("templates", F.array()), F.lit(None))
     products = (
         _term_frequencies(passages, ["passage"])
-        .join(model, "term", "left")
+        .join(model.terms, "term", "left")
         .withColumn("partner", F.explode(partners))
         .groupBy("passage", "partner.license", "partner.template")
         .agg(F.sum(weight * F.coalesce("partner.unit", weight)).alias("shared"))
@@ -173,23 +212,32 @@ def _best_templates(passages: DataFrame, model: DataFrame, min_cosine: float) ->
         cosine.alias("cosine"),
     )
     close = scored.where(F.col("license").isNotNull() & (cosine >= min_cosine))
-    return close.groupBy("passage").agg(F.min(match).alias("match"))
+    return (
+        close.join(passages.select("passage", _spelled(F.col("text")).alias("spelled")), "passage")
+        .join(model.phrases, ["license", "template"])
+        .where(F.forall("required", lambda phrase: F.col("spelled").contains(phrase)))
+        .groupBy("passage")
+        .agg(F.min(match).alias("match"))
+    )
 
 
-def _term_weights(templates: DataFrame) -> DataFrame:
+def _fit(templates: DataFrame) -> _Model:
     """Each term's ``idf`` over the licences, and its part in the unit vectors of ``templates``."""
     licenses = templates.select("license").distinct().count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
     named = templates.distinct().withColumn("template", F.xxhash64("text"))
-    return materialize(
+    terms = materialize(
         _term_frequencies(named, ["license", "template"])
         .withColumn("idf", 1 + F.log((1 + licenses) / (1 + users)))
         .withColumn("unit", weight / length)
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "unit")).alias("templates"))
     )
+    required = F.transform(F.regexp_extract_all("text", F.lit(_REQUIRED), 1), _spelled)
+    phrases = named.select("license", "template", required.alias("required"))
+    return _Model(terms, phrases, 1 + math.log(1 + licenses))
 
 
 def _folder() -> Column:

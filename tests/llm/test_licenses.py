@@ -1,20 +1,23 @@
 import math
+import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from shelfline.llm import jobs
+from shelfline.llm import jobs, licenses
 from shelfline.llm.license_templates import NO_LICENSE_GRANTED, TEMPLATES
 from shelfline.llm.licenses import default_templates, scan_licenses
 from tests.llm.corpus import frame, prose, tally, with_clashes, write_folder
+from tests.support.plans import watching_writes
 from tests.support.tables import rows_of
 
 FILES = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("repo", "path", "text"), pa.string()))
 # The holders and files are made up for the tests.
 NOTICE = "Copyright 2020 Example Ltd.\nAll rights reserved.\n\n"
-GPL_HEADER = re.sub(r"(?m)^|(?<=,) ", "\n# ", TEMPLATES["GPL-3.0"][2])
+GPL_HEADER = re.sub(r"(?m)^|(?<=,) ", "\n# ", TEMPLATES["GPL-3.0"][-1])
 BSD_FILE = NOTICE + TEMPLATES["BSD-3-Clause"][1]
 LONG_TEXT = f"{prose(2, 30_000)}\nLicensed under CC BY-NC 4.0."
 MIT_LINE = "Released under the MIT Licence."
@@ -39,6 +42,12 @@ CASES = [
     ("s", "c.txt", LONG_TEXT, "CC-BY-NC-4.0", "header", "c.txt"),
     ("s", "d.txt", "x\n" * 20_000 + NOTICE, NO_LICENSE_GRANTED, "header", "d.txt"),
     ("s", "e.txt", TEMPLATES["BSD-2-Clause"][1], "BSD-2-Clause", "header", "e.txt"),
+    ("s", "f.txt", "Licensed under the Elastic License, Version 2.0.", None, None, None),
+    ("s", "g.txt", "Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "header", "g.txt"),
+    ("s", "h.txt", "Licensed under CC BY-NC 3.0.", None, None, None),
+    ("s", "i.txt", GPL_HEADER.replace("version 3", "version 4"), None, None, None),
+    ("s", "j.txt", "Licensed under the Apache License, Version 1.1.", None, None, None),
+    ("s", "k.txt", f"Copyright (c) 2019-2020 Jo Doe Ltd. {MIT_LINE}", "MIT", "header", "k.txt"),
     ("t", "LICENSE", None, "NOASSERTION", "license_file", "LICENSE"),
     (None, "LICENSE", MIT_LINE, "MIT", "license_file", "LICENSE"),
     (None, "a.py", "", None, None, None),
@@ -58,27 +67,98 @@ def test_files_state_or_inherit_their_licence(scanned):
     assert found == {(repo, path, *expected): 2 for repo, path, _, *expected in CASES}
 
 
-def test_the_cosine_is_that_of_dense_vectors(scanned):
-    def terms(text: str) -> Counter:
-        words = re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower().replace("licence", "license"))
-        return Counter([*words, *zip(words, words[1:])])
+class DenseScan:
+    """Every passage against every template, with nothing ruled out beforehand."""
+
+    def __init__(self):
+        self.texts = [
+            (name, text)
+            for name, texts in TEMPLATES.items()
+            for text in (*texts, f"SPDX-License-Identifier: [[{name}]]")
+        ]
+        used = {(name, term) for name, text in self.texts for term in self.terms(text)}
+        self.users = Counter(term for _, term in used)
+        self.units = [self.unit(self.weights(text)) for _, text in self.texts]
 
-    users = Counter()
-    for name, texts in TEMPLATES.items():
-        users.update(set().union(*map(terms, (*texts, f"SPDX-License-Identifier: {name}"))))
+    def words(self, text: str) -> list[str]:
+        return re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower().replace("licence", "license"))
 
-    def unit(text: str) -> dict:
-        weights = {
-            term: (1 + math.log(count))
-            * (1 + math.log((1 + len(TEMPLATES)) / (1 + (users[term] or len(TEMPLATES)))))
-            for term, count in terms(text).items()
+    def terms(self, text: str) -> Counter:
+        words = self.words(text)
+        return Counter([*words, *zip(words, words[1:])])
+
+    def weights(self, text: str) -> dict:
+        return {
+            term: (1 + math.log(n)) * (1 + math.log((1 + len(TEMPLATES)) / (1 + self.users[term])))
+            for term, n in self.terms(text).items()
         }
+
+    def unit(self, weights: dict) -> dict:
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    template = unit(TEMPLATES["MIT"][0])
-    expected = sum(weight * template.get(term, 0) for term, weight in unit(MIT_LINE).items())
-    cosines = [row["cosine"] for row in scanned if row["text"] == MIT_LINE]
-    assert cosines == [pytest.approx(expected)] * 4
+    def matches(self, passage: str):
+        weights, spelled = self.weights(passage), f" {' '.join(self.words(passage))} "
+        for (name, text), unit in zip(self.texts, self.units):
+            shared = sum(weight * unit.get(term, 0) for term, weight in weights.items())
+            cosine = shared and shared / math.hypot(*weights.values())
+            phrases = (" ".join(self.words(part)) for part in re.findall(r"\[\[(.*?)\]\]", text))
+            if cosine >= 0.6 and all(f" {phrase} " in spelled for phrase in phrases):
+                yield name == NO_LICENSE_GRANTED, round(-shared, 9), name, round(cosine, 6)
+
+    def best(self, text: str, is_license_file: bool) -> tuple | None:
+        passages = [*text.split("\n"), *text.split("\n\n"), *[text] * is_license_file]
+        found = [match for passage in passages for match in self.matches(passage)]
+        return min(found, default=(2, 0, "NOASSERTION", None) if is_license_file else None)
+
+
+@pytest.mark.parametrize("bound_terms", [licenses.MAX_BOUND_TERMS, 0], ids=["bounded", "by joins"])
+def test_scores_and_inheritance_agree_with_a_dense_scan(spark, monkeypatch, bound_terms):
+    # The notices are corrupted for the test, many to near the threshold.
+    dense, draw, files = DenseScan(), random.Random(0), {}
+    for number in range(250):
+        words, noise = draw.choice(dense.texts)[1].split(), draw.uniform(0, 0.5)
+        others = [*prose(number, 20).split(), *words[:3], "a\nb", "c\n\nd"]
+        notice = " ".join(draw.choice(others) if draw.random() < noise else w for w in words)
+        name = "LICENSE" if number % 25 == 0 else str(number)
+        folders = draw.choices("abc", k=draw.randint(1, 3))
+        files["/".join([*folders, name])] = f"{prose(number, 30)}\n\n{notice}"
+    stated = {path: dense.best(text, path.endswith("LICENSE")) for path, text in files.items()}
+
+    monkeypatch.setattr(licenses, "MAX_BOUND_TERMS", bound_terms)
+    rows = [dict(zip(FILES.names, (n, "r", *file))) for n, file in enumerate(files.items())]
+    found = rows_of(scan_licenses(frame(spark, rows, FILES), default_templates(spark)))
+    for row in found:
+        above = (str(folder / "LICENSE") for folder in Path(row["path"]).parents)
+        source = next(filter(stated.get, [row["path"], *above]), None)
+        expected = stated[source][2:] if source else (None, None)
+        assert row["license_path"] == source
+        assert (row["license"], row["cosine"]) == pytest.approx(expected, abs=1e-6)
+    assert len(found) == len(files) and min(tally(found, "origin").values()) > 5
+
+
+def test_the_licence_texts_of_this_system_are_named_rightly_or_not_at_all(spark):
+    names = {"Artistic": "NOASSERTION", "BSD": "BSD-3-Clause"}
+    paths = [path for path in Path("/usr/share/common-licenses").glob("*") if not path.is_symlink()]
+    if not paths:
+        pytest.skip("this system keeps no licence texts")
+    rows = [dict(doc_id=0, repo=path.name, path="LICENSE", text=path.read_text()) for path in paths]
+    for row in rows_of(scan_licenses(frame(spark, rows, FILES), default_templates(spark))):
+        name = names.get(row["repo"]) or re.sub(r"(-\d)$", r"\1.0", row["repo"])
+        assert row["license"] == (name if name in TEMPLATES else "NOASSERTION")
+
+
+def test_prose_is_ruled_out_within_its_row(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    files, sizes = docs.selectExpr("doc_id", "source AS repo", "'a' AS path", "text"), []
+
+    def measure(rows) -> None:
+        if "text" in rows.columns:
+            sizes.append(rows.selectExpr("sum(octet_length(text))").first()[0])
+
+    measure(files)
+    with watching_writes(measure):
+        scan_licenses(files, default_templates(spark))
+    assert 0 < max(sizes[1:]) < sizes[0] / 100
 
 
 def test_every_notice_that_is_close_to_a_template_is_scored(spark):
