@@ -156,6 +156,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """A row (start, stop) for each run of true ``flags``."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit ``values``: the finalizer of SplitMix64."""
     values = values ^ (values >> 30)

@@ -6,24 +6,34 @@ one scan of a document finds them all. Documents are neither shuffled nor cut in
 """
 
 import math
-import string
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import broadcast, costly_udf, offsets_of
-from shelfline.llm.columns import whole_text, with_fields
+from shelfline.llm.automaton import UNKNOWN, WindowAutomaton
+from shelfline.llm.batches import (
+    broadcast,
+    costly_udf,
+    numbered,
+    offsets_of,
+    split_terms,
+    term_table,
+    text_runs,
+    true_runs,
+)
+from shelfline.llm.columns import whole_text, with_fields, with_lookup
+from shelfline.operators.joins import union_all
 from shelfline.session import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+RUN_BYTES = 4 << 20
+
+_FOLD = term_table(rb"[0-9A-Za-z\x80-\xFF]")
 
 _SPAN = pa.struct({name: pa.int64() for name in ("start", "end", "first_word", "n_words")})
 _FINDINGS = pa.struct(
@@ -46,7 +56,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_bytes: int = 8 << 20,
+    automaton_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add to ``docs`` where they quote the ``fields`` (question, answer, ...) of ``benchmark``.
 
@@ -59,102 +69,95 @@ def find_contamination(
     A null or empty text has no words, on either side. Repeated items count once, and one with a
     null id marks words but isn't listed. Each row is judged alone and whole, whatever its id.
 
-    The automaton takes some 60 times the bytes of its windows in each worker. A benchmark with
-    more than ``automaton_bytes`` of them is scanned for in several passes, with the same result.
+    The automaton takes about five times the benchmark's text in each worker, so its size is checked
+    before it is broadcast. Each further ``automaton_bytes`` of text cost one more scan, of which
+    only the hits are kept, with the same result.
     """
-    windows = materialize(_windows(benchmark, fields, window))
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
-    passes = math.ceil((size or 1) / automaton_bytes)
-    earlier = F.lit(None).cast(_FINDINGS_DDL)
-    for number in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(passes)) == number)
-        scanner = broadcast(docs.sparkSession, _Scanner(share.toArrow()))
-        docs = with_fields(docs, _scan(scanner, earlier))
-        if number + 1 < passes:
-            docs, earlier = materialize(docs), F.struct(*_FINDINGS.names)
-            scanner.destroy()
+    passages = benchmark.select(
+        F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
+    )
+    passages = materialize(passages.where("text <> ''").distinct())
+    size = passages.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "item_id")))).first()[0]
+    shares = math.ceil((size or 1) / automaton_bytes)
+
+    def scanner(share: int) -> Broadcast:
+        own = passages.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(shares)) == share)
+        return broadcast(docs.sparkSession, _Scanner(own.toArrow(), window))
+
+    earlier = F.lit(None).cast(f"array<{_FINDINGS_DDL}>")
+    if shares > 1:
+        hits = union_all(_hits(docs, scanner(share), earlier) for share in range(1, shares))
+        by_text = materialize(hits.groupBy("key").agg(F.collect_list("found").alias("found")))
+        docs = with_lookup(docs, _text_key(), by_text, lambda row: {"spans": row["found"]})
+        earlier = F.col("spans")
+    docs = with_fields(docs, _scan(scanner(0), earlier))
     hit, words = F.col("n_hit"), F.col("n_words")
     return docs.withColumn("contaminated", (hit > 0) & (100 * hit >= min_percent * words))
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    """The distinct (item_id, window) pairs, a window being its words joined by spaces."""
-    texts = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
-    )
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    worded = items.where(F.size("words") > 0)
-    return worded.select("item_id", F.explode(windows).alias("window")).distinct()
+def _text_key() -> Column:
+    return F.sha2(whole_text(), 256)
+
+
+def _hits(docs: DataFrame, scanner: Broadcast, earlier: Column) -> DataFrame:
+    """(key, found) for each distinct text in which the ``scanner`` finds something."""
+    found = docs.select("text", _scan(scanner, earlier).alias("found")).where("found.n_hit > 0")
+    hits = materialize(found.select(_text_key().alias("key"), "found").distinct())
+    scanner.destroy()
+    return hits
 
 
 def _scan(scanner: Broadcast, earlier: Column) -> Column:
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        rows = zip(texts, findings.to_pylist())
-        return pa.array([scanner.value.scan(text.as_py(), old) for text, old in rows], _FINDINGS)
+        runs, olds = text_runs([pa.record_batch({"text": texts})], RUN_BYTES), iter(findings)
+        found = (scanner.value.scan(run["text"], islice(olds, len(run))) for run in runs)
+        return pa.array([row for rows in found for row in rows], _FINDINGS)
 
     return costly_udf(scan, _FINDINGS_DDL)(whole_text().cast("binary"), earlier)
 
 
 class _Scanner:
-    """Travels as its windows, and builds their much larger automaton once in each worker."""
-
-    def __init__(self, windows: pa.Table):
-        self.items = defaultdict(list)
-        for window, item in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-            self.items[_searchable(window.encode())].append(item)
-
-    @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for pattern in self.items:
-            automaton.add_word(pattern, pattern)
-        automaton.make_automaton()
-        return automaton
-
-    def scan(self, text: bytes, earlier: dict | None) -> dict:
-        """The findings in ``text``, merged with the ``earlier`` ones of other automata."""
-        folded = text.translate(_FOLD)
-        words = folded.split()
-        normal = _searchable(b" ".join(words))
-        matches = list(self.automaton.iter(normal)) if self.items else []
-        earlier = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-        if not matches:
-            return earlier
-
-        # A match begins and ends with a space, and space number n comes before word number n.
-        spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-        edges = [(end + 1 - len(pattern), end) for end, pattern in matches]
-        hit = np.zeros(len(words), bool)
-        for first, stop in np.searchsorted(spaces, edges).tolist():
+    """The automaton of some (item_id, text) ``passages``, with their words and ids."""
+
+    def __init__(self, passages: pa.Table, window: int):
+        tokens, lengths = split_terms(passages["text"].combine_chunks(), _FOLD)
+        self.vocabulary, words = numbered(tokens)
+        self.automaton = WindowAutomaton(words, lengths, window)
+        self.item_ids = passages["item_id"].combine_chunks()
+
+    def scan(self, texts: pa.Array, earlier: Iterator[pa.Scalar]) -> Iterator[dict]:
+        """The findings in each of the ``texts``, merged with any ``earlier`` ones."""
+        tokens, counts = split_terms(texts, _FOLD)
+        words = pc.index_in(tokens, self.vocabulary).fill_null(UNKNOWN).to_numpy()
+        matches = self.automaton.matches(np.insert(words, offsets_of(counts)[1:], UNKNOWN))
+        firsts = offsets_of(counts + 1)
+        bounds = pairwise(np.searchsorted(matches[:, 0], firsts).tolist())
+        for row, ((start, stop), old) in enumerate(zip(bounds, earlier)):
+            found = {"n_words": counts[row], "n_hit": 0, "item_ids": [], "spans": []}
+            if start < stop or old.is_valid:
+                own = matches[start:stop] - [firsts[row], firsts[row], 0]
+                found |= self._described(texts[row].as_py(), counts[row], own, old.as_py() or [])
+            yield found
+
+    def _described(self, text: bytes, n_words: int, matches: np.ndarray, earlier: list) -> dict:
+        hit = np.zeros(n_words, bool)
+        for first, stop, _ in matches.tolist():
             hit[first:stop] = True
-        for span in earlier["spans"]:
-            hit[span["first_word"] :][: span["n_words"]] = True
-        items = set(earlier["item_ids"]).union(*map(self.items.get, {p for _, p in matches}))
-        return earlier | {
-            "n_hit": int(hit.sum()),
-            "item_ids": sorted(items - {None}),
-            "spans": _original_spans(folded, hit),
-        }
-
-
-def _searchable(words: bytes) -> str:
-    """One character for each byte, between spaces so that only whole words match."""
-    return f" {words.decode('latin-1')} "
+        items = set(self.item_ids.take(self.automaton.passages_with(matches[:, 2])).to_pylist())
+        for findings in earlier:
+            items.update(findings["item_ids"])
+            for span in findings["spans"]:
+                hit[span["first_word"] :][: span["n_words"]] = True
+        spans = _original_spans(text.translate(_FOLD), hit)
+        return {"n_hit": int(hit.sum()), "item_ids": sorted(items - {None}), "spans": spans}
 
 
 def _original_spans(folded: bytes, hit: np.ndarray) -> list[dict]:
     """The runs of ``hit`` words. Folding moves no byte, so its offsets are the original's."""
     data = np.frombuffer(folded, np.uint8)
     code_points = offsets_of(data & 0xC0 != 0x80)
-    words = code_points[_true_runs(data != 0x20)]
+    words = code_points[true_runs(data != 0x20)]
     return [
         dict(zip(_SPAN.names, (words[first, 0], words[stop - 1, 1], first, stop - first)))
-        for first, stop in _true_runs(hit)
+        for first, stop in true_runs(hit)
     ]
-
-
-def _true_runs(flags: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -1,12 +1,18 @@
 import hashlib
+import pickle
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfline.llm import jobs
+from shelfline.llm.automaton import UNKNOWN, WindowAutomaton
 from shelfline.llm.decontamination import find_contamination
 from tests.llm.corpus import document, frame, odd_documents, prose, stored, tally, with_clashes
+from tests.support.plans import plan_of, watching_writes
 from tests.support.tables import rows_of
 
 ITEMS = pa.schema({"item_id": pa.int64(), "question": pa.string(), "answer": pa.string()})
@@ -63,7 +69,7 @@ def brute_force(docs: list[dict], benchmark: list[dict], fields) -> list[dict]:
     return results
 
 
-@pytest.fixture(scope="module", params=[1 << 20, 700], ids=["one automaton", "several"])
+@pytest.fixture(scope="module", params=[1 << 20, 100], ids=["one automaton", "several"])
 def found(spark, request):
     docs = with_clashes(frame(spark, DOCS), "n_hit", "spans", "contaminated", "window")
     benchmark = with_clashes(frame(spark, BENCHMARK, ITEMS), "words", "window", "text")
@@ -88,6 +94,47 @@ def test_spans_point_into_the_original_text(found):
     assert quoted[6] == [" ".join(QUESTION[-13:]).rstrip(".")]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6),
+    st.lists(st.integers(0, 2) | st.integers(0, 3), max_size=50),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_occurrence_of_every_window(passages, text, window):
+    words = [word for passage in passages for word in passage]
+    text = [word if word in words else UNKNOWN for word in text * 4]
+    lengths = np.array(list(map(len, passages)), np.int64)
+    automaton = WindowAutomaton(np.array(words, np.int64), lengths, window)
+    assert {
+        (start, stop, number)
+        for start, stop, pattern in automaton.matches(np.array(text, np.int32)).tolist()
+        for number in automaton.passages_with([pattern]).tolist()
+    } == {
+        (start, start + size, number)
+        for number, passage in enumerate(passages)
+        if (size := min(len(passage), window))
+        for skip in range(len(passage) - size + 1)
+        for start in range(len(text))
+        if text[start : start + size] == passage[skip : skip + size]
+    }
+
+
+def test_a_large_benchmark_takes_one_scan_and_little_memory(spark):
+    words = np.random.default_rng(0).zipf(1.3, 400_000) % 50_000
+    assert len(pickle.dumps(WindowAutomaton(words, np.full(4000, 100), 13))) < 35 * len(words)
+
+    items = spark.range(20_000).selectExpr(
+        "id AS item_id",
+        "concat_ws(' ', transform(sequence(1, 40), n -> hex(hash(id, n) & 65535))) AS text",
+    )
+    docs = items.where("item_id % 1000 = 0").selectExpr("item_id AS doc_id", "text")
+    written = []
+    with watching_writes(lambda rows: written.extend(rows.columns)):
+        found = find_contamination(docs, items)
+    assert "doc_id" not in written and plan_of(found).toString().count("EvalPython") == 1
+    assert all(row["item_ids"] == [str(row["doc_id"])] for row in rows_of(found))
+
+
 def test_either_table_may_be_empty(spark):
     assert not find_contamination(frame(spark, []), frame(spark, BENCHMARK, ITEMS), FIELDS).count()
     clean = rows_of(find_contamination(frame(spark, DOCS), frame(spark, [], ITEMS), FIELDS))
