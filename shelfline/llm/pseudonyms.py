@@ -1,7 +1,7 @@
 """Replace personal numbers and dates by pseudonyms of the same format, in built-in functions.
 
 A validated value is read as a list of symbols, each with its own radix: a phone number as decimal
-digits, an address as four bytes, a date as its day number. A Feistel network whose round function
+digits, an address as four bytes, a date as year and day. A Feistel network whose round function
 is keyed SHA-512 permutes that list, and the format writes it back in the layout it found. Equal
 values thus get equal pseudonyms in all documents and different values different ones, with no
 table of values and no shuffle. Whoever has the key can undo it.
@@ -11,19 +11,25 @@ import hashlib
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.columns import let, whole_text, with_fields
+from shelfline.llm.columns import let, running, whole_text, with_fields
 
 FEISTEL_ROUNDS = 10
 
-# The days of the years 1900 to 2099 number exactly 17 * 4297.
-FIRST_DAY, LAST_DAY, DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
+FIRST_YEAR, LAST_YEAR = 1900, 2099
 
-_MAIL_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_MAIL_ALPHABETS = (
+    string.digits,
+    *(
+        cased
+        for letters in (string.ascii_lowercase, "абвгдеёжзийклмнопрстуфхцчшщъыьэюя")
+        for cased in (letters, letters.upper())
+    ),
+)
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
 
@@ -59,22 +65,35 @@ def _refill(text: Column, pattern: str, values: Column) -> Column:
     return F.concat_ws("", parts)
 
 
-def _check_digit(body: Column) -> Column:
-    """The digit that Luhn's formula puts after the digits ``body``."""
+def _luhn_sum(digits: Column) -> Column:
+    """Luhn's sum modulo 10, for ``digits`` that are listed from the right."""
     weighted = F.transform(
-        F.reverse(body),
-        lambda digit, place: F.when((place % 2 == 0) & (digit < 9), 2 * digit % 9).otherwise(digit),
+        digits,
+        lambda digit, place: F.when((place % 2 == 1) & (digit < 9), 2 * digit % 9).otherwise(digit),
     )
-    return F.pmod(F.aggregate(weighted, F.lit(0), lambda total, term: total - term), 10)
+    return F.aggregate(weighted, F.lit(0), lambda total, term: total + term) % 10
 
 
 def _read_card(card: Column) -> Column:
-    body = _numbers(card, "[0-9](?!$)")
-    return F.when(card.endswith(_check_digit(body).cast("string")), _decimal(body))
+    digits = F.reverse(_numbers(card))
+    free = F.filter(digits, lambda _, place: place % 4 > 0)
+    return F.when(_luhn_sum(digits) == 0, _decimal(free))
+
 
+def _write_card(card: Column, free: Column) -> Column:
+    """Every four digits keep their Luhn sum, so the number stays valid.
+
+    So does any other reading of them along with a neighbour, such as a year, or stays invalid.
+    """
+    digits = F.reverse(_numbers(card))
 
-def _write_card(card: Column, body: Column) -> Column:
-    return _refill(card, "[0-9]", F.array_append(body, _check_digit(body)))
+    def group(number: Column) -> Column:
+        own = F.slice(free, 3 * number + 1, 3)
+        due = _luhn_sum(F.slice(digits, 4 * number + 1, 4)) - _luhn_sum(F.array_prepend(own, 0))
+        return F.array_prepend(own, F.pmod(due, 10))
+
+    groups = F.transform(F.sequence(F.lit(0), F.shiftright(F.size(digits) - 1, 2)), group)
+    return _refill(card, "[0-9]", F.reverse(F.flatten(groups)))
 
 
 def _split_phone(phone: Column) -> tuple[Column, Column]:
@@ -107,22 +126,56 @@ def _read_address(address: Column) -> Column:
     return F.when(F.array_max(parts) < 256, F.transform(parts, lambda part: _symbol(part, 256)))
 
 
-def _date_format(pattern: str, layout: str) -> Format:
-    fields = sorted("yMd", key=layout.index)
+def _look_alike_days() -> Column:
+    """The days of a year as 100 * month + day, in lists of those that every layout shows alike.
 
-    def read(text: Column) -> Column:
-        parts = (_numbers(text, "[0-9]+")[fields.index(field)] for field in "yMd")
-        day = F.format_string("%04d-%02d-%02d", *parts).try_cast("date")
-        number, (high, low) = F.datediff(day, F.lit(FIRST_DAY)), DAY_RADICES
-        symbols = F.array(_symbol(F.floor(number / low), high), _symbol(number % low, low))
-        return F.when(day.between(FIRST_DAY, LAST_DAY), symbols)
+    They agree in the digits of month and day, and in whether the day could be taken for a month.
+    """
+    lists = {"leap day": [229]}
+    for day in (date(2001, 1, 1) + timedelta(number) for number in range(365)):
+        look = day.month > 9, day.day > 9, day.day > 12
+        lists.setdefault(look, []).append(100 * day.month + day.day)
+    return F.from_json(F.lit(str(list(lists.values()))), "array<array<int>>")
+
+
+def _date_format(pattern: str, order: str) -> Format:
+    """A date with year, month and day in this ``order``; a month above 12 is taken for the day."""
+
+    def parsed(numbers: Column) -> Column:
+        year, month, day = (numbers[order.index(field)] for field in "ymd")
+        is_swapped = (month > 12) & F.lit(order[-1] == "y")
+        own = F.when(is_swapped, 100 * day + month).otherwise(100 * month + day)
+        days = F.get(F.filter(_look_alike_days(), lambda days: F.array_contains(days, own)), 0)
+        step = F.when(own == 229, 4).otherwise(1)
+        # The first year is no leap year.
+        years = F.sequence(FIRST_YEAR + F.when(own == 229, 4).otherwise(0), F.lit(LAST_YEAR), step)
+        fields = {"year": year, "years": years, "day": own, "days": days, "is_swapped": is_swapped}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def symbols(when: Column) -> Column:
+        choices = ((when[name], when[f"{name}s"]) for name in ("year", "day"))
+        ranks = [_symbol(F.array_position(among, own) - 1, F.size(among)) for own, among in choices]
+        return F.when((ranks[0]["value"] >= 0) & when["days"].isNotNull(), F.array(*ranks))
 
     def write(text: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), values[0] * DAY_RADICES[1] + values[1])
-        parts = F.split(day.cast("string"), "-")
-        return _refill(text, "[0-9]+", F.array(*(parts["yMd".index(field)] for field in fields)))
-
-    return Format("date", pattern, read, write)
+        def numbers(when: Column) -> Column:
+            own, is_swapped = when["days"][values[1]], when["is_swapped"]
+            month, day = F.floor(own / 100), own % 100
+            fields = {
+                "y": when["years"][values[0]],
+                "m": F.when(is_swapped, day).otherwise(month),
+                "d": F.when(is_swapped, month).otherwise(day),
+            }
+            return F.array(*(fields[field].cast("string") for field in order))
+
+        old = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+        new = let(let(_numbers(text, "[0-9]+"), parsed), numbers)
+        padded = F.zip_with(old, new, lambda old, new: F.lpad(new, F.length(old), F.lit("0")))
+        return _refill(text, "[0-9]+", padded)
+
+    return Format(
+        "date", pattern, lambda text: let(let(_numbers(text, "[0-9]+"), parsed), symbols), write
+    )
 
 
 def _lettered_format(name: str, pattern: str, alphabets: Sequence[str]) -> Format:
@@ -170,13 +223,13 @@ IP_ADDRESS = Format(
     lambda _, parts: F.concat_ws(".", parts),
 )
 DATES = (
-    _date_format(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "y-M-d"),
-    _date_format(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "d.M.y"),
-    _date_format(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "M/d/y"),
+    _date_format(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "ymd"),
+    _date_format(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "dmy"),
+    _date_format(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "mdy"),
 )
 EMAIL = _lettered_format(
     "email",
-    r"[A-Za-z0-9][\p{L}0-9._%+-]{0,63}+@[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,63}",
+    r"(?:[A-Za-z0-9]|(?<!\p{L})\p{L})[\p{L}0-9._%+-]{0,63}+@[\p{L}0-9.-]{1,253}\.\p{L}{2,63}",
     _MAIL_ALPHABETS,
 )
 HEX_KEY = _lettered_format("key", r"[0-9A-Fa-f]{32,64}", _HEX_ALPHABETS)
@@ -189,13 +242,19 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     The added column ``pseudonyms`` lists each replacement as (kind, pseudonym), in text order.
     A value keeps its pseudonym in any layout: with or without spaces, in either case, or as
-    another way to write the day. What is not valid stays, such as 30 February, a day outside
-    1900 to 2099, a byte over 255 or a number that fails the Luhn check. Mail domains and country
-    codes stay too. As in any permutation, a value may be its own pseudonym, as rarely as its
-    format has values.
-
-    A null text stays null and an empty one empty, with no pseudonyms. Ids are not looked at, so
-    repeated rows get the same result. The query plan shows a digest that is as good as the key.
+    another way to write the day. Where valid values overlap, the first is taken. What is not valid
+    stays, such as 30 February, a day outside 1900 to 2099, a byte over 255 or a number that fails
+    the Luhn check. As in any permutation, a value may be its own pseudonym, as rarely as its format
+    has values.
+
+    Not covered are names, postal addresses, dates with month names or two-digit years, and letters
+    other than A to Z and the Russian ones. Mail domains and country codes stay. So that it can be
+    found again, a pseudonym also shows the Luhn sum of every four digits of a card, whether a
+    date's month is above 9, and whether its day is above 9 or 12.
+
+    A null text stays null and an empty one empty, with no pseudonyms. A text of any length is read
+    whole. Ids are not looked at, so repeated rows get the same result. The query plan shows a
+    digest that is as good as the key.
     """
     return _replace_values(docs, key, formats, backwards=False)
 
@@ -238,31 +297,96 @@ def _replace_values(
         raise ValueError("the key must not be empty")
     secret = hashlib.sha256(key.encode()).hexdigest()
     choices = "|".join(form.pattern for form in formats)
-    candidate = f"(?<![A-Za-z0-9])(?:{choices})(?:(?![A-Za-z0-9])|(?=T[0-9]{{2}}:))"
+    # A lookahead, so that a candidate which proves invalid hides none that begins inside it.
+    start = f"(?<![A-Za-z0-9])(?=({choices})(?:(?![A-Za-z0-9])|(?=T[0-9]{{2}}:)))"
 
-    def replacement(value: Column, number: Column) -> Column:
-        def by_format(part: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*(F.when(number == n, part(form)) for n, form in enumerate(formats)))
+    def by_format(number: Column, part: Callable[[Format], Column]) -> Column:
+        return F.coalesce(*(F.when(number == n, part(form)) for n, form in enumerate(formats)))
 
-        def written(symbols: Column) -> Column:
-            kind = by_format(lambda form: F.lit(form.name))
-            values = feistel(symbols, F.concat(F.lit(secret), kind), backwards)
-            new = let(values, lambda values: by_format(lambda form: form.write(value, values)))
-            return F.when(symbols.isNotNull(), F.struct(kind.alias("kind"), new.alias("pseudonym")))
+    def validated(value: Column) -> Column:
+        def read(number: Column) -> Column:
+            symbols = by_format(number, lambda form: form.read(value))
+            return F.struct(value.alias("value"), number.alias("number"), symbols.alias("symbols"))
 
-        return let(by_format(lambda form: form.read(value)), written)
-
-    def replaced(value: Column) -> Column:
         fits = (F.when(value.rlike(f"^(?:{form.pattern})$"), n) for n, form in enumerate(formats))
-        return let(F.coalesce(*fits), lambda number: replacement(value, number))
+        return let(F.coalesce(*fits), read)
+
+    def replaced(found: Column) -> Column:
+        def written(values: Column) -> Column:
+            return by_format(found["number"], lambda form: form.write(found["value"], values))
+
+        kind = by_format(found["number"], lambda form: F.lit(form.name))
+        new = let(feistel(found["symbols"], F.concat(F.lit(secret), kind), backwards), written)
+        return F.when(found.isNotNull(), F.struct(kind.alias("kind"), new.alias("pseudonym")))
+
+    def rewritten(candidates: Column, pieces: Column, starts: Column) -> Column:
+        def result(new: Column) -> Column:
+            text = F.substr(_spliced(pieces, starts, candidates["value"], new), F.lit(2))
+            listed = F.filter(new, lambda entry: entry.isNotNull())
+            return F.struct(text.alias("text"), listed.alias("pseudonyms"))
+
+        return let(F.transform(_first_valid(candidates, starts), replaced), result)
+
+    def outcome(candidates: Column) -> Column:
+        # With a space before the text, piece n + 1 always begins with candidate n.
+        changed = let(
+            F.split(F.concat(F.lit(" "), whole_text()), start),
+            lambda pieces: let(
+                running(F.transform(pieces, F.length)),
+                lambda starts: rewritten(candidates, pieces, starts),
+            ),
+        )
+        unchanged = F.struct("text", F.array().alias("pseudonyms"))
+        return F.when(F.size(candidates) > 0, changed).otherwise(unchanged)
+
+    values = F.regexp_extract_all(whole_text(), F.lit(start), 1)
+    return with_fields(docs, let(F.transform(values, validated), outcome))
+
+
+def _first_valid(candidates: Column, starts: Column) -> Column:
+    """The ``candidates``, with null for the invalid ones and those inside one that is taken."""
+
+    def step(state: Column, place: Column) -> Column:
+        found, is_inside = candidates[place], starts[place] < state["end"]
+        passed_over = state.withField("inside", F.array_append(state["inside"], place))
+        taken = state.withField("end", starts[place] + F.length(found["value"]))
+        return F.when(is_inside, passed_over).otherwise(taken)
+
+    def contenders(ends: Column) -> Column:
+        # One that lies wholly within an earlier valid one, as in a dotted address, needs no turn.
+        places = F.sequence(F.lit(0), F.size(candidates) - 1)
+        return F.filter(places, lambda n: ends[n] > F.zeroifnull(F.get(ends, n - 1)))
+
+    def chosen(places: Column) -> Column:
+        none = F.array().cast("array<int>")
+        before = F.struct(F.lit(0).cast("long").alias("end"), none.alias("inside"))
+        return F.array_except(places, F.aggregate(places, before, step)["inside"])
+
+    def spread(places: Column) -> Column:
+        def with_gap(place: Column, n: Column) -> Column:
+            gap = place - F.coalesce(F.get(places, n - 1), F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(None), gap), F.array(candidates[place]))
+
+        return F.flatten(F.transform(places, with_gap))
+
+    def end(found: Column, place: Column) -> Column:
+        return F.when(found["symbols"].isNotNull(), starts[place] + F.length(found["value"]))
+
+    reached = running(F.transform(candidates, end), F.greatest)
+    return let(let(let(reached, contenders), chosen), spread)
+
+
+def _spliced(pieces: Column, starts: Column, values: Column, new: Column) -> Column:
+    """The ``pieces`` in a row, with each of the ``values`` that has a ``new`` one replaced."""
+
+    def end(value: Column, place: Column) -> Column:
+        return F.when(F.get(new, place).isNotNull(), starts[place] + F.length(value))
 
-    def rewritten(found: Column, new: Column) -> Column:
-        values = F.zip_with(new["pseudonym"], found, lambda new, old: F.coalesce(new, old))
-        text = F.when(F.size(found) > 0, _refill(F.col("text"), candidate, values))
-        listed = F.filter(new, lambda entry: entry.isNotNull())
-        return F.struct(text.otherwise(F.col("text")).alias("text"), listed.alias("pseudonyms"))
+    def joined(covered: Column) -> Column:
+        def rewritten(piece: Column, n: Column) -> Column:
+            skip = F.greatest(F.get(covered, n - 1) - F.get(starts, n - 1), F.lit(0)).cast("int")
+            return F.concat_ws("", F.get(new, n - 1)["pseudonym"], F.substr(piece, skip + 1))
 
-    def result(found: Column) -> Column:
-        return let(F.transform(found, replaced), lambda new: rewritten(found, new))
+        return F.array_join(F.transform(pieces, rewritten), "")
 
-    return with_fields(docs, let(F.regexp_extract_all(whole_text(), F.lit(candidate), 0), result))
+    return let(running(F.transform(values, end), F.greatest), joined)

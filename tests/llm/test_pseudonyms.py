@@ -1,6 +1,8 @@
+import hashlib
+import random
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -18,8 +20,14 @@ VALUES = {
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001", "667-01-0001"],
     "ip": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"],
-    "email": ["jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM", "aéb_c1@example.org"],
+    "date": [
+        *("1984-02-29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"),
+        *("25/12/1990", "1/2/1990", "1990/1/2"),
+    ],
+    "email": [
+        *("jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM"),
+        *("aéb_c1@example.org", "иван@example.com"),
+    ],
     "key": ["0123456789abcdef0123456789abcdef01234567"],
 }
 INVALID = (
@@ -52,7 +60,7 @@ def luhn_remainder(number: str) -> int:
 
 def test_every_value_becomes_another_of_its_format(alias, hidden):
     def shape(text: str) -> str:
-        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
+        return re.sub("[A-Z]", "A", re.sub("[a-zа-яё]", "a", re.sub("[0-9]", "0", text)))
 
     listed = [[{"kind": kind, "pseudonym": alias[old]}] for kind in VALUES for old in VALUES[kind]]
     assert [row["pseudonyms"] for row in hidden[: len(listed)]] == listed
@@ -99,6 +107,55 @@ def test_the_network_permutes_its_whole_domain(spark):
     assert sum(old == new for old, new in rows) < 8
 
 
+def permuted(kind: str, values: list[int], radices: list[int]) -> list[int]:
+    secret, values = hashlib.sha256(KEY.encode()).hexdigest() + kind, list(values)
+    for turn in range(10):
+        message = ",".join(map(str, [secret, turn, *radices, *values[1 - turn % 2 :: 2]]))
+        pads = hashlib.sha512(message.encode()).digest()
+        for n, place in enumerate(range(turn % 2, len(values), 2)):
+            values[place] = (values[place] + int.from_bytes(pads[2 * n :][:2])) % radices[place]
+    return values
+
+
+def hidden_by_hand(words: list[str]) -> list[str]:
+    """For words that are addresses, groups of four digits, or neither."""
+    result = []
+    while len(result) < len(words):
+        groups = words[len(result) :][:4]
+        if re.fullmatch("[0-9]{16}", "".join(groups)) and not luhn_remainder("".join(groups)):
+            free = [int(digit) for group in groups for digit in group[:3]]
+            new = "".join(map(str, permuted("card", free[::-1], [10] * 12)))[::-1]
+            for old, stem in zip(groups, re.findall("...", new)):
+                endings = (stem + digit for digit in "0123456789")
+                result += [own for own in endings if luhn_remainder(own) == luhn_remainder(old)]
+        elif "." in groups[0] and max(parts := list(map(int, groups[0].split(".")))) < 256:
+            result.append(".".join(map(str, permuted("ip", parts, [256] * 4))))
+        else:
+            result.append(groups[0])
+    return result
+
+
+def test_crowded_values_agree_with_a_scan_by_hand_and_are_restored(spark):
+    draw = random.Random(0)
+
+    def word() -> str:
+        address = ".".join(str(draw.randrange(280)) for _ in range(4))
+        # With four digits after it, the end of an address would read as a phone number.
+        return draw.choices([f"{draw.randrange(10_000):04d}", f"{address} é"], [12, 1])[0]
+
+    texts = [" ".join(word() for _ in range(size)) for size in [*range(60), 3000]]
+    texts.append("in 2024 4111 1111 1111 1111 paid")
+    days = [date(1992, 1, 1) + timedelta(number) for number in range(366)]
+    dates = " ".join(f"{d.day}/{d.month}/{d.year} {d.month}/{d.day}/{d.year}" for d in days)
+    docs = [document(*place) for place in enumerate([*texts, dates])]
+    *rows, dated = hidden = rows_of(pseudonymize(frame(spark, docs), KEY))
+    assert [row["text"].split() for row in rows] == [hidden_by_hand(t.split()) for t in texts]
+    assert rows[-1]["text"].startswith("in 2024 ") and "1111" not in rows[-1]["text"]
+    assert len(dated["pseudonyms"]) == 2 * len(days)
+    restored = rows_of(restore(frame(spark, hidden), KEY))
+    assert tally(restored, "doc_id", "text") == tally(docs, "doc_id", "text")
+
+
 def test_no_documents_and_no_key(spark):
     assert not pseudonymize(frame(spark, []), KEY).count()
     with pytest.raises(ValueError, match="key"):
