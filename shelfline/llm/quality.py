@@ -79,8 +79,8 @@ def remove_frequent_lines(
 
     Rows with the same host, id and text are one document, and all get its result. Null hosts
     are one host. Lines without a word stay. A null or empty text stays as it is and is not
-    depleted. Until the last join only hashes are shuffled, and a caller that drops ``text``
-    spares that join the texts too.
+    depleted. A text of any length is read whole, in time linear in its lines. Until the last join
+    only hashes are shuffled, and a caller that drops ``text`` spares that join the texts too.
     """
     key = F.struct(host.alias("host"), document_key().alias("document"))
     outlines = F.transform(F.split(whole_text(), "\n"), _outline)
@@ -90,17 +90,18 @@ def remove_frequent_lines(
 
     hosts = materialize(documents.groupBy("site").agg(F.count("*").alias("size")))
     worded = F.filter("lines", lambda line: line["words"] > 0)
-    unplaced = F.transform(worded, lambda line: line.dropFields("line_no"))
-    uses = documents.select("site", F.inline(F.array_distinct(unplaced)))
-    counts = uses.groupBy("site", "hash", "words").count()
+    uses = documents.select("site", F.explode(F.array_distinct(worded["hash"])).alias("hash"))
+    counts = uses.groupBy("site", "hash").count()
     shared = counts.where(F.col("count") > limits.max_documents).join(hosts, "site")
     by_chance = F.least(limits.max_share * F.col("size"), F.lit(limits.max_phrase_documents))
-    frequent = shared.where((F.col("words") > limits.phrase_words) | (F.col("count") > by_chance))
+    spared_words = F.when(F.col("count") <= by_chance, limits.phrase_words).otherwise(0)
+    frequent = materialize(shared.select("site", "hash", spared_words.alias("spared_words")))
 
     total = F.aggregate("lines.words", F.lit(0).cast("long"), lambda sum_, words: sum_ + words)
     lines = documents.withColumn("total", total).select("key", "site", "total", F.inline("lines"))
     removals = (
-        lines.join(materialize(frequent.select("site", "hash")), ["site", "hash"])
+        lines.join(frequent, ["site", "hash"])
+        .where("words > spared_words")
         .groupBy("key", "total")
         .agg(F.collect_list("line_no").alias("line_nos"), F.sum("words").alias("words"))
     )

@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -30,6 +31,25 @@ def measured(doc: dict) -> tuple:
     )
 
 
+def judged(docs: list[dict]) -> Counter:
+    """(doc_id, kept, removed lines, removed words) under the default limits, for distinct rows."""
+
+    def lines_of(doc: dict) -> list[tuple]:
+        lines = re.sub("[0-9]+", "0", (doc["text"] or "").lower()).split("\n")
+        return [(doc["source"], *WORD.findall(line)) for line in lines if WORD.search(line)]
+
+    holders = Counter(line for doc in docs for line in set(lines_of(doc)))
+    sizes, verdicts = Counter(doc["source"] for doc in docs), Counter()
+    for doc in docs:
+        by_chance = min(0.002 * sizes[doc["source"]], 20)
+        limits = {line: max(4, by_chance * (len(line) <= 4)) for line in lines_of(doc)}
+        lost = [len(line) - 1 for line in lines_of(doc) if holders[line] > limits[line]]
+        _, words, *_, base_failed = measured(doc)
+        depleted = lost and words - sum(lost) < max(20, words / 4)
+        verdicts[doc["doc_id"], not (base_failed or depleted), len(lost), sum(lost)] += 1
+    return verdicts
+
+
 def test_measures_agree_with_counting_in_python(spark):
     refrain = prose(1, 9)
     texts = [
@@ -79,6 +99,17 @@ def test_a_large_host_spares_neither_a_passage_nor_a_common_footer(spark):
     assert losses == {("small", 60, True): 5, ("hot", 60, True): 5, ("hot", 3, True): 21}
 
 
+def test_a_text_of_very_many_lines_takes_no_quadratic_time(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = "\n".join([*(str(n).translate(letters) for n in range(200_000)), "one and the same end"])
+    docs = [document(n, text[-30:] if n else text) for n in range(5)]
+    started = time.monotonic()
+    result = rows_of(remove_frequent_lines(measure_texts(frame(spark, docs)), F.col("source")))
+    # Comparing all lines with each other would take half an hour.
+    assert time.monotonic() - started < 120
+    assert tally(result, "n_words", "n_removed_lines", "depleted")[200_004, 2, False] == 1
+
+
 def test_no_documents(spark):
     assert not remove_frequent_lines(measure_texts(frame(spark, [])), F.col("source")).count()
 
@@ -91,3 +122,5 @@ def test_the_job_measures_the_sample_and_keeps_most_of_it(spark, sample):
     verdicts = tally(result, "base_failed", "kept")
     assert not verdicts[True, True] and verdicts[False, True] > 50 * verdicts[False, False]
     assert any(row["n_removed_lines"] for row in result)
+    outcomes = tally(result, "doc_id", "kept", "n_removed_lines", "n_removed_words")
+    assert outcomes == judged(stored(sample, "documents"))
