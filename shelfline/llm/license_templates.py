@@ -10,8 +10,8 @@ NO_LICENSE_GRANTED = "LicenseRef-All-Rights-Reserved"
 _BSD_CLAUSES = (
     "[[Redistribution and use]] in source and binary forms, with or without modification, are"
     " permitted provided that the following conditions are met: 1. Redistributions of source code"
-    " must retain the above copyright notice, this list of conditions and the following disclaimer. 2."
-    " Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
     " conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
