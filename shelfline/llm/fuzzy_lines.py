@@ -11,20 +11,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import offsets_of, run_offsets, united, whole_groups
+from shelfline.llm.batches import united, whole_groups
 from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
 from shelfline.llm.hamming import TILE_ROWS
-from shelfline.llm.levenshtein import are_similar
-from shelfline.llm.line_blocks import RUN_BYTES, describe_lines, find_suspects
-from shelfline.llm.line_prints import PRINT_WORDS, Reach, Rings, normal_lines
+from shelfline.llm.levenshtein import Texts
+from shelfline.llm.line_blocks import describe_lines, find_suspects
+from shelfline.llm.line_prints import PAIR_GAPS, PRINT_WORDS, Reach, Rings, in_pieces, normal_lines
 from shelfline.operators.components import connected_components, label_groups
 from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.session import distil, materialize, parallelism
 
+PAIRS_AT_ONCE = 1 << 12
+# A second SimHash tells apart lines whose first is close by chance. Edits cost it more bits.
+WIDE_GAPS, WIDE_SLACK = (3, 4), 16
+
 
 class _Likeness(NamedTuple):
     min_similarity: float
@@ -72,7 +75,8 @@ def _removals(
     variants = materialize(
         lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     )
-    suspects = materialize(variants.join(members.select("id").distinct(), "id"))
+    homes = members.groupBy("id").agg(F.min("home").alias("first_home"))
+    suspects = materialize(variants.join(homes, "id"))
     links = _links(members, _with_text(suspects, texts), likeness, tile_rows)
     grouped = label_groups(suspects, links, F.min("first").alias("keeper"))
     exact = lines.join(variants.where("uses > 1"), "id").where(place != F.col("first"))
@@ -90,8 +94,8 @@ def _without(line_nos: Column) -> dict[str, Column]:
 
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, text) with the line in which each variant first occurs."""
-    wanted = variants.select("first.key", F.struct("id", "first.line_no").alias("line"))
+    """(id, first_home, text) with the line in which each variant first occurs."""
+    wanted = variants.selectExpr("first.key", "struct(id, first_home, first.line_no) AS line")
     by_document = wanted.groupBy("key").agg(F.collect_list("line").alias("wanted"))
     holders = join_summary(roughly_among(texts, wanted, "key"), by_document, ["key"])
 
@@ -154,7 +158,7 @@ def _verified(rows: DataFrame, bucket: Column, lines: DataFrame, likeness: _Like
             linked = ids != ids[roots]
             yield pa.record_batch({"node": ids[linked], "hub": ids[roots[linked]]})
 
-    placed = rows.select(bucket.alias("bucket"), "id", "component").join(lines, "id")
+    placed = rows.select(bucket.alias("bucket"), "home", "id", "component").join(lines, "id")
     by_bucket = placed.repartition(parallelism(rows.sparkSession), "bucket")
     return materialize(
         by_bucket.sortWithinPartitions("bucket", "component").mapInArrow(
@@ -166,30 +170,38 @@ def _verified(rows: DataFrame, bucket: Column, lines: DataFrame, likeness: _Like
 def _roots(batch: pa.RecordBatch, likeness: _Likeness) -> np.ndarray:
     """For rows sorted by bucket and component, a row that stands for all that each is linked to."""
     lines, (min_similarity, max_distance) = normal_lines(batch["text"])[0], likeness
-    texts, sizes = lines.to_pylist(), pc.utf8_length(lines).to_numpy()
-    pieces = run_offsets(offsets_of(sizes)[:-1] // RUN_BYTES)
-    prints = np.vstack([Rings(lines[a:b]).fingerprints() for a, b in zip(pieces, pieces[1:])])
-    buckets, components = (batch[name].to_numpy() for name in ("bucket", "component"))
+    texts = Texts(lines.to_pylist())
+    prints = [Rings(piece).fingerprints(PAIR_GAPS + WIDE_GAPS) for piece in in_pieces(lines)]
+    near, wide = np.split(np.vstack(prints).T.copy(), 2)
+    components, first_homes = batch["component"].to_numpy(), batch["first_home"].to_numpy()
+    is_away = first_homes != batch["home"].to_numpy()
     joined = np.flatnonzero(components[1:] == components[:-1])
-    roots = united(np.arange(len(batch)), joined, joined + 1)
+    roots, waiting = united(np.arange(len(batch)), joined, joined + 1), np.zeros((2, 0), np.int64)
+
+    def within(pairs: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
+        distances = sum(np.bitwise_count(word[pairs[0]] ^ word[pairs[1]]) for word in words)
+        return pairs[:, distances <= bits]
+
+    def settled() -> np.ndarray:
+        return united(roots, *waiting[:, texts.are_similar(*waiting, min_similarity)])
+
+    for pairs in _of_like_size(batch["bucket"].to_numpy(), texts.sizes, min_similarity):
+        left, right = pairs
+        meet_elsewhere = (first_homes[left] == first_homes[right]) & is_away[left]
+        pairs = pairs[:, (roots[left] != roots[right]) & ~meet_elsewhere]
+        pairs = within(within(pairs, near, max_distance), wide, max_distance + WIDE_SLACK)
+        waiting = np.hstack([waiting, pairs])
+        if waiting.shape[1] >= PAIRS_AT_ONCE:
+            roots, waiting = settled(), waiting[:, :0]
+    return settled()
+
 
-    # In order of size, a line need only meet those that follow closely.
+def _of_like_size(buckets: np.ndarray, sizes: np.ndarray, ratio: float) -> Iterator[np.ndarray]:
+    """Pairs of rows of one bucket whose sizes are within the ``ratio``, the nearest first."""
     bases = np.cumsum(np.diff(buckets, prepend=0) != 0) << 32
-    order = np.argsort(bases + sizes, kind="stable")
-    longest = np.minimum(sizes / max(min_similarity, 1e-9) + 1e-6, 2**31).astype(np.int64)
-    places = np.arange(len(batch))
+    order, places = np.argsort(bases + sizes, kind="stable"), np.arange(len(sizes))
+    longest = np.minimum(sizes / max(ratio, 1e-9) + 1e-6, 2**31).astype(np.int64)
     later = np.searchsorted((bases + sizes)[order], (bases + longest)[order], "right") - places - 1
     for gap in range(1, later.max() + 1):
         places = places[later[places] >= gap]
-        left, right = order[places], order[places + gap]
-        apart = roots[left] != roots[right]
-        left, right = left[apart], right[apart]
-        close = np.bitwise_count(prints[left] ^ prints[right]).sum(axis=1) <= max_distance
-        linked = set()
-        for one, other in zip(left[close].tolist(), right[close].tolist()):
-            ends = roots[one], roots[other]
-            if ends not in linked and are_similar(texts[one], texts[other], min_similarity):
-                linked.add(ends)
-        if linked:
-            roots = united(roots, *np.array(list(linked)).T)
-    return roots
+        yield order[[places, places + gap]]

@@ -1,6 +1,89 @@
-"""The edit similarity of two texts."""
+"""The edit similarity of two texts, and of many pairs of texts at once."""
+
+from itertools import pairwise
+
+import numpy as np
+
+from shelfline.llm.batches import offsets_of, ranks_in, run_offsets
 
 ANCHOR_CHARS = 12
+# Pairs of like length are worked on together if there are so many, in so many 64-bit lanes.
+MIN_PAIRS, MAX_LANES = 24, 8192
+MAX_MASKS = 1 << 22
+
+
+class Texts:
+    """Some texts, among which many pairs are to be judged."""
+
+    def __init__(self, texts: list[str]):
+        self._texts, self.sizes = texts, np.array(list(map(len, texts)))
+        self._ends = np.cumsum(self.sizes)
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        # Letters are numbered from 1, so that 0 equals none.
+        numbers = np.cumsum(np.bincount(points) > 0, dtype=np.int32)
+        self._letters, self._alphabet = numbers[points], int(numbers[-1]) + 1
+
+    def are_similar(self, left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+        """As the function of this name, for the pairs of texts with these numbers."""
+        longer = np.maximum(self.sizes[left], self.sizes[right])
+        order, verdicts = np.argsort(longer), np.zeros(len(left), bool)
+        for start, end in pairwise(run_offsets(np.frexp(longer[order] // 64)[1])):
+            pairs = order[start:end]
+            if len(pairs) < MIN_PAIRS:
+                texts = ((self._texts[left[pair]], self._texts[right[pair]]) for pair in pairs)
+                verdicts[pairs] = [are_similar(*both, min_similarity) for both in texts]
+                continue
+            for thirds_cut in (2, 0):
+                distances = self._distances(left[pairs], right[pairs], thirds_cut)
+                pairs = pairs[(longer[pairs] - distances) / longer[pairs] >= min_similarity]
+            verdicts[pairs] = True
+        return verdicts
+
+    def _distances(self, left: np.ndarray, right: np.ndarray, thirds_cut: int) -> np.ndarray:
+        sizes, ends = self.sizes[[left, right]], self._ends[[left, right]]
+        sizes -= thirds_cut * sizes.min(axis=0) // 3
+        lanes = min(MAX_LANES, MAX_MASKS // self._alphabet)
+        bounds = run_offsets(np.cumsum(sizes[0] // 64 + 1) // lanes)
+        distances = np.zeros(len(left), np.int64)
+        for start, end in pairwise(bounds if len(left) else []):
+            distances[start:end] = self._wavefront(*sizes[:, start:end], *ends[:, start:end])
+        return distances
+
+    def _wavefront(
+        self, heights: np.ndarray, widths: np.ndarray, left_ends: np.ndarray, right_ends: np.ndarray
+    ) -> np.ndarray:
+        """``edit_distance`` with a lane for every 64 rows, each a column behind the one above."""
+        stripes = -(-heights // 64)
+        firsts, lags = offsets_of(stripes)[:-1], ranks_in(stripes)
+        owners, rows = np.repeat(np.arange(len(stripes)), stripes), ranks_in(heights)
+        letters = self._letters[np.repeat(left_ends - heights, heights) + rows]
+        cells = (np.repeat(firsts, heights) + (rows >> 6)) * self._alphabet + letters
+        masks = np.zeros(len(lags) * self._alphabet, np.uint64)
+        np.add.at(masks, cells, (1 << (rows & 63)).view(np.uint64))
+
+        own_masks, places = np.arange(len(lags)) * self._alphabet, (right_ends - widths)[owners]
+        last_steps = widths[owners] - 1 + lags
+        by_end = np.argsort(last_steps)
+        ending = np.searchsorted(last_steps[by_end], np.arange(last_steps.max() + 2)).tolist()
+        is_top, is_lower = (lags == 0).astype(np.uint64), (lags > 0).astype(np.uint64)
+        falls, shrunk_above, final_rises, final_falls = np.zeros((4, len(lags)), np.uint64)
+        rises, grown_above, places, lag = ~falls, is_top.copy(), places - lags, lags.max()
+        for step, (start, end) in enumerate(pairwise(ending)):
+            letters = self._letters.take(places + step, mode="clip")
+            equal = masks.take(own_masks + (letters * (lags <= step) if step < lag else letters))
+            equal |= shrunk_above
+            level = (equal & rises) + rises ^ rises | equal | falls
+            grown, shrunk = falls | ~(level | rises), rises & level
+            grown_below, shrunk_below = grown[:-1] >> 63, shrunk[:-1] >> 63
+            grown, shrunk = grown << 1 | grown_above, shrunk << 1 | shrunk_above
+            rises, falls = shrunk | ~(level | grown), grown & level
+            np.bitwise_or(grown_below, is_top[1:], out=grown_above[1:])
+            np.bitwise_and(shrunk_below, is_lower[1:], out=shrunk_above[1:])
+            done = by_end[start:end]
+            final_rises[done], final_falls[done] = rises[done], falls[done]
+        spare = np.maximum(64 * (lags + 1) - heights[owners], 0).astype(np.uint64)
+        ups, downs = (np.bitwise_count(final << spare) for final in (final_rises, final_falls))
+        return widths + np.add.reduceat(ups.astype(np.int64) - downs, firsts)
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:

@@ -28,14 +28,13 @@ from shelfline.llm.batches import (
     run_offsets,
     text_runs,
 )
-from shelfline.llm.line_prints import PRINT_WORDS, Reach, Rings, normal_lines
+from shelfline.llm.line_prints import PRINT_WORDS, Reach, Rings, in_pieces, normal_lines
 from shelfline.operators.joins import union_all
 from shelfline.session import materialize, parallelism
 
-# So little that the arrays over its characters stay in the processor's cache.
-RUN_BYTES = 1 << 17
+RUN_BYTES = 8 << 20
 # A large table's blocks are joined part by part, so that one part's shuffle is on disk at a time.
-PARTS = [f"blocks_{number}" for number in range(8)]
+PARTS = [f"blocks_{number}" for number in range(6)]
 PASS_ENTRIES = 1 << 23
 SHARD_ENTRIES = 1 << 19
 # A block counts as crowded if so many lines of a sample have it.
@@ -46,30 +45,38 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def describe_lines(texts: DataFrame, reach: Reach) -> DataFrame:
-    """The key, line_no, id, fingerprint and blocks of each line with a word in (key, text) rows."""
+    """The key, line_no, id, fingerprint and blocks of each line with a word in (key, text) rows.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, RUN_BYTES):
-            lines, rows, line_nos = normal_lines(run["text"])
-            if not len(lines):
-                continue
-            rings = Rings(lines)
-            prints = rings.fingerprints()
-            owners, blocks = rings.blocks(prints, reach)
-            columns = {
-                "key": run["key"].take(rows),
-                "line_no": line_nos,
-                "id": hashes_of(lines.view(pa.large_binary())).view(np.int64),
+    A line that a run of texts repeats has its fingerprint and blocks there only once.
+    """
+
+    def traits(lines: pa.Array) -> pa.RecordBatch:
+        rings = Rings(lines)
+        prints = rings.fingerprints()
+        owners, blocks = rings.blocks(prints, reach)
+        parts = (blocks % len(PARTS)).astype(np.uint8)
+        cells = parts.astype(np.int64) * len(lines) + owners
+        counts = np.bincount(cells, minlength=len(PARTS) * len(lines))
+        by_part = _packed(blocks[np.argsort(parts, kind="stable")], counts)
+        return pa.record_batch(
+            {
                 "n_blocks": np.bincount(owners).astype(np.int32),
                 "print": _packed(prints.ravel(), np.full(len(lines), PRINT_WORDS)),
+                **{name: by_part.slice(n * len(lines), len(lines)) for n, name in enumerate(PARTS)},
             }
-            parts = (blocks % len(PARTS)).astype(np.uint8)
-            cells = parts.astype(np.int64) * len(lines) + owners
-            counts = np.bincount(cells, minlength=len(PARTS) * len(lines))
-            by_part = _packed(blocks[np.argsort(parts, kind="stable")], counts)
-            for number, name in enumerate(PARTS):
-                columns[name] = by_part.slice(number * len(lines), len(lines))
-            yield pa.record_batch(columns)
+        )
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, RUN_BYTES):
+            lines, rows, line_nos = normal_lines(run["text"])
+            if len(lines):
+                ids = hashes_of(lines.view(pa.large_binary())).view(np.int64)
+                is_first = np.zeros(len(ids), bool)
+                is_first[np.unique(ids, return_index=True)[1]] = True
+                found = pa.concat_batches(list(map(traits, in_pieces(lines.filter(is_first)))))
+                found = found.take(pa.array(np.cumsum(is_first) - 1, mask=~is_first))
+                columns = [run["key"].take(rows), line_nos, ids, *found.columns]
+                yield pa.record_batch(columns, ["key", "line_no", "id", *found.column_names])
 
     binaries = (f"X'' AS {name}" for name in ("print", *PARTS))
     shape = texts.selectExpr("key", "0 AS line_no", "0L AS id", "0 AS n_blocks", *binaries)
@@ -82,7 +89,7 @@ def find_suspects(lines: DataFrame, max_distance: int, bucket_rows: int) -> Data
     Two lines have a home in common if they share a block and their fingerprints differ in at most
     ``max_distance`` bits. Beyond ``bucket_rows``, all lines of a bucket are suspects untested.
     """
-    spark = lines.sparkSession
+    spark, lines = lines.sparkSession, lines.where("n_blocks IS NOT NULL")
     entries = lines.agg(F.sum("n_blocks")).first()[0] or 1
     passes = min(math.ceil(entries / PASS_ENTRIES), len(PARTS))
     shards = max(math.ceil(entries / passes / SHARD_ENTRIES), parallelism(spark))
@@ -144,18 +151,19 @@ def _join(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, 2 * SHARD_ENTRIES, "blocks"):
-            run = run.take(np.unique(run["id"], return_index=True)[1])
             blocks, counts = _unpacked(run["blocks"], np.uint32)
             own = np.zeros(len(run), _ENTRY)
             own["id"] = run["id"]
             own["print"] = _unpacked(run["print"], np.uint64)[0].reshape(len(run), -1)
             rows = np.repeat(np.arange(len(run)), counts)
-            spread = np.where(crowd_of(blocks) < 0, blocks, own["id"][rows] & LOW_HALF)
-            order = np.sort(spread * shards >> 32 << 32 | np.arange(len(rows)))
-            targets, counts = np.unique(order >> 32, return_counts=True)
-            entries = own.take(rows[order & LOW_HALF])
-            entries["block"] = blocks[order & LOW_HALF]
-            yield pa.record_batch({"shard": targets, "entries": _packed(entries, counts)})
+            spread, is_crowded = blocks.astype(np.int64), crowd_of(blocks) >= 0
+            spread[is_crowded] = own["id"][rows[is_crowded]] & LOW_HALF
+            targets = (spread * shards >> 32).astype(np.min_scalar_type(shards))
+            order = np.argsort(targets, kind="stable")
+            entries, offsets = own.take(rows[order]), run_offsets(targets[order])
+            entries["block"] = blocks[order]
+            targets = targets[order[offsets[:-1]]].astype(np.int64)
+            yield pa.record_batch({"shard": targets, "entries": _packed(entries, np.diff(offsets))})
 
     def match(shard: pa.Table) -> pa.Table:
         entries, _ = _unpacked(shard["entries"].combine_chunks(), _ENTRY)

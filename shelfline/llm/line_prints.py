@@ -1,8 +1,8 @@
 """Normalised lines, their SimHash, and the blocks by which like lines meet.
 
 The SimHash is over pairs of characters, adjacent or one apart, of which a typo spoils few. A pair's
-weight follows a cosine wave along the line, so those that a language uses everywhere cancel out,
-and unrelated lines differ in half their bits.
+weight follows one wave along the line, so those that a language uses everywhere cancel out, and
+unrelated lines differ in half their bits.
 
 By the pigeonhole principle, a few differences leave some block of two fingerprints intact, and a
 few edits some stretch of two lines. The first kind of block is sure to hold only up to three
@@ -15,33 +15,39 @@ about the same place of a line of about the same length, on a grid that its lot
 
 import zlib
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfline.llm.batches import LOW_HALF, binary_array, flat_bytes, fold, ranks_in, scramble
-
-# Which of the four characters from a place make each kind of pair.
-PAIR_MASKS = (0x0000FFFF, 0x00FF00FF)
-BITS_PER_KIND = 128
-PRINT_WORDS = len(PAIR_MASKS) * BITS_PER_KIND // 64
-
-MAX_WIDTH = 24
+from shelfline.llm.batches import (
+    LOW_HALF,
+    binary_array,
+    flat_bytes,
+    fold,
+    ranks_in,
+    run_offsets,
+    scramble,
+)
+
+PAIR_GAPS = (1, 2)
+BITS_PER_GAP = 128
+PRINT_WORDS = len(PAIR_GAPS) * BITS_PER_GAP // 64
+
+MAX_WIDTH = 16
 MIN_WINDOW_RATE = 1 / 24
 # The grid of places and lengths. It is coarser for short lines, which have few windows to lose.
 ZONES, MIN_ZONE_CHARS = 6, 10
 SIZE_STEP, MIN_SIZE = 1.4, 32
 # Up to this length, two edits can leave no window intact.
 SHORT_LINE = 19
+PIECE_BYTES = 1 << 17
 
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 # A pair votes on all bits at once, by a row of a Hadamard matrix.
-_ROWS = np.arange(BITS_PER_KIND)
-_VOTES = np.where(np.bitwise_count(_ROWS[:, None] & _ROWS) % 2, -1.0, 1.0)
-# Whole weights keep the sums exact, so that every machine gives a line the same bits.
-_WAVE = np.round(100 * np.cos(np.arange(256) * np.pi / 128))
+_ROWS = np.arange(BITS_PER_GAP)
+_VOTES = np.where(np.bitwise_count(_ROWS[:, None] & _ROWS) % 2, -1, 1).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,12 @@ def normal_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines.filter(worded), rows[worded], ranks_in(counts)[worded].astype(np.int32)
 
 
+def in_pieces(lines: pa.Array) -> list[pa.Array]:
+    """The ``lines`` in pieces so small that arrays over their characters stay in the cache."""
+    bounds = run_offsets(flat_bytes(lines)[1][:-1] // PIECE_BYTES)
+    return [lines[start:end] for start, end in pairwise(bounds)]
+
+
 def _only(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> pa.Array:
     offsets = offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
     return binary_array(data[kept], offsets).view(pa.large_string())
@@ -83,39 +95,36 @@ class Rings:
         data, offsets = flat_bytes(lines)
         self._lines = _only(data, offsets, np.roll(data & 0xC0 != 0x80, -1)).cast(pa.large_binary())
         self._sizes = sizes = pc.binary_length(self._lines).to_numpy()
-        # After its places, a ring repeats its start and leaves room for any window.
-        seam, room = (pa.scalar(part, pa.large_binary()) for part in (b"\n", bytes(MAX_WIDTH)))
-        start = pc.binary_slice(self._lines, 0, MAX_WIDTH)
-        rings = pc.binary_join_element_wise(self._lines, start, room, seam)
+        # After its places, a ring repeats its start as far as any window can reach.
+        zeros, seam = (pa.scalar(part, pa.large_binary()) for part in (bytes(MAX_WIDTH), b"\n"))
+        start = pc.binary_join_element_wise(pc.binary_slice(self._lines, 0, MAX_WIDTH), zeros, seam)
+        rings = pc.binary_join_element_wise(self._lines, pc.binary_slice(start, 0, MAX_WIDTH), seam)
         self._data, self._offsets = flat_bytes(rings)
-        self._parts = np.column_stack([sizes + 1, np.diff(self._offsets) - sizes - 1]).ravel()
+        self._parts = np.column_stack([sizes + 1, np.full_like(sizes, MAX_WIDTH)]).ravel()
         self._parts[-1] -= 8
-        self._grams = np.ndarray(len(self._data) - 8, "<u4", self._data, strides=(1,)).copy()
-        # How far round its ring each place lies, in parts of 2 ** 32.
-        steps = self._by_place((LOW_HALF // (sizes + 1)).astype(np.uint32), 0)
-        steps[self._offsets[:-1] + sizes + 1] -= np.add.reduceat(steps, self._offsets[:-1])
-        self._turns = np.cumsum(steps, dtype=np.uint32)
+        # How far round its ring each place lies, in parts of 256.
+        steps = (LOW_HALF // (sizes + 1)).astype(np.uint32)
+        turns = self._by_place(steps, 0)
+        turns[self._offsets[:-1] + sizes + 1] = -steps * (sizes + 1).astype(np.uint32)
+        self._turns = (np.cumsum(turns, out=turns) >> 24).astype(np.uint8)
 
     def _by_place(self, values: np.ndarray, beyond: int) -> np.ndarray:
         """Each line's value at its places, and ``beyond`` where its ring goes round again."""
         both = np.column_stack([values, np.full_like(values, beyond)])
         return np.repeat(both.ravel(), self._parts)
 
-    def _hashed_grams(self, mask: int) -> np.ndarray:
-        hashes = (self._grams & mask) * 0x9E3779B1
-        hashes ^= hashes >> 15
-        hashes *= 0x85EBCA6B
-        return hashes
-
-    def fingerprints(self) -> np.ndarray:
-        """The SimHash of each line, as ``PRINT_WORDS`` unsigned words."""
-        end, halves = BITS_PER_KIND * len(self._sizes), []
-        firsts = self._by_place(np.arange(0, end, BITS_PER_KIND), end)
-        for mask in PAIR_MASKS:
-            hashes = self._hashed_grams(mask)
-            weights = _WAVE.take((hashes << 7) + self._turns >> 24)
-            sums = np.bincount(firsts + (hashes >> 25), weights, end)[:end]
-            halves.append(np.packbits(sums.reshape(-1, BITS_PER_KIND) @ _VOTES > 0, axis=1))
+    def fingerprints(self, gaps: tuple[int, ...] = PAIR_GAPS) -> np.ndarray:
+        """The SimHash of each line, as two unsigned words for each of the ``gaps``."""
+        end, places, halves = BITS_PER_GAP * len(self._sizes), len(self._turns), []
+        firsts = self._by_place(np.arange(0, end, BITS_PER_GAP), end)
+        wide = self._data.astype(np.uint16)
+        leading, trailing = wide[:places] * 0x9E37, wide * 0x6A5D
+        for gap in gaps:
+            pairs = leading ^ trailing[gap : gap + places]
+            weights = np.abs((pairs.astype(np.uint8) + self._turns).view(np.int8)) - 64
+            sums = np.zeros(end + BITS_PER_GAP, np.float32)
+            np.add.at(sums, firsts + (pairs >> 9), weights.astype(np.float32))
+            halves.append(np.packbits(sums[:end].reshape(-1, BITS_PER_GAP) @ _VOTES > 0, axis=1))
         return np.hstack(halves).view(np.uint64)
 
     def blocks(self, fingerprints: np.ndarray, reach: Reach) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +136,9 @@ class Rings:
         return held >> 32, held.astype(np.uint32)
 
     def _windows(self, reach: Reach) -> tuple[np.ndarray, np.ndarray]:
-        lots = self._hashed_grams(LOW_HALF)
+        lots = np.ndarray(len(self._turns), "<u4", self._data, strides=(1,)) * 0x9E3779B1
+        lots ^= lots >> 15
+        lots *= 0x85EBCA6B
         lowest = np.minimum.reduceat(lots, np.cumsum(self._parts) - self._parts)[::2]
         rates = np.clip(reach.windows / self._sizes, MIN_WINDOW_RATE, 1)
         limits = np.maximum((rates * LOW_HALF).astype(np.uint32), lowest + 1)
@@ -135,7 +146,7 @@ class Rings:
         counts, lots = np.diff(np.searchsorted(places, self._offsets)), lots[places]
 
         shift = (lots >> 8 & 0xFF) / 256
-        zones_per_turn = np.minimum(self._sizes / MIN_ZONE_CHARS, ZONES) / 2**32
+        zones_per_turn = np.minimum(self._sizes / MIN_ZONE_CHARS, ZONES) / 256
         zones = self._turns[places] * np.repeat(zones_per_turn, counts) + shift
         steps = np.log(np.maximum(self._sizes, MIN_SIZE)) / np.log(SIZE_STEP)
         classes = np.repeat(steps, counts) + shift
@@ -144,7 +155,7 @@ class Rings:
         words = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
         for skip in range(0, MAX_WIDTH, 8):
             mask = _BYTE_MASKS.take(widths - skip, mode="clip")
-            hashes = scramble(hashes) + (words[places + skip] & mask)
+            hashes = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15 + (words[places + skip] & mask)
         return np.repeat(np.arange(len(counts)), counts), hashes
 
     def _remainders(self) -> tuple[np.ndarray, np.ndarray]:

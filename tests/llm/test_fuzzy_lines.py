@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfline.llm import line_blocks
 from shelfline.llm.fuzzy_lines import drop_repeated_lines
-from shelfline.llm.levenshtein import are_similar, edit_distance
+from shelfline.llm.levenshtein import Texts, are_similar, edit_distance
 from shelfline.llm.line_prints import Reach, Rings, normal_lines
 from tests.llm.corpus import (
     components,
@@ -55,6 +55,19 @@ def test_the_bounds_never_change_a_verdict():
         assert not are_similar(left, right, similarity + 1e-6)
 
 
+def test_many_pairs_at_once_get_the_verdicts_of_each_alone():
+    draw, texts = random.Random(0), []
+    for size in [1, 2, 63, 64, 65, 128, 129, 700] * 40:
+        texts += ["".join(draw.choices("aб😀", k=size))] * 2
+        for place in draw.choices(range(size), k=size // 3):
+            texts[-1] = texts[-1][:place] + "a" * draw.randrange(3) + texts[-1][place + 1 :]
+    left, right = np.arange(len(texts)).reshape(-1, 2).T
+    for threshold in (0.74, 0.78, 0.8, 0.82, 1):
+        expected = [are_similar(texts[a], texts[b], threshold) for a, b in zip(left, right)]
+        assert Texts(texts).are_similar(left, right, threshold).tolist() == expected
+        assert Texts(texts).are_similar(right, left, threshold).tolist() == expected
+
+
 def test_a_huge_line_with_scattered_edits_needs_no_full_table(monkeypatch):
     monkeypatch.delattr("shelfline.llm.levenshtein.edit_distance")
     line = prose(0, 200_000)
