@@ -78,8 +78,8 @@ def describe_lines(texts: DataFrame, reach: Reach) -> DataFrame:
                 columns = [run["key"].take(rows), line_nos, ids, *found.columns]
                 yield pa.record_batch(columns, ["key", "line_no", "id", *found.column_names])
 
-    binaries = (f"X'' AS {name}" for name in ("print", *PARTS))
-    shape = texts.selectExpr("key", "0 AS line_no", "0L AS id", "0 AS n_blocks", *binaries)
+    binaries = (f"binary(NULL) AS {name}" for name in ("print", *PARTS))
+    shape = texts.selectExpr("key", "0 AS line_no", "0L AS id", "int(NULL) AS n_blocks", *binaries)
     return texts.mapInArrow(describe, shape.schema)
 
 
