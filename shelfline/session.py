@@ -60,6 +60,11 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a scan reads, as Spark has listed them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -76,15 +81,15 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/shelfline-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and return them as read from there.
 
     The copy cuts the lineage and outlives any executor. Unlike a cache it can be read by
-    column, and it tells the optimizer its true size.
+    column, and it tells the optimizer its true size. ``options`` go to Parquet's writer.
     """
     spark, scope = rows.sparkSession, _scratch_folder.get()
     folder = ScratchFolder(spark, scope or shared_root(spark))
-    rows.write.parquet(folder.name)
+    rows.write.options(**options).parquet(folder.name)
     if not scope:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.name)
