@@ -6,6 +6,7 @@ line. The edit similarity is verified among those of a home, under a union-find
 which are already connected, and only a spanning forest of the links is passed on.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,24 +15,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import united, whole_groups
-from shelfline.llm.columns import document_key, let, text_without, whole_text, with_lookup
+from shelfline.llm.batches import text_runs, united, whole_groups
+from shelfline.llm.columns import document_key, text_without, whole_text, with_lookup
 from shelfline.llm.hamming import TILE_ROWS
 from shelfline.llm.levenshtein import Texts
-from shelfline.llm.line_blocks import describe_lines, find_suspects
-from shelfline.llm.line_prints import PAIR_GAPS, PRINT_WORDS, Reach, Rings, in_pieces, normal_lines
+from shelfline.llm.line_blocks import RUN_BYTES, describe_lines, find_suspects
+from shelfline.llm.line_prints import PAIR_GAPS, Reach, Rings, in_pieces, normal_lines
 from shelfline.operators.components import connected_components, label_groups
 from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.session import distil, materialize, parallelism
 
-PAIRS_AT_ONCE = 1 << 12
-# A second SimHash tells apart lines whose first is close by chance. Edits cost it more bits.
-WIDE_GAPS, WIDE_SLACK = (3, 4), 16
+PAIRS_AT_ONCE = 1 << 15
+# Beyond this length, a quick test is worth trying even on lines that don't look very close.
+COSTLY_CHARS = 1000
+# With the text at hand, a SimHash of twice the length tells apart lines that were close by chance.
+ALL_GAPS = (*PAIR_GAPS, 3, 4)
+
+# Hashes don't compress, so Parquet need not try.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
 
 
 class _Likeness(NamedTuple):
     min_similarity: float
-    max_distance: int
+    max_distance: float
 
 
 def drop_repeated_lines(
@@ -57,7 +63,7 @@ def drop_repeated_lines(
     time only for two that are close to the threshold: some seconds at 100,000 characters.
     """
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
-    likeness = _Likeness(min_similarity, reach.max_distance if reach else 64 * PRINT_WORDS)
+    likeness = _Likeness(min_similarity, reach.max_distance if reach else math.inf)
     removals = distil(docs.sparkSession, lambda: _removals(texts, likeness, reach, tile_rows))
     return with_lookup(docs, document_key(), removals, lambda found: _without(found["line_nos"]))
 
@@ -66,17 +72,21 @@ def _removals(
     texts: DataFrame, likeness: _Likeness, reach: Reach | None, tile_rows: int
 ) -> DataFrame:
     """(key, line_nos) for each document that loses a line."""
-    lines = materialize(describe_lines(texts, reach or Reach()))
+    lines = materialize(describe_lines(texts, reach or Reach()), **_AS_THEY_ARE)
     if reach:
         members = materialize(find_suspects(lines, reach.max_distance, tile_rows))
     else:
         members = lines.selectExpr("id", "0L AS home").distinct()
     place = F.struct("key", "line_no")
     variants = materialize(
-        lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+        lines.select("id", place.alias("place"))
+        .unionByName(members, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("place"), F.count("place"), F.min("home"))
+        .toDF("id", "first", "uses", "first_home")
+        .where("uses > 1 OR first_home IS NOT NULL")
     )
-    homes = members.groupBy("id").agg(F.min("home").alias("first_home"))
-    suspects = materialize(variants.join(homes, "id"))
+    suspects = variants.where("first_home IS NOT NULL")
     links = _links(members, _with_text(suspects, texts), likeness, tile_rows)
     grouped = label_groups(suspects, links, F.min("first").alias("keeper"))
     exact = lines.join(variants.where("uses > 1"), "id").where(place != F.col("first"))
@@ -86,24 +96,21 @@ def _removals(
 
 
 def _without(line_nos: Column) -> dict[str, Column]:
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return {
         "text": text_without(line_nos),
-        "n_lines": F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("long"),
+        "n_lines": F.zeroifnull(line_feeds + 1).cast("long"),
         "n_removed": F.zeroifnull(F.array_size(line_nos)).cast("long"),
     }
 
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, first_home, text) with the line in which each variant first occurs."""
-    wanted = variants.selectExpr("first.key", "struct(id, first_home, first.line_no) AS line")
-    by_document = wanted.groupBy("key").agg(F.collect_list("line").alias("wanted"))
-    holders = join_summary(roughly_among(texts, wanted, "key"), by_document, ["key"])
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", lines[line["line_no"]]))
-
-    found = holders.select(F.inline(let(F.split("text", "\n"), picked)))
-    return materialize(found.drop("line_no").distinct())
+    wanted, place = variants.select("id", "first_home", "first.*"), ["key", "line_no"]
+    holders = roughly_among(texts, wanted, "key")
+    lines = holders.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    nearby = roughly_among(lines, wanted, F.struct(*place)).dropDuplicates(place)
+    return materialize(nearby.join(wanted, place).drop(*place))
 
 
 def _links(members: DataFrame, lines: DataFrame, likeness: _Likeness, tile_rows: int) -> DataFrame:
@@ -153,7 +160,7 @@ def _verified(rows: DataFrame, bucket: Column, lines: DataFrame, likeness: _Like
     """A spanning forest of the links between different components within each ``bucket``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket"):
+        for batch in whole_groups(text_runs(batches, RUN_BYTES), "bucket"):
             ids, roots = batch["id"].to_numpy(), _roots(batch, likeness)
             linked = ids != ids[roots]
             yield pa.record_batch({"node": ids[linked], "hub": ids[roots[linked]]})
@@ -171,29 +178,33 @@ def _roots(batch: pa.RecordBatch, likeness: _Likeness) -> np.ndarray:
     """For rows sorted by bucket and component, a row that stands for all that each is linked to."""
     lines, (min_similarity, max_distance) = normal_lines(batch["text"])[0], likeness
     texts = Texts(lines.to_pylist())
-    prints = [Rings(piece).fingerprints(PAIR_GAPS + WIDE_GAPS) for piece in in_pieces(lines)]
-    near, wide = np.split(np.vstack(prints).T.copy(), 2)
+    words = np.vstack([Rings(piece).fingerprints(ALL_GAPS) for piece in in_pieces(lines)]).T.copy()
+    # More bits and longer lines leave less to chance, and need less of a margin.
+    budgets = 2 * max_distance + 220 / np.sqrt(texts.sizes) - 14
     components, first_homes = batch["component"].to_numpy(), batch["first_home"].to_numpy()
     is_away = first_homes != batch["home"].to_numpy()
     joined = np.flatnonzero(components[1:] == components[:-1])
-    roots, waiting = united(np.arange(len(batch)), joined, joined + 1), np.zeros((2, 0), np.int64)
-
-    def within(pairs: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
-        distances = sum(np.bitwise_count(word[pairs[0]] ^ word[pairs[1]]) for word in words)
-        return pairs[:, distances <= bits]
+    roots, waiting = united(np.arange(len(batch)), joined, joined + 1), np.zeros((3, 0), np.int64)
 
-    def settled() -> np.ndarray:
-        return united(roots, *waiting[:, texts.are_similar(*waiting, min_similarity)])
+    def settled(roots: np.ndarray) -> np.ndarray:
+        # The links among the closest quarter make most other pairs of a family needless.
+        apart = waiting[:, np.not_equal(*roots[waiting[:2]])]
+        for pairs in np.hsplit(apart[:2, np.argsort(apart[2])], [apart.shape[1] // 4]):
+            pairs = pairs[:, np.not_equal(*roots[pairs])]
+            roots = united(roots, *pairs[:, texts.are_similar(*pairs, min_similarity)])
+        return roots
 
     for pairs in _of_like_size(batch["bucket"].to_numpy(), texts.sizes, min_similarity):
         left, right = pairs
         meet_elsewhere = (first_homes[left] == first_homes[right]) & is_away[left]
-        pairs = pairs[:, (roots[left] != roots[right]) & ~meet_elsewhere]
-        pairs = within(within(pairs, near, max_distance), wide, max_distance + WIDE_SLACK)
-        waiting = np.hstack([waiting, pairs])
+        left, right = pairs = pairs[:, (roots[left] != roots[right]) & ~meet_elsewhere]
+        bits = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in words)
+        quick = pairs[:, (2 * bits <= budgets[left]) | (texts.sizes[left] > COSTLY_CHARS)]
+        roots = united(roots, *quick[:, texts.surely_similar(*quick, min_similarity)])
+        waiting = np.hstack([waiting, np.vstack([pairs, bits])[:, bits <= budgets[left]]])
         if waiting.shape[1] >= PAIRS_AT_ONCE:
-            roots, waiting = settled(), waiting[:, :0]
-    return settled()
+            roots, waiting = settled(roots), waiting[:, :0]
+    return settled(roots)
 
 
 def _of_like_size(buckets: np.ndarray, sizes: np.ndarray, ratio: float) -> Iterator[np.ndarray]:

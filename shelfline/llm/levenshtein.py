@@ -1,14 +1,15 @@
 """The edit similarity of two texts, and of many pairs of texts at once."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 
 from shelfline.llm.batches import offsets_of, ranks_in, run_offsets
 
-ANCHOR_CHARS = 12
+ANCHOR_CHARS = 8
 # Pairs of like length are worked on together if there are so many, in so many 64-bit lanes.
-MIN_PAIRS, MAX_LANES = 24, 8192
+MIN_PAIRS, MAX_LANES = 24, 4096
 MAX_MASKS = 1 << 22
 
 
@@ -23,6 +24,10 @@ class Texts:
         numbers = np.cumsum(np.bincount(points) > 0, dtype=np.int32)
         self._letters, self._alphabet = numbers[points], int(numbers[-1]) + 1
 
+    def surely_similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+        """A quick test that passes no pair wrongly, and most of those with only a few edits."""
+        return self._each(_surely_similar, left, right, threshold)
+
     def are_similar(self, left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
         """As the function of this name, for the pairs of texts with these numbers."""
         longer = np.maximum(self.sizes[left], self.sizes[right])
@@ -30,8 +35,7 @@ class Texts:
         for start, end in pairwise(run_offsets(np.frexp(longer[order] // 64)[1])):
             pairs = order[start:end]
             if len(pairs) < MIN_PAIRS:
-                texts = ((self._texts[left[pair]], self._texts[right[pair]]) for pair in pairs)
-                verdicts[pairs] = [are_similar(*both, min_similarity) for both in texts]
+                verdicts[pairs] = self._each(are_similar, left[pairs], right[pairs], min_similarity)
                 continue
             for thirds_cut in (2, 0):
                 distances = self._distances(left[pairs], right[pairs], thirds_cut)
@@ -39,6 +43,10 @@ class Texts:
             verdicts[pairs] = True
         return verdicts
 
+    def _each(self, test: Callable, left: np.ndarray, right: np.ndarray, *more) -> np.ndarray:
+        pairs = zip(left.tolist(), right.tolist())
+        return np.array([test(self._texts[a], self._texts[b], *more) for a, b in pairs], bool)
+
     def _distances(self, left: np.ndarray, right: np.ndarray, thirds_cut: int) -> np.ndarray:
         sizes, ends = self.sizes[[left, right]], self._ends[[left, right]]
         sizes -= thirds_cut * sizes.min(axis=0) // 3
@@ -98,23 +106,28 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
 
     if not suffices(abs(len(left) - len(right))):
         return False
-    left, right = _differing_parts(left, right)
-    if suffices(_distance_at_most(left, right)):
+    if _surely_similar(left, right, min_similarity):
         return True
+    left, right = _differing_parts(left, right)
     # Cutting equally much off the start of both never raises their distance.
     cuts = (2 * min(len(left), len(right)) // 3, 0)
     return all(suffices(edit_distance(left[cut:], right[cut:])) for cut in cuts)
 
 
-def _distance_at_most(left: str, right: str) -> int:
-    """The cost of one alignment: halve both where they share an anchor, and align the halves."""
-    if min(len(left), len(right)) < 2 * ANCHOR_CHARS:
-        return max(len(left), len(right))
-    middle, quarter = len(left) // 2, len(right) // 4
-    place = right.find(left[middle : middle + ANCHOR_CHARS], quarter, 3 * quarter + ANCHOR_CHARS)
-    place = len(right) // 2 if place < 0 else place
-    halves = ((left[:middle], right[:place]), (left[middle:], right[place:]))
-    return sum(_distance_at_most(*_differing_parts(*half)) for half in halves)
+def _surely_similar(left: str, right: str, min_similarity: float) -> bool:
+    """Whether one greedy alignment is good enough: find each piece of one text in the other."""
+    longer, cost, left_done, right_done = max(len(left), len(right)), 0, 0, 0
+    allowed = (1 - min_similarity) * longer
+    for start in range(0, len(left) - ANCHOR_CHARS + 1, ANCHOR_CHARS):
+        skipped, end = start - left_done, start + ANCHOR_CHARS
+        place = right.find(left[start:end], right_done, right_done + 4 * skipped + ANCHOR_CHARS)
+        if place >= 0:
+            cost += skipped and max(skipped, place - right_done)
+            left_done, right_done = end, place + ANCHOR_CHARS
+        elif cost + skipped > allowed:
+            break
+    cost += max(len(left) - left_done, len(right) - right_done)
+    return (longer - cost) / longer >= min_similarity
 
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:

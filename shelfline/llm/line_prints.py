@@ -60,9 +60,9 @@ class Reach:
     lines together by chance, and lose first those with a typo in nearly every word.
     """
 
-    windows: int = 32
+    windows: int = 28
     min_width: int = 7
-    widening: float = 1.0
+    widening: float = 0.9
     max_distance: int = 86
 
 
