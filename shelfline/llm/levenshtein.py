@@ -11,6 +11,9 @@ ANCHOR_CHARS = 8
 # Pairs of like length are worked on together if there are so many, in so many 64-bit lanes.
 MIN_PAIRS, MAX_LANES = 24, 4096
 MAX_MASKS = 1 << 22
+# Cutting equally much off the start or the end of two texts never raises their distance. These
+# percentages of the shorter are tried in turn, and the first ones cheaply rule out most pairs.
+CUTS = ((0, 62), (62, 0), (0, 0))
 
 
 class Texts:
@@ -37,8 +40,8 @@ class Texts:
             if len(pairs) < MIN_PAIRS:
                 verdicts[pairs] = self._each(are_similar, left[pairs], right[pairs], min_similarity)
                 continue
-            for thirds_cut in (2, 0):
-                distances = self._distances(left[pairs], right[pairs], thirds_cut)
+            for cuts in CUTS:
+                distances = self._distances(left[pairs], right[pairs], cuts)
                 pairs = pairs[(longer[pairs] - distances) / longer[pairs] >= min_similarity]
             verdicts[pairs] = True
         return verdicts
@@ -47,9 +50,10 @@ class Texts:
         pairs = zip(left.tolist(), right.tolist())
         return np.array([test(self._texts[a], self._texts[b], *more) for a, b in pairs], bool)
 
-    def _distances(self, left: np.ndarray, right: np.ndarray, thirds_cut: int) -> np.ndarray:
-        sizes, ends = self.sizes[[left, right]], self._ends[[left, right]]
-        sizes -= thirds_cut * sizes.min(axis=0) // 3
+    def _distances(self, left: np.ndarray, right: np.ndarray, cuts: tuple) -> np.ndarray:
+        sizes = self.sizes[[left, right]]
+        off_start, off_end = (percent * sizes.min(axis=0) // 100 for percent in cuts)
+        sizes, ends = sizes - off_start - off_end, self._ends[[left, right]] - off_end
         lanes = min(MAX_LANES, MAX_MASKS // self._alphabet)
         bounds = run_offsets(np.cumsum(sizes[0] // 64 + 1) // lanes)
         distances = np.zeros(len(left), np.int64)
@@ -109,9 +113,9 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if _surely_similar(left, right, min_similarity):
         return True
     left, right = _differing_parts(left, right)
-    # Cutting equally much off the start of both never raises their distance.
-    cuts = (2 * min(len(left), len(right)) // 3, 0)
-    return all(suffices(edit_distance(left[cut:], right[cut:])) for cut in cuts)
+    cuts = ([percent * min(len(left), len(right)) // 100 for percent in own] for own in CUTS)
+    rests = (slice(off_start, -off_end or None) for off_start, off_end in cuts)
+    return all(suffices(edit_distance(left[rest], right[rest])) for rest in rests)
 
 
 def _surely_similar(left: str, right: str, min_similarity: float) -> bool:
