@@ -35,7 +35,7 @@ from shelfline.session import materialize, parallelism
 RUN_BYTES = 8 << 20
 # A large table's blocks are joined part by part, so that one part's shuffle is on disk at a time.
 PARTS = [f"blocks_{number}" for number in range(6)]
-PASS_ENTRIES = 1 << 23
+PASS_ENTRIES = 3 << 20
 SHARD_ENTRIES = 1 << 19
 # A block counts as crowded if so many lines of a sample have it.
 CROWD_PROBES = 16
