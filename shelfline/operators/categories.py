@@ -130,9 +130,9 @@ def rekey(rows: DataFrame, column: str, accepted: DataFrame) -> DataFrame:
 
 
 def rows_of_categories(
-    catalog: dict[Table, DataFrame], category_ids: DataFrame, how: str = "left_semi"
+    catalog: dict[Table, DataFrame], category_ids: DataFrame
 ) -> dict[Table, DataFrame]:
-    """Each catalog table's rows that belong to these categories, or with ``left_anti`` the rest.
+    """Each catalog table's rows that belong to these categories.
 
     Belonging follows ids downwards, so a row whose parent is missing belongs to none.
     """
@@ -140,9 +140,9 @@ def rows_of_categories(
     for table, rows in catalog.items():
         column = table.parent_column or "id"
         parents = parents.toDF(column)
-        result[table] = join_summary(rows, parents, [column], how).selectExpr(*table.columns)
+        result[table] = join_summary(rows, parents, [column], "left_semi").select(*table.columns)
         if table.parent:
-            parents = join_summary(rows, parents, [column], "left_semi").select("id")
+            parents = result[table].select("id")
     return result
 
 

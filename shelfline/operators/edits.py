@@ -34,12 +34,15 @@ def last_category_id(catalog: Catalog, last_given: int) -> int:
 def receipts(commands: DataFrame, catalog: Catalog, last_id: int) -> DataFrame:
     """Add each command's ``outcome``, its ``new_id``, and the pages, products and sizes it deletes.
 
-    New ids follow ``last_id`` in the order of submission. ``commands`` is read several times.
+    New ids follow ``last_id`` in the order of submission, and an add for which no 64-bit id is left
+    is rejected. ``commands`` is read several times.
     """
     outcome = F.when(categories.url_error("url").isNull(), "added").otherwise("rejected")
     adds = commands.where("command = 'add'").withColumn("outcome", outcome)
     numbered = OrderedGroups(adds, ["outcome"], ["submitted_at", "ref"]).numbered(adds, "turn")
-    new_id = F.when(F.col("outcome") == "added", F.col("turn") + last_id).alias("new_id")
+    new_id = F.when(F.col("outcome") == "added", F.try_add("turn", F.lit(last_id)))
+    judged = numbered.select(*adds.columns, new_id.alias("new_id"))
+    judged = judged.withColumn("outcome", F.expr("if(new_id IS NULL, 'rejected', outcome)"))
 
     removes = commands.where("command = 'remove'").selectExpr("ref AS id")
     doomed = categories.with_row_counts(*categories.rows_of_categories(catalog, removes).values())
@@ -50,14 +53,5 @@ def receipts(commands: DataFrame, catalog: Catalog, last_id: int) -> DataFrame:
         "url",
         *(f"{kind}_count AS {kind}s" for kind in ("page", "product", "size")),
     )
-    answers = numbered.select(*adds.columns, new_id).unionByName(removed, allowMissingColumns=True)
+    answers = judged.unionByName(removed, allowMissingColumns=True)
     return answers.fillna(0, ["pages", "products", "sizes"])
-
-
-def applied(receipts: DataFrame, catalog: Catalog) -> Catalog:
-    """The catalog after the commands behind the ``receipts``."""
-    removed = receipts.where("outcome = 'removed'").select("ref")
-    kept = categories.rows_of_categories(catalog, removed, "left_anti")
-    added = receipts.where("outcome = 'added'").withColumnRenamed("new_id", "id")
-    new = categories.new_categories(catalog[CATEGORY], added)
-    return kept | {CATEGORY: kept[CATEGORY].unionByName(new)}

@@ -180,7 +180,7 @@ def unusable_documents(
     fetched = initial_snapshots(snapshots).select("url").distinct()
     listing = match_listings(fetched, without_copies(pending_categories(category)))
     tasks = materialize(task_counts(category, listing, product_tasks(page, product)))
-    documents = current_documents(roughly_among(snapshots, tasks, "url")).join(tasks, "url")
+    documents = current_documents(snapshots, tasks).join(tasks, "url")
     found = read_documents(documents, site, profile=True, readiness=True)
     error = (
         F.when(~F.col("has_html"), "no_html")

@@ -1,6 +1,6 @@
 """Ids for new rows, without a database sequence."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # New rows are hashed into this many lanes, and each lane counts on its own. Changing the number
@@ -32,10 +32,9 @@ def assign_ids(rows: DataFrame, key: list[str], last_id: int) -> DataFrame:
     return rows.withColumn("id", F.coalesce("id", fresh))
 
 
-def highest_given(rows: DataFrame, last_id: int) -> int:
-    """The highest id that ``assign_ids`` gave to ``rows`` above ``last_id``, or that itself."""
-    given = rows.where(F.col("id").between(last_id, last_id + (1 << STRETCH_BITS)))
-    return given.agg(F.max("id")).first()[0] or last_id
+def is_given_after(last_id: int) -> Column:
+    """Whether ``assign_ids`` gave a row its id since ``last_id`` was the last one."""
+    return (F.col("id") > last_id) & (F.col("id") <= last_id + (1 << STRETCH_BITS))
 
 
 def last_before_free_stretch(in_use: DataFrame) -> int:

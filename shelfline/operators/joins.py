@@ -36,14 +36,27 @@ def roughly_among(rows: DataFrame, others: DataFrame, column: Column | str) -> D
     bits of one word for each key, so at most ``FILTER_WORDS`` words are broadcast. With 20 million
     keys it lets about 6% of the other rows pass, and with more keys just more of them.
     """
+    return passing_filter(rows, bloom_filter(others, column), column)
+
+
+def bloom_filter(rows: DataFrame, column: Column | str) -> DataFrame:
+    """The filter of ``roughly_among``, for a caller that keeps it."""
+    word, bits = _filter_bits(column)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def passing_filter(rows: DataFrame, used: DataFrame, column: Column | str) -> DataFrame:
+    word, bits = _filter_bits(column)
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(used), is_set, "left_semi")
+
+
+def _filter_bits(column: Column | str) -> tuple[Column, Column]:
     digest = F.xxhash64(column)
     word = F.pmod(digest, F.lit(FILTER_WORDS))
     places = (F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (46, 52, 58))
     ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
-    used = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(used), is_set, "left_semi")
+    return word, reduce(lambda some, more: some.bitwiseOR(more), ones)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -83,11 +96,10 @@ def apply_changes(table: DataFrame, changed: DataFrame) -> DataFrame:
     return kept.unionByName(changed.selectExpr(*table.columns))
 
 
-def set_flag(table: DataFrame, flag: str, value: bool, ids: DataFrame) -> DataFrame:
-    """``table`` with the column ``flag`` set to ``value`` in the rows with one of the ``ids``."""
-    values = ids.toDF("id").distinct().withColumn("_value", F.lit(value))
-    flagged = table.join(values, "id", "left").withColumn(flag, F.coalesce("_value", flag))
-    return flagged.drop("_value")
+def flipped(table: DataFrame, flag: str, value: bool, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ``ids`` whose column ``flag`` isn't ``value`` yet, set to it."""
+    rows = among(table.where(F.col(flag) != value), ids.toDF("id"), ["id"])
+    return rows.withColumn(flag, F.lit(value))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfline.operators.frontier import (
     without_copies,
 )
 from shelfline.operators.ids import assign_ids
-from shelfline.operators.joins import TILE_ROWS, join_summary, set_flag, tiled_join
+from shelfline.operators.joins import TILE_ROWS, flipped, join_summary, tiled_join
 from shelfline.session import materialize
 
 
@@ -58,9 +58,9 @@ def new_pages(page: DataFrame, links: DataFrame, last_id: int) -> DataFrame:
     return assign_ids(rows, ["category_id", "url"], last_id)
 
 
-def mark_pages_done(page: DataFrame, scraped: DataFrame) -> DataFrame:
-    """``page`` with the flag set on every page that is a ``page_id`` in ``scraped``."""
-    return set_flag(page, "is_done", True, scraped.select("page_id"))
+def newly_done(page: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The pending pages that are a ``page_id`` in ``scraped``, with their flag set."""
+    return flipped(page, "is_done", True, scraped.select("page_id"))
 
 
 def delisted_pages(category: DataFrame, page: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Merging scrapes into products and sizes.
 
-These operators return just the rows that change. A batch job folds them into the table with
-``apply_changes``; a stream writes them as they are.
+These operators return just the rows that change, and jobs write just those.
 """
 
 from datetime import datetime

@@ -1,15 +1,27 @@
 """The document log: decoding, current versions, compaction and freshness."""
 
+import math
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import or_empty
 from shelfline.functions.times import MICROS_PER_HOUR, instant
-from shelfline.operators.joins import join_summary, roughly_among
+from shelfline.operators.joins import among, join_summary, roughly_among, union_all
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.schemas import INITIAL, SECOND_THUMBNAIL
+from shelfline.session import materialize, stored_bytes
+
+# The log rows whose bitmap is broadcast at once, 64 to a word. A log this small is not counted.
+BITMAP_ROWS = 1 << 27
+SMALL_LOG_BYTES = 1 << 25
+
+_FETCH = ["url", "state", "fetched_at"]
+
+# Rows with the wanted urls, or a function that drops the unwanted ones of any rows with a url.
+Wanted = DataFrame | Callable[[DataFrame], DataFrame] | None
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -31,9 +43,8 @@ def html_digest() -> Column:
 
 def unlogged(documents: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Those of ``documents`` that the log ``snapshots`` doesn't hold yet."""
-    fetch = ["url", "state", "fetched_at"]
-    nearby = roughly_among(snapshots, documents, F.struct(*fetch))
-    logged = nearby.select(*fetch, html_digest().alias("digest"))
+    nearby = roughly_among(snapshots, documents, F.struct(*_FETCH))
+    logged = nearby.select(*_FETCH, html_digest().alias("digest"))
     absent = documents.withColumn("digest", html_digest()).join(logged, logged.columns, "left_anti")
     return absent.select(*documents.columns)
 
@@ -43,46 +54,109 @@ def initial_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("state") == INITIAL)
 
 
-def _newest(among: Column | None = None) -> Column:
+def _newest(only: Column | None = None) -> Column:
     """The latest fetch; the greater html settles a tie, so the order of arrival never matters.
 
     As an aggregate it reduces a constantly polled url before the shuffle, unlike a window.
     """
     version = F.struct("fetched_at", "html")
-    return F.max(version if among is None else F.when(among, version))
+    return F.max(version if only is None else F.when(only, version))
+
+
+def newest_fetches(log: DataFrame, wanted: Wanted = None) -> DataFrame:
+    """The rows of the Parquet scan ``log`` at the last instant of their url and state.
+
+    The winners are picked without reading any html, and become a bitmap over each file's row
+    numbers, which drops all other versions at the scan. The files of a log that is too large for
+    one broadcast are worked through in groups, so the filter is as sharp at any size.
+    """
+    place = log.metadataColumn("_metadata")
+    one, row = F.lit(1).cast("long"), place["row_index"]
+    placed = log.withColumns(
+        {
+            "_file": F.xxhash64(place["file_path"]),
+            "_word_no": F.shiftright(row, 6),
+            "_bit": F.call_function("shiftleft", one, (row % 64).cast("int")),
+        }
+    )
+    # Spark applies a limit on the rank before the shuffle too, so a much polled url is no hot key.
+    rank = F.rank().over(Window.partitionBy("url", "state").orderBy(F.desc("fetched_at")))
+    fetches = wanted(placed) if callable(wanted) else placed
+    winners = fetches.withColumn("_rank", rank).where("_rank = 1")
+    if isinstance(wanted, DataFrame):
+        winners = among(winners, wanted, ["url"])
+    bitmap = winners.groupBy("_file", "_word_no").agg(F.bit_or("_bit")).toDF("file", "word", "bits")
+
+    def picked(rows: DataFrame, words: DataFrame) -> DataFrame:
+        is_set = F.expr("_file = file AND _word_no = word AND (_bit & bits) <> 0")
+        return rows.join(F.broadcast(words), is_set, "left_semi").select(*log.columns)
+
+    groups = 1 if stored_bytes(log) <= SMALL_LOG_BYTES else math.ceil(log.count() / BITMAP_ROWS)
+    if groups <= 1:
+        return picked(placed, bitmap)
+    bitmap = materialize(bitmap)
+    parts = (
+        (placed.where(f"pmod(_file, {groups}) = {n}"), bitmap.where(f"pmod(file, {groups}) = {n}"))
+        for n in range(groups)
+    )
+    return union_all(materialize(picked(*part)) for part in parts)
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The current document of each url and state, even if that fetch failed."""
-    latest = snapshots.groupBy("url", "state").agg(_newest().alias("newest"))
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy("url", "state").agg(_newest().alias("newest"))
     return latest.select("url", "state", "newest.*")
 
 
+def latest_snapshots(log: DataFrame) -> DataFrame:
+    """The current document of each url and state in a Parquet scan, even if that fetch failed."""
+    return _latest(newest_fetches(log))
+
+
+def superseding(arrived: DataFrame, current: DataFrame) -> DataFrame:
+    """The new current documents of the keys that a scan of ``arrived`` rows may have changed.
+
+    The html of a ``current`` document is looked at only to settle a tie.
+    """
+    rivals = roughly_among(current, arrived, F.struct(*_FETCH))
+    standing = current.selectExpr("url", "state", "fetched_at AS standing_at")
+    contenders = _latest(newest_fetches(arrived).unionByName(rivals))
+    judged = contenders.join(standing, ["url", "state"], "left")
+    return judged.where("(fetched_at < standing_at) IS NOT TRUE").drop("standing_at")
+
+
 def current_documents(
-    snapshots: DataFrame, wanted: DataFrame | None = None, with_thumbnail: bool = False
+    log: DataFrame, wanted: Wanted = None, with_thumbnail: bool = False
 ) -> DataFrame:
-    """Each url's current initial document, for the urls in ``wanted`` or for all.
+    """Each url's current initial document in a Parquet scan, for the ``wanted`` urls or for all.
 
     ``with_thumbnail`` adds ``thumb_html``, the current document after the thumbnail click.
-    Everything is keyed by url alone, so the html crosses one shuffle.
+    Only these, and any that tie with them, carry their html into the one shuffle.
     """
-    if wanted is not None:
-        snapshots = roughly_among(snapshots, wanted, "url")
-    if with_thumbnail:
-        states = (INITIAL, SECOND_THUMBNAIL)
-        documents = (
-            snapshots.where(F.col("state").isin(*states))
-            .groupBy("url")
-            .agg(*(_newest(F.col("state") == state).alias(state) for state in states))
-            .where(F.col(INITIAL).isNotNull())
-            .select("url", f"{INITIAL}.*", F.col(f"{SECOND_THUMBNAIL}.html").alias("thumb_html"))
-        )
-    else:
-        newest = initial_snapshots(snapshots).groupBy("url").agg(_newest().alias("newest"))
-        documents = newest.select("url", "newest.*")
-    if wanted is None:
-        return documents
-    return documents.join(wanted.select("url").distinct(), "url", "left_semi")
+    return _by_url(newest_fetches(_in_states(log, with_thumbnail), wanted), with_thumbnail)
+
+
+def documents_among(latest: DataFrame, wanted: Wanted, with_thumbnail: bool = False) -> DataFrame:
+    """As ``current_documents``, from rows that hold no older versions."""
+    rows = _in_states(latest, with_thumbnail)
+    if callable(wanted):
+        return _by_url(wanted(rows), with_thumbnail)
+    return among(_by_url(roughly_among(rows, wanted, "url"), with_thumbnail), wanted, ["url"])
+
+
+def _in_states(snapshots: DataFrame, with_thumbnail: bool) -> DataFrame:
+    return snapshots.where(F.col("state").isin(INITIAL, *[SECOND_THUMBNAIL] * with_thumbnail))
+
+
+def _by_url(versions: DataFrame, with_thumbnail: bool) -> DataFrame:
+    if not with_thumbnail:
+        return versions.groupBy("url").agg(_newest().alias("newest")).select("url", "newest.*")
+    states = (INITIAL, SECOND_THUMBNAIL)
+    return (
+        versions.groupBy("url")
+        .agg(*(_newest(F.col("state") == state).alias(state) for state in states))
+        .where(F.col(INITIAL).isNotNull())
+        .select("url", f"{INITIAL}.*", F.col(f"{SECOND_THUMBNAIL}.html").alias("thumb_html"))
+    )
 
 
 def compact_history(snapshots: DataFrame) -> DataFrame:

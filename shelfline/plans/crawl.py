@@ -14,7 +14,6 @@ from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, feed, products
 from shelfline.operators.export_requests import MALE
-from shelfline.operators.joins import apply_changes
 from shelfline.operators.snapshots import current_documents
 from shelfline.plans.feeds import category_blocks
 from shelfline.plans.stages import CRAWL_ERROR, Crawl
@@ -65,7 +64,8 @@ def settle_category_profiles(
     documents = extract.read_documents(current_documents(snapshots, reachable), site, profile=True)
     profiles = materialize(categories.valid_profiles(documents))
     settled = materialize(categories.settle_profiles(category, profiles, instant(run_time)))
-    store.publish({CATEGORY: apply_changes(category, settled)})
+    store.merge(CATEGORY, settled)
+    store.commit()
     return settled.select("id", "outcome", "passes", "url", "title", "last_page")
 
 

@@ -1,6 +1,9 @@
-"""Changes to the catalog outside the crawl cycle. Each job's tables are published as one change."""
+"""Changes to the catalog outside the crawl cycle. Each job writes only the rows that it changes, in
+one commit.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, edits, extract, frontier, history, pages, products
 from shelfline.operators.edits import RECEIPT
-from shelfline.operators.joins import among, apply_changes, set_flag, union_all
+from shelfline.operators.joins import among, flipped, union_all
 from shelfline.operators.snapshots import current_documents
 from shelfline.schemas import (
     CATEGORY,
@@ -21,7 +24,7 @@ from shelfline.schemas import (
     SNAPSHOT,
     SUBMISSION,
 )
-from shelfline.session import materialize
+from shelfline.session import materialize, together
 from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
 
@@ -31,31 +34,28 @@ def upsert_products(
 ) -> DataFrame:
     """Merge browser records into the products, the last one winning; returns the product table."""
     store = TableStore(spark, input_dir, output_dir)
-    scrapes, page, product = tables = list(map(store.read, (SCRAPE, PAGE, PRODUCT)))
-    changed = materialize(products.products_from_browser(*tables, store.last_id(PRODUCT)))
-    store.publish(
-        {
-            PRODUCT: apply_changes(product, changed),
-            "quarantined_scrape": products.scrapes_of_unknown_pages(scrapes, page),
-        }
-    )
+    _merge_browser_products(store)
+    store.commit()
     return store.read(PRODUCT)
 
 
+def _merge_browser_products(store: TableStore) -> DataFrame:
+    scrapes, page, product = map(store.read, (SCRAPE, PAGE, PRODUCT))
+
+    def merge() -> DataFrame:
+        changed = products.products_from_browser(scrapes, page, product, store.last_id(PRODUCT))
+        return store.merge(PRODUCT, changed)
+
+    unknown = products.scrapes_of_unknown_pages(scrapes, page)
+    return together(store.spark, merge, lambda: store.replace("quarantined_scrape", unknown))[0]
+
+
 def upsert_sizes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge browser records into products and sizes; returns the sizes with their product's key."""
     store = TableStore(spark, input_dir, output_dir)
-    scrapes, page, product = tables = list(map(store.read, (SCRAPE, PAGE, PRODUCT)))
-    changed = materialize(products.products_from_browser(*tables, store.last_id(PRODUCT)))
-    size = store.read(SIZE)
-    resized = products.sizes_from_browser(scrapes, changed, size, store.last_id(SIZE))
-    store.publish(
-        {
-            PRODUCT: apply_changes(product, changed),
-            SIZE: apply_changes(size, resized),
-            "quarantined_scrape": products.scrapes_of_unknown_pages(scrapes, page),
-        }
-    )
+    scrapes, size, changed = store.read(SCRAPE), store.read(SIZE), _merge_browser_products(store)
+    store.merge(SIZE, products.sizes_from_browser(scrapes, changed, size, store.last_id(SIZE)))
+    store.commit()
     sizes = products.with_product_key(store.read(SIZE), store.read(PRODUCT))
     return sizes.select("id", "page_id", "url", "value", "available")
 
@@ -65,7 +65,8 @@ def mark_pages_done(
 ) -> DataFrame:
     """Set the done flag of every page that a browser has visited; returns the page table."""
     store = TableStore(spark, input_dir, output_dir)
-    store.publish({PAGE: pages.mark_pages_done(store.read(PAGE), store.read(SCRAPE))})
+    store.merge(PAGE, pages.newly_done(store.read(PAGE), store.read(SCRAPE)))
+    store.commit()
     return store.read(PAGE)
 
 
@@ -85,12 +86,9 @@ def repair_interrupted_scrapes(
     repairs = materialize(interrupted.join(shown, "url", "left"))
     reports = repairs.selectExpr("product_id", "inline(sizes)")
     changed = materialize(products.changed_sizes(size, reports, store.last_id(SIZE)))
-    store.publish(
-        {
-            SIZE: apply_changes(size, changed),
-            PAGE: pages.mark_pages_done(page, repairs.where("sizes IS NOT NULL")),
-        }
-    )
+    finished = pages.newly_done(page, repairs.where("sizes IS NOT NULL"))
+    store.merge_all({SIZE: changed, PAGE: finished})
+    store.commit()
     counts = changed.groupBy("product_id").agg(
         F.count_if("is_new").alias("sizes_added"),
         F.count_if(~F.col("is_new")).alias("sizes_changed"),
@@ -113,12 +111,13 @@ def reopen_changed_pages(
     documents = current_documents(store.read(SNAPSHOT), product, with_thumbnail=True)
     outdated = history.outdated_products(own, extract.products(documents, site))
     reopened = materialize(outdated.selectExpr("page_id", "id AS product_id", "url"))
-    store.publish(
+    store.merge_all(
         {
-            PAGE: set_flag(page, "is_done", False, reopened.select("page_id")),
-            PRODUCT: set_flag(product, "is_done", False, reopened.select("product_id")),
+            PAGE: flipped(page, "is_done", False, reopened.select("page_id")),
+            PRODUCT: flipped(product, "is_done", False, reopened.select("product_id")),
         }
     )
+    store.commit()
     return reopened
 
 
@@ -132,7 +131,8 @@ def retire_vanished_sizes(
     store = TableStore(spark, input_dir, output_dir)
     scrapes, product, size = map(store.read, (SCRAPE, PRODUCT, SIZE))
     vanished = history.vanished_sizes(scrapes, product, size)
-    store.publish({SIZE: set_flag(size, "available", False, vanished.select("size_id"))})
+    store.merge(SIZE, flipped(size, "available", False, vanished.select("size_id")))
+    store.commit()
     return store.read(SIZE)
 
 
@@ -144,8 +144,9 @@ def complete_categories(
         raise ValueError(f"rule must be one of {list(categories.COMPLETION_RULES)}")
     store = TableStore(spark, input_dir, output_dir)
     flagged = categories.completion_flags(store.read(CATEGORY), store.read(PAGE))
-    completed = flagged.withColumn("is_done", F.col(f"done_{rule}"))
-    store.publish({CATEGORY: completed.select(*CATEGORY.columns)})
+    changed = flagged.where(f"is_done <> done_{rule}")
+    store.merge(CATEGORY, changed.withColumn("is_done", F.col(f"done_{rule}")))
+    store.commit()
     return flagged.select("id", "done_any", "done_all")
 
 
@@ -156,7 +157,8 @@ def remove_categories(
     store = TableStore(spark, input_dir, output_dir)
     requested = store.read(REMOVAL).selectExpr("category_id AS id")
     stored = among(store.read(CATEGORY).select("id"), requested, ["id"])
-    store.publish(categories.rows_of_categories(store.catalog(), stored, "left_anti"))
+    _delete_categories(store, stored)
+    store.commit()
     return union_all(
         rows.selectExpr(
             f"'{table.name}' AS table_name",
@@ -167,6 +169,11 @@ def remove_categories(
     )
 
 
+def _delete_categories(store: TableStore, ids: DataFrame) -> None:
+    doomed = categories.rows_of_categories(store.catalog(), ids)
+    together(store.spark, *(partial(store.delete, *rows) for rows in doomed.items()))
+
+
 def edit_categories(
     spark: SparkSession,
     input_dir: str,
@@ -195,10 +202,11 @@ def edit_categories(
     commands = materialize(edits.commands(adds, removals).join(answered, [*table.key], "left_anti"))
     last_id = edits.last_category_id(catalog, store.notes.get("last_category_id", 0))
     receipts = materialize(edits.receipts(commands, catalog, last_id))
-    store.publish(
-        edits.applied(receipts, catalog) | {table: answered.union(receipts.select(*table.columns))},
-        last_category_id=last_id + receipts.where("outcome = 'added'").count(),
-    )
+    added = receipts.where("outcome = 'added'").withColumnRenamed("new_id", "id")
+    _delete_categories(store, receipts.where("outcome = 'removed'").select("ref"))
+    new = categories.new_categories(catalog[CATEGORY], added)
+    store.merge_all({CATEGORY: new, table: receipts})
+    store.commit(last_category_id=last_id + added.count())
     return store.read(table)
 
 

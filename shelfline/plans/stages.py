@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, frontier, pages, products
 from shelfline.operators.constraints import check_constraints
-from shelfline.operators.joins import apply_changes
-from shelfline.operators.snapshots import current_documents
+from shelfline.operators.snapshots import Wanted, current_documents, documents_among
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION, Table
 from shelfline.session import materialize, scratch_scope, together
 from shelfline.site import SHOP, Site
+from shelfline.sources.document_view import has_view, refresh_view, start_view
 from shelfline.sources.store import TableStore
 
 STAGES = ("register", "profile", "discover", "scrape", "finish_scrape", "audit")
@@ -27,10 +28,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Crawl:
-    """Each stage reads the tables that the one before left in ``store``, and writes its own.
+    """Each stage reads what the one before left in ``store``, and merges its own changes.
 
-    A stage scans only the documents that its pending work needs, so a cycle over a catalog that
-    is mostly done costs little more than reading the log.
+    A stage parses only the documents that its pending work needs. Cycles keep a view of the current
+    documents, so each opens only those files of the log that have arrived since the last.
     """
 
     store: TableStore
@@ -50,6 +51,7 @@ class Crawl:
         A stage's tables and the note that it is finished are one commit, so it takes effect
         exactly once. A cycle that an earlier run left unfinished is completed first.
         """
+        start_view(self.store)
         cycle = self.store.notes.get("crawl_cycle")
         if cycle and (earlier := datetime.fromisoformat(cycle["run_time"])) != self.run_time:
             replace(self, run_time=earlier)._continue(cycle, STAGES[-1])
@@ -69,35 +71,35 @@ class Crawl:
 
     def register(self) -> None:
         category, submissions = map(self.store.read, (CATEGORY, SUBMISSION))
-        registered = category.unionByName(categories.new_categories(category, submissions))
+        registered = categories.new_categories(category, submissions)
         self._write(CATEGORY, registered, "register", categories.rejected_submissions(submissions))
 
     def profile(self) -> None:
-        category, snapshots = map(self.store.read, (CATEGORY, SNAPSHOT))
-        current = current_documents(snapshots, frontier.pending_categories(category))
+        category = self.store.read(CATEGORY)
+        current = self._documents(frontier.pending_categories(category))
         documents = materialize(extract.read_documents(current, self.site, profile=True))
         profiles = categories.valid_profiles(documents)
         profiled = categories.profiled_categories(category, profiles, instant(self.run_time))
         errors = frontier.failures(
             frontier.pending_categories(category), documents, "profile_error"
         )
-        self._write(CATEGORY, apply_changes(category, profiled), "profile", errors)
+        self._write(CATEGORY, profiled, "profile", errors)
 
     def discover(self) -> None:
-        category, page, snapshots = map(self.store.read, (CATEGORY, PAGE, SNAPSHOT))
-        current = current_documents(frontier.near_listings(snapshots, category))
+        category, page = map(self.store.read, (CATEGORY, PAGE))
+        current = self._documents(partial(frontier.near_listings, category=category))
         listings = extract.listings(current.select("url", "html"), self.site)
         seen = listings.withColumn("seen_at", instant(self.run_time))
         links = materialize(pages.category_links(category, seen))
         added = pages.new_pages(page, links, self.store.last_id(PAGE))
         rejected = links.where("error IS NOT NULL").withColumnRenamed("category_id", "id")
-        self._write(PAGE, page.unionByName(added), "discover", rejected)
+        self._write(PAGE, added, "discover", rejected)
 
     def scrape(self) -> None:
         """Merge the products. The scraped ones are kept with their sizes for ``finish_scrape``."""
-        page, product, snapshots = map(self.store.read, (PAGE, PRODUCT, SNAPSHOT))
+        page, product = map(self.store.read, (PAGE, PRODUCT))
         tasks = frontier.product_tasks(page, product)
-        current = current_documents(snapshots, tasks, with_thumbnail=True)
+        current = self._documents(tasks, with_thumbnail=True)
         documents, last_id = together(
             self.store.spark,
             lambda: materialize(extract.read_documents(current, self.site, product=True)),
@@ -108,7 +110,7 @@ class Crawl:
         errors = frontier.failures(
             tasks.withColumnRenamed("page_id", "id"), documents, "product_error"
         )
-        self._write(PRODUCT, apply_changes(product, scraped), "scrape", errors)
+        self._write(PRODUCT, scraped, "scrape", errors)
 
     def finish_scrape(self) -> None:
         """Merge the scraped products' sizes, and mark every page done whose product is."""
@@ -116,11 +118,7 @@ class Crawl:
         page, product, size, scraped = map(store.read, (PAGE, PRODUCT, SIZE, "scraped_product"))
         sizes = products.changed_sizes(size, products.size_rows(scraped), store.last_id(SIZE))
         finished = frontier.interrupted_pages(page, product)
-        together(
-            store.spark,
-            lambda: store.replace(SIZE.name, apply_changes(size, sizes)),
-            lambda: store.replace(PAGE.name, pages.mark_pages_done(page, finished)),
-        )
+        store.merge_all({SIZE: sizes, PAGE: pages.newly_done(page, finished)})
 
     def audit(self) -> None:
         """Write ``constraint_report``. Violations only warn: the input may have brought them."""
@@ -128,14 +126,15 @@ class Crawl:
         if violated := report.where("violations > 0").collect():
             log.warning("the catalog in %s breaks constraints: %s", self.store.output_dir, violated)
 
+    def _documents(self, wanted: Wanted, with_thumbnail: bool = False) -> DataFrame:
+        if has_view(self.store):
+            return documents_among(refresh_view(self.store), wanted, with_thumbnail)
+        return current_documents(self.store.read(SNAPSHOT), wanted, with_thumbnail)
+
     def _run_stage(self, stage: str) -> None:
         log.info("running stage %s", stage)
         with scratch_scope(self.store.spark):
             getattr(self, stage)()
 
     def _write(self, table: Table, rows: DataFrame, stage: str, errors: DataFrame) -> None:
-        together(
-            self.store.spark,
-            lambda: self.store.replace(table.name, rows),
-            lambda: self.store.merge(CRAWL_ERROR, errors.withColumn("stage", F.lit(stage))),
-        )
+        self.store.merge_all({table: rows, CRAWL_ERROR: errors.withColumn("stage", F.lit(stage))})

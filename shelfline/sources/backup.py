@@ -27,12 +27,16 @@ FORMS = {
 }
 
 
+def dump_line(table: Table) -> Column:
+    """A row of a catalog table as one line."""
+    fields = (F.coalesce(_written(c, kind), F.lit(NULL_FIELD)) for c, kind in table.types.items())
+    return F.concat_ws("\t", *fields)
+
+
 def dump_lines(table: Table, rows: DataFrame) -> DataFrame:
     """(source_table, id, line) for each row of a catalog table."""
-    fields = (F.coalesce(_written(c, kind), F.lit(NULL_FIELD)) for c, kind in table.types.items())
-    return rows.select(
-        F.lit(table.name).alias("source_table"), "id", F.concat_ws("\t", *fields).alias("line")
-    )
+    name = F.lit(table.name).alias("source_table")
+    return rows.select(name, "id", dump_line(table).alias("line"))
 
 
 def _written(column: str, kind: str) -> Column:

@@ -19,6 +19,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """The paths that this glob pattern matches, in name order."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path) or ()]
+
     def last_match(self) -> str | None:
         """The last path in name order that this glob pattern matches."""
         matches = self._system.globStatus(self._path)

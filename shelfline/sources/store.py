@@ -5,7 +5,7 @@ folder under its output folder, then names all of them in one small commit file.
 the last commit, so they see every table of a change or none, and a job that dies leaves the
 previous state whole. Nothing is overwritten or removed.
 
-Streams cannot afford to rewrite a table for every batch. They add folders of changed rows, which
+A job that changes some rows doesn't rewrite their table. It adds a folder of just those rows, which
 readers lay over the table by key.
 
 Tables that the output lacks are read from the input. An output folder can therefore be the
@@ -22,12 +22,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.ids import highest_given, ids_in_use, last_before_free_stretch
+from shelfline.operators.ids import ids_in_use, is_given_after, last_before_free_stretch
 from shelfline.operators.joins import roughly_among, union_all
 from shelfline.operators.snapshots import unlogged
 from shelfline.schemas import CATALOG, PAGE, PRODUCT, SIZE, SNAPSHOT, Table
 from shelfline.session import new_shared_folder, together, tune
+from shelfline.sources.buckets import read_bucketed
 from shelfline.sources.files import SharedPath
+from shelfline.sources.write_checks import WriteChecks
 
 # This many change folders of like age are rewritten as one, which keeps reads short.
 FOLDERS_PER_FOLD = 8
@@ -51,10 +53,15 @@ class TableStore:
         own = {n: t for n, t in resumed["tables"].items() if t["writer"] == self.output_dir}
         self.tables = given["tables"] | own
         self.version, self.notes = resumed["version"], resumed["notes"]
+        self._checks = WriteChecks()
 
-    def read(self, table: Table | str) -> DataFrame:
-        """A table's current rows. A table that a job wrote can be given by name alone."""
-        return self._current(self.tables[table] if isinstance(table, str) else self._entry(table))
+    def read(self, table: Table | str, part: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or its changes laid over just a ``part`` of its folders' rows.
+
+        A table that a job wrote can be given by name alone.
+        """
+        entry = self.tables[table] if isinstance(table, str) else self._entry(table)
+        return self._overlaid(entry, self._stored(entry) if part is None else part)
 
     def read_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
         """The table's rows that share ``column`` with one of ``rows``, and perhaps a few more.
@@ -62,7 +69,12 @@ class TableStore:
         The rest are dropped at the scan, so a small batch never shuffles a large table. The
         column must be one that no change alters.
         """
-        return self._current(self._entry(table), partial(roughly_among, others=rows, column=column))
+        entry, narrow = self._entry(table), partial(roughly_among, others=rows, column=column)
+        return self._overlaid(entry, narrow(self._stored(entry)), narrow)
+
+    def changes(self, table: Table) -> DataFrame:
+        """The rows merged into a table since it was written, and the keys of the deleted ones."""
+        return self._net_changes(self._entry(table), self._entry(table)["changes"])
 
     def read_below(self, categories: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """As ``read_near``: the pages, products and sizes of a few ``category_id`` values."""
@@ -110,10 +122,14 @@ class TableStore:
         """Start ``table`` without rows."""
         self._put(table.name, _new_entry(table.ddl, []))
 
+    def adopt(self, table: Table, folders: list[str], **layout) -> None:
+        """Take ``folders`` that the caller wrote as the whole table, and note their ``layout``."""
+        self._put(table.name, _new_entry(table.ddl, folders) | layout)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table and return them as written."""
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        self._checks.write(name, rows, folder)
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         self._put(name, _new_entry(ddl, [folder]))
         return self.read(name)
@@ -121,25 +137,35 @@ class TableStore:
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add or update ``rows`` without rewriting the table, and return them as written."""
         written = self._write_change(table, rows.selectExpr(*table.columns), deleted=False)
-        if "last_id" in (entry := self.tables[table.name]):
-            self._put(table.name, entry | {"last_id": highest_given(written, entry["last_id"])})
         return written.drop("_change", "_deleted")
 
+    def merge_all(self, changes: dict[Table, DataFrame]) -> None:
+        together(self.spark, *(partial(self.merge, *change) for change in changes.items()))
+
+    def replace_all(self, tables: dict[Table | str, DataFrame]) -> None:
+        names = [table if isinstance(table, str) else table.name for table in tables]
+        together(self.spark, *(partial(self.replace, *new) for new in zip(names, tables.values())))
+
     def delete(self, table: Table, rows: DataFrame) -> DataFrame:
         """Delete ``rows`` by key without rewriting the table, and return their keys."""
         return self._write_change(table, rows.select(*table.key), deleted=True).select(*table.key)
 
     def log_documents(self, documents: DataFrame) -> None:
         """Add the ``documents`` that the log lacks as plain files, where streams pick them up."""
-        logged = self._scan(SNAPSHOT.ddl, self._present(SNAPSHOT, self._chain))
+        logged = self.scan(SNAPSHOT.ddl, self._present(SNAPSHOT, self._chain))
         absent = unlogged(documents.select(*SNAPSHOT.columns), logged)
         absent.write.mode("append").parquet(f"{self.output_dir}/{SNAPSHOT.name}.parquet")
         self.commit()
 
     def commit(self, **notes) -> None:
-        """Publish everything written so far in one step, with ``notes`` for later runs."""
+        """Publish everything written so far in one step, with ``notes`` for later runs.
+
+        The note ``written`` counts the catalog rows of this commit and their violations.
+        """
+        self._checks.enforce(self.spark)
         self.version += 1
-        self.notes = self.notes | notes
+        self.notes = self.notes | notes | {"written": self._checks.counts}
+        self._checks = WriteChecks()
         state = {
             "version": self.version,
             "inputs": self._inputs,
@@ -151,8 +177,7 @@ class TableStore:
 
     def publish(self, tables: dict[Table | str, DataFrame], **notes) -> None:
         """Replace several tables as one change."""
-        names = [table if isinstance(table, str) else table.name for table in tables]
-        together(self.spark, *(partial(self.replace, *new) for new in zip(names, tables.values())))
+        self.replace_all(tables)
         self.commit(**notes)
 
     def _last_commit(self, folder: str) -> dict:
@@ -174,15 +199,17 @@ class TableStore:
     def _put(self, name: str, entry: dict) -> None:
         self.tables[name] = entry | {"writer": self.output_dir}
 
-    def _scan(self, ddl: str, folders: list[str]) -> DataFrame:
+    def scan(self, ddl: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], ddl).where("false")
         return self.spark.read.schema(ddl).parquet(*folders)
 
-    def _current(self, entry: dict, narrow: Callable | None = None) -> DataFrame:
-        rows = self._scan(entry["ddl"], entry["folders"])
-        if narrow:
-            rows = narrow(rows)
+    def _stored(self, entry: dict) -> DataFrame:
+        if "buckets" in entry:
+            return read_bucketed(self.spark, entry["ddl"], *entry["folders"], *entry["buckets"])
+        return self.scan(entry["ddl"], entry["folders"])
+
+    def _overlaid(self, entry: dict, rows: DataFrame, narrow: Callable | None = None) -> DataFrame:
         if not entry["changes"]:
             return rows
         changes = self._net_changes(entry, entry["changes"], narrow)
@@ -192,7 +219,7 @@ class TableStore:
     def _net_changes(self, entry: dict, changes: list, narrow: Callable | None = None) -> DataFrame:
         """Each key's last change. A key has at most one row in each change folder."""
         ddl = f"{entry['ddl']}, _change bigint, _deleted boolean"
-        rows = self._scan(ddl, [change["folder"] for change in changes])
+        rows = self.scan(ddl, [change["folder"] for change in changes])
         if narrow:
             rows = narrow(rows.where("NOT _deleted")).union(rows.where("_deleted"))
         if len(changes) == 1 or not entry["key"]:
@@ -205,7 +232,14 @@ class TableStore:
         number = sum(change["count"] for change in entry["changes"]) + 1
         written = {"folder": self.new_folder(table.name), "count": 1}
         marked = rows.selectExpr("*", f"{number}L AS _change", f"{deleted} AS _deleted")
-        marked.write.parquet(written["folder"])
+        if deleted:
+            marked.write.parquet(written["folder"])
+        elif "last_id" in entry:
+            given = F.max(F.when(is_given_after(entry["last_id"]), F.col("id")))
+            seen = self._checks.write(table.name, marked, written["folder"], given=given)
+            entry["last_id"] = seen.get("given") or entry["last_id"]
+        else:
+            self._checks.write(table.name, marked, written["folder"])
         self._put(table.name, entry | {"changes": self._fold(table, entry, written)})
         return self._net_changes(entry, [written])
 

@@ -7,20 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import categories, extract, frontier, pages, products
+from shelfline.operators.joins import among, passing_filter, roughly_among
 from shelfline.operators.snapshots import initial_snapshots
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION
-from shelfline.session import together
+from shelfline.session import materialize, together
 from shelfline.site import SHOP, Site
 from shelfline.sources.store import TableStore
 from shelfline.streaming import stages
-from shelfline.streaming.facts import (
-    PRODUCT_FACT,
-    PROFILE_FACT,
-    SIZE_FACT,
-    Arrivals,
-    of_known_states,
-    read_arrivals,
-)
+from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, Arrivals, follow_facts
 from shelfline.streaming.runner import Pace, Stream
 from shelfline.streaming.stages import (
     DOCUMENT_ERROR,
@@ -30,8 +24,6 @@ from shelfline.streaming.stages import (
     SUBMITTED_URL,
 )
 
-PRODUCT_FACTS = [PRODUCT_FACT, SIZE_FACT]
-ALL_FACTS = [PROFILE_FACT, *PRODUCT_FACTS]
 ERROR_TABLES = [DOCUMENT_ERROR, FAILED_FETCH]
 
 
@@ -47,20 +39,18 @@ def stream_category_refresh(
     A category follows the url that it had at the start, and its newest usable document decides.
     """
     store = TableStore(spark, input_dir, output_dir)
-    stream = Stream(store, "category_refresh", pace, PROFILE_FACT, DOCUMENT_ERROR)
+    stream = Stream(store, "category_refresh", pace, DOCUMENT_ERROR)
     followed = frontier.pending_categories(stream.start.read(CATEGORY))
 
     def refresh(batch: DataFrame) -> None:
-        arrivals = read_arrivals(store, batch, [PROFILE_FACT], site, followed, profile=True)
-        profiles, _ = together(
-            spark,
-            lambda: stages.learn_profiles(store, arrivals),
-            lambda: store.merge(DOCUMENT_ERROR, arrivals.failures("category", "profile_error")),
-        )
-        profiled = categories.profiled_categories(followed, profiles, F.col("fetched_at"))
-        store.merge(CATEGORY, profiled)
-
-    stream.apply(initial_snapshots(stream.follow(SNAPSHOT)), refresh)
+        arrivals = Arrivals(batch)
+        due = materialize(roughly_among(followed, arrivals.urls(), "url"))
+        profiled = categories.profiled_categories(due, arrivals.profiles(), F.col("fetched_at"))
+        failures = among(arrivals.failures("category", "profile_error"), due, ["url"])
+        store.merge_all({CATEGORY: profiled, DOCUMENT_ERROR: failures})
+
+    snapshots = roughly_among(stream.follow(SNAPSHOT), followed, "url")
+    stream.apply(follow_facts(snapshots, site, profile=True), refresh)
     return store.read(CATEGORY)
 
 
@@ -74,12 +64,14 @@ def stream_link_discovery(
     """Add each product url to its category once, as listings arrive; returns the page table."""
     store = TableStore(spark, input_dir, output_dir)
     stream = Stream(store, "link_discovery", pace)
+    stream.note.setdefault("last_ids", {PAGE.name: store.last_id(PAGE)})
     snapshots = initial_snapshots(stream.follow(SNAPSHOT))
 
     def discover(batch: DataFrame) -> None:
         documents = batch.groupBy("url", "html").agg(F.min("fetched_at").alias("seen_at"))
         listings = extract.listings(documents, site)
-        stages.discover(stream, pages.category_links(store.read(CATEGORY), listings))
+        links = materialize(pages.category_links(store.read(CATEGORY), listings))
+        stages.discover(stream, links, materialize(store.read_near(PAGE, links, "url")))
 
     stream.apply(snapshots.where(extract.may_match("html", site.rules["hrefs"])), discover)
     return store.read(PAGE)
@@ -124,22 +116,18 @@ def stream_discover_and_scrape(
 ) -> DataFrame:
     """Discover pages and scrape them from one stream; returns each page with its product.
 
-    Facts are kept for every product url, so a page gets documents that came before its listing.
+    State is kept for every product url, so a page gets documents that came before its listing.
     """
     store = TableStore(spark, input_dir, output_dir)
-    stream = Stream(store, "discover_and_scrape", pace, *PRODUCT_FACTS, *ERROR_TABLES)
+    stream = Stream(store, "discover_and_scrape", pace, *ERROR_TABLES)
+    stages.follow_pending_pages(stream)
 
     def crawl(batch: DataFrame) -> None:
-        arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, links=True, product=True)
-        links = pages.category_links(store.read(CATEGORY), stages.listings(arrivals))
-        found, _ = together(
-            spark,
-            lambda: stages.discover(stream, links),
-            lambda: stages.learn_products(store, arrivals),
-        )
-        stages.scrape_with_found(stream, arrivals, found)
+        arrivals = Arrivals(batch)
+        links = pages.category_links(store.read(CATEGORY), arrivals.listings())
+        stages.discover_and_scrape(stream, arrivals, links)
 
-    stream.apply(of_known_states(stream.follow(SNAPSHOT)), crawl)
+    stream.apply(follow_facts(stream.follow(SNAPSHOT), site, links=True, product=True), crawl)
     return _page_summary(store)
 
 
@@ -156,51 +144,48 @@ def stream_full_crawl(
     document: a category submitted today is crawled at once from last week's log.
     """
     store = TableStore(spark, input_dir, output_dir)
-    state = (*ALL_FACTS, *ERROR_TABLES, KNOWN_LINK, SUBMITTED_URL, REJECTED_SUBMISSION)
-    stream = Stream(store, "full_crawl", pace, *state)
-    snapshots = of_known_states(stream.follow(SNAPSHOT))
+    kept = (PROFILE_FACT, PRODUCT_FACT, KNOWN_LINK, SUBMITTED_URL, REJECTED_SUBMISSION)
+    stream = Stream(store, "full_crawl", pace, *kept, *ERROR_TABLES)
+    stages.follow_pending_pages(stream)
 
-    def find_pages(arrivals: Arrivals, submissions: DataFrame) -> DataFrame:
+    def crawl(batch: DataFrame) -> None:
+        arrivals = Arrivals(batch)
+        submissions = arrivals.rows.where("id IS NOT NULL").select(*SUBMISSION.columns)
         registered = stages.register(store, submissions)
         profiled, _ = together(
             spark,
             lambda: stages.settle(store, arrivals, registered),
             lambda: stages.list_profile_errors(stream, arrivals, registered),
         )
-        return stages.discover(stream, stages.learn_links(store, arrivals, profiled))
+        links = stages.learn_links(store, arrivals, profiled)
+        stages.discover_and_scrape(stream, arrivals, links, has_old_links=True)
 
-    def crawl(batch: DataFrame) -> None:
-        submissions = batch.where("id IS NOT NULL").select(*SUBMISSION.columns)
-        documents = batch.where("id IS NULL").select(*snapshots.columns)
-        arrivals = read_arrivals(
-            store, documents, ALL_FACTS, site, profile=True, links=True, product=True
-        )
-        found, _ = together(
-            spark,
-            lambda: find_pages(arrivals, submissions),
-            lambda: stages.learn_products(store, arrivals),
-        )
-        stages.scrape_with_found(stream, arrivals, found)
-
-    stream.apply(snapshots.unionByName(stream.follow(SUBMISSION), allowMissingColumns=True), crawl)
+    facts = follow_facts(stream.follow(SNAPSHOT), site, profile=True, links=True, product=True)
+    stream.apply(facts.unionByName(stream.follow(SUBMISSION), allowMissingColumns=True), crawl)
     return _page_summary(store)
 
 
 def _ingest_products(store: TableStore, site: Site, pace: Pace) -> None:
-    stream = Stream(store, "product_ingest", pace, *PRODUCT_FACTS, DOCUMENT_ERROR)
-    followed = frontier.pending_pages(stream.start.read(PAGE))
+    stream = Stream(store, "product_ingest", pace, DOCUMENT_ERROR)
+    stages.follow_pending_pages(stream)
 
     def ingest(batch: DataFrame) -> None:
-        arrivals = read_arrivals(store, batch, PRODUCT_FACTS, site, followed, product=True)
-        due, *_ = together(
+        arrivals = Arrivals(batch)
+        urls = arrivals.urls()
+        due, known = together(
+            store.spark,
+            lambda: materialize(stages.followed(stream, store.read_near(PAGE, urls, "url"), urls)),
+            lambda: materialize(arrivals.products()),
+        )
+        failures = among(arrivals.failures("product", "product_error"), due, ["url"])
+        together(
             store.spark,
-            lambda: stages.followed_pages(stream, arrivals.documents),
-            lambda: stages.learn_products(store, arrivals),
-            lambda: store.merge(DOCUMENT_ERROR, arrivals.failures("product", "product_error")),
+            lambda: stages.scrape(stream, due, known),
+            lambda: store.merge(DOCUMENT_ERROR, failures),
         )
-        stages.scrape(stream, due)
 
-    stream.apply(of_known_states(stream.follow(SNAPSHOT)), ingest)
+    wanted = passing_filter(stream.follow(SNAPSHOT), store.read(stream.own("followed_urls")), "url")
+    stream.apply(follow_facts(wanted, site, product=True), ingest)
 
 
 def _page_summary(store: TableStore) -> DataFrame:

@@ -1,144 +1,152 @@
-"""What the documents so far have said, kept as tables of the newest fact for each key.
+"""What the documents so far have said of each url, as a stream with keyed state.
 
-A fact remembers its document's time, so a late document never overwrites a newer one. It does
-not keep the html, which would make the state as large as the log. Html matters only when two
-different documents of a url share one instant, and then the earlier arrival is read again from
-the log, which must therefore be append-only.
+A document is parsed once, when it arrives, and makes its claims (see ``registers``). Each
+micro-batch gets all that is known about the urls it touches, so a late document never overwrites a
+newer one, and no batch reads the history of any other url.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fit_to_column
 from shelfline.operators import extract
-from shelfline.operators.joins import among, roughly_among, union_all
-from shelfline.operators.snapshots import html_digest, initial_snapshots
-from shelfline.schemas import CONTENT, CONTENT_DDL, INITIAL, SECOND_THUMBNAIL, SNAPSHOT, Table
+from shelfline.schemas import CONTENT_DDL, INITIAL, SECOND_THUMBNAIL, Table
 from shelfline.session import materialize
 from shelfline.site import Site
-from shelfline.sources.store import TableStore
+from shelfline.streaming.registers import SLOTS, newest_claims
 
-# ``first_at`` is the earliest time at which any document gave a fact with this key.
-_ORIGIN = "url string, state string, fetched_at timestamp, first_at timestamp, digest string"
-_INSTANT = ["url", "state", "fetched_at"]
-_DOCUMENT = ["url", "state", "digest"]
+_PROFILE = "title string, last_page int, template string"
+_PRODUCT = f"{CONTENT_DDL}, has_second_thumb boolean"
+_EVENT = "url string, time bigint, links array<string>, profile_error string, product_error string"
+_SIZE_SLOT = "size:"
 
-PROFILE_FACT = Table(
-    "profile_fact", f"{_ORIGIN}, title string, last_page int, template string", key=("url",)
-)
+PROFILE_FACT = Table("profile_fact", f"url string, fetched_at timestamp, {_PROFILE}", key=("url",))
+# ``first_at`` and ``last_at`` are the times of the url's earliest and newest ready documents.
 PRODUCT_FACT = Table(
     "product_fact",
-    f"{_ORIGIN}, {CONTENT_DDL}, has_second_thumb boolean, thumb_picture string",
-    key=("url", "state"),
+    f"url string, first_at timestamp, last_at timestamp, {CONTENT_DDL}, "
+    "all_size array<string>, disabled_size array<string>",
+    key=("url",),
 )
-SIZE_FACT = Table("size_fact", f"{_ORIGIN}, value string, available boolean", key=("url", "value"))
 
 
-class Arrivals(NamedTuple):
-    """A batch's distinct ``documents`` as read, and its distinct ``fetches`` with their digest."""
+def follow_facts(
+    snapshots: DataFrame,
+    site: Site,
+    profile: bool = False,
+    links: bool = False,
+    product: bool = False,
+) -> DataFrame:
+    """The stream of ``snapshots`` with the chosen readings, as a stream for ``Arrivals``.
 
-    documents: DataFrame
-    fetches: DataFrame
+    A listing touches the urls that it links to, so a new page finds the documents that came first.
+    """
+    is_initial = F.col("state") == INITIAL
+    documents = snapshots.where(F.col("state").isin(INITIAL, *[SECOND_THUMBNAIL] * product))
+    sources = {"source": F.col("html"), "html": F.when(is_initial, F.col("html"))}
+    claims, reported = [F.create_map().cast("map<string, string>")], {}
+    if profile:
+        is_usable = is_initial & F.isnull("profile_error")
+        claims.append(_claim(is_usable, "profile", _json_of(_PROFILE)))
+        reported["profile_error"] = F.col("profile_error")
+    if links:
+        reported["links"] = F.when(F.size("links") > 0, F.col("links"))
+    if product:
+        sources["thumb_html"] = F.when(~is_initial, F.col("html"))
+        is_ready = is_initial & F.isnull("product_error")
+        sizes = F.transform(
+            F.filter("sizes", lambda _: is_ready),
+            lambda size: F.struct(F.concat(F.lit(_SIZE_SLOT), size.value), size.available),
+        )
+        claims += [
+            _claim(is_ready, "product", _json_of(_PRODUCT)),
+            _claim(~is_initial, "click", F.col("thumb_picture")),
+            F.map_from_entries(sizes).cast("map<string, string>"),
+        ]
+        reported["product_error"] = F.col("product_error")
+
+    time = F.unix_micros("fetched_at").alias("time")
+    event = F.struct("url", time, *(value.alias(name) for name, value in reported.items()))
+    is_eventful = is_initial & F.array_contains(F.array(*map(F.isnotnull, reported.values())), True)
+    found = extract.read_documents(
+        documents.withColumns(sources), site, profile=profile, links=links, product=product
+    ).withColumn("claims", F.map_concat(*claims))
+    readings = found.select(
+        "url",
+        time,
+        F.when(F.size("claims") > 0, F.col("source")).alias("html"),
+        "claims",
+        (F.col("links") if links else F.array().cast("array<string>")).alias("asks"),
+        F.when(is_eventful, F.to_json(event)).alias("event"),
+    )
+    return newest_claims(readings)
 
-    def failures(self, stage: str, error: str) -> DataFrame:
-        """(stage, url, fetched_at, error) for every fetch whose document has an ``error`` value."""
-        verdicts = initial_snapshots(self.documents).selectExpr(*_DOCUMENT, f"{error} AS error")
-        failed = self.fetches.join(verdicts.dropna(), _DOCUMENT)
-        return failed.selectExpr(f"'{stage}' AS stage", "url", "fetched_at", "error").distinct()
 
+def _claim(holds: Column, slot: str, value: Column) -> Column:
+    return F.when(holds, F.create_map(F.lit(slot), value)).otherwise(F.create_map())
 
-def of_known_states(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(F.col("state").isin(INITIAL, SECOND_THUMBNAIL))
 
+def _json_of(ddl: str) -> Column:
+    return F.to_json(F.struct(*Table("", ddl).columns))
 
-def read_arrivals(
-    store: TableStore,
-    batch: DataFrame,
-    facts: list[Table],
-    site: Site,
-    wanted: DataFrame | None = None,
-    **readings: bool,
-) -> Arrivals:
-    """Each distinct document of ``batch`` with the ``readings`` of ``read_documents``.
-
-    Documents rank by ``fetched_at``, then by ``tie``, their place by html among those of that
-    instant. Ties with the documents behind the stored ``facts`` are included. With ``wanted``,
-    only its urls are read. Which fetches matter is settled on digests, so html crosses a single
-    shuffle, by instant, in which a constantly polled url is no hot key.
-    """
-    nearby = batch if wanted is None else roughly_among(batch, wanted, "url")
-    fetches = nearby.select(*_INSTANT, html_digest().alias("digest")).distinct()
-    fetches = materialize(fetches if wanted is None else among(fetches, wanted, ["url"]))
-    rivals, earlier = _rivals(store, fetches, facts)
-    versions = (
-        fetches.unionByName(rivals)
-        .groupBy(*_DOCUMENT)
-        .agg(F.max("fetched_at").alias("fetched_at"), F.min("fetched_at").alias("first_at"))
-    )
-    same_instant = Window.partitionBy(*_INSTANT).orderBy("html")
-    documents = (
-        roughly_among(batch.unionByName(earlier), versions, F.struct(*_INSTANT))
-        .withColumns({"tie": F.rank().over(same_instant), "row": F.row_number().over(same_instant)})
-        .where("tie = row")
-    )
-    columns = {"digest": html_digest()}
-    if readings.get("product"):
-        is_initial = F.col("state") == INITIAL
-        columns["thumb_html"] = F.when(~is_initial, F.col("html"))
-        columns["html"] = F.when(is_initial, F.col("html"))
-    found = extract.read_documents(documents.drop("row").withColumns(columns), site, **readings)
-    return Arrivals(materialize(found.join(versions, [*_INSTANT, "digest"])), fetches)
-
-
-def _rivals(store: TableStore, fetches: DataFrame, facts: list[Table]) -> tuple[DataFrame, ...]:
-    """The fetches behind stored facts that tie with a new one, and log rows that include them."""
-    stored = union_all(
-        store.read_near(table, fetches, "url").select(*_INSTANT, "digest") for table in facts
-    )
-    contested = stored.join(fetches.withColumnRenamed("digest", "arrived"), _INSTANT)
-    rivals, log = contested.where("digest <> arrived").drop("arrived"), store.read(SNAPSHOT)
-    span = rivals.agg(*(F.unix_micros(end("fetched_at")) for end in (F.min, F.max))).first()
-    if span[0] is None:
-        return rivals.where("false"), log.where("false")
-    # The log lies in order of arrival, so Parquet's statistics skip most files outside the span.
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
-    return rivals, log.where(F.col("fetched_at").between(first, last))
-
-
-def learn(store: TableStore, table: Table, reports: DataFrame) -> DataFrame:
-    """Merge ``reports`` from ``read_arrivals`` into the facts; returns those they touched."""
-    key = list(table.key)
-    reports = reports.selectExpr(*table.columns, "tie")
-    # A stored fact yields in a tie, because its own document is then among the reports.
-    stored = among(store.read_near(table, reports, "url"), reports, key)
-    rest = [column for column in table.columns if column not in (*key, "fetched_at", "first_at")]
-    newest = (
-        reports.unionByName(stored.withColumn("tie", F.lit(0)))
-        .groupBy(*key)
-        .agg(
-            F.max(F.struct("fetched_at", "tie", *rest)).alias("newest"),
-            F.min("first_at").alias("first_at"),
-        )
-    )
-    return store.merge(table, newest.select(*key, "first_at", "newest.*"))
-
-
-def known_products(facts: DataFrame) -> DataFrame:
-    """Each url's content from its product facts, as a scrape for ``merged_products``."""
-    clicks = facts.where(F.col("state") == SECOND_THUMBNAIL).select("url", "thumb_picture")
-    back_picture = F.when(F.col("has_second_thumb"), F.col("thumb_picture"))
-    return (
-        facts.where(F.col("state") == INITIAL)
-        .drop("thumb_picture")
-        .join(clicks, "url", "left")
-        .withColumn("back_picture", fit_to_column("back_picture", back_picture))
-        .selectExpr(
+
+class Arrivals:
+    """A micro-batch of ``follow_facts``. It is stored, as evaluating it advances the state."""
+
+    def __init__(self, batch: DataFrame):
+        self.rows = materialize(batch)
+
+    def _slots(self) -> DataFrame:
+        touched = self.rows.where("url IS NOT NULL AND json IS NOT NULL")
+        return touched.select("url", F.explode(F.array(F.from_json("json", SLOTS))).alias("slots"))
+
+    def _events(self) -> DataFrame:
+        events = self.rows.where("url IS NULL AND json IS NOT NULL")
+        parsed = events.select(F.inline(F.array(F.from_json("json", _EVENT))))
+        return parsed.withColumn("fetched_at", F.timestamp_micros("time"))
+
+    def urls(self) -> DataFrame:
+        """The urls that the batch tells anything about, some of them repeatedly."""
+        own = F.coalesce("url", F.get_json_object("json", "$.url")).alias("url")
+        return self.rows.where("json IS NOT NULL").select(own)
+
+    def profiles(self) -> DataFrame:
+        """The ``PROFILE_FACT`` rows of the touched urls: each one's newest usable profile."""
+        claim = F.col("slots")["profile"]
+        return self._slots().where(claim.isNotNull()).select(
             "url",
-            *CONTENT,
-            "first_at",
-            "fetched_at AS last_at",
-            "first_at < fetched_at AS is_repeat",
+            F.timestamp_micros(claim["last_at"]).alias("fetched_at"),
+            F.inline(F.array(F.from_json(claim["value"], _PROFILE))),
         )
-    )
+
+    def products(self) -> DataFrame:
+        """The ``PRODUCT_FACT`` rows of the touched urls that have had a ready document."""
+
+        def labels(slots: Column) -> Column:
+            start = F.lit(len(_SIZE_SLOT) + 1)
+            return F.transform(F.map_keys(slots), lambda slot: F.substr(slot, start))
+
+        claim, click = (F.col("slots")[slot] for slot in ("product", "click"))
+        sizes = F.map_filter("slots", lambda slot, _: slot.startswith(_SIZE_SLOT))
+        sold_out = F.map_filter(sizes, lambda _, size: size["value"] == "false")
+        back_picture = F.when(F.col("has_second_thumb"), click["value"])
+        return (
+            self._slots()
+            .where(claim.isNotNull())
+            .select("*", F.inline(F.array(F.from_json(claim["value"], _PRODUCT))))
+            .withColumns({end: F.timestamp_micros(claim[end]) for end in ("first_at", "last_at")})
+            .withColumns({"all_size": labels(sizes), "disabled_size": labels(sold_out)})
+            .withColumn("back_picture", fit_to_column("back_picture", back_picture))
+            .select(*PRODUCT_FACT.columns)
+        )
+
+    def listings(self) -> DataFrame:
+        """(url, links, seen_at) for each of the batch's fetches that links to products."""
+        linking = self._events().where("links IS NOT NULL")
+        return linking.selectExpr("url", "links", "fetched_at AS seen_at")
+
+    def failures(self, stage: str, error: str) -> DataFrame:
+        """(stage, url, fetched_at, error) for each fetch whose document has an ``error`` value."""
+        failed = self._events().where(f"{error} IS NOT NULL")
+        named = failed.selectExpr(f"'{stage}' AS stage", "url", "fetched_at", f"{error} AS error")
+        return named.distinct()

@@ -31,8 +31,9 @@ class Pace(NamedTuple):
 class Stream:
     """A named stream and its place in the output folder.
 
-    ``start`` shows the tables as they were when the stream first ran, also after a restart.
-    The ``state`` tables begin empty, unless another stream in this folder already keeps them.
+    ``start`` shows the tables as they were when the stream first ran, also after a restart, and
+    ``note`` is saved with every batch. The ``state`` tables begin empty, unless another stream in
+    this folder already keeps them.
     """
 
     def __init__(self, store: TableStore, name: str, pace: Pace, *state: Table):
@@ -41,8 +42,12 @@ class Stream:
         for table in state:
             if table.name not in store.tables:
                 store.declare(table)
-        self._note = store.notes.get(name) or {"start": copy.deepcopy(store.tables), "batch": -1}
-        self.start = store.as_of(self._note["start"])
+        self.note = store.notes.get(name) or {"start": copy.deepcopy(store.tables), "batch": -1}
+        self.start = store.as_of(self.note["start"])
+
+    def own(self, table: str) -> str:
+        """The name of a table that no other stream in the folder shares."""
+        return f"{self._name}_{table}"
 
     def follow(self, log: Table) -> DataFrame:
         return self.store.read_stream(log, self._pace.max_files)
@@ -54,9 +59,9 @@ class Stream:
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < self._note["batch"]:
+            if batch_id < self.note["batch"]:
                 raise RuntimeError(f"the checkpoint of {self._name} is older than its tables")
-            if batch_id == self._note["batch"]:
+            if batch_id == self.note["batch"]:
                 # Stateful operators save their state only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -81,5 +86,5 @@ class Stream:
             query.stop()
 
     def _commit(self, batch_id: int) -> None:
-        self._note = self._note | {"batch": batch_id}
-        self.store.commit(**{self._name: self._note})
+        self.note = self.note | {"batch": batch_id}
+        self.store.commit(**{self._name: self.note})

@@ -1,22 +1,24 @@
 """The crawl's stages applied to one micro-batch.
 
-Each reads only the stored rows near the batch and merges only the rows that it touches.
-``arrivals`` are the batch's documents as ``facts.read_arrivals`` gives them.
+What documents have said comes with the batch, from keyed state. Each catalog table is scanned once,
+for the stored rows near the batch, and only the rows that it touches are merged.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.navigation import may_be_template
+from shelfline.functions.sizes import size_reports
 from shelfline.operators import categories, frontier, pages, products
-from shelfline.operators.ids import assign_ids
-from shelfline.operators.joins import among, join_summary, union_all
+from shelfline.operators.ids import assign_ids, is_given_after
+from shelfline.operators.joins import among, apply_changes, bloom_filter, roughly_among, union_all
 from shelfline.operators.products import PRODUCT_KEY
-from shelfline.schemas import CATEGORY, INITIAL, PAGE, PRODUCT, SIZE, SUBMISSION, Table
+from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SUBMISSION, Table
 from shelfline.session import materialize, together
 from shelfline.sources.store import TableStore
-from shelfline.streaming import facts
-from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, SIZE_FACT, Arrivals
+from shelfline.streaming.facts import PRODUCT_FACT, PROFILE_FACT, Arrivals
 from shelfline.streaming.runner import Stream
 
 REJECTED_SUBMISSION = Table("rejected_submission", f"{SUBMISSION.ddl}, error string", key=("id",))
@@ -33,6 +35,26 @@ SUBMITTED_URL = Table("submitted_url", "url string")
 KNOWN_LINK = Table("known_link", "url string, link string, seen_at timestamp")
 
 
+def follow_pending_pages(stream: Stream) -> None:
+    """Note once which pages are pending, and the ids after which the stream's own rows begin."""
+    if not stream.is_new:
+        return
+    store, tables = stream.store, (PAGE, PRODUCT, SIZE)
+    pending = store.read(PAGE).where("NOT is_done").select("id", "url")
+    noted = {"followed_page": pending, "followed_urls": bloom_filter(pending, "url")}
+    _, *last_ids = together(
+        store.spark,
+        lambda: store.replace_all({stream.own(name): rows for name, rows in noted.items()}),
+        *(partial(store.last_id, table) for table in tables),
+    )
+    stream.note["last_ids"] = {table.name: last_id for table, last_id in zip(tables, last_ids)}
+
+
+def _is_own(stream: Stream, table: Table) -> Column:
+    """Whether a row was added since the stream's start."""
+    return is_given_after(stream.note["last_ids"][table.name])
+
+
 def register(store: TableStore, submissions: DataFrame) -> DataFrame:
     """Add the submitted categories that are new, and return them."""
     submissions = materialize(submissions.distinct())
@@ -41,15 +63,14 @@ def register(store: TableStore, submissions: DataFrame) -> DataFrame:
     return store.merge(CATEGORY, categories.new_categories(stored, submissions))
 
 
-def learn_profiles(store: TableStore, arrivals: Arrivals) -> DataFrame:
-    """Keep each url's newest usable profile, and return those that the batch touched."""
-    return facts.learn(store, PROFILE_FACT, arrivals.documents.where("profile_error IS NULL"))
-
-
 def settle(store: TableStore, arrivals: Arrivals, registered: DataFrame) -> DataFrame:
-    """Profile the categories that are new or whose document has arrived, and return them."""
-    urls = _urls(registered, learn_profiles(store, arrivals))
-    due = among(frontier.pending_categories(store.read(CATEGORY)), urls, ["url"])
+    """Profile the categories that are new or whose document has arrived, and return them.
+
+    A chain of templates leads to urls that the batch hasn't touched, so profiles are also kept as a
+    table, which only a batch with such a category reads.
+    """
+    urls = _urls(registered, store.merge(PROFILE_FACT, arrivals.profiles()))
+    due = materialize(among(frontier.pending_categories(store.read(CATEGORY)), urls, ["url"]))
     if due.isEmpty():
         return due.where("false")
     settled = categories.settle_profiles(due, store.read(PROFILE_FACT), F.col("fetched_at"))
@@ -62,8 +83,8 @@ def list_profile_errors(stream: Stream, arrivals: Arrivals, registered: DataFram
     store.merge(SUBMITTED_URL, registered)
     followed = _urls(
         frontier.pending_categories(stream.start.read(CATEGORY)),
-        store.read_near(SUBMITTED_URL, arrivals.fetches, "url"),
-        arrivals.fetches.where(may_be_template(F.col("url"))),
+        store.read_near(SUBMITTED_URL, failures, "url"),
+        failures.where(may_be_template(F.col("url"))),
     )
     list_errors(store, "category", failures, followed, registered)
 
@@ -77,20 +98,15 @@ def list_errors(
     store.merge(DOCUMENT_ERROR, fresh.unionByName(among(earlier, newly, ["url"])).distinct())
 
 
-def listings(arrivals: Arrivals) -> DataFrame:
-    linking = arrivals.documents.where("size(links) > 0")
-    return linking.selectExpr("url", "links", "first_at AS seen_at")
-
-
 def learn_links(store: TableStore, arrivals: Arrivals, profiled: DataFrame) -> DataFrame:
     """Keep the batch's links; return the new ones, and all of the ``profiled`` categories."""
     arrived = (
-        listings(arrivals)
+        arrivals.listings()
         .select("url", F.explode("links").alias("link"), "seen_at")
         .groupBy("url", "link")
         .agg(F.min("seen_at").alias("seen_at"))
     )
-    earlier = store.read_near(KNOWN_LINK, arrivals.documents, "url")
+    earlier = store.read_near(KNOWN_LINK, arrivals.listings(), "url")
     unseen = store.merge(KNOWN_LINK, arrived.join(earlier, ["url", "link"], "left_anti"))
     links = unseen.unionByName(frontier.near_listings(store.read(KNOWN_LINK), profiled))
     return pages.category_links(
@@ -98,73 +114,80 @@ def learn_links(store: TableStore, arrivals: Arrivals, profiled: DataFrame) -> D
     )
 
 
-def discover(stream: Stream, links: DataFrame) -> DataFrame:
-    """Add the pages of new ``links`` and backdate those of late listings; return both."""
-    store, links = stream.store, materialize(links)
-    page = store.read_near(PAGE, links, "url")
-    added = pages.new_pages(page, links, store.last_id(PAGE))
+def discover(stream: Stream, links: DataFrame, page: DataFrame) -> DataFrame:
+    """Add to ``page`` those of new ``links``, and backdate those of late listings; return both."""
+    added = pages.new_pages(page, links, stream.store.last_id(PAGE))
     backdated = (
-        page.join(stream.start.read_near(PAGE, links, "url"), "id", "left_anti")
+        page.where(_is_own(stream, PAGE))
         .join(links, ["category_id", "url"])
         .where("seen_at < created_at")
         .withColumn("created_at", F.col("seen_at"))
         .select(*PAGE.columns)
     )
-    return store.merge(PAGE, added.unionByName(backdated))
+    return stream.store.merge(PAGE, added.unionByName(backdated))
 
 
-def learn_products(store: TableStore, arrivals: Arrivals) -> None:
-    """Keep each url's newest loaded document and newest click, and each size's newest report."""
-    is_ready = F.col("product_error").isNull()
-    documents = arrivals.documents.where(is_ready | (F.col("state") != INITIAL))
-    sizes = arrivals.documents.where(is_ready).select("*", F.inline("sizes"))
-    together(
-        store.spark,
-        lambda: facts.learn(store, PRODUCT_FACT, documents),
-        lambda: facts.learn(store, SIZE_FACT, sizes),
-    )
-
+def followed(stream: Stream, page: DataFrame, urls: DataFrame) -> DataFrame:
+    """Those rows of ``page``, all near ``urls``, that were pending at the start or found since."""
+    listed = roughly_among(stream.store.read(stream.own("followed_page")), urls, "url")
+    marked = page.join(listed.selectExpr("id", "true AS was_pending"), "id", "left")
+    return marked.where(F.col("was_pending") | _is_own(stream, PAGE)).drop("was_pending")
 
-def followed_pages(stream: Stream, *touched: DataFrame) -> DataFrame:
-    """The pages with a url in ``touched`` that were pending at the start or were found since."""
-    urls = _urls(*touched)
-    closed = stream.start.read_near(PAGE, urls, "url").where("is_done")
-    page = stream.store.read_near(PAGE, urls, "url")
-    return materialize(among(page.join(closed, "id", "left_anti"), urls, ["url"]))
 
-
-def scrape(stream: Stream, due: DataFrame) -> None:
-    """Bring the products, sizes and flags of the ``due`` pages up to the facts."""
+def scrape(stream: Stream, due: DataFrame, known: DataFrame) -> None:
+    """Bring the products, sizes and flags of the ``due`` pages up to the ``known`` facts."""
     store, tasks = stream.store, due.selectExpr("id AS page_id", "url")
-    known = facts.known_products(store.read_near(PRODUCT_FACT, tasks, "url"))
-    # The facts cover all batches, so they are applied to the products as of the start. Only the
-    # ids that earlier batches gave are taken from the current table.
-    merged = products.merged_products(
-        stream.start.read_near(PRODUCT, tasks, "url"), join_summary(tasks, known, ["url"])
-    )
-    ids = store.read_near(PRODUCT, tasks, "url").select(*PRODUCT_KEY, "id")
-    rows = merged.drop("id").join(ids, PRODUCT_KEY, "left")
-    scraped = store.merge(PRODUCT, assign_ids(rows, PRODUCT_KEY, store.last_id(PRODUCT)))
-
-    owners = scraped.selectExpr("id AS product_id", "url")
-    reports = owners.join(store.read_near(SIZE_FACT, tasks, "url"), "url")
-    own_sizes = store.read_near(SIZE, owners, "product_id")
-    finished = due.where("NOT is_done").join(scraped.selectExpr("page_id AS id"), "id", "left_semi")
-    together(
-        store.spark,
-        lambda: store.merge(SIZE, products.changed_sizes(own_sizes, reports, store.last_id(SIZE))),
-        lambda: store.merge(PAGE, finished.withColumn("is_done", F.lit(True))),
-    )
-
+    product = store.read_near(PRODUCT, tasks, "url")
+    stored = product.select(*PRODUCT_KEY, "id", "created_at", "retry")
+    keys = tasks.join(known, "url", "left_semi").join(stored, PRODUCT_KEY, "left")
+    # The facts cover all batches, so a product of this stream is dated by them alone.
+    is_own, first, last = _is_own(stream, PRODUCT), F.col("first_at"), F.col("last_at")
+    columns = {
+        "is_done": F.lit(True),
+        "retry": F.expr("coalesce(retry, 0S)"),
+        "created_at": F.when(is_own, first).otherwise(F.col("created_at")),
+        "updated_at": F.when(~is_own | (first < last), last),
+    }
+    rows = assign_ids(keys, PRODUCT_KEY, store.last_id(PRODUCT)).join(known, "url")
+
+    def merge_products() -> None:
+        scraped = store.merge(PRODUCT, rows.withColumns(columns))
+        owners = scraped.selectExpr("id AS product_id", "url")
+        reports = owners.join(known, "url").select(
+            "product_id", F.inline(size_reports("all_size", "disabled_size"))
+        )
+        size = store.read_near(SIZE, owners, "product_id")
+        store.merge(SIZE, products.changed_sizes(size, reports, store.last_id(SIZE)))
+
+    finished = due.where("NOT is_done").join(known, "url", "left_semi")
+    flag = partial(store.merge, PAGE, finished.withColumn("is_done", F.lit(True)))
+    together(store.spark, merge_products, flag)
+
+
+def discover_and_scrape(
+    stream: Stream, arrivals: Arrivals, links: DataFrame, has_old_links: bool = False
+) -> None:
+    """Add the pages of the ``links``, and scrape these and the pages of the batch's documents.
 
-def scrape_with_found(stream: Stream, arrivals: Arrivals, found: DataFrame) -> None:
-    """Scrape the pages of the batch's documents, and the ``found`` ones from earlier documents."""
-    due = followed_pages(stream, arrivals.documents, found)
+    State answers only for the links of the batch's own listings. If the stream ``has_old_links``
+    too, product facts are also kept as a table, which only a batch that finds a page by one reads.
+    """
+    store, links = stream.store, materialize(links)
+    urls, known = _urls(arrivals.urls(), links), materialize(arrivals.products())
+    page = materialize(store.read_near(PAGE, urls, "url"))
+    found = discover(stream, links, page)
+    due = materialize(followed(stream, apply_changes(page, found), urls))
+    if has_old_links:
+        store.merge(PRODUCT_FACT, known)
+        asked = _urls(arrivals.listings().selectExpr("explode(links) AS url"), known)
+        if not (unasked := materialize(found.join(asked, "url", "left_anti"))).isEmpty():
+            earlier = among(store.read_near(PRODUCT_FACT, unasked, "url"), unasked, ["url"])
+            known = known.unionByName(materialize(earlier))
     failures = arrivals.failures("product", "product_error")
     together(
-        stream.store.spark,
-        lambda: scrape(stream, due),
-        lambda: list_errors(stream.store, "product", failures, due, found),
+        store.spark,
+        lambda: scrape(stream, due, known),
+        lambda: list_errors(store, "product", failures, due, found),
     )
 
 

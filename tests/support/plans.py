@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 # One task may finish an aggregate whose partial results the others have made.
 _UNSCALABLE = re.compile(
@@ -20,7 +21,9 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
     return session
 
 
-def plan_of(rows: DataFrame):
+def plan_of(rows: DataFrame | StreamingQuery):
+    if isinstance(rows, StreamingQuery):
+        return rows._jsq.streamingQuery().lastExecution().executedPlan()
     return rows._jdf.queryExecution().executedPlan()
 
 
@@ -30,17 +33,27 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not _UNSCALABLE.search(plan), plan
 
 
-def shuffles(rows: DataFrame) -> list[tuple[str, str]]:
-    """For each shuffle of the plan, the schema of what it moves and the plan below it."""
-    found, waiting = [], [plan_of(rows)]
+def _nodes(plan) -> Iterator:
+    waiting = [plan]
     while waiting:
         node = waiting.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
             node = node.initialPlan()
-        if node.nodeName() == "Exchange":
-            found.append((node.schema().catalogString(), node.toString()))
+        yield node
         waiting += map(node.children().apply, range(node.children().size()))
-    return found
+
+
+def shuffles(rows: DataFrame | StreamingQuery) -> list[tuple[str, str]]:
+    """For each shuffle of the plan, the schema of what it moves and the plan below it."""
+    exchanges = (node for node in _nodes(plan_of(rows)) if node.nodeName() == "Exchange")
+    return [(node.schema().catalogString(), node.toString()) for node in exchanges]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without joins, and count the rows that Parquet could not skip."""
+    rows.collect()
+    scans = (node for node in _nodes(plan_of(rows)) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 @contextmanager

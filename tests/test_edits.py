@@ -67,3 +67,10 @@ def test_plain_values_get_ids_that_were_never_in_use(spark, tmp_path):
     catalog = written(spark, folder)
     assert sorted(model.column(catalog["category"], "url")) == ["a", "b"]
     assert_same_rows(catalog["product_page"], [orphan])
+
+
+def test_adds_beyond_the_last_id_are_rejected(spark, tmp_path):
+    folder = write_tables(tmp_path, category=[catalog_row(CATEGORY, id=2**63 - 2)])
+    receipts = edit_categories(spark, folder, folder, add_urls=["", "a", "b"])
+    answers = sorted(receipts.select("ref", "outcome", "new_id").collect())
+    assert answers == [(1, "rejected", None), (2, "added", 2**63 - 1), (3, "rejected", None)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators import frontier
 from shelfline.plans import crawl, maintenance
@@ -52,6 +53,9 @@ def test_new_descriptions_cross_one_shuffle_in_an_upsert(spark, odd):
     assert "Join" not in below and not any("LeftOuter" in plan for plan in moved)
 
 
-def test_html_crosses_one_shuffle_in_a_stream(spark, odd):
-    (below,) = shuffles_with("html", stream_category_refresh, spark, odd)
-    assert "fetched_at" in below.partition("\n")[0]
+def test_a_stream_shuffles_only_what_each_task_has_merged(spark, odd, monkeypatch):
+    queries = []
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: queries.append(query))
+    assert not shuffles_with("html", stream_category_refresh, spark, odd)
+    (moved,) = (schema for schema, _ in shuffles(queries[0]) if ":string" in schema)
+    assert moved == "struct<url:string,lane:int,payload:binary>"

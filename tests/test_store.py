@@ -58,7 +58,7 @@ def test_a_second_writer_is_refused(spark, source):
     first.commit(writer="first")
     with pytest.raises(FileExistsError):
         second.commit(writer="second")
-    assert TableStore(spark, source, source).notes == {"writer": "first"}
+    assert TableStore(spark, source, source).notes == {"writer": "first", "written": {}}
 
 
 def test_merges_and_deletes_behave_like_a_dict(spark, source):
