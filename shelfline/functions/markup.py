@@ -127,7 +127,7 @@ class Matcher:
 
     def values(self, html: str | None, url: str) -> list:
         """For each rule its value, None without a match, or the list of all its values."""
-        document, matches = self._scan(html or "", url)
+        document, matches = self.scan(html or "", url)
         found = []
         for bit, take, rule in self._rules:
             places = matches.get(bit, ())
@@ -137,7 +137,7 @@ class Matcher:
                 found.append(take(document, places[0], rule.attribute) if places else None)
         return found
 
-    def _scan(self, html: str, url: str) -> tuple["Document", dict[int, list[int]]]:
+    def scan(self, html: str, url: str) -> tuple["Document", dict[int, list[int]]]:
         pieces, known = MARKUP.split(html), self._tags.get
         tags, ends, matches = [None] * len(pieces), [len(pieces)] * len(pieces), {}
         # The innermost open element: its name and place, the steps that any descendant may match,

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.markup import Rule, Step
 from shelfline.functions.prices import clean_price
-from shelfline.functions.text import fit_to_column, or_empty
+from shelfline.functions.text import fit_to_column
 from shelfline.operators import extract
+from shelfline.operators.elements import step_fields, with_elements
 from shelfline.operators.joins import join_summary, roughly_among
 from shelfline.operators.snapshots import initial_snapshots
 from shelfline.session import materialize
@@ -33,15 +33,9 @@ COMPANIONS = {"description_html": "description_text"}
 # One url in this many is kept out of the vote, to test the proposals on.
 HELD_OUT_ONE_IN = 3
 
-# A step can recognise an element by a *mark*, such as ``class=Price``, in these attributes.
-MARKED_BY = ("class", "id", "itemprop")
-EVERY_ELEMENT = {
-    "extent": Rule([Step()], "extent", every=True),
-    "text": Rule([Step()], "text", every=True),
-    "source": Rule([Step()], "inner_html", every=True),
-    "src": Rule([Step()], "link", "src", every=True),
-    **{name: Rule([Step()], "attribute", name, every=True) for name in MARKED_BY},
-}
+
+def is_held_out() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
 
 
 def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
@@ -50,10 +44,13 @@ def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFra
     ``rule`` is JSON for ``rules_from_data``, null if no element shows the known values. ``votes``
     counts the elements that proposed it. ``agreement`` is the share of the ``tested`` held-out
     documents in which it finds the stored value, so a real change of value counts against it.
+
+    A document that isn't ready by the old rule counts as broken if it holds the stored name, and
+    the new rule for ``ready`` then asks for what encloses the name. A field gets one rule, so for
+    several layouts side by side see ``wrappers``.
     """
-    is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
     broken = materialize(_broken_documents(product, snapshots, site))
-    broken = broken.withColumn("is_held_out", is_held_out)
+    broken = broken.withColumn("is_held_out", is_held_out())
     # Of equals, the one wins whose source is the stored one too, then the nearer anchor.
     fewer = (-F.col(count) for count in ("agreeing", "found_first", "verbatim"))
     rank = F.struct(*fewer, "distance", "anchor", "mark")
@@ -63,19 +60,24 @@ def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFra
         .agg(F.min_by(F.struct("anchor", "mark", "votes", "agreeing"), rank).alias("best"))
     )
     counts = (
-        broken.select("is_held_out", F.explode(F.map_keys("known")).alias("field"))
-        .groupBy("field")
+        broken.selectExpr(
+            "is_held_out",
+            "explode(array_append(map_keys(known), if(ready IS NULL, 'ready', NULL))) AS counted",
+        )
+        .groupBy("counted")
         .agg(F.count("*").alias("broken"), F.count_if("is_held_out").alias("tested"))
     )
     rules = [
-        {"name": name, "field": COMPANIONS.get(name, name), "take": take, "attribute": attribute}
-        for name, (_, take, attribute, _) in site.pick(*KNOWN_VALUES, *COMPANIONS).items()
+        {"name": name, "counted": COMPANIONS.get(name, name), "take": take, "attribute": attribute}
+        for name, (_, take, attribute, _) in site.pick("ready", *KNOWN_VALUES, *COMPANIONS).items()
     ]
-    steps = F.array(_step(F.col("best.anchor")), _step(F.col("best.mark")))
+    marks = F.expr("if(name = 'ready', array(best.anchor), array(best.anchor, best.mark))")
+    steps = F.transform(marks, lambda mark: F.struct(*step_fields(F.array(mark))))
     rule = F.to_json(F.struct(steps.alias("steps"), "take", "attribute"))
     return (
         product.sparkSession.createDataFrame(pa.Table.from_pylist(rules))
-        .join(counts, "field", "left")
+        .join(counts, "counted", "left")
+        .withColumn("field", F.expr("if(counted = 'ready' AND broken > 0, 'name', counted)"))
         .join(winners, "field", "left")
         .select(
             F.col("name").alias("field"),
@@ -83,21 +85,12 @@ def learn_rules(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFra
             F.when(F.col("best").isNotNull(), rule).alias("rule"),
             "best.votes",
             "tested",
-            F.try_divide("best.agreeing", "tested").alias("agreement"),
+            F.expr("if(name = 'ready', NULL, try_divide(best.agreeing, tested)) AS agreement"),
         )
         .fillna(0, ["broken", "votes", "tested"])
     )
 
 
-def _step(mark: Column) -> Column:
-    """The ``Step`` that recognises ``mark``, as plain data."""
-    attribute, value = (F.split(mark, "=", 2)[part] for part in (0, 1))
-    return F.struct(
-        F.when(attribute == "class", value).alias("classes"),
-        F.when(attribute != "class", F.create_map(attribute, value)).alias("attributes"),
-    )
-
-
 def _as_stored(field: Column, found: Column) -> Column:
     return (
         F.when(field == "price", fit_to_column("price_cleaned", clean_price(found)))
@@ -107,11 +100,13 @@ def _as_stored(field: Column, found: Column) -> Column:
 
 
 def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
-    """(url, html, known, description_html); ``known`` maps each missed field to its value."""
-    candidates = initial_snapshots(snapshots).where(extract.may_match("html", site.rules["ready"]))
+    """(url, html, ready, known, description_html); ``known`` has each missed field's value."""
+    candidates = initial_snapshots(snapshots).where("html <> ''")
     documents = roughly_among(candidates, product, "url").select("url", "html").distinct()
     rules = {field: site.rules[field]._replace(take="exists") for field in KNOWN_VALUES}
-    found = extract.scan_ready(documents.withColumn("source", F.col("html")), site, rules)
+    kept = documents.withColumn("source", F.col("html"))
+    found = extract.scan(kept, html=site.pick("ready") | rules)
+    found = found.withColumn("name", F.when(F.col("ready"), F.col("name")))
     incomplete = found.where(" OR ".join(f"{field} IS NULL" for field in rules))
 
     recency = F.struct(F.coalesce("updated_at", "created_at"), "id")
@@ -126,17 +121,9 @@ def _broken_documents(product: DataFrame, snapshots: DataFrame, site: Site) -> D
         join_summary(incomplete, stored, ["url"])
         .withColumn("known", F.map_filter(F.expr(f"map({missed})"), lambda _, value: value != ""))
         .where("size(known) > 0")
-        .selectExpr("url", "source AS html", "known", "stored.description_html")
-    )
-
-
-def _with_marks(element: Column) -> Column:
-    classes = F.regexp_extract_all(or_empty(element["class"]), F.lit(r"\S+"), 0)
-    marks = F.concat(
-        F.transform(classes, lambda name: F.concat(F.lit("class="), name)),
-        F.array(*(F.concat(F.lit(f"{name}="), element[name]) for name in MARKED_BY[1:])),
+        .where("ready OR stored.name <> '' AND contains(source, stored.name)")
+        .selectExpr("url", "source AS html", "ready", "known", "stored.description_html")
     )
-    return element.withField("marks", F.array_distinct(F.filter(marks, lambda m: m.isNotNull())))
 
 
 def _proposals(documents: DataFrame) -> DataFrame:
@@ -148,26 +135,28 @@ def _proposals(documents: DataFrame) -> DataFrame:
     field, hit, anchor, mark = map(F.col, ("field", "hit", "anchor", "mark"))
 
     def shows_value(element: Column) -> Column:
-        shown = F.when(field == "picture", element.src).otherwise(element.text)
+        shown = F.when(field == "picture", element.link).otherwise(element.text)
         return _as_stored(field, shown) == F.col("value")
 
     def ancestors(inner: Column) -> Column:
-        start = inner.extent[0]
-        return F.filter("elements", lambda e: (e.extent[0] < start) & (start < e.extent[1]))
+        places = F.slice(inner.lineage, 1, F.size(inner.lineage) - 1)
+        return F.transform(places, lambda place: F.col("elements")[place])
+
+    def place(element: Column) -> Column:
+        return F.element_at(element.lineage, -1)
 
     def anchors(element: Column) -> Column:
         return F.array_distinct(F.flatten(ancestors(element).marks))
 
     def is_reached_earlier(other: Column) -> Column:
-        is_like = (other.extent[0] < hit.extent[0]) & F.array_contains(other.marks, mark)
+        is_like = (place(other) < place(hit)) & F.array_contains(other.marks, mark)
         return is_like & F.array_contains(anchors(other), anchor)
 
     anchoring = F.filter(ancestors(hit), lambda element: F.array_contains(element.marks, anchor))
     nearest = F.element_at(anchoring, -1)
     is_verbatim = fit_to_column("description_html", hit.source) == F.col("description_html")
     return (
-        extract.scan(documents, html=EVERY_ELEMENT)
-        .withColumn("elements", F.transform(F.arrays_zip(*EVERY_ELEMENT), _with_marks))
+        with_elements(documents, with_values=True)
         .select("*", F.explode("known").alias("field", "value"))
         .withColumn("hit", F.explode(F.filter("elements", shows_value)))
         .withColumn("anchor", F.explode(anchors(hit)))
@@ -179,7 +168,7 @@ def _proposals(documents: DataFrame) -> DataFrame:
             F.expr("count_if(is_first AND NOT is_held_out) AS found_first"),
             F.expr("count_if(is_first AND is_held_out) AS agreeing"),
             F.count_if(is_verbatim).alias("verbatim"),
-            F.avg(hit.extent[0] - nearest.extent[0]).alias("distance"),
+            F.avg(place(hit) - place(nearest)).alias("distance"),
         )
         .where("votes > 0")
     )

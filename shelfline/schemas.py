@@ -82,6 +82,7 @@ SIZE = Table(
 CATALOG = (CATEGORY, PAGE, PRODUCT, SIZE)
 
 SNAPSHOT = Table("html_snapshot", "url string, html string, fetched_at timestamp, state string")
+REDESIGN_SNAPSHOT = SNAPSHOT._replace(name="redesign_snapshot")
 RESPONSE = Table(
     "raw_response",
     "url string, fetched_at timestamp, status int, content_type string, body binary",
