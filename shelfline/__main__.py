@@ -36,6 +36,8 @@ OPTIONS = {
     "rules": {"type": lambda path: rules_from_data(_json_file(path)), "help": "JSON file"},
     "options": {"type": _json_file, "help": "JSON file with JDBC properties, such as the login"},
     "category_ids": {"type": int, "nargs": "+"},
+    "boundaries": {"type": datetime.fromisoformat, "nargs": "*", "help": "ISO 8601 times"},
+    "afresh": {"action": "store_true"},
     "add_urls": {"nargs": "+"},
     "remove_ids": {"type": int, "nargs": "+"},
     "browser_grid": {"help": "address of a Selenium grid that renders product pages"},

@@ -16,6 +16,7 @@ from shelfline.schemas import CATALOG, CATEGORY, EXPORT_REQUEST, PAGE, PRODUCT,
 from shelfline.session import materialize, together
 from shelfline.sources import publication
 from shelfline.sources.feed_files import read_feeds, write_feeds
+from shelfline.sources.shelves import read_categories
 from shelfline.sources.store import TableStore, read_table, read_tables
 
 FEED_TABLES = (PAGE, PRODUCT, SIZE)
@@ -117,7 +118,7 @@ def category_blocks(
         tables = map(store.read, FEED_TABLES)
     else:
         chosen = store.spark.createDataFrame(zip(set(category_ids)), "category_id bigint")
-        tables = store.read_below(chosen)
+        tables = map(read_categories(store, category_ids).get, FEED_TABLES)
     return feed.feed_blocks(feed.with_terms(chosen, gender, course, margin), *tables, order_by)
 
 

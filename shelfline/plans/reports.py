@@ -8,12 +8,17 @@ from shelfline.functions.prices import DEFAULT_COURSE, DEFAULT_MARGIN
 from shelfline.functions.times import DEFAULT_RUN_TIME
 from shelfline.operators import assortment, constraints, progress, sketches, snapshots
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT
+from shelfline.sources.shelves import read_categories
 from shelfline.sources.store import TableStore, read_tables
 
 
-def category_progress(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How far the scraping of each category with pages has come."""
-    return progress.category_progress(*read_tables(spark, input_dir, PAGE, PRODUCT))
+def category_progress(
+    spark: SparkSession, input_dir: str, category_ids: list[int] | None = None
+) -> DataFrame:
+    """How far the scraping of each category with pages has come, or of ``category_ids``."""
+    store = TableStore(spark, input_dir, input_dir)
+    read = store.read if category_ids is None else read_categories(store, category_ids).get
+    return progress.category_progress(read(PAGE), read(PRODUCT))
 
 
 def category_overview(spark: SparkSession, input_dir: str) -> DataFrame:
