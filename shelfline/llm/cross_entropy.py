@@ -5,9 +5,10 @@ They are matched: one order, one smoothing, one vocabulary of all words of the c
 scaled to one size. A document is scored without its own counts, so neither model just recalls it.
 
 The counts grow with the corpus, so they are neither collected nor broadcast. Documents are encoded
-in *blocks*. A block sends each of its distinct n-grams, as a 64-bit hash, to the *shard* that owns
-the hash, and gets the corpus totals back. However frequent an n-gram is, it travels once for each
-block, and what a block has for one shard travels as one compressed row.
+in *blocks*. A block sends each of its distinct n-grams, as a 64-bit hash, towards the shard that
+owns the hash, and the corpus totals come back the same way. The stops on the way (see ``routing``)
+add up what they hear, and what one has for the next travels as one compressed row. Rows thus grow
+in step with the corpus, and no stop hears of a frequent n-gram more often than of its senders.
 """
 
 import math
@@ -25,12 +26,15 @@ from xxhash import xxh3_64_intdigest
 
 from shelfline.llm.batches import offsets_of, run_offsets, scramble, text_runs
 from shelfline.llm.columns import whole_text
+from shelfline.llm.routing import MAX_FAN_OUT, Routes
 from shelfline.session import materialize, parallelism
 
 # Ends every document. It mixes signs and a letter, so no token can be taken for it.
 END = "</s>"
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<int>, words array<bigint>, tokens binary"
+_ASKS = "stop bigint, asker bigint, counts binary"
+_ANSWERS = "stop bigint, asker bigint, totals binary"
 _LOSSES = (
     "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 )
@@ -65,6 +69,7 @@ def cross_entropy_difference(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 << 20,
     shard_grams: int = 1 << 21,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """One row for each row of ``docs``, with its likeness to those whose id is among ``targets``.
 
@@ -74,8 +79,8 @@ def cross_entropy_difference(
 
     A null or empty text is the end mark alone. Every row counts as a document, also a repeated
     one, and one with a null ``doc_id`` is no target. Without other target documents the score is 0.
-    Other columns are ignored. ``block_bytes`` and ``shard_grams`` size the work that a task holds
-    at a time, and don't change the result.
+    Other columns are ignored. The last three parameters size the work that a task holds at a time,
+    and don't change the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     encoded = texts.mapInArrow(lambda rows: map(_encode, text_runs(rows, block_bytes)), _BLOCKS)
@@ -84,21 +89,21 @@ def cross_entropy_difference(
     corpus = _measure(blocks, members)
     blocks = blocks.join(members.select("block", "target_rows"), "block")
     shards = math.ceil(smoothing.order * corpus.tokens[1] / shard_grams)
-    shards = max(shards, 2 * parallelism(docs.sparkSession))
+    routes = Routes.to(max(shards, 2 * parallelism(docs.sparkSession)), max_fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                yield _Block(batch.slice(row, 1), smoothing.order).counts_by_shard(shards)
+            for row, stop in enumerate(batch["stop"].to_pylist()):
+                block = _Block(batch.slice(row, 1), smoothing.order)
+                stops = routes.next_stops(stop, 0, block.keys)
+                yield from _asks(block.number, block.keys, block.counts(), stops).to_batches()
 
-    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        parts = [_unpack(part.as_py(), 2) for part in totals.sort_by("shard")["totals"]]
-        return _Block(block, smoothing.order).losses(np.hstack(parts), corpus, smoothing)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Block(block, smoothing.order).losses(_heard(answers), corpus, smoothing)
 
-    counts = blocks.mapInArrow(ask, "shard bigint, block bigint, counts binary")
-    totals = counts.groupBy("shard").applyInArrow(_add_up, "shard long, block long, totals binary")
-    asked = totals.withColumnRenamed("block", "asker").groupBy("asker")
-    losses = blocks.groupBy("block").cogroup(asked).applyInArrow(score, _LOSSES)
+    asks = blocks.withColumn("stop", routes.start("block")).mapInArrow(ask, _ASKS)
+    answers = _answered(asks, routes, 1).groupBy("asker")
+    losses = blocks.groupBy("block").cogroup(answers).applyInArrow(score, _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -141,16 +146,60 @@ def _measure(blocks: DataFrame, members: DataFrame) -> _Corpus:
     return _Corpus(blocks.select(F.explode("words")).distinct().count(), sizes[:2], sizes[2:])
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each block's counts with the totals of the same n-grams, in the same order."""
-    parts = [_unpack(part.as_py(), 3) for part in shard["counts"]]
-    offsets = offsets_of([part.shape[1] for part in parts])
-    keys = np.concatenate([np.cumsum(part[0]) for part in parts])
-    counts = np.hstack([part[1:] for part in parts])
-    grams = np.unique(keys, return_inverse=True)[1]
-    totals = np.array([np.bincount(grams, weights)[grams] for weights in counts], np.uint64)
-    answers = pa.array([_pack(totals[:, start:stop]) for start, stop in pairwise(offsets)])
-    return shard.select(["shard", "block"]).append_column("totals", answers)
+def _asks(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    """A row for each of the ``stops``: the gaps between its sorted keys, and their two counts."""
+    offsets = run_offsets(stops)
+    table = np.vstack([np.diff(keys, prepend=keys[:1]), counts])
+    table[0, offsets[:-1]] = keys[offsets[:-1]]
+    packed = [_pack(table[:, start:end]) for start, end in pairwise(offsets)]
+    askers = pa.repeat(asker, len(packed))
+    return pa.table({"stop": stops[offsets[:-1]], "asker": askers, "counts": packed})
+
+
+def _heard(answers: pa.Table) -> np.ndarray:
+    """The totals of an asker's keys, in their order."""
+    return np.hstack([_unpack(part.as_py(), 2) for part in answers.sort_by("stop")["totals"]])
+
+
+def _answered(asks: DataFrame, routes: Routes, level: int) -> DataFrame:
+    """For each of the ``asks``, the corpus totals of the same n-grams in the same order."""
+
+    def add_up(own: pa.Table) -> pa.Table:
+        stop = _Stop(own)
+        return stop.answers(stop.counts())
+
+    def ask_on(own: pa.Table) -> pa.Table:
+        stop, number = _Stop(own), own["stop"][0]
+        onward = routes.next_stops(number.as_py(), level, stop.keys)
+        return _asks(number, stop.keys, stop.counts(), onward)
+
+    def hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Stop(own).answers(_heard(answers))
+
+    by_stop = asks.groupBy("stop")
+    if level == routes.levels:
+        return by_stop.applyInArrow(add_up, _ANSWERS)
+    further = _answered(by_stop.applyInArrow(ask_on, _ASKS), routes, level + 1)
+    return by_stop.cogroup(further.groupBy("asker")).applyInArrow(hand_back, _ANSWERS)
+
+
+class _Stop:
+    """The asks that reach one stop, and the sorted ``keys`` of all their n-grams."""
+
+    def __init__(self, asks: pa.Table):
+        self.askers = asks.select(["stop", "asker"])
+        self.parts = [_unpack(part.as_py(), 3) for part in asks["counts"]]
+        keys = np.concatenate([np.cumsum(part[0]) for part in self.parts])
+        self.keys, self.grams = np.unique(keys, return_inverse=True)
+
+    def counts(self) -> np.ndarray:
+        counts = np.hstack([part[1:] for part in self.parts])
+        return np.array([np.bincount(self.grams, weights) for weights in counts], np.uint64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        bounds = pairwise(offsets_of([part.shape[1] for part in self.parts]))
+        packed = [_pack(totals[:, self.grams[start:end]]) for start, end in bounds]
+        return self.askers.append_column("totals", pa.array(packed))
 
 
 class _Block:
@@ -175,20 +224,14 @@ class _Block:
         # For each order and token, the place of its n-gram among the sorted keys.
         self.grams = [ranks[places].astype(np.int32) for places in grams]
 
-    def counts_by_shard(self, shards: int) -> pa.RecordBatch:
-        """A row for each shard: the gaps between its sorted keys, and their two counts."""
+    def counts(self) -> np.ndarray:
+        """How often each of the keys occurs in the block's target documents, and in all."""
         in_target = np.repeat(self.targets, self.lengths)
-        table = np.zeros((3, len(self.keys)), np.int64)
+        table = np.zeros((2, len(self.keys)), np.int64)
         for grams in self.grams:
-            table[1] += np.bincount(grams[in_target], minlength=len(self.keys))
-            table[2] += np.bincount(grams, minlength=len(self.keys))
-        owners = ((self.keys >> 32) * shards >> 32).view(np.int64)
-        offsets = run_offsets(owners)
-        table[0, 1:] = np.diff(self.keys).view(np.int64)
-        table[0, offsets[:-1]] = self.keys[offsets[:-1]].view(np.int64)
-        counts = [_pack(table[:, start:stop]) for start, stop in pairwise(offsets)]
-        block = pa.repeat(self.number, len(counts))
-        return pa.record_batch({"shard": owners[offsets[:-1]], "block": block, "counts": counts})
+            table[0] += np.bincount(grams[in_target], minlength=len(self.keys))
+            table[1] += np.bincount(grams, minlength=len(self.keys))
+        return table.view(np.uint64)
 
     def losses(self, totals: np.ndarray, corpus: _Corpus, smoothing: Smoothing) -> pa.Table:
         """The documents' losses, given the (target, background) ``totals`` of the block's keys."""

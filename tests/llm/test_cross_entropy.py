@@ -5,7 +5,7 @@ from statistics import mean
 import pytest
 import regex
 
-from shelfline.llm import jobs
+from shelfline.llm import cross_entropy, jobs
 from shelfline.llm.cross_entropy import Smoothing, cross_entropy_difference
 from tests.llm.corpus import document, frame, odd_documents, prose, stored, with_clashes
 from tests.support.tables import rows_of
@@ -45,7 +45,11 @@ def loss(tokens: list[str], training: list[list[str]], size: int, words: int, fo
 
 @pytest.mark.parametrize(
     "form, sizes",
-    [(Smoothing(), {}), (Smoothing(3, 0.1, 5.0), {"block_bytes": 3000, "shard_grams": 2000})],
+    [
+        (Smoothing(), {}),
+        (Smoothing(3, 0.1, 5.0), {"block_bytes": 3000, "shard_grams": 2000}),
+        (Smoothing(), {"block_bytes": 3000, "shard_grams": 2000, "max_fan_out": 3}),
+    ],
 )
 def test_losses_agree_with_models_counted_without_the_document(spark, form, sizes):
     docs = with_clashes(frame(spark, DOCS), "target", "block", "score")
@@ -68,6 +72,19 @@ def test_losses_agree_with_models_counted_without_the_document(spark, form, size
     assert all((row["score"] < 0) == row["in_target"] for row in result if row["n_tokens"] == 301)
 
 
+def test_the_rows_of_each_exchange_grow_in_step_with_the_blocks(spark, monkeypatch):
+    levels, answered = [], cross_entropy._answered
+    monkeypatch.setattr(
+        cross_entropy, "_answered", lambda asks, *rest: levels.append(asks) or answered(asks, *rest)
+    )
+    for blocks in (60, 240):
+        docs = frame(spark, [document(n, prose(n, 50)) for n in range(blocks)])
+        cross_entropy_difference(docs, docs, block_bytes=1, shard_grams=120, max_fan_out=4)
+        # Straight from each block to each shard, there would be dozens of rows for a block.
+        assert all(blocks < asks.count() < 5 * blocks for asks in (levels[0], levels[-1]))
+        levels.clear()
+
+
 def test_no_documents_or_no_target(spark):
     assert not cross_entropy_difference(frame(spark, []), frame(spark, DOCS)).count()
     aimless = cross_entropy_difference(frame(spark, DOCS[:3]), frame(spark, []))
