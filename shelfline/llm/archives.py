@@ -223,7 +223,8 @@ def write_packages(
     Every row becomes a record, whose payload is the html in UTF-8, or empty if that is null. Of
     equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response,
     and the others revisit it. Rows that tie for that id are all responses; a null id sorts last.
-    A null url is ``about:blank``. Other columns are ignored.
+    A null url is ``about:blank``. A payload of any length is one record, held in memory whole, and
+    may overfill its package. Other columns are ignored.
 
     Tasks write the rows that they hold, in packages of about ``package_bytes``. Every attempt takes
     new names, and only finished attempts are listed: trust the list, not the folder.

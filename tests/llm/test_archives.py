@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from collections import Counter
 
@@ -34,9 +35,9 @@ CASES = [
 ROWS = [dict(zip(PAGES.names, case)) for case in CASES]
 
 
-def expected_report() -> Counter:
+def expected_report(cases: list[tuple] = CASES) -> Counter:
     report = Counter()
-    for page_id, _, html, original in CASES:
+    for page_id, _, html, original in cases:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "response" if original is None else "revisit"
@@ -70,6 +71,17 @@ def test_a_cut_off_file_is_refused():
             list(read_members(pa.BufferReader(data[:size])))
 
 
+def test_revisits_agree_with_comparing_all_payloads(spark, tmp_path):
+    draw = random.Random(0)
+    payloads = [None, "", *(prose(n, 3) for n in range(60))]
+    pages = [(page_id, "u", draw.choice(payloads)) for page_id in draw.sample(range(-99, 999), 300)]
+    firsts = [min(o[0] for o in pages if (o[2] or "") == (page[2] or "")) for page in pages]
+    cases = [(*page, None if first == page[0] else first) for page, first in zip(pages, firsts)]
+    table = pa.Table.from_pylist([dict(zip(PAGES.names, page)) for page in pages], PAGES)
+    report = rows_of(jobs.archive_pages(spark, write_folder(tmp_path, pages=table)))
+    assert tally(report, *REPORT) == expected_report(cases)
+
+
 def test_the_job_reports_each_page_as_read_back(spark, tmp_path):
     folder = write_folder(tmp_path, pages=pa.Table.from_pylist(ROWS, PAGES))
     assert tally(rows_of(jobs.archive_pages(spark, folder)), *REPORT) == expected_report()

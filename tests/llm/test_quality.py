@@ -101,13 +101,13 @@ def test_a_large_host_spares_neither_a_passage_nor_a_common_footer(spark):
 
 def test_a_text_of_very_many_lines_takes_no_quadratic_time(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
-    text = "\n".join([*(str(n).translate(letters) for n in range(200_000)), "one and the same end"])
-    docs = [document(n, text[-30:] if n else text) for n in range(5)]
+    text = "".join(f"{n}\n".translate(letters) for n in range(200_000))
+    docs = [document(n, text * (n == 0) + "the very same end") for n in range(5)]
     started = time.monotonic()
     result = rows_of(remove_frequent_lines(measure_texts(frame(spark, docs)), F.col("source")))
     # Comparing all lines with each other would take half an hour.
     assert time.monotonic() - started < 120
-    assert tally(result, "n_words", "n_removed_lines", "depleted")[200_004, 2, False] == 1
+    assert tally(result, "n_words", "n_removed_lines", "depleted")[200_004, 1, False] == 1
 
 
 def test_no_documents(spark):
