@@ -99,11 +99,13 @@ def newest_claims(readings: DataFrame) -> DataFrame:
             for frame in frames:
                 yield pd.DataFrame({"url": None, "json": frame["payload"].map(bytes.decode)})
             return
-        register = Register.unpacked(state.get[0]) if state.exists else Register()
+        stored = state.get[0] if state.exists else None
+        register = Register.unpacked(stored) if stored else Register()
         for frame in frames:
             register = Register.merged([register, *map(Register.unpacked, frame["payload"])])
         if register.documents:
-            state.update((register.packed(),))
+            if (payload := register.packed()) != stored:
+                state.update((payload,))
             yield pd.DataFrame({"url": [url], "json": [register.slots()]})
 
     ordered = readings.select("url", "time", "html", "claims", "asks", "event")

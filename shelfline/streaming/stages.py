@@ -1,7 +1,7 @@
 """The crawl's stages applied to one micro-batch.
 
-What documents have said comes with the batch, from keyed state. Each catalog table is scanned once,
-for the stored rows near the batch, and only the rows that it touches are merged.
+What documents have said comes with the batch, from keyed state. Pages, products and sizes are each
+scanned once, for the stored rows near the batch, and only the rows that it touches are merged.
 """
 
 from functools import partial

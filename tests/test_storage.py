@@ -174,6 +174,9 @@ def test_the_view_opens_each_log_file_once_and_late_rows_count(spark, odd, tmp_p
         current = rows_of(documents.refresh_current_documents(spark, folder, folder))
         spoil(folder.glob("html_snapshot.parquet/*"))
     assert_same_rows(current, run_sql(statements()["latest_snapshots"], odd).to_pylist())
+    view = read_table(without_broadcasts(spark), folder, "current_document")
+    moved = shuffles(snapshots.documents_among(view, view.sparkSession.sql("SELECT 'a' AS url")))
+    assert all("LeftSemi" in below for schema, below in moved if "html" in schema)
 
 
 def test_a_second_cycle_scrapes_from_old_documents_without_opening_them(spark, tmp_path):
