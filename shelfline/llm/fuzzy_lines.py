@@ -19,15 +19,14 @@ from shelfline.llm.batches import text_runs, united, whole_groups
 from shelfline.llm.columns import document_key, text_without, whole_text, with_lookup
 from shelfline.llm.hamming import TILE_ROWS
 from shelfline.llm.levenshtein import Texts
-from shelfline.llm.line_blocks import RUN_BYTES, describe_lines, find_suspects
+from shelfline.llm.line_blocks import describe_lines, find_suspects
 from shelfline.llm.line_prints import PAIR_GAPS, Reach, Rings, in_pieces, normal_lines
 from shelfline.operators.components import connected_components, label_groups
 from shelfline.operators.joins import join_summary, roughly_among
-from shelfline.session import distil, materialize, parallelism
+from shelfline.session import distil, materialize
 
-PAIRS_AT_ONCE = 1 << 15
-# Beyond this length, a quick test is worth trying even on lines that don't look very close.
-COSTLY_CHARS = 1000
+RUN_BYTES = 12 << 20
+PAIRS_AT_ONCE = 1 << 16
 # With the text at hand, a SimHash of twice the length tells apart lines that were close by chance.
 ALL_GAPS = (*PAIR_GAPS, 3, 4)
 
@@ -107,8 +106,7 @@ def _without(line_nos: Column) -> dict[str, Column]:
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, first_home, text) with the line in which each variant first occurs."""
     wanted, place = variants.select("id", "first_home", "first.*"), ["key", "line_no"]
-    holders = roughly_among(texts, wanted, "key")
-    lines = holders.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     nearby = roughly_among(lines, wanted, F.struct(*place)).dropDuplicates(place)
     return materialize(nearby.join(wanted, place).drop(*place))
 
@@ -166,12 +164,8 @@ def _verified(rows: DataFrame, bucket: Column, lines: DataFrame, likeness: _Like
             yield pa.record_batch({"node": ids[linked], "hub": ids[roots[linked]]})
 
     placed = rows.select(bucket.alias("bucket"), "home", "id", "component").join(lines, "id")
-    by_bucket = placed.repartition(parallelism(rows.sparkSession), "bucket")
-    return materialize(
-        by_bucket.sortWithinPartitions("bucket", "component").mapInArrow(
-            verify, "node bigint, hub bigint"
-        )
-    )
+    by_bucket = placed.repartition("bucket").sortWithinPartitions("bucket", "component")
+    return materialize(by_bucket.mapInArrow(verify, "node bigint, hub bigint"))
 
 
 def _roots(batch: pa.RecordBatch, likeness: _Likeness) -> np.ndarray:
@@ -186,25 +180,34 @@ def _roots(batch: pa.RecordBatch, likeness: _Likeness) -> np.ndarray:
     joined = np.flatnonzero(components[1:] == components[:-1])
     roots, waiting = united(np.arange(len(batch)), joined, joined + 1), np.zeros((3, 0), np.int64)
 
-    def settled(roots: np.ndarray) -> np.ndarray:
-        # The links among the closest quarter make most other pairs of a family needless.
-        apart = waiting[:, np.not_equal(*roots[waiting[:2]])]
-        for pairs in np.hsplit(apart[:2, np.argsort(apart[2])], [apart.shape[1] // 4]):
-            pairs = pairs[:, np.not_equal(*roots[pairs])]
-            roots = united(roots, *pairs[:, texts.are_similar(*pairs, min_similarity)])
-        return roots
-
     for pairs in _of_like_size(batch["bucket"].to_numpy(), texts.sizes, min_similarity):
         left, right = pairs
         meet_elsewhere = (first_homes[left] == first_homes[right]) & is_away[left]
         left, right = pairs = pairs[:, (roots[left] != roots[right]) & ~meet_elsewhere]
         bits = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int16) for word in words)
-        quick = pairs[:, (2 * bits <= budgets[left]) | (texts.sizes[left] > COSTLY_CHARS)]
-        roots = united(roots, *quick[:, texts.surely_similar(*quick, min_similarity)])
         waiting = np.hstack([waiting, np.vstack([pairs, bits])[:, bits <= budgets[left]]])
         if waiting.shape[1] >= PAIRS_AT_ONCE:
-            roots, waiting = settled(roots), waiting[:, :0]
-    return settled(roots)
+            roots, waiting = _settled(roots, waiting, texts, min_similarity), waiting[:, :0]
+    return _settled(roots, waiting, texts, min_similarity)
+
+
+def _settled(roots: np.ndarray, pairs: np.ndarray, texts: Texts, threshold: float) -> np.ndarray:
+    """The ``roots`` with the links among (left, right, differing bits) ``pairs``.
+
+    The closest pair of each component goes first, and then the closest between each two of them.
+    Their links make most of the others needless.
+    """
+    pairs = pairs[:2, np.argsort(pairs[2], kind="stable")]
+    for firsts in (
+        lambda ends: np.unique(ends.T, return_index=True)[1] // 2,
+        lambda ends: np.unique(ends.min(axis=0) << 32 | ends.max(axis=0), return_index=True)[1],
+        lambda ends: np.arange(ends.shape[1]),
+    ):
+        pairs = pairs[:, np.not_equal(*roots[pairs])]
+        chosen = firsts(roots[pairs])
+        due, pairs = pairs[:, chosen], np.delete(pairs, chosen, axis=1)
+        roots = united(roots, *due[:, texts.are_similar(*due, threshold)])
+    return roots
 
 
 def _of_like_size(buckets: np.ndarray, sizes: np.ndarray, ratio: float) -> Iterator[np.ndarray]:

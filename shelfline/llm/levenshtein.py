@@ -1,6 +1,5 @@
 """The edit similarity of two texts, and of many pairs of texts at once."""
 
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -9,8 +8,10 @@ from shelfline.llm.batches import offsets_of, ranks_in, run_offsets
 
 ANCHOR_CHARS = 8
 # Pairs of like length are worked on together if there are so many, in so many 64-bit lanes.
-MIN_PAIRS, MAX_LANES = 24, 4096
+MIN_PAIRS, MAX_LANES = 16, 4096
 MAX_MASKS = 1 << 22
+# From this length on, a greedy alignment of one pair costs less than its share of the lanes.
+COSTLY_CHARS = 256
 # Cutting equally much off the start or the end of two texts never raises their distance. These
 # percentages of the shorter are tried in turn, and the first ones cheaply rule out most pairs.
 CUTS = ((0, 62), (62, 0), (0, 0))
@@ -27,37 +28,39 @@ class Texts:
         numbers = np.cumsum(np.bincount(points) > 0, dtype=np.int32)
         self._letters, self._alphabet = numbers[points], int(numbers[-1]) + 1
 
-    def surely_similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-        """A quick test that passes no pair wrongly, and most of those with only a few edits."""
-        return self._each(_surely_similar, left, right, threshold)
-
-    def are_similar(self, left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    def are_similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
         """As the function of this name, for the pairs of texts with these numbers."""
-        longer = np.maximum(self.sizes[left], self.sizes[right])
-        order, verdicts = np.argsort(longer), np.zeros(len(left), bool)
-        for start, end in pairwise(run_offsets(np.frexp(longer[order] // 64)[1])):
+        sizes, ends = self.sizes[[left, right]], self._ends[[left, right]]
+        longer, verdicts = sizes.max(axis=0), np.zeros(len(left), bool)
+
+        def both(pair: int) -> tuple[str, str]:
+            return self._texts[left[pair]], self._texts[right[pair]]
+
+        for pair in np.flatnonzero(longer >= COSTLY_CHARS).tolist():
+            verdicts[pair] = _surely_similar(*both(pair), threshold)
+            if not verdicts[pair]:
+                start, end = _shared_ends(*both(pair))
+                sizes[:, pair] -= start + end
+                ends[:, pair] -= end
+        order = np.flatnonzero(~verdicts)[np.argsort(sizes[0, ~verdicts])]
+        for start, end in pairwise(run_offsets(np.frexp(sizes[0, order] // 64)[1])):
             pairs = order[start:end]
-            if len(pairs) < MIN_PAIRS:
-                verdicts[pairs] = self._each(are_similar, left[pairs], right[pairs], min_similarity)
-                continue
             for cuts in CUTS:
-                distances = self._distances(left[pairs], right[pairs], cuts)
-                pairs = pairs[(longer[pairs] - distances) / longer[pairs] >= min_similarity]
+                if len(pairs) < MIN_PAIRS:
+                    pairs = [pair for pair in pairs if are_similar(*both(pair), threshold)]
+                    break
+                distances = self._distances(sizes[:, pairs], ends[:, pairs], cuts)
+                pairs = pairs[(longer[pairs] - distances) / longer[pairs] >= threshold]
             verdicts[pairs] = True
         return verdicts
 
-    def _each(self, test: Callable, left: np.ndarray, right: np.ndarray, *more) -> np.ndarray:
-        pairs = zip(left.tolist(), right.tolist())
-        return np.array([test(self._texts[a], self._texts[b], *more) for a, b in pairs], bool)
-
-    def _distances(self, left: np.ndarray, right: np.ndarray, cuts: tuple) -> np.ndarray:
-        sizes = self.sizes[[left, right]]
+    def _distances(self, sizes: np.ndarray, ends: np.ndarray, cuts: tuple) -> np.ndarray:
         off_start, off_end = (percent * sizes.min(axis=0) // 100 for percent in cuts)
-        sizes, ends = sizes - off_start - off_end, self._ends[[left, right]] - off_end
+        sizes, ends = sizes - off_start - off_end, ends - off_end
         lanes = min(MAX_LANES, MAX_MASKS // self._alphabet)
         bounds = run_offsets(np.cumsum(sizes[0] // 64 + 1) // lanes)
-        distances = np.zeros(len(left), np.int64)
-        for start, end in pairwise(bounds if len(left) else []):
+        distances = np.zeros(sizes.shape[1], np.int64)
+        for start, end in pairwise(bounds):
             distances[start:end] = self._wavefront(*sizes[:, start:end], *ends[:, start:end])
         return distances
 
@@ -112,7 +115,8 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
         return False
     if _surely_similar(left, right, min_similarity):
         return True
-    left, right = _differing_parts(left, right)
+    start, end = _shared_ends(left, right)
+    left, right = left[start : -end or None], right[start : -end or None]
     cuts = ([percent * min(len(left), len(right)) // 100 for percent in own] for own in CUTS)
     rests = (slice(off_start, -off_end or None) for off_start, off_end in cuts)
     return all(suffices(edit_distance(left[rest], right[rest])) for rest in rests)
@@ -134,11 +138,10 @@ def _surely_similar(left: str, right: str, min_similarity: float) -> bool:
     return (longer - cost) / longer >= min_similarity
 
 
-def _differing_parts(left: str, right: str) -> tuple[str, str]:
-    """The two texts without the start and the end that they share."""
-    start = _shared_start(left, right)
-    end = _shared_start(left[start:][::-1], right[start:][::-1])
-    return left[start : len(left) - end], right[start : len(right) - end]
+def _shared_ends(left: str, right: str) -> tuple[int, int]:
+    """How long a start and an end the texts share, short of all of either."""
+    start = _shared_start(left[:-1], right[:-1])
+    return start, _shared_start(left[:start:-1], right[:start:-1])
 
 
 def _shared_start(left: str, right: str) -> int:

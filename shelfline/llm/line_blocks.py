@@ -98,6 +98,8 @@ def find_suspects(lines: DataFrame, max_distance: int, bucket_rows: int) -> Data
     with _short_lived_shuffles(spark):
         for first in range(passes):
             part = lines.select("id", "print", F.concat(*PARTS[first::passes]).alias("blocks"))
+            # Files are split by their whole size, of which a pass reads only a little.
+            part = part.coalesce(math.ceil(shards / 4))
             found.append(materialize(_join(part, crowded, shards, max_distance, bucket_rows)))
     return union_all(found).distinct()
 
