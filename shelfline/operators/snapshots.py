@@ -21,7 +21,7 @@ SMALL_LOG_BYTES = 1 << 25
 _FETCH = ["url", "state", "fetched_at"]
 
 # Rows with the wanted urls, or a function that drops the unwanted ones of any rows with a url.
-Wanted = DataFrame | Callable[[DataFrame], DataFrame] | None
+Wanted = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _newest(only: Column | None = None) -> Column:
     return F.max(version if only is None else F.when(only, version))
 
 
-def newest_fetches(log: DataFrame, wanted: Wanted = None) -> DataFrame:
+def newest_fetches(log: DataFrame, wanted: Wanted | None = None) -> DataFrame:
     """The rows of the Parquet scan ``log`` at the last instant of their url and state.
 
     The winners are picked without reading any html, and become a bitmap over each file's row
@@ -125,29 +125,24 @@ def superseding(arrived: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def current_documents(
-    log: DataFrame, wanted: Wanted = None, with_thumbnail: bool = False
+    log: DataFrame, wanted: Wanted | None = None, with_thumbnail: bool = False
 ) -> DataFrame:
     """Each url's current initial document in a Parquet scan, for the ``wanted`` urls or for all.
 
     ``with_thumbnail`` adds ``thumb_html``, the current document after the thumbnail click.
     Only these, and any that tie with them, carry their html into the one shuffle.
     """
-    return _by_url(newest_fetches(_in_states(log, with_thumbnail), wanted), with_thumbnail)
-
-
-def documents_among(latest: DataFrame, wanted: Wanted, with_thumbnail: bool = False) -> DataFrame:
-    """As ``current_documents``, from rows that hold no older versions."""
-    rows = _in_states(latest, with_thumbnail)
-    if callable(wanted):
-        return _by_url(wanted(rows), with_thumbnail)
-    return among(_by_url(roughly_among(rows, wanted, "url"), with_thumbnail), wanted, ["url"])
+    newest = newest_fetches(_in_states(log, with_thumbnail), wanted)
+    return documents_by_url(newest, with_thumbnail)
 
 
 def _in_states(snapshots: DataFrame, with_thumbnail: bool) -> DataFrame:
     return snapshots.where(F.col("state").isin(INITIAL, *[SECOND_THUMBNAIL] * with_thumbnail))
 
 
-def _by_url(versions: DataFrame, with_thumbnail: bool) -> DataFrame:
+def documents_by_url(versions: DataFrame, with_thumbnail: bool = False) -> DataFrame:
+    """As ``current_documents``, from any rows; all of their html is sorted and shuffled."""
+    versions = _in_states(versions, with_thumbnail)
     if not with_thumbnail:
         return versions.groupBy("url").agg(_newest().alias("newest")).select("url", "newest.*")
     states = (INITIAL, SECOND_THUMBNAIL)

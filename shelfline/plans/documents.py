@@ -7,7 +7,7 @@ from shelfline.operators import extract, rule_learning, snapshots
 from shelfline.schemas import PRODUCT, RESPONSE, SNAPSHOT, WEB_PAGE
 from shelfline.session import new_shared_folder
 from shelfline.site import ARTICLE_RULES, SHOP, Site
-from shelfline.sources.document_view import refresh_view
+from shelfline.sources.document_view import CURRENT_DOCUMENT, refresh_view
 from shelfline.sources.store import TableStore, read_table
 from shelfline.sources.web import read_saved_pages
 
@@ -54,9 +54,9 @@ def refresh_current_documents(
     The crawl's stages use this view wherever a folder has one.
     """
     store = TableStore(spark, input_dir, output_dir)
-    current = refresh_view(store)
+    refresh_view(store)
     store.commit()
-    return current.select("url", "state", "fetched_at", "html")
+    return store.read(CURRENT_DOCUMENT).select("url", "state", "fetched_at", "html")
 
 
 def compact_snapshot_history(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfline.functions.times import DEFAULT_RUN_TIME, instant
 from shelfline.operators import categories, extract, frontier, pages, products
 from shelfline.operators.constraints import check_constraints
-from shelfline.operators.snapshots import Wanted, current_documents, documents_among
+from shelfline.operators.snapshots import Wanted, current_documents
 from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT, SUBMISSION, Table
 from shelfline.session import materialize, scratch_scope, together
 from shelfline.site import SHOP, Site
-from shelfline.sources.document_view import has_view, refresh_view, start_view
+from shelfline.sources.document_view import has_view, start_view, viewed_documents
 from shelfline.sources.store import TableStore
 
 STAGES = ("register", "profile", "discover", "scrape", "finish_scrape", "audit")
@@ -128,7 +128,7 @@ class Crawl:
 
     def _documents(self, wanted: Wanted, with_thumbnail: bool = False) -> DataFrame:
         if has_view(self.store):
-            return documents_among(refresh_view(self.store), wanted, with_thumbnail)
+            return viewed_documents(self.store, wanted, with_thumbnail)
         return current_documents(self.store.read(SNAPSHOT), wanted, with_thumbnail)
 
     def _run_stage(self, stage: str) -> None:

@@ -5,12 +5,14 @@ disagree. A new file counts whatever the age of its rows, and the log's old file
 """
 
 import re
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfline.operators.snapshots import superseding
+from shelfline.operators.joins import among, roughly_among
+from shelfline.operators.snapshots import Wanted, documents_by_url, superseding
 from shelfline.schemas import SNAPSHOT, Table
 from shelfline.sources.store import TableStore
 
@@ -29,8 +31,8 @@ def start_view(store: TableStore) -> None:
         store.declare(ABSORBED_FILE)
 
 
-def refresh_view(store: TableStore) -> DataFrame:
-    """Merge in what the new log files supersede, and return the view; the caller commits."""
+def refresh_view(store: TableStore) -> None:
+    """Merge in what the new log files supersede; the caller commits."""
     start_view(store)
     # Spark itself lists a table's files in this process, so their names are known to fit.
     absorbed = store.read(ABSORBED_FILE).toArrow()["file"].to_pylist()
@@ -40,4 +42,11 @@ def refresh_view(store: TableStore) -> DataFrame:
         current = store.read_near(CURRENT_DOCUMENT, arrived, "url")
         store.merge(CURRENT_DOCUMENT, superseding(arrived, current))
         store.merge(ABSORBED_FILE, store.spark.createDataFrame(pa.table({"file": files})))
-    return store.read(CURRENT_DOCUMENT)
+
+
+def viewed_documents(store: TableStore, wanted: Wanted, with_thumbnail: bool = False) -> DataFrame:
+    """What ``current_documents`` gives for the log, from the refreshed view."""
+    refresh_view(store)
+    narrow = wanted if callable(wanted) else partial(roughly_among, others=wanted, column="url")
+    documents = documents_by_url(store.read_narrowed(CURRENT_DOCUMENT, narrow), with_thumbnail)
+    return documents if callable(wanted) else among(documents, wanted, ["url"])

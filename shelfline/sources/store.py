@@ -69,7 +69,10 @@ class TableStore:
         The rest are dropped at the scan, so a small batch never shuffles a large table. The
         column must be one that no change alters.
         """
-        entry, narrow = self._entry(table), partial(roughly_among, others=rows, column=column)
+        return self.read_narrowed(table, partial(roughly_among, others=rows, column=column))
+
+    def read_narrowed(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        entry = self._entry(table)
         return self._overlaid(entry, narrow(self._stored(entry)), narrow)
 
     def changes(self, table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from shelfline.operators import feed, snapshots
 from shelfline.plans import crawl, documents, feeds, reports, storage
 from shelfline.schemas import CATALOG, CATEGORY, PAGE, PRODUCT, SIZE, SNAPSHOT
+from shelfline.sources.document_view import viewed_documents
 from shelfline.sources.shelves import read_categories
 from shelfline.sources.store import TableStore, read_table
 from shelfline.statements import statements
@@ -174,8 +175,8 @@ def test_the_view_opens_each_log_file_once_and_late_rows_count(spark, odd, tmp_p
         current = rows_of(documents.refresh_current_documents(spark, folder, folder))
         spoil(folder.glob("html_snapshot.parquet/*"))
     assert_same_rows(current, run_sql(statements()["latest_snapshots"], odd).to_pylist())
-    view = read_table(without_broadcasts(spark), folder, "current_document")
-    moved = shuffles(snapshots.documents_among(view, view.sparkSession.sql("SELECT 'a' AS url")))
+    store = TableStore(without_broadcasts(spark), folder)
+    moved = shuffles(viewed_documents(store, store.spark.sql("SELECT 'a' AS url")))
     assert all("LeftSemi" in below for schema, below in moved if "html" in schema)
 
 
