@@ -197,12 +197,17 @@ def _settled(roots: np.ndarray, pairs: np.ndarray, texts: Texts, threshold: floa
     The closest pair of each component goes first, and then the closest between each two of them.
     Their links make most of the others needless.
     """
+
+    def by_component(ends: np.ndarray) -> np.ndarray:
+        return np.unique(np.unique(ends.T, return_index=True)[1] // 2)
+
+    def by_two(ends: np.ndarray) -> np.ndarray:
+        return np.unique(ends.min(axis=0) << 32 | ends.max(axis=0), return_index=True)[1]
+
     pairs = pairs[:2, np.argsort(pairs[2], kind="stable")]
-    for firsts in (
-        lambda ends: np.unique(ends.T, return_index=True)[1] // 2,
-        lambda ends: np.unique(ends.min(axis=0) << 32 | ends.max(axis=0), return_index=True)[1],
-        lambda ends: np.arange(ends.shape[1]),
-    ):
+    closest = pairs[:, by_component(roots[pairs])]
+    roots = united(roots, *closest[:, texts.surely_similar(*closest, threshold)])
+    for firsts in (by_component, by_two, lambda _: slice(None)):
         pairs = pairs[:, np.not_equal(*roots[pairs])]
         chosen = firsts(roots[pairs])
         due, pairs = pairs[:, chosen], np.delete(pairs, chosen, axis=1)

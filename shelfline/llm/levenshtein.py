@@ -1,5 +1,6 @@
 """The edit similarity of two texts, and of many pairs of texts at once."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,32 +29,37 @@ class Texts:
         numbers = np.cumsum(np.bincount(points) > 0, dtype=np.int32)
         self._letters, self._alphabet = numbers[points], int(numbers[-1]) + 1
 
+    def surely_similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+        """A quick test that passes no pair wrongly, and most long ones with only a few edits."""
+        verdicts = self.sizes[left] >= COSTLY_CHARS
+        pairs = self._pairs(left[verdicts], right[verdicts])
+        verdicts[verdicts] = [_surely_similar(*both, threshold) for both in pairs]
+        return verdicts
+
     def are_similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
         """As the function of this name, for the pairs of texts with these numbers."""
         sizes, ends = self.sizes[[left, right]], self._ends[[left, right]]
         longer, verdicts = sizes.max(axis=0), np.zeros(len(left), bool)
-
-        def both(pair: int) -> tuple[str, str]:
-            return self._texts[left[pair]], self._texts[right[pair]]
-
-        for pair in np.flatnonzero(longer >= COSTLY_CHARS).tolist():
-            verdicts[pair] = _surely_similar(*both(pair), threshold)
-            if not verdicts[pair]:
-                start, end = _shared_ends(*both(pair))
-                sizes[:, pair] -= start + end
-                ends[:, pair] -= end
-        order = np.flatnonzero(~verdicts)[np.argsort(sizes[0, ~verdicts])]
-        for start, end in pairwise(run_offsets(np.frexp(sizes[0, order] // 64)[1])):
+        order = np.argsort(longer)
+        for start, end in pairwise(run_offsets(np.frexp(longer[order] // 64)[1])):
             pairs = order[start:end]
             for cuts in CUTS:
+                texts = self._pairs(left[pairs], right[pairs])
                 if len(pairs) < MIN_PAIRS:
-                    pairs = [pair for pair in pairs if are_similar(*both(pair), threshold)]
+                    pairs = pairs.compress([are_similar(*both, threshold) for both in texts])
                     break
+                if not any(cuts) and longer[pairs[0]] >= COSTLY_CHARS:
+                    shared = np.array([_shared_ends(*both) for both in texts])
+                    sizes[:, pairs] -= shared.sum(axis=1)
+                    ends[:, pairs] -= shared[:, 1]
                 distances = self._distances(sizes[:, pairs], ends[:, pairs], cuts)
                 pairs = pairs[(longer[pairs] - distances) / longer[pairs] >= threshold]
             verdicts[pairs] = True
         return verdicts
 
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[str, str]]:
+        return ((self._texts[one], self._texts[other]) for one, other in zip(left, right))
+
     def _distances(self, sizes: np.ndarray, ends: np.ndarray, cuts: tuple) -> np.ndarray:
         off_start, off_end = (percent * sizes.min(axis=0) // 100 for percent in cuts)
         sizes, ends = sizes - off_start - off_end, ends - off_end
