@@ -27,8 +27,8 @@ class Rule(NamedTuple):
     """What to take from the first element that ``steps`` lead to, or from ``every`` one.
 
     ``take`` is ``text`` (as a visitor sees it), ``leading_text`` (before the first child),
-    ``inner_html``, ``attribute``, ``link`` (an attribute resolved against the document's url),
-    ``extent`` (where the element starts and ends) or ``exists``.
+    ``inner_html``, ``attribute``, ``link`` (an attribute resolved against the document's url)
+    or ``exists``.
     """
 
     steps: Sequence[Step]
@@ -247,9 +247,6 @@ class Document(NamedTuple):
     def exists(self, at: int, _) -> bool:
         return True
 
-    def extent(self, at: int, _) -> list[int]:
-        return [at, self.ends[at]]
-
     def attribute(self, at: int, name: str) -> str | None:
         return self.tags[at].attributes.get(name)
 

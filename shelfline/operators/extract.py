@@ -30,7 +30,6 @@ SIZE_RULES = ("all_size", "disabled_size")
 PICTURE_RULES = ("picture", "has_second_thumb")
 PRODUCT_RULES = ("name", "manufacturer", "colors", "price", *DESCRIPTIONS, *PICTURE_RULES)
 
-VALUE_TYPES = {"exists": pa.bool_(), "extent": pa.list_(pa.int32())}
 # A numeric entity that may stand for an ASCII letter.
 LETTER_ENTITY = r"(?i)&#(?:0*(?:6[5-9]|[7-9]\d|1[0-2]\d)(?!\d)|x0*[4-7][\da-f](?![\da-f]))"
 
@@ -64,7 +63,7 @@ def scan(documents: DataFrame, **rules: dict[str, Rule]) -> DataFrame:
 
 
 def _value_type(rule: Rule) -> pa.DataType:
-    kind = VALUE_TYPES.get(rule.take, pa.string())
+    kind = pa.bool_() if rule.take == "exists" else pa.string()
     return pa.list_(kind) if rule.every else kind
 
 

@@ -81,20 +81,20 @@ def list_profile_errors(stream: Stream, arrivals: Arrivals, registered: DataFram
     """List the failed profiles of every url under which a category came, and of any template."""
     store, failures = stream.store, arrivals.failures("category", "profile_error")
     store.merge(SUBMITTED_URL, registered)
-    followed = _urls(
+    watched = _urls(
         frontier.pending_categories(stream.start.read(CATEGORY)),
         store.read_near(SUBMITTED_URL, failures, "url"),
         failures.where(may_be_template(F.col("url"))),
     )
-    list_errors(store, "category", failures, followed, registered)
+    list_errors(store, "category", failures, watched, registered)
 
 
 def list_errors(
-    store: TableStore, stage: str, failures: DataFrame, followed: DataFrame, newly: DataFrame
+    store: TableStore, stage: str, failures: DataFrame, watched: DataFrame, newly: DataFrame
 ) -> None:
-    """List the ``failures`` of ``followed`` urls, and earlier ones of the ``newly`` followed."""
+    """List the ``failures`` of ``watched`` urls, and earlier ones of the ``newly`` watched."""
     earlier = store.read_near(FAILED_FETCH, newly, "url").where(F.col("stage") == stage)
-    fresh = among(store.merge(FAILED_FETCH, failures), followed, ["url"])
+    fresh = among(store.merge(FAILED_FETCH, failures), watched, ["url"])
     store.merge(DOCUMENT_ERROR, fresh.unionByName(among(earlier, newly, ["url"])).distinct())
 
 
