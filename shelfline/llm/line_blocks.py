@@ -28,7 +28,7 @@ from shelfline.llm.batches import (
     run_offsets,
     text_runs,
 )
-from shelfline.llm.line_prints import PRINT_WORDS, Reach, Rings, in_pieces, normal_lines
+from shelfline.llm.line_prints import PRINT_WORDS, UNFILTERED, Reach, Rings, in_pieces, normal_lines
 from shelfline.operators.joins import union_all
 from shelfline.session import materialize, parallelism
 
@@ -192,6 +192,7 @@ def _suspects(
     sizes = np.diff(offsets)[shared]
     entries = entries.take(keyed[np.repeat(offsets[shared], sizes) + ranks_in(sizes)] & LOW_HALF)
     blocks, ids, words = entries["block"].copy(), entries["id"], entries["print"].T.copy()
+    words[:, np.flatnonzero(blocks & UNFILTERED)] = 0
     starts, ascending = offsets_of(sizes), -sizes
     untested = starts[np.searchsorted(ascending, -bucket_rows)]
     is_suspect = np.arange(len(entries)) < untested

@@ -40,8 +40,9 @@ MIN_WINDOW_RATE = 1 / 24
 # The grid of places and lengths. It is coarser for short lines, which have few windows to lose.
 ZONES, MIN_ZONE_CHARS = 6, 10
 SIZE_STEP, MIN_SIZE = 1.4, 32
-# Up to this length, two edits can leave no window intact.
-SHORT_LINE = 19
+# Up to this length, two edits can leave no window intact, and a fingerprint is mostly noise.
+# Such lines also meet by blocks with this bit, whatever their fingerprints.
+SHORT_LINE, UNFILTERED = 19, 1 << 8
 PIECE_BYTES = 1 << 17
 
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -130,8 +131,12 @@ class Rings:
     def blocks(self, fingerprints: np.ndarray, reach: Reach) -> tuple[np.ndarray, np.ndarray]:
         """For all distinct blocks of each line in turn: its number, and the block's 32-bit hash."""
         own = np.repeat(np.arange(len(self._sizes)), PRINT_WORDS), fingerprints.ravel()
-        owners, blocks = map(np.concatenate, zip(own, self._windows(reach), self._remainders()))
-        held = np.sort(owners << 32 | (scramble(blocks) >> 32).view(np.int64))
+        kinds = (own, 0), (self._windows(reach), 0), (self._remainders(), UNFILTERED)
+        marked = [
+            owners << 32 | (scramble(blocks) >> 32).view(np.int64) & ~UNFILTERED | mark
+            for (owners, blocks), mark in kinds
+        ]
+        held = np.sort(np.concatenate(marked))
         held = held[np.diff(held, prepend=-1) > 0]
         return held >> 32, held.astype(np.uint32)
 
