@@ -249,20 +249,19 @@ def feed_blocks(
 def in_parts(
     blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART
 ) -> DataFrame:
-    """Deal the blocks out to ascending tasks, in parts of about ``part_records`` records.
+    """Deal the blocks out to ascending tasks, each ``part`` of ``part_records`` records to one.
 
-    A huge feed is thus made by many tasks. A block is cut only if it is longer than a part.
+    A huge feed is thus made by many tasks. A block that reaches into the next part is cut there.
     """
-    pieces = blocks.withColumn(
-        "skipped", F.expr(f"explode(sequence(0, size(lines) - 1, {part_records}))")
-    )
-    parts = pieces.withColumns(
-        {
-            "lines": F.expr(f"slice(lines, skipped + 1, {part_records})"),
-            "first_record": F.expr("first_record + skipped"),
-            "part": F.expr(f"(first_record + skipped - 1) div {part_records}"),
-        }
+    first, last = (
+        F.expr(f"({record_no} - 1) div {part_records}")
+        for record_no in ("first_record", "first_record + size(lines) - 1")
     )
+    start = F.greatest("first_record", F.col("part") * part_records + 1)
+    room = (F.col("part") + 1) * part_records + 1 - start
+    lines = F.slice("lines", start - F.col("first_record") + 1, room)
+    pieces = blocks.withColumn("part", F.explode(F.sequence(first, last)))
+    parts = pieces.withColumns({"lines": lines, "first_record": start})
     tasks = min(parallelism(blocks.sparkSession), MAX_WRITERS)
     return parts.repartitionByRange(tasks, *feed_key, "part")
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfline.sources.files import ScratchFolder
 
@@ -21,6 +22,8 @@ SETTINGS = {
     # Shop pages compress twentyfold, so a megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
 }
+# As Python objects, documents take several times the space of their batch, by default up to 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 _scratch_folder = contextvars.ContextVar("scratch_folder", default=None)
 
@@ -55,6 +58,12 @@ def tune(spark: SparkSession, settings: dict[str, str] = SETTINGS) -> SparkSessi
     return spark
 
 
+def map_in_small_batches(rows: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows: a worker's memory doesn't depend on how many its task has."""
+    tune(rows.sparkSession, SMALL_BATCHES)
+    return rows.mapInArrow(step, schema)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage whose output far exceeds its input, which Spark would size too small."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

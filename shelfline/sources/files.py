@@ -16,6 +16,11 @@ class SharedPath:
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def mounted(self) -> str | None:
+        """The path as the operating system knows it, if it is on a local or mounted disk."""
+        address = self._system.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
