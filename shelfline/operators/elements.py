@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfline.functions.text import or_empty
 from shelfline.operators.extract import Matcher
+from shelfline.session import map_in_small_batches
 
 # A rule can recognise an element by a *mark*, such as ``class=Price``, in these attributes.
 MARKED_BY = ("class", "id", "itemprop", "disabled")
@@ -59,7 +60,7 @@ def with_elements(documents: DataFrame, with_values: bool = False) -> DataFrame:
                 yield part.drop_columns("html").append_column("elements", listed)
 
     schema = documents.drop("html").schema.add("elements", from_arrow_type(_ELEMENTS))
-    listed = documents.mapInArrow(list_elements, schema)
+    listed = map_in_small_batches(documents, list_elements, schema)
     return listed.withColumn("elements", F.transform("elements", _with_marks))
 
 

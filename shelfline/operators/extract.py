@@ -20,6 +20,7 @@ from shelfline.functions.prices import clean_price
 from shelfline.functions.sizes import size_reports
 from shelfline.functions.text import fit_to_column, or_empty
 from shelfline.schemas import CONTENT, DESCRIPTIONS
+from shelfline.session import map_in_small_batches
 from shelfline.site import Site
 
 # The matcher travels with each task, so executors need no copy of this package.
@@ -59,7 +60,8 @@ def scan(documents: DataFrame, **rules: dict[str, Rule]) -> DataFrame:
             yield result
 
     kept = [field for field in documents.schema if field.name not in rules]
-    return documents.mapInArrow(scan_batches, StructType(kept + from_arrow_schema(found).fields))
+    schema = StructType(kept + from_arrow_schema(found).fields)
+    return map_in_small_batches(documents, scan_batches, schema)
 
 
 def _value_type(rule: Rule) -> pa.DataType:

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfline.session import parallelism
+from shelfline.session import map_in_small_batches, parallelism
 
 # This code travels with each task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +109,7 @@ def newest_claims(readings: DataFrame) -> DataFrame:
             yield pd.DataFrame({"url": [url], "json": [register.slots()]})
 
     ordered = readings.select("url", "time", "html", "claims", "asks", "event")
-    messages = ordered.mapInArrow(combine, "url string, lane int, payload binary")
+    messages = map_in_small_batches(ordered, combine, "url string, lane int, payload binary")
     return messages.groupBy("url", "lane").applyInPandasWithState(
         update, "url string, json string", "register binary", "update", GroupStateTimeout.NoTimeout
     )
