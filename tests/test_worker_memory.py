@@ -36,6 +36,7 @@ def long_pages(tmp_path_factory):
     "name, rows_per_url",
     [
         ("stream_size_availability", 1),
+        ("listing_churn", 2),
     ],
 )
 def test_documents_reach_python_in_small_batches(
