@@ -38,6 +38,7 @@ def long_pages(tmp_path_factory):
         ("stream_size_availability", 1),
         ("listing_churn", 2),
         ("resume_crawl_cycle", 1),
+        ("stream_category_refresh", 1),
     ],
 )
 def test_documents_reach_python_in_small_batches(
