@@ -39,6 +39,7 @@ def long_pages(tmp_path_factory):
         ("listing_churn", 2),
         ("resume_crawl_cycle", 1),
         ("stream_category_refresh", 1),
+        ("extract_sizes", 1),
     ],
 )
 def test_documents_reach_python_in_small_batches(
