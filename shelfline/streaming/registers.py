@@ -5,6 +5,9 @@ In every slot the claim of the latest fetch wins, and of two at one instant that
 html. A url's *register* therefore keeps just the documents that still win a slot. Merging registers
 gives the same in any order and with any repeats, so late data needs no watermark, and each task
 merges its own rows before the shuffle, which leaves nothing hot about a constantly polled url.
+
+Handing a key's state to Python costs Spark far more than merging a register does. Urls are
+therefore hashed into *lanes*, and a lane is one key, in which only touched registers are unpacked.
 """
 
 import json
@@ -26,8 +29,13 @@ from shelfline.session import map_in_small_batches, parallelism
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLOTS = "map<string, struct<first_at bigint, last_at bigint, value string>>"
+# A checkpoint can be resumed only with the number of lanes that it began with.
+STATE_LANES = 1 << 16
+# A task merges so many bytes of readings before it sends their registers on.
+COMBINED_BYTES = 8 << 20
 
 _MESSAGE = pa.schema({"url": pa.string(), "lane": pa.int32(), "payload": pa.binary()})
+_LANE = "urls array<string>, registers array<binary>"
 
 
 class Register(NamedTuple):
@@ -53,10 +61,12 @@ class Register(NamedTuple):
 
     @classmethod
     def unpacked(cls, payload: bytes) -> "Register":
-        return cls(*json.loads(zlib.decompress(payload)))
+        size = int.from_bytes(payload[:4])
+        return cls(*json.loads(pa.decompress(payload[4:], size, "zstd", asbytes=True)))
 
     def packed(self) -> bytes:
-        return zlib.compress(json.dumps(self, ensure_ascii=False).encode(), 1)
+        text = json.dumps(self, ensure_ascii=False).encode()
+        return len(text).to_bytes(4) + pa.compress(text, "zstd", asbytes=True)
 
     def slots(self) -> str:
         """The winning claims, as JSON of the type ``SLOTS``."""
@@ -75,41 +85,55 @@ def newest_claims(readings: DataFrame) -> DataFrame:
     the urls in its array ``asks``, to learn what is known of them. Its ``event``, if not null,
     comes out as it is under a null url, so that one reading of a document serves all purposes.
     """
-    lanes = parallelism(readings.sparkSession)
+    event_lanes = parallelism(readings.sparkSession)
+
+    def messages_of(registers: dict[str, list], events: set[str | None]) -> Iterator:
+        """A url that is only asked for has an empty payload. Events take the negative lanes."""
+        payloads = (Register.merged(own).packed() if own else b"" for own in registers.values())
+        lanes = (zlib.crc32((url or "").encode()) % STATE_LANES for url in registers)
+        passing = (event.encode() for event in events - {None})
+        rows = list(zip(registers, lanes, payloads))
+        rows += [("", -1 - zlib.crc32(event) % event_lanes, event) for event in passing]
+        if rows:
+            yield pa.record_batch(list(map(list, zip(*rows))), _MESSAGE)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        registers, events, held = defaultdict(list), set(), 0
         for batch in batches:
-            registers, events = defaultdict(list), set()
             for url, time, html, claims, asks, event in zip(*batch.to_pydict().values()):
-                if claims := dict(claims):
+                if claims := json.loads(claims):
                     firsts = dict.fromkeys(claims, time)
                     registers[url].append(Register([(time, html, claims)], firsts))
                 for other in asks:
                     registers.setdefault(other, [])
                 events.add(event)
-            passing = (event.encode() for event in events - {None})
-            rows = [(url, 0, Register.merged(own).packed()) for url, own in registers.items()]
-            rows += [("", 1 + zlib.crc32(event) % lanes, event) for event in passing]
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), _MESSAGE)
+            held += batch.nbytes
+            if held >= COMBINED_BYTES:
+                yield from messages_of(registers, events)
+                registers, events, held = defaultdict(list), set(), 0
+        yield from messages_of(registers, events)
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        url, lane = key
-        if lane:
+        if key[0] < 0:
             for frame in frames:
                 yield pd.DataFrame({"url": None, "json": frame["payload"].map(bytes.decode)})
             return
-        stored = state.get[0] if state.exists else None
-        register = Register.unpacked(stored) if stored else Register()
+        stored, touched = dict(zip(*state.get)) if state.exists else {}, {}
         for frame in frames:
-            register = Register.merged([register, *map(Register.unpacked, frame["payload"])])
-        if register.documents:
-            if (payload := register.packed()) != stored:
-                state.update((payload,))
-            yield pd.DataFrame({"url": [url], "json": [register.slots()]})
-
-    ordered = readings.select("url", "time", "html", "claims", "asks", "event")
+            for url, payload in zip(frame["url"].tolist(), frame["payload"].tolist()):
+                if url not in touched:
+                    touched[url] = Register.unpacked(stored[url]) if url in stored else Register()
+                if payload:
+                    touched[url] = Register.merged([touched[url], Register.unpacked(payload)])
+        if known := {url: register for url, register in touched.items() if register.documents}:
+            current = stored | {url: register.packed() for url, register in known.items()}
+            if current != stored:
+                state.update((list(current), list(current.values())))
+            yield pd.DataFrame({"url": list(known), "json": [r.slots() for r in known.values()]})
+
+    # Python reads JSON several times faster than it converts an Arrow map.
+    ordered = readings.selectExpr("url", "time", "html", "to_json(claims)", "asks", "event")
     messages = map_in_small_batches(ordered, combine, "url string, lane int, payload binary")
-    return messages.groupBy("url", "lane").applyInPandasWithState(
-        update, "url string, json string", "register binary", "update", GroupStateTimeout.NoTimeout
+    return messages.groupBy("lane").applyInPandasWithState(
+        update, "url string, json string", _LANE, "update", GroupStateTimeout.NoTimeout
     )

@@ -1,11 +1,12 @@
 """Running a stream against a table store, so that each micro-batch takes effect exactly once."""
 
 import copy
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfline.schemas import Table
 from shelfline.session import scratch_scope, tune
@@ -18,6 +19,11 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Each row may bring its key's state to Python, which no limit on a batch's bytes counts.
+ROWS_WITH_STATE = 256
+
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_starting = threading.Lock()
 
 
 class Pace(NamedTuple):
@@ -79,7 +85,8 @@ class Stream:
         pace = self._pace
         trigger = {"processingTime": pace.interval} if pace.live else {"availableNow": True}
         checkpoint = f"{self.store.output_dir}/_checkpoints/{self._name}"
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+        query = _start(self.store.spark, writer)
         try:
             query.awaitTermination()
         finally:
@@ -88,3 +95,15 @@ class Stream:
     def _commit(self, batch_id: int) -> None:
         self.note = self.note | {"batch": batch_id}
         self.store.commit(**{self._name: self.note})
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the settings as it starts, so its short batches needn't slow other jobs."""
+    with _starting:
+        if spark.conf.get(_BATCH_ROWS, None) is not None:
+            return writer.start()
+        spark.conf.set(_BATCH_ROWS, ROWS_WITH_STATE)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_BATCH_ROWS)
