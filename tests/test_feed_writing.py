@@ -25,3 +25,22 @@ def test_tasks_write_whole_files_and_report_their_sizes(spark, tmp_path):
         write_lines(lines, str(folder))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_publishing_reads_no_mounted_feed_back(spark, odd, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(SharedPath, "mounted", lambda _: None)
+    listed, list_parts = [], feed_files.list_parts
+
+    def watched(session, folder: str, sealed: bool):
+        listed.append(folder)
+        return list_parts(session, folder, sealed)
+
+    monkeypatch.setattr(feed_files, "list_parts", watched)
+    manifest = rows_of(feeds.publish_category_feeds(spark, odd, tmp_path, part_records=10))
+    assert bool(listed) != is_mounted
+
+    current = model.current_feeds(read_tables(odd))
+    texts = {row["category_id"]: text_of(f"{tmp_path}/{row['location']}/*.csv") for row in manifest}
+    assert texts == {id: model.csv_text(records) for id, (_, records) in current.items()}
+    sealed = spark.read.parquet(f"{tmp_path}/published/{feed_files.MANIFEST}")
+    assert feed_files.unsound_feeds(sealed, f"{tmp_path}/published").isEmpty()
