@@ -16,7 +16,7 @@ DEFAULT_MARGIN = 500.0
 
 def clean_price(shown: Column | str) -> Column:
     """``1 299,50 руб.`` becomes ``1299.50руб.``; the currency mark stays."""
-    return F.translate(or_empty(shown), ", ", ".")
+    return F.replace(F.replace(or_empty(shown), F.lit(" ")), F.lit(","), F.lit("."))
 
 
 def source_currency(price: Column) -> Column:

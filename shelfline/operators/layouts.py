@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.components import label_groups
 from shelfline.operators.elements import with_elements
 from shelfline.operators.joins import join_summary
-from shelfline.session import materialize
+from shelfline.session import materialize, parallelism
 
 BANDS, HASHES_PER_BAND = 24, 4
 MIN_SIMILARITY = 0.7
@@ -24,7 +24,7 @@ def cluster_documents(documents: DataFrame, min_similarity: float = MIN_SIMILARI
     signed = materialize(signed.withColumn("id", F.xxhash64("signature")))
     shapes = materialize(signed.select("id", "signature").distinct())
 
-    banded = shapes.select("id", F.explode(_bands()).alias("band"))
+    banded = materialize(_bands(shapes))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"))
     shared = F.size(F.array_intersect("signature", "other"))
     links = (
@@ -49,11 +49,14 @@ def _signature() -> Column:
     return F.sort_array(F.array_distinct(found)).alias("signature")
 
 
-def _bands() -> Column:
-    def band(number: Column) -> Column:
-        def least(turn: Column) -> Column:
-            return F.array_min(F.transform("signature", lambda own: F.xxhash64(own, number, turn)))
-
-        return F.xxhash64(number, F.transform(F.sequence(F.lit(1), F.lit(HASHES_PER_BAND)), least))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band)
+def _bands(shapes: DataFrame) -> DataFrame:
+    """(id, band) for every band of each signature. Spark compiles aggregates, but not lambdas."""
+    spread = shapes.repartition(parallelism(shapes.sparkSession), "id")
+    traits = spread.select("id", F.explode_outer("signature").alias("trait"))
+    numbered = traits.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    least = (
+        F.min(F.when(F.isnotnull("trait"), F.xxhash64("trait", "number", F.lit(turn))))
+        for turn in range(1, HASHES_PER_BAND + 1)
+    )
+    band = F.xxhash64("number", F.array(*least)).alias("band")
+    return numbered.groupBy("id", "number").agg(band).drop("number")

@@ -16,7 +16,7 @@ from shelfline.site import SHOP
 from shelfline.sources.store import TableStore
 from tests.support import model
 from tests.support.dom import parse
-from tests.support.plans import assert_scalable, watching_writes, without_broadcasts
+from tests.support.plans import assert_scalable, plan_of, watching_writes, without_broadcasts
 from tests.support.tables import (
     assert_same_catalog,
     catalog_row,
@@ -200,3 +200,14 @@ def test_unclosed_tags_and_missing_documents_are_clustered_too(spark):
     assert [size for size, in listed] == [MAX_DEPTH, MAX_DEPTH, 0, 0]
     clusters = dict(cluster_documents(documents).collect())
     assert clusters["deep"] == clusters["deeper"] != clusters["null"] == clusters["text"]
+
+
+def test_signatures_are_not_hashed_into_bands_by_interpreted_lambdas(spark):
+    shapes = ["<div class=a><p>", "<ul id=b><li>", ""]
+    pages = [(str(number), shapes[number % 3]) for number in range(9)]
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows).toString())):
+        clusters = cluster_documents(spark.createDataFrame(pages, "url string, html string"))
+    assert not any("array_min(transform" in plan for plan in plans)
+    found = {(int(url) % 3, cluster) for url, cluster in clusters.collect()}
+    assert len(found) == len({cluster for _, cluster in found}) == 3
