@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 from hypothesis import given, settings
@@ -217,3 +218,16 @@ def test_the_first_occurrence_stays_as_written_and_odd_rows_pass(spark):
 
 def test_no_documents(spark):
     assert not drop_repeated_lines(frame(spark, [])).count()
+
+
+def test_normalising_classes_each_character_beyond_ascii_once(monkeypatch):
+    classed, match = [], pc.match_substring_regex
+
+    def watched(characters: pa.Array, pattern: str) -> pa.Array:
+        classed.extend(characters.to_pylist())
+        return match(characters, pattern)
+
+    monkeypatch.setattr(pc, "match_substring_regex", watched)
+    texts = pa.array(["unused ß", *["«É»—字😀x\n😀\n𐐀"] * 100])[1:]
+    assert normal_lines(texts)[0].to_pylist() == ["é 字 x", "𐐨"] * 100
+    assert sorted(classed) == sorted("«é»—字😀𐐨")
