@@ -1,5 +1,7 @@
 """Cell formats of the import feed."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ def feature_list(values: Column | str) -> Column:
     return F.replace(F.concat(F.lit("<{"), values, F.lit("}>")), F.lit("<{}>"))
 
 
-def csv_record(cells: list[str]) -> Column:
-    """The columns ``cells`` as the text of one fully quoted CSV record."""
-    escaped = ", ".join(f"""replace(coalesce(`{cell}`, ''), '"', '""')""" for cell in cells)
-    return F.expr(f"""concat('"', concat_ws('","', {escaped}), '"')""")
+def escape_quotes(text: Column | str) -> Column:
+    """Double quotes are doubled, as inside a quoted CSV cell."""
+    return F.replace(text, F.lit('"'), F.lit('""'))
+
+
+def quoted_record(escaped: Iterable[str]) -> Column:
+    """SQL values whose own quotes are ``escaped``, as the text of one fully quoted CSV record."""
+    cells = ", ".join(f"coalesce({value}, '')" for value in escaped)
+    return F.expr(f"""concat('"', concat_ws('","', {cells}), '"')""")

@@ -77,6 +77,8 @@ QUOTES_SWAPPED = (
 )
 VERBATIM = ("manufacturer", "front_picture")
 PRODUCT_VALUES = (*QUOTES_SWAPPED, *VERBATIM, "price_cleaned")
+# The only values of a block that can bring a double quote into a cell.
+QUOTES_KEPT = (*VERBATIM, "price", "gender")
 
 RECORDS_PER_PART = 50_000
 # Spark gives files five digits of their task's number; more tasks would upset the name order.
@@ -266,11 +268,14 @@ def in_parts(
     return parts.repartitionByRange(tasks, *feed_key, "part")
 
 
+def _numbered_lines(blocks: DataFrame) -> DataFrame:
+    lines = blocks.selectExpr("*", "posexplode(lines) AS (line_no, line)").drop("lines")
+    return _with_line_values(lines.withColumn("record_no", F.expr("first_record + line_no")))
+
+
 def feed_records(blocks: DataFrame, *keys: str) -> DataFrame:
     """The ``keys``, record_no, kind, product_id and 39 cells of every record of the blocks."""
-    lines = blocks.selectExpr("*", "posexplode(lines) AS (line_no, line)").drop("lines")
-    numbered = lines.withColumn("record_no", F.expr("first_record + line_no"))
-    return _with_line_values(numbered).selectExpr(
+    return _numbered_lines(blocks).selectExpr(
         *keys,
         "record_no",
         "line.kind",
@@ -283,10 +288,21 @@ def feed_records(blocks: DataFrame, *keys: str) -> DataFrame:
 
 
 def feed_texts(blocks: DataFrame, *keys: str) -> DataFrame:
-    """The ``keys``, record_no and ``csv_record`` text of every record of the blocks."""
-    return feed_records(blocks, *keys).select(
-        *keys, "record_no", cells.csv_record(CELLS).alias("csv_record")
-    )
+    """The ``keys``, record_no and ``csv_record`` text of every record of the blocks.
+
+    Quotes are escaped once for a block, so its records only copy the long texts.
+    """
+    escaped = blocks.withColumns({column: cells.escape_quotes(column) for column in QUOTES_KEPT})
+    is_product = F.col("line.kind").isin("parent", "variant")
+    text = F.when(is_product, cells.quoted_record(value for _, _, value in LAYOUT))
+    for record_no, filled in enumerate(FRAME, 1):
+        text = text.when(F.col("record_no") == record_no, _fixed_record(filled))
+    text = text.otherwise(_fixed_record({}))
+    return _numbered_lines(escaped).select(*keys, "record_no", text.alias("csv_record"))
+
+
+def _fixed_record(filled: dict[str, str]) -> Column:
+    return cells.quoted_record(f"'{filled.get(cell, '')}'" for cell in CELLS)
 
 
 def unreadable_prices(blocks: DataFrame, *keys: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import pytest
 
+from shelfline.operators import feed
 from shelfline.plans import feeds
+from shelfline.schemas import CATEGORY, PAGE, PRODUCT, SIZE
 from shelfline.sources import feed_files
 from shelfline.sources.files import SharedPath
 from shelfline.sources.mounted import write_lines
+from shelfline.sources.store import TableStore
 from tests.support import model
-from tests.support.tables import read_tables, rows_of, text_of
+from tests.support.plans import plan_of
+from tests.support.tables import catalog_row, read_tables, rows_of, text_of, write_tables
 
 
 def test_tasks_write_whole_files_and_report_their_sizes(spark, tmp_path):
@@ -44,3 +48,26 @@ def test_publishing_reads_no_mounted_feed_back(spark, odd, tmp_path, monkeypatch
     assert texts == {id: model.csv_text(records) for id, (_, records) in current.items()}
     sealed = spark.read.parquet(f"{tmp_path}/published/{feed_files.MANIFEST}")
     assert feed_files.unsound_feeds(sealed, f"{tmp_path}/published").isEmpty()
+
+
+def test_a_quote_in_any_value_leaves_the_record_well_formed(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        category=[catalog_row(CATEGORY)],
+        product_page=[catalog_row(PAGE)],
+        product=[catalog_row(PRODUCT, **{name: f'"{name}","' for name in feed.PRODUCT_VALUES})],
+        product_size=[catalog_row(SIZE, value='32"')],
+    )
+    terms = ('"any"', 70, 500)
+    blocks = feeds.category_blocks(TableStore(spark, folder), *terms)
+    records = feed.feed_texts(blocks, "category_id").orderBy("record_no").collect()
+    expected = model.feed(read_tables(folder), records[0].category_id, terms)
+    assert len(records) == 6
+    assert "".join(f"{record.csv_record}\n" for record in records) == model.csv_text(expected)
+
+
+def test_quotes_are_escaped_for_each_block_and_not_for_each_record(spark, odd):
+    blocks = feeds.category_blocks(TableStore(spark, odd), "", 70, 500)
+    per_record, per_block = plan_of(feed.feed_texts(blocks)).toString().split("Generate posexplode")
+    doubling = ', ", "")'
+    assert doubling in per_block and doubling not in per_record
