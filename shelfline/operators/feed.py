@@ -13,7 +13,7 @@ from shelfline.functions.prices import convert_price, source_currency
 from shelfline.functions.sizes import counts_as_stock
 from shelfline.operators.joins import among, join_summary, tiled_join
 from shelfline.operators.ordering import OrderedGroups
-from shelfline.session import materialize, parallelism
+from shelfline.session import materialize
 
 # The importer's 39 cells in order: column name, header, and the SQL for a product record's value.
 LAYOUT = (
@@ -81,8 +81,6 @@ PRODUCT_VALUES = (*QUOTES_SWAPPED, *VERBATIM, "price_cleaned")
 QUOTES_KEPT = (*VERBATIM, "price", "gender")
 
 RECORDS_PER_PART = 50_000
-# Spark gives files five digits of their task's number; more tasks would upset the name order.
-MAX_WRITERS = 99_999
 
 
 def repriced(product: DataFrame, course: float, margin: float) -> DataFrame:
@@ -248,12 +246,10 @@ def feed_blocks(
     return materialize(feed_values(blocks).unionByName(frames, allowMissingColumns=True))
 
 
-def in_parts(
-    blocks: DataFrame, feed_key: list[str], part_records: int = RECORDS_PER_PART
-) -> DataFrame:
-    """Deal the blocks out to ascending tasks, each ``part`` of ``part_records`` records to one.
+def in_parts(blocks: DataFrame, part_records: int = RECORDS_PER_PART) -> DataFrame:
+    """Add each block's ``part`` of ``part_records`` records, so that many tasks can make a feed.
 
-    A huge feed is thus made by many tasks. A block that reaches into the next part is cut there.
+    A block that reaches into the next part is cut there.
     """
     first, last = (
         F.expr(f"({record_no} - 1) div {part_records}")
@@ -263,9 +259,7 @@ def in_parts(
     room = (F.col("part") + 1) * part_records + 1 - start
     lines = F.slice("lines", start - F.col("first_record") + 1, room)
     pieces = blocks.withColumn("part", F.explode(F.sequence(first, last)))
-    parts = pieces.withColumns({"lines": lines, "first_record": start})
-    tasks = min(parallelism(blocks.sparkSession), MAX_WRITERS)
-    return parts.repartitionByRange(tasks, *feed_key, "part")
+    return pieces.withColumns({"lines": lines, "first_record": start})
 
 
 def _numbered_lines(blocks: DataFrame) -> DataFrame:
@@ -321,7 +315,11 @@ def feed_totals(blocks: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def record_checksum() -> Column:
+    """The CRC-32 of "number:text" for a row of ``feed_texts``."""
+    return F.crc32(F.concat_ws(":", "record_no", "csv_record"))
+
+
 def feed_checksums(blocks: DataFrame, *keys: str) -> DataFrame:
-    """Each feed's ``checksum``: the sum of the CRC-32 of "number:text" over its records."""
-    checksum = F.sum(F.crc32(F.concat_ws(":", "record_no", "csv_record")))
-    return feed_texts(blocks, *keys).groupBy(*keys).agg(checksum.alias("checksum"))
+    """Each feed's ``checksum``: the sum of ``record_checksum`` over its records."""
+    return feed_texts(blocks, *keys).groupBy(*keys).agg(F.sum(record_checksum()).alias("checksum"))

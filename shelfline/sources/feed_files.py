@@ -17,6 +17,7 @@ from shelfline.operators.feed import (
     feed_texts,
     feed_totals,
     in_parts,
+    record_checksum,
 )
 from shelfline.operators.ordering import OrderedGroups
 from shelfline.session import materialize, parallelism, tune
@@ -24,6 +25,8 @@ from shelfline.sources.files import SharedPath
 from shelfline.sources.mounted import write_lines
 
 MANIFEST = "manifest.parquet"
+# Spark gives files five digits of their task's number; more tasks would upset the name order.
+MAX_WRITERS = 99_999
 
 DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -46,36 +49,58 @@ def write_feeds(
 
     It has a feed's key, ``products``, ``records``, ``price_errors``, ``feed_bytes``, ``location``
     below ``folder`` and ``parts``, the (name, bytes) of its files in order. ``sealed`` adds its
-    ``checksum`` and each part's ``sha256``, at the price of making every record once more.
+    ``checksum`` and each part's ``sha256``. On a mounted disk they are taken during the write;
+    elsewhere every record is made once more, and every file is read back.
     """
-    parts = in_parts(blocks, feed_key, part_records)
-    named = parts.withColumn("feed", feed_name(feed_key))
+    parts = in_parts(blocks, part_records)
     if mounted := SharedPath(blocks.sparkSession, folder).mounted():
-        files = _write_mounted(named, mounted, sealed)
+        files = _write_mounted(parts, feed_key, mounted, sealed)
     else:
-        files = _write_remote(named, folder, part_records, sealed)
+        files = _write_remote(parts, feed_key, folder, part_records, sealed)
+        if sealed:
+            located = blocks.withColumn("location", _location(feed_key))
+            files = files.join(feed_checksums(located, "location"), "location", "right")
 
-    location = F.concat(F.lit("feed="), feed_name(feed_key))
-    manifest = feed_totals(blocks, *feed_key).withColumn("location", location)
+    manifest = feed_totals(blocks, *feed_key).withColumn("location", _location(feed_key))
     manifest = manifest.join(files, "location", "left")
     if sealed:
-        manifest = manifest.join(feed_checksums(parts, *feed_key), feed_key)
+        # A sealed feed is looked up by its key.
+        manifest = manifest.dropna(subset=feed_key)
+        manifest = manifest.select(*feed_key, *manifest.drop(*feed_key).columns)
     manifest.write.parquet(f"{folder}/{MANIFEST}")
     return blocks.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/{MANIFEST}")
 
 
-def _write_mounted(parts: DataFrame, folder: str, sealed: bool) -> DataFrame:
-    """Write ``parts`` to a disk that all executors have mounted; returns as ``list_parts``."""
-    records = feed_texts(parts.sortWithinPartitions("feed", "first_record"), "feed", "part")
+def _location(feed_key: list[str]) -> Column:
+    return F.concat(F.lit("feed="), feed_name(feed_key))
+
+
+def _write_mounted(parts: DataFrame, feed_key: list[str], folder: str, sealed: bool) -> DataFrame:
+    """Write ``parts`` to a disk that all executors have mounted; returns as ``list_parts``.
+
+    ``sealed`` also adds the ``checksum``. A file is named after its part, so any task may write it,
+    and the blocks needn't be sampled for ranges.
+    """
+    dealt = parts.repartition(parallelism(parts.sparkSession), *feed_key, "part")
     number = F.lpad(F.col("part").cast("string"), 19, "0")
-    path = F.concat(F.lit("feed="), "feed", F.lit("/part-"), number, F.lit(".csv"))
-    lines = records.select(path.alias("path"), F.col("csv_record").alias("line"))
-    return _by_feed(write_lines(lines, folder), sealed)
+    path = F.concat(_location(feed_key), F.lit("/part-"), number, F.lit(".csv"))
+    ordered = dealt.sortWithinPartitions(*feed_key, "first_record").withColumn("path", path)
+    lines = feed_texts(ordered, "path").withColumn("line", F.col("csv_record"))
+    sums = {"checksum": record_checksum()} if sealed else {}
+    return _by_feed(write_lines(lines, folder, **sums), sealed, *sums)
 
 
-def _write_remote(parts: DataFrame, folder: str, part_records: int, sealed: bool) -> DataFrame:
-    """Write ``parts`` to any file system that Spark knows; returns as ``list_parts``."""
-    records = feed_records(parts, "feed").sortWithinPartitions("feed", "record_no")
+def _write_remote(
+    parts: DataFrame, feed_key: list[str], folder: str, part_records: int, sealed: bool
+) -> DataFrame:
+    """Write ``parts`` to any file system that Spark knows; returns as ``list_parts``.
+
+    A file is named after its task, so the parts are dealt out to ascending tasks.
+    """
+    tasks = min(parallelism(parts.sparkSession), MAX_WRITERS)
+    dealt = parts.repartitionByRange(tasks, *feed_key, "part")
+    named = dealt.withColumn("feed", feed_name(feed_key))
+    records = feed_records(named, "feed").sortWithinPartitions("feed", "record_no")
     writer = records.drop("record_no", "kind", "product_id").write.partitionBy("feed")
     writer = writer.options(maxRecordsPerFile=part_records)
     writer.options(quoteAll=True, **DIALECT, **UNTRIMMED).csv(folder)
@@ -88,14 +113,16 @@ def list_parts(spark: SparkSession, folder: str, sealed: bool) -> DataFrame:
     return _by_feed(files.withColumn("sha256", F.sha2("content", 256)), sealed)
 
 
-def _by_feed(files: DataFrame, sealed: bool) -> DataFrame:
+def _by_feed(files: DataFrame, sealed: bool, *sums: str) -> DataFrame:
     name, location = (F.element_at(F.split("path", "/"), place) for place in (-1, -2))
     part = F.struct(name.alias("name"), F.col("length").alias("bytes"))
     if sealed:
         part = part.withField("sha256", F.col("sha256"))
     feeds = files.groupBy(location.alias("location"))
     return feeds.agg(
-        F.sum("length").alias("feed_bytes"), F.sort_array(F.collect_list(part)).alias("parts")
+        F.sum("length").alias("feed_bytes"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        *(F.sum(column).alias(column) for column in sums),
     )
 
 

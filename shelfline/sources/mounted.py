@@ -7,12 +7,15 @@ and Spark's driver then moves them into place one by one. Here the tasks write t
 import hashlib
 import os
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.session import map_in_small_batches, materialize
@@ -20,31 +23,46 @@ from shelfline.session import map_in_small_batches, materialize
 FILES_PER_BATCH = 1024
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
+def write_lines(lines: DataFrame, folder: str, **sums: Column) -> DataFrame:
     """Write (path, line) rows below the new ``folder``; returns each file's (path, length, sha256).
 
     A file's lines must follow each other in one partition. It gets its name only once it is whole,
-    so a task that runs again, or twice at once, just puts the same files in place again.
+    so a task that runs again, or twice at once, just puts the same files in place again. Each of
+    the ``sums``, a whole number for every line, is returned too, added up over the file.
     """
+    names = list(sums)
 
-    def write_file(path: str, rows: Iterable[tuple[str, bytes]]) -> dict:
-        target, digest, length = os.path.join(folder, path), hashlib.sha256(), 0
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """(path, text, *sums) of each file's lines in the batch; none becomes a Python object."""
+        paths = pc.run_end_encode(batch["path"])
+        bounds = [0, *paths.run_ends.to_pylist()]
+        grouped = pa.ListArray.from_arrays(bounds, batch["line"])
+        texts = pc.binary_join(grouped, pa.scalar(b"", batch["line"].type))
+        totals = (np.add.reduceat(batch[name].to_numpy(), bounds[:-1]).tolist() for name in names)
+        return zip(paths.values.to_pylist(), (text.as_buffer() for text in texts), *totals)
+
+    def write_file(path: str, pieces: Iterable[tuple]) -> dict:
+        target, digest, totals = os.path.join(folder, path), hashlib.sha256(), Counter()
         os.makedirs(os.path.dirname(target), exist_ok=True)
         draft = os.path.join(os.path.dirname(target), f".draft-{uuid.uuid4().hex}")
         with open(draft, "xb", buffering=1 << 16) as file:
-            for _, line in rows:
-                length += file.write(line)
-                digest.update(line)
+            for _, text, *values in pieces:
+                totals.update(dict(zip(names, values), length=file.write(text)))
+                digest.update(text)
         os.replace(draft, target)
-        return {"path": path, "length": length, "sha256": digest.hexdigest()}
+        return {"path": path, "length": totals.pop("length"), "sha256": digest.hexdigest()} | totals
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        files = (write_file(*file) for file in groupby(rows, itemgetter(0)))
+        pieces = (piece for batch in filter(len, batches) for piece in stretches(batch))
+        files = (write_file(*file) for file in groupby(pieces, itemgetter(0)))
         while written := list(islice(files, FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(written)
 
     os.makedirs(folder)
-    encoded = lines.select("path", F.concat(F.make_valid_utf8("line"), F.lit("\n")).cast("binary"))
-    schema = "path string, length bigint, sha256 string"
-    return materialize(map_in_small_batches(encoded.toDF("path", "line"), write_files, schema))
+    encoded = lines.select(
+        "path",
+        F.concat(F.make_valid_utf8("line"), F.lit("\n")).cast("binary").alias("line"),
+        *(value.cast("bigint").alias(name) for name, value in sums.items()),
+    )
+    schema = "path string, length bigint, sha256 string" + "".join(f", {n} bigint" for n in names)
+    return materialize(map_in_small_batches(encoded, write_files, schema))

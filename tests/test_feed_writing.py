@@ -1,6 +1,7 @@
 """How the files of many feeds get to their disk."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.operators import feed
 from shelfline.plans import feeds
@@ -10,7 +11,7 @@ from shelfline.sources.files import SharedPath
 from shelfline.sources.mounted import write_lines
 from shelfline.sources.store import TableStore
 from tests.support import model
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, watching_writes
 from tests.support.tables import catalog_row, read_tables, rows_of, text_of, write_tables
 
 
@@ -50,6 +51,25 @@ def test_publishing_reads_no_mounted_feed_back(spark, odd, tmp_path, monkeypatch
     assert feed_files.unsound_feeds(sealed, f"{tmp_path}/published").isEmpty()
 
 
+def test_sums_follow_their_files_across_batches(spark, tmp_path):
+    lines = spark.range(0, 6000, 1, 1).selectExpr(
+        "id", "string(id div 2500) AS path", "repeat('я', 1000) AS line"
+    )
+    files = write_lines(lines, str(tmp_path / "files"), total=F.col("id"), none=F.lit(0))
+    found = [(file["total"], file["none"]) for file in rows_of(files.orderBy("path"))]
+    assert found == [(sum(range(6000)[start : start + 2500]), 0) for start in (0, 2500, 5000)]
+
+
+def test_sealing_makes_each_record_once_and_samples_no_blocks(spark, odd, tmp_path):
+    blocks, plans = feeds.category_blocks(TableStore(spark, odd), "", 70, 500), []
+    with watching_writes(lambda rows: plans.append(plan_of(rows).toString())):
+        manifest = feed_files.write_feeds(blocks, ["category_id"], f"{tmp_path}/a", 10, sealed=True)
+    assert "".join(plans).count("Generate posexplode") == 1
+    assert "rangepartitioning" not in "".join(plans)
+    checksums = manifest.select("category_id", "checksum").collect()
+    assert sorted(checksums) == sorted(feed.feed_checksums(blocks, "category_id").collect())
+
+
 def test_a_quote_in_any_value_leaves_the_record_well_formed(spark, tmp_path):
     folder = write_tables(
         tmp_path,
